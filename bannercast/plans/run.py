@@ -85,6 +85,10 @@ class ProfileRun:
     def click_averages(self) -> DataFrame:
         return average_daily_clicks(self.daily_clicks)
 
+    @cached_property
+    def followers(self) -> DataFrame:
+        return latest_followers(self.sources.responses())
+
     @cached_property
     def offers(self) -> DataFrame:
         labels = self.sources.category_labels()
@@ -95,5 +99,4 @@ class ProfileRun:
     @cached_property
     def profiles(self) -> DataFrame:
         """``platform`` and the published columns, one row per platform and creator."""
-        followers = latest_followers(self.sources.responses())
-        return with_followers(self.offers, followers).select("platform", *PROFILE_COLUMNS)
+        return with_followers(self.offers, self.followers).select("platform", *PROFILE_COLUMNS)

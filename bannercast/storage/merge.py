@@ -1,0 +1,23 @@
+"""Merging partial aggregates into a stored table."""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from bannercast.operators.combine import Measures, combine
+from bannercast.storage.scratch import checkpoint
+from bannercast.storage.table import VersionedTable
+
+
+def merge_aggregates(
+    table: VersionedTable, partial: DataFrame, keys: Sequence[str], measures: Measures, **notes: Any
+) -> None:
+    """Insert new keys and add to existing ones, rewriting only the partitions they fall in.
+
+    The table's partition must follow from the keys.
+    """
+    partial = checkpoint(partial)
+    touched = table.partitions_of(partial)
+    merged = combine(table.read(touched).unionByName(partial), keys, measures)
+    table.replace(merged, touched, **notes)

@@ -24,6 +24,13 @@ _PARTITION = "part"
 _WHOLE_TABLE = ""
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it costs no task."""
+    columns = StructType.fromDDL(schema)
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in columns)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 @dataclass
 class Version:
     """One state of a table: the folders of each partition, and the notes of its writers."""
@@ -63,8 +70,7 @@ class VersionedTable:
         ]
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        return no_rows(self.spark, self.schema.toDDL())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the partitions in which the rows belong."""
@@ -84,7 +90,7 @@ class VersionedTable:
             for partition, kept in before.folders.items()
             if partitions is not None and partition not in partitions
         }
-        for partition, folder in self._write(rows).items():
+        for partition, folder in self.stage(rows).items():
             folders.setdefault(partition, []).append(folder)
         after = Version(before.number + 1, folders, before.notes | notes)
         self._versions.create(f"{after.number:012d}.json", json.dumps(asdict(after)))
@@ -92,6 +98,20 @@ class VersionedTable:
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.replace(rows, partitions=(), **notes)
 
+    def stage(self, rows: DataFrame) -> Mapping[str, str]:
+        """Write the files of a change without making it visible; gives each partition's folder."""
+        change = f"data/{uuid4().hex}"
+        path = f"{self.path}/{change}"
+        rows = rows.selectExpr(*self.schema.names).to(self.schema)
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            return {_WHOLE_TABLE: change}
+        # Rebalancing gives a small partition one file and spreads a large one over several tasks.
+        partitioned = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+        partitioned.write.partitionBy(_PARTITION).parquet(path)
+        written = Folder(self.spark, path).names()
+        return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in written}
+
     def unused_folders(self, kept_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions needs, which an operator may delete.
 
@@ -108,16 +128,3 @@ class VersionedTable:
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read(name)))
-
-    def _write(self, rows: DataFrame) -> Mapping[str, str]:
-        change = f"data/{uuid4().hex}"
-        path = f"{self.path}/{change}"
-        rows = rows.selectExpr(*self.schema.names).to(self.schema)
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: change}
-        # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-        partitioned = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
-        partitioned.write.partitionBy(_PARTITION).parquet(path)
-        written = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in written}
