@@ -61,15 +61,23 @@ def running_totals(
     )
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values, with ``count``, ``running_count`` and ``total_count``."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    return running_totals(histogram, keys, [value], {"count": F.col("count")})
+def holds_median(count: Column, running_count: Column, total_count: Column) -> Column:
+    """Whether a row of a sorted histogram holds a middle value. Their mean is the exact median."""
+    return (2 * running_count >= total_count) & (2 * (running_count - count) <= total_count)
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median as ``name``; of an even number of values, the mean of the middle two."""
-    up_to, total = F.col("running_count"), F.col("total_count")
-    holds_middle = (2 * up_to >= total) & (2 * (up_to - F.col("count")) <= total)
-    middle = cumulative_counts(rows, keys, value).where(holds_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add each group's exact median of ``value``, where a row stands for ``count`` values.
+
+    A group is sorted in one task, so this suits values of a limited range, however often they
+    occur. For others, apply ``holds_median`` to ``running_totals``.
+    """
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    count = F.col("count")
+    in_middle = holds_median(count, F.sum(count).over(so_far), F.sum(count).over(group))
+    return (
+        histogram.withColumn("_middle", F.when(in_middle, value))
+        .withColumn(name, F.avg("_middle").over(group))
+        .drop("_middle")
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR, slot_start
@@ -18,11 +18,13 @@ def as_of_join(
     reading_time: str,
     keys: Sequence[str],
     tolerance: timedelta,
+    tie_order: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``reading`` to each event: its key's latest reading, at most ``tolerance`` before it.
 
     ``reading`` is a struct of the columns of ``readings`` other than the keys, or null if there is
-    none. A reading at the very time of the event counts. Reading times must be distinct per key.
+    none. A reading at the very time of the event counts. Of equally late readings, the last in
+    ``tie_order`` wins; its columns are fields of the struct ``reading``.
 
     Time is cut into blocks that are sorted independently. A reading near the end of its block is
     copied into the next one, where events may still need it.
@@ -34,22 +36,22 @@ def as_of_join(
         *keys,
         F.col(reading_time).alias("_time"),
         slot_start(reading_time, block).alias("_block"),
-        F.struct(*(name for name in readings.columns if name not in keys)).alias("_reading"),
+        F.struct(*(name for name in readings.columns if name not in keys)).alias("reading"),
     ).withColumn("_block", F.explode(blocks.otherwise(F.array(own))))
     asking = events.withColumns(
         {"_time": F.col(event_time), "_block": slot_start(event_time, block)}
     )
 
-    is_event = F.col("_reading").isNull()
+    is_event = F.col("reading").isNull()
     so_far = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(time, is_event)
+        .orderBy(time, is_event, *tie_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = F.col("_latest")
     return (
         union_all([asking, offered])
-        .withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
+        .withColumn("_latest", F.last("reading", ignorenulls=True).over(so_far))
         .where(is_event)
         .select(
             *events.columns,

@@ -1,0 +1,73 @@
+"""Reductions of raw samples that several reports and models start from."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bannercast.operators.combine import combine
+from bannercast.rules import BROADCAST, CATEGORY, CHANNEL
+from bannercast.sources.tables import Sources
+
+
+def measured(samples: DataFrame) -> DataFrame:
+    """The samples with a usable viewer count; a failed measurement is null or negative."""
+    return samples.where("viewer >= 0")
+
+
+def timed(samples: DataFrame) -> DataFrame:
+    """The samples that can be placed on a broadcast's timeline."""
+    return samples.where("stream_id IS NOT NULL AND sampled_at IS NOT NULL")
+
+
+def listed(rows: DataFrame, sources: Sources) -> DataFrame:
+    """The rows whose category is in its platform's category table."""
+    return rows.join(sources.categories(), list(CATEGORY), "left_semi")
+
+
+def registered(rows: DataFrame, sources: Sources) -> DataFrame:
+    """The rows on a channel that some creator has registered."""
+    return rows.join(sources.accounts(), list(CHANNEL), "left_semi")
+
+
+def viewer_readings(samples: DataFrame) -> DataFrame:
+    """One ``viewer`` count per broadcast and ``sampled_at``: the greatest reported."""
+    return combine(measured(timed(samples)), [*BROADCAST, "sampled_at"], {"viewer": F.max})
+
+
+def broadcast_spans(samples: DataFrame) -> DataFrame:
+    """``first_at``, ``last_at`` and the number of timed ``samples`` of each broadcast."""
+    return (
+        timed(samples)
+        .groupBy(*BROADCAST)
+        .agg(
+            F.min("sampled_at").alias("first_at"),
+            F.max("sampled_at").alias("last_at"),
+            F.count("*").alias("samples"),
+        )
+    )
+
+
+def broadcast_means(samples: DataFrame, broadcasts: DataFrame) -> DataFrame:
+    """``mean_viewer`` and measured ``samples`` of each broadcast with a channel and a start."""
+    return (
+        measured(samples)
+        .groupBy(*BROADCAST)
+        .agg(F.avg("viewer").alias("mean_viewer"), F.count("*").alias("samples"))
+        .join(broadcasts.dropna(), list(BROADCAST))
+    )
+
+
+def sum_by_channel(
+    samples: DataFrame, broadcasts: DataFrame, keys: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Count ``samples`` and add up each amount, per channel of the given broadcasts and ``keys``.
+
+    Samples are added up per broadcast first, so only those sums are shuffled to find the channel.
+    """
+    amounts = {"samples": F.lit(1), **amounts}
+    per_broadcast = samples.groupBy(*BROADCAST, *keys).agg(
+        *(F.sum(amount).alias(name) for name, amount in amounts.items())
+    )
+    with_channel = per_broadcast.join(broadcasts.where("streamer_id IS NOT NULL"), list(BROADCAST))
+    return combine(with_channel, [*CHANNEL, *keys], dict.fromkeys(amounts, F.sum))

@@ -46,8 +46,9 @@ def assemble_offers(
 ) -> DataFrame:
     """One priced offer per target for which every figure is known.
 
-    An offer is a profile with its channel but without followers. Followers never decide whether
-    there is a profile, so reports that do not show them need not read the responses.
+    An offer has all columns of a profile but ``followers``, and also its channel and the hours
+    behind its exposure. Followers never decide whether there is a profile, so reports that do not
+    show them need not read the responses.
     """
     channel = [*by, *CHANNEL]
     channels = (
@@ -58,13 +59,10 @@ def assemble_offers(
         .where("viewer IS NOT NULL AND content IS NOT NULL")
     )
     airtime, viewer, rip = F.col("airtime"), F.col("viewer"), F.col("rip")
-    return (
-        measure_exposure(targets.join(click_averages, [*by, "creator_id"]), channels, rules, by)
-        .withColumns(
-            {
-                "impression": expected_impressions(airtime, viewer, rip, rules),
-                "cost": expected_cost(viewer, rip, rules),
-            }
-        )
-        .select(*channel, *(name for name in PROFILE_COLUMNS if name != "followers"))
+    clicked = targets.join(click_averages, [*by, "creator_id"])
+    return measure_exposure(clicked, channels, rules, by).withColumns(
+        {
+            "impression": expected_impressions(airtime, viewer, rip, rules),
+            "cost": expected_cost(viewer, rip, rules),
+        }
     )

@@ -43,6 +43,10 @@ class ProfileRun:
         """The rows timed strictly after the cutoff."""
         return rows.where(F.col(time) > self.rules.cutoff(self.as_of))
 
+    def counted(self, tallies: DataFrame) -> DataFrame:
+        """The tallies that stand for facts, with their broadcast's channel and start."""
+        return in_accepted_categories(tallies.join(self.broadcasts, list(BROADCAST)), self.sources)
+
     @cached_property
     def tick_counts(self) -> DataFrame:
         return count_ticks(self.recent(self.sources.ticks(), "logged_at"))
@@ -68,9 +72,7 @@ class ProfileRun:
 
     @cached_property
     def tallies(self) -> DataFrame:
-        """The tallies of the facts, with their broadcast's channel and start."""
-        recent = self.sample_tallies.join(self.broadcasts, list(BROADCAST))
-        return in_accepted_categories(recent, self.sources)
+        return self.counted(self.sample_tallies)
 
     @cached_property
     def stored_tallies(self) -> DataFrame:

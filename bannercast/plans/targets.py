@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.numeric import round_hundredths, rounded_hours
@@ -40,6 +40,11 @@ def count_broadcast_hours(
     return tallies.groupBy(*by, *CHANNEL).agg(hours.alias("broadcast_hours"))
 
 
+def exposure_ratio() -> Column:
+    """``ad_hours`` per ``broadcast_hours``. Both are already rounded, and so is the ratio."""
+    return round_hundredths(F.try_divide("ad_hours", "broadcast_hours"))
+
+
 def measure_exposure(
     targets: DataFrame,
     channels: DataFrame,
@@ -50,7 +55,7 @@ def measure_exposure(
 
     ``channels`` has one row per channel, with ``broadcast_hours``.
     """
-    ratio = round_hundredths(F.try_divide("ad_hours", "broadcast_hours"))
+    ratio = exposure_ratio()
     return (
         targets.join(channels, [*by, *CHANNEL])
         .where(ratio > rules.min_exposure)

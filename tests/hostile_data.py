@@ -29,7 +29,7 @@ LISTED = ["1", "01", "10", "2", "a", "B", "é", "5", "6", "7", "8", "9"]
 GAMES = [*LISTED, "unlisted", ""]
 CHANNELS = [f"ch{number}" for number in range(14)] + ["", "CH1", "ch1 "]
 CREATORS = [f"{number:03d}" for number in range(24)] + ["1", "1 "]
-COUNTS = [0, 7, 1500, -3, "42", "007", 12.0, "many", None, True, [1], 2**63, 2**63 - 1]
+COUNTS = [0, 7, 1500, -3, "42", "007", 12.0, "many", None, True, [1], 2**63, 2**61 + 1]
 BROKEN_BODIES = [None, "", " ", "<html>", "[]", "{}", "null", '{"total": 5', '{"total": 5} junk']
 
 
