@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR, slot_start
+from bannercast.operators.combine import combine
 from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import BROADCAST, DEFAULT_AS_OF
 from bannercast.sources.tables import Sources
-from bannercast.storage.merge import merge_aggregates
-from bannercast.storage.scratch import new_folder
+from bannercast.storage.scratch import checkpoint, new_folder
 from bannercast.storage.table import VersionedTable
 
 ROLLUP_KEY = (*BROADCAST, "game_id", "hour_start")
@@ -37,11 +37,12 @@ class HourlyRollup:
         merged = self.table.current().notes.get("deliveries", [])
         if delivery_id in merged:
             return False
-        timed = categorized_samples(samples).withColumn("hour_start", slot_start("sampled_at", HOUR))
-        tallies = tally(timed, ROLLUP_KEY)
-        merge_aggregates(
-            self.table, tallies, ROLLUP_KEY, TALLY_MEASURES, deliveries=[*merged, delivery_id]
+        hourly = samples.withColumn("hour_start", slot_start("sampled_at", HOUR))
+        tallies = checkpoint(tally(categorized_samples(hourly), ROLLUP_KEY))
+        change = self.table.merged_with(
+            tallies, lambda rows: combine(rows, ROLLUP_KEY, TALLY_MEASURES)
         )
+        self.table.replace(*change, deliveries=[*merged, delivery_id])
         return True
 
 

@@ -11,6 +11,18 @@ from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import running_totals
 
 
+def spread_over_blocks(rows: DataFrame, time: str, block: timedelta, reach: timedelta) -> DataFrame:
+    """Add ``block``, the start of a row's slot, and copy it into the next if that is within reach.
+
+    A block then holds all that happened up to ``reach`` before any of its own times, and can be
+    sorted independently. ``reach`` must not exceed the block's width.
+    """
+    own = F.col("block")
+    reaches_next = F.col(time) + reach >= own + block
+    blocks = F.when(reaches_next, F.array(own, own + block)).otherwise(F.array(own))
+    return rows.withColumn("block", slot_start(time, block)).withColumn("block", F.explode(blocks))
+
+
 def as_of_join(
     events: DataFrame,
     event_time: str,
@@ -25,26 +37,22 @@ def as_of_join(
     ``reading`` is a struct of the columns of ``readings`` other than the keys, or null if there is
     none. A reading at the very time of the event counts. Of equally late readings, the last in
     ``tie_order`` wins; its columns are fields of the struct ``reading``.
-
-    Time is cut into blocks that are sorted independently. A reading near the end of its block is
-    copied into the next one, where events may still need it.
     """
     block = max(HOUR, tolerance)
-    own, time = F.col("_block"), F.col("_time")
-    blocks = F.when(time + tolerance >= own + block, F.array(own, own + block))
-    offered = readings.select(
+    offered = spread_over_blocks(readings, reading_time, block, tolerance).select(
         *keys,
+        "block",
         F.col(reading_time).alias("_time"),
-        slot_start(reading_time, block).alias("_block"),
         F.struct(*(name for name in readings.columns if name not in keys)).alias("reading"),
-    ).withColumn("_block", F.explode(blocks.otherwise(F.array(own))))
-    asking = events.withColumns(
-        {"_time": F.col(event_time), "_block": slot_start(event_time, block)}
+    )
+    asking = events.withColumn("block", slot_start(event_time, block)).withColumn(
+        "_time", F.col(event_time)
     )
 
+    time = F.col("_time")
     is_event = F.col("reading").isNull()
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy(*keys, "block")
         .orderBy(time, is_event, *tie_order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -95,5 +95,5 @@ class PastRuns:
 
     def _in_lookbacks(self, rows: DataFrame, time: str) -> DataFrame:
         """Like ``_seen``, but only for the runs whose cutoff precedes the row."""
-        in_any = rows.where(F.col(time) > self.rules.cutoff(self.moments[0].replace(day=1)))
+        in_any = rows.where(F.col(time) > moment(self.moments[0] - self.rules.longest_lookback))
         return self._seen(in_any, time).where(F.col(time) > self.rules.cutoff(F.col("as_of")))

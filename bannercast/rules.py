@@ -1,7 +1,7 @@
 """The business rules behind a profile, and the keys that its tables share."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 
@@ -63,6 +63,11 @@ class Rules:
     top_dayparts: int = 2
     unit_price: int = 2
 
+    @property
+    def longest_lookback(self) -> timedelta:
+        """A span that no lookback exceeds, whatever months it covers."""
+        return timedelta(days=31 * self.lookback_months)
+
     def cutoff(self, as_of: datetime | Column) -> Column:
         """Start of the lookback. Only rows strictly after it count."""
         return months_before(as_of, self.lookback_months)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def number_deliveries(log: DataFrame, deliveries: int) -> DataFrame:
-    """Add ``delivery``, from 0, by each row's position in its Parquet file.
+def split_deliveries(log: DataFrame, deliveries: int) -> list[DataFrame]:
+    """Split the rows, unchanged, by their position in their Parquet file.
 
     Logs are stored in order of arrival, so a row that came late is late here too.
     """
-    positioned = log.withColumn("_position", F.col("_metadata.row_index"))
-    (last_position,) = positioned.agg(F.max("_position")).first()
-    longest_file = (last_position or 0) + 1
-    delivery = F.floor(F.col("_position") * deliveries / longest_file)
-    return positioned.withColumn("delivery", delivery).drop("_position")
+    position = F.col("_metadata.row_index")
+    (last_position,) = log.select(F.max(position)).first()
+    delivery = F.floor(position * deliveries / ((last_position or 0) + 1))
+    return [log.where(delivery == number) for number in range(deliveries)]

@@ -9,9 +9,9 @@ lists the table's folders. Files of a failed change are in no manifest and are n
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ from bannercast.storage.files import Folder
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+# Every append adds a folder to its partitions. One with this many is rewritten as a single folder.
+_MAX_FOLDERS = 32
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -40,6 +42,13 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+class Change(NamedTuple):
+    """The arguments of ``VersionedTable.replace``: rows, and the partitions that they supersede."""
+
+    rows: DataFrame
+    partitions: Collection[str] | None
+
+
 class VersionedTable:
     """A table for one writer at a time and any number of readers.
 
@@ -72,11 +81,23 @@ class VersionedTable:
             return self.spark.read.schema(self.schema).parquet(*paths)
         return no_rows(self.spark, self.schema.toDDL())
 
+    def partitions(self) -> list[str]:
+        """Sorted names of the partitions that have rows."""
+        return sorted(self.current().folders)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Names of the partitions in which the rows belong."""
         names = rows.select(self.partition_by).distinct().collect()
         return {str(name) for (name,) in names}
 
+    def merged_with(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Change:
+        """An upsert that rewrites only the partitions of ``rows``, which are read twice.
+
+        ``merge`` reduces stored and new rows to one per key. The partition must follow from the key.
+        """
+        touched = self.partitions_of(rows)
+        return Change(merge(self.read(touched).unionByName(rows)), touched)
+
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any
     ) -> None:
@@ -90,6 +111,9 @@ class VersionedTable:
             for partition, kept in before.folders.items()
             if partitions is not None and partition not in partitions
         }
+        if crowded := {name for name, kept in folders.items() if len(kept) >= _MAX_FOLDERS}:
+            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
+            folders = {name: kept for name, kept in folders.items() if name not in crowded}
         for partition, folder in self.stage(rows).items():
             folders.setdefault(partition, []).append(folder)
         after = Version(before.number + 1, folders, before.notes | notes)
