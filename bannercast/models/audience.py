@@ -1,0 +1,162 @@
+"""Trends and forecasts of the audience."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from bannercast.functions.clock import DAY, HOUR, WEEK, in_seconds, moment
+from bannercast.operators.combine import combine, union_all
+from bannercast.plans.channels import broadcast_means, measured, registered, timed
+from bannercast.rules import BROADCAST, CHANNEL, SAMPLES_PER_HOUR
+from bannercast.sources.tables import Sources
+from bannercast.storage.scratch import materialize, new_folder
+from bannercast.storage.table import VersionedTable
+
+HOURS_PER_WEEK = WEEK // HOUR
+
+
+def _start_in_weeks() -> Column:
+    """The time axis of all trends. Its origin is arbitrary, but stored models depend on it."""
+    return in_seconds(F.col("started_at") - moment(datetime(2024, 1, 1))) / WEEK.total_seconds()
+
+
+def fit_trends(means: DataFrame, min_broadcasts: int = 5) -> DataFrame:
+    """A least-squares line through the log audience of each channel with a week of broadcasts."""
+    level = F.log1p("mean_viewer")
+    return (
+        means.groupBy(*CHANNEL)
+        .agg(
+            F.count("*").alias("broadcasts"),
+            F.exp(F.regr_slope(level, _start_in_weeks())).alias("weekly_factor"),
+            F.exp(F.avg(level)).alias("typical_level"),
+            (F.max("started_at") - F.min("started_at")).alias("span"),
+        )
+        .where((F.col("broadcasts") >= min_broadcasts) & (F.col("span") >= WEEK))
+        .drop("span")
+    )
+
+
+class ViewerModel:
+    """Log audience as a channel's level, plus its damped trend, plus an effect of the weekday.
+
+    The model is a stored table with one row per channel, so it can be as large as the channel list.
+    """
+
+    # Ridge penalty on a trend, in squared weeks: about a month of daily broadcasts halves it.
+    damping = 50.0
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "platform string, streamer_id string, level double, centre double, slope double"
+        self.channels = VersionedTable(spark, path, schema)
+
+    def train(self, means: DataFrame) -> None:
+        """Fit to the ``mean_viewer`` of past broadcasts, and store the result as a new version."""
+        week, observed = F.col("week"), F.col("observed")
+        history = materialize(
+            means.withColumns({"week": _start_in_weeks(), "observed": F.log1p("mean_viewer")})
+        )
+        channels = history.groupBy(*CHANNEL).agg(
+            F.avg(observed).alias("level"),
+            F.avg(week).alias("centre"),
+            (F.regr_sxy(observed, week) / (F.regr_sxx(observed, week) + self.damping)).alias("slope"),
+        )
+        weekdays = (
+            history.join(channels, list(CHANNEL))
+            .groupBy(F.weekday("started_at"))
+            .agg(F.avg(observed - self._channel_line()))
+        )
+        effects = dict(weekdays.collect())
+        (overall,) = history.agg(F.zeroifnull(F.avg(observed))).first()
+        self.channels.replace(
+            channels, overall=overall, weekdays=[effects.get(day, 0.0) for day in range(WEEK.days)]
+        )
+
+    def predict(self, broadcasts: DataFrame) -> DataFrame:
+        """Add ``predicted`` from channel and start alone. A new channel gets the overall level."""
+        shared = self.channels.current().notes
+        level = F.coalesce(self._channel_line(), F.lit(shared["overall"]))
+        weekday = F.get(F.lit(shared["weekdays"]), F.weekday("started_at"))
+        predicted = F.greatest(F.expm1(level + weekday), F.lit(0.0))
+        return broadcasts.join(self.channels.read(), list(CHANNEL), "left").select(
+            *broadcasts.columns, predicted.alias("predicted")
+        )
+
+    @staticmethod
+    def _channel_line() -> Column:
+        """A trend is followed for a quarter of a year at most."""
+        weeks = F.greatest(F.least(_start_in_weeks() - F.col("centre"), F.lit(13)), F.lit(-13))
+        return F.col("level") + F.col("slope") * weeks
+
+
+def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) -> DataFrame:
+    """``actual`` and ``predicted`` viewer hours of registered channels in each hour from ``start``.
+
+    The prediction lies halfway between the past mean of that hour of the week, which is specific
+    but noisy, and the past mean of that hour of the day. It uses only samples before ``start``.
+    """
+    sampled_at, hour, value = F.col("sampled_at"), F.col("hour"), F.col("value")
+    first = start - WEEK * history_weeks
+    in_range = (sampled_at >= moment(first)) & (sampled_at < moment(start + WEEK))
+    hour_number = F.floor(in_seconds(sampled_at - moment(first)) / HOUR.total_seconds())
+    watched = combine(
+        measured(sources.samples()).where(in_range),
+        [*BROADCAST, hour_number.alias("hour")],
+        {"viewer": F.sum},
+    ).join(registered(sources.broadcasts(), sources), list(BROADCAST))
+
+    past_hours = HOURS_PER_WEEK * history_weeks
+    names = [platform.name for platform in sources.platforms]
+    calendar = watched.sparkSession.range(past_hours + HOURS_PER_WEEK).select(
+        F.explode(F.lit(names)).alias("platform"), F.col("id").alias("hour")
+    )
+    # From here on a platform has a fixed number of rows. Hours before its first sample are unknown.
+    series = combine(union_all([watched, calendar]), ["platform", "hour"], {"viewer": F.sum})
+    has_begun = F.count("viewer").over(Window.partitionBy("platform").orderBy(hour)) > 0
+
+    def past_mean(period: int) -> Column:
+        return F.avg("past").over(Window.partitionBy("platform", hour % period))
+
+    daily = F.zeroifnull(past_mean(DAY // HOUR))
+    return (
+        series.withColumn("value", F.zeroifnull("viewer") / SAMPLES_PER_HOUR)
+        .withColumn("past", F.when(has_begun & (hour < past_hours), value))
+        .withColumn("predicted", (F.coalesce(past_mean(HOURS_PER_WEEK), daily) + daily) / 2)
+        .where(hour >= past_hours)
+        .select(
+            "platform",
+            (moment(first) + F.lit(HOUR) * hour).alias("hour_start"),
+            value.alias("actual"),
+            "predicted",
+        )
+    )
+
+
+def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel's weekly growth factor, to tell rising creators from fading ones."""
+    sources = Sources.parquet(spark, data_dir)
+    return fit_trends(broadcast_means(sources.samples(), sources.broadcasts()))
+
+
+def broadcast_viewer_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: datetime = datetime(2024, 1, 22),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train and store a viewer model, then predict all later broadcasts from the stored copy."""
+    sources, split = Sources.parquet(spark, data_dir), moment(learn_before)
+    samples, broadcasts = timed(sources.samples()), sources.broadcasts()
+    is_past = F.col("started_at") < split
+    model = ViewerModel(spark, f"{output_dir or new_folder(spark, 'models')}/viewer_model")
+    model.train(broadcast_means(samples.where(F.col("sampled_at") < split), broadcasts.where(is_past)))
+    return model.predict(broadcast_means(samples, broadcasts.where(~is_past))).selectExpr(
+        *BROADCAST, "streamer_id", "mean_viewer AS actual", "predicted"
+    )
+
+
+def hourly_audience_forecast(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 1, 25)
+) -> DataFrame:
+    """The creators' total audience in each hour of the coming week, to plan campaigns."""
+    return forecast_week(Sources.parquet(spark, data_dir), learn_before)

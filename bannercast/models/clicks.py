@@ -1,0 +1,40 @@
+"""How many clicks a day's ad time and audience should bring."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bannercast.operators.combine import union_all
+from bannercast.operators.regression import fit_poisson
+from bannercast.plans.channels import measured, sum_by_channel, timed
+from bannercast.rules import CHANNEL
+from bannercast.sources.tables import Sources
+from bannercast.storage.scratch import materialize
+
+
+def advertising_days(sources: Sources) -> DataFrame:
+    """``ticks``, ``mean_viewer`` and ``clicks`` of each day a creator was on air with a banner."""
+    samples = measured(timed(sources.samples())).withColumn("day", F.to_date("sampled_at"))
+    audience = sum_by_channel(samples, sources.broadcasts(), ["day"], watched=F.col("viewer"))
+    day = F.coalesce("day", F.to_date("logged_at"), F.to_date("clicked_at"))
+    return (
+        union_all([audience.join(sources.accounts(), list(CHANNEL)), sources.ticks(), sources.clicks()])
+        .groupBy("creator_id", day.alias("activity_date"))
+        .agg(
+            F.count("logged_at").alias("ticks"),
+            (F.sum("watched") / F.sum("samples")).alias("mean_viewer"),
+            F.count("clicked_at").alias("clicks"),
+        )
+        .where("ticks > 0 AND mean_viewer IS NOT NULL")
+    )
+
+
+def fit_expected_clicks(days: DataFrame) -> DataFrame:
+    """Add ``expected_clicks`` from one Poisson regression on log ticks and log audience."""
+    days = materialize(days)
+    expected = fit_poisson(days, "clicks", [F.log("ticks"), F.log1p("mean_viewer")])
+    return days.withColumn("expected_clicks", expected)
+
+
+def daily_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creator's daily clicks beside the expected number, to spot those far above or below."""
+    return fit_expected_clicks(advertising_days(Sources.parquet(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine
-from bannercast.rules import BROADCAST, CATEGORY, CHANNEL
+from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, SAMPLES_PER_HOUR
 from bannercast.sources.tables import Sources
 
 
@@ -71,3 +71,9 @@ def sum_by_channel(
     )
     with_channel = per_broadcast.join(broadcasts.where("streamer_id IS NOT NULL"), list(BROADCAST))
     return combine(with_channel, [*CHANNEL, *keys], dict.fromkeys(amounts, F.sum))
+
+
+def repertoires(sources: Sources, broadcasts: DataFrame) -> DataFrame:
+    """``samples`` of each listed category that a channel showed for an hour in these broadcasts."""
+    counts = sum_by_channel(sources.samples(), broadcasts, ["game_id"])
+    return listed(counts.where(F.col("samples") >= SAMPLES_PER_HOUR), sources)

@@ -5,12 +5,16 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bannercast.sources.schemas import SCHEMAS
+from bannercast.sources.sql import CATEGORIES, CHANNEL_SAMPLES
+
+LISTED_SAMPLES = f"FROM ({CHANNEL_SAMPLES}) SEMI JOIN ({CATEGORIES}) USING (platform, game_id)"
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -57,6 +61,11 @@ def fetch(data_dir: str, statement: str) -> list[tuple]:
         return database.execute(statement).fetchall()
 
 
+def fetch_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    with connect(data_dir) as database:
+        return database.execute(statement).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
