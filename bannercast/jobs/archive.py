@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, moment
-from bannercast.rules import BROADCAST
+from bannercast.plans.facts import with_broadcast
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import new_folder
+from bannercast.storage.table import VersionedTable
 
 ARCHIVE_DAY = ("platform", "sample_date")
-ARCHIVE_SCHEMA = """stream_id string, viewer int, game_id string, sampled_at timestamp_ntz,
-    streamer_id string, platform string, sample_date date"""
+_SAMPLE = "stream_id string, viewer int, game_id string, sampled_at timestamp_ntz"
+ARCHIVE_SCHEMA = f"{_SAMPLE}, streamer_id string, platform string, sample_date date"
 
 
 class SampleArchive:
@@ -21,13 +22,17 @@ class SampleArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = f"{folder}/samples"
-        self.quarantine = f"{folder}/untimed"
+        self.quarantine = VersionedTable(spark, f"{folder}/untimed", f"platform string, {_SAMPLE}")
 
     def load(self, sources: Sources) -> None:
         """Write every day for which the sources have samples."""
         samples = sources.samples()
         self._write(samples.where("sampled_at IS NOT NULL"), sources)
-        samples.where("sampled_at IS NULL").write.parquet(self.quarantine, mode="overwrite")
+        self.quarantine.replace(samples.where("sampled_at IS NULL"))
+
+    def is_loaded(self) -> bool:
+        """Whether a full load has ever finished; the quarantine is the last thing it writes."""
+        return self.quarantine.current().number > 0
 
     def reload_day(self, sources: Sources, day: date) -> None:
         """Write one day again. Only its samples are read, and no other day's files change."""
@@ -39,6 +44,7 @@ class SampleArchive:
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)
 
     def daily_summary(self) -> DataFrame:
+        """Samples, broadcasts, channels and summed viewers of each stored platform and day."""
         return (
             self.read()
             .groupBy(*ARCHIVE_DAY, "stream_id", "streamer_id")
@@ -54,7 +60,7 @@ class SampleArchive:
 
     def _write(self, samples: DataFrame, sources: Sources) -> None:
         (
-            samples.join(sources.broadcasts().drop("started_at"), list(BROADCAST), "left")
+            with_broadcast(samples, sources.broadcasts().drop("started_at"), "left")
             .withColumn("sample_date", F.to_date("sampled_at"))
             .hint("rebalance", *ARCHIVE_DAY)
             .write.partitionBy(*ARCHIVE_DAY)
@@ -69,10 +75,14 @@ def sample_archive_load(
     reload: date | None = date(2024, 1, 15),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Archive all samples, load the day ``reload`` once more, and summarize the archive by day."""
+    """Archive the samples, or load one day of them again, and summarize the archive by day.
+
+    With ``reload``, the other days are written only if the archive was never fully loaded.
+    """
     sources = Sources.parquet(spark, data_dir)
     archive = SampleArchive(spark, output_dir or new_folder(spark, "archive"))
-    archive.load(sources)
+    if not (reload and archive.is_loaded()):
+        archive.load(sources)
     if reload:
         archive.reload_day(sources, reload)
     return archive.daily_summary()

@@ -11,7 +11,7 @@ from bannercast.plans.history import PastRuns
 from bannercast.plans.profiles import PROFILE_COLUMNS, PROFILE_SCHEMA
 from bannercast.rules import DEFAULT_AS_OF, PROFILE_KEY
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import checkpoint, materialize, new_folder
+from bannercast.storage.scratch import materialize, new_folder
 from bannercast.storage.table import VersionedTable
 
 
@@ -27,7 +27,7 @@ def of_run(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def backfill(runs: PastRuns, path: str) -> None:
-    """Write one folder of profiles per run, leaving the folders of other moments alone."""
+    """Write one folder per run that has profiles, leaving the folders of other moments alone."""
     writer = runs.profiles.hint("rebalance", "as_of").write.partitionBy("as_of")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
@@ -51,7 +51,7 @@ class ProfileMirror:
         The log is written first, under the version that the table is about to get, so a merge that
         is run again after a stop replaces its own entries.
         """
-        outcome = checkpoint(compare_profiles(self.table.read(), incoming))
+        outcome = materialize(compare_profiles(self.table.read(), incoming))
         changed = outcome.where("change_type <> 'same'")
         if not changed.isEmpty():
             version = self.table.current().number + 1

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import BROADCAST, DEFAULT_AS_OF
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import checkpoint, new_folder
+from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 from bannercast.storage.table import VersionedTable
 
 ROLLUP_KEY = (*BROADCAST, "game_id", "hour_start")
@@ -38,11 +38,11 @@ class HourlyRollup:
         if delivery_id in merged:
             return False
         hourly = samples.withColumn("hour_start", slot_start("sampled_at", HOUR))
-        tallies = checkpoint(tally(categorized_samples(hourly), ROLLUP_KEY))
-        change = self.table.merged_with(
-            tallies, lambda rows: combine(rows, ROLLUP_KEY, TALLY_MEASURES)
-        )
-        self.table.replace(*change, deliveries=[*merged, delivery_id])
+        add_up = partial(combine, keys=ROLLUP_KEY, measures=TALLY_MEASURES)
+        with scratch_scope(samples.sparkSession):
+            tallies = materialize(tally(categorized_samples(hourly), ROLLUP_KEY))
+            change = self.table.merged_with(tallies, add_up)
+            self.table.replace(*change, deliveries=[*merged, delivery_id])
         return True
 
 

@@ -1,6 +1,8 @@
 """Checks of the raw logs, to run before a refresh."""
 
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +13,36 @@ from bannercast.rules import AD_TYPES, DEFAULT_AS_OF
 from bannercast.sources.schemas import SCHEMAS, time_column
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import new_folder
+from bannercast.storage.table import VersionedTable
 
-QUARANTINE_SCHEMA = "table_name string, check_name string, copies bigint, row string"
+_ROW_AS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
+def bad_rows(spark: SparkSession, folder: str) -> VersionedTable:
+    """The quarantine: each failing ``row`` as JSON, and how many ``copies`` fail each check."""
+    schema = "table_name string, check_name string, copies bigint, row string"
+    return VersionedTable(spark, f"{folder}/bad_rows", schema)
 
 
 class LogChecks:
     """The checks of one log, starting with those that every log gets.
 
-    Its first column should name a row of the table ``parent``.
+    Its first column should name a row of the table ``parent``. Equal rows are counted first and
+    then checked once.
     """
 
     def __init__(self, sources: Sources, table: str, parent: str, as_of: datetime):
         self.table = table
         self._sources = sources
-        self._log = self._rows = sources.table(table)
+        self._log = sources.table(table)
+        self._rows = self._log.groupBy(*self._log.columns).count()
         key, time = self._log.columns[0], F.col(time_column(table))
-        self.row_checks = {
+        self.failing = {
             "null_key": F.col(key).isNull(),
             "orphan": F.col(key).isNotNull() & self.missing_from(parent, key),
             "null_time": time.isNull(),
             "future": time > moment(as_of),
+            "repeat": F.col("count") > 1,
         }
 
     def missing_from(self, other_table: str, column: str) -> Column:
@@ -42,31 +54,25 @@ class LogChecks:
         return F.col(found).isNull()
 
     def failures(self) -> DataFrame:
-        """Rows of ``QUARANTINE_SCHEMA``: each failing row as JSON, once per check that it fails."""
-        table = F.lit(self.table).alias("table_name")
-        row = F.to_json(
-            F.struct(*self._log.columns),
-            {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
-        ).alias("row")
-        verdicts = F.array(*(F.when(fails, name) for name, fails in self.row_checks.items()))
-        broken = (
-            self._rows.withColumn("check_name", F.explode(verdicts))
+        """Rows for the quarantine. The first of several equal rows is not a repeat."""
+        verdicts = F.array(*(F.when(fails, name) for name, fails in self.failing.items()))
+        return (
+            self._rows.where(reduce(or_, self.failing.values()))
+            .withColumn("check_name", F.explode(verdicts))
             .where("check_name IS NOT NULL")
-            .select(table, "check_name", F.lit(1).cast("long").alias("copies"), row)
+            .select(
+                F.lit(self.table).alias("table_name"),
+                "check_name",
+                F.expr("if(check_name = 'repeat', count - 1, count) AS copies"),
+                F.to_json(F.struct(*self._log.columns), _ROW_AS_JSON).alias("row"),
+            )
         )
-        repeated = (
-            self._log.groupBy(*self._log.columns)
-            .agg((F.count("*") - 1).alias("copies"))
-            .where("copies > 0")
-            .select(table, F.lit("repeat").alias("check_name"), "copies", row)
-        )
-        return broken.unionByName(repeated)
 
     def totals(self) -> DataFrame:
         """One row per check, with the size of the log."""
         return self._log.agg(F.count("*").alias("total_rows")).select(
             F.lit(self.table).alias("table_name"),
-            F.explode(F.lit([*self.row_checks, "repeat"])).alias("check_name"),
+            F.explode(F.lit(list(self.failing))).alias("check_name"),
             "total_rows",
         )
 
@@ -74,32 +80,31 @@ class LogChecks:
 def checks_of(sources: Sources, as_of: datetime) -> list[LogChecks]:
     """The checks of the ad log, the click log and each platform's samples."""
     ads = LogChecks(sources, "campaign_log", "creator_info", as_of)
-    ads.row_checks["bad_type"] = F.col("ad_type").isNull() | ~F.col("ad_type").isin(*AD_TYPES)
+    ads.failing["bad_type"] = F.col("ad_type").isNull() | ~F.col("ad_type").isin(*AD_TYPES)
     logs = [ads, LogChecks(sources, "click_tracking", "creator_info", as_of)]
     for platform in sources.platforms:
         samples = LogChecks(sources, platform.samples.table, platform.broadcasts.table, as_of)
         viewer = F.col(platform.samples.columns["viewer"])
-        samples.row_checks["bad_viewer"] = viewer.isNull() | (viewer < 0)
-        samples.row_checks["bad_category"] = samples.missing_from(
+        samples.failing["bad_viewer"] = viewer.isNull() | (viewer < 0)
+        samples.failing["bad_category"] = samples.missing_from(
             platform.categories.table, platform.samples.columns["game_id"]
         )
         logs.append(samples)
     return logs
 
 
-def validate(sources: Sources, as_of: datetime, quarantine: str) -> DataFrame:
-    """Write the failing rows to ``quarantine`` and count them per table and check."""
+def validate(sources: Sources, as_of: datetime, quarantine: VersionedTable) -> DataFrame:
+    """Replace the quarantine's rows by the failing ones, and count them per table and check."""
     logs = checks_of(sources, as_of)
-    failures = union_all(log.failures() for log in logs)
-    failures.write.parquet(quarantine, mode="overwrite")
-    bad_rows = (
-        failures.sparkSession.read.schema(QUARANTINE_SCHEMA)
-        .parquet(quarantine)
+    quarantine.replace(union_all(log.failures() for log in logs))
+    return (
+        union_all([quarantine.read(), *(log.totals() for log in logs)])
         .groupBy("table_name", "check_name")
-        .agg(F.sum("copies").alias("bad_rows"))
+        .agg(
+            F.max("total_rows").alias("total_rows"),
+            F.zeroifnull(F.sum("copies")).alias("bad_rows"),
+        )
     )
-    totals = union_all(log.totals() for log in logs)
-    return totals.join(bad_rows, ["table_name", "check_name"], "left").fillna(0, "bad_rows")
 
 
 def source_validation(
@@ -109,5 +114,5 @@ def source_validation(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Check the schemas and rows of the logs, quarantine the offenders and report the counts."""
-    quarantine = f"{output_dir or new_folder(spark, 'validation')}/bad_rows"
+    quarantine = bad_rows(spark, output_dir or new_folder(spark, "validation"))
     return validate(Sources.parquet(spark, data_dir, exact=True), as_of, quarantine)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.operators.combine import with_group_values
 from bannercast.operators.components import connected_components
 from bannercast.rules import CHANNEL
 from bannercast.sources.tables import Sources
@@ -14,23 +15,17 @@ def group_accounts(sources: Sources) -> DataFrame:
     A channel links each of its creators to the first of them, not to all the others.
     """
     accounts = sources.accounts().where("streamer_id <> ''")
-    owners = accounts.groupBy(*CHANNEL).agg(F.min("creator_id").alias("owner"))
-    links = accounts.join(owners, list(CHANNEL)).select("creator_id", "owner")
+    links = with_group_values(accounts, CHANNEL, owner=F.min("creator_id"))
+    groups = connected_components(links.select("creator_id", "owner"))
+    owned = links.where("creator_id = owner").groupBy("creator_id").count()
     members = (
         sources.table("creator_info")
-        .join(connected_components(links).toDF("creator_id", "group_id"), "creator_id", "left")
-        .selectExpr("creator_id", "coalesce(group_id, creator_id) AS group_id")
+        .join(groups.toDF("creator_id", "group_id"), "creator_id", "left")
+        .join(owned, "creator_id", "left")
+        .selectExpr("creator_id", "coalesce(group_id, creator_id) AS group_id", "count AS owned")
     )
-    owned = owners.groupBy(F.col("owner").alias("creator_id")).count()
-    sizes = (
-        members.join(owned, "creator_id", "left")
-        .groupBy("group_id")
-        .agg(
-            F.count("*").alias("group_creators"),
-            F.zeroifnull(F.sum("count")).alias("group_channels"),
-        )
-    )
-    return members.join(sizes, "group_id").select("creator_id", *sizes.columns)
+    sizes = {"group_creators": F.count("*"), "group_channels": F.zeroifnull(F.sum("owned"))}
+    return with_group_values(members, ["group_id"], **sizes).drop("owned")
 
 
 def linked_creator_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import DAY, WEEK, in_seconds, moment
 from bannercast.operators.combine import union_all
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import Folder
 from bannercast.storage.scratch import materialize, new_folder
 
 # A creator is active after a tick within ACTIVE_DAYS, and churns by having none for QUIET_DAYS.
@@ -78,13 +79,15 @@ def _with_features(creators: DataFrame) -> DataFrame:
 def creator_churn_scores(
     spark: SparkSession, data_dir: str, on: date = date(2024, 1, 18), output_dir: str | None = None
 ) -> DataFrame:
-    """Train on periods that ended by ``on``, save the model, and score from the saved copy.
+    """Train on periods that ended by ``on``, save the model as a new version, and score from it.
 
     ``churned`` is what the logs show afterwards, so it is only final once two weeks have passed.
     """
     earlier = [on - DAY * QUIET_DAYS - WEEK * back for back in range(3)]
     creators = materialize(describe_creators(Sources.parquet(spark, data_dir), [*earlier, on]))
-    path = f"{output_dir or new_folder(spark, 'models')}/churn_model"
+    versions = f"{output_dir or new_folder(spark, 'models')}/churn_model"
+    latest = max(map(int, Folder(spark, versions).names()), default=0)
+    path = f"{versions}/{latest + 1}"
     train_churn_model(creators.where(F.col("on") < on)).save(path)
     scores = score_churn(LogisticRegressionModel.load(path), creators.where(F.col("on") == on))
     return scores.select("creator_id", "churned", "probability")

@@ -14,10 +14,11 @@ from bannercast.storage.scratch import materialize
 def advertising_days(sources: Sources) -> DataFrame:
     """``ticks``, ``mean_viewer`` and ``clicks`` of each day a creator was on air with a banner."""
     samples = measured(timed(sources.samples())).withColumn("day", F.to_date("sampled_at"))
-    audience = sum_by_channel(samples, sources.broadcasts(), ["day"], watched=F.col("viewer"))
+    watched = sum_by_channel(samples, sources.broadcasts(), ["day"], watched=F.col("viewer"))
+    audience = watched.join(sources.accounts(), list(CHANNEL))
     day = F.coalesce("day", F.to_date("logged_at"), F.to_date("clicked_at"))
     return (
-        union_all([audience.join(sources.accounts(), list(CHANNEL)), sources.ticks(), sources.clicks()])
+        union_all([audience, sources.ticks(), sources.clicks()])
         .groupBy("creator_id", day.alias("activity_date"))
         .agg(
             F.count("logged_at").alias("ticks"),

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, HOUR, WEEK, in_seconds, moment
+from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, union_all
 from bannercast.plans.channels import broadcast_means, measured, registered, timed
 from bannercast.rules import BROADCAST, CHANNEL, SAMPLES_PER_HOUR
@@ -56,10 +57,9 @@ class ViewerModel:
         history = materialize(
             means.withColumns({"week": _start_in_weeks(), "observed": F.log1p("mean_viewer")})
         )
+        slope = F.regr_sxy(observed, week) / (F.regr_sxx(observed, week) + self.damping)
         channels = history.groupBy(*CHANNEL).agg(
-            F.avg(observed).alias("level"),
-            F.avg(week).alias("centre"),
-            (F.regr_sxy(observed, week) / (F.regr_sxx(observed, week) + self.damping)).alias("slope"),
+            F.avg(observed).alias("level"), F.avg(week).alias("centre"), slope.alias("slope")
         )
         weekdays = (
             history.join(channels, list(CHANNEL))
@@ -112,10 +112,10 @@ def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) ->
     )
     # From here on a platform has a fixed number of rows. Hours before its first sample are unknown.
     series = combine(union_all([watched, calendar]), ["platform", "hour"], {"viewer": F.sum})
-    has_begun = F.count("viewer").over(Window.partitionBy("platform").orderBy(hour)) > 0
+    has_begun = F.count("viewer").over(per("platform").orderBy(hour)) > 0
 
     def past_mean(period: int) -> Column:
-        return F.avg("past").over(Window.partitionBy("platform", hour % period))
+        return F.avg("past").over(per("platform", hour % period))
 
     daily = F.zeroifnull(past_mean(DAY // HOUR))
     return (
@@ -149,7 +149,8 @@ def broadcast_viewer_forecast(
     samples, broadcasts = timed(sources.samples()), sources.broadcasts()
     is_past = F.col("started_at") < split
     model = ViewerModel(spark, f"{output_dir or new_folder(spark, 'models')}/viewer_model")
-    model.train(broadcast_means(samples.where(F.col("sampled_at") < split), broadcasts.where(is_past)))
+    past_samples = samples.where(F.col("sampled_at") < split)
+    model.train(broadcast_means(past_samples, broadcasts.where(is_past)))
     return model.predict(broadcast_means(samples, broadcasts.where(~is_past))).selectExpr(
         *BROADCAST, "streamer_id", "mean_viewer AS actual", "predicted"
     )

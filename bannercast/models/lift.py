@@ -1,8 +1,9 @@
 """What a category does to the audience, apart from the size of the channels that show it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.functions.windows import per
 from bannercast.operators.linear import conjugate_gradient
 from bannercast.plans.channels import listed, measured, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL, SAMPLES_PER_HOUR
@@ -26,7 +27,7 @@ def fit_lift(cells: DataFrame, penalty: float = 1.0, tolerance: float = 5e-4) ->
     gives one equation per category, with a graph Laplacian plus the penalty as the matrix. Hence no
     effect is further from the exact one than the largest residual divided by the penalty.
     """
-    channel = Window.partitionBy(*CHANNEL)
+    channel = per(*CHANNEL)
     cells = materialize(
         cells.withColumns(
             {

@@ -9,7 +9,7 @@ answered once, exactly, over all channels with that facet. The work is linear in
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import top_per_group
@@ -32,7 +32,7 @@ def find_lookalikes(
     facets = materialize(_facets(vectors, main_categories, steps))
 
     question = ["platform", "facet", "proportions"]
-    strength = F.expr("aggregate(zip_with(proportions, weights, (p, w) -> p * w), 0D, (a, b) -> a + b)")
+    strength = _total(F.zip_with("proportions", "weights", lambda asked, own: asked * own))
     respondents = facets.selectExpr("platform", "facet", "weights", "streamer_id AS similar_id")
     scored = facets.select(*question).distinct().join(respondents, ["platform", "facet"])
     # One more answer than places, since a channel may be an answer to its own question.
@@ -47,7 +47,7 @@ def find_lookalikes(
     others = vectors.selectExpr(
         "platform", "streamer_id AS similar_id", "map_from_arrays(mix.game_id, mix.weight) AS other"
     )
-    cosine = F.expr("aggregate(mix, 0D, (sum, own) -> sum + own.weight * nvl(other[own.game_id], 0))")
+    cosine = _total(F.expr("transform(mix, own -> own.weight * zeroifnull(other[own.game_id]))"))
     compared = (
         pairs.join(others, ["platform", "similar_id"])
         .join(vectors, list(CHANNEL))
@@ -57,18 +57,20 @@ def find_lookalikes(
     return best.select(*CHANNEL, "place", "similar_id", "similarity")
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _unit_vectors(counts: DataFrame) -> DataFrame:
     """Each channel's ``mix``, heaviest first. It has at most one entry per listed category."""
+    weighted = "struct(entry.game_id AS game_id, entry.samples / length AS weight)"
     return (
         counts.groupBy(*CHANNEL)
         .agg(
             F.sort_array(F.collect_list(F.struct("samples", "game_id")), asc=False).alias("mix"),
             F.sqrt(F.sum(F.pow("samples", 2))).alias("length"),
         )
-        .selectExpr(
-            *CHANNEL,
-            "transform(mix, e -> struct(e.game_id AS game_id, e.samples / length AS weight)) AS mix",
-        )
+        .selectExpr(*CHANNEL, f"transform(mix, entry -> {weighted}) AS mix")
     )
 
 
@@ -77,16 +79,17 @@ def _facets(vectors: DataFrame, main_categories: int, steps: int) -> DataFrame:
     combinations = """transform(
         filter(sequence(1, shiftleft(1, size(main)) - 1), mask -> bit_count(mask) > 1),
         mask -> filter(main, (entry, position) -> getbit(mask, position) = 1))"""
+
+    def rounded(weight: Column) -> Column:
+        return F.rint(weight / F.array_max("weights") * steps).cast("int")
+
     return (
         vectors.withColumn("main", F.sort_array(F.slice("mix", 1, main_categories)))
         .selectExpr(
             *CHANNEL, f"explode(concat(transform(mix, e -> array(e)), {combinations})) AS part"
         )
         .selectExpr(*CHANNEL, "part.game_id AS facet", "part.weight AS weights")
-        .withColumn(
-            "proportions",
-            F.transform("weights", lambda w: F.rint(w / F.array_max("weights") * steps).cast("int")),
-        )
+        .withColumn("proportions", F.transform("weights", rounded))
     )
 
 

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment
+from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.ranking import top_per_group
 from bannercast.plans.channels import listed, sum_by_channel
@@ -29,7 +30,7 @@ def recommend_categories(counts: DataFrame, places: int = 5) -> DataFrame:
     This is item-based filtering: a category scores by how much it is shown by the channels with the
     same anchors, plus a little for being popular anyway.
     """
-    channel, samples = Window.partitionBy(*CHANNEL), F.col("samples")
+    channel, samples = per(*CHANNEL), F.col("samples")
     shown = materialize(
         counts.withColumns(
             {
@@ -84,11 +85,12 @@ def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
 
 def _popular_categories(shown: DataFrame) -> DataFrame:
     """Each category's share of its platform's airtime. The window spans the category table."""
-    platform = Window.partitionBy("platform")
+    platform = per("platform")
+    largest_first = platform.orderBy(F.desc("samples"), "game_id")
     return combine(shown, CATEGORY, {"samples": F.sum}).select(
         *CATEGORY,
         (F.col("samples") / F.sum("samples").over(platform)).alias("popularity"),
-        F.row_number().over(platform.orderBy(F.desc("samples"), "game_id")).alias("popularity_rank"),
+        F.row_number().over(largest_first).alias("popularity_rank"),
     )
 
 

@@ -74,7 +74,8 @@ def _distance_to(centre: Sequence[float]) -> Column:
 def _least(costs: Mapping[int, Column]) -> Column:
     """The number with the least cost, the smallest on a tie."""
     options = (
-        F.struct(cost.alias("cost"), F.lit(number).alias("number")) for number, cost in costs.items()
+        F.struct(cost.alias("cost"), F.lit(number).alias("number"))
+        for number, cost in costs.items()
     )
     return F.array_min(F.array(*options))["number"]
 

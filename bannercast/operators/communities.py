@@ -8,9 +8,10 @@ graph only if it raised that graph's modularity.
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannercast.functions.windows import per
 from bannercast.storage.scratch import materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
@@ -43,9 +44,8 @@ def detect_communities(edges: DataFrame, min_gain: float = 0.004) -> DataFrame:
     graph's modularity by ``min_gain``.
     """
     totals = edges.groupBy("graph").agg(F.sum("weight").alias("total"))
-    links = materialize(
-        edges.join(totals, "graph").selectExpr("graph", "node", "neighbour", "weight / total weight")
-    )
+    shares = edges.join(totals, "graph").withColumn("weight", F.col("weight") / F.col("total"))
+    links = materialize(shares.drop("total"))
     best = _score(links.selectExpr("graph", "node", "node community", "neighbour other", "weight"))
     for sweep in count():
         before = best.modularity
@@ -73,7 +73,9 @@ def _score(ties: DataFrame) -> _Partition:
 
 
 def _keep_better(old: _Partition, new: _Partition) -> _Partition:
-    better = {graph: value for graph, value in new.modularity.items() if value >= old.modularity[graph]}
+    better = {
+        graph: value for graph, value in new.modularity.items() if value >= old.modularity[graph]
+    }
     if len(better) == len(new.modularity):
         return new
     improved = F.col("graph").isin(list(better))
@@ -106,13 +108,11 @@ def _merge_communities(partition: _Partition) -> DataFrame:
         .select("graph", "community", "choice.*")
     )
     # Of two communities that choose each other, only the smaller applies.
-    pair = Window.partitionBy("graph", F.least("community", "other"), F.greatest("community", "other"))
-    applications = materialize(
-        wishes.withColumn("turn", F.row_number().over(pair.orderBy("volume", "community")))
-        .where("turn = 1")
-    )
+    pair = per("graph", F.least("community", "other"), F.greatest("community", "other"))
+    turn = F.row_number().over(pair.orderBy("volume", "community"))
+    applications = materialize(wishes.withColumn("turn", turn).where("turn = 1"))
     hosts = applications.select("graph", F.col("other").alias("community"))
-    queue = Window.partitionBy("graph", "other").orderBy(F.expr("volume / weight"), "community")
+    queue = per("graph", "other").orderBy(F.expr("volume / weight"), "community")
     admitted = (
         applications.join(hosts, ["graph", "community"], "left_anti")
         .withColumn("ahead", F.sum("volume").over(queue) - F.col("volume"))
@@ -127,7 +127,7 @@ def _merge_communities(partition: _Partition) -> DataFrame:
 
 def _move_nodes(partition: _Partition, sweep: int) -> DataFrame:
     """Let some of the nodes go to the neighbouring community that suits them best."""
-    strength = F.sum("weight").over(Window.partitionBy("graph", "node"))
+    strength = F.sum("weight").over(per("graph", "node"))
     staying = F.expr("sum(if(other = community, weight, 0)) - max(strength * (volume - strength))")
     may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
     destination = F.when(may_move & F.expr("choice.gain > staying"), F.col("choice.other"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bannercast.operators.combine import with_group_values
 from bannercast.storage.scratch import materialize
 
 
@@ -10,7 +11,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for the nodes of a two-column frame of links.
 
     A component is named after its smallest node, which itself gets no row. Long chains halve with
-    every pass, and a node's neighbours are only ever reduced to their minimum, never collected.
+    every pass, and the neighbours of a hub stay spread over many tasks.
     """
     one, other = links.columns
     edges = materialize(
@@ -23,20 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its smallest neighbour."""
-    parents = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(parents, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return (
+        with_group_values(_from_both_ends(edges), ["node"], lowest=F.min("neighbour"))
+        .where("neighbour > node")
+        .selectExpr("neighbour AS high", "least(lowest, node) AS low")
+        .distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's smaller neighbours to the smallest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        with_group_values(edges, ["high"], lowest=F.min("low"))
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
@@ -44,6 +49,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.max("is_high").alias("leaf"))
-    return degrees.where("leaf AND degree > 1").isEmpty()
+    return (
+        _from_both_ends(edges)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.count_if(F.expr("neighbour < node")).alias("smaller"))
+        .where("smaller > 0 AND degree > 1")
+        .isEmpty()
+    )

@@ -6,10 +6,11 @@ An interval is a row with its keys, ``started_at``, ``ended_at`` and a count of
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, INSTANT, slot_start
+from bannercast.functions.windows import before_row, per
 from bannercast.operators.combine import Measures, combine
 
 _INTERVAL: Measures = {"started_at": F.min, "ended_at": F.max, "events": F.sum}
@@ -44,7 +45,7 @@ def merge_intervals(
     )
     midnight = F.date_from_unix_date("_day").cast("timestamp_ntz")
     counted_once = daily.withColumn("events", F.when(start >= midnight, F.col("events")))
-    merged = _merge_sorted(counted_once, [*keys, "_day"], max_gap)
+    merged = _merge_sorted(counted_once, ["_day", *keys], max_gap)
     reaches_out = (start - max_gap < midnight) | (end + max_gap >= midnight + DAY)
     stitched = _merge_sorted(merged.where(reaches_out), keys, max_gap)
     return merged.where(~reaches_out).drop("_day").unionByName(stitched)
@@ -56,8 +57,8 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, max_gap: timed
 
 
 def _merge_sorted(intervals: DataFrame, group: Sequence[str], max_gap: timedelta) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    in_order = per(*group).orderBy("started_at")
+    reach = F.max("ended_at").over(before_row(in_order))
     numbered = intervals.withColumn("_opens", F.col("started_at") > reach + max_gap).withColumn(
         "_number", F.count_if("_opens").over(in_order)
     )

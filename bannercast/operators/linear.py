@@ -16,14 +16,13 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Add ``solution`` to rows with ``right_side`` and ``diagonal``, one per unknown.
 
-    ``multiply`` gets these rows with a vector as ``value``, and adds the matrix times that vector as
-    ``product``. Iteration stops when no residual exceeds ``tolerance``. This is the form of
+    ``multiply`` gets these rows with a vector as ``value``, and adds the matrix times that vector
+    as ``product``. Iteration stops when no residual exceeds ``tolerance``. This is the form of
     Chronopoulos and Gear (1989), which needs only one global sum per step.
     """
     residual, value, product = F.col("residual"), F.col("value"), F.col("product")
-    state = equations.withColumns(
-        {"residual": F.col("right_side"), **dict.fromkeys(["solution", "path", "image"], F.lit(0.0))}
-    )
+    zeros = dict.fromkeys(["solution", "path", "image"], F.lit(0.0))
+    state = equations.withColumns({"residual": F.col("right_side"), **zeros})
     previous_norm = step = None
     for _ in range(max_steps):
         state = materialize(multiply(state.withColumn("value", residual / F.col("diagonal"))))

@@ -21,14 +21,15 @@ def pagerank(
     nodes = edges.select(graph, F.explode(F.array("source", "target")).alias("node")).distinct()
     # A loop without flow keeps every node in the result and hands on its previous score.
     loops = nodes.selectExpr(graph, "node", "node AS target", "0D AS flow", "true AS is_loop")
-    flows = edges.select(
-        graph, "source", "target", F.col("probability") * damping, F.lit(False)
-    )
+    flows = edges.select(graph, "source", "target", F.col("probability") * damping, F.lit(False))
     links = materialize(loops.union(flows))
 
     def step(scores: DataFrame) -> DataFrame:
+        # Scores come partitioned by node and all steps share one shuffle of the links, so with
+        # this kind of join a step costs a single stage.
         return (
-            scores.join(links, [graph, "node"])
+            scores.hint("shuffle_hash")
+            .join(links, [graph, "node"])
             .groupBy(graph, F.col("target").alias("node"))
             .agg(
                 F.expr("1 + sum(flow * score) AS score"),

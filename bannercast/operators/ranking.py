@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannercast.functions.windows import before_row, per, up_to_row
 from bannercast.storage.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def top_per_group(
 
     Spark applies such a limit in every task before the shuffle, so a hot group sends few rows.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(per(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
@@ -35,8 +36,8 @@ def running_totals(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     range_key = [*keys, "_range"]
-    group = Window.partitionBy(*keys)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    group = per(*keys)
+    earlier_ranges = before_row(group.orderBy("_range"))
     offsets = (
         ranges.groupBy(*range_key)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -46,11 +47,7 @@ def running_totals(
             *(F.sum(name).over(group).alias(f"total_{name}") for name in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy(*range_key)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = up_to_row(per("_range", *keys).orderBy(*order))
     return ranges.join(offsets, range_key).select(
         *rows.columns,
         *(
@@ -72,8 +69,8 @@ def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name:
     A group is sorted in one task, so this suits values of a limited range, however often they
     occur. For others, apply ``holds_median`` to ``running_totals``.
     """
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = per(*keys)
+    so_far = up_to_row(group.orderBy(value))
     count = F.col("count")
     in_middle = holds_median(count, F.sum(count).over(so_far), F.sum(count).over(group))
     return (

@@ -8,10 +8,11 @@ of one block or a key's blocks, and both are bounded by the clock, not by the nu
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR, slot_start
+from bannercast.functions.windows import per
 from bannercast.operators.combine import Measures, combine
 from bannercast.storage.scratch import materialize
 
@@ -27,8 +28,8 @@ def with_previous(
 
     It is null for a key's first row. Times must be distinct within a key.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(time)
-    in_key = Window.partitionBy(*keys).orderBy(time)
+    in_block = per("_block", *keys).orderBy(time)
+    in_key = per(*keys).orderBy(time)
     current = F.struct(time, *columns)
     linked = rows.withColumn("_block", slot_start(time, block)).withColumns(
         {"previous": F.lag(current).over(in_block), "_next": F.lead(time).over(in_block)}
@@ -53,7 +54,7 @@ def summarize_gaps(
     """
 
     def join_stretches(stretches: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("first_at")
+        in_order = per(*group).orderBy("first_at")
         gap = F.col("first_at") - F.lag("last_at").over(in_order)
         return (
             stretches.withColumn("_gap", gap)
@@ -76,7 +77,7 @@ def summarize_gaps(
         F.lit(None).cast("interval day to second").alias("longest_gap"),
         F.lit(0).alias("long_gaps"),
     )
-    return join_stretches(join_stretches(instants, [*keys, "_block"]), keys)
+    return join_stretches(join_stretches(instants, ["_block", *keys]), keys)
 
 
 def collapse_runs(
@@ -91,8 +92,8 @@ def collapse_runs(
 
     Times must be distinct within a key, and values must not be null.
     """
-    block_key = [*keys, "_block"]
-    in_block = Window.partitionBy(*block_key).orderBy(time)
+    block_key = ["_block", *keys]
+    in_block = per(*block_key).orderBy(time)
     changed = F.col(value) != F.lag(value).over(in_block)
     numbered = (
         rows.withColumn("_block", slot_start(time, block))
@@ -101,7 +102,7 @@ def collapse_runs(
     )
     pieces = materialize(combine(numbered, [*block_key, "_piece", value], measures))
 
-    in_key = Window.partitionBy(*keys).orderBy("_block")
+    in_key = per(*keys).orderBy("_block")
     continues = F.col("_opening").eqNullSafe(F.lag("_closing").over(in_key))
     first_runs = (
         pieces.groupBy(*block_key)

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR, slot_start
+from bannercast.functions.windows import per, up_to_row
 from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import running_totals
 
@@ -51,11 +52,7 @@ def as_of_join(
 
     time = F.col("_time")
     is_event = F.col("reading").isNull()
-    so_far = (
-        Window.partitionBy(*keys, "block")
-        .orderBy(time, is_event, *tie_order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = up_to_row(per("block", *keys).orderBy(time, is_event, *tie_order))
     latest = F.col("_latest")
     return (
         union_all([asking, offered])

@@ -1,5 +1,5 @@
 """The steps from raw logs to advertising profiles.
 
-Every step is a function from DataFrames to a DataFrame. Those that group or join take ``by``:
-further key columns, such as ``as_of``, which let several runs share one pass over the data.
+Every step is a function from DataFrames to a DataFrame. Many take ``by``: further key columns, such
+as ``as_of``, which let several runs share one pass over the data.
 """

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.numeric import round_whole
+from bannercast.operators.combine import combine
+from bannercast.plans.facts import TALLY_MEASURES, samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
 # A sum of doubles depends on their order. Dropping that noise first keeps a mean of exactly
@@ -13,32 +15,34 @@ from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 _STABLE_DECIMALS = 9
 
 
+def mean_viewer() -> Column:
+    """The mean audience of a tally; null if none of its samples has a viewer count."""
+    return F.try_divide("viewer_sum", "viewer_samples")
+
+
 def summarize_broadcasts(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``samples``, ``mean_viewer`` and ``peakview`` of each broadcast."""
-    return tallies.groupBy(*by, *CHANNEL, "stream_id").agg(
-        F.sum("samples").alias("samples"),
-        F.try_divide(F.sum("viewer_sum"), F.sum("viewer_samples")).alias("mean_viewer"),
-        F.max("peakview").alias("peakview"),
-    )
+    """One tally per broadcast, with its ``mean_viewer``."""
+    broadcasts = combine(tallies, [*by, *CHANNEL, "stream_id"], TALLY_MEASURES)
+    return broadcasts.withColumn("mean_viewer", mean_viewer())
 
 
-def summarize_audience(
-    tallies: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """``viewer``, ``peakview`` and ``airtime`` of channels whose mean broadcast is long enough.
+def audience_figures(rules: Rules) -> list[Column]:
+    """Aggregates from a channel's broadcasts to its ``viewer``, ``peakview`` and ``airtime``.
 
-    Every broadcast weighs the same, so one marathon does not define the typical audience.
+    Every broadcast weighs the same, so one marathon does not define the typical audience. The
+    airtime is null if the mean broadcast is too short.
     """
-    viewer = round_whole(F.round(F.avg("mean_viewer"), _STABLE_DECIMALS), "int")
-    return (
-        summarize_broadcasts(tallies, by)
-        .groupBy(*by, *CHANNEL)
-        .agg(
-            viewer.alias("viewer"),
-            F.max("peakview").alias("peakview"),
-            F.avg("samples").alias("mean_samples"),
-        )
-        .where(F.col("mean_samples") >= rules.min_mean_samples)
-        .withColumn("airtime", round_whole(F.col("mean_samples") / rules.samples_per_hour, "int"))
-        .drop("mean_samples")
-    )
+    viewer = F.avg(F.when(F.isnotnull("stream_id"), mean_viewer()))
+    mean_samples = F.avg(samples_with("stream_id"))
+    airtime = F.when(mean_samples >= rules.min_mean_samples, mean_samples / rules.samples_per_hour)
+    return [
+        round_whole(F.round(viewer, _STABLE_DECIMALS), "int").alias("viewer"),
+        F.max("peakview").alias("peakview"),
+        round_whole(airtime, "int").alias("airtime"),
+    ]
+
+
+def summarize_audience(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The audience figures of the channels whose mean broadcast is long enough."""
+    channels = summarize_broadcasts(tallies).groupBy(*CHANNEL).agg(*audience_figures(rules))
+    return channels.where("airtime IS NOT NULL")

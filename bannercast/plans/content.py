@@ -2,42 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import chart_json
 from bannercast.functions.numeric import round_whole
+from bannercast.functions.windows import per, up_to_row
+from bannercast.operators.combine import combine
+from bannercast.plans.facts import samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
 
-def count_categories(
-    tallies: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
-) -> DataFrame:
+def count_categories(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``samples`` per channel and category, without the categories that it barely showed."""
-    return (
-        tallies.groupBy(*by, *CHANNEL, "game_id")
-        .agg(F.sum("samples").alias("samples"))
-        .where(F.col("samples") >= rules.min_category_samples)
-    )
+    counts = combine(tallies, [*CHANNEL, "game_id"], {"samples": F.sum})
+    return counts.where(F.col("samples") >= rules.min_category_samples)
 
 
 def rank_categories(
-    counts: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+    counts: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each category's ``place``, ``share`` and ``running_share``, and if it is ``charted``.
+    """Add ``label``, ``place``, ``share``, ``running_share`` and ``charted`` to category counts.
 
-    Shares are whole percentages, so that their sums are exact. The windows see one row per
-    category, not per sample.
+    Shares are whole percentages, so that their sums are exact. Rows without a category or with too
+    few samples have none. ``labels`` has a ``label`` column and is joined on all its others.
     """
-    channel = Window.partitionBy(*by, *CHANNEL)
-    largest_first = channel.orderBy(F.desc("samples"), "game_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    samples = F.when(F.col("samples") >= rules.min_category_samples, samples_with("game_id"))
+    channel = per(*by, *CHANNEL)
+    largest_first = up_to_row(channel.orderBy(samples.desc(), "game_id"))
     share, running_share = F.col("share"), F.col("running_share")
     return (
-        counts.withColumn(
-            "share", round_whole(F.col("samples") / F.sum("samples").over(channel) * 100)
-        )
+        counts.join(labels, [name for name in labels.columns if name != "label"], "left")
+        .withColumn("share", round_whole(samples / F.sum(samples).over(channel) * 100))
         .withColumns(
             {
                 "place": F.row_number().over(largest_first),
@@ -50,36 +46,32 @@ def rank_categories(
     )
 
 
-def chart_content(
-    tallies: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each channel's chart, ``contents_graph_data``, and the label that leads it, ``content``.
+def content_figures(rules: Rules) -> list[Column]:
+    """Aggregates from a channel's ranked categories to its ``content`` and ``contents_graph_data``.
 
-    The chart always ends with the remainder, which rounding can make zero or slightly negative.
-    ``labels`` has a ``label`` column and is joined on all its other columns.
+    The chart always ends with the remainder, which rounding can make zero or slightly negative, and
+    ``content`` is the label that leads it. Both are null if no category has a share.
     """
-    label_key = [name for name in labels.columns if name != "label"]
-    counts = count_categories(tallies, rules, by).join(labels, label_key, "left")
+
+    def entry(label: Column, share: Column) -> Column:
+        return F.struct(label.alias("gameName"), (share / 100).alias("percent"))
+
     charted = F.col("charted")
     # Every charted category has the minimum share, which bounds the length of this list.
     leaders = F.sort_array(F.collect_list(F.when(charted, F.struct("place", "label", "share"))))
     remainder = 100 - F.sum(F.when(charted, F.col("share")).otherwise(0))
-
-    def entry(label, share):
-        return F.struct(label.alias("gameName"), (share / 100).alias("percent"))
-
     entries = F.concat(
         F.transform(leaders, lambda leader: entry(leader["label"], leader["share"])),
         F.array(entry(F.lit(rules.other_label), remainder)),
     )
-    return (
-        rank_categories(counts, rules, by)
-        .groupBy(*by, *CHANNEL)
-        .agg(entries.alias("entries"))
-        .select(
-            *by,
-            *CHANNEL,
-            F.col("entries")[0]["gameName"].alias("content"),
-            chart_json(F.col("entries")).alias("contents_graph_data"),
-        )
-    )
+    has_shares = F.count("share") > 0
+    return [
+        F.when(has_shares, entries[0]["gameName"]).alias("content"),
+        F.when(has_shares, chart_json(entries)).alias("contents_graph_data"),
+    ]
+
+
+def chart_content(tallies: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The content figures of the channels that showed some category for long enough."""
+    ranked = rank_categories(count_categories(tallies, rules), labels, rules)
+    return ranked.groupBy(*CHANNEL).agg(*content_figures(rules))

@@ -51,6 +51,20 @@ def tally(samples: DataFrame, keys: Sequence[str | Column] = TALLY_KEY) -> DataF
     )
 
 
+def samples_with(dimension: str) -> Column:
+    """A tally's ``samples`` if it has a value in the given column; otherwise null."""
+    return F.when(F.isnotnull(dimension), F.col("samples"))
+
+
+def with_broadcast(rows: DataFrame, broadcasts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to their broadcast.
+
+    The id leads the join key, since a sort that starts with the platform is much slower. Adaptive
+    execution splits the partition of a broadcast with very many rows.
+    """
+    return rows.join(broadcasts, ["stream_id", "platform"], how)
+
+
 def of_targets(rows: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows on a target's channel, once each however many creators share the channel."""
     return rows.join(targets, [*by, *CHANNEL], "left_semi")
@@ -70,7 +84,7 @@ def name_facts(samples: DataFrame, broadcasts: DataFrame, sources: Sources) -> D
     """One row of ``FACT_COLUMNS`` per accepted sample of the given broadcasts."""
     lenient = [platform.name for platform in sources.platforms if platform.keeps_unlisted]
     return (
-        samples.join(broadcasts.withColumnRenamed("started_at", "start_date"), list(BROADCAST))
+        with_broadcast(samples, broadcasts.withColumnRenamed("started_at", "start_date"))
         .join(sources.categories().withColumn("listed", F.lit(True)), list(CATEGORY), "left")
         .where(F.col("listed") | F.col("platform").isin(lenient))
         .select(*FACT_COLUMNS)

@@ -21,12 +21,12 @@ from bannercast.plans.facts import (
     in_accepted_categories,
     of_targets,
     tally,
+    with_broadcast,
 )
-from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers
+from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import BROADCAST, DEFAULT_RULES, Rules
+from bannercast.rules import DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
 
 RUN = ("as_of",)
 
@@ -54,14 +54,9 @@ class PastRuns:
         tick_counts = count_ticks(self._in_lookbacks(sources.ticks(), "logged_at"), RUN)
         targets = select_targets(tick_counts, sources.accounts(), rules, RUN)
         daily_clicks = count_daily_clicks(self._in_lookbacks(sources.clicks(), "clicked_at"), RUN)
-        return assemble_offers(
-            targets,
-            materialize(self._tallies(targets)),
-            sources.category_labels(),
-            average_daily_clicks(daily_clicks, RUN),
-            rules,
-            RUN,
-        )
+        channels = summarize_channels(self._tallies(targets), sources.category_labels(), rules, RUN)
+        click_averages = average_daily_clicks(daily_clicks, RUN)
+        return assemble_offers(targets, channels, click_averages, rules, RUN)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -80,7 +75,7 @@ class PastRuns:
         return (
             tally(samples, [*TALLY_KEY, first_seen.alias("first_seen")])
             .transform(in_accepted_categories, self.sources)
-            .join(of_targets(broadcasts, targets, RUN), list(BROADCAST))
+            .transform(with_broadcast, of_targets(broadcasts, targets, RUN))
             .where("first_seen <= as_of")
             .drop("first_seen", "started_at")
         )

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.pricing import expected_cost, expected_impressions
-from bannercast.plans.audience import summarize_audience
-from bannercast.plans.content import chart_content
-from bannercast.plans.schedule import describe_schedule
-from bannercast.plans.targets import count_broadcast_hours, measure_exposure
+from bannercast.operators.combine import merging
+from bannercast.plans.audience import audience_figures
+from bannercast.plans.content import content_figures, rank_categories
+from bannercast.plans.facts import TALLY_MEASURES
+from bannercast.plans.schedule import schedule_figures, weigh_hours
+from bannercast.plans.targets import broadcast_hours, measure_exposure
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
 # The columns of a published profile table, in order.
@@ -35,32 +37,52 @@ PROFILE_TYPES = {
 PROFILE_COLUMNS = tuple(PROFILE_TYPES)
 PROFILE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PROFILE_TYPES.items())
 
+_BREAKDOWNS = ("stream_id", "game_id", "sample_hour")
+
+
+def summarize_channels(
+    tallies: DataFrame, labels: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every figure that a channel's samples decide, in one pass; one that it lacks is null.
+
+    Grouping sets add up a channel's tallies per broadcast, per category and per hour at once, and
+    each figure is taken from the rows of its kind. The windows are split by ``stream_id``, so they
+    bring a channel's few categories and hours together but leave its broadcasts spread out.
+    """
+    channel, split = [*by, *CHANNEL], [*by, "stream_id"]
+    return (
+        tallies.groupingSets([[*channel, name] for name in _BREAKDOWNS], *channel, *_BREAKDOWNS)
+        .agg(*merging(TALLY_MEASURES))
+        .transform(rank_categories, labels, rules, split)
+        .transform(weigh_hours, split)
+        .groupBy(*channel)
+        .agg(
+            F.count("stream_id").alias("broadcasts"),
+            broadcast_hours(rules),
+            *audience_figures(rules),
+            *content_figures(rules),
+            *schedule_figures(rules),
+        )
+    )
+
 
 def assemble_offers(
     targets: DataFrame,
-    tallies: DataFrame,
-    labels: DataFrame,
+    channels: DataFrame,
     click_averages: DataFrame,
     rules: Rules = DEFAULT_RULES,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """One priced offer per target for which every figure is known.
 
-    An offer has all columns of a profile but ``followers``, and also its channel and the hours
-    behind its exposure. Followers never decide whether there is a profile, so reports that do not
-    show them need not read the responses.
+    An offer has all columns of a profile but ``followers``, and also its channel's summary.
+    Followers never decide whether there is a profile, so reports that do not show them need not
+    read the responses.
     """
-    channel = [*by, *CHANNEL]
-    channels = (
-        count_broadcast_hours(tallies, rules, by)
-        .join(summarize_audience(tallies, rules, by), channel)
-        .join(chart_content(tallies, labels, rules, by), channel)
-        .join(describe_schedule(tallies, rules, by), channel)
-        .where("viewer IS NOT NULL AND content IS NOT NULL")
-    )
+    complete = channels.dropna(subset=["viewer", "airtime", "content", "open_hour"])
     airtime, viewer, rip = F.col("airtime"), F.col("viewer"), F.col("rip")
     clicked = targets.join(click_averages, [*by, "creator_id"])
-    return measure_exposure(clicked, channels, rules, by).withColumns(
+    return measure_exposure(clicked, complete, rules, by).withColumns(
         {
             "impression": expected_impressions(airtime, viewer, rip, rules),
             "cost": expected_cost(viewer, rip, rules),

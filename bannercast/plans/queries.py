@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bannercast.plans.audience import summarize_audience, summarize_broadcasts
-from bannercast.plans.content import chart_content
+from bannercast.plans.content import chart_content, count_categories, rank_categories
 from bannercast.plans.engagement import latest_followers, with_followers
 from bannercast.plans.run import ProfileRun
-from bannercast.plans.schedule import describe_schedule
-from bannercast.plans.targets import count_broadcast_hours, measure_exposure
+from bannercast.plans.schedule import count_hours, describe_schedule, weigh_hours
+from bannercast.plans.targets import count_broadcast_hours, enough_ticks, measure_exposure
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, PROFILE_KEY
 from bannercast.sources.tables import Sources
 
@@ -19,6 +19,18 @@ def open_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
     return ProfileRun(Sources.parquet(spark, data_dir), as_of)
 
 
+def platform_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel that a creator has registered."""
+    return Sources.parquet(spark, data_dir).accounts()
+
+
+def ad_tick_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The recent ticks of everyone who has enough of them, registered or not."""
+    return enough_ticks(open_run(spark, data_dir, as_of).tick_counts)
+
+
 def ad_targets(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Creators with over an hour of recent banner time, once for each of their channels."""
     return open_run(spark, data_dir, as_of).targets
@@ -29,6 +41,13 @@ def sample_facts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_A
     return open_run(spark, data_dir, as_of).facts
 
 
+def broadcast_hours(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The hours on air of each target channel, against which its ad time is measured."""
+    return count_broadcast_hours(open_run(spark, data_dir, as_of).tallies)
+
+
 def ad_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The share of airtime with a banner, for the targets that show enough of them."""
     run = open_run(spark, data_dir, as_of)
@@ -53,12 +72,29 @@ def audience_summary(
     return summarize_audience(open_run(spark, data_dir, as_of).tallies)
 
 
+def category_share(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The shares behind each content chart, including those that it leaves to the remainder."""
+    run = open_run(spark, data_dir, as_of)
+    return rank_categories(count_categories(run.tallies), run.sources.category_labels()).select(
+        *CHANNEL, "game_id", "samples", "label", "share", "place", "running_share", "charted"
+    )
+
+
 def content_mix(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The category chart and main category of each target channel."""
     run = open_run(spark, data_dir, as_of)
     return chart_content(run.tallies, run.sources.category_labels())
 
 
+def hour_intensity(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The counts behind each hourly chart, one row per channel and hour of the day."""
+    return weigh_hours(count_hours(open_run(spark, data_dir, as_of).tallies))
+
+
 def hourly_profile(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -71,6 +107,11 @@ def open_hours(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_
     return describe_schedule(open_run(spark, data_dir, as_of).tallies).drop("time_graph_data")
 
 
+def daily_clicks(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each creator's recent clicks by calendar day."""
+    return open_run(spark, data_dir, as_of).daily_clicks
+
+
 def click_activity(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -78,6 +119,11 @@ def click_activity(
     return open_run(spark, data_dir, as_of).click_averages
 
 
+def follower_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count in the latest stored response about every channel, registered or not."""
+    return latest_followers(Sources.parquet(spark, data_dir).responses())
+
+
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower count of every registered channel, from its latest stored response."""
     sources = Sources.parquet(spark, data_dir)

@@ -19,17 +19,17 @@ from bannercast.plans.facts import (
     name_facts,
     of_targets,
     tally,
+    with_broadcast,
 )
-from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers
+from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import BROADCAST, DEFAULT_RULES, Rules
+from bannercast.rules import DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
 
 
 @dataclass
 class ProfileRun:
-    """The stages of the profile plan as of one moment. Each is built when it is first needed.
+    """The stages of the profile plan as of one moment. Each is a lazy DataFrame.
 
     ``as_of`` only sets the cutoff: rows timed after it count too. ``plans.history`` rebuilds
     profiles as they stood in the past.
@@ -43,9 +43,19 @@ class ProfileRun:
         """The rows timed strictly after the cutoff."""
         return rows.where(F.col(time) > self.rules.cutoff(self.as_of))
 
+    def broadcasts_of(self, targets: DataFrame) -> DataFrame:
+        """The targets' recent broadcasts. The start decides, not the times of the samples."""
+        return of_targets(self.recent(self.sources.broadcasts(), "started_at"), targets)
+
+    def facts_of(self, targets: DataFrame) -> DataFrame:
+        """The samples that count towards the targets' profiles."""
+        samples = categorized_samples(self.sources.samples())
+        return name_facts(samples, self.broadcasts_of(targets), self.sources)
+
     def counted(self, tallies: DataFrame) -> DataFrame:
         """The tallies that stand for facts, with their broadcast's channel and start."""
-        return in_accepted_categories(tallies.join(self.broadcasts, list(BROADCAST)), self.sources)
+        recent = with_broadcast(tallies, self.broadcasts_of(self.targets))
+        return in_accepted_categories(recent, self.sources)
 
     @cached_property
     def tick_counts(self) -> DataFrame:
@@ -55,15 +65,9 @@ class ProfileRun:
     def targets(self) -> DataFrame:
         return select_targets(self.tick_counts, self.sources.accounts(), self.rules)
 
-    @cached_property
-    def broadcasts(self) -> DataFrame:
-        """The targets' recent broadcasts. The start decides, not the times of the samples."""
-        return of_targets(self.recent(self.sources.broadcasts(), "started_at"), self.targets)
-
     @cached_property
     def facts(self) -> DataFrame:
-        samples = categorized_samples(self.sources.samples())
-        return name_facts(samples, self.broadcasts, self.sources)
+        return self.facts_of(self.targets)
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
@@ -75,9 +79,8 @@ class ProfileRun:
         return self.counted(self.sample_tallies)
 
     @cached_property
-    def stored_tallies(self) -> DataFrame:
-        """The tallies written out, so that several summaries cost one pass over the samples."""
-        return materialize(self.tallies.drop("started_at"))
+    def channels(self) -> DataFrame:
+        return summarize_channels(self.tallies, self.sources.category_labels(), self.rules)
 
     @cached_property
     def daily_clicks(self) -> DataFrame:
@@ -93,10 +96,7 @@ class ProfileRun:
 
     @cached_property
     def offers(self) -> DataFrame:
-        labels = self.sources.category_labels()
-        return assemble_offers(
-            self.targets, self.stored_tallies, labels, self.click_averages, self.rules
-        )
+        return assemble_offers(self.targets, self.channels, self.click_averages, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:

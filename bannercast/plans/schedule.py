@@ -2,47 +2,58 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import DAYPARTS, chart_json, daypart_number
 from bannercast.functions.numeric import round_hundredths
+from bannercast.functions.windows import per
+from bannercast.operators.combine import combine
+from bannercast.plans.facts import samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
 
-def count_hours(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``samples`` per channel and observed hour, and ``intensity`` relative to its busiest hour."""
-    busiest = F.max("samples").over(Window.partitionBy(*by, *CHANNEL))
-    return (
-        tallies.where("sample_hour IS NOT NULL")
-        .groupBy(*by, *CHANNEL, "sample_hour")
-        .agg(F.sum("samples").alias("samples"))
-        .withColumn("intensity", round_hundredths(F.col("samples") / busiest))
-    )
+def count_hours(tallies: DataFrame) -> DataFrame:
+    """``samples`` per channel and observed hour of the day."""
+    timed = tallies.where("sample_hour IS NOT NULL")
+    return combine(timed, [*CHANNEL, "sample_hour"], {"samples": F.sum})
 
 
-def describe_schedule(
-    tallies: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each channel's hourly chart, ``time_graph_data``, and its main dayparts, ``open_hour``."""
-    return (
-        count_hours(tallies, by)
-        .groupBy(*by, *CHANNEL)
-        .agg(_hour_chart(rules).alias("time_graph_data"), _main_dayparts(rules).alias("open_hour"))
-    )
+def weigh_hours(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each hour's ``intensity``: its samples relative to those of the channel's busiest."""
+    samples = samples_with("sample_hour")
+    busiest = F.max(samples).over(per(*by, *CHANNEL))
+    return counts.withColumn("intensity", round_hundredths(samples / busiest))
+
+
+def schedule_figures(rules: Rules) -> list[Column]:
+    """Aggregates from a channel's weighed hours to its ``time_graph_data`` and ``open_hour``.
+
+    Both are null if none of its samples has a time.
+    """
+    has_hours = F.count("sample_hour") > 0
+    return [
+        F.when(has_hours, _hour_chart(rules)).alias("time_graph_data"),
+        F.when(has_hours, _main_dayparts(rules)).alias("open_hour"),
+    ]
+
+
+def describe_schedule(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The schedule figures of the channels that have a sample with a time."""
+    return weigh_hours(count_hours(tallies)).groupBy(*CHANNEL).agg(*schedule_figures(rules))
 
 
 def _hour_chart(rules: Rules) -> Column:
-    """Aggregate a channel's hours, 24 at most, in the order of the broadcasting day."""
+    """A channel's observed hours, 24 at most, in the order of the broadcasting day."""
     hour = F.col("sample_hour")
     position = F.pmod(hour - rules.day_start_hour, F.lit(24))
     entry = F.struct(hour.alias("hours"), F.col("intensity").alias("sumtime"))
-    ordered = F.sort_array(F.collect_list(F.struct(position, entry.alias("entry"))))
-    return chart_json(ordered["entry"])
+    placed = F.when(hour.isNotNull(), F.struct(position, entry.alias("entry")))
+    return chart_json(F.sort_array(F.collect_list(placed))["entry"])
 
 
 def _main_dayparts(rules: Rules) -> Column:
-    """Aggregate a channel's hours to its busiest dayparts; the earlier one wins a tie."""
+    """The names of a channel's busiest dayparts; the earlier one wins a tie."""
     daypart, samples = daypart_number(F.col("sample_hour")), F.col("samples")
     dayparts = [
         F.struct(

@@ -9,11 +9,16 @@ CUTOFF = "TIMESTAMP '2024-01-01 12:00:00'"
 
 DAYPART = "['새벽', '오전', '오후', '저녁'][sample_hour // 6 + 1]"
 
+PLATFORM_ACCOUNTS = ACCOUNTS
+
+AD_TICK_COUNTS = f"""
+SELECT creator_id, count(*) AS ticks FROM ({TICKS}) WHERE logged_at > {CUTOFF}
+GROUP BY ALL HAVING ticks > 6
+"""
+
 AD_TARGETS = f"""
 SELECT platform, creator_id, streamer_id, ticks, round_even(ticks / 6 * 100, 0) / 100 AS ad_hours
-FROM (SELECT creator_id, count(*) AS ticks FROM ({TICKS}) WHERE logged_at > {CUTOFF} GROUP BY ALL)
-JOIN ({ACCOUNTS}) USING (creator_id)
-WHERE ticks > 6
+FROM ({AD_TICK_COUNTS}) JOIN ({ACCOUNTS}) USING (creator_id)
 """
 
 SAMPLE_FACTS = f"""
@@ -29,15 +34,17 @@ WHERE started_at > {CUTOFF} AND s.game_id IS NOT NULL
 # The statements ending in _STEP read the relations "targets" and "facts".
 WITH_FACTS = f"WITH targets AS ({AD_TARGETS}), facts AS ({SAMPLE_FACTS})"
 
+BROADCAST_HOURS_STEP = """
+SELECT platform, streamer_id, round_even(count(*) / 18 * 100, 0) / 100 AS broadcast_hours
+FROM facts GROUP BY ALL
+"""
+
 EXPOSURE_GATE = "ratio > 0.3::DOUBLE"
 
 EXPOSURE_STEP = f"""
 SELECT platform, creator_id, streamer_id, ad_hours, broadcast_hours, least(ratio, 1) AS rip
 FROM (SELECT *, round_even(ad_hours / broadcast_hours * 100, 0) / 100 AS ratio
-      FROM targets
-      JOIN (SELECT platform, streamer_id,
-                   round_even(count(*) / 18 * 100, 0) / 100 AS broadcast_hours
-            FROM facts GROUP BY ALL) USING (platform, streamer_id))
+      FROM targets JOIN ({BROADCAST_HOURS_STEP}) USING (platform, streamer_id))
 WHERE {EXPOSURE_GATE}
 """
 
@@ -99,9 +106,12 @@ FROM (SELECT platform, streamer_id, {DAYPART} AS daypart, count(*) AS n,
 GROUP BY platform, streamer_id
 """
 
+BROADCAST_HOURS = WITH_FACTS + BROADCAST_HOURS_STEP
 AD_EXPOSURE = WITH_FACTS + EXPOSURE_STEP
 AUDIENCE_SUMMARY = WITH_FACTS + AUDIENCE_STEP
+CATEGORY_SHARE = WITH_FACTS + CATEGORY_SHARES_STEP
 CONTENT_MIX = WITH_FACTS + CONTENT_STEP
+HOUR_INTENSITY = WITH_FACTS + HOUR_INTENSITY_STEP
 HOURLY_PROFILE = WITH_FACTS + HOURS_STEP
 OPEN_HOURS = WITH_FACTS + DAYPARTS_STEP
 
@@ -111,6 +121,11 @@ SELECT platform, stream_id, streamer_id, start_date, count(*) AS samples,
 FROM ({SAMPLE_FACTS}) GROUP BY ALL
 """
 
+DAILY_CLICKS = f"""
+SELECT creator_id, clicked_at::DATE AS click_date, count(*) AS clicks
+FROM ({CLICKS}) WHERE clicked_at > {CUTOFF} GROUP BY ALL
+"""
+
 CLICK_ACTIVITY = f"""
 SELECT creator_id, count(*) AS clicks, count(DISTINCT clicked_at::DATE) AS active_days,
        ceil(clicks / active_days)::BIGINT AS ctr
@@ -124,6 +139,8 @@ QUALIFY row_number() OVER (PARTITION BY platform, streamer_id
                            ORDER BY fetched_at DESC, coalesce(r.followers, 0) DESC) = 1
 """
 
+FOLLOWER_PAYLOAD_SCAN = LATEST_FOLLOWERS
+
 FOLLOWER_COUNTS = f"""
 SELECT DISTINCT platform, streamer_id, coalesce(followers, 0) AS followers, fetched_at
 FROM ({ACCOUNTS}) LEFT JOIN ({LATEST_FOLLOWERS}) USING (platform, streamer_id)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.numeric import round_hundredths, rounded_hours
+from bannercast.plans.facts import samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
 
@@ -14,6 +15,11 @@ def count_ticks(ticks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ticks.groupBy(*by, "creator_id").agg(F.count("*").alias("ticks"))
 
 
+def enough_ticks(tick_counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The counts of the creators who showed banners for long enough."""
+    return tick_counts.where(F.col("ticks") > rules.min_ticks)
+
+
 def select_targets(
     tick_counts: DataFrame,
     accounts: DataFrame,
@@ -26,18 +32,21 @@ def select_targets(
     """
     ad_hours = rounded_hours(F.col("ticks"), rules.ticks_per_hour)
     return (
-        tick_counts.where(F.col("ticks") > rules.min_ticks)
+        enough_ticks(tick_counts, rules)
         .join(accounts, "creator_id")
         .select(*by, "platform", "creator_id", "streamer_id", "ticks", ad_hours.alias("ad_hours"))
     )
 
 
-def count_broadcast_hours(
-    tallies: DataFrame, rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()
-) -> DataFrame:
-    """``broadcast_hours`` per channel, from its number of samples rather than from the clock."""
-    hours = rounded_hours(F.sum("samples"), rules.samples_per_hour)
-    return tallies.groupBy(*by, *CHANNEL).agg(hours.alias("broadcast_hours"))
+def broadcast_hours(rules: Rules) -> Column:
+    """Aggregate a channel's tallies to ``broadcast_hours``, by their samples, not by the clock."""
+    hours = rounded_hours(F.sum(samples_with("stream_id")), rules.samples_per_hour)
+    return hours.alias("broadcast_hours")
+
+
+def count_broadcast_hours(tallies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``broadcast_hours`` per channel."""
+    return tallies.groupBy(*CHANNEL).agg(broadcast_hours(rules))
 
 
 def exposure_ratio() -> Column:

@@ -2,15 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import slot_start
 from bannercast.functions.labels import daypart_label
+from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.ranking import top_per_group, with_median
 from bannercast.plans.channels import broadcast_means, measured, timed, viewer_readings
-from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
+from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally, with_broadcast
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLE_SECONDS, SAMPLES_PER_HOUR
@@ -96,10 +97,10 @@ def trace_ramp(samples: DataFrame, broadcasts: DataFrame, step_minutes: int = 10
         f"(sampled_at - started_at) DIV INTERVAL {step_minutes:d} MINUTES * {step_minutes:d}"
     )
     steps = tally(
-        measured(samples).join(broadcasts, list(BROADCAST)).where("sampled_at >= started_at"),
+        with_broadcast(measured(samples), broadcasts).where("sampled_at >= started_at"),
         [*BROADCAST, elapsed.alias("elapsed_minutes")],
     )
-    broadcast = Window.partitionBy(*BROADCAST)
+    broadcast = per(*BROADCAST)
     return (
         steps.withColumns(
             {"length": F.sum("samples").over(broadcast), "peak": F.max("peakview").over(broadcast)}
@@ -119,23 +120,24 @@ def find_spikes(samples: DataFrame, min_excess: int = 50, deviations: float = 6)
     The excess must be above ``min_excess``, the median itself, and that many median deviations.
     Medians come from a histogram, whose size depends on a broadcast's audience, not on its length.
     """
-    readings = viewer_readings(samples)
-    viewer, median = F.col("viewer"), F.col("median_viewer")
-    broadcast = Window.partitionBy(*BROADCAST)
+    viewer, median, broadcast = F.col("viewer"), F.col("median_viewer"), per(*BROADCAST)
     floor = F.greatest(median, F.lit(min_excess))
+    extent = {"length": F.sum("count").over(broadcast), "peak": F.max(viewer).over(broadcast)}
     spikes = (
-        readings.groupBy(*BROADCAST, "viewer")
+        viewer_readings(samples)
+        .groupBy(*BROADCAST, "viewer")
         .count()
-        .withColumns({"length": F.sum("count").over(broadcast), "peak": F.max(viewer).over(broadcast)})
+        .withColumns(extent)
         .where((F.col("length") >= SAMPLES_PER_HOUR) & (F.col("peak") > min_excess))
         .transform(with_median, BROADCAST, viewer, "median_viewer")
         .where(F.col("peak") - median > floor)
         .transform(with_median, BROADCAST, F.abs(viewer - median), "median_deviation")
         .where(viewer - median > F.greatest(floor, F.col("median_deviation") * deviations))
     )
-    return readings.join(spikes, [*BROADCAST, "viewer"]).select(
-        *BROADCAST, "sampled_at", "viewer", "median_viewer", "median_deviation"
-    )
+    # A reading above a spike is a spike too, so the greatest match at a time is the reading itself.
+    matches = timed(samples).where(viewer > min_excess).join(spikes, ["viewer", *BROADCAST])
+    figures = dict.fromkeys(["viewer", "median_viewer", "median_deviation"], F.max)
+    return combine(matches, [*BROADCAST, "sampled_at"], figures)
 
 
 def audience_cube(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.functions.windows import per
 from bannercast.operators.ranking import top_per_group
 from bannercast.operators.sequences import collapse_runs, with_previous
 from bannercast.plans.channels import measured, sum_by_channel, timed
@@ -41,12 +42,12 @@ def rank_channels(run: ProfileRun, places: int = 10) -> DataFrame:
 
 
 def category_timeline(samples: DataFrame) -> DataFrame:
-    """One ``game_id`` and ``viewer`` per broadcast and time: the best watched, then the first id."""
+    """One sample per broadcast and time: the best watched, then that of the first category id."""
     best_first = F.struct((-F.col("viewer")).alias("negated_viewer"), "game_id")
     return (
         measured(timed(samples))
         .where("game_id IS NOT NULL")
-        .groupBy(*BROADCAST, "sampled_at")
+        .groupBy("sampled_at", "stream_id", "platform")
         .agg(F.min(best_first).alias("best"))
         .selectExpr(*BROADCAST, "sampled_at", "best.game_id", "-best.negated_viewer AS viewer")
     )
@@ -89,7 +90,7 @@ def count_switches(samples: DataFrame) -> DataFrame:
 
 def with_probability(switches: DataFrame) -> DataFrame:
     """Add each switch's share of all those that leave its category."""
-    leaving = F.sum("switches").over(Window.partitionBy("platform", "from_game_id"))
+    leaving = F.sum("switches").over(per("platform", "from_game_id"))
     return switches.withColumn("probability", F.col("switches") / leaving)
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import in_seconds, slot_start
@@ -10,6 +10,7 @@ from bannercast.operators.combine import combine, union_all
 from bannercast.operators.intervals import merge_intervals
 from bannercast.operators.time_joins import as_of_join, count_within
 from bannercast.plans.channels import broadcast_spans, measured, registered
+from bannercast.plans.facts import with_broadcast
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import (
@@ -20,7 +21,7 @@ from bannercast.rules import (
     SAMPLE_SECONDS,
     TICK_SECONDS,
 )
-from bannercast.storage.scratch import checkpoint
+from bannercast.storage.scratch import materialize
 
 # How old a sample may be and still tell what was on air.
 FRESHNESS = timedelta(minutes=10)
@@ -29,11 +30,8 @@ FRESHNESS = timedelta(minutes=10)
 def samples_on_air(run: ProfileRun) -> DataFrame:
     """The registered channels' samples that can be fresh at some moment of the lookback."""
     sources = run.sources
-    return (
-        sources.samples()
-        .where(F.col("sampled_at") > run.rules.cutoff(run.as_of) - FRESHNESS)
-        .join(registered(sources.broadcasts(), sources), list(BROADCAST))
-    )
+    fresh = sources.samples().where(F.col("sampled_at") > run.rules.cutoff(run.as_of) - FRESHNESS)
+    return with_broadcast(fresh, registered(sources.broadcasts(), sources))
 
 
 def ticks_with_audience(run: ProfileRun) -> DataFrame:
@@ -66,21 +64,14 @@ def count_deliveries(run: ProfileRun) -> DataFrame:
 
 def compare_with_estimates(run: ProfileRun) -> DataFrame:
     """Each profile's ``expected`` impressions per broadcast beside the ``delivered`` ones."""
-    broadcasts = run.stored_tallies.groupBy(*CHANNEL).agg(
-        F.count_distinct("stream_id").alias("broadcasts")
-    )
     impressions = combine(count_deliveries(run), PROFILE_KEY, {"impressions": F.sum})
     expected, delivered = F.col("impression"), F.col("impressions") / F.col("broadcasts")
-    return (
-        run.offers.join(broadcasts, list(CHANNEL))
-        .join(impressions, list(PROFILE_KEY))
-        .select(
-            *PROFILE_KEY,
-            expected.alias("expected"),
-            "broadcasts",
-            delivered.alias("delivered"),
-            F.when(expected > 0, delivered / expected).alias("ratio"),
-        )
+    return run.offers.join(impressions, list(PROFILE_KEY)).select(
+        *PROFILE_KEY,
+        expected.alias("expected"),
+        "broadcasts",
+        delivered.alias("delivered"),
+        F.when(expected > 0, delivered / expected).alias("ratio"),
     )
 
 
@@ -145,10 +136,10 @@ def measure_simulcasts(run: ProfileRun) -> DataFrame:
     )
     creators = run.sources.table("creator_info").dropna()
     accounts = run.sources.replacing(creator_info=creators).accounts()
-    per_platform = checkpoint(merge_intervals(live, CHANNEL).join(accounts, list(CHANNEL)))
+    per_platform = materialize(merge_intervals(live, CHANNEL).join(accounts, list(CHANNEL)))
     anywhere = merge_intervals(per_platform, ["creator_id"]).withColumn("platform", F.lit("any"))
 
-    def live_on(platform: str):
+    def live_on(platform: str) -> Column:
         length = F.when(F.col("platform") == platform, F.col("ended_at") - F.col("started_at"))
         return F.sum(length.otherwise(timedelta(0)))
 

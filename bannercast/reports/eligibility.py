@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import union_all
-from bannercast.plans.audience import summarize_audience
-from bannercast.plans.content import chart_content
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
-from bannercast.plans.schedule import describe_schedule
-from bannercast.plans.targets import count_broadcast_hours, exposure_ratio
+from bannercast.plans.targets import exposure_ratio
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, PROFILE_KEY
 
 PRICE_FIGURES = ("ctr", "rip", "impression", "cost")
@@ -21,17 +18,10 @@ PRICE_FIGURES = ("ctr", "rip", "impression", "cost")
 
 def explain_exclusions(run: ProfileRun) -> DataFrame:
     """The first rule that each creator's channel fails as ``reason``, or 'published'."""
-    tallies, rules, channel = run.stored_tallies, run.rules, list(CHANNEL)
-    channels = (
-        count_broadcast_hours(tallies, rules)
-        .join(summarize_audience(tallies, rules), channel, "left")
-        .join(chart_content(tallies, run.sources.category_labels(), rules), channel, "left")
-        .join(describe_schedule(tallies, rules), channel, "left")
-    )
     failures = {
         "few_ticks": F.isnull("ad_hours"),
         "no_samples": F.isnull("broadcast_hours"),
-        "low_exposure": exposure_ratio() <= rules.min_exposure,
+        "low_exposure": exposure_ratio() <= run.rules.min_exposure,
         "no_clicks": F.isnull("ctr"),
         "short_broadcasts": F.isnull("airtime"),
         "no_viewers": F.isnull("viewer"),
@@ -46,7 +36,7 @@ def explain_exclusions(run: ProfileRun) -> DataFrame:
         run.sources.accounts()
         .join(run.targets.drop("streamer_id"), list(PROFILE_KEY), "left")
         .join(run.click_averages, "creator_id", "left")
-        .join(channels, channel, "left")
+        .join(run.channels, list(CHANNEL), "left")
         .select(*PROFILE_KEY, "streamer_id", reason.alias("reason"))
     )
 

@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import in_seconds, slot_start
 from bannercast.functions.json_text import is_json
+from bannercast.functions.windows import per
 from bannercast.operators.sequences import summarize_gaps
 from bannercast.plans.channels import broadcast_spans, timed
 from bannercast.rules import BROADCAST, CATEGORY, SAMPLE_SECONDS, SAMPLES_PER_HOUR
@@ -55,7 +56,7 @@ def find_outages(samples: DataFrame, max_silence: timedelta = timedelta(minutes=
         .groupBy("platform", slot_start("time", max_silence).alias("slot"))
         .agg(F.sum("change").alias("change"))
     )
-    in_order = Window.partitionBy("platform").orderBy("slot")
+    in_order = per("platform").orderBy("slot")
     silence = F.col("gap_end") - F.col("gap_start")
     return (
         slots.join(starts_and_ends, slot_key, "left")
@@ -97,7 +98,7 @@ def count_fetch_outcomes(responses: DataFrame) -> DataFrame:
         .when(is_json(body), "no_count")
         .otherwise("not_json")
     )
-    whole_day = F.sum("responses").over(Window.partitionBy("platform", "fetch_date"))
+    whole_day = F.sum("responses").over(per("platform", "fetch_date"))
     return (
         responses.withColumns({"fetch_date": F.to_date("fetched_at"), "outcome": outcome})
         .groupBy("platform", "fetch_date", "outcome")

@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, WEEK, week_start
+from bannercast.functions.windows import per
 from bannercast.plans.engagement import latest_followers
 from bannercast.plans.targets import count_ticks
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF
@@ -14,10 +15,10 @@ from bannercast.sources.tables import Sources
 
 def track_cohorts(ticks: DataFrame) -> DataFrame:
     """Active creators by the week of their first banner and the weeks since."""
-    first_week = F.min("week").over(Window.partitionBy("creator_id"))
+    first_week = F.min("week").over(per("creator_id"))
     weeks_since = (F.datediff("week", "cohort_week") / WEEK.days).cast("int")
     # Every member is active in the cohort's own week, so no later week has more.
-    cohort_size = F.max("active_creators").over(Window.partitionBy("cohort_week"))
+    cohort_size = F.max("active_creators").over(per("cohort_week"))
     return (
         count_ticks(ticks.withColumn("week", week_start("logged_at")), by=["week"])
         .withColumn("cohort_week", first_week)
@@ -33,7 +34,7 @@ def daily_followers(responses: DataFrame, first_day: date, last_day: date) -> Da
     """Carry each channel's last good follower count forward day by day, with its weekly gain."""
     successes = responses.where("followers IS NOT NULL")
     known = latest_followers(successes.withColumn("day", F.to_date("fetched_at")), by=["day"])
-    channel = Window.partitionBy(*CHANNEL)
+    channel = per(*CHANNEL)
     until_next = F.date_sub(F.lead("day").over(channel.orderBy("day")), 1)
     week_ago = F.lag("followers", WEEK.days).over(channel.orderBy("report_date"))
     return (
@@ -50,7 +51,7 @@ def daily_followers(responses: DataFrame, first_day: date, last_day: date) -> Da
             "report_date",
             "followers",
             F.datediff("report_date", "day").alias("age_days"),
-            (F.col("followers") - week_ago).alias("weekly_gain"),
+            F.try_subtract("followers", week_ago).alias("weekly_gain"),
         )
         .where(F.col("report_date") >= first_day)
     )

@@ -10,7 +10,7 @@ from bannercast.operators.ranking import holds_median, running_totals
 from bannercast.plans.queries import open_run
 from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, PROFILE_KEY, Rules
 from bannercast.sources.platforms import PLATFORMS
-from bannercast.storage.scratch import checkpoint
+from bannercast.storage.scratch import materialize
 
 RANKED_FIGURES = ("viewer", "followers", "ctr", "cost")
 _CONTENT_CHART = "data array<struct<gameName: string, percent: double>>"
@@ -18,7 +18,7 @@ _CONTENT_CHART = "data array<struct<gameName: string, percent: double>>"
 
 def shortlist(profiles: DataFrame, budget_share: Fraction = Fraction(1, 5)) -> DataFrame:
     """Each platform's cheapest profiles per click, until they cost that share of all together."""
-    priced = checkpoint(
+    priced = materialize(
         profiles.where("cost > 0").selectExpr(
             *PROFILE_KEY, "cost", "ctr", "cost / ctr AS cost_per_click"
         )
@@ -45,7 +45,7 @@ def allocate_budget(
     if not 0 < budget_share <= 1:
         raise ValueError("budget_share must be above 0 and at most 1")
     ctr, capacity = F.col("ctr"), F.col("capacity")
-    inventory = checkpoint(
+    inventory = materialize(
         profiles.where("impression > 0").select(
             *PROFILE_KEY, ctr, (F.col("impression") * rules.unit_price).alias("capacity")
         )
@@ -67,7 +67,7 @@ def rank_profiles(profiles: DataFrame) -> DataFrame:
     distribution = ["platform", "figure", "content"]
     entries = [f"'{figure}', '', CAST({figure} AS BIGINT)" for figure in RANKED_FIGURES]
     entries.append("'peer_cost', content, cost")
-    values = checkpoint(
+    values = materialize(
         profiles.selectExpr(
             *PROFILE_KEY, f"stack({len(entries)}, {', '.join(entries)}) AS (figure, content, value)"
         )
@@ -100,11 +100,11 @@ def combine_platforms(profiles: DataFrame) -> DataFrame:
     Labels come from the platform with the larger audience, the earlier one on a tie.
     """
     names = [platform.name for platform in PLATFORMS]
-    platform = F.col("platform")
+    platform, viewer = F.col("platform"), F.col("viewer")
     precedence = F.struct("viewer", -F.array_position(F.lit(names), platform))
     labels = F.struct(platform.alias("main_platform"), "content", "open_hour")
     combined = profiles.groupBy("creator_id").agg(
-        *(F.max(F.when(platform == name, F.col("viewer"))).alias(f"{name}_viewer") for name in names),
+        *(F.max(F.when(platform == name, viewer)).alias(f"{name}_viewer") for name in names),
         *(F.sum(figure).alias(figure) for figure in ("followers", "impression", "cost")),
         F.max("ctr").alias("ctr"),
         F.max_by(labels, precedence).alias("main"),

@@ -90,7 +90,7 @@ def find_heavy_creators(
     return (
         clicks.groupBy(week_start("clicked_at").alias("week_start"))
         .agg(top.alias("top"), F.count("*").alias("week_clicks"))
-        .select("week_start", F.inline("top").alias("creator_id", "estimated_clicks"), "week_clicks")
+        .selectExpr("week_start", "inline(top) AS (creator_id, estimated_clicks)", "week_clicks")
         .where(F.col("estimated_clicks") >= F.col("week_clicks") * threshold)
     )
 
@@ -111,12 +111,13 @@ def estimate_overlap(sources: Sources, categories: int = 30) -> DataFrame:
     )
     either = F.theta_sketch_estimate(F.theta_union("a.sketch", "b.sketch", _SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.sketch", "b.sketch"))
+    later = F.slice("chosen", F.col("at") + 2, categories)
     return (
         top_per_group(sketches, ["platform"], [F.desc("samples"), "game_id"], categories)
         .groupBy("platform")
         .agg(F.sort_array(F.collect_list(F.struct("game_id", "sketch"))).alias("chosen"))
         .select("*", F.posexplode("chosen").alias("at", "a"))
-        .select("platform", "a", F.explode(F.slice("chosen", F.col("at") + 2, categories)).alias("b"))
+        .select("platform", "a", F.explode(later).alias("b"))
         .select(
             "platform",
             F.col("a.game_id").alias("game_id_a"),

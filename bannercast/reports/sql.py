@@ -153,7 +153,8 @@ BROADCAST_AD_COVERAGE = f"""
 SELECT *, least(3 * ticks / samples, 1) AS coverage
 FROM (SELECT *,
              (SELECT count(*) FROM ({TICKS}) t
-              WHERE t.creator_id = b.creator_id AND logged_at BETWEEN first_at AND last_at) AS ticks,
+              WHERE t.creator_id = b.creator_id AND logged_at BETWEEN first_at AND last_at)
+                 AS ticks,
              (SELECT count(*) FROM ({CLICKS}) c
               WHERE c.creator_id = b.creator_id AND clicked_at BETWEEN first_at AND last_at)
                  AS clicks

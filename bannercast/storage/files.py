@@ -1,46 +1,46 @@
 """Small control files on whatever file system Spark writes to (HDFS, object store, local disk)."""
 
+from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path, under the session's configuration."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
-    """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
+    """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._system, self._root = locate(spark, path)
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._to_path(path)
-        self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self) -> bool:
-        return self._system.exists(self._root)
 
     def names(self) -> list[str]:
         """Sorted names of the entries, without the hidden ones that Spark skips too."""
-        if not self.exists():
+        if not self._system.exists(self._root):
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
-        return self._system.exists(self._to_path(self._root, name))
+        return self._system.exists(self._entry(name))
 
     def read(self, name: str) -> str:
-        stream = self._system.open(self._to_path(self._root, name))
-        try:
+        with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, name: str, text: str = "") -> None:
         """Make a new file that appears whole or not at all; fail if the name is taken."""
-        draft = self._to_path(self._root, f"_draft-{uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
+        draft, target = self._entry(f"_draft-{uuid4().hex}"), self._entry(name)
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self._to_path(self._root, name)
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._to_path(self._root, name)

@@ -1,12 +1,19 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bannercast.storage.files import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own JVM."""
@@ -14,16 +21,16 @@ def is_single_process(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-process session may leave the setting out; it gets a temporary folder.
+    Only a single-process session may go without one; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not is_single_process(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="bannercast-"))
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if not is_single_process(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bannercast-"))
     return context.getCheckpointDir()
 
 
@@ -32,19 +39,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, so that several consumers share the work and see the same values."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through a Parquet table.
+    """Write the rows to a Parquet table in the shared folder, and read them from there.
 
-    Readers can then skip columns, and the optimizer chooses joins by the table's measured size. A
-    checkpoint keeps the size estimate of its plan instead, which compounds in a loop.
+    This cuts the lineage, and lets several consumers share the work and see the same values. The
+    optimizer chooses later joins by the table's measured size, whereas a checkpoint would keep the
+    size estimate of its plan, which compounds in a loop.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{_scope_folder.get() or shared_folder(spark)}/scratch-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put what is materialized within the block in a new folder, and remove that afterwards."""
+    folder = new_folder(spark, "scratch")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system, path = locate(spark, folder)
+        system.delete(path, True)

@@ -9,8 +9,9 @@ lists the table's folders. Files of a failed change are in no manifest and are n
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -64,10 +65,14 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._versions = Folder(spark, f"{path}/versions")
+        names = self._versions.names()
+        self._seen = self._load(names[-1]) if names else Version()
 
     def current(self) -> Version:
-        names = self._versions.names()
-        return self._load(names[-1]) if names else Version()
+        """The latest version. Looking for successors is cheaper than listing all of them again."""
+        while self._versions.has(name := _manifest_name(self._seen.number + 1)):
+            self._seen = self._load(name)
+        return self._seen
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now; later changes do not affect the frame."""
@@ -90,10 +95,14 @@ class VersionedTable:
         names = rows.select(self.partition_by).distinct().collect()
         return {str(name) for (name,) in names}
 
+    def holding(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their keys with one of the given rows."""
+        return self.read().join(rows, list(keys), "left_semi")
+
     def merged_with(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Change:
         """An upsert that rewrites only the partitions of ``rows``, which are read twice.
 
-        ``merge`` reduces stored and new rows to one per key. The partition must follow from the key.
+        ``merge`` reduces stored and new rows to one per key, from which the partition must follow.
         """
         touched = self.partitions_of(rows)
         return Change(merge(self.read(touched).unionByName(rows)), touched)
@@ -117,7 +126,8 @@ class VersionedTable:
         for partition, folder in self.stage(rows).items():
             folders.setdefault(partition, []).append(folder)
         after = Version(before.number + 1, folders, before.notes | notes)
-        self._versions.create(f"{after.number:012d}.json", json.dumps(asdict(after)))
+        self._versions.create(_manifest_name(after.number), json.dumps(asdict(after)))
+        self._seen = after
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         self.replace(rows, partitions=(), **notes)
@@ -125,16 +135,15 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> Mapping[str, str]:
         """Write the files of a change without making it visible; gives each partition's folder."""
         change = f"data/{uuid4().hex}"
-        path = f"{self.path}/{change}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by is None:
-            rows.write.parquet(path)
-            return {_WHOLE_TABLE: change}
-        # Rebalancing gives a small partition one file and spreads a large one over several tasks.
-        partitioned = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
-        partitioned.write.partitionBy(_PARTITION).parquet(path)
-        written = Folder(self.spark, path).names()
-        return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in written}
+            writer = rows.write
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+            writer = placed.write.partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/{change}")
+        return self._folders_of(change)
 
     def unused_folders(self, kept_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions needs, which an operator may delete.
@@ -142,13 +151,24 @@ class VersionedTable:
         Ask while no change is being written, since its folder is in no version yet.
         """
         used = {
-            folder.split("/")[1]
+            folder
             for name in self._versions.names()[-kept_versions:]
             for folders in self._load(name).folders.values()
             for folder in folders
         }
         changes = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{change}" for change in changes if change not in used]
+        written = (self._folders_of(f"data/{change}").values() for change in changes)
+        return [f"{self.path}/{folder}" for folder in chain(*written) if folder not in used]
+
+    def _folders_of(self, change: str) -> dict[str, str]:
+        if self.partition_by is None:
+            return {_WHOLE_TABLE: change}
+        names = Folder(self.spark, f"{self.path}/{change}").names()
+        return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in names}
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read(name)))
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -84,7 +84,7 @@ class AdSessions(LiveJob):
     """The stretches during which a creator's banner was on, stored by the day they end.
 
     A late tick may extend a session or unite two, so stored sessions are merged with new ticks as
-    intervals. Those that ended well before the batch's earliest tick are not read.
+    intervals. Only the partitions of sessions that ran on a day near a new tick are rewritten.
     """
 
     feeds = ("campaign_log",)
@@ -109,8 +109,10 @@ class AdSessions(LiveJob):
         return [(self.table, self._merge_sessions)]
 
     def _merge_sessions(self, batch: DataFrame) -> Change:
-        near = days_near(batch, "started_at", self.max_gap)
-        days = [day for day in self.table.partitions() if near and day >= min(near)]
+        # A bundle of ticks is at most one gap long, so all that it reaches is within two.
+        near = F.lit(sorted(days_near(batch, "started_at", 2 * self.max_gap))).cast("array<date>")
+        running = F.sequence(F.to_date("started_at"), F.to_date("ended_at"))
+        days = self.table.partitions_of(self.table.read().where(F.arrays_overlap(running, near)))
         stored = self.table.read(days).withColumnRenamed("ticks", "events").drop("ad_hours")
         sessions = (
             merge_intervals(stored.unionByName(batch), ["creator_id"], self.max_gap)

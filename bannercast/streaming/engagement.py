@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import slot_start
+from bannercast.functions.clock import slot_start, week_start
 from bannercast.operators.combine import combine, union_all
 from bannercast.rules import CHANNEL, TICK_SECONDS
 from bannercast.sources.tables import Sources
@@ -14,14 +14,6 @@ from bannercast.storage.table import Change
 from bannercast.streaming.job import AggregateJob, LiveJob, Step, days_near
 from bannercast.streaming.replay import replay_logs
 
-# Stored tables depend on this number, so it cannot change while they are in use.
-_CHANNEL_BUCKETS = 16
-
-
-def channel_bucket() -> Column:
-    """The partition of a row that has a channel but no lasting time."""
-    return F.pmod(F.xxhash64(*CHANNEL), F.lit(_CHANNEL_BUCKETS))
-
 
 class DailyClicks(AggregateJob):
     """Clicks per creator and day. A late click goes to its own day."""
@@ -51,8 +43,12 @@ class DailyClicks(AggregateJob):
         return combine(events, ["creator_id", "click_date"], measures)
 
 
-class LatestFollowers(AggregateJob):
-    """Each channel's last good follower count, which a failed request does not reset."""
+class LatestFollowers(LiveJob):
+    """Each channel's last good follower count, which a failed request does not reset.
+
+    A row is stored under the week of its last request. Channels are asked about in turn, so a batch
+    rewrites the latest weeks and leaves alone the channels that nobody asks about any more.
+    """
 
     feeds = ("follower_response",)
 
@@ -62,11 +58,11 @@ class LatestFollowers(AggregateJob):
             "latest_followers",
             "platform string, streamer_id string, followers bigint, succeeded_at timestamp_ntz,"
             " attempted_at timestamp_ntz",
-            channel_bucket(),
+            week_start("attempted_at"),
         )
 
     def events(self, streams: Sources) -> DataFrame:
-        return streams.responses().select(*CHANNEL, "followers", "fetched_at").selectExpr(
+        return streams.responses().selectExpr(
             *CHANNEL,
             "coalesce(followers, 0) AS followers",
             "if(followers IS NULL, NULL, fetched_at) AS succeeded_at",
@@ -81,6 +77,13 @@ class LatestFollowers(AggregateJob):
             F.max("attempted_at").alias("attempted_at"),
         )
 
+    def steps(self) -> Sequence[Step]:
+        return [(self.table, self._upsert)]
+
+    def _upsert(self, batch: DataFrame) -> Change:
+        weeks = self.table.partitions_of(self.table.holding(batch, CHANNEL))
+        return Change(self.reduce(self.table.read(weeks).unionByName(batch)), weeks)
+
 
 class UnbackedClicks(LiveJob):
     """Clicks with no tick of their creator nearby. A late tick withdraws the ones it backs.

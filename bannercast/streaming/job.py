@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bannercast.sources.schemas import SCHEMAS
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import checkpoint
+from bannercast.storage.scratch import materialize, scratch_scope
 from bannercast.storage.table import Change, VersionedTable
 
 # A table, and how a reduced batch changes it.
@@ -74,10 +74,12 @@ class LiveJob(ABC):
         )
 
     def process(self, events: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(self.reduce(events))
-        for table, change in self.steps():
-            if table.current().notes.get("batch", -1) < batch_id:
-                table.replace(*change(batch), batch=batch_id)
+        """Apply a batch to each table that does not have it yet."""
+        with scratch_scope(self.spark):
+            batch = materialize(self.reduce(events))
+            for table, change in self.steps():
+                if table.current().notes.get("batch", -1) < batch_id:
+                    table.replace(*change(batch), batch=batch_id)
 
     def open_table(
         self, name: str, schema: str, partition_by: Column | None = None

@@ -15,23 +15,26 @@ from bannercast.plans.facts import (
     categorized_samples,
     in_accepted_categories,
     tally,
+    with_broadcast,
 )
-from bannercast.plans.profiles import PROFILE_SCHEMA, assemble_offers
+from bannercast.plans.profiles import PROFILE_SCHEMA, assemble_offers, summarize_channels
 from bannercast.plans.targets import select_targets
-from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import Folder
 from bannercast.storage.table import Change, VersionedTable
-from bannercast.streaming.engagement import channel_bucket
 from bannercast.streaming.job import LiveJob, Step
 from bannercast.streaming.replay import replay_logs
 
+_ACTIVITY: Measures = {"ticks": F.sum, "clicks": F.sum}
+
 
 class LiveProfiles(LiveJob):
-    """Folds every batch into four stored summaries, and assembles the profiles from those.
+    """Folds every batch into three stored summaries, and assembles the profiles from those.
 
     Samples are tallied for all channels, since a creator may reach enough ticks only later. The
-    cutoff is fixed by ``as_of`` and must stay the same for the life of the folder.
+    cutoff is fixed by ``as_of``, so a folder can only be resumed with the one that it began with.
     """
 
     feeds = (*SAMPLE_TABLES, "campaign_log", "click_tracking", "follower_response")
@@ -45,22 +48,26 @@ class LiveProfiles(LiveJob):
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, static, folder)
+        files = Folder(spark, folder)
+        if not files.has("as_of"):
+            files.create("as_of", as_of.isoformat())
+        if (begun := files.read("as_of")) != as_of.isoformat():
+            raise ValueError(f"{folder} holds profiles as of {begun}, not {as_of.isoformat()}")
         self.rules = rules
         self.cutoff = rules.cutoff(as_of)
-        day = F.col("day")
         self.tallies = self.open_table(
             "tallies",
             "platform string, stream_id string, game_id string, sample_hour int,"
             " streamer_id string, day date, samples bigint, viewer_samples bigint,"
             " viewer_sum bigint, peakview int",
-            day,
+            F.col("day"),
+        )
+        self.activity = self.open_table(
+            "activity", "creator_id string, day date, ticks bigint, clicks bigint", F.col("day")
         )
-        self.ticks = self.open_table("ticks", "creator_id string, day date, ticks bigint", day)
-        self.clicks = self.open_table("clicks", "creator_id string, day date, clicks bigint", day)
         self.followers = self.open_table(
             "followers",
             "platform string, streamer_id string, followers bigint, fetched_at timestamp_ntz",
-            channel_bucket(),
         )
         self.table = self.open_table("profiles", f"platform string, {PROFILE_SCHEMA}")
 
@@ -86,8 +93,7 @@ class LiveProfiles(LiveJob):
     def steps(self) -> Sequence[Step]:
         return [
             (self.tallies, self._add_tallies),
-            (self.ticks, partial(self._add_counts, self.ticks, "ticks")),
-            (self.clicks, partial(self._add_counts, self.clicks, "clicks")),
+            (self.activity, self._add_activity),
             (self.followers, self._add_responses),
             (self.table, lambda _: Change(self._profiles(), None)),
         ]
@@ -95,29 +101,29 @@ class LiveProfiles(LiveJob):
     def _add_tallies(self, batch: DataFrame) -> Change:
         """A tally is stored under the day on which its broadcast started."""
         broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
-        tallies = (
-            batch.where("feed = 'samples'")
-            .select(*TALLY_KEY, *TALLY_MEASURES)
-            .join(broadcasts.withColumn("day", F.to_date("started_at")), list(BROADCAST))
+        tallies = with_broadcast(
+            batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES),
+            broadcasts.withColumn("day", F.to_date("started_at")),
         )
         return _add(self.tallies, in_accepted_categories(tallies, self.static), TALLY_MEASURES)
 
-    @staticmethod
-    def _add_counts(table: VersionedTable, feed: str, batch: DataFrame) -> Change:
-        counts = batch.where(F.col("feed") == feed).withColumnRenamed("samples", feed)
-        return _add(table, counts, {feed: F.sum})
+    def _add_activity(self, batch: DataFrame) -> Change:
+        feed = F.col("feed")
+        counts = {name: F.when(feed == name, F.col("samples")).otherwise(0) for name in _ACTIVITY}
+        activity = batch.where(feed.isin(*_ACTIVITY)).withColumns(counts)
+        return _add(self.activity, activity, _ACTIVITY)
 
     def _add_responses(self, batch: DataFrame) -> Change:
-        responses = batch.where("feed = 'responses'").select(*self.followers.schema.names)
-        return self.followers.merged_with(responses, latest_followers)
+        responses = union_all([self.followers.read(), batch.where("feed = 'responses'")])
+        return Change(latest_followers(responses), None)
 
     def _profiles(self) -> DataFrame:
-        tick_counts = combine(self.ticks.read(), ["creator_id"], {"ticks": F.sum})
+        activity, labels = self.activity.read(), self.static.category_labels()
+        tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
         offers = assemble_offers(
             select_targets(tick_counts, self.static.accounts(), self.rules),
-            self.tallies.read(),
-            self.static.category_labels(),
-            average_daily_clicks(self.clicks.read()),
+            summarize_channels(self.tallies.read(), labels, self.rules),
+            average_daily_clicks(activity.where("clicks > 0")),
             self.rules,
         )
         return with_followers(offers, self.followers.read())

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR, moment, slot_start
-from bannercast.operators.combine import combine, union_all
+from bannercast.functions.windows import per
+from bannercast.operators.combine import combine, merging, union_all
 from bannercast.operators.time_joins import spread_over_blocks
 from bannercast.plans.channels import listed, measured, timed, viewer_readings
-from bannercast.plans.facts import TALLY_MEASURES
+from bannercast.plans.facts import TALLY_MEASURES, tally, with_broadcast
 from bannercast.rules import BROADCAST, CATEGORY, SAMPLES_PER_HOUR
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
@@ -29,7 +30,7 @@ class SampleIngest(LiveJob):
     """
 
     feeds = SAMPLE_TABLES
-    identity = (*BROADCAST, "sampled_at", "viewer", "game_id")
+    identity = ("sampled_at", *BROADCAST, "viewer", "game_id")
 
     def __init__(self, spark: SparkSession, static: Sources, folder: str):
         super().__init__(spark, static, folder)
@@ -60,7 +61,7 @@ class SampleIngest(LiveJob):
         is_repeat = [batch[name].eqNullSafe(stored[name]) for name in self.identity]
         return (
             batch.join(stored, is_repeat, "left_anti")
-            .join(self.static.broadcasts(), list(BROADCAST), "left")
+            .transform(with_broadcast, self.static.broadcasts(), "left")
             .join(self.static.category_labels(), list(CATEGORY), "left")
         )
 
@@ -106,8 +107,8 @@ class BroadcastBoard(LiveJob):
             F.isnull("last_game_id"),
             *self.latest,
         )
-        return events.groupBy(*BROADCAST).agg(
-            *(merge(name).alias(name) for name, merge in TALLY_MEASURES.items()),
+        return events.groupBy("stream_id", "platform").agg(
+            *merging(TALLY_MEASURES),
             *(F.min(latest_first)[name].alias(name) for name in self.latest),
         )
 
@@ -121,25 +122,27 @@ class BroadcastBoard(LiveJob):
         )
 
     def _upsert(self, batch: DataFrame) -> Change:
-        """Rewrite the days that hold a broadcast of the batch, or a live one that may have ended."""
-        stored = self.table.read()
-        live = stored.where("is_live")
-        days = self.table.partitions_of(
-            live.unionByName(stored.join(batch, list(BROADCAST), "left_semi"))
-        )
+        """Rewrite the days with a broadcast of the batch, or a live one that may have ended."""
+        live = self.table.read().where("is_live")
+        days = self.table.partitions_of(live.unionByName(self.table.holding(batch, BROADCAST)))
+        # One row per platform.
         clocks = union_all([live, batch]).groupBy("platform").agg(F.max("last_at").alias("now"))
         board = (
             self.reduce(union_all([self.table.read(days), batch]))
-            .join(clocks, "platform")
+            .join(F.broadcast(clocks), "platform")
             .withColumn("is_live", F.col("last_at") + self.max_silence >= F.col("now"))
         )
         return Change(board, days)
 
 
 class CategoryAudience(LiveJob):
-    """Each listed category's audience in one-hour periods that start every half hour."""
+    """Each listed category's audience in one-hour periods that start every half hour.
+
+    Samples are added up per half hour first, so only those sums are copied to their two periods.
+    """
 
     feeds = SAMPLE_TABLES
+    step = timedelta(minutes=30)
 
     def __init__(self, spark: SparkSession, static: Sources, folder: str):
         super().__init__(spark, static, folder)
@@ -151,16 +154,14 @@ class CategoryAudience(LiveJob):
         )
 
     def events(self, streams: Sources) -> DataFrame:
-        return measured(streams.samples()).selectExpr(
-            *CATEGORY,
-            "window(sampled_at, '60 minutes', '30 minutes').start AS period_start",
-            "1 AS samples",
-            "viewer AS viewer_sum",
-            "viewer AS peakview",
-        )
+        return measured(streams.samples()).drop("stream_id")
 
     def reduce(self, events: DataFrame) -> DataFrame:
-        return listed(self._add_up(events), self.static)
+        slots = tally(events, [*CATEGORY, slot_start("sampled_at", self.step).alias("slot")])
+        period_start = F.explode(F.array("slot", F.col("slot") - self.step)).alias("period_start")
+        return listed(slots, self.static).select(
+            *CATEGORY, period_start, "samples", "viewer_sum", "peakview"
+        )
 
     def steps(self) -> Sequence[Step]:
         return [(self.table, lambda batch: self.table.merged_with(batch, self._add_up))]
@@ -207,11 +208,11 @@ class SurgeAlerts(LiveJob):
         return [(self.readings, lambda batch: Change(batch, ())), (self.table, self._realert)]
 
     def _realert(self, batch: DataFrame) -> Change:
-        block_key = [*BROADCAST, "block"]
+        block_key = ["block", *BROADCAST]
         reached = self._in_blocks(batch).select(*block_key).distinct()
         days = days_near(reached, "block", self.max_gap)
         context = self._in_blocks(self.readings.read(days)).join(reached, block_key, "left_semi")
-        in_order = Window.partitionBy(*block_key).orderBy("sampled_at")
+        in_order = per(*block_key).orderBy("sampled_at")
         viewer, before = F.col("viewer"), F.col("previous_viewer").cast("long")
         alerts = (
             combine(context, [*block_key, "sampled_at"], {"viewer": F.max})

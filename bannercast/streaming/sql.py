@@ -70,7 +70,8 @@ SELECT platform, stream_id, count(*) OVER w AS samples, avg(viewer) OVER w AS me
        sampled_at >= max(sampled_at) OVER (PARTITION BY platform) - INTERVAL 600 SECOND AS is_live
 FROM ({TIMED_SAMPLES})
 WINDOW w AS (PARTITION BY platform, stream_id)
-QUALIFY row_number() OVER (w ORDER BY sampled_at DESC, viewer DESC NULLS LAST, game_id NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    w ORDER BY sampled_at DESC, viewer DESC NULLS LAST, game_id NULLS LAST) = 1
 """
 
 STREAMING_CATEGORY_AUDIENCE = f"""

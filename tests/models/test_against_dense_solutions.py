@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bannercast.models.category_graph import category_communities, category_flow_rank
-from bannercast.models.clicks import daily_click_model, fit_expected_clicks
+from bannercast.models.expected_clicks import daily_click_model, fit_expected_clicks
 from bannercast.models.lift import category_audience_lift
 from bannercast.models.lookalikes import approx_lookalike_channels
 from bannercast.models.schedules import schedule_clusters
@@ -44,7 +44,8 @@ def test_communities_rival_greedy_merging(spark, data_dir):
         labels = [row.community_id for row in found]
         assert [row.strength for row in found] == list(weights.sum(axis=1))
         assert all(ids[labels.index(label)] == label for label in labels)
-        assert modularity(weights, labels) >= modularity(weights, greedy_communities(weights)) - 0.03
+        greedy = modularity(weights, greedy_communities(weights))
+        assert modularity(weights, labels) >= greedy - 0.03
     assert not rows
 
 
@@ -58,7 +59,8 @@ def test_lift_minimizes_the_penalized_squares(spark, data_dir):
     channels = sorted({cell[:2] for cell in cells})
     design = np.zeros((len(cells), len(games) + len(channels)))
     for row, (platform, channel, game, _) in zip(design, cells):
-        row[games.index((platform, game))] = row[len(games) + channels.index((platform, channel))] = 1
+        row[games.index((platform, game))] = 1
+        row[len(games) + channels.index((platform, channel))] = 1
     penalized = np.vstack([design, np.eye(len(games), design.shape[1])])
     effects = np.linalg.lstsq(penalized, [cell[3] for cell in cells] + [0] * len(games))[0]
 
@@ -112,14 +114,16 @@ def test_schedule_clusters_beat_the_dayparts(spark, data_dir):
     found = distances(np.array([row.cluster_no for row in rows]))
     assert {row.cluster_no for row in rows} <= {0, 1, 2, 3}
     assert [row.distance for row in rows] == pytest.approx(found)
-    assert found.sum() <= distances(shares.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)).sum() + 1e-9
+    dayparts = shares.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1)
+    assert found.sum() <= distances(dayparts).sum() + 1e-9
 
 
 def test_click_model_is_the_maximum_likelihood_fit(spark, data_dir):
     days = fetch(
         data_dir,
         f"""SELECT creator_id, d, ticks, mean, coalesce(clicks, 0)
-        FROM (SELECT creator_id, logged_at::DATE AS d, count(*) AS ticks FROM ({TICKS}) GROUP BY ALL)
+        FROM (SELECT creator_id, logged_at::DATE AS d, count(*) AS ticks
+              FROM ({TICKS}) GROUP BY ALL)
         JOIN (SELECT creator_id, sampled_at::DATE AS d, avg(viewer) AS mean
               FROM ({CHANNEL_SAMPLES}) JOIN ({ACCOUNTS}) USING (platform, streamer_id)
               WHERE viewer >= 0 GROUP BY ALL) USING (creator_id, d)

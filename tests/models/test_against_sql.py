@@ -2,10 +2,10 @@
 
 import pytest
 
-from bannercast.models import accounts, audience, bundles, sql
+from bannercast.models import accounts, bundles, forecasts, sql
 from tests.support import assert_matches_sql
 
-MODELS = [accounts.linked_creator_accounts, audience.audience_trend, bundles.category_bundles]
+MODELS = [accounts.linked_creator_accounts, forecasts.audience_trend, bundles.category_bundles]
 
 
 @pytest.mark.parametrize("model", MODELS)

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from bannercast.models.audience import broadcast_viewer_forecast, hourly_audience_forecast
 from bannercast.models.churn import creator_churn_scores
+from bannercast.models.forecasts import broadcast_viewer_forecast, hourly_audience_forecast
 from bannercast.models.recommendations import category_recommendations
 from bannercast.sources.sql import ACCOUNTS, CHANNEL_SAMPLES, TICKS
 from tests.hostile_data import hostile_tables
@@ -91,8 +91,8 @@ def test_recommendations_beat_popularity(spark, data_dir):
         f"""SELECT platform, streamer_id, game_id, min(sampled_at) < '2024-01-18' AS known
         FROM ({LISTED_SAMPLES}) WHERE sampled_at IS NOT NULL GROUP BY ALL""",
     )
-    advice = {}
-    for platform, channel, place, game in sorted(category_recommendations(spark, data_dir).collect()):
+    advice, rows = {}, category_recommendations(spark, data_dir).collect()
+    for platform, channel, place, game in sorted(rows):
         advice.setdefault((platform, channel), []).append(game)
         assert place == len(advice[platform, channel])
 
@@ -135,4 +135,5 @@ def test_predictions_ignore_the_future(spark, hostile_dir, tmp_path, query, spli
             for row in tables[log]
         ]
     other_future = write_tables(tmp_path, **tables)
-    assert_same_rows(query(spark, other_future).drop(outcome), query(spark, hostile_dir).drop(outcome))
+    altered, original = query(spark, other_future), query(spark, hostile_dir)
+    assert_same_rows(altered.drop(outcome), original.drop(outcome))

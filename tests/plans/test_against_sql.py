@@ -16,6 +16,13 @@ STAGES = [
     queries.open_hours,
     queries.click_activity,
     queries.follower_counts,
+    queries.platform_accounts,
+    queries.ad_tick_counts,
+    queries.broadcast_hours,
+    queries.category_share,
+    queries.hour_intensity,
+    queries.daily_clicks,
+    queries.follower_payload_scan,
 ]
 
 

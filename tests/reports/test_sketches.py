@@ -58,7 +58,8 @@ def test_heavy_creators_are_all_found(spark, data_dir):
     weeks = defaultdict(Counter)
     for week, creator, clicks in fetch(
         data_dir,
-        f"SELECT date_trunc('week', clicked_at)::DATE, creator_id, count(*) FROM ({CLICKS}) GROUP BY ALL",
+        f"""SELECT date_trunc('week', clicked_at)::DATE, creator_id, count(*)
+        FROM ({CLICKS}) GROUP BY ALL""",
     ):
         weeks[week][creator] = clicks
     rows = sketches.approx_heavy_click_creators(spark, data_dir).collect()
@@ -93,7 +94,9 @@ def test_sketches_stay_accurate_beyond_their_capacity(spark):
         "id", "string(id) AS stream_id", "TIMESTAMP_NTZ '2024-01-10 20:00:00' AS time"
     )
     tables = {
-        "twitch_stream": channels.selectExpr("stream_id", "stream_id streamer_id", "time started_at"),
+        "twitch_stream": channels.selectExpr(
+            "stream_id", "stream_id AS streamer_id", "time AS started_at"
+        ),
         "twitch_stream_detail": channels.select("*", F.explode(F.lit(["2", "3"])).alias("game_id"))
         .where("id % int(game_id) = 0")
         .selectExpr("stream_id", "1 AS viewer", "game_id", "time AS sampled_at"),
@@ -107,7 +110,9 @@ def test_sketches_stay_accurate_beyond_their_capacity(spark):
     active = sketches.estimate_active_channels(sketches.sketch_daily_channels(sources)).first()
     assert active.channels_28d == pytest.approx(200_000, rel=0.03)
 
-    clicks = channels.selectExpr("if(id % 100 = 0, 'heavy', stream_id) creator_id", "time clicked_at")
+    clicks = channels.selectExpr(
+        "if(id % 100 = 0, 'heavy', stream_id) AS creator_id", "time AS clicked_at"
+    )
     (heavy,) = sketches.find_heavy_creators(clicks).collect()
     assert heavy.creator_id == "heavy"
     assert heavy.estimated_clicks == pytest.approx(3000, abs=300)
