@@ -1,4 +1,8 @@
-"""Strict reading of JSON text that may be cut off, padded with junk or not JSON at all."""
+"""Strict reading of JSON text that may be cut off, padded with junk or not JSON at all.
+
+Spark's parsers stop after the first value and ignore the rest. So a text is parsed inside an array,
+with its own hash behind it as a seal: the seal is the second element only if nothing else follows.
+"""
 
 from collections.abc import Sequence
 
@@ -10,22 +14,27 @@ _INTEGER = r"\A-?[0-9]+\z"
 
 
 def is_json(text: Column) -> Column:
-    """Whether the whole text is exactly one JSON value.
-
-    Spark's parsers stop after the first value and ignore the rest. So the text is put in an array
-    with its own hash behind it: the hash is the second element only if nothing stands between.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    return F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    """Whether the whole text is exactly one JSON value."""
+    return F.get(_parse_sealed(text, ()), 1).eqNullSafe(_seal(text))
 
 
 def json_integer(text: Column, path: Sequence[str]) -> Column:
     """The 64-bit integer, bare or quoted, under a path of object keys; otherwise null."""
-    schema = "string"
-    for key in reversed(path):
-        schema = f"struct<`{key}`: {schema}>"
-    value = F.from_json(text, schema, _STRICT)
+    # Passing the values through a lambda names them, so that the text is parsed only once.
+    intact = F.filter(F.array(_parse_sealed(text, path)), lambda two: F.get(two, 1) == _seal(text))
+    return F.regexp_extract(F.get(F.flatten(intact), 0), _INTEGER, 0).try_cast("long")
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse_sealed(text: Column, path: Sequence[str]) -> Column:
+    """The value under the path in the text, and then the seal, both as text."""
+    schema = "".join(f"struct<`{key}`: " for key in path) + "string" + ">" * len(path)
+    opening, closing = "".join(f'{{"{key}":' for key in path), "}" * len(path)
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), _seal(text), F.lit(f"{closing}]"))
+    values = F.from_json(sealed, f"array<{schema}>", _STRICT)
     for key in path:
-        value = value[key]
-    return F.when(is_json(text), F.regexp_extract(value, _INTEGER, 0).try_cast("long"))
+        values = values[key]
+    return values

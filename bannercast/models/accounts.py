@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.operators.combine import with_group_values
 from bannercast.operators.components import connected_components
+from bannercast.operators.skew import with_group_values
 from bannercast.rules import CHANNEL
 from bannercast.sources.tables import Sources
 

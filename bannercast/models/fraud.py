@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine, union_all
 from bannercast.plans.channels import measured, sum_by_channel
-from bannercast.plans.engagement import latest_followers
+from bannercast.plans.engagement import last_good_followers
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
 from bannercast.reports.audience import find_spikes
@@ -98,7 +98,7 @@ def _channel_evidence(run: ProfileRun) -> DataFrame:
     spikes = sum_by_channel(
         find_spikes(samples), broadcasts, spike_excess=F.expr("viewer - median_viewer")
     )
-    followers = latest_followers(run.sources.responses().where("followers >= 0"))
+    followers = last_good_followers(run.sources.responses()).where("followers >= 0")
     return (
         watched.join(spikes.drop("samples"), list(CHANNEL), "left")
         .join(followers, list(CHANNEL), "left")

@@ -72,7 +72,7 @@ def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
     """``affinity``: the mean interest in a category among the channels with some ``anchor``."""
     anchor = ["platform", "anchor"]
     # A channel's interests add up to 1, so this sum is the weight of the anchor's channels.
-    evidence = F.sum("together").over(Window.partitionBy(*anchor))
+    evidence = F.sum("together").over(per(*anchor))
     affinities = (
         anchors.join(shown.select(*CHANNEL, "game_id", "interest"), list(CHANNEL))
         .groupBy(*anchor, "game_id")

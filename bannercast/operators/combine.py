@@ -4,14 +4,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # Column name -> an aggregate such as sum, min or max, which may be applied to its own results.
 Measures = Mapping[str, Callable[[str], Column]]
 
-# The most parts into which the rows of one key are split.
-_SALTS = 4096
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -26,18 +22,3 @@ def merging(measures: Measures) -> list[Column]:
 def combine(rows: DataFrame, keys: Sequence[str | Column], measures: Measures) -> DataFrame:
     """One row per key. Combining in several steps gives the same as combining at once."""
     return rows.groupBy(*keys).agg(*merging(measures))
-
-
-def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates over all rows with the same keys, which must not be null.
-
-    A window or a plain join would bring a whole group into one task. Here distinct rows get
-    different salts, and a group's values are copied to just the salts that its rows have.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    values = salted.groupBy(*keys).agg(
-        F.collect_set("_salt").alias("_salt"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
-    copies = values.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)

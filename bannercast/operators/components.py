@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.operators.combine import with_group_values
+from bannercast.operators.skew import with_group_values
 from bannercast.storage.scratch import materialize
 
 

@@ -17,31 +17,39 @@ from bannercast.operators.combine import Measures, combine
 from bannercast.storage.scratch import materialize
 
 
-def with_previous(
+def value_changes(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
+    value: str,
     columns: Sequence[str] = (),
     block: timedelta = HOUR,
 ) -> DataFrame:
-    """Add ``previous``, a struct of the time and ``columns`` of the key's preceding row.
+    """The rows whose ``value`` differs from that of the key's preceding row.
 
-    It is null for a key's first row. Times must be distinct within a key.
+    That row's value and ``columns`` are added as ``previous_<name>``. Times must be distinct within
+    a key, and values must not be null.
     """
+    carried = {name: f"previous_{name}" for name in (value, *columns)}
+    opens, changed = F.isnull(carried[value]), F.col(value) != F.col(carried[value])
+    is_edge = opens | F.isnull("_next")
     in_block = per("_block", *keys).orderBy(time)
-    in_key = per(*keys).orderBy(time)
-    current = F.struct(time, *columns)
-    linked = rows.withColumn("_block", slot_start(time, block)).withColumns(
-        {"previous": F.lag(current).over(in_block), "_next": F.lead(time).over(in_block)}
-    )
-    block_openers = (
-        linked.where("previous IS NULL OR _next IS NULL")
-        .withColumn("_across", F.lag(current).over(in_key))
-        .where("previous IS NULL")
-        .select(*rows.columns, F.col("_across").alias("previous"))
+    # Only the first and last rows of blocks meet; the changes within a block stay apart.
+    among_edges = per("_inside", *keys).orderBy(time)
+    within = {previous: F.lag(name).over(in_block) for name, previous in carried.items()}
+    across = {
+        previous: F.when(opens, F.lag(name).over(among_edges)).otherwise(F.col(previous))
+        for name, previous in carried.items()
+    }
+    return (
+        rows.withColumn("_block", slot_start(time, block))
+        .withColumns({**within, "_next": F.lead(time).over(in_block)})
+        .where(is_edge | changed)
+        .withColumn("_inside", F.when(~is_edge, F.col("_block")))
+        .withColumns(across)
+        .where(changed)
+        .drop("_block", "_next", "_inside")
     )
-    followers = linked.where("previous IS NOT NULL").select(*rows.columns, "previous")
-    return followers.unionByName(block_openers)
 
 
 def summarize_gaps(

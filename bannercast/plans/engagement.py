@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bannercast.functions.json_text import json_integer
+from bannercast.operators.skew import use_all_cores
 from bannercast.rules import CHANNEL
+from bannercast.sources.platforms import PLATFORMS
 
 
 def count_daily_clicks(clicks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,17 +26,50 @@ def average_daily_clicks(daily_clicks: DataFrame, by: Sequence[str] = ()) -> Dat
     )
 
 
-def latest_followers(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``followers`` and ``fetched_at`` of each channel's latest response; a failed one counts 0."""
+def read_counts(responses: DataFrame) -> DataFrame:
+    """Add the count in each follower response as ``followers``; null where the request failed."""
+    counts = (
+        F.when(F.col("platform") == each.name, json_integer(F.col("body"), each.follower_path))
+        for each in PLATFORMS
+    )
+    return responses.withColumn("followers", F.coalesce(*counts))
+
+
+def last_requests(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The latest ``fetched_at`` of each channel."""
+    return responses.groupBy(*by, *CHANNEL).agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def counts_at(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """``read_counts`` of the responses to some requests. Finding them costs less than parsing."""
+    return read_counts(responses.join(requests, ["fetched_at", *CHANNEL], "left_semi"))
+
+
+def latest_followers(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``followers`` and ``fetched_at`` of each channel's latest count; a failed one is 0."""
     answer = F.struct("fetched_at", F.coalesce("followers", F.lit(0)).alias("followers"))
     return (
-        responses.select(*by, *CHANNEL, answer.alias("answer"))
+        counts.select(*by, *CHANNEL, answer.alias("answer"))
         .groupBy(*by, *CHANNEL)
         .agg(F.max("answer").alias("answer"))
         .select(*by, *CHANNEL, "answer.followers", "answer.fetched_at")
     )
 
 
+def last_good_followers(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``followers`` of each channel's latest response that did not fail.
+
+    Failures are ranked last and dropped afterwards; a filter up front would parse each body twice.
+    """
+    answer = F.struct(F.isnotnull("followers"), "fetched_at", "followers")
+    return (
+        read_counts(use_all_cores(responses))
+        .groupBy(*by, *CHANNEL)
+        .agg(F.max(answer)["followers"].alias("followers"))
+        .where("followers IS NOT NULL")
+    )
+
+
 def with_followers(channels: DataFrame, latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``latest_followers``; a channel never asked about has 0 followers."""
     return channels.join(latest, [*by, *CHANNEL], "left").withColumn(

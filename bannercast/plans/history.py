@@ -12,6 +12,8 @@ from bannercast.functions.clock import moment
 from bannercast.plans.engagement import (
     average_daily_clicks,
     count_daily_clicks,
+    counts_at,
+    last_requests,
     latest_followers,
     with_followers,
 )
@@ -48,24 +50,35 @@ class PastRuns:
         if not self.moments:
             raise ValueError("at least one moment is needed")
 
+    @cached_property
+    def targets(self) -> DataFrame:
+        tick_counts = count_ticks(self._in_lookbacks(self.sources.ticks(), "logged_at"), RUN)
+        return select_targets(tick_counts, self.sources.accounts(), self.rules, RUN)
+
+    @cached_property
+    def channels(self) -> DataFrame:
+        return summarize_channels(self._tallies(), self.sources.category_labels(), self.rules, RUN)
+
     @cached_property
     def offers(self) -> DataFrame:
-        sources, rules = self.sources, self.rules
-        tick_counts = count_ticks(self._in_lookbacks(sources.ticks(), "logged_at"), RUN)
-        targets = select_targets(tick_counts, sources.accounts(), rules, RUN)
-        daily_clicks = count_daily_clicks(self._in_lookbacks(sources.clicks(), "clicked_at"), RUN)
-        channels = summarize_channels(self._tallies(targets), sources.category_labels(), rules, RUN)
-        click_averages = average_daily_clicks(daily_clicks, RUN)
-        return assemble_offers(targets, channels, click_averages, rules, RUN)
+        """The profiles without ``followers``."""
+        return self._offers_on(self.channels)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """``as_of``, ``platform`` and the published columns."""
-        followers = latest_followers(self._seen(self.sources.responses(), "fetched_at"), RUN)
-        profiles = with_followers(self.offers, followers, RUN)
+        responses = self.sources.responses()
+        counts = counts_at(last_requests(self._seen(responses, "fetched_at"), RUN), responses)
+        followers = latest_followers(self._seen(counts, "fetched_at"), RUN)
+        profiles = self._offers_on(with_followers(self.channels, followers, RUN))
         return profiles.select(*RUN, "platform", *PROFILE_COLUMNS)
 
-    def _tallies(self, targets: DataFrame) -> DataFrame:
+    def _offers_on(self, channels: DataFrame) -> DataFrame:
+        clicks = self._in_lookbacks(self.sources.clicks(), "clicked_at")
+        click_averages = average_daily_clicks(count_daily_clicks(clicks, RUN), RUN)
+        return assemble_offers(self.targets, channels, click_averages, self.rules, RUN)
+
+    def _tallies(self) -> DataFrame:
         """Tally each sample once, under the first run that sees it; later runs reuse the tally."""
         sampled_at = F.col("sampled_at")
         ends = [moment(time) for time in self.moments]
@@ -75,7 +88,7 @@ class PastRuns:
         return (
             tally(samples, [*TALLY_KEY, first_seen.alias("first_seen")])
             .transform(in_accepted_categories, self.sources)
-            .transform(with_broadcast, of_targets(broadcasts, targets, RUN))
+            .transform(with_broadcast, of_targets(broadcasts, self.targets, RUN))
             .where("first_seen <= as_of")
             .drop("first_seen", "started_at")
         )

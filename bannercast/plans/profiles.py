@@ -73,12 +73,7 @@ def assemble_offers(
     rules: Rules = DEFAULT_RULES,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One priced offer per target for which every figure is known.
-
-    An offer has all columns of a profile but ``followers``, and also its channel's summary.
-    Followers never decide whether there is a profile, so reports that do not show them need not
-    read the responses.
-    """
+    """One priced offer per target for which every figure is known, with its channel's columns."""
     complete = channels.dropna(subset=["viewer", "airtime", "content", "open_hour"])
     airtime, viewer, rip = F.col("airtime"), F.col("viewer"), F.col("rip")
     clicked = targets.join(click_averages, [*by, "creator_id"])

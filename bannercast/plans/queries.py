@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bannercast.plans.audience import summarize_audience, summarize_broadcasts
 from bannercast.plans.content import chart_content, count_categories, rank_categories
-from bannercast.plans.engagement import latest_followers, with_followers
+from bannercast.plans.engagement import with_followers
 from bannercast.plans.run import ProfileRun
 from bannercast.plans.schedule import count_hours, describe_schedule, weigh_hours
 from bannercast.plans.targets import count_broadcast_hours, enough_ticks, measure_exposure
@@ -121,11 +121,10 @@ def click_activity(
 
 def follower_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count in the latest stored response about every channel, registered or not."""
-    return latest_followers(Sources.parquet(spark, data_dir).responses())
+    return open_run(spark, data_dir).followers
 
 
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The follower count of every registered channel, from its latest stored response."""
-    sources = Sources.parquet(spark, data_dir)
-    channels = sources.accounts().select(*CHANNEL).distinct()
-    return with_followers(channels, latest_followers(sources.responses()))
+    run = open_run(spark, data_dir)
+    return with_followers(run.sources.accounts().select(*CHANNEL).distinct(), run.followers)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bannercast.plans.engagement import (
     average_daily_clicks,
     count_daily_clicks,
+    counts_at,
+    last_requests,
     latest_followers,
     with_followers,
 )
@@ -92,13 +94,17 @@ class ProfileRun:
 
     @cached_property
     def followers(self) -> DataFrame:
-        return latest_followers(self.sources.responses())
+        responses = self.sources.responses()
+        return latest_followers(counts_at(last_requests(responses), responses))
 
     @cached_property
     def offers(self) -> DataFrame:
+        """The profiles without ``followers``, which decide nothing and are costly to read."""
         return assemble_offers(self.targets, self.channels, self.click_averages, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """``platform`` and the published columns, one row per platform and creator."""
-        return with_followers(self.offers, self.followers).select("platform", *PROFILE_COLUMNS)
+        channels = with_followers(self.channels, self.followers)
+        offers = assemble_offers(self.targets, channels, self.click_averages, self.rules)
+        return offers.select("platform", *PROFILE_COLUMNS)

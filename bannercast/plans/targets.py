@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.numeric import round_hundredths, rounded_hours
+from bannercast.operators.skew import skew_join
 from bannercast.plans.facts import samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
@@ -62,11 +63,12 @@ def measure_exposure(
 ) -> DataFrame:
     """Join targets to their channel and add ``rip``: ad hours per broadcast hour, gated and capped.
 
-    ``channels`` has one row per channel, with ``broadcast_hours``.
+    ``channels`` has one row per channel, with ``broadcast_hours``. Any number of creators may
+    share a channel.
     """
     ratio = exposure_ratio()
     return (
-        targets.join(channels, [*by, *CHANNEL])
+        skew_join(targets, channels, [*by, *CHANNEL])
         .where(ratio > rules.min_exposure)
         .withColumn("rip", F.least(ratio, F.lit(float(rules.max_exposure))))
     )

@@ -10,8 +10,9 @@ from bannercast.functions.labels import daypart_label
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.ranking import top_per_group, with_median
+from bannercast.operators.skew import skew_join
 from bannercast.plans.channels import broadcast_means, measured, timed, viewer_readings
-from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally, with_broadcast
+from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLE_SECONDS, SAMPLES_PER_HOUR
@@ -97,7 +98,7 @@ def trace_ramp(samples: DataFrame, broadcasts: DataFrame, step_minutes: int = 10
         f"(sampled_at - started_at) DIV INTERVAL {step_minutes:d} MINUTES * {step_minutes:d}"
     )
     steps = tally(
-        with_broadcast(measured(samples), broadcasts).where("sampled_at >= started_at"),
+        skew_join(measured(samples), broadcasts, BROADCAST).where("sampled_at >= started_at"),
         [*BROADCAST, elapsed.alias("elapsed_minutes")],
     )
     broadcast = per(*BROADCAST)

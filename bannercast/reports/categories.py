@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.windows import per
 from bannercast.operators.ranking import top_per_group
-from bannercast.operators.sequences import collapse_runs, with_previous
+from bannercast.operators.sequences import collapse_runs, value_changes
 from bannercast.plans.channels import measured, sum_by_channel, timed
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
@@ -72,18 +72,13 @@ def cut_segments(samples: DataFrame) -> DataFrame:
 
 def count_switches(samples: DataFrame) -> DataFrame:
     """``switches`` from one category to another, and the audience after against that before."""
-    timeline = category_timeline(samples)
     return (
-        with_previous(timeline, BROADCAST, "sampled_at", ["game_id", "viewer"])
-        .where("previous.game_id <> game_id")
-        .groupBy(
-            "platform",
-            F.col("previous.game_id").alias("from_game_id"),
-            F.col("game_id").alias("to_game_id"),
-        )
+        value_changes(category_timeline(samples), BROADCAST, "sampled_at", "game_id", ["viewer"])
+        .withColumnsRenamed({"previous_game_id": "from_game_id", "game_id": "to_game_id"})
+        .groupBy("platform", "from_game_id", "to_game_id")
         .agg(
             F.count("*").alias("switches"),
-            F.try_divide(F.sum("viewer"), F.sum("previous.viewer")).alias("viewer_ratio"),
+            F.try_divide(F.sum("viewer"), F.sum("previous_viewer")).alias("viewer_ratio"),
         )
     )
 

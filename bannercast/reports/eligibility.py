@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import union_all
+from bannercast.operators.skew import skew_join
 from bannercast.plans.queries import open_run
 from bannercast.plans.run import ProfileRun
 from bannercast.plans.targets import exposure_ratio
@@ -36,7 +37,7 @@ def explain_exclusions(run: ProfileRun) -> DataFrame:
         run.sources.accounts()
         .join(run.targets.drop("streamer_id"), list(PROFILE_KEY), "left")
         .join(run.click_averages, "creator_id", "left")
-        .join(run.channels, list(CHANNEL), "left")
+        .transform(skew_join, run.channels, CHANNEL, "left")
         .select(*PROFILE_KEY, "streamer_id", reason.alias("reason"))
     )
 

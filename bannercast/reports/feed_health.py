@@ -9,7 +9,9 @@ from bannercast.functions.clock import in_seconds, slot_start
 from bannercast.functions.json_text import is_json
 from bannercast.functions.windows import per
 from bannercast.operators.sequences import summarize_gaps
+from bannercast.operators.skew import use_all_cores
 from bannercast.plans.channels import broadcast_spans, timed
+from bannercast.plans.engagement import read_counts
 from bannercast.rules import BROADCAST, CATEGORY, SAMPLE_SECONDS, SAMPLES_PER_HOUR
 from bannercast.sources.tables import Sources
 
@@ -100,7 +102,8 @@ def count_fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
     whole_day = F.sum("responses").over(per("platform", "fetch_date"))
     return (
-        responses.withColumns({"fetch_date": F.to_date("fetched_at"), "outcome": outcome})
+        read_counts(use_all_cores(responses))
+        .withColumns({"fetch_date": F.to_date("fetched_at"), "outcome": outcome})
         .groupBy("platform", "fetch_date", "outcome")
         .agg(F.count("*").alias("responses"), F.count_distinct("streamer_id").alias("channels"))
         .withColumn("share", F.col("responses") / whole_day)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, WEEK, week_start
 from bannercast.functions.windows import per
-from bannercast.plans.engagement import latest_followers
+from bannercast.plans.engagement import last_good_followers
 from bannercast.plans.targets import count_ticks
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF
 from bannercast.sources.tables import Sources
@@ -32,8 +32,7 @@ def track_cohorts(ticks: DataFrame) -> DataFrame:
 
 def daily_followers(responses: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Carry each channel's last good follower count forward day by day, with its weekly gain."""
-    successes = responses.where("followers IS NOT NULL")
-    known = latest_followers(successes.withColumn("day", F.to_date("fetched_at")), by=["day"])
+    known = last_good_followers(responses.withColumn("day", F.to_date("fetched_at")), by=["day"])
     channel = per(*CHANNEL)
     until_next = F.date_sub(F.lead("day").over(channel.orderBy("day")), 1)
     week_ago = F.lag("followers", WEEK.days).over(channel.orderBy("report_date"))

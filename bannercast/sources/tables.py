@@ -8,7 +8,6 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.json_text import json_integer
 from bannercast.functions.labels import category_label
 from bannercast.operators.combine import union_all
 from bannercast.rules import CATEGORY, TICK_TYPE
@@ -98,19 +97,9 @@ class Sources:
         )
 
     def responses(self) -> DataFrame:
-        """Stored follower responses, with their count as ``followers``; null where one failed."""
-        counts = [
-            F.when(
-                F.col("platform") == platform.name,
-                json_integer(F.col("body"), platform.follower_path),
-            )
-            for platform in self.platforms
-        ]
-        return (
-            self.table("follower_response")
-            .where(F.col("platform").isin([platform.name for platform in self.platforms]))
-            .withColumn("followers", F.coalesce(*counts))
-        )
+        """``platform, streamer_id, fetched_at, body``: the platforms' follower responses."""
+        names = [platform.name for platform in self.platforms]
+        return self.table("follower_response").where(F.col("platform").isin(names))
 
     def _across_platforms(self, layout_of: Callable[[Platform], Layout]) -> DataFrame:
         def normalized(platform: Platform) -> DataFrame:

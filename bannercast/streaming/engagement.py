@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import slot_start, week_start
 from bannercast.operators.combine import combine, union_all
+from bannercast.plans.engagement import read_counts
 from bannercast.rules import CHANNEL, TICK_SECONDS
 from bannercast.sources.tables import Sources
 from bannercast.storage.table import Change
@@ -62,7 +63,7 @@ class LatestFollowers(LiveJob):
         )
 
     def events(self, streams: Sources) -> DataFrame:
-        return streams.responses().selectExpr(
+        return read_counts(streams.responses()).selectExpr(
             *CHANNEL,
             "coalesce(followers, 0) AS followers",
             "if(followers IS NULL, NULL, fetched_at) AS succeeded_at",

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import Measures, combine, union_all
-from bannercast.plans.engagement import average_daily_clicks, latest_followers, with_followers
+from bannercast.plans.engagement import (
+    average_daily_clicks,
+    latest_followers,
+    read_counts,
+    with_followers,
+)
 from bannercast.plans.facts import (
     TALLY_KEY,
     TALLY_MEASURES,
@@ -19,7 +24,7 @@ from bannercast.plans.facts import (
 )
 from bannercast.plans.profiles import PROFILE_SCHEMA, assemble_offers, summarize_channels
 from bannercast.plans.targets import select_targets
-from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
 from bannercast.storage.files import Folder
@@ -82,7 +87,7 @@ class LiveProfiles(LiveJob):
             "samples": categorized_samples(streams.samples()).select(*TALLY_KEY, "viewer"),
             "ticks": recent_days(streams.ticks(), "logged_at"),
             "clicks": recent_days(streams.clicks(), "clicked_at"),
-            "responses": streams.responses().select(*CHANNEL, "fetched_at", "followers"),
+            "responses": read_counts(streams.responses()).drop("body"),
         }
         return union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
 
@@ -120,13 +125,13 @@ class LiveProfiles(LiveJob):
     def _profiles(self) -> DataFrame:
         activity, labels = self.activity.read(), self.static.category_labels()
         tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
-        offers = assemble_offers(
+        channels = summarize_channels(self.tallies.read(), labels, self.rules)
+        return assemble_offers(
             select_targets(tick_counts, self.static.accounts(), self.rules),
-            summarize_channels(self.tallies.read(), labels, self.rules),
+            with_followers(channels, self.followers.read()),
             average_daily_clicks(activity.where("clicks > 0")),
             self.rules,
         )
-        return with_followers(offers, self.followers.read())
 
 
 def _add(table: VersionedTable, rows: DataFrame, measures: Measures) -> Change:
