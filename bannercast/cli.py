@@ -32,7 +32,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 _FOLDER = {"required": True, "metavar": "DIR"}
 
 # The option behind each parameter that a query may have.
-_SETTINGS = {
+SETTINGS = {
     "as_of": ("--as-of", {**_TIME, "help": "wall-clock time to report on (default: now)"}),
     "output_dir": ("--output", {**_FOLDER, "help": "folder for the tables that the job keeps"}),
     "moments": ("--moments", {**_TIME, "nargs": "+", "required": True, "help": "past runs"}),
@@ -71,7 +71,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--input", **_FOLDER, help="folder with <table>.parquet inputs")
         for setting in settings:
-            flag, details = _SETTINGS[setting]
+            flag, details = SETTINGS[setting]
             command.add_argument(flag, dest=setting, **details)
         command.set_defaults(run=run, as_of=datetime.now().replace(microsecond=0))
         return command
@@ -94,7 +94,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     command.add_argument("--every", type=int, metavar="SECONDS", help="keep running at this pace")
 
     for query in QUERIES:
-        settings = [name for name in inspect.signature(query).parameters if name in _SETTINGS]
+        settings = [name for name in inspect.signature(query).parameters if name in SETTINGS]
         command = add(query.__name__, partial(_query, query, settings), query.__doc__, settings)
         command.add_argument("--result", metavar="DIR", help="new folder for the rows, as Parquet")
     return parser.parse_args(arguments)
@@ -125,7 +125,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
             raise ValueError("--database needs BANNERCAST_DB_URL")
         run, store = database_run(database, files, run.as_of, run.rules), DatabaseStore(database)
     if options.resume:
-        resume_refresh(run, store, Journal(spark, f"{folder}/journal", run.as_of))
+        resume_refresh(run, store, Journal(spark, folder, run.as_of))
     else:
         refresh(run, store)
 

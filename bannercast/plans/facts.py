@@ -59,8 +59,8 @@ def samples_with(dimension: str) -> Column:
 def with_broadcast(rows: DataFrame, broadcasts: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to their broadcast.
 
-    The id leads the join key, since a sort that starts with the platform is much slower. Adaptive
-    execution splits the partition of a broadcast with very many rows.
+    The id leads the join key, since it sorts faster than the platform. Adaptive execution splits
+    the partition of a broadcast with very many rows.
     """
     return rows.join(broadcasts, ["stream_id", "platform"], how)
 

@@ -8,6 +8,9 @@ from bannercast.session import session_builder
 from tests.hostile_data import hostile_tables
 from tests.support import write_tables
 
+# The tests run many small plans, for which the optimizing compiler costs more than it saves.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,7 +18,8 @@ def spark():
         session_builder("bannercast-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         # A zone far from UTC and off the full hour exposes any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -55,3 +59,17 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Ordinary tables, tables full of ties, nulls and borderline rows, and tables without rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def shared(tmp_path_factory, monkeypatch):
+    """A shared folder for this test alone, so that it can tell which files it caused."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("bannercast.storage.scratch.shared_folder", lambda spark: str(folder))
+    return folder
+
+
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    """Keep the tests away from any database that the developer's shell points to."""
+    monkeypatch.delenv("BANNERCAST_DB_URL", raising=False)

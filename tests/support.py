@@ -1,15 +1,18 @@
 """Helpers to write input tables and to compare a result with a SQL statement."""
 
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bannercast.sources.schemas import SCHEMAS
 from bannercast.sources.sql import CATEGORIES, CHANNEL_SAMPLES
@@ -31,12 +34,39 @@ def at(text: str, seconds: float = 0) -> datetime:
     return datetime.fromisoformat(text) + timedelta(seconds=seconds)
 
 
+def _to_arrow(rows, schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """Tuples as a DataFrame that needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(_to_arrow(rows, columns), columns)
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """The data files below a folder, with their modification times."""
+    files = Path(folder).rglob("part-*")
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change settings that are at their defaults for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def write_rows(path: Path, table: str, rows) -> None:
     """Write tuples as one Parquet file with the table's declared schema."""
-    schema = to_arrow_schema(SCHEMAS[table])
     path.parent.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(_to_arrow(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, **tables) -> str:
@@ -96,3 +126,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         columns = list(zip(expected.columns, types, strict=True))
         assert result.dtypes == columns, f"{result.dtypes} is not {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of ``explain``; after an action, with the choices of adaptive execution."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
