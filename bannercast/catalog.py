@@ -70,6 +70,7 @@ QUERIES: tuple[Callable[..., DataFrame], ...] = (
     feed_health.sampling_outages,
     feed_health.airtime_audit,
     feed_health.follower_fetch_health,
+    feed_health.follower_refetch_list,
     delivery.delivered_impressions,
     delivery.impression_estimate_error,
     delivery.broadcast_ad_coverage,

@@ -92,8 +92,9 @@ class ViewerModel:
 def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) -> DataFrame:
     """``actual`` and ``predicted`` viewer hours of registered channels in each hour from ``start``.
 
-    The prediction lies halfway between the past mean of that hour of the week, which is specific
-    but noisy, and the past mean of that hour of the day. It uses only samples before ``start``.
+    The prediction lies halfway between the past median of that hour of the week, which is specific
+    but noisy, and that of the hour of the day. Medians keep a few giant broadcasts from raising it.
+    It uses only samples before ``start``.
     """
     sampled_at, hour, value = F.col("sampled_at"), F.col("hour"), F.col("value")
     first = start - WEEK * history_weeks
@@ -114,14 +115,14 @@ def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) ->
     series = combine(union_all([watched, calendar]), ["platform", "hour"], {"viewer": F.sum})
     has_begun = F.count("viewer").over(per("platform").orderBy(hour)) > 0
 
-    def past_mean(period: int) -> Column:
-        return F.avg("past").over(per("platform", hour % period))
+    def past_median(period: int) -> Column:
+        return F.median("past").over(per("platform", hour % period))
 
-    daily = F.zeroifnull(past_mean(DAY // HOUR))
+    daily = F.zeroifnull(past_median(DAY // HOUR))
     return (
         series.withColumn("value", F.zeroifnull("viewer") / SAMPLES_PER_HOUR)
         .withColumn("past", F.when(has_begun & (hour < past_hours), value))
-        .withColumn("predicted", (F.coalesce(past_mean(HOURS_PER_WEEK), daily) + daily) / 2)
+        .withColumn("predicted", (F.coalesce(past_median(HOURS_PER_WEEK), daily) + daily) / 2)
         .where(hour >= past_hours)
         .select(
             "platform",

@@ -20,7 +20,7 @@ _ANCHORS = 5
 _RELATED = 40
 # Evidence for an anchor is discounted as if this many more channels had shown nothing else.
 _SHRINKAGE = 2.0
-# Weight of a category's share of all airtime, against a total weight of 1 for the anchors.
+# Weight of a category's popularity, against a total weight of 1 for the anchors.
 _POPULARITY = 0.3
 
 
@@ -84,13 +84,14 @@ def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
 
 
 def _popular_categories(shown: DataFrame) -> DataFrame:
-    """Each category's share of its platform's airtime. The window spans the category table."""
-    platform = per("platform")
-    largest_first = platform.orderBy(F.desc("samples"), "game_id")
-    return combine(shown, CATEGORY, {"samples": F.sum}).select(
+    """How widely each category is shown. The window spans the category table, not the channels."""
+    platform, channels = per("platform"), F.col("count")
+    widest_first = platform.orderBy(channels.desc(), "game_id")
+    reach = shown.groupBy(*CATEGORY).count()
+    return reach.select(
         *CATEGORY,
-        (F.col("samples") / F.sum("samples").over(platform)).alias("popularity"),
-        F.row_number().over(largest_first).alias("popularity_rank"),
+        (channels / F.sum(channels).over(platform)).alias("popularity"),
+        F.row_number().over(widest_first).alias("popularity_rank"),
     )
 
 

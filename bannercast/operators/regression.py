@@ -15,12 +15,13 @@ def fit_poisson(
     count: str,
     features: Sequence[Column],
     tolerance: float = 1e-5,
-    max_steps: int = 30,
+    max_steps: int = 200,
 ) -> Column:
     """The maximum-likelihood mean of ``count``, whose logarithm is linear in the features.
 
     Each step is one aggregation of ``rows``. Unlike MLlib's solver, this one copes with constant
-    and collinear features, and with counts that are all zero.
+    and collinear features, and with counts that are all zero. Iteration stops when the weights or,
+    where no finite fit exists, the likelihood no longer change.
     """
     terms, observed, log_mean = [F.lit(1.0), *features], F.col(count), F.col("_log_mean")
     mean = F.exp(log_mean)
@@ -29,14 +30,15 @@ def fit_poisson(
         F.array(*(F.sum(mean * term * other) for other in terms), F.sum(term * weighted_response))
         for term in terms
     ]
-    fit, weights = F.log(observed + 0.5), np.full(len(terms), np.inf)
-    for _ in range(max_steps):
+    fit, weights = F.log(observed + 0.5), np.zeros(len(terms))
+    for number in range(max_steps):
         sums = np.array(rows.withColumn("_log_mean", fit).agg(*equations).first(), dtype=float)
-        if np.isnan(sums).any():
-            break
-        previous, weights = weights, np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-12)[0]
+        matrix, right_side = np.nan_to_num(sums[:, :-1]), np.nan_to_num(sums[:, -1])
+        # Solving for the change leaves the weights alone in directions that the data do not decide.
+        step = np.linalg.lstsq(matrix, right_side - matrix @ weights, rcond=1e-12)[0]
+        weights += step
         line = sum(term * float(weight) for term, weight in zip(terms, weights))
         fit = F.greatest(F.least(line, F.lit(_LOG_MEAN_LIMIT)), F.lit(-_LOG_MEAN_LIMIT))
-        if np.abs(weights - previous).max() < tolerance:
-            break
-    return F.exp(fit)
+        if number and (np.abs(step).max() < tolerance or step @ matrix @ step < tolerance**2):
+            return F.exp(fit)
+    raise RuntimeError(f"no convergence within {max_steps} steps")

@@ -1,18 +1,28 @@
 """Faults in the feeds that silently change profiles."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import in_seconds, slot_start
+from bannercast.functions.clock import WEEK, in_seconds, moment, slot_start
 from bannercast.functions.json_text import is_json
 from bannercast.functions.windows import per
+from bannercast.operators.combine import combine
 from bannercast.operators.sequences import summarize_gaps
 from bannercast.operators.skew import use_all_cores
 from bannercast.plans.channels import broadcast_spans, timed
-from bannercast.plans.engagement import read_counts
-from bannercast.rules import BROADCAST, CATEGORY, SAMPLE_SECONDS, SAMPLES_PER_HOUR
+from bannercast.plans.engagement import counts_at, last_requests, read_counts
+from bannercast.plans.queries import open_run
+from bannercast.plans.run import ProfileRun
+from bannercast.rules import (
+    BROADCAST,
+    CATEGORY,
+    CHANNEL,
+    DEFAULT_AS_OF,
+    SAMPLE_SECONDS,
+    SAMPLES_PER_HOUR,
+)
 from bannercast.sources.tables import Sources
 
 
@@ -110,6 +120,28 @@ def count_fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def list_refetches(run: ProfileRun, max_age: timedelta = WEEK) -> DataFrame:
+    """Channels with a profile whose follower count was never asked for, failed or is stale.
+
+    ``impression`` adds up the channel's profiles, so that a rate-limited fetcher can start with the
+    channels that matter most.
+    """
+    responses, fetched_at = run.sources.responses(), F.col("fetched_at")
+    counts = counts_at(last_requests(responses), responses)
+    reason = (
+        F.when(fetched_at.isNull(), "never_asked")
+        .when(F.isnull("followers"), "failed")
+        .when(fetched_at < moment(run.as_of - max_age), "stale")
+    )
+    latest = combine(counts, CHANNEL, {"fetched_at": F.max, "followers": F.max})
+    return (
+        combine(run.offers, CHANNEL, {"impression": F.sum})
+        .join(latest, list(CHANNEL), "left")
+        .select(*CHANNEL, reason.alias("reason"), fetched_at, "impression")
+        .where("reason IS NOT NULL")
+    )
+
+
 def unlisted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing categories, which cost creators airtime or their whole profile."""
     return find_unlisted_categories(Sources.parquet(spark, data_dir))
@@ -128,3 +160,10 @@ def airtime_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def follower_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How follower requests failed each day; a profile shows every failure as zero followers."""
     return count_fetch_outcomes(Sources.parquet(spark, data_dir).responses())
+
+
+def follower_refetch_list(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The channels whose followers should be requested again before profiles are published."""
+    return list_refetches(open_run(spark, data_dir, as_of))

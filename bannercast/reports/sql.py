@@ -10,6 +10,7 @@ from bannercast.plans.sql import (
     EXPOSURE_GATE,
     EXPOSURE_STEP,
     HOURS_STEP,
+    PROFILES_STEP,
     SAMPLE_FACTS,
     WITH_FACTS,
 )
@@ -73,6 +74,21 @@ FROM (SELECT platform, fetched_at::DATE AS fetch_date,
       FROM ({RESPONSES}) GROUP BY ALL)
 """
 
+FOLLOWER_REFETCH_LIST = f"""
+{WITH_FACTS}
+SELECT platform, streamer_id,
+       CASE WHEN fetched_at IS NULL THEN 'never_asked' WHEN followers IS NULL THEN 'failed'
+            WHEN fetched_at < TIMESTAMP '2024-01-25 12:00:00' THEN 'stale' END AS reason,
+       fetched_at, impression
+FROM (SELECT platform, streamer_id, sum(impression)::BIGINT AS impression
+      FROM ({PROFILES_STEP}) GROUP BY ALL)
+LEFT JOIN (FROM ({RESPONSES})
+           QUALIFY row_number() OVER (PARTITION BY platform, streamer_id
+                                      ORDER BY fetched_at DESC, followers NULLS LAST) = 1)
+    USING (platform, streamer_id)
+WHERE reason IS NOT NULL
+"""
+
 PROFILE_EXCLUSION_REASONS = f"""
 {WITH_FACTS}
 SELECT platform, creator_id, streamer_id,

@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +49,14 @@ class Change(NamedTuple):
     rows: DataFrame
     partitions: Collection[str] | None
 
+    @classmethod
+    def adding(cls, rows: DataFrame) -> Self:
+        return cls(rows, ())
+
+    @classmethod
+    def replacing_all(cls, rows: DataFrame) -> Self:
+        return cls(rows, None)
+
 
 class VersionedTable:
     """A table for one writer at a time and any number of readers.
@@ -129,9 +137,6 @@ class VersionedTable:
         self._versions.create(_manifest_name(after.number), json.dumps(asdict(after)))
         self._seen = after
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.replace(rows, partitions=(), **notes)
-
     def stage(self, rows: DataFrame) -> Mapping[str, str]:
         """Write the files of a change without making it visible; gives each partition's folder."""
         change = f"data/{uuid4().hex}"

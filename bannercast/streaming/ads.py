@@ -50,7 +50,7 @@ class AdTargets(LiveJob):
         return [
             (self.exact, lambda batch: Change(batch, self._expired(self.exact.partitions()))),
             (self.daily, self._count_days),
-            (self.table, lambda _: Change(self._targets(), None)),
+            (self.table, lambda _: Change.replacing_all(self._targets())),
         ]
 
     def _expired(self, days: Sequence[str]) -> set[str]:

@@ -12,11 +12,11 @@ from bannercast.plans.engagement import read_counts
 from bannercast.rules import CHANNEL, TICK_SECONDS
 from bannercast.sources.tables import Sources
 from bannercast.storage.table import Change
-from bannercast.streaming.job import AggregateJob, LiveJob, Step, days_near
+from bannercast.streaming.job import LiveJob, Step, days_near
 from bannercast.streaming.replay import replay_logs
 
 
-class DailyClicks(AggregateJob):
+class DailyClicks(LiveJob):
     """Clicks per creator and day. A late click goes to its own day."""
 
     feeds = ("click_tracking",)
@@ -43,6 +43,9 @@ class DailyClicks(AggregateJob):
         measures = {"clicks": F.sum, "first_at": F.min, "last_at": F.max}
         return combine(events, ["creator_id", "click_date"], measures)
 
+    def steps(self) -> Sequence[Step]:
+        return [(self.table, lambda batch: self.table.merged_with(batch, self.reduce))]
+
 
 class LatestFollowers(LiveJob):
     """Each channel's last good follower count, which a failed request does not reset.
@@ -124,7 +127,7 @@ class UnbackedClicks(LiveJob):
 
     def steps(self) -> Sequence[Step]:
         return [
-            (self.banners, lambda batch: Change(batch.where("clicked_at IS NULL"), ())),
+            (self.banners, lambda batch: Change.adding(batch.where("clicked_at IS NULL"))),
             (self.table, self._recheck_clicks),
         ]
 

@@ -87,13 +87,6 @@ class LiveJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
 
-class AggregateJob(LiveJob):
-    """A job whose events have the columns of its table, so that ``reduce`` also does the upsert."""
-
-    def steps(self) -> Sequence[Step]:
-        return [(self.table, lambda batch: self.table.merged_with(batch, self.reduce))]
-
-
 def days_near(rows: DataFrame, time: str, reach: timedelta) -> set[str]:
     """Partition names of the days that come within ``reach``, half a day at most, of any row."""
     ends = F.array(F.to_date(F.col(time) - reach), F.to_date(F.col(time) + reach))

@@ -100,7 +100,7 @@ class LiveProfiles(LiveJob):
             (self.tallies, self._add_tallies),
             (self.activity, self._add_activity),
             (self.followers, self._add_responses),
-            (self.table, lambda _: Change(self._profiles(), None)),
+            (self.table, lambda _: Change.replacing_all(self._profiles())),
         ]
 
     def _add_tallies(self, batch: DataFrame) -> Change:
@@ -120,7 +120,7 @@ class LiveProfiles(LiveJob):
 
     def _add_responses(self, batch: DataFrame) -> Change:
         responses = union_all([self.followers.read(), batch.where("feed = 'responses'")])
-        return Change(latest_followers(responses), None)
+        return Change.replacing_all(latest_followers(responses))
 
     def _profiles(self) -> DataFrame:
         activity, labels = self.activity.read(), self.static.category_labels()

@@ -30,7 +30,6 @@ class SampleIngest(LiveJob):
     """
 
     feeds = SAMPLE_TABLES
-    identity = ("sampled_at", *BROADCAST, "viewer", "game_id")
 
     def __init__(self, spark: SparkSession, static: Sources, folder: str):
         super().__init__(spark, static, folder)
@@ -47,20 +46,23 @@ class SampleIngest(LiveJob):
         return streams.samples()
 
     def reduce(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(*self.identity).agg(F.count("*").alias("copies"))
+        return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
 
     def steps(self) -> Sequence[Step]:
         unplaced = "stream_id IS NULL OR sampled_at IS NULL"
         return [
-            (self.quarantine, lambda batch: Change(batch.where(unplaced), ())),
-            (self.table, lambda batch: Change(self._new_samples(timed(batch)), ())),
+            (self.quarantine, lambda batch: Change.adding(batch.where(unplaced))),
+            (self.table, lambda batch: Change.adding(self._new_samples(timed(batch)))),
         ]
 
     def _new_samples(self, batch: DataFrame) -> DataFrame:
-        stored = self.table.read(self.table.partitions_of(batch))
-        is_repeat = [batch[name].eqNullSafe(stored[name]) for name in self.identity]
+        """Finding the repeats first lets a small batch probe the table without shuffling it."""
+        # Within a struct, nulls equal each other.
+        keys, reading = ["sampled_at", *BROADCAST, "reading"], F.struct("viewer", "game_id")
+        stored = self.table.read(self.table.partitions_of(batch)).withColumn("reading", reading)
+        arrived = batch.withColumn("reading", reading)
         return (
-            batch.join(stored, is_repeat, "left_anti")
+            arrived.join(stored.join(arrived, keys, "left_semi"), keys, "left_anti")
             .transform(with_broadcast, self.static.broadcasts(), "left")
             .join(self.static.category_labels(), list(CATEGORY), "left")
         )
@@ -205,7 +207,7 @@ class SurgeAlerts(LiveJob):
         return viewer_readings(events)
 
     def steps(self) -> Sequence[Step]:
-        return [(self.readings, lambda batch: Change(batch, ())), (self.table, self._realert)]
+        return [(self.readings, Change.adding), (self.table, self._realert)]
 
     def _realert(self, batch: DataFrame) -> Change:
         block_key = ["block", *BROADCAST]

@@ -11,7 +11,7 @@ from tests.hostile_data import hostile_tables
 from tests.support import LISTED_SAMPLES, assert_same_rows, at, fetch, fetch_frame, write_tables
 
 
-@pytest.fixture(params=["large", "hostile", "empty"])
+@pytest.fixture(params=["large", "medium", "hostile", "empty"])
 def data_dir(request):
     """Accuracy is only asserted where there are enough cases; the shape of a result always is."""
     return request.getfixturevalue(f"{request.param}_dir")
@@ -48,6 +48,7 @@ def test_hourly_forecast_beats_repeating_last_week(spark, data_dir):
         WHERE viewer >= 0 GROUP BY ALL""",
     )
     values = {row[:2]: row[2] for row in hourly}
+    channels = dict(fetch(data_dir, f"SELECT platform, count(*) FROM ({ACCOUNTS}) GROUP BY ALL"))
     forecast = sorted(hourly_audience_forecast(spark, data_dir).collect())
     hours = [at("2024-01-25", 3600 * hour) for hour in range(-168, 168)]
     for platform in ("twitch", "afreeca"):
@@ -56,7 +57,7 @@ def test_hourly_forecast_beats_repeating_last_week(spark, data_dir):
         assert [row.hour_start for row in rows] == hours[168:]
         assert [row.actual for row in rows] == pytest.approx(actual)
         assert all(0 <= row.predicted < np.inf for row in rows)
-        if before.all():
+        if channels.get(platform, 0) >= 100:
             error = np.abs([row.predicted for row in rows] - actual).sum()
             assert error < 0.9 * np.abs(before - actual).sum()
 

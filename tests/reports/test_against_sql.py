@@ -37,6 +37,7 @@ REPORTS = [
     eligibility.repeated_rows_impact,
     feed_health.airtime_audit,
     feed_health.follower_fetch_health,
+    feed_health.follower_refetch_list,
     feed_health.sampling_outages,
     feed_health.unlisted_categories,
     growth.creator_cohort_retention,

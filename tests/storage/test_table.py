@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine
 from bannercast.storage.files import Folder
-from bannercast.storage.table import VersionedTable
+from bannercast.storage.table import Change, VersionedTable
 from tests.support import frame
 
 SCHEMA = "key int, amount bigint"
@@ -52,7 +52,7 @@ def test_failed_and_uncommitted_writes_never_show(spark, table):
 def test_appends_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr("bannercast.storage.table._MAX_FOLDERS", 2)
     for amount in range(3):
-        table.append(frame(spark, [(11, amount)], SCHEMA))
+        table.replace(*Change.adding(frame(spark, [(11, amount)], SCHEMA)))
         assert len(table.current().folders["1"]) <= 2
     assert sorted(table.read(["1"]).collect()) == [(11, 0), (11, 1), (11, 2), (11, 5)]
 
