@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most parts into which the rows of one key are salted.
-_SALTS = 4096
+# The most parts into which ``with_group_values`` splits a group.
+_GROUP_SALTS = 4096
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -31,16 +31,34 @@ def skew_join(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], salts: int = 32
+) -> DataFrame:
+    """A many-to-many join in which the result for one key is made by many tasks.
+
+    Adaptive execution goes by the size of the input, so it cannot see that a key multiplies. Here
+    distinct rows get different salts, and ``partners``, the far smaller side, is copied to all.
+    """
+    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The optimizer does not count the copies, and might broadcast them as if they were few.
+    return _salted(rows, salts).join(copies.hint("merge"), ["_salt", *keys]).drop("_salt")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates over all rows with the same keys, which must not be null.
 
     A window would bring a whole group into one task. Here distinct rows get different salts, and a
     group's values are copied to just the salts that its rows have.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    salted = _salted(rows, _GROUP_SALTS)
     values = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salt"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     copies = values.withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)
+
+
+def _salted(rows: DataFrame, salts: int) -> DataFrame:
+    """The salt follows from a row's values, so a task that is run again sends it the same way."""
+    return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))

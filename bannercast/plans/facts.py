@@ -65,9 +65,9 @@ def with_broadcast(rows: DataFrame, broadcasts: DataFrame, how: str = "inner") -
     return rows.join(broadcasts, ["stream_id", "platform"], how)
 
 
-def of_targets(rows: DataFrame, targets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def of_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows on a target's channel, once each however many creators share the channel."""
-    return rows.join(targets, [*by, *CHANNEL], "left_semi")
+    return rows.join(targets, list(CHANNEL), "left_semi")
 
 
 def in_accepted_categories(rows: DataFrame, sources: Sources) -> DataFrame:

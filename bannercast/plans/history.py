@@ -84,13 +84,13 @@ class PastRuns:
         ends = [moment(time) for time in self.moments]
         first_seen = F.coalesce(*(F.when(sampled_at <= end, end) for end in ends))
         samples = categorized_samples(self.sources.samples()).where(sampled_at <= ends[-1])
-        broadcasts = self._in_lookbacks(self.sources.broadcasts(), "started_at")
+        broadcasts = self._in_any_lookback(self.sources.broadcasts(), "started_at")
         return (
             tally(samples, [*TALLY_KEY, first_seen.alias("first_seen")])
+            .transform(with_broadcast, of_targets(broadcasts, self.targets))
             .transform(in_accepted_categories, self.sources)
-            .transform(with_broadcast, of_targets(broadcasts, self.targets, RUN))
+            .transform(self._in_lookbacks, "started_at")
             .where("first_seen <= as_of")
-            .drop("first_seen", "started_at")
         )
 
     def _seen(self, rows: DataFrame, time: str) -> DataFrame:
@@ -103,5 +103,9 @@ class PastRuns:
 
     def _in_lookbacks(self, rows: DataFrame, time: str) -> DataFrame:
         """Like ``_seen``, but only for the runs whose cutoff precedes the row."""
-        in_any = rows.where(F.col(time) > moment(self.moments[0] - self.rules.longest_lookback))
-        return self._seen(in_any, time).where(F.col(time) > self.rules.cutoff(F.col("as_of")))
+        seen = self._seen(self._in_any_lookback(rows, time), time)
+        return seen.where(F.col(time) > self.rules.cutoff(F.col("as_of")))
+
+    def _in_any_lookback(self, rows: DataFrame, time: str) -> DataFrame:
+        """A rough filter that, unlike the exact one, reaches the scan."""
+        return rows.where(F.col(time) > moment(self.moments[0] - self.rules.longest_lookback))

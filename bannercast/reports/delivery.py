@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import in_seconds, slot_start
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.intervals import merge_intervals
+from bannercast.operators.skew import salted_join
 from bannercast.operators.time_joins import as_of_join, count_within
 from bannercast.plans.channels import broadcast_spans, measured, registered
 from bannercast.plans.facts import with_broadcast
@@ -84,10 +85,8 @@ def recent_spans(run: ProfileRun) -> DataFrame:
 def cover_broadcasts(run: ProfileRun) -> DataFrame:
     """The ticks and clicks within each creator's recent broadcasts, and the share with a banner."""
     sources, rules = run.sources, run.rules
-    spans = (
-        recent_spans(run)
-        .join(sources.accounts(), list(CHANNEL))
-        .select(*BROADCAST, "creator_id", "first_at", "last_at", "samples")
+    spans = salted_join(recent_spans(run), sources.accounts(), CHANNEL).select(
+        *BROADCAST, "creator_id", "first_at", "last_at", "samples"
     )
     events = {"ticks": (sources.ticks(), "logged_at"), "clicks": (sources.clicks(), "clicked_at")}
     covered_samples = F.col("ticks") * (rules.samples_per_hour / rules.ticks_per_hour)
@@ -105,9 +104,8 @@ def map_unsold_inventory(run: ProfileRun) -> DataFrame:
         .agg(F.max("viewer").alias("audience"))
         .join(registered(sources.broadcasts(), sources), list(BROADCAST))
     )
-    live = combine(per_broadcast, [*CHANNEL, "slot"], {"audience": F.sum}).join(
-        sources.accounts(), list(CHANNEL)
-    )
+    per_channel = combine(per_broadcast, [*CHANNEL, "slot"], {"audience": F.sum})
+    live = salted_join(per_channel, sources.accounts(), CHANNEL)
     banners = run.recent(sources.ticks(), "logged_at").select(
         "creator_id", slot_start("logged_at", width).alias("slot"), F.lit(True).alias("filled")
     )

@@ -11,20 +11,8 @@ from pyspark.sql import functions as F
 from bannercast.functions.labels import category_label
 from bannercast.operators.combine import union_all
 from bannercast.rules import CATEGORY, TICK_TYPE
+from bannercast.sources.parquet import read_parquet_table
 from bannercast.sources.platforms import PLATFORMS, Layout, Platform
-from bannercast.sources.schemas import SCHEMAS, check_schema
-
-
-def read_parquet_table(
-    spark: SparkSession, data_dir: str, table: str, exact: bool = False
-) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
-
-    The stored schema is checked first, because Spark would fill a missing column with nulls.
-    """
-    path = f"{data_dir}/{table}.parquet"
-    check_schema(table, spark.read.parquet(path), exact)
-    return spark.read.schema(SCHEMAS[table]).parquet(path).selectExpr(*SCHEMAS[table].names)
 
 
 class Sources:

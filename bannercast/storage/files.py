@@ -3,13 +3,20 @@
 from contextlib import closing
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class in the session's JVM. Asking for the full name saves a round trip per package."""
+    return getattr(spark._jvm, name)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path, under the session's configuration."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, _PATH)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -18,7 +25,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._system, self._root = locate(spark, path)
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = java_class(spark, _PATH)
 
     def names(self) -> list[str]:
         """Sorted names of the entries, without the hidden ones that Spark skips too."""

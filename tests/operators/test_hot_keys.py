@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
-from bannercast.operators.skew import skew_join, use_all_cores, with_group_values
+from bannercast.operators.skew import salted_join, skew_join, use_all_cores, with_group_values
 from tests.support import frame, physical_plan, settings
 
 ROWS = 30_000
@@ -44,6 +44,13 @@ def test_skew_join_splits_next_to_an_aggregate(rows):
     assert [row["count"] for row in result] == [SIZES[key] for key in KEYS]
 
 
+def test_salted_join_spreads_a_key_that_multiplies(spark, rows):
+    partners = frame(spark, [(0, "a"), (0, "b"), (None, "c")], "key long, partner string")
+    result = collect_spread(salted_join(rows, partners, ["key"], salts=200))
+    expected = [(number, partner) for number in range(0, ROWS, 3) for partner in "ab"]
+    assert sorted((row.id, row.partner) for row in result) == expected
+
+
 def test_group_values_are_salted(rows):
     result = collect_spread(with_group_values(rows, ["key"], size=F.count("*")))
     assert [row.size for row in result] == [SIZES[key] for key in KEYS]

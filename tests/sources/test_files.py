@@ -7,11 +7,16 @@ from bannercast.sources.platforms import TWITCH
 from bannercast.sources.schemas import SchemaError
 from bannercast.sources.snapshots import AD_HOURS, FACTS
 from bannercast.sources.tables import Sources
-from tests.support import at, frame
+from tests.support import at, frame, write_tables
 
 CLICK = ("007", at("2024-01-10 20:00"))
 
 
+def test_a_folder_name_may_need_escaping(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "로그 100%20+", click_tracking=[CLICK])
+    assert Sources.parquet(spark, data_dir).clicks().collect() == [CLICK]
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="click_tracking"):
         Sources.parquet(spark, str(tmp_path)).clicks()
