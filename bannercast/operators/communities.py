@@ -1,4 +1,4 @@
-"""Community detection by modularity, for several weighted graphs at once.
+"""Community detection by modularity, for a few weighted graphs at once.
 
 Two kinds of step alternate. In one, communities join their most attractive neighbour; in the other,
 single nodes change their community. Each makes all its moves at the same time, and is kept for a
@@ -20,19 +20,21 @@ _MOVING_PERCENT = 70
 
 @dataclass
 class _Partition:
-    """``ties`` holds the ``weight`` from each ``node`` of a ``community`` to each ``other`` one."""
+    """An assignment of nodes to communities. Weights are shares of their graph's total.
 
+    Attributes:
+        members: The ``community`` of each ``node``.
+        ties: The ``weight`` from each node to each community, ``other``, including its own.
+        modularity: The quality of the assignment, by graph.
+    """
+
+    members: DataFrame
     ties: DataFrame
     modularity: dict[str, float]
 
-    def members(self) -> DataFrame:
-        return self.ties.select("graph", "node", "community").distinct()
-
-    def volumes(self) -> DataFrame:
-        return self.ties.groupBy("graph", "community").agg(F.sum("weight").alias("volume"))
-
     def with_volumes(self, ties: DataFrame) -> DataFrame:
-        volumes = self.volumes()
+        """Add the weight of all edges of both communities: ``volume`` and ``other_volume``."""
+        volumes = self.ties.groupBy("graph", "community").agg(F.sum("weight").alias("volume"))
         others = volumes.toDF("graph", "other", "other_volume")
         return ties.join(volumes, ["graph", "community"]).join(others, ["graph", "other"])
 
@@ -46,41 +48,42 @@ def detect_communities(edges: DataFrame, min_gain: float = 0.004) -> DataFrame:
     totals = edges.groupBy("graph").agg(F.sum("weight").alias("total"))
     shares = edges.join(totals, "graph").withColumn("weight", F.col("weight") / F.col("total"))
     links = materialize(shares.drop("total"))
-    best = _score(links.selectExpr("graph", "node", "node community", "neighbour other", "weight"))
+    best = _partition(links, links.selectExpr("graph", "node", "node AS community").distinct())
     for sweep in count():
         before = best.modularity
         best = _keep_better(best, _partition(links, _merge_communities(best)))
         best = _keep_better(best, _partition(links, _move_nodes(best, sweep)))
         if all(best.modularity[graph] - before[graph] < min_gain for graph in before):
-            return best.members()
+            return best.members
 
 
 def _partition(links: DataFrame, members: DataFrame) -> _Partition:
+    """Store an assignment and measure it."""
     members = materialize(members)
-    ties = (
+    ties = materialize(
         links.join(members, ["graph", "node"])
         .join(members.toDF("graph", "neighbour", "other"), ["graph", "neighbour"])
         .groupBy("graph", "node", "community", "other")
         .agg(F.sum("weight").alias("weight"))
     )
-    return _score(materialize(ties))
-
-
-def _score(ties: DataFrame) -> _Partition:
     share = F.expr("sum(if(other = community, weight, 0)) - pow(sum(weight), 2) AS share")
     modularity = ties.groupBy("graph", "community").agg(share).groupBy("graph").sum("share")
-    return _Partition(ties, dict(modularity.collect()))
+    return _Partition(members, ties, dict(modularity.collect()))
 
 
 def _keep_better(old: _Partition, new: _Partition) -> _Partition:
+    """For each graph, the assignment with the higher modularity."""
     better = {
         graph: value for graph, value in new.modularity.items() if value >= old.modularity[graph]
     }
     if len(better) == len(new.modularity):
         return new
     improved = F.col("graph").isin(list(better))
-    ties = new.ties.where(improved).unionByName(old.ties.where(~improved))
-    return _Partition(ties, old.modularity | better)
+    return _Partition(
+        new.members.where(improved).unionByName(old.members.where(~improved)),
+        new.ties.where(improved).unionByName(old.ties.where(~improved)),
+        old.modularity | better,
+    )
 
 
 def _most(gain: Column, *fields: str) -> Column:
@@ -118,10 +121,8 @@ def _merge_communities(partition: _Partition) -> DataFrame:
         .withColumn("ahead", F.sum("volume").over(queue) - F.col("volume"))
         .where("gain > volume * ahead")
     )
-    return (
-        partition.members()
-        .join(admitted, ["graph", "community"], "left")
-        .selectExpr("graph", "node", "coalesce(other, community) AS community")
+    return partition.members.join(admitted, ["graph", "community"], "left").selectExpr(
+        "graph", "node", "coalesce(other, community) AS community"
     )
 
 

@@ -1,6 +1,8 @@
-"""PageRank of several graphs at once, to a guaranteed relative error."""
+"""PageRank of a few graphs at once, to a guaranteed relative error."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bannercast.storage.scratch import materialize
@@ -9,7 +11,11 @@ _STEPS_PER_CHECK = 8
 
 
 def pagerank(
-    edges: DataFrame, graph: str, damping: float = 0.85, tolerance: float = 0.001
+    edges: DataFrame,
+    graph: str,
+    damping: float = 0.85,
+    tolerance: float = 0.001,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """``graph, node, score`` from edges ``graph, source, target, probability``.
 
@@ -24,32 +30,42 @@ def pagerank(
     flows = edges.select(graph, "source", "target", F.col("probability") * damping, F.lit(False))
     links = materialize(loops.union(flows))
 
-    def step(scores: DataFrame) -> DataFrame:
-        # Scores come partitioned by node and all steps share one shuffle of the links, so with
-        # this kind of join a step costs a single stage.
-        return (
-            scores.hint("shuffle_hash")
-            .join(links, [graph, "node"])
-            .groupBy(graph, F.col("target").alias("node"))
-            .agg(
-                F.expr("1 + sum(flow * score) AS score"),
-                F.expr("max(if(is_loop, score, NULL)) AS previous"),
-            )
-        )
-
+    previous, inflow = F.col("previous"), F.col("score") - 1
+    jump = previous - inflow
+    checks = [
+        (F.max(jump) <= F.min(jump) * (1 + tolerance)).alias("converged"),
+        F.avg(jump).alias("mean_jump"),
+        F.sum(previous).alias("total"),
+    ]
     scores = links.where("is_loop").select(graph, "node", F.lit(1 / (1 - damping)).alias("score"))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores)
-        jump = F.expr("previous - (score - 1)")
-        balance = scores.groupBy(graph).agg(
-            (F.max(jump) <= F.min(jump) * (1 + tolerance)).alias("converged"),
-            F.avg(jump).alias("mean_jump"),
-            F.sum("previous").alias("total"),
-        )
-        balanced = scores.join(balance, graph)
-        if balance.where("NOT converged").isEmpty():
-            return balanced.selectExpr(graph, "node", "previous / total AS score")
+    for _ in range(0, max_steps, _STEPS_PER_CHECK):
+        scores = materialize(_walk(scores, links, graph))
+        graphs = scores.groupBy(graph).agg(*checks).collect()
+        if all(row.converged for row in graphs):
+            share = previous / _of_graph(graphs, graph, "total")
+            return scores.select(graph, "node", share.alias("score"))
         # The overall scale is the part that converges most slowly, so it is corrected directly.
-        scores = balanced.selectExpr(graph, "node", "1 + (score - 1) / mean_jump AS score")
+        scores = scores.withColumn("score", 1 + inflow / _of_graph(graphs, graph, "mean_jump"))
+    raise RuntimeError(f"no convergence within {max_steps} steps")
+
+
+def _walk(scores: DataFrame, links: DataFrame, graph: str) -> DataFrame:
+    """Each node's ``score`` after some steps, and its ``previous`` one.
+
+    Scores come partitioned by node and all steps share one shuffle of the links, so with this kind
+    of join a step costs a single stage.
+    """
+    sums = [
+        F.expr("1 + sum(flow * score) AS score"),
+        F.expr("max(if(is_loop, score, NULL)) AS previous"),
+    ]
+    for _ in range(_STEPS_PER_CHECK):
+        moved = scores.hint("shuffle_hash").join(links, [graph, "node"])
+        scores = moved.groupBy(graph, F.col("target").alias("node")).agg(*sums)
+    return scores
+
+
+def _of_graph(graphs: Sequence[Row], graph: str, figure: str) -> Column:
+    """A collected figure of each row's graph."""
+    values = (F.when(F.col(graph) == row[graph], row[figure]) for row in graphs)
+    return F.coalesce(*values, F.lit(None))

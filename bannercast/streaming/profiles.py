@@ -22,12 +22,18 @@ from bannercast.plans.facts import (
     tally,
     with_broadcast,
 )
-from bannercast.plans.profiles import PROFILE_SCHEMA, assemble_offers, summarize_channels
+from bannercast.plans.profiles import (
+    PROFILE_COLUMNS,
+    PROFILE_SCHEMA,
+    assemble_offers,
+    summarize_channels,
+)
 from bannercast.plans.targets import select_targets
-from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
 from bannercast.storage.files import Folder
+from bannercast.storage.scratch import materialize
 from bannercast.storage.table import Change, VersionedTable
 from bannercast.streaming.job import LiveJob, Step
 from bannercast.streaming.replay import replay_logs
@@ -36,7 +42,7 @@ _ACTIVITY: Measures = {"ticks": F.sum, "clicks": F.sum}
 
 
 class LiveProfiles(LiveJob):
-    """Folds every batch into three stored summaries, and assembles the profiles from those.
+    """Folds every batch into three stored summaries, and renews the profiles that it affects.
 
     Samples are tallied for all channels, since a creator may reach enough ticks only later. The
     cutoff is fixed by ``as_of``, so a folder can only be resumed with the one that it began with.
@@ -74,7 +80,9 @@ class LiveProfiles(LiveJob):
             "followers",
             "platform string, streamer_id string, followers bigint, fetched_at timestamp_ntz",
         )
-        self.table = self.open_table("profiles", f"platform string, {PROFILE_SCHEMA}")
+        self.table = self.open_table(
+            "profiles", f"platform string, streamer_id string, {PROFILE_SCHEMA}"
+        )
 
     def events(self, streams: Sources) -> DataFrame:
         """All feeds as one stream, so that a batch is one consistent step for all summaries."""
@@ -100,17 +108,23 @@ class LiveProfiles(LiveJob):
             (self.tallies, self._add_tallies),
             (self.activity, self._add_activity),
             (self.followers, self._add_responses),
-            (self.table, lambda _: Change.replacing_all(self._profiles())),
+            (self.table, self._renew_profiles),
         ]
 
-    def _add_tallies(self, batch: DataFrame) -> Change:
-        """A tally is stored under the day on which its broadcast started."""
+    def read(self) -> DataFrame:
+        return self.table.read().select("platform", *PROFILE_COLUMNS)
+
+    def _tallies_in(self, batch: DataFrame) -> DataFrame:
+        """The batch's tallies of recent broadcasts, with the ``day`` on which those started."""
         broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
-        tallies = with_broadcast(
+        return with_broadcast(
             batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES),
             broadcasts.withColumn("day", F.to_date("started_at")),
         )
-        return _add(self.tallies, in_accepted_categories(tallies, self.static), TALLY_MEASURES)
+
+    def _add_tallies(self, batch: DataFrame) -> Change:
+        tallies = in_accepted_categories(self._tallies_in(batch), self.static)
+        return _add(self.tallies, tallies, TALLY_MEASURES)
 
     def _add_activity(self, batch: DataFrame) -> Change:
         feed = F.col("feed")
@@ -122,10 +136,22 @@ class LiveProfiles(LiveJob):
         responses = union_all([self.followers.read(), batch.where("feed = 'responses'")])
         return Change.replacing_all(latest_followers(responses))
 
-    def _profiles(self) -> DataFrame:
-        activity, labels = self.activity.read(), self.static.category_labels()
+    def _renew_profiles(self, batch: DataFrame) -> Change:
+        """Assemble again the profiles on every channel of which the batch has any news."""
+        news = [
+            self._tallies_in(batch),
+            batch.where("feed = 'responses'"),
+            self.static.accounts().join(batch, "creator_id", "left_semi"),
+        ]
+        affected = materialize(union_all(rows.select(*CHANNEL) for rows in news).distinct())
+        kept = self.table.read().join(affected, list(CHANNEL), "left_anti")
+        renewed = self._profiles(self.tallies.holding(affected, CHANNEL))
+        return Change.replacing_all(union_all([kept, renewed]))
+
+    def _profiles(self, tallies: DataFrame) -> DataFrame:
+        activity = self.activity.read()
         tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
-        channels = summarize_channels(self.tallies.read(), labels, self.rules)
+        channels = summarize_channels(tallies, self.static.category_labels(), self.rules)
         return assemble_offers(
             select_targets(tick_counts, self.static.accounts(), self.rules),
             with_followers(channels, self.followers.read()),

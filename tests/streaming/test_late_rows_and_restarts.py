@@ -132,11 +132,14 @@ def test_ingest_drops_late_repeats_and_sets_unplaced_samples_aside(deliver):
 
 
 def test_a_profile_appears_with_its_ticks_and_goes_with_its_exposure(deliver):
-    early = creator_tables(one=Creator(ticks=0))
-    assert rows(deliver(LiveProfiles, DEFAULT_AS_OF, **early), "creator_id") == []
-    job = deliver(LiveProfiles, DEFAULT_AS_OF, campaign_log=ticks(*range(7)))
-    assert rows(job, "creator_id", "viewer", "rip") == [("one", 100, 1.0)]
-    job = deliver(LiveProfiles, DEFAULT_AS_OF, twitch_stream_detail=[sample(0, 100)] * 100)
-    assert rows(job, "creator_id") == []
+    def profiles_after(**feeds):
+        return rows(deliver(LiveProfiles, DEFAULT_AS_OF, **feeds), "creator_id", "followers")
+
+    assert profiles_after(**creator_tables(one=Creator(ticks=0), two=Creator())) == [("two", 0)]
+    assert profiles_after(campaign_log=ticks(*range(7))) == [("one", 0), ("two", 0)]
+    assert profiles_after(
+        twitch_stream_detail=[sample(0, 100)] * 100,
+        follower_response=[("twitch", "two", time(0), '{"total": 5}')],
+    ) == [("two", 5)]
     with pytest.raises(ValueError, match="as of 2024-02-01"):
         deliver(LiveProfiles, at("2024-02-02"))
