@@ -63,6 +63,19 @@ def execute(spark: SparkSession, options: Namespace) -> int:
 
 
 def parse(arguments: Sequence[str] | None) -> Namespace:
+    """The options of a command, with one ``as_of`` for all that it does."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "refresh":
+        if options.resume and (options.as_of is None or options.mode == "replay"):
+            parser.error("--resume needs --as-of and production mode")
+        if options.snapshots and options.mode != "replay":
+            parser.error("--snapshots needs --mode replay")
+    options.as_of = options.as_of or datetime.now().replace(microsecond=0)
+    return options
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="bannercast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -73,7 +86,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
         for setting in settings:
             flag, details = SETTINGS[setting]
             command.add_argument(flag, dest=setting, **details)
-        command.set_defaults(run=run, as_of=datetime.now().replace(microsecond=0))
+        command.set_defaults(run=run, as_of=None)
         return command
 
     command = add("refresh", _refresh, _refresh.__doc__, ["as_of", "output_dir"])
@@ -97,7 +110,7 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
         settings = [name for name in inspect.signature(query).parameters if name in SETTINGS]
         command = add(query.__name__, partial(_query, query, settings), query.__doc__, settings)
         command.add_argument("--result", metavar="DIR", help="new folder for the rows, as Parquet")
-    return parser.parse_args(arguments)
+    return parser
 
 
 def _rules(text: str) -> Rules:
@@ -109,22 +122,18 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     platforms = [platform for platform in PLATFORMS if platform.name in options.platforms]
     files = Sources.parquet(spark, options.input).only(*platforms)
     run, folder = ProfileRun(files, options.as_of, options.rules), options.output_dir
-    if options.mode == "replay":
-        if options.snapshots:
-            replay_folder(spark, options.snapshots, run, folder)
-        else:
-            replay_lines(run, folder)
-        return
-    if options.snapshots:
-        raise ValueError("--snapshots needs --mode replay")
-
     store = FolderStore(spark, folder)
     if options.database:
         database = Database.from_environment(spark)
         if database is None:
             raise ValueError("--database needs BANNERCAST_DB_URL")
         run, store = database_run(database, files, run.as_of, run.rules), DatabaseStore(database)
-    if options.resume:
+
+    if options.snapshots:
+        replay_folder(spark, options.snapshots, run, folder)
+    elif options.mode == "replay":
+        replay_lines(run, folder)
+    elif options.resume:
         resume_refresh(run, store, Journal(spark, folder, run.as_of))
     else:
         refresh(run, store)

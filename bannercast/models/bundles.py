@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine, union_all
-from bannercast.plans.channels import repertoires
+from bannercast.plans.samples import repertoires
 from bannercast.rules import CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import materialize
@@ -67,4 +67,4 @@ def find_bundles(
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four categories shown by at least three channels and 0.5% of all."""
     sources = Sources.parquet(spark, data_dir)
-    return find_bundles(repertoires(sources, sources.broadcasts()))
+    return find_bundles(repertoires(sources.samples(), sources.broadcasts(), sources))

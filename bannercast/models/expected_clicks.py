@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.combine import union_all
 from bannercast.operators.regression import fit_poisson
-from bannercast.plans.channels import measured, sum_by_channel, timed
+from bannercast.plans.samples import measured, sum_by_channel, timed
 from bannercast.rules import CHANNEL
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import materialize

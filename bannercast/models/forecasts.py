@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import DAY, HOUR, WEEK, in_seconds, moment
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, union_all
-from bannercast.plans.channels import broadcast_means, measured, registered, timed
+from bannercast.plans.samples import broadcast_means, measured, registered, timed
 from bannercast.rules import BROADCAST, CHANNEL, SAMPLES_PER_HOUR
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import materialize, new_folder

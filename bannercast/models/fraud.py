@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine, union_all
-from bannercast.plans.channels import measured, sum_by_channel
 from bannercast.plans.engagement import last_good_followers
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
+from bannercast.plans.samples import measured, sum_by_channel
 from bannercast.reports.audience import find_spikes
 from bannercast.reports.clicks import find_bursts
 from bannercast.reports.delivery import ticks_with_audience

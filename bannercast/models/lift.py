@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.windows import per
 from bannercast.operators.linear import conjugate_gradient
-from bannercast.plans.channels import listed, measured, sum_by_channel
+from bannercast.plans.samples import listed, measured, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL, SAMPLES_PER_HOUR
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import materialize

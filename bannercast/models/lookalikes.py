@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import top_per_group
 from bannercast.operators.skew import skew_join
-from bannercast.plans.channels import repertoires
-from bannercast.plans.queries import open_run
+from bannercast.plans.run import open_run
+from bannercast.plans.samples import repertoires
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF
 from bannercast.storage.scratch import materialize
 
@@ -99,5 +99,4 @@ def approx_lookalike_channels(
 ) -> DataFrame:
     """For every channel, five with the most similar recent content, as campaign substitutes."""
     run = open_run(spark, data_dir, as_of)
-    recent = run.recent(run.sources.broadcasts(), "started_at")
-    return find_lookalikes(repertoires(run.sources, recent))
+    return find_lookalikes(repertoires(run.samples, run.broadcasts, run.sources))

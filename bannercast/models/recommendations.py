@@ -9,7 +9,7 @@ from bannercast.functions.clock import moment
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.ranking import top_per_group
-from bannercast.plans.channels import listed, sum_by_channel
+from bannercast.plans.samples import listed, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import materialize

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import HOURS_PER_DAYPART
-from bannercast.plans.channels import sum_by_channel, timed
-from bannercast.plans.queries import open_run
+from bannercast.plans.run import open_run
+from bannercast.plans.samples import sum_by_channel, timed
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR
 from bannercast.storage.scratch import materialize
 
@@ -85,5 +85,4 @@ def schedule_clusters(
 ) -> DataFrame:
     """Up to four learned broadcasting schedules, as an alternative to the fixed dayparts."""
     run = open_run(spark, data_dir, as_of)
-    recent = run.recent(run.sources.broadcasts(), "started_at")
-    return cluster_schedules(hourly_shares(run.sources.samples(), recent))
+    return cluster_schedules(hourly_shares(run.samples, run.broadcasts))

@@ -1,15 +1,16 @@
 """Joins on nearness in time, done by sorting both sides together instead of pairing their rows."""
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, slot_start
+from bannercast.functions.clock import HOUR, moment, slot_start
 from bannercast.functions.windows import per, up_to_row
 from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import running_totals
+from bannercast.storage.scratch import materialize
 
 
 def spread_over_blocks(rows: DataFrame, time: str, block: timedelta, reach: timedelta) -> DataFrame:
@@ -78,6 +79,10 @@ def count_within(
     must be distinct. A count is the difference of a running count at the two ends, so the work is
     the same however many intervals overlap.
     """
+    intervals = materialize(intervals)
+    # Only events within the span of all intervals are read.
+    span = intervals.agg(F.min(first), F.max(last)).first()
+    earliest, latest = (moment(end or datetime.min) for end in span)
     before_events, event, after_events = -1, 0, 1
     ends = F.array(
         F.struct(F.col(first).alias("_time"), F.lit(before_events).alias("_sign")),
@@ -85,7 +90,8 @@ def count_within(
     )
     probes = intervals.select(*keys, F.struct("*").alias("_interval"), F.inline(ends))
     counted = [
-        rows.groupBy(*keys, F.col(time).alias("_time"))
+        rows.where(F.col(time).between(earliest, latest))
+        .groupBy(*keys, F.col(time).alias("_time"))
         .agg(F.count("*").alias(name))
         .withColumn("_sign", F.lit(event))
         for name, (rows, time) in events.items()

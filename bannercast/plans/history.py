@@ -83,10 +83,10 @@ class PastRuns:
         sampled_at = F.col("sampled_at")
         ends = [moment(time) for time in self.moments]
         first_seen = F.coalesce(*(F.when(sampled_at <= end, end) for end in ends))
-        samples = categorized_samples(self.sources.samples()).where(sampled_at <= ends[-1])
         broadcasts = self._in_any_lookback(self.sources.broadcasts(), "started_at")
+        samples = self.sources.samples_for(broadcasts).where(sampled_at <= ends[-1])
         return (
-            tally(samples, [*TALLY_KEY, first_seen.alias("first_seen")])
+            tally(categorized_samples(samples), [*TALLY_KEY, first_seen.alias("first_seen")])
             .transform(with_broadcast, of_targets(broadcasts, self.targets))
             .transform(in_accepted_categories, self.sources)
             .transform(self._in_lookbacks, "started_at")

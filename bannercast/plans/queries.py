@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bannercast.plans.audience import summarize_audience, summarize_broadcasts
 from bannercast.plans.content import chart_content, count_categories, rank_categories
 from bannercast.plans.engagement import with_followers
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import open_run
 from bannercast.plans.schedule import count_hours, describe_schedule, weigh_hours
 from bannercast.plans.targets import count_broadcast_hours, enough_ticks, measure_exposure
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, PROFILE_KEY
 from bannercast.sources.tables import Sources
 
 
-def open_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> ProfileRun:
-    """A run with the default rules over the tables of a folder."""
-    return ProfileRun(Sources.parquet(spark, data_dir), as_of)
-
-
 def platform_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel that a creator has registered."""
     return Sources.parquet(spark, data_dir).accounts()

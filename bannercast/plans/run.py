@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.plans.engagement import (
@@ -25,13 +25,13 @@ from bannercast.plans.facts import (
 )
 from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import DEFAULT_RULES, Rules
+from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
 
 
 @dataclass
 class ProfileRun:
-    """The stages of the profile plan as of one moment. Each is a lazy DataFrame.
+    """The stages of the profile plan as of one moment. Each is built when it is first needed.
 
     ``as_of`` only sets the cutoff: rows timed after it count too. ``plans.history`` rebuilds
     profiles as they stood in the past.
@@ -45,20 +45,26 @@ class ProfileRun:
         """The rows timed strictly after the cutoff."""
         return rows.where(F.col(time) > self.rules.cutoff(self.as_of))
 
-    def broadcasts_of(self, targets: DataFrame) -> DataFrame:
-        """The targets' recent broadcasts. The start decides, not the times of the samples."""
-        return of_targets(self.recent(self.sources.broadcasts(), "started_at"), targets)
-
     def facts_of(self, targets: DataFrame) -> DataFrame:
         """The samples that count towards the targets' profiles."""
-        samples = categorized_samples(self.sources.samples())
-        return name_facts(samples, self.broadcasts_of(targets), self.sources)
+        broadcasts = of_targets(self.broadcasts, targets)
+        return name_facts(categorized_samples(self.samples), broadcasts, self.sources)
 
     def counted(self, tallies: DataFrame) -> DataFrame:
         """The tallies that stand for facts, with their broadcast's channel and start."""
-        recent = with_broadcast(tallies, self.broadcasts_of(self.targets))
+        recent = with_broadcast(tallies, of_targets(self.broadcasts, self.targets))
         return in_accepted_categories(recent, self.sources)
 
+    @cached_property
+    def broadcasts(self) -> DataFrame:
+        """The recent broadcasts. The start decides, not the times of the samples."""
+        return self.recent(self.sources.broadcasts(), "started_at")
+
+    @cached_property
+    def samples(self) -> DataFrame:
+        """All samples of the recent broadcasts, and any others that the scan cannot skip."""
+        return self.sources.samples_for(self.broadcasts)
+
     @cached_property
     def tick_counts(self) -> DataFrame:
         return count_ticks(self.recent(self.sources.ticks(), "logged_at"))
@@ -73,8 +79,8 @@ class ProfileRun:
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
-        """The tallies of all samples, before broadcasts and categories are looked up."""
-        return tally(categorized_samples(self.sources.samples()))
+        """The tallies before their broadcasts and categories are looked up."""
+        return tally(categorized_samples(self.samples))
 
     @cached_property
     def tallies(self) -> DataFrame:
@@ -108,3 +114,8 @@ class ProfileRun:
         channels = with_followers(self.channels, self.followers)
         offers = assemble_offers(self.targets, channels, self.click_averages, self.rules)
         return offers.select("platform", *PROFILE_COLUMNS)
+
+
+def open_run(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> ProfileRun:
+    """A run with the default rules over the Parquet tables of a folder."""
+    return ProfileRun(Sources.parquet(spark, data_dir), as_of)

@@ -73,7 +73,7 @@ def sum_by_channel(
     return combine(with_channel, [*CHANNEL, *keys], dict.fromkeys(amounts, F.sum))
 
 
-def repertoires(sources: Sources, broadcasts: DataFrame) -> DataFrame:
+def repertoires(samples: DataFrame, broadcasts: DataFrame, sources: Sources) -> DataFrame:
     """``samples`` of each listed category that a channel showed for an hour in these broadcasts."""
-    counts = sum_by_channel(sources.samples(), broadcasts, ["game_id"])
+    counts = sum_by_channel(samples, broadcasts, ["game_id"])
     return listed(counts.where(F.col("samples") >= SAMPLES_PER_HOUR), sources)

@@ -11,11 +11,10 @@ from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.ranking import top_per_group, with_median
 from bannercast.operators.skew import skew_join
-from bannercast.plans.channels import broadcast_means, measured, timed, viewer_readings
 from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
-from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLE_SECONDS, SAMPLES_PER_HOUR
+from bannercast.plans.run import ProfileRun, open_run
+from bannercast.plans.samples import broadcast_means, measured, timed, viewer_readings
+from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR, SAMPLE_SECONDS
 from bannercast.sources.tables import Sources
 
 CUBE_DIMENSIONS = ("platform", "game_id", "daypart")
@@ -31,7 +30,7 @@ CUBE_GRAINS = {
 
 def cube_audience(run: ProfileRun) -> DataFrame:
     """The targets' measured audience at each of ``CUBE_GRAINS``; '*' marks a dimension added up."""
-    samples = measured(timed(categorized_samples(run.sources.samples())))
+    samples = measured(timed(categorized_samples(run.samples)))
     daypart = daypart_label(F.col("sample_hour")).alias("daypart")
     tallies = run.counted(tally(samples, [*BROADCAST, "game_id", daypart]))
     per_channel = combine(tallies, [*CUBE_DIMENSIONS, "streamer_id"], TALLY_MEASURES)
@@ -85,7 +84,7 @@ def compare_months(run: ProfileRun) -> DataFrame:
         for name, within in periods.items()
     )
     return (
-        broadcast_means(run.sources.samples(), broadcasts)
+        broadcast_means(run.sources.samples_for(broadcasts), broadcasts)
         .groupBy(*CHANNEL)
         .agg(*viewers, *hours)
         .withColumn("growth", F.try_divide("current_viewer", "previous_viewer"))

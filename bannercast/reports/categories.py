@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 from bannercast.functions.windows import per
 from bannercast.operators.ranking import top_per_group
 from bannercast.operators.sequences import collapse_runs, value_changes
-from bannercast.plans.channels import measured, sum_by_channel, timed
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
+from bannercast.plans.samples import measured, sum_by_channel, timed
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, DEFAULT_AS_OF
 from bannercast.sources.tables import Sources
 
 
 def rank_channels(run: ProfileRun, places: int = 10) -> DataFrame:
     """The most watched channels of each listed category in the lookback."""
-    sources = run.sources
-    broadcasts = run.recent(sources.broadcasts(), "started_at")
-    watched = sum_by_channel(
-        measured(sources.samples()), broadcasts, ["game_id"], watched=F.col("viewer")
-    )
+    sources, samples = run.sources, measured(run.samples)
+    watched = sum_by_channel(samples, run.broadcasts, ["game_id"], watched=F.col("viewer"))
     totals = watched.groupBy(*CATEGORY).agg(F.sum("watched").alias("total"))
     signed_up = sources.accounts().groupBy(*CHANNEL).agg(F.lit(True).alias("signed_up"))
     return (

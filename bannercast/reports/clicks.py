@@ -9,8 +9,7 @@ from bannercast.functions.clock import DAY, moment
 from bannercast.operators.intervals import sessionize
 from bannercast.operators.time_joins import as_of_join
 from bannercast.plans.engagement import average_daily_clicks
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
 from bannercast.reports.delivery import FRESHNESS, samples_on_air
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources

@@ -10,10 +10,9 @@ from bannercast.operators.combine import combine, union_all
 from bannercast.operators.intervals import merge_intervals
 from bannercast.operators.skew import salted_join
 from bannercast.operators.time_joins import as_of_join, count_within
-from bannercast.plans.channels import broadcast_spans, measured, registered
 from bannercast.plans.facts import with_broadcast
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
+from bannercast.plans.samples import broadcast_spans, measured, registered
 from bannercast.rules import (
     BROADCAST,
     CHANNEL,
@@ -78,8 +77,7 @@ def compare_with_estimates(run: ProfileRun) -> DataFrame:
 
 def recent_spans(run: ProfileRun) -> DataFrame:
     """First and last sample time of every broadcast started in the lookback, with its channel."""
-    broadcasts = run.recent(run.sources.broadcasts(), "started_at").drop("started_at")
-    return broadcast_spans(run.sources.samples()).join(broadcasts, list(BROADCAST))
+    return broadcast_spans(run.samples).join(run.broadcasts.drop("started_at"), list(BROADCAST))
 
 
 def cover_broadcasts(run: ProfileRun) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.combine import union_all
 from bannercast.operators.skew import skew_join
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.targets import exposure_ratio
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, PROFILE_KEY
 

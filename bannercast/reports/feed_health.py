@@ -11,17 +11,16 @@ from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.sequences import summarize_gaps
 from bannercast.operators.skew import use_all_cores
-from bannercast.plans.channels import broadcast_spans, timed
 from bannercast.plans.engagement import counts_at, last_requests, read_counts
-from bannercast.plans.queries import open_run
-from bannercast.plans.run import ProfileRun
+from bannercast.plans.run import ProfileRun, open_run
+from bannercast.plans.samples import broadcast_spans, timed
 from bannercast.rules import (
     BROADCAST,
     CATEGORY,
     CHANNEL,
     DEFAULT_AS_OF,
-    SAMPLE_SECONDS,
     SAMPLES_PER_HOUR,
+    SAMPLE_SECONDS,
 )
 from bannercast.sources.tables import Sources
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import holds_median, running_totals
-from bannercast.plans.queries import open_run
+from bannercast.plans.run import open_run
 from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, PROFILE_KEY, Rules
 from bannercast.sources.platforms import PLATFORMS
 from bannercast.storage.scratch import materialize

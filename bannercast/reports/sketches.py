@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import week_start
 from bannercast.operators.ranking import top_per_group
-from bannercast.plans.channels import listed, measured, timed
+from bannercast.plans.samples import listed, measured, timed
 from bannercast.rules import BROADCAST, CATEGORY
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import new_folder

@@ -18,7 +18,7 @@ from bannercast.sources.platforms import PLATFORMS, Layout, Platform
 class Sources:
     """The input tables, each opened on first use by ``load(table_name)``.
 
-    The views only project, filter and unite, so they work on streams as well as on stored tables.
+    The views only project, filter and unite, so a table may just as well be a stream.
     """
 
     def __init__(self, load: Callable[[str], DataFrame], platforms: Sequence[Platform] = PLATFORMS):
@@ -60,6 +60,18 @@ class Sources:
         """``platform, stream_id, viewer, game_id, sampled_at``, with nothing left out."""
         return self._across_platforms(lambda platform: platform.samples)
 
+    def samples_for(self, broadcasts: DataFrame) -> DataFrame:
+        """The samples whose id is not below that of all the platform's given broadcasts.
+
+        No sample of those broadcasts is lost, whatever the ids look like. Where ids rise over time,
+        as they usually do, the bound lets the scan skip the files of older broadcasts.
+        """
+        first_ids = broadcasts.groupBy("platform").agg(F.min("stream_id")).collect()
+        wanted = F.lit(False)
+        for platform, first_id in first_ids:
+            wanted |= (F.col("platform") == platform) & (F.col("stream_id") >= first_id)
+        return self.samples().where(wanted)
+
     def categories(self) -> DataFrame:
         """``platform, game_id, game_name, game_name_kr``."""
         return self._across_platforms(lambda platform: platform.categories)

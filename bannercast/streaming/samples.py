@@ -10,8 +10,8 @@ from bannercast.functions.clock import HOUR, moment, slot_start
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, merging, union_all
 from bannercast.operators.time_joins import spread_over_blocks
-from bannercast.plans.channels import listed, measured, timed, viewer_readings
 from bannercast.plans.facts import TALLY_MEASURES, tally, with_broadcast
+from bannercast.plans.samples import listed, measured, timed, viewer_readings
 from bannercast.rules import BROADCAST, CATEGORY, SAMPLES_PER_HOUR
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources

@@ -3,6 +3,7 @@
 import pytest
 
 from bannercast.plans import queries, sql
+from bannercast.plans.run import open_run
 from tests.support import assert_matches_sql
 
 STAGES = [
@@ -32,4 +33,4 @@ def test_stage(spark, data_dir, stage):
 
 
 def test_profiles(spark, data_dir):
-    assert_matches_sql(queries.open_run(spark, data_dir).profiles, sql.CREATOR_PROFILES, data_dir)
+    assert_matches_sql(open_run(spark, data_dir).profiles, sql.CREATOR_PROFILES, data_dir)

@@ -6,6 +6,7 @@ import pytest
 
 from bannercast.plans import queries
 from bannercast.plans.history import PastRuns
+from bannercast.plans.run import open_run
 from bannercast.reports import audience, categories, clicks, delivery, feed_health, growth
 from bannercast.sources.tables import Sources
 from tests.support import at, physical_plan, settings
@@ -26,12 +27,14 @@ def scans(plan: str, table: str) -> list[str]:
 
 
 def test_profiles_read_samples_once_and_push_filters_down(spark, small_dir):
-    plan = physical_plan(queries.open_run(spark, small_dir).profiles)
+    plan = physical_plan(open_run(spark, small_dir).profiles)
     assert len(scans(plan, "twitch_stream_detail")) == len(scans(plan, "afreeca_broad_detail")) == 1
     for table in ("campaign_log", "click_tracking", "twitch_stream", "afreeca_broad"):
         pushed = r"PushedFilters: .*GreaterThan\(\w+,2024-01-01T12:00\)"
         assert scans(plan, table) and all(re.search(pushed, scan) for scan in scans(plan, table))
     assert all("EqualTo(ad_type,CPM)" in scan for scan in scans(plan, "campaign_log"))
+    assert "GreaterThanOrEqual(stream_id," in scans(plan, "twitch_stream_detail")[0]
+    assert "GreaterThanOrEqual(broad_id," in scans(plan, "afreeca_broad_detail")[0]
 
 
 def test_a_backfill_reads_samples_once_for_all_its_runs(spark, small_dir):

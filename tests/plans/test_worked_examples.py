@@ -5,7 +5,7 @@ import json
 import pytest
 
 from bannercast import ProfileRun, Rules, Sources
-from bannercast.plans.queries import open_run
+from bannercast.plans.run import open_run
 from bannercast.reports.eligibility import explain_exclusions
 from bannercast.sources.platforms import AFREECA, PLATFORMS
 from tests.creators import Broadcast, Creator, write_creators

@@ -92,6 +92,12 @@ def test_follow(spark, run, input_dir, tmp_path, out):
     assert [row.clicks for row in job.read().collect()] == [3]
 
 
+@pytest.mark.parametrize("option", ["--resume", "--snapshots=saved", '--rules={"unknown": 1}'])
+def test_senseless_options_are_refused(option):
+    with pytest.raises(SystemExit, match="2"):
+        cli.parse(["refresh", "--input=in", "--output=out", option])
+
+
 def test_every_parameter_of_a_query_has_an_option():
     parameters = {name for query in QUERIES for name in inspect.signature(query).parameters}
     assert parameters == {"spark", "data_dir", *cli.SETTINGS}
