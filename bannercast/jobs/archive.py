@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import DAY, moment
 from bannercast.plans.facts import with_broadcast
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import overwriting
 from bannercast.storage.scratch import new_folder
 from bannercast.storage.table import VersionedTable
 
@@ -59,14 +60,13 @@ class SampleArchive:
         )
 
     def _write(self, samples: DataFrame, sources: Sources) -> None:
-        (
+        rows = (
             with_broadcast(samples, sources.broadcasts().drop("started_at"), "left")
             .withColumn("sample_date", F.to_date("sampled_at"))
             .hint("rebalance", *ARCHIVE_DAY)
-            .write.partitionBy(*ARCHIVE_DAY)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
         )
+        with overwriting(self.spark, self.path, depth=len(ARCHIVE_DAY)) as staging:
+            rows.write.partitionBy(*ARCHIVE_DAY).parquet(staging)
 
 
 def sample_archive_load(

@@ -11,6 +11,7 @@ from bannercast.plans.history import PastRuns
 from bannercast.plans.profiles import PROFILE_COLUMNS, PROFILE_SCHEMA
 from bannercast.rules import DEFAULT_AS_OF, PROFILE_KEY
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import overwriting
 from bannercast.storage.scratch import materialize, new_folder
 from bannercast.storage.table import VersionedTable
 
@@ -28,8 +29,8 @@ def of_run(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 def backfill(runs: PastRuns, path: str) -> None:
     """Write one folder per run that has profiles, leaving the folders of other moments alone."""
-    writer = runs.profiles.hint("rebalance", "as_of").write.partitionBy("as_of")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    with overwriting(runs.profiles.sparkSession, path) as staging:
+        runs.profiles.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(staging)
 
 
 class ProfileMirror:
@@ -129,7 +130,10 @@ def profile_backfill(
     moments: Sequence[datetime] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Rebuild the profiles of past moments, by default five Mondays, and return the history."""
+    """Rebuild the profiles of past moments, by default five Mondays, and return the history.
+
+    A run sees only what was timed up to its moment, so it does not depend on the other runs.
+    """
     path = f"{output_dir or new_folder(spark, 'backfill')}/profile_history"
     backfill(PastRuns(Sources.parquet(spark, data_dir), moments or recent_mondays()), path)
     schema = f"platform string, {PROFILE_SCHEMA}, as_of timestamp_ntz"
@@ -161,7 +165,11 @@ def profile_label_history(
     moments: Sequence[datetime] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Apply the runs of past moments, by default five Mondays, and return all label versions."""
+    """Apply the runs of past moments, by default five Mondays, and return all label versions.
+
+    A version lasts while consecutive runs agree on ``content`` and ``open_hour``; the current ones
+    have no ``valid_to``.
+    """
     history = LabelHistory(spark, output_dir or new_folder(spark, "labels"))
     runs = PastRuns(Sources.parquet(spark, data_dir), moments or recent_mondays())
     labels = materialize(runs.offers.select("as_of", *PROFILE_KEY, *LabelHistory.LABELS))

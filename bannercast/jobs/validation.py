@@ -113,6 +113,10 @@ def source_validation(
     as_of: datetime = DEFAULT_AS_OF,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Check the schemas and rows of the logs, quarantine the offenders and report the counts."""
+    """Check the schemas and rows of the logs, quarantine the offenders and report the counts.
+
+    One row per log and check, also where nothing fails. A row may fail several checks, and the logs
+    themselves stay as they are.
+    """
     quarantine = bad_rows(spark, output_dir or new_folder(spark, "validation"))
     return validate(Sources.parquet(spark, data_dir, exact=True), as_of, quarantine)

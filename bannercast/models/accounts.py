@@ -29,5 +29,9 @@ def group_accounts(sources: Sources) -> DataFrame:
 
 
 def linked_creator_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts connected through shared channels, so that one audience is not sold twice."""
+    """Accounts connected through shared channels, so that one audience is not sold twice.
+
+    One row per creator. A group is named after its smallest creator id, and an empty channel id
+    links nobody.
+    """
     return group_accounts(Sources.parquet(spark, data_dir))

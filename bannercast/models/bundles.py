@@ -65,6 +65,9 @@ def find_bundles(
 
 
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four categories shown by at least three channels and 0.5% of all."""
+    """Sets of two to four categories shown by at least three channels and 0.5% of all.
+
+    A channel shows a listed category once it has an hour of samples in it.
+    """
     sources = Sources.parquet(spark, data_dir)
     return find_bundles(repertoires(sources.samples(), sources.broadcasts(), sources))

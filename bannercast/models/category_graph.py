@@ -37,10 +37,17 @@ def group_categories(switches: DataFrame) -> DataFrame:
 
 
 def category_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categories ranked by where broadcasters end up when they keep switching."""
+    """Categories ranked by where broadcasters end up when they keep switching.
+
+    The score is a PageRank over the switches within broadcasts, and adds up to 1 per platform.
+    """
     return rank_by_flow(count_switches(Sources.parquet(spark, data_dir).samples()))
 
 
 def category_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of categories with much switching among them, to sell as packages."""
+    """Groups of categories with much switching among them, to sell as packages.
+
+    Groups are chosen for high modularity. ``strength`` counts a category's switches in both
+    directions.
+    """
     return group_categories(count_switches(Sources.parquet(spark, data_dir).samples()))

@@ -134,7 +134,11 @@ def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) ->
 
 
 def audience_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every channel's weekly growth factor, to tell rising creators from fading ones."""
+    """Every channel's weekly growth factor, to tell rising creators from fading ones.
+
+    A channel needs five measured broadcasts that span a week. A ``weekly_factor`` of 1 is a steady
+    audience.
+    """
     sources = Sources.parquet(spark, data_dir)
     return fit_trends(broadcast_means(sources.samples(), sources.broadcasts()))
 
@@ -145,7 +149,11 @@ def broadcast_viewer_forecast(
     learn_before: datetime = datetime(2024, 1, 22),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train and store a viewer model, then predict all later broadcasts from the stored copy."""
+    """Train and store a viewer model, then predict all later broadcasts from the stored copy.
+
+    Each row has a broadcast's ``actual`` mean audience beside the ``predicted`` one, by which it
+    could have been priced.
+    """
     sources, split = Sources.parquet(spark, data_dir), moment(learn_before)
     samples, broadcasts = timed(sources.samples()), sources.broadcasts()
     is_past = F.col("started_at") < split

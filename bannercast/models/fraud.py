@@ -149,5 +149,9 @@ def score_fraud(evidence: DataFrame) -> DataFrame:
 def ad_fraud_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Creators scored for bought viewers, machine-made clicks and banners billed off air."""
+    """Creators scored for bought viewers, machine-made clicks and banners billed off air.
+
+    ``fraud_score`` runs from 0 to 1, and one above a half deserves a look; ``main_sign`` says where
+    to start.
+    """
     return score_fraud(gather_evidence(open_run(spark, data_dir, as_of)))

@@ -58,5 +58,9 @@ def fit_lift(cells: DataFrame, penalty: float = 1.0, tolerance: float = 5e-4) ->
 
 
 def category_audience_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The factor by which each category raises or lowers a channel's audience."""
+    """The factor by which each category raises or lowers a channel's audience.
+
+    It is learned from channels that show several categories, and pulled towards 1 where they are
+    few.
+    """
     return fit_lift(audience_cells(Sources.parquet(spark, data_dir)))

@@ -97,6 +97,9 @@ def _facets(vectors: DataFrame, main_categories: int, steps: int) -> DataFrame:
 def approx_lookalike_channels(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """For every channel, five with the most similar recent content, as campaign substitutes."""
+    """For every channel, five with the most similar recent content, as campaign substitutes.
+
+    ``similarity`` is the cosine of the two channels' samples per category, on the same platform.
+    """
     run = open_run(spark, data_dir, as_of)
     return find_lookalikes(repertoires(run.samples, run.broadcasts, run.sources))

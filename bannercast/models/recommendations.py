@@ -98,7 +98,10 @@ def _popular_categories(shown: DataFrame) -> DataFrame:
 def category_recommendations(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 1, 18)
 ) -> DataFrame:
-    """Five new categories for every channel, to offer it matching campaigns ahead of time."""
+    """Five new categories for every channel, to offer it matching campaigns ahead of time.
+
+    Only samples before ``learn_before`` are used, so later ones can judge the advice.
+    """
     sources = Sources.parquet(spark, data_dir)
     history = sources.samples().where(F.col("sampled_at") < moment(learn_before))
     counts = sum_by_channel(history, sources.broadcasts(), ["game_id"])

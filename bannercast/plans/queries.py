@@ -27,12 +27,20 @@ def ad_tick_counts(
 
 
 def ad_targets(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Creators with over an hour of recent banner time, once for each of their channels."""
+    """Creators with over an hour of recent banner time, once for each of their channels.
+
+    ``ticks`` is the creator's count after the cutoff, and ``ad_hours`` that count in hours.
+    """
     return open_run(spark, data_dir, as_of).targets
 
 
 def sample_facts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Every sample that counts towards a profile, with its channel and category names."""
+    """Every sample that counts towards a profile, with its channel and category names.
+
+    These are the samples of the targets' recent broadcasts that have a category, repeats included.
+    A category missing from its table costs a Twitch sample its place, but an Afreeca sample only
+    its names.
+    """
     return open_run(spark, data_dir, as_of).facts
 
 
@@ -44,7 +52,10 @@ def broadcast_hours(
 
 
 def ad_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The share of airtime with a banner, for the targets that show enough of them."""
+    """The share of airtime with a banner, for the targets that show enough of them.
+
+    ``rip`` is ``ad_hours`` over ``broadcast_hours``. It must exceed 0.3 and is capped at 1.
+    """
     run = open_run(spark, data_dir, as_of)
     exposure = measure_exposure(run.targets, count_broadcast_hours(run.tallies))
     return exposure.select(*PROFILE_KEY, "streamer_id", "ad_hours", "broadcast_hours", "rip")
@@ -63,7 +74,11 @@ def broadcast_stats(
 def audience_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Typical audience, peak audience and typical broadcast length of each target channel."""
+    """Typical audience, peak audience and typical broadcast length of each target channel.
+
+    ``viewer`` is the mean of the broadcasts' means, and ``airtime`` is in whole hours. Channels
+    whose broadcasts average under an hour are left out.
+    """
     return summarize_audience(open_run(spark, data_dir, as_of).tallies)
 
 
@@ -78,7 +93,11 @@ def category_share(
 
 
 def content_mix(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The category chart and main category of each target channel."""
+    """The category chart and main category of each target channel.
+
+    Categories shown for under an hour do not count. The chart lists the rest by share, down to 10%
+    or until it covers over 80%.
+    """
     run = open_run(spark, data_dir, as_of)
     return chart_content(run.tallies, run.sources.category_labels())
 
@@ -93,12 +112,18 @@ def hour_intensity(
 def hourly_profile(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The chart of the hours at which each target channel is on air."""
+    """The chart of the hours at which each target channel is on air.
+
+    It runs from 6 in the morning, leaves out idle hours, and gives the busiest hour the value 1.
+    """
     return describe_schedule(open_run(spark, data_dir, as_of).tallies).drop("open_hour")
 
 
 def open_hours(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The dayparts in which each target channel broadcasts most."""
+    """The dayparts in which each target channel broadcasts most.
+
+    Names up to two of dawn, morning, afternoon and evening, in Korean and the busiest first.
+    """
     return describe_schedule(open_run(spark, data_dir, as_of).tallies).drop("time_graph_data")
 
 
@@ -120,6 +145,9 @@ def follower_payload_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The follower count of every registered channel, from its latest stored response."""
+    """The follower count of every registered channel, from its latest stored response.
+
+    It is 0 if that response failed, even after earlier successes, or if there is none.
+    """
     run = open_run(spark, data_dir)
     return with_followers(run.sources.accounts().select(*CHANNEL).distinct(), run.followers)

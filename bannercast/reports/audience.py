@@ -141,24 +141,38 @@ def find_spikes(samples: DataFrame, min_excess: int = 50, deviations: float = 6)
 
 
 def audience_cube(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The sellable audience by platform, category and daypart, with subtotals."""
+    """The sellable audience by platform, category and daypart, with subtotals.
+
+    ``grain`` names the dimensions that a row keeps. Channels are counted exactly at every grain.
+    """
     return cube_audience(open_run(spark, data_dir, as_of))
 
 
 def daily_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each platform's greatest simultaneous audience of every day."""
+    """Each platform's greatest simultaneous audience of every day.
+
+    A broadcast contributes its greatest count in each 200-second slot; the earliest best slot wins.
+    """
     return find_daily_peaks(Sources.parquet(spark, data_dir).samples())
 
 
 def audience_month_over_month(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Every channel's audience and airtime against the month before."""
+    """Every channel's audience and airtime against the month before.
+
+    A broadcast belongs to the month in which it started, and ``growth`` is the ratio of the two
+    audiences.
+    """
     return compare_months(open_run(spark, data_dir, as_of))
 
 
 def audience_ramp_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the audience builds up over a broadcast, to tell when a banner reaches most."""
+    """How the audience builds up over a broadcast, to tell when a banner reaches most.
+
+    One row per platform and ten minutes since the start. Broadcasts of under an hour, or without
+    any viewer, are left out.
+    """
     sources = Sources.parquet(spark, data_dir)
     return trace_ramp(sources.samples(), sources.broadcasts())
 

@@ -88,17 +88,28 @@ def with_probability(switches: DataFrame) -> DataFrame:
 def category_leaderboard(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The ten most watched channels of every category, marking those not yet signed up."""
+    """The ten most watched channels of every category, marking those not yet signed up.
+
+    Channels are ranked by the viewer hours of their recent broadcasts, and then by id.
+    """
     return rank_channels(open_run(spark, data_dir, as_of))
 
 
 def category_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broadcasts cut into stretches of one category, with the audience of each."""
+    """Broadcasts cut into stretches of one category, with the audience of each.
+
+    A pause does not end a stretch, and samples without a category, time or viewer count are
+    skipped.
+    """
     return cut_segments(Sources.parquet(spark, data_dir).samples())
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often broadcasts switch between categories, and how the audience responds."""
+    """How often broadcasts switch between categories, and how the audience responds.
+
+    ``probability`` is a switch's share of all that leave its category. A ``viewer_ratio`` below 1
+    means that viewers left.
+    """
     switches = count_switches(Sources.parquet(spark, data_dir).samples())
     return with_probability(switches).select(
         "platform", "from_game_id", "to_game_id", "switches", "probability", "viewer_ratio"

@@ -101,7 +101,11 @@ def roll_click_averages(
 def click_attribution(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The platforms and categories that earned the past month's clicks."""
+    """The platforms and categories that earned the past month's clicks.
+
+    A click goes to the latest sample on its creator's channels in the ten minutes up to it, or to
+    the platform 'none'.
+    """
     return attribute_clicks(open_run(spark, data_dir, as_of))
 
 
@@ -113,5 +117,9 @@ def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_click_activity(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 32
 ) -> DataFrame:
-    """Each creator's trailing-month click figure, day by day."""
+    """Each creator's trailing-month click figure, day by day.
+
+    Each day looks back one calendar month from the time of day of ``as_of``, and sees no later
+    click.
+    """
     return roll_click_averages(Sources.parquet(spark, data_dir).clicks(), as_of, days)

@@ -154,33 +154,52 @@ def measure_simulcasts(run: ProfileRun) -> DataFrame:
 def delivered_impressions(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The impressions that each creator's banners had per day, and the ticks logged off air."""
+    """The impressions that each creator's banners had per day, and the ticks logged off air.
+
+    A tick reaches the audience of the channel's latest measured sample, if that is at most ten
+    minutes old. It counts on each platform where the creator has a channel.
+    """
     return count_deliveries(open_run(spark, data_dir, as_of))
 
 
 def impression_estimate_error(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """How well each profile's expected impressions match what its banners delivered."""
+    """How well each profile's expected impressions match what its banners delivered.
+
+    Both figures are per broadcast, and a ``ratio`` below 1 means that the profile promises too
+    much.
+    """
     return compare_with_estimates(open_run(spark, data_dir, as_of))
 
 
 def broadcast_ad_coverage(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Ad exposure broken down by broadcast."""
+    """Ad exposure broken down by broadcast.
+
+    One row per creator and recent broadcast, with the ticks and clicks between its first and last
+    sample. Where broadcasts overlap, an event counts for each.
+    """
     return cover_broadcasts(open_run(spark, data_dir, as_of))
 
 
 def ad_inventory_heatmap(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """When in the week creators are on air without a banner."""
+    """When in the week creators are on air without a banner.
+
+    Time is cut into ten-minute slots. A creator's slot is live if one of their channels has a
+    measured sample in it, and filled if it also has a tick.
+    """
     return map_unsold_inventory(open_run(spark, data_dir, as_of))
 
 
 def simulcast_hours(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """How long creators are live on both platforms, where a tick counts towards two profiles."""
+    """How long creators are live on both platforms, where a tick counts towards two profiles.
+
+    One row per creator with a channel on both. Overlapping broadcasts of a channel count once.
+    """
     return measure_simulcasts(open_run(spark, data_dir, as_of))

@@ -80,14 +80,21 @@ def sweep_exposure_gate(run: ProfileRun, percents: Sequence[int] = range(0, 100,
 def profile_exclusion_reasons(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """For every registered channel, why it has no published profile."""
+    """For every registered channel, why it has no published profile.
+
+    ``reason`` is the first rule that it fails, or 'published'.
+    """
     return explain_exclusions(open_run(spark, data_dir, as_of))
 
 
 def repeated_rows_impact(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The profiles and prices that repeated log rows distort."""
+    """The profiles and prices that repeated log rows distort.
+
+    Lists the profiles that would appear, vanish or change if equal log rows counted once, with the
+    figures of both cases.
+    """
     return compare_without_repeats(open_run(spark, data_dir, as_of))
 
 

@@ -142,17 +142,28 @@ def list_refetches(run: ProfileRun, max_age: timedelta = WEEK) -> DataFrame:
 
 
 def unlisted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing categories, which cost creators airtime or their whole profile."""
+    """Missing categories, which cost creators airtime or their whole profile.
+
+    One row per platform and id, with the samples, broadcasts and channels that used it, over all
+    time.
+    """
     return find_unlisted_categories(Sources.parquet(spark, data_dir))
 
 
 def sampling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Periods of over ten minutes in which a platform sent nothing although it was on air."""
+    """Periods of over ten minutes in which a platform sent nothing although it was on air.
+
+    ``broadcasts`` counts those with samples on both sides of the gap; each of them lost airtime.
+    """
     return find_outages(Sources.parquet(spark, data_dir).samples())
 
 
 def airtime_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the airtime that profiles derive from row counts is from the clock."""
+    """How far the airtime that profiles derive from row counts is from the clock.
+
+    One row per broadcast. ``clock_hours`` runs from its first sample to one sampling interval after
+    its last, and ``long_gaps`` are pauses of over five minutes.
+    """
     return audit_airtime(Sources.parquet(spark, data_dir).samples())
 
 

@@ -57,13 +57,20 @@ def daily_followers(responses: DataFrame, first_day: date, last_day: date) -> Da
 
 
 def creator_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many creators keep showing banners in the weeks after their first one."""
+    """How many creators keep showing banners in the weeks after their first one.
+
+    One row per cohort and week with any tick. Weeks start on Monday, and a creator may pause and
+    return.
+    """
     return track_cohorts(Sources.parquet(spark, data_dir).ticks())
 
 
 def follower_growth(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 32
 ) -> DataFrame:
-    """Occasional follower responses as a daily series over the ``days`` up to ``as_of``."""
+    """Occasional follower responses as a daily series over the ``days`` up to ``as_of``.
+
+    Failed responses are ignored, and ``age_days`` tells how old the count on a day is.
+    """
     responses = Sources.parquet(spark, data_dir).responses()
     return daily_followers(responses, as_of.date() - DAY * (days - 1), as_of.date())

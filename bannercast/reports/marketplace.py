@@ -137,21 +137,32 @@ def rate_categories(profiles: DataFrame) -> DataFrame:
 def budget_shortlist(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The creators that bring the most clicks for a fifth of each platform's hourly cost."""
+    """The creators that bring the most clicks for a fifth of each platform's hourly cost.
+
+    The list runs from the lowest cost per click, and ends at the first creator who does not fit.
+    """
     return shortlist(open_run(spark, data_dir, as_of).offers)
 
 
 def budget_allocation(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """A budget of half the price of one broadcast by everyone, spread by clicks."""
+    """A budget of half the price of one broadcast by everyone, spread by clicks.
+
+    Nobody gets more than their ``capacity``, the price of their typical broadcast; the excess goes
+    to the others.
+    """
     return allocate_budget(open_run(spark, data_dir, as_of).offers)
 
 
 def profile_percentiles(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Where each creator stands among all profiles of the platform and among their peers."""
+    """Where each creator stands among all profiles of the platform and among their peers.
+
+    A percentile is the fraction of profiles with at most the same value. Peers have the same
+    ``content``.
+    """
     return rank_profiles(open_run(spark, data_dir, as_of).profiles)
 
 
@@ -165,5 +176,9 @@ def cross_platform_profiles(
 def category_rate_card(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Expected impressions and hourly cost of each category label."""
+    """Expected impressions and hourly cost of each category label.
+
+    Each profile is split by the shares of its content chart, without the remainder and unnamed
+    entries.
+    """
     return rate_categories(open_run(spark, data_dir, as_of).offers)

@@ -129,14 +129,20 @@ def estimate_overlap(sources: Sources, categories: int = 30) -> DataFrame:
 
 
 def approx_viewer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of every category's audience, as price benchmarks."""
+    """The median and upper percentiles of every category's audience, as price benchmarks.
+
+    Each estimate is a value that occurred, within 0.1% of the wanted rank.
+    """
     return estimate_quantiles(Sources.parquet(spark, data_dir).samples())
 
 
 def approx_active_channels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily sketches, and estimate each day's, week's and four weeks' channels from them."""
+    """Store daily sketches, and estimate each day's, week's and four weeks' channels from them.
+
+    A channel is active on the days of its samples. The standard error is under 1%.
+    """
     path = f"{output_dir or new_folder(spark, 'sketches')}/daily_channels"
     table = VersionedTable(spark, path, "platform string, sample_date date, sketch binary")
     table.replace(sketch_daily_channels(Sources.parquet(spark, data_dir)))

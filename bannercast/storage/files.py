@@ -1,6 +1,7 @@
-"""Small control files on whatever file system Spark writes to (HDFS, object store, local disk)."""
+"""Folders and control files on whatever file system Spark writes to."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -43,11 +44,46 @@ class Folder:
 
     def create(self, name: str, text: str = "") -> None:
         """Make a new file that appears whole or not at all; fail if the name is taken."""
-        draft, target = self._entry(f"_draft-{uuid4().hex}"), self._entry(name)
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"_draft-{uuid4().hex}"
+        with closing(self._system.create(self._entry(draft), False)) as stream:
             stream.write(text.encode())
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry; fail if the new name is taken."""
+        target = self._entry(new_name)
+        if self._system.exists(target):
             raise FileExistsError(f"{target.toString()} was created by another writer")
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._entry(name), target):
+            raise OSError(f"could not move {name} to {target.toString()}")
 
     def _entry(self, name: str) -> JavaObject:
         return self._to_path(self._root, name)
+
+
+@contextmanager
+def overwriting(spark: SparkSession, path: str, depth: int = 1) -> Iterator[str]:
+    """Gives a staging path, whose entries ``depth`` levels down then replace those under ``path``.
+
+    Unlike Spark's overwrite mode, this deletes nothing. A failed write leaves the old entries in
+    place, and replaced ones are kept under ``_overwritten``, which readers skip.
+    """
+    folder, change = Folder(spark, path), f"_overwritten/{uuid4().hex}"
+    staging = f"{path}/{change}/new"
+    yield staging
+    for name in _entries_below(spark, staging, depth):
+        if folder.has(name):
+            folder.move(name, f"{change}/old/{name}")
+        folder.move(f"{change}/new/{name}", name)
+
+
+def _entries_below(spark: SparkSession, path: str, depth: int) -> list[str]:
+    names = Folder(spark, path).names()
+    if depth == 1:
+        return names
+    return [
+        f"{name}/{entry}"
+        for name in names
+        for entry in _entries_below(spark, f"{path}/{name}", depth - 1)
+    ]

@@ -123,7 +123,10 @@ class AdSessions(LiveJob):
 
 
 def streaming_ad_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advertising creators, kept current as ticks arrive and leave the trailing month."""
+    """The advertising creators, kept current as ticks arrive and leave the trailing month.
+
+    The month ends at the latest tick seen, which each row gives as ``as_of``.
+    """
     return replay_logs(AdTargets, spark, data_dir)
 
 

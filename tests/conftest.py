@@ -14,14 +14,14 @@ SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+U
 
 @pytest.fixture(scope="session")
 def spark():
+    """The session and its JVM are in different zones, so that a dependence on either shows."""
     session = (
         session_builder("bannercast-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", SHORT_LIVED_JVM)
+        .config("spark.driver.extraJavaOptions", f"{SHORT_LIVED_JVM} -Duser.timezone=Asia/Seoul")
         .config("spark.ui.showConsoleProgress", "false")
-        # A zone far from UTC and off the full hour exposes any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
     )

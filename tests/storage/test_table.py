@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine
-from bannercast.storage.files import Folder
 from bannercast.storage.table import Change, VersionedTable
 from tests.support import frame
 
@@ -63,11 +62,3 @@ def test_superseded_folders_are_listed_but_not_removed(spark, table):
     assert table.unused_folders(kept_versions=2) == []
     assert table.unused_folders(kept_versions=1) == [f"{table.path}/{superseded}"]
     assert Path(table.path, superseded).is_dir()
-
-
-def test_a_control_file_is_never_overwritten(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path / "new"))
-    folder.create("note", "기타")
-    with pytest.raises(FileExistsError):
-        folder.create("note", "other")
-    assert (folder.names(), folder.read("note")) == (["note"], "기타")

@@ -16,6 +16,7 @@ from bannercast.sources.embedded import embedded_database
 from bannercast.sources.platforms import PLATFORMS, TWITCH
 from bannercast.sources.snapshots import FACTS, PROFILES
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import Folder
 from bannercast.streaming.engagement import DailyClicks
 from tests.creators import Creator, write_creators
 from tests.support import at, files_under, write_rows
@@ -67,7 +68,7 @@ def test_saved_snapshots_replay_without_publishing(spark, run, tmp_path, out):
     facts = next(Path(snapshots, "meta_data_twitch.csv").glob("part-*"))
     assert facts.read_text(encoding="utf-8").splitlines()[0] == FACTS.header
     assert run("refresh", AS_OF, "--output", out, "--mode=replay", "--snapshots", snapshots) == 0
-    assert {path.name for path in Path(out).iterdir()} == {"save_twitch.csv", "save_afreeca.csv"}
+    assert Folder(spark, out).names() == ["save_afreeca.csv", "save_twitch.csv"]
     replayed = PROFILES.read(spark, out, TWITCH).select("creator_id", "content", "cost")
     assert replayed.collect() == [("007", "체스", 1200)]
 
