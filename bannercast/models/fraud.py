@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from bannercast.operators.combine import combine, union_all
 from bannercast.plans.engagement import last_good_followers
 from bannercast.plans.run import ProfileRun, open_run
-from bannercast.plans.samples import measured, sum_by_channel
+from bannercast.plans.samples import measured
 from bannercast.reports.audience import find_spikes
 from bannercast.reports.clicks import find_bursts
 from bannercast.reports.delivery import ticks_with_audience
-from bannercast.rules import CHANNEL, DEFAULT_AS_OF
+from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR
 from bannercast.storage.scratch import materialize
 
 
@@ -45,13 +45,17 @@ class Signal:
 
 SIGNALS = {
     "viewers_per_follower": Signal("bought_viewers", "followed_viewers", "followers", 100, 0.01),
-    "spike_share": Signal("bought_viewers", "spike_excess", "watched", 1000, 0.01),
+    # One spike is usually another channel sending its audience over, so only their number counts.
+    "spiked_share": Signal("bought_viewers", "spiked_broadcasts", "broadcasts", 5, 0.1),
+    "flat_share": Signal("bought_viewers", "flat_broadcasts", "broadcasts", 5, 0.05),
     "burst_share": Signal("machine_clicks", "burst_clicks", "clicks", 20, 0.02),
     "clicks_per_impression": Signal("machine_clicks", "clicks", "impressions", 2000, 0.001),
     "off_air_share": Signal("off_air_billing", "off_air_ticks", "ticks", 12, 0.05),
 }
 SIGNS = tuple(dict.fromkeys(signal.sign for signal in SIGNALS.values()))
 
+# People come and go: an audience of this size that varies by less than this share is flat.
+_FLAT_AUDIENCE, _FLAT_VARIATION = 20, 0.03
 # Robust standard deviations above the median at which a score leaves 0 and reaches one half.
 _NOTABLE, _ALARMING = 2.0, 4.0
 # The least spread assumed for a log signal, for those that are zero with nearly everyone.
@@ -92,22 +96,29 @@ def gather_evidence(run: ProfileRun) -> DataFrame:
 
 def _channel_evidence(run: ProfileRun) -> DataFrame:
     """A channel whose follower count is unknown does not count against its creator's followers."""
-    samples, broadcasts = run.recent(run.sources.samples(), "sampled_at"), run.sources.broadcasts()
-    watched = sum_by_channel(measured(samples), broadcasts, watched=F.col("viewer"))
-    spikes = sum_by_channel(
-        find_spikes(samples), broadcasts, spike_excess=F.expr("viewer - median_viewer")
+    audience = F.avg("viewer")
+    is_flat = (
+        (F.count("*") >= SAMPLES_PER_HOUR)
+        & (audience >= _FLAT_AUDIENCE)
+        & (F.stddev_pop("viewer") < audience * _FLAT_VARIATION)
     )
+    spiked = find_spikes(run.samples).groupBy(*BROADCAST).agg(F.lit(True).alias("spiked"))
     followers = last_good_followers(run.sources.responses()).where("followers >= 0")
     return (
-        watched.join(spikes.drop("samples"), list(CHANNEL), "left")
-        .join(followers, list(CHANNEL), "left")
-        .selectExpr(
-            *CHANNEL,
-            "watched",
-            "spike_excess",
-            "followers",
-            "if(followers IS NULL, 0, watched / samples) AS followed_viewers",
+        measured(run.samples)
+        .groupBy(*BROADCAST)
+        .agg(audience.alias("audience"), is_flat.alias("flat"))
+        .join(run.broadcasts, list(BROADCAST))
+        .join(spiked, list(BROADCAST), "left")
+        .groupBy(*CHANNEL)
+        .agg(
+            F.count("*").alias("broadcasts"),
+            F.count("spiked").alias("spiked_broadcasts"),
+            F.count_if("flat").alias("flat_broadcasts"),
+            F.avg("audience").alias("audience"),
         )
+        .join(followers, list(CHANNEL), "left")
+        .withColumn("followed_viewers", F.when(F.isnotnull("followers"), F.col("audience")))
     )
 
 

@@ -22,6 +22,7 @@ class Sources:
     """
 
     def __init__(self, load: Callable[[str], DataFrame], platforms: Sequence[Platform] = PLATFORMS):
+        self._load = load
         self.table = cache(load)
         self.platforms = tuple(platforms)
 
@@ -32,7 +33,11 @@ class Sources:
 
     def only(self, *platforms: Platform) -> Sources:
         """The same tables without the other platforms, whose tables need not exist."""
-        return Sources(self.table, platforms)
+        return Sources(self._load, platforms)
+
+    def reopened(self) -> Sources:
+        """The same tables, opened afresh so that files added in the meantime are seen."""
+        return Sources(self._load, self.platforms)
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere."""
@@ -61,7 +66,7 @@ class Sources:
         return self._across_platforms(lambda platform: platform.samples)
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
-        """The samples whose id is not below that of all the platform's given broadcasts.
+        """Each platform's samples from the smallest id among the given broadcasts onwards.
 
         No sample of those broadcasts is lost, whatever the ids look like. Where ids rise over time,
         as they usually do, the bound lets the scan skip the files of older broadcasts.

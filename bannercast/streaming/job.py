@@ -25,7 +25,8 @@ class LiveJob(ABC):
     stop Spark offers the unfinished batch again, and only the steps that are behind are done. The
     folder also holds the stream's checkpoint, so the two cannot drift apart.
 
-    Tables other than the feeds come from ``static`` and are taken as they are at the start.
+    Tables other than the feeds come from ``static`` and are taken as they are at each batch;
+    a later change to them does not revise what is stored.
     """
 
     feeds: Sequence[str]
@@ -75,6 +76,7 @@ class LiveJob(ABC):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Apply a batch to each table that does not have it yet."""
+        self.static = self.static.reopened()
         with scratch_scope(self.spark):
             batch = materialize(self.reduce(events))
             for table, change in self.steps():

@@ -9,9 +9,16 @@ from tests.creators import Broadcast, Creator, creator_tables
 from tests.support import at, write_tables
 
 
-def made_up_creator(audience: int, followers: int, spike: int = 0, **changes) -> Creator:
-    stretches = [(50, "g1", audience), (4, "g1", audience + spike)]
-    return Creator([Broadcast(stretches)], 18, body=f'{{"total": {followers}}}', **changes)
+def made_up_creator(
+    audience: int, followers: int, spikes: int = 0, sway: float = 0.2, **changes
+) -> Creator:
+    """Six broadcasts whose audience rises and falls; the first ``spikes`` of them end in one."""
+    usual = [(8, "g1", round(audience * (1 + sway * step))) for step in (-1, 1, 0)]
+    broadcasts = [
+        Broadcast([*usual, (2, "g1", audience + 4000 * (day < spikes))], f"2024-01-1{day} 20:00")
+        for day in range(6)
+    ]
+    return Creator(broadcasts, 18, body=f'{{"total": {followers}}}', **changes)
 
 
 def test_planted_cheats_outscore_everyone_else(spark, tmp_path):
@@ -25,7 +32,9 @@ def test_planted_cheats_outscore_everyone_else(spark, tmp_path):
         **honest,
         unknown_following=Creator(body="<html>"),
         inflated=made_up_creator(5000, 200),
-        spiking=made_up_creator(100, 20_000, spike=4000),
+        raided_once=made_up_creator(100, 4000, spikes=1),
+        spiking=made_up_creator(100, 20_000, spikes=6),
+        flat=made_up_creator(100, 4000, sway=0.01),
         clicking=made_up_creator(100, 4000),
         off_air=made_up_creator(100, 4000),
     )
@@ -37,6 +46,7 @@ def test_planted_cheats_outscore_everyone_else(spark, tmp_path):
     assert {row.creator_id: row.main_sign for row in rows if row.fraud_score > 0.5} == {
         "inflated": "bought_viewers",
         "spiking": "bought_viewers",
+        "flat": "bought_viewers",
         "clicking": "machine_clicks",
         "off_air": "off_air_billing",
     }

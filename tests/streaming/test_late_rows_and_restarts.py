@@ -131,6 +131,19 @@ def test_ingest_drops_late_repeats_and_sets_unplaced_samples_aside(deliver):
     assert job.quarantine.read().select("stream_id", "copies").collect() == [(None, 2)]
 
 
+def test_a_running_job_sees_new_broadcasts(spark, tmp_path):
+    static_dir = write_creators(tmp_path / "static")
+    job = SampleIngest(spark, Sources.parquet(spark, static_dir), f"{tmp_path}/job")
+    for name in ("first", "second"):
+        broadcasts = tmp_path / "static/twitch_stream.parquet"
+        write_rows(broadcasts, "twitch_stream", [(name, f"{name} channel", time(0))])
+        for table in job.feeds:
+            write_rows(tmp_path / f"landing/{table}/{name}.parquet", table, [sample(0, 1, name)])
+        job.start(f"{tmp_path}/landing").awaitTermination()
+    channels = job.read().where("platform = 'twitch'").select("streamer_id")
+    assert sorted(channels.collect()) == [("first channel",), ("second channel",)]
+
+
 def test_a_profile_appears_with_its_ticks_and_goes_with_its_exposure(deliver):
     def profiles_after(**feeds):
         return rows(deliver(LiveProfiles, DEFAULT_AS_OF, **feeds), "creator_id", "followers")
