@@ -92,7 +92,7 @@ WITH pieces AS (
            if(regexp_full_match(f[9], '-?\d+(\.0)?'), TRY_CAST(f[9] AS INT), NULL) AS h,
            try_strptime(f[8], '%Y-%m-%d %H:%M:%S') AS t
     FROM fields
-), judged AS (
+), classified AS (
     SELECT *, is_meta AND len(f) = 9 AND f[4] || f[5] || f[7] IS NOT NULL
               AND (f[6] IS NULL OR v IS NOT NULL) AND (f[9] IS NULL OR h BETWEEN 0 AND 23)
               AND (f[8] IS NULL OR t::VARCHAR = f[8]) AS fact,
@@ -111,7 +111,7 @@ SELECT line_id, platform,
        if(fact, f[7], NULL) AS game_id, if(fact, t, NULL) AS start_date,
        if(fact, h, NULL) AS sample_hour, if(ad, f[2], NULL)::DOUBLE AS impression_time,
        if(ad, f[3], NULL) AS creator_id
-FROM judged
+FROM classified
 """
 
 CSV_SNAPSHOT_REPLAY = f"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import top_per_group
-from bannercast.operators.skew import skew_join
+from bannercast.operators.skew import splittable_join
 from bannercast.plans.run import open_run
 from bannercast.plans.samples import repertoires
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF
@@ -35,11 +35,12 @@ def find_lookalikes(
     question = ["platform", "facet", "proportions"]
     strength = _total(F.zip_with("proportions", "weights", lambda asked, own: asked * own))
     respondents = facets.selectExpr("platform", "facet", "weights", "streamer_id AS similar_id")
-    scored = skew_join(respondents, facets.select(*question).distinct(), ["platform", "facet"])
+    questions = facets.select(*question).distinct()
+    scored = splittable_join(respondents, questions, ["platform", "facet"])
     # One more answer than places, since a channel may be an answer to its own question.
     answers = top_per_group(scored, question, [strength.desc(), "similar_id"], places + 1)
     pairs = (
-        skew_join(facets, answers.select(*question, "similar_id"), question)
+        splittable_join(facets, answers.select(*question, "similar_id"), question)
         .where("streamer_id <> similar_id")
         .select(*CHANNEL, "similar_id")
         .distinct()

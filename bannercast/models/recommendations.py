@@ -100,7 +100,7 @@ def category_recommendations(
 ) -> DataFrame:
     """Five new categories for every channel, to offer it matching campaigns ahead of time.
 
-    Only samples before ``learn_before`` are used, so later ones can judge the advice.
+    Only samples before ``learn_before`` are used, so the advice can be checked on later ones.
     """
     sources = Sources.parquet(spark, data_dir)
     history = sources.samples().where(F.col("sampled_at") < moment(learn_before))

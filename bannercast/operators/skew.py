@@ -1,12 +1,23 @@
-"""Keeping work parallel when one key, or one file, holds a large part of the rows."""
+"""Keeping work parallel when one key, or one file, holds a large part of the rows.
+
+``lookup_join`` is for raw logs, ``splittable_join`` for summaries, and ``fan_out_join`` for keys
+that repeat on both sides. All give the rows of a plain join.
+"""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most parts into which ``with_group_values`` splits a group.
-_GROUP_SALTS = 4096
+# A key is hot if it has more rows than this.
+_ROWS_PER_TASK = 5_000_000
+# Any key beyond the hottest so many has under a thousandth of the rows, and is joined without salt.
+_MAX_HOT_KEYS = 1000
+# The most parts into which the rows of one key are split.
+_MAX_SALTS = 4096
+# A scan of at most this many splits is over before a search for hot keys would pay.
+_SMALL_SCAN = 32
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -18,10 +29,32 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def skew_join(
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    scan: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join that salts the hot values of the first key.
+
+    A sketch finds them in ``scan``, the stored table behind ``rows``; by default that is ``rows``
+    itself. Only their lookup rows are copied. The salt goes by a row's input partition, which is
+    the same when a task runs again, and which also tells identical rows apart.
+    """
+    hot = _hot_keys(rows if scan is None else scan, keys[0])
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    key, parts = F.col(keys[0]), min(ceil(max(hot.values()) / _ROWS_PER_TASK), _MAX_SALTS)
+    salts = F.when(key.isNull() | key.isin(*hot), parts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.join(_copied(lookup, salts), [*keys, "_salt"], how).drop("_salt")
+
+
+def splittable_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution can always split the rows of a hot key.
+    """An equi-join in which adaptive execution is free to split the rows of a hot key.
 
     Spark splits a partition only if both sides come straight from a shuffle and no later step
     relies on the partitioning. That fails next to an aggregation or a window on the same keys.
@@ -31,7 +64,7 @@ def skew_join(
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def salted_join(
+def fan_out_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], salts: int = 32
 ) -> DataFrame:
     """A many-to-many join in which the result for one key is made by many tasks.
@@ -39,9 +72,9 @@ def salted_join(
     Adaptive execution goes by the size of the input, so it cannot see that a key multiplies. Here
     distinct rows get different salts, and ``partners``, the far smaller side, is copied to all.
     """
-    copies = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # The optimizer does not count the copies, and might broadcast them as if they were few.
-    return _salted(rows, salts).join(copies.hint("merge"), ["_salt", *keys]).drop("_salt")
+    copies = _copied(partners, F.lit(salts)).hint("merge")
+    return _salted(rows, salts).join(copies, ["_salt", *keys]).drop("_salt")
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -50,7 +83,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     A window would bring a whole group into one task. Here distinct rows get different salts, and a
     group's values are copied to just the salts that its rows have.
     """
-    salted = _salted(rows, _GROUP_SALTS)
+    salted = _salted(rows, _MAX_SALTS)
     values = salted.groupBy(*keys).agg(
         F.collect_set("_salt").alias("_salt"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
@@ -59,6 +92,18 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)
 
 
+def _hot_keys(scan: DataFrame, key: str) -> dict[str | None, int]:
+    """The values of a column that have too many rows for one task, with about how many."""
+    if scan.rdd.getNumPartitions() <= _SMALL_SCAN:
+        return {}
+    (frequent,) = scan.selectExpr(f"approx_top_k({key}, {_MAX_HOT_KEYS})").first()
+    return {value: count for value, count in frequent if count > _ROWS_PER_TASK}
+
+
 def _salted(rows: DataFrame, salts: int) -> DataFrame:
     """The salt follows from a row's values, so a task that is run again sends it the same way."""
     return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+
+
+def _copied(rows: DataFrame, salts: Column) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import Measures
+from bannercast.operators.skew import lookup_join
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
 
@@ -56,13 +57,9 @@ def samples_with(dimension: str) -> Column:
     return F.when(F.isnotnull(dimension), F.col("samples"))
 
 
-def with_broadcast(rows: DataFrame, broadcasts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows to their broadcast.
-
-    The id leads the join key, since it sorts faster than the platform. Adaptive execution splits
-    the partition of a broadcast with very many rows.
-    """
-    return rows.join(broadcasts, ["stream_id", "platform"], how)
+def with_broadcast(samples: DataFrame, broadcasts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join raw samples to their broadcast, spreading any broadcast that has very many."""
+    return lookup_join(samples, broadcasts, ["stream_id", "platform"], how)
 
 
 def of_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:

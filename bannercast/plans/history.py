@@ -23,11 +23,10 @@ from bannercast.plans.facts import (
     in_accepted_categories,
     of_targets,
     tally,
-    with_broadcast,
 )
 from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import DEFAULT_RULES, Rules
+from bannercast.rules import BROADCAST, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
 
 RUN = ("as_of",)
@@ -87,7 +86,7 @@ class PastRuns:
         samples = self.sources.samples_for(broadcasts).where(sampled_at <= ends[-1])
         return (
             tally(categorized_samples(samples), [*TALLY_KEY, first_seen.alias("first_seen")])
-            .transform(with_broadcast, of_targets(broadcasts, self.targets))
+            .join(of_targets(broadcasts, self.targets), list(BROADCAST))
             .transform(in_accepted_categories, self.sources)
             .transform(self._in_lookbacks, "started_at")
             .where("first_seen <= as_of")

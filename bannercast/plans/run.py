@@ -21,11 +21,10 @@ from bannercast.plans.facts import (
     name_facts,
     of_targets,
     tally,
-    with_broadcast,
 )
 from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import BROADCAST, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
 
 
@@ -52,7 +51,7 @@ class ProfileRun:
 
     def counted(self, tallies: DataFrame) -> DataFrame:
         """The tallies that stand for facts, with their broadcast's channel and start."""
-        recent = with_broadcast(tallies, of_targets(self.broadcasts, self.targets))
+        recent = tallies.join(of_targets(self.broadcasts, self.targets), list(BROADCAST))
         return in_accepted_categories(recent, self.sources)
 
     @cached_property

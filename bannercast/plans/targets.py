@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.numeric import round_hundredths, rounded_hours
-from bannercast.operators.skew import skew_join
+from bannercast.operators.skew import splittable_join
 from bannercast.plans.facts import samples_with
 from bannercast.rules import CHANNEL, DEFAULT_RULES, Rules
 
@@ -68,7 +68,7 @@ def measure_exposure(
     """
     ratio = exposure_ratio()
     return (
-        skew_join(targets, channels, [*by, *CHANNEL])
+        splittable_join(targets, channels, [*by, *CHANNEL])
         .where(ratio > rules.min_exposure)
         .withColumn("rip", F.least(ratio, F.lit(float(rules.max_exposure))))
     )

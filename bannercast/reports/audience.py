@@ -10,8 +10,8 @@ from bannercast.functions.labels import daypart_label
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.ranking import top_per_group, with_median
-from bannercast.operators.skew import skew_join
-from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
+from bannercast.operators.skew import lookup_join
+from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally, with_broadcast
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import broadcast_means, measured, timed, viewer_readings
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR, SAMPLE_SECONDS
@@ -97,7 +97,7 @@ def trace_ramp(samples: DataFrame, broadcasts: DataFrame, step_minutes: int = 10
         f"(sampled_at - started_at) DIV INTERVAL {step_minutes:d} MINUTES * {step_minutes:d}"
     )
     steps = tally(
-        skew_join(measured(samples), broadcasts, BROADCAST).where("sampled_at >= started_at"),
+        with_broadcast(measured(samples), broadcasts).where("sampled_at >= started_at"),
         [*BROADCAST, elapsed.alias("elapsed_minutes")],
     )
     broadcast = per(*BROADCAST)
@@ -135,7 +135,8 @@ def find_spikes(samples: DataFrame, min_excess: int = 50, deviations: float = 6)
         .where(viewer - median > F.greatest(floor, F.col("median_deviation") * deviations))
     )
     # A reading above a spike is a spike too, so the greatest match at a time is the reading itself.
-    matches = timed(samples).where(viewer > min_excess).join(spikes, ["viewer", *BROADCAST])
+    candidates = timed(samples).where(viewer > min_excess)
+    matches = lookup_join(candidates, spikes, ["stream_id", "viewer", "platform"])
     figures = dict.fromkeys(["viewer", "median_viewer", "median_deviation"], F.max)
     return combine(matches, [*BROADCAST, "sampled_at"], figures)
 

@@ -27,8 +27,7 @@ def attribute_clicks(run: ProfileRun) -> DataFrame:
         .join(run.sources.accounts(), "creator_id", "left")
     )
     on_air = (
-        samples_on_air(run)
-        .where("game_id IS NOT NULL")
+        samples_on_air(run.sources.samples().where("game_id IS NOT NULL"), run)
         .groupBy(*CHANNEL, "sampled_at", "game_id")
         .agg(F.max("viewer").alias("viewer"))
     )

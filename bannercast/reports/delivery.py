@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import in_seconds, slot_start
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.intervals import merge_intervals
-from bannercast.operators.skew import salted_join
+from bannercast.operators.skew import fan_out_join
 from bannercast.operators.time_joins import as_of_join, count_within
 from bannercast.plans.facts import with_broadcast
 from bannercast.plans.run import ProfileRun, open_run
@@ -27,11 +27,10 @@ from bannercast.storage.scratch import materialize
 FRESHNESS = timedelta(minutes=10)
 
 
-def samples_on_air(run: ProfileRun) -> DataFrame:
+def samples_on_air(samples: DataFrame, run: ProfileRun) -> DataFrame:
     """The registered channels' samples that can be fresh at some moment of the lookback."""
-    sources = run.sources
-    fresh = sources.samples().where(F.col("sampled_at") > run.rules.cutoff(run.as_of) - FRESHNESS)
-    return with_broadcast(fresh, registered(sources.broadcasts(), sources))
+    fresh = samples.where(F.col("sampled_at") > run.rules.cutoff(run.as_of) - FRESHNESS)
+    return with_broadcast(fresh, registered(run.sources.broadcasts(), run.sources))
 
 
 def ticks_with_audience(run: ProfileRun) -> DataFrame:
@@ -42,7 +41,8 @@ def ticks_with_audience(run: ProfileRun) -> DataFrame:
         .agg(F.count("*").alias("ticks"))
         .join(run.sources.accounts(), "creator_id")
     )
-    readings = combine(measured(samples_on_air(run)), [*CHANNEL, "sampled_at"], {"viewer": F.max})
+    on_air = samples_on_air(measured(run.sources.samples()), run)
+    readings = combine(on_air, [*CHANNEL, "sampled_at"], {"viewer": F.max})
     matched = as_of_join(ticks, "logged_at", readings, "sampled_at", CHANNEL, FRESHNESS)
     return matched.withColumn("audience", F.col("reading.viewer")).drop("reading")
 
@@ -83,7 +83,7 @@ def recent_spans(run: ProfileRun) -> DataFrame:
 def cover_broadcasts(run: ProfileRun) -> DataFrame:
     """The ticks and clicks within each creator's recent broadcasts, and the share with a banner."""
     sources, rules = run.sources, run.rules
-    spans = salted_join(recent_spans(run), sources.accounts(), CHANNEL).select(
+    spans = fan_out_join(recent_spans(run), sources.accounts(), CHANNEL).select(
         *BROADCAST, "creator_id", "first_at", "last_at", "samples"
     )
     events = {"ticks": (sources.ticks(), "logged_at"), "clicks": (sources.clicks(), "clicked_at")}
@@ -103,7 +103,7 @@ def map_unsold_inventory(run: ProfileRun) -> DataFrame:
         .join(registered(sources.broadcasts(), sources), list(BROADCAST))
     )
     per_channel = combine(per_broadcast, [*CHANNEL, "slot"], {"audience": F.sum})
-    live = salted_join(per_channel, sources.accounts(), CHANNEL)
+    live = fan_out_join(per_channel, sources.accounts(), CHANNEL)
     banners = run.recent(sources.ticks(), "logged_at").select(
         "creator_id", slot_start("logged_at", width).alias("slot"), F.lit(True).alias("filled")
     )

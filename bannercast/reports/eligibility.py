@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import union_all
-from bannercast.operators.skew import skew_join
+from bannercast.operators.skew import splittable_join
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.targets import exposure_ratio
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, PROFILE_KEY
@@ -36,7 +36,7 @@ def explain_exclusions(run: ProfileRun) -> DataFrame:
         run.sources.accounts()
         .join(run.targets.drop("streamer_id"), list(PROFILE_KEY), "left")
         .join(run.click_averages, "creator_id", "left")
-        .transform(skew_join, run.channels, CHANNEL, "left")
+        .transform(splittable_join, run.channels, CHANNEL, "left")
         .select(*PROFILE_KEY, "streamer_id", reason.alias("reason"))
     )
 

@@ -20,7 +20,6 @@ from bannercast.plans.facts import (
     categorized_samples,
     in_accepted_categories,
     tally,
-    with_broadcast,
 )
 from bannercast.plans.profiles import (
     PROFILE_COLUMNS,
@@ -29,7 +28,7 @@ from bannercast.plans.profiles import (
     summarize_channels,
 )
 from bannercast.plans.targets import select_targets
-from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
 from bannercast.storage.files import Folder
@@ -117,10 +116,8 @@ class LiveProfiles(LiveJob):
     def _tallies_in(self, batch: DataFrame) -> DataFrame:
         """The batch's tallies of recent broadcasts, with the ``day`` on which those started."""
         broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
-        return with_broadcast(
-            batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES),
-            broadcasts.withColumn("day", F.to_date("started_at")),
-        )
+        tallies = batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES)
+        return tallies.join(broadcasts.withColumn("day", F.to_date("started_at")), list(BROADCAST))
 
     def _add_tallies(self, batch: DataFrame) -> Change:
         tallies = in_accepted_categories(self._tallies_in(batch), self.static)

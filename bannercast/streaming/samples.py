@@ -62,8 +62,8 @@ class SampleIngest(LiveJob):
         stored = self.table.read(self.table.partitions_of(batch)).withColumn("reading", reading)
         arrived = batch.withColumn("reading", reading)
         return (
-            arrived.join(stored.join(arrived, keys, "left_semi"), keys, "left_anti")
-            .transform(with_broadcast, self.static.broadcasts(), "left")
+            with_broadcast(arrived, self.static.broadcasts(), "left")
+            .join(stored.join(arrived, keys, "left_semi"), keys, "left_anti")
             .join(self.static.category_labels(), list(CATEGORY), "left")
         )
 

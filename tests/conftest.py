@@ -19,6 +19,8 @@ def spark():
         session_builder("bannercast-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # Report shuffle sizes as coarsely as Spark does for a cluster's thousands of partitions.
+        .config("spark.shuffle.minNumPartitionsToHighlyCompress", "20")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{SHORT_LIVED_JVM} -Duser.timezone=Asia/Seoul")
         .config("spark.ui.showConsoleProgress", "false")
@@ -69,6 +71,13 @@ def shared(tmp_path_factory, monkeypatch):
     return folder
 
 
+@pytest.fixture
+def eager_salting(monkeypatch):
+    """Treat keys of small tables as hot, the way those of large ones would be."""
+    monkeypatch.setattr("bannercast.operators.skew._SMALL_SCAN", 0)
+    monkeypatch.setattr("bannercast.operators.skew._ROWS_PER_TASK", 80)
+
+
 @pytest.fixture(autouse=True)
 def no_real_database(monkeypatch):
     """Keep the tests away from any database that the developer's shell points to."""

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
-from bannercast.operators.skew import salted_join, skew_join, use_all_cores, with_group_values
+from bannercast.operators.skew import (
+    fan_out_join,
+    lookup_join,
+    splittable_join,
+    use_all_cores,
+    with_group_values,
+)
 from tests.support import frame, physical_plan, settings
 
 ROWS = 30_000
@@ -39,14 +45,32 @@ def collect_spread(result) -> list:
     return sorted(rows, key=lambda row: row.id)
 
 
-def test_skew_join_splits_next_to_an_aggregate(rows):
-    result = collect_spread(skew_join(rows, rows.groupBy("key").count(), ["key"]))
+@pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
+def test_lookup_join_spreads_identical_rows_by_itself(spark, eager_salting, hot_key):
+    plain = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
+    }
+    key = f"if(id % 3 = 0, {hot_key}, string(id % 997 + 1)) AS key"
+    log = spark.range(ROWS, numPartitions=64).selectExpr(key)
+    lookup = spark.range(1000).selectExpr("string(id) AS key", "id AS found")
+    with settings(spark, plain):
+        joined = lookup_join(log, lookup, ["key"], "left")
+        result = joined.select("found", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.found or 0 for row in result) == SIZES
+    assert sum(row.found is None for row in result) == (SIZES[0] if hot_key == "NULL" else 0)
+    assert max(Counter(row.task for row in result).values()) <= ROWS / 5
+
+
+def test_splittable_join_splits_next_to_an_aggregate(rows):
+    result = collect_spread(splittable_join(rows, rows.groupBy("key").count(), ["key"]))
     assert [row["count"] for row in result] == [SIZES[key] for key in KEYS]
 
 
-def test_salted_join_spreads_a_key_that_multiplies(spark, rows):
+def test_fan_out_join_spreads_a_key_that_multiplies(spark, rows):
     partners = frame(spark, [(0, "a"), (0, "b"), (None, "c")], "key long, partner string")
-    result = collect_spread(salted_join(rows, partners, ["key"], salts=200))
+    result = collect_spread(fan_out_join(rows, partners, ["key"], salts=200))
     expected = [(number, partner) for number in range(0, ROWS, 3) for partner in "ab"]
     assert sorted((row.id, row.partner) for row in result) == expected
 
