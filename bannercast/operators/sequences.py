@@ -3,6 +3,7 @@
 A plain window would sort all rows of a key in one task. These work on blocks of a key's time, and
 then stitch the blocks together from one or two rows each. So a task holds either the distinct times
 of one block or a key's blocks, and both are bounded by the clock, not by the number of rows.
+``skew.block_width`` finds a width of block that suits the data.
 """
 
 from collections.abc import Sequence

@@ -5,11 +5,15 @@ that repeat on both sides. All give the rows of a plain join.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 from math import ceil
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bannercast.functions.clock import HOUR, slot_start
+
 # A key is hot if it has more rows than this.
 _ROWS_PER_TASK = 5_000_000
 # Any key beyond the hottest so many has under a thousandth of the rows, and is joined without salt.
@@ -29,6 +33,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def block_width(scan: DataFrame, key: str, time: str) -> timedelta:
+    """An hour, or a part of it if some key has more rows within an hour than a task should sort."""
+    hours = scan.select(F.xxhash64(key, slot_start(time, HOUR)).alias("hour"))
+    return HOUR // _parts_for(_hot_keys(hours, "hour"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,8 +55,8 @@ def lookup_join(
     hot = _hot_keys(rows if scan is None else scan, keys[0])
     if not hot:
         return rows.join(lookup, list(keys), how)
-    key, parts = F.col(keys[0]), min(ceil(max(hot.values()) / _ROWS_PER_TASK), _MAX_SALTS)
-    salts = F.when(key.isNull() | key.isin(*hot), parts).otherwise(1)
+    key = F.col(keys[0])
+    salts = F.when(key.isNull() | key.isin(*hot), _parts_for(hot)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     return salted.join(_copied(lookup, salts), [*keys, "_salt"], how).drop("_salt")
 
@@ -92,7 +102,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)
 
 
-def _hot_keys(scan: DataFrame, key: str) -> dict[str | None, int]:
+def _hot_keys(scan: DataFrame, key: str) -> dict[Any, int]:
     """The values of a column that have too many rows for one task, with about how many."""
     if scan.rdd.getNumPartitions() <= _SMALL_SCAN:
         return {}
@@ -100,6 +110,10 @@ def _hot_keys(scan: DataFrame, key: str) -> dict[str | None, int]:
     return {value: count for value, count in frequent if count > _ROWS_PER_TASK}
 
 
+def _parts_for(hot_keys: dict[Any, int]) -> int:
+    return min(ceil(max(hot_keys.values(), default=1) / _ROWS_PER_TASK), _MAX_SALTS)
+
+
 def _salted(rows: DataFrame, salts: int) -> DataFrame:
     """The salt follows from a row's values, so a task that is run again sends it the same way."""
     return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))

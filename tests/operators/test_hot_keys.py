@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
 from bannercast.operators.skew import (
+    block_width,
     fan_out_join,
     lookup_join,
     splittable_join,
@@ -104,6 +106,13 @@ def test_medians_of_histograms(spark):
     assert set(medians.collect()) == {(key, statistics.median(groups[key])) for key in groups}
 
 
+@pytest.mark.parametrize("seconds_apart, minutes", [(1, 10), (200, 60)])
+def test_blocks_narrow_only_for_a_crowded_hour(spark, eager_salting, seconds_apart, minutes):
+    time = f"TIMESTAMP_NTZ '2024-01-10 20:00:00' + INTERVAL {seconds_apart} SECONDS * id AS time"
+    log = spark.range(480).selectExpr("'one' AS key", time)
+    assert block_width(log, "key", "time") == timedelta(minutes=minutes)
+
+
 def test_only_a_narrow_scan_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(100, numPartitions=cores)

@@ -7,6 +7,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from bannercast.functions.clock import HOUR
 from bannercast.operators.intervals import merge_intervals, sessionize
 from bannercast.operators.sequences import collapse_runs, summarize_gaps, value_changes
 from bannercast.operators.time_joins import as_of_join, count_within
@@ -41,6 +42,11 @@ def rows(spark):
     return as_frame(spark, TIMELINES)
 
 
+@pytest.fixture(params=[HOUR, HOUR // 7, HOUR // 4096], ids=str)
+def block(request):
+    return request.param
+
+
 def merged(intervals: list[tuple], gap: timedelta) -> list[list]:
     result = []
     for key, start, end, events in sorted(intervals):
@@ -51,34 +57,35 @@ def merged(intervals: list[tuple], gap: timedelta) -> list[list]:
     return result
 
 
-def test_value_changes(rows):
+def test_value_changes(rows, block):
     expected = [
         (key, time, value, value_before, time_before)
         for key, timeline in TIMELINES.items()
         for (time_before, value_before), (time, value) in pairwise(timeline)
         if value != value_before
     ]
-    assert_same_rows(value_changes(rows, ["key"], "time", "value", ["time"]), expected)
+    assert_same_rows(value_changes(rows, ["key"], "time", "value", ["time"], block), expected)
 
 
-def test_collapse_runs(rows):
+def test_collapse_runs(rows, block):
     expected = [
         (key, number, value, len(list(run)))
         for key, timeline in TIMELINES.items()
         for number, (value, run) in enumerate(groupby(value for _, value in timeline), start=1)
     ]
     counted = rows.withColumn("rows", F.lit(1))
-    assert_same_rows(collapse_runs(counted, ["key"], "time", "value", {"rows": F.sum}), expected)
+    runs = collapse_runs(counted, ["key"], "time", "value", {"rows": F.sum}, block)
+    assert_same_rows(runs, expected)
 
 
-def test_summarize_gaps(rows):
+def test_summarize_gaps(rows, block):
     expected = []
     for key, timeline in TIMELINES.items():
         times = [time for time, _ in timeline]
         gaps = [later - earlier for earlier, later in pairwise(times)]
         long_gaps = sum(gap > GAP for gap in gaps)
         expected.append((key, len(times), times[0], times[-1], max(gaps, default=None), long_gaps))
-    assert_same_rows(summarize_gaps(rows, ["key"], "time", GAP), expected)
+    assert_same_rows(summarize_gaps(rows, ["key"], "time", GAP, block), expected)
 
 
 def test_sessionize_counts_repeated_events(rows):
