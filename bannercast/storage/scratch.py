@@ -1,9 +1,10 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer chooses later joins by the table's measured size, whereas a checkpoint would keep the
     size estimate of its plan, which compounds in a loop.
     """
-    spark = rows.sparkSession
-    path = f"{_scope_folder.get() or shared_folder(spark)}/scratch-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(_current_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put what is materialized within the block in a new folder, and remove that afterwards."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put what is materialized within the block in a new folder, and remove that afterwards.
+
+    Gives a function that materializes a result outside that folder, so that it outlasts the block.
+    """
+    keep = partial(_store, _current_folder(spark))
     folder = new_folder(spark, "scratch")
     outer = _scope_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(outer)
         system, path = locate(spark, folder)
         system.delete(path, True)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or shared_folder(spark)
+
+
+def _store(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/scratch-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
