@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for intermediate files, which goes when the current scope ends."""
+    return f"{_current_folder(spark)}/scratch-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a Parquet table in the shared folder, and read them from there.
 
