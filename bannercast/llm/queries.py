@@ -1,11 +1,17 @@
 """Each corpus operator on its whole table, with digests in place of the long results."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.llm.decontamination import find_contamination
+from bannercast.llm.embedding_dedup import embedding_duplicates
 from bannercast.llm.language import identify_language, train_language_filters
 from bannercast.llm.line_dedup import build_line_index, drop_repeated_lines
+from bannercast.llm.near_dedup import near_duplicates
 from bannercast.llm.pieces import decode_pieces, encode_pieces
+from bannercast.llm.pii import replace_personal_data
 from bannercast.llm.tables import (
     PIECE_MODEL,
     WORD_TOKENIZER,
@@ -15,6 +21,12 @@ from bannercast.llm.tables import (
 )
 from bannercast.llm.token_counts import count_tokens
 from bannercast.llm.toxicity import score_toxicity, train_toxicity
+from bannercast.llm.warc import read_archive, write_archive
+from bannercast.storage.scratch import scratch_path
+
+SURROGATE_KEY_VARIABLE = "BANNERCAST_SURROGATE_KEY"
+# Anyone can read this key, and so test guesses against the surrogates that it gives.
+_PUBLIC_TRIAL_KEY = "bannercast trial"
 
 
 def piece_round_trip(
@@ -44,6 +56,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data, and where they stand.
+
+    Set ``BANNERCAST_SURROGATE_KEY`` to a secret for any result that is to leave your hands.
+    """
+    key = os.environ.get(SURROGATE_KEY_VARIABLE) or _PUBLIC_TRIAL_KEY
+    return replace_personal_data(read_table(spark, data_dir, "documents"), key.encode()).select(
+        "doc_id",
+        F.col("safe_text").alias("text"),
+        F.size("entities").cast("long").alias("n_entities"),
+        "entities",
+    )
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.95 or more, and keep the first of each."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings")).groups
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing each payload once, and fetch them back through the URL index."""
+    pages, path = read_table(spark, data_dir, "pages"), scratch_path(spark)
+    write_archive(pages, path)
+    return read_archive(pages, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with filters learned without the held-out third."""
     docs = read_table(spark, data_dir, "documents")
@@ -55,6 +95,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it gives away items of the benchmark, which, and how fully."""
+    docs, items = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return find_contamination(docs, items).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaked_items").cast("long").alias("n_items"),
+        F.col("leaked_items.item_id").alias("item_ids"),
+        F.coalesce(F.array_max("leaked_items.question_overlap"), F.lit(0.0)).alias("max_overlap"),
+    )
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines of 40 characters or more that five or more documents share, but for the last."""
     docs = read_table(spark, data_dir, "documents")
@@ -72,3 +124,8 @@ def document_token_counts(
     return count_tokens(sized, tokenizer_file(WORD_TOKENIZER, tokenizer_dir)).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_length).alias("over_limit")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
