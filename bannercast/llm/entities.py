@@ -32,6 +32,8 @@ TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _KEY_PREFIX = r"(?:A[KS]IA|gh[pousr]_|[sp]k_live_|sk-|xox[abp]-|AIza)"
+# A secret has some letters or digits of its own; "********" has been hidden already.
+_NO_MASK = rf"""(?={_KEY_PREFIX}?+(?:[^\s"',;\p{{L}}\d]{{0,3}}+[\p{{L}}\d]){{4}})"""
 _SECRET_LABEL = (
     r"(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)"
     r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
@@ -40,7 +42,10 @@ _SECRET_LABEL = (
 # Each kind of entity with a fixed form. The first that matches wins.
 PATTERNS = {
     "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "secret": rf"""{_KEY_PREFIX}[\w-]{{16,}}+|{_SECRET_LABEL}[^\s"',;]{{5,}}[^\s"',;.]""",
+    "secret": (
+        rf"{_KEY_PREFIX}{_NO_MASK}[\w-]{{16,}}+"
+        rf"""|{_SECRET_LABEL}{_NO_MASK}[^\s"',;]{{5,}}[^\s"',;.]"""
+    ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{1,5}}::{_HEX_GROUPS}{{0,4}}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?\d[A-Z\d]{3}){1,5}(?: ?\d{1,3})?",
@@ -84,19 +89,55 @@ def mention_pattern(text: Column) -> Column:
 
 
 def kind_of(mention: Column) -> Column:
-    kinds = (
-        F.when(mention.rlike(rf"\A(?:{pattern})\z"), kind) for kind, pattern in PATTERNS.items()
+    """Null for a number that looks like a card or an account, but has wrong check digits."""
+    kinds = (F.when(mention.rlike(rf"\A(?:{form})\z"), kind) for kind, form in PATTERNS.items())
+    kind = F.coalesce(*kinds, F.when(mention.rlike("[=:]"), "secret"), F.lit("name"))
+    number = _without_separators(mention)
+    is_valid = (
+        F.when(kind == "card", with_luhn_digit(number) == number)
+        .when(kind == "iban", with_iban_digits(number) == number)
+        .otherwise(True)
     )
-    return F.coalesce(*kinds, F.when(mention.rlike("[=:]"), "secret"), F.lit("name"))
+    return F.when(is_valid, kind)
 
 
 def identity_of(mention: Column, kind: Column) -> Column:
     """What all ways of writing one entity have in common. A phone's is its last ten digits."""
-    compact = F.regexp_replace(mention, r"[^A-Z\d]", "")
+    number = _without_separators(mention)
+    public_part = f"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{16}}))?"
     return (
         F.when(kind.isin("email", "ipv6"), F.lower(mention))
-        .when(kind.isin("card", "iban", "ssn"), compact)
-        .when(kind == "phone", F.right(compact, F.lit(10)))
-        .when(kind == "secret", F.regexp_replace(mention, f"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{16}}))?", ""))
+        .when(kind.isin("card", "iban", "ssn"), number)
+        .when(kind == "phone", F.right(number, F.lit(10)))
+        .when(kind == "secret", F.regexp_replace(mention, public_part, ""))
         .otherwise(mention)
     )
+
+
+def with_luhn_digit(card: Column) -> Column:
+    """A card number with its last digit put right."""
+
+    def worth(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
+
+    body = F.left(card, F.length(card) - 1)
+    worths = F.transform(F.split(F.reverse(body), ""), worth)
+    total = F.aggregate(worths, F.lit(0), lambda so_far, each: so_far + each)
+    return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def with_iban_digits(iban: Column) -> Column:
+    """An IBAN with its two check digits put right, by ISO 7064 with letters counted from 10."""
+
+    def shifted_in(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+    characters = F.split(F.concat(account, country, F.lit("00")), "")
+    check = 98 - F.aggregate(characters, F.lit(0), shifted_in)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
+
+
+def _without_separators(number: Column) -> Column:
+    return F.regexp_replace(number, r"[^A-Z\d]", "")

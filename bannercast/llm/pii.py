@@ -22,15 +22,17 @@ _MAX_ROUNDS = 20
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Add ``safe_text``, and ``entities``: the ``start, end, kind, surrogate`` of each replacement.
 
-    The kinds are name, email, phone, card, iban, ssn, ipv4, ipv6 and secret. Spans count the code
-    points of the original from 0, and exclude their end. A text without entities, an empty one
-    too, is returned unchanged, and a null one stays null. The same key and corpus give the same
-    result. The key becomes part of the query plan, so guard Spark's event logs as you guard it.
+    The kinds are name, email, phone, ssn, ipv4, ipv6, secret and, if their check digits are right,
+    card and iban. Spans count the code points of the original from 0, and exclude their end. A
+    text without entities, an empty one too, is returned unchanged, and a null one stays null.
+
+    The same key and corpus give the same result. The key becomes part of the query plan, so guard
+    Spark's event logs as you guard it.
     """
     texts = docs.select(content_key(text).alias("text_key"), F.make_valid_utf8(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         mentions = materialize(_mentions(texts))
-        surrogates = assign_surrogates(mentions.select("kind", "identity"), key)
+        surrogates = assign_surrogates(mentions.select("kind", "identity").dropna(), key)
         replacements = keep(_replacements(mentions, surrogates))
 
     text_key, found = unused_name(), unused_name()
@@ -41,9 +43,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
         lambda between, surrogate: F.concat_ws("", between, surrogate),
     )
     safe_text = F.when(F.col(found).isNull(), F.col(text)).otherwise(F.array_join(rewritten, ""))
+    entities = F.filter(F.coalesce(found, F.array()), lambda mention: mention.kind.isNotNull())
     return (
         docs.join(replacements.toDF(text_key, found), content_key(text) == F.col(text_key), "left")
-        .withColumns({"safe_text": safe_text, "entities": F.coalesce(found, F.array())})
+        .withColumns({"safe_text": safe_text, "entities": entities})
         .drop(text_key, found)
     )
 
@@ -108,13 +111,16 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
-    """The replacements of each text in order. A group is as large as one text allows."""
+    """The mentions of each text in order; one without a kind stands for itself.
+
+    A group is no larger than one text allows.
+    """
     so_far = Window.partitionBy("text_key").orderBy("number")
     end = F.sum(F.col("gap") + F.length("mention")).over(so_far).cast("int")
     written = in_format_of(*map(F.col, ("mention", "kind", "identity", "surrogate")))
     return (
-        splittable_join(mentions, surrogates, ["kind", "identity"])
-        .withColumns({"end": end, "surrogate": written})
+        splittable_join(mentions, surrogates, ["kind", "identity"], "left")
+        .withColumns({"end": end, "surrogate": F.nvl2("kind", written, "mention")})
         .withColumn("start", F.col("end") - F.length("mention"))
         .groupBy("text_key")
         .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS entities"))

@@ -39,14 +39,17 @@ def keyed_seed(key: bytes, message: Column) -> Column:
 def surrogate_for(kind: Column, identity: Column, seed: Column, stretch: int) -> Column:
     """Another entity of the same kind and shape. Names grow by ``stretch`` syllables."""
     scrambled = _scramble(identity, seed, _ALPHABETS)
-    same_start = F.concat(F.left(identity, F.lit(1)), F.substr(scrambled, F.lit(2)))
     top_level = F.regexp_extract(identity, r"\.[^.]+$", 0)
+
+    def keeping(first: int) -> Column:
+        return F.overlay(scrambled, F.left(identity, F.lit(first)), 1)
+
     return (
         F.when(kind == "name", _name(identity, seed, stretch))
         .when(kind == "email", F.concat(F.regexp_replace(scrambled, r"\.[^.]+$", ""), top_level))
-        .when(kind == "phone", same_start)
-        .when(kind == "card", _with_luhn_digit(F.regexp_replace(same_start, r"\d$", "")))
-        .when(kind == "iban", _iban(F.left(identity, F.lit(2)), F.substr(scrambled, F.lit(5))))
+        .when(kind == "phone", keeping(1))
+        .when(kind == "card", entities.with_luhn_digit(keeping(1)))
+        .when(kind == "iban", entities.with_iban_digits(keeping(2)))
         .when(kind == "ssn", _ssn(seed))
         .when(kind == "ipv4", _ipv4(identity, seed, keep_widths=stretch == 0))
         .when(identity.rlike(r"^[\da-f:]+$"), _scramble(identity, seed, _HEX_ALPHABETS))
@@ -133,27 +136,6 @@ def _name(name: Column, seed: Column, stretch: int) -> Column:
     )
 
 
-def _with_luhn_digit(number: Column) -> Column:
-    def worth(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, digits, "0246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    worths = F.transform(F.split(F.reverse(number), ""), worth)
-    total = F.aggregate(worths, F.lit(0), lambda so_far, each: so_far + each)
-    return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-def _iban(country: Column, account: Column) -> Column:
-    """The check digits are those of ISO 7064, with the letters counted from 10."""
-
-    def shifted_in(remainder: Column, character: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
-
-    characters = F.split(F.concat(account, country, F.lit("00")), "")
-    check = 98 - F.aggregate(characters, F.lit(0), shifted_in)
-    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), account)
-
-
 def _ssn(seed: Column) -> Column:
     """No part of a social security number is zero, and its area is below 666."""
     parts = (
