@@ -64,6 +64,7 @@ def decode_pieces(
     model = rows.sparkSession.sparkContext.broadcast(PieceModel(Path(model_path).read_bytes()))
 
     def decode(lists: pa.Array) -> pa.StructArray:
+        lists = _without_nulls(lists)
         texts = model.value.decode(lists)
         _audit(model.value.library.decode, lists, texts, audit_every)
         return fields(decoded=texts)
@@ -136,7 +137,7 @@ class PieceModel:
 
     def decode(self, lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids. A control id has no text, but ends a run of bytes."""
-        ids, offsets = from_lists(_without_nulls(lists))
+        ids, offsets = from_lists(lists)
         size = len(self._is_control)
         if len(ids) and not 0 <= ids.min() <= ids.max() < size:
             raise ValueError(f"piece ids must be from 0 to {size - 1}")
