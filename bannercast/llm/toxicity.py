@@ -29,6 +29,8 @@ from bannercast.storage.scratch import materialize, scratch_scope
 _GRAM_SIZES = range(3, 7)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+# Every bag also holds this many zero vectors, so that a stray n-gram cannot decide a short text.
+_PADDING = 200
 
 
 @dataclass(frozen=True)
@@ -38,8 +40,8 @@ class Training:
     examples_per_class: int = 3000
     vocabulary: int = 2048
     dimensions: int = 8
-    steps: int = 150
-    learning_rate: float = 0.1
+    steps: int = 200
+    learning_rate: float = 0.03
     weight_decay: float = 3e-4
 
 
@@ -60,7 +62,7 @@ class ToxicityModel:
         for hashes, offsets in character_grams(texts, _GRAM_SIZES):
             total += row_sums(self._margins.take(_bucket(hashes)), offsets, np.float64)
             grams += np.diff(offsets)
-        margin = total / np.maximum(grams, 1) + (self.bias[1] - self.bias[0])
+        margin = total / (grams + _PADDING) + (self.bias[1] - self.bias[0])
         return pa.array((1 + np.tanh(margin / 2)) / 2)
 
     @cached_property
@@ -194,7 +196,7 @@ def _bags(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndar
             rows, found = _rows_and_buckets(texts)
             cells = rows * (size + 1) + column_of[found]
             counts = np.bincount(cells, minlength=len(texts) * (size + 1)).reshape(len(texts), -1)
-            parts = counts[:, :size] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+            parts = counts[:, :size] / (counts.sum(axis=1, keepdims=True) + _PADDING)
             return to_lists(parts.astype(np.float32).ravel(), np.arange(len(texts) + 1) * size)
 
         for batch in batches:
@@ -245,7 +247,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 class _Adam:
     """The optimizer of Kingma and Ba (2015), which changes an array in place."""
 
-    _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-8
+    # The first gradients are large; remembering them for long would stall the later steps.
+    _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.9, 1e-8
 
     def __init__(self, values: np.ndarray):
         self._values, self._steps = values, 0
