@@ -32,7 +32,7 @@ _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 def url_key(url: str | Column) -> Column:
     """``https://www.Example.com/a?y=1&x=2#top`` becomes ``com,example)/a?x=2&y=1``.
 
-    The pages of a site, and the sites of a domain, thus lie together. A null URL is ``about:blank``.
+    The pages of a site, and the sites of a domain, thus lie together. Null is ``about:blank``.
     """
     known = F.coalesce(F.nullif(whole_text(url), F.lit("")), F.lit(NO_URL))
     plain = F.regexp_replace(F.lower(known), r"[\x00-\x20]", "%20")
@@ -67,7 +67,8 @@ def write_capture_index(captures: DataFrame, path: str, lines_per_block: int = 1
                 block = list(islice(lines, lines_per_block))
         with new_file(folder, f"{name}.idx") as stream:
             stream.write(b"".join(b"%b %b %d %d\n" % entry for entry in directory))
-        yield pa.record_batch({"first": [directory[0][0]], "last": [directory[-1][1]], "name": [name]})
+        first, last = directory[0][0], directory[-1][1]
+        yield pa.record_batch({"first": [first], "last": [last], "name": [name]})
 
     details = F.to_json(F.struct("url", "digest", "filename", "offset", "length"))
     line = F.concat(F.concat_ws(" ", url_key("url"), "timestamp", details), F.lit("\n"))
@@ -82,7 +83,8 @@ def find_captures(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
     folder = folder_uri(spark, path)
     # There is one row for each task that wrote the index.
     parts = spark.read.schema(_PARTS).parquet(f"{path}/parts").collect()
-    shared = spark.sparkContext.broadcast(sorted((bytes(a), bytes(b), name) for a, b, name in parts))
+    in_order = sorted((bytes(first), bytes(last), name) for first, last, name in parts)
+    shared = spark.sparkContext.broadcast(in_order)
 
     def find_blocks(batches: Batches) -> Batches:
         directory_of = lru_cache(2)(lambda name: _read_directory(folder, name))

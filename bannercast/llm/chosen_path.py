@@ -9,6 +9,7 @@ exhaustively, large ones branch again, and independent trees are grown until the
 from dataclasses import dataclass
 from itertools import count
 from math import comb
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ class Forest:
     reach: int
 
     @classmethod
-    def for_recall(cls, threshold: float, recall: float, shuffles: int, small_node: int) -> "Forest":
+    def for_recall(cls, threshold: float, recall: float, shuffles: int, small_node: int) -> Self:
         """The fewest trees that find a pair at the threshold with this probability.
 
         The number of tokens that the pair shares is binomial. Given that, its common paths are a
@@ -93,7 +94,7 @@ class Forest:
 
 
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
-    """From stored rows of ``id, tokens``, rows of ``group, id`` in which similar sets share a group.
+    """From stored rows of ``id, tokens``, rows of ``group, id``; similar sets share a group.
 
     A node reports no pairs, but clusters of sets with close sketches, each under its smallest id.
     Clusters whose leaders follow the same leader form a group, so that the many nodes in which
@@ -165,7 +166,8 @@ def _visit(units: DataFrame, forest: Forest, is_last: bool) -> DataFrame:
         ids, is_large = batch["id"].to_numpy(), batch["is_large"].to_numpy(False)
         sketches = from_strings(batch["sketch"])[0].reshape(-1, TOKENS)
         unit = row_numbers(offsets)
-        clusters = _compare_all(sketches, np.flatnonzero(~is_large), offsets[unit + 1], forest.reach)
+        small = np.flatnonzero(~is_large)
+        clusters = _compare_all(sketches, small, offsets[unit + 1], forest.reach)
 
         large = np.flatnonzero(is_large)
         from_pivot = _distances(sketches, large, offsets[unit[large]])

@@ -188,7 +188,7 @@ class Benchmark:
     def _shares_a_gram(
         self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
-        """BM25 ignores order; this rules out at once the passages that have only scattered words."""
+        """BM25 ignores order; this rules out at once the passages with only scattered words."""
         counts = np.maximum(lengths - self._rules.gram_words + 1, 0)
         grams = hash_windows(words, self._rules.gram_words)[ranges(starts, counts)]
         known = self._grams.get(_gram_keys(grams, np.repeat(items, counts))) != HashTable.ABSENT

@@ -171,7 +171,10 @@ class Shard:
     def _clumps_near(self, queries: np.ndarray, beam: int) -> Iterator[tuple[int, int]]:
         """Pairs of a query's number and a clump. A beam as wide as the shard is brute force."""
         size, cosine = len(self.ids), self.threshold - _ROUNDING
-        hits = self._graph.within(queries, cosine, beam) if beam < size else self._scan(queries, cosine)
+        if beam < size:
+            hits = self._graph.within(queries, cosine, beam)
+        else:
+            hits = self._scan(queries, cosine)
         for rows, nodes in hits:
             for pair in distinct(rows * size + self._clump_of[nodes]).tolist():
                 yield divmod(pair, size)
@@ -179,7 +182,8 @@ class Shard:
     def _scan(self, queries: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         step = ceil(_MATRIX_CELLS / len(self.ids))
         for start in range(0, len(queries), step):
-            rows, nodes = np.nonzero(queries[start : start + step] @ self._graph.vectors.T >= cosine)
+            cosines = queries[start : start + step] @ self._graph.vectors.T
+            rows, nodes = np.nonzero(cosines >= cosine)
             yield start + rows, nodes
 
 
@@ -221,7 +225,9 @@ def _search_shards(shards: DataFrame, folder: str, audit: Audit) -> DataFrame:
                 one = load(first)
                 yield from _link(one, one if first == second else load(second), audit).to_batches()
 
-    partners = shards.selectExpr("length", "explode(sequence(0, shard)) AS shard", "file AS partner")
+    partners = shards.selectExpr(
+        "length", "explode(sequence(0, shard)) AS shard", "file AS partner"
+    )
     pairs = materialize(shards.join(partners, ["length", "shard"]).select("file", "partner"))
     tasks = min(max(pairs.count(), 1), 100 * shards.sparkSession.sparkContext.defaultParallelism)
     return map_batches(pairs.repartition(tasks), search, _FOUND)
@@ -243,7 +249,8 @@ def _link(one: Shard, other: Shard, audit: Audit) -> pa.Table:
         pairs |= {pair[::-1] for pair in reverse}
 
     ids = np.concatenate([shard.ids for shard in shards])
-    shift, n_links, sets = len(ids) - len(other.ids), np.zeros(len(ids), np.int64), UnionFind(len(ids))
+    shift = len(ids) - len(other.ids)
+    n_links, sets = np.zeros(len(ids), np.int64), UnionFind(len(ids))
     for own, foreign in pairs:
         is_same = one is other and own == foreign
         for rows, columns, linked in _verify(one, own, other, foreign, is_same):

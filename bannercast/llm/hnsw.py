@@ -81,12 +81,14 @@ class SmallWorld:
         entries = np.zeros(len(nodes), np.int64)
         for layer in self._layers:
             new = nodes[nodes < len(layer)]
-            found, cosines = self._search(layer, self.vectors[nodes], entries, beam if len(new) else 1)
+            width = beam if len(new) else 1
+            found, cosines = self._search(layer, self.vectors[nodes], entries, width)
             entries = found[:, 0]
             if len(new):
                 is_older = (np.isfinite(cosines) & (found < new[0]))[: len(new)]
                 peers = np.argsort(-self.vectors[new] @ self.vectors[new].T)[:, : self._degree + 1]
-                offered = np.hstack([np.where(is_older, found[: len(new)], new[:, None]), new[peers]])
+                older = np.where(is_older, found[: len(new)], new[:, None])
+                offered = np.hstack([older, new[peers]])
                 self._choose_neighbours(layer, new, offered, self._degree)
                 self._link_back(layer, new)
 

@@ -19,7 +19,14 @@ from xxhash import xxh3_128_digest
 from bannercast.llm.arrays import distinct, to_lists
 from bannercast.llm.perfect_hash import PerfectHash
 from bannercast.llm.text import ASCII_SPACES
-from bannercast.llm.workers import Batches, fields, map_batches, unused_name, whole_text, with_fields
+from bannercast.llm.workers import (
+    Batches,
+    fields,
+    map_batches,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from bannercast.operators.skew import splittable_join
 from bannercast.storage.scratch import materialize, scratch_scope
 
@@ -84,7 +91,7 @@ def drop_repeated_lines(
 
 
 class _Shard:
-    """Arrays about some lines, in the order of their perfect hash. Fingerprints reject all others."""
+    """Arrays about some lines, in the order of their perfect hash. Fingerprints reject others."""
 
     def __init__(self, lines: pa.Table):
         hashes, fingerprints = lines["hash"].to_numpy(), lines["fingerprint"].to_numpy()

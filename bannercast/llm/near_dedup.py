@@ -45,7 +45,9 @@ def near_duplicates(
         linkable = summaries.where("id IS NOT NULL AND n_shingles > 0")
         sets = materialize(
             linkable.groupBy("digest").agg(
-                F.min("id").alias("id"), F.count("*").alias("copies"), F.min("tokens").alias("tokens")
+                F.min("id").alias("id"),
+                F.count("*").alias("copies"),
+                F.min("tokens").alias("tokens"),
             )
         )
         originals = sets.where("copies > 1").selectExpr("digest", "id AS original")

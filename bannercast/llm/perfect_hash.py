@@ -33,7 +33,8 @@ class PerfectHash:
     def numbers(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
         numbers, pending, level_start = np.full(len(high), -1), np.arange(len(high)), 0
         for level, size in enumerate(self._sizes):
-            word, place = np.divmod(level_start + _bits(high[pending], low[pending], level, size), 64)
+            bits = level_start + _bits(high[pending], low[pending], level, size)
+            word, place = np.divmod(bits, 64)
             own_bit = np.uint64(1) << place.astype(np.uint64)
             words = self._words[word]
             rank = self._ones_before[word] + np.bitwise_count(words & (own_bit - 1))

@@ -71,7 +71,7 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings that are linked by cosines of 0.95 or more, and keep the first of each."""
+    """Group the embeddings that cosines of 0.95 or more link, and keep the first of each group."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings")).groups
 
 
@@ -108,7 +108,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the lines of 40 characters or more that five or more documents share, but for the last."""
+    """Drop lines of 40 characters or more that five or more documents share, except in the last."""
     docs = read_table(spark, data_dir, "documents")
     return drop_repeated_lines(docs, build_line_index(docs)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
@@ -127,5 +127,5 @@ def document_token_counts(
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    """Group documents that share 80% of their four-word shingles, and keep the first of each."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)

@@ -63,14 +63,16 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     return (
         splittable_join(members, groups, ["group"])
         .withColumn("block", F.explode(blocks))
-        .selectExpr("xxhash64(group, block) AS unit", "group", "id", "blocks > 1 AS is_split", "text")
+        .withColumn("unit", F.xxhash64("group", "block"))
+        .selectExpr("unit", "group", "id", "blocks > 1 AS is_split", "text")
     )
 
 
 def _block_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
     """A unit for every two blocks of a group, unless both are of its core."""
     sizes = found.groupBy("group", "component").count()
-    cores = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).component.alias("core"))
+    largest = F.max(F.struct("count", "component"))["component"]
+    cores = sizes.groupBy("group").agg(largest.alias("core"))
     sides = (
         splittable_join(found, cores, ["group"])
         .groupBy("group", "id")

@@ -71,8 +71,8 @@ WITH stored AS (
     FROM pages)
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-        1 + ((('0x' || substr(digest, i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)]), '')
-        AS payload_digest,
+        1 + ((('0x' || substr(digest, i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)
+        ]), '') AS payload_digest,
     if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
     if(record_type = 'revisit', original, NULL) AS refers_to
 FROM stored"""

@@ -125,7 +125,8 @@ def _name(name: Column, seed: Column, stretch: int) -> Column:
         )
     ]
     feminine_ending = F.when(name.rlike("[ая]$"), "а").otherwise("")
-    russian_family = F.concat(one_of(entities.CYRILLIC_FAMILY, _CYRILLIC_SYLLABLES), feminine_ending)
+    masculine = one_of(entities.CYRILLIC_FAMILY, _CYRILLIC_SYLLABLES)
+    russian_family = F.concat(masculine, feminine_ending)
     return F.coalesce(
         *given,
         F.when(is_among(entities.HANGUL_FEMALE, before="."), korean(entities.HANGUL_FEMALE)),

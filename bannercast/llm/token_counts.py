@@ -140,7 +140,7 @@ def _hashes(pretokens: pa.Array) -> np.ndarray:
 def _frequent_pretokens(
     texts: DataFrame, splitter: Splitter, size: int, sample_bytes: int
 ) -> pa.Array:
-    """The tallies of the sample's batches are no larger than the sample, so they need no shuffle."""
+    """The tallies of the sample's batches are bounded by the sample, so they need no shuffle."""
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:

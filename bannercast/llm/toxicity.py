@@ -35,7 +35,7 @@ _PADDING = 200
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. Memory is bounded by ``2 * examples_per_class * vocabulary`` floats."""
+    """How a model is fitted. The fit holds ``2 * examples_per_class * vocabulary`` floats."""
 
     examples_per_class: int = 3000
     vocabulary: int = 2048

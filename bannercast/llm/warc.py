@@ -109,7 +109,8 @@ def read_archive(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
     places = materialize(captures.select("filename", "offset", "length"))
     (total,) = places.agg(F.sum("length")).first()
     tasks = (total or 0) // (8 * _BYTES_READ_TOGETHER) + 1
-    stretches = places.repartition(tasks, "filename", F.floor(F.col("offset") / _BYTES_READ_TOGETHER))
+    stretch = F.floor(F.col("offset") / _BYTES_READ_TOGETHER)
+    stretches = places.repartition(tasks, "filename", stretch)
     return map_batches(stretches.sortWithinPartitions("filename", "offset"), read, RECORD)
 
 
@@ -134,7 +135,7 @@ def _write_file(batches: Batches, folder: str, moment: datetime) -> Batches:
 
 
 def _page_record(page: dict, digest: str, date: str) -> bytes:
-    original = page["original"] or page
+    original, record_id = page["original"] or page, _record_id(page, digest, date)
     headers = {
         "WARC-Target-URI": _target_uri(page),
         "WARC-Page-ID": page["page_id"],
@@ -143,7 +144,7 @@ def _page_record(page: dict, digest: str, date: str) -> bytes:
     }
     block = _HTTP_HEADERS % len(page["payload"]) + _END_OF_HEADERS
     if original["page_id"] == page["page_id"]:
-        return _record("response", _record_id(page, digest, date), date, headers, block + page["payload"])
+        return _record("response", record_id, date, headers, block + page["payload"])
     headers |= {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
@@ -151,7 +152,7 @@ def _page_record(page: dict, digest: str, date: str) -> bytes:
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
     }
-    return _record("revisit", _record_id(page, digest, date), date, headers, block)
+    return _record("revisit", record_id, date, headers, block)
 
 
 def _record(kind: str, record_id: str, date: str, more: dict, block: bytes) -> bytes:

@@ -60,7 +60,8 @@ def test_chunks_hold_whole_texts():
 
 
 def test_hash_table_with_colliding_slots():
-    keys = np.concatenate([mix(np.arange(3000, dtype=np.uint64)), np.arange(1, 99, dtype=np.uint64) << 40])
+    numbers = np.arange(1, 3000, dtype=np.uint64)
+    keys = np.concatenate([mix(numbers), numbers[:99] << 40])
     table = HashTable(keys[::2], np.arange(len(keys))[::2])
     assert table.get(keys).tolist() == [-1 if n % 2 else n for n in range(len(keys))]
 

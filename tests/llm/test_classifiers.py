@@ -86,7 +86,8 @@ def test_more_languages_than_one_slice_holds_and_awkward_rows(spark):
     unseen = pa.array([in_alphabet(n, prose(500 + n, 5)) for n in range(11)])
     assert filters.identify(unseen).field("language").to_pylist() == [f"l{n}" for n in range(11)]
     # No filter knows Greek, so the tie goes to the language with the most documents.
-    assert filters.identify(pa.array(["λόγος"]))[0].as_py() == {"language": "latin", "language_score": 0}
+    (unknown,) = filters.identify(pa.array(["λόγος"])).to_pylist()
+    assert unknown == {"language": "latin", "language_score": 0}
 
     docs = with_clashes(documents(spark, awkward_rows()), "language", "language_score")
     result = identify_language(docs, filters)

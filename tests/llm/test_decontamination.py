@@ -58,7 +58,8 @@ def test_a_run_of_thirteen_words_is_found_wherever_it_stands_but_not_one_of_twel
     for length, expected in ((13, [1]), (12, [])):
         runs = [" ".join(item[n % 28 : n % 28 + length]) for n in range(90)]
         texts = [f"{prose(7, n)} {run} {prose(8, n % 3 * 30)}" for n, run in enumerate(runs)]
-        assert [[leak["item_id"] for leak in leaks] for leaks in leaks_in(*texts)] == [expected] * 90
+        found = [[leak["item_id"] for leak in leaks] for leaks in leaks_in(*texts)]
+        assert found == [expected] * 90
 
 
 def test_edited_and_reformatted_copies_leak_but_shuffled_words_do_not():
@@ -71,15 +72,19 @@ def test_edited_and_reformatted_copies_leak_but_shuffled_words_do_not():
 
 def test_a_short_question_leaks_only_with_its_answer_nearby():
     far_apart = f"{QUESTION} {prose(9, 200)} the Blue Wend"
-    (both,), *clean = leaks_in(f"Q: {QUESTION} A: The blue Wend.", QUESTION, far_apart, "Yes or no?")
+    together = f"Q: {QUESTION} A: The blue Wend."
+    (both,), *clean = leaks_in(together, QUESTION, far_apart, "Yes or no?")
     assert (both["item_id"], both["question_overlap"], both["answer_overlap"]) == (2, 1, 1)
     assert clean == [[], [], []]
 
 
 def test_awkward_rows_with_several_indexes(spark):
-    items = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(2, 20)), (None, prose(3, 20)), (5, None)]
+    items = [*[(1, prose(1, 40))] * 2, (2, prose(2, 20)), (None, prose(3, 20)), (5, None)]
     items = with_clashes(frame(spark, items, "item_id long, text string"), "question", "answer")
-    leaking = [(90, f"{prose(9, 50_000)} {prose(2, 20)} {prose(1, 40)}", [1, 2]), (91, prose(3, 20), [None])]
+    leaking = [
+        (90, f"{prose(9, 50_000)} {prose(2, 20)} {prose(1, 40)}", [1, 2]),
+        (91, prose(3, 20), [None]),
+    ]
     clean = awkward_rows()
     docs = with_clashes(documents(spark, clean + [row[:2] for row in leaking]), "contaminated")
     result = find_contamination(docs, items, index_bytes=250)

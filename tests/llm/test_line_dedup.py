@@ -30,7 +30,7 @@ def test_a_perfect_hash_numbers_its_keys_without_gaps(size):
     high[: size // 2] = 7
     function = PerfectHash(high, low)
     assert sorted(function.numbers(high, low)) == list(range(size))
-    assert function.numbers(low, high).max(initial=-1) < max(size, 0) or not size
+    assert function.numbers(low, high).max(initial=-1) < size
     assert 8 * len(pickle.dumps(function)) < 6 * size + 8000
 
 
@@ -47,9 +47,10 @@ def test_worked_example(spark, broadcast_bytes):
         (106, ACCENTED.upper()),
         *[(107, FOUR_TIMES)] * 3,
     ]
+    disguised = f"\t {FOOTER.upper()}\r"
     changed = [
         (101, f"a\n{FOOTER}\n\n{FOOTER}\n{SHORT}\n{ACCENTED}", f"a\n\n{SHORT}", 6, 3),
-        (102, f"\t {FOOTER.upper()}\r\n{SHORT}\n{ACCENTED}\n{FOUR_TIMES}", f"{SHORT}\n{FOUR_TIMES}", 4, 2),
+        (102, f"{disguised}\n{SHORT}\n{ACCENTED}\n{FOUR_TIMES}", f"{SHORT}\n{FOUR_TIMES}", 4, 2),
         (103, f"{FOUR_TIMES}\n{SHORT}\n{ACCENTED}\n{FOOTER}\n", f"{FOUR_TIMES}\n{SHORT}\n", 5, 2),
         (104, f"{SHORT}\n{ACCENTED}\n{FOUR_TIMES}", f"{SHORT}\n{FOUR_TIMES}", 3, 1),
         *[(104, FOOTER, "", 1, 1)] * 2,
@@ -59,7 +60,8 @@ def test_worked_example(spark, broadcast_bytes):
     index = build_line_index(docs, lines_per_shard=1)
     result = drop_repeated_lines(docs, index, broadcast_bytes=broadcast_bytes, probes_per_task=3)
     same = [(n, text, text or "", (text or "").count("\n") + 1, 0) for n, text in untouched]
-    assert_same_rows(result.select("doc_id", "text", "kept_text", "n_lines", "n_dropped"), same + changed)
+    found = result.select("doc_id", "text", "kept_text", "n_lines", "n_dropped")
+    assert_same_rows(found, same + changed)
     assert_extra_columns_survive(result)
 
 

@@ -23,7 +23,8 @@ def write_corpus(spark, folder, **tables) -> str:
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    clean = [(n, prose(n, 80)) for n in range(60)] + [(60, None), (61, ""), (62, LONG_TEXT), (None, "x")]
+    clean = [(n, prose(n, 80)) for n in range(60)]
+    clean += [(60, None), (61, ""), (62, LONG_TEXT), (None, "x")]
     toxic = [(n, prose(n, 80) + " snarkfiend" * 3) for n in range(500, 530)]
     # This one would keep the footer, if line dedup still saw it.
     toxic.append((530, f"{toxic[0][1]}\n{FOOTER}"))

@@ -82,7 +82,8 @@ def test_unknown_ids_and_other_kinds_of_model_are_refused(model, model_path):
 
 def test_pieces_of_awkward_rows(spark, model_path, library):
     docs = with_clashes(documents(spark, awkward_rows()), "piece_ids", "decoded")
-    result = decode_pieces(encode_pieces(docs, model_path, audit_every=1), model_path, audit_every=1)
+    encoded = encode_pieces(docs, model_path, audit_every=1)
+    result = decode_pieces(encoded, model_path, audit_every=1)
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in awkward_rows()]
     expected = [(doc_id, each, library.decode(each)) for doc_id, each in ids]
     assert_same_rows(result.select("doc_id", "piece_ids", "decoded"), expected)
@@ -128,7 +129,8 @@ def test_a_tokenizer_that_does_not_split_words_is_refused():
 
 def test_counts_of_awkward_rows_with_a_tiny_table(spark):
     path = tokenizer_file(WORD_TOKENIZER)
-    docs, tokenizer = with_clashes(documents(spark, awkward_rows()), "n_tokens"), Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
+    docs = with_clashes(documents(spark, awkward_rows()), "n_tokens")
     result = count_tokens(docs, path, table_size=5, cache_size=20)
     expected = [(doc_id, length_by(tokenizer, text)) for doc_id, text in awkward_rows()]
     assert_same_rows(result.select("doc_id", "n_tokens"), expected)

@@ -34,7 +34,8 @@ PAGES = [
 def archive_at(spark, folder, pages=PAGES):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = with_clashes(frame(spark, pages, PAGE).repartition(2), "payload")
-        write_archive(rows, str(folder), captured_at=datetime(2024, 2, 1, tzinfo=UTC), lines_per_block=4)
+        moment = datetime(2024, 2, 1, tzinfo=UTC)
+        write_archive(rows, str(folder), captured_at=moment, lines_per_block=4)
     return folder
 
 
@@ -60,7 +61,7 @@ def test_url_keys(spark):
 def test_payloads_come_back_exactly(spark, archive):
     records = read_archive(frame(spark, PAGES, PAGE), str(archive)).collect()
     stored = {record.page_id: record.payload for record in records if record.refers_to is None}
-    found = [(r.page_id, r.payload if r.refers_to is None else stored[r.refers_to]) for r in records]
+    found = [(r.page_id, stored[r.refers_to] if r.payload is None else r.payload) for r in records]
     assert_same_rows(found, [(n, (html or "").encode()) for n, _, html in PAGES])
     assert sum(record.record_type == "revisit" for record in records) == 31
 
@@ -76,7 +77,10 @@ def test_the_files_are_plain_warc(archive):
             rest = rest[int(headers["Content-Length"]) :]
             assert rest.startswith(b"\r\n\r\n") and headers["WARC-Date"] == "2024-02-01T00:00:00Z"
             rest = rest[4:]
-    by_type = {kind: [r for r in records if r.get_all("WARC-Type") == [kind]] for kind in ("response", "revisit")}
+    by_type = {
+        kind: [record for record in records if record.get_all("WARC-Type") == [kind]]
+        for kind in ("response", "revisit")
+    }
     assert sum(map(len, by_type.values())) == len(PAGES)
     digests = {r["WARC-Record-ID"]: r["WARC-Payload-Digest"] for r in by_type["response"]}
     assert all(digests[r["WARC-Refers-To"]] == r["WARC-Payload-Digest"] for r in by_type["revisit"])
