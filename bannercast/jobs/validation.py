@@ -1,8 +1,7 @@
 """Checks of the raw logs, to run before a refresh."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment
 from bannercast.operators.combine import union_all
-from bannercast.operators.skew import lookup_join
+from bannercast.operators.skew import splittable_join
 from bannercast.rules import AD_TYPES, DEFAULT_AS_OF
 from bannercast.sources.schemas import SCHEMAS, time_column
 from bannercast.sources.tables import Sources
@@ -39,7 +38,7 @@ class LogChecks:
         self._log = sources.table(table)
         self._rows = self._log.groupBy(*self._log.columns).count()
         key, time = self._log.columns[0], F.col(time_column(table))
-        unknown = self.missing_from(parent, key, join=partial(lookup_join, scan=self._log))
+        unknown = self.missing_from(parent, key)
         self.failing = {
             "null_key": F.col(key).isNull(),
             "orphan": F.col(key).isNotNull() & unknown,
@@ -48,14 +47,12 @@ class LogChecks:
             "repeat": F.col("count") > 1,
         }
 
-    def missing_from(
-        self, other_table: str, column: str, join: Callable[..., DataFrame] = DataFrame.join
-    ) -> Column:
+    def missing_from(self, other_table: str, column: str) -> Column:
         """Whether a column's value is null or no key of another table."""
         found = f"found_in_{other_table}"
         key = F.col(SCHEMAS[other_table].names[0])
         keys = self._sources.table(other_table).select(key.alias(column), F.lit(True).alias(found))
-        self._rows = join(self._rows, keys, [column], "left")
+        self._rows = splittable_join(self._rows, keys, [column], "left")
         return F.col(found).isNull()
 
     def failures(self) -> DataFrame:

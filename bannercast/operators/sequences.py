@@ -3,7 +3,6 @@
 A plain window would sort all rows of a key in one task. These work on blocks of a key's time, and
 then stitch the blocks together from one or two rows each. So a task holds either the distinct times
 of one block or a key's blocks, and both are bounded by the clock, not by the number of rows.
-``skew.block_width`` finds a width of block that suits the data.
 """
 
 from collections.abc import Sequence
@@ -12,11 +11,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, slot_start
+from bannercast.functions.clock import slot_start
 from bannercast.functions.windows import per
 from bannercast.operators.combine import Measures, combine
 from bannercast.storage.scratch import materialize
 
+# Few enough blocks for an ordinary key, and thousands a month for one that holds most of the rows.
+BLOCK = timedelta(minutes=15)
+
 
 def value_changes(
     rows: DataFrame,
@@ -24,7 +26,7 @@ def value_changes(
     time: str,
     value: str,
     columns: Sequence[str] = (),
-    block: timedelta = HOUR,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """The rows whose ``value`` differs from that of the key's preceding row.
 
@@ -54,7 +56,7 @@ def value_changes(
 
 
 def summarize_gaps(
-    rows: DataFrame, keys: Sequence[str], time: str, long_gap: timedelta, block: timedelta = HOUR
+    rows: DataFrame, keys: Sequence[str], time: str, long_gap: timedelta, block: timedelta = BLOCK
 ) -> DataFrame:
     """Describe the spacing of each key's times, which must be distinct and not null.
 
@@ -95,7 +97,7 @@ def collapse_runs(
     time: str,
     value: str,
     measures: Measures,
-    block: timedelta = HOUR,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Combine consecutive rows with the same ``value``, numbering them from 1 as ``run_no``.
 

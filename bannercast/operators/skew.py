@@ -1,64 +1,21 @@
 """Keeping work parallel when one key, or one file, holds a large part of the rows.
 
-``lookup_join`` is for raw logs, ``splittable_join`` for summaries, and ``fan_out_join`` for keys
-that repeat on both sides. All give the rows of a plain join.
+``splittable_join`` is for a key that repeats on one side, and ``fan_out_join`` for one that repeats
+on both. They give the rows of a plain join, and their plans are the same at every size.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
-from math import ceil
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, slot_start
-
-# A key is hot if it has more rows than this.
-_ROWS_PER_TASK = 5_000_000
-# Any key beyond the hottest so many has under a thousandth of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1000
 # The most parts into which the rows of one key are split.
 _MAX_SALTS = 4096
-# A scan of at most this many splits is over before a search for hot keys would pay.
-_SMALL_SCAN = 32
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores; leave a larger one alone.
-
-    Text can compress so well that a single split holds minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
 
-def block_width(scan: DataFrame, key: str, time: str) -> timedelta:
-    """An hour, or a part of it if some key has more rows within an hour than a task should sort."""
-    hours = scan.select(F.xxhash64(key, slot_start(time, HOUR)).alias("hour"))
-    return HOUR // _parts_for(_hot_keys(hours, "hour"))
 
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    scan: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join that salts the hot values of the first key.
-
-    A sketch finds them in ``scan``, the stored table behind ``rows``; by default that is ``rows``
-    itself. Only their lookup rows are copied. The salt goes by a row's input partition, which is
-    the same when a task runs again, and which also tells identical rows apart.
-    """
-    hot = _hot_keys(rows if scan is None else scan, keys[0])
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    key = F.col(keys[0])
-    salts = F.when(key.isNull() | key.isin(*hot), _parts_for(hot)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(_copied(lookup, salts), [*keys, "_salt"], how).drop("_salt")
+def spread_for_parsing(scan: DataFrame) -> DataFrame:
+    """Deal rows out evenly; text can compress so well that one split holds minutes of parsing."""
+    return scan.repartition(int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def splittable_join(
@@ -66,6 +23,9 @@ def splittable_join(
 ) -> DataFrame:
     """An equi-join in which adaptive execution is free to split the rows of a hot key.
 
+    It goes by the measured bytes of each partition, so it finds any number of hot keys, the null
+    key too, and it parts even identical rows.
+
     Spark splits a partition only if both sides come straight from a shuffle and no later step
     relies on the partitioning. That fails next to an aggregation or a window on the same keys.
     Joining on a hash of the keys as well gives the join a partitioning that nothing else shares.
@@ -102,18 +62,6 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *aggregates)
 
 
-def _hot_keys(scan: DataFrame, key: str) -> dict[Any, int]:
-    """The values of a column that have too many rows for one task, with about how many."""
-    if scan.rdd.getNumPartitions() <= _SMALL_SCAN:
-        return {}
-    (frequent,) = scan.selectExpr(f"approx_top_k({key}, {_MAX_HOT_KEYS})").first()
-    return {value: count for value, count in frequent if count > _ROWS_PER_TASK}
-
-
-def _parts_for(hot_keys: dict[Any, int]) -> int:
-    return min(ceil(max(hot_keys.values(), default=1) / _ROWS_PER_TASK), _MAX_SALTS)
-
-
 def _salted(rows: DataFrame, salts: int) -> DataFrame:
     """The salt follows from a row's values, so a task that is run again sends it the same way."""
     return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))

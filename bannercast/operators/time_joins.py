@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, moment, slot_start
-from bannercast.functions.windows import per, up_to_row
+from bannercast.functions.clock import INSTANT, moment, slot_start
+from bannercast.functions.windows import before_row, per, up_to_row
 from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import running_totals
 from bannercast.storage.scratch import materialize
 
+# The as-of join cuts the time within its tolerance into this many slots.
+_SLOTS_IN_REACH = 10
+
 
 def spread_over_blocks(rows: DataFrame, time: str, block: timedelta, reach: timedelta) -> DataFrame:
     """Add ``block``, the start of a row's slot, and copy it into the next if that is within reach.
@@ -38,32 +42,41 @@ def as_of_join(
 
     ``reading`` is a struct of the columns of ``readings`` other than the keys, or null if there is
     none. A reading at the very time of the event counts. Of equally late readings, the last in
-    ``tie_order`` wins; its columns are fields of the struct ``reading``.
+    ``tie_order`` wins; its columns are fields of the struct ``reading``. Keys must not be null.
+
+    Both sides are sorted together in slots of a tenth of the tolerance, so that even the busiest
+    key is spread over many tasks. Then just one row per slot carries the last reading forward.
     """
-    block = max(HOUR, tolerance)
-    offered = spread_over_blocks(readings, reading_time, block, tolerance).select(
+    slot = INSTANT * max(ceil(tolerance / INSTANT / _SLOTS_IN_REACH), 1)
+    time, latest, is_event = F.col("_time"), F.col("_latest"), F.col("reading").isNull()
+    offered = readings.select(
         *keys,
-        "block",
         F.col(reading_time).alias("_time"),
         F.struct(*(name for name in readings.columns if name not in keys)).alias("reading"),
     )
-    asking = events.withColumn("block", slot_start(event_time, block)).withColumn(
-        "_time", F.col(event_time)
+    in_slot = per("_slot", *keys).orderBy(time, is_event, *tie_order)
+    last_reading = F.last("reading", ignorenulls=True).over(up_to_row(in_slot))
+    slotted = materialize(
+        union_all([events.withColumn("_time", F.col(event_time)), offered])
+        .withColumn("_slot", slot_start("_time", slot))
+        .withColumns({"_latest": last_reading, "_closes": F.lead(time).over(in_slot).isNull()})
+        .where(is_event | F.col("_closes"))
+        .withColumn("_is_event", is_event)
+        .drop("reading")
     )
 
-    time = F.col("_time")
-    is_event = F.col("reading").isNull()
-    so_far = up_to_row(per("block", *keys).orderBy(time, is_event, *tie_order))
-    latest = F.col("_latest")
-    return (
-        union_all([asking, offered])
-        .withColumn("_latest", F.last("reading", ignorenulls=True).over(so_far))
-        .where(is_event)
-        .select(
-            *events.columns,
-            F.when(latest[reading_time] + tolerance >= time, latest).alias("reading"),
-        )
+    reach, slots = slot * _SLOTS_IN_REACH, slotted.where("_closes").select(*keys, "_slot", latest)
+    earlier_slots = before_row(per("block", *keys).orderBy("_slot"))
+    carried = (
+        spread_over_blocks(slots, "_slot", reach, reach)
+        .withColumn("_carried", F.last(latest, ignorenulls=True).over(earlier_slots))
+        .where("_slot >= block AND _carried IS NOT NULL")
+        .select(*keys, "_slot", "_carried")
     )
+    reading = F.coalesce(latest, "_carried")
+    fresh = F.when(reading[reading_time] + tolerance >= time, reading).alias("reading")
+    asking = slotted.where("_is_event")
+    return asking.join(carried, ["_slot", *keys], "left").select(*events.columns, fresh)
 
 
 def count_within(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.json_text import json_integer
-from bannercast.operators.skew import use_all_cores
+from bannercast.operators.skew import spread_for_parsing
 from bannercast.rules import CHANNEL
 from bannercast.sources.platforms import PLATFORMS
 
@@ -63,7 +63,7 @@ def last_good_followers(responses: DataFrame, by: Sequence[str] = ()) -> DataFra
     """
     answer = F.struct(F.isnotnull("followers"), "fetched_at", "followers")
     return (
-        read_counts(use_all_cores(responses))
+        read_counts(spread_for_parsing(responses))
         .groupBy(*by, *CHANNEL)
         .agg(F.max(answer)["followers"].alias("followers"))
         .where("followers IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import Measures
-from bannercast.operators.skew import lookup_join
+from bannercast.operators.skew import splittable_join
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
 
@@ -59,7 +59,7 @@ def samples_with(dimension: str) -> Column:
 
 def with_broadcast(samples: DataFrame, broadcasts: DataFrame, how: str = "inner") -> DataFrame:
     """Join raw samples to their broadcast, spreading any broadcast that has very many."""
-    return lookup_join(samples, broadcasts, ["stream_id", "platform"], how)
+    return splittable_join(samples, broadcasts, ["stream_id", "platform"], how)
 
 
 def of_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from bannercast.functions.labels import daypart_label
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.ranking import top_per_group, with_median
-from bannercast.operators.skew import lookup_join
+from bannercast.operators.skew import splittable_join
 from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally, with_broadcast
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import broadcast_means, measured, timed, viewer_readings
@@ -114,29 +114,33 @@ def trace_ramp(samples: DataFrame, broadcasts: DataFrame, step_minutes: int = 10
     )
 
 
-def find_spikes(samples: DataFrame, min_excess: int = 50, deviations: float = 6) -> DataFrame:
-    """Readings far above the median of a broadcast that lasted at least an hour.
+def spike_levels(histogram: DataFrame, min_excess: int = 50, deviations: float = 6) -> DataFrame:
+    """Of each broadcast's ``viewer`` values with their ``count``, those far above its median.
 
-    The excess must be above ``min_excess``, the median itself, and that many median deviations.
-    Medians come from a histogram, whose size depends on a broadcast's audience, not on its length.
+    The broadcast must have lasted an hour, and the excess must be above ``min_excess``, the median
+    itself, and that many median deviations. A histogram's size depends on a broadcast's audience,
+    not on its length.
     """
     viewer, median, broadcast = F.col("viewer"), F.col("median_viewer"), per(*BROADCAST)
     floor = F.greatest(median, F.lit(min_excess))
     extent = {"length": F.sum("count").over(broadcast), "peak": F.max(viewer).over(broadcast)}
-    spikes = (
-        viewer_readings(samples)
-        .groupBy(*BROADCAST, "viewer")
-        .count()
-        .withColumns(extent)
+    return (
+        histogram.withColumns(extent)
         .where((F.col("length") >= SAMPLES_PER_HOUR) & (F.col("peak") > min_excess))
         .transform(with_median, BROADCAST, viewer, "median_viewer")
         .where(F.col("peak") - median > floor)
         .transform(with_median, BROADCAST, F.abs(viewer - median), "median_deviation")
         .where(viewer - median > F.greatest(floor, F.col("median_deviation") * deviations))
     )
+
+
+def find_spikes(samples: DataFrame, min_excess: int = 50, deviations: float = 6) -> DataFrame:
+    """The readings at the ``spike_levels`` of their broadcast."""
+    histogram = viewer_readings(samples).groupBy(*BROADCAST, "viewer").count()
+    spikes = spike_levels(histogram, min_excess, deviations)
     # A reading above a spike is a spike too, so the greatest match at a time is the reading itself.
-    candidates = timed(samples).where(viewer > min_excess)
-    matches = lookup_join(candidates, spikes, ["stream_id", "viewer", "platform"])
+    candidates = timed(samples).where(F.col("viewer") > min_excess)
+    matches = splittable_join(candidates, spikes, ["stream_id", "viewer", "platform"])
     figures = dict.fromkeys(["viewer", "median_viewer", "median_deviation"], F.max)
     return combine(matches, [*BROADCAST, "sampled_at"], figures)
 

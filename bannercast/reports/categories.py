@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bannercast.functions.windows import per
 from bannercast.operators.ranking import top_per_group
 from bannercast.operators.sequences import collapse_runs, value_changes
-from bannercast.operators.skew import block_width
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import measured, sum_by_channel, timed
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, DEFAULT_AS_OF
@@ -56,8 +55,7 @@ def cut_segments(samples: DataFrame) -> DataFrame:
         "*", "sampled_at AS first_at", "sampled_at AS last_at", "1 AS samples"
     )
     measures = {"first_at": F.min, "last_at": F.max, "samples": F.sum, "viewer": F.sum}
-    block = block_width(timed(samples), "stream_id", "sampled_at")
-    return collapse_runs(instants, BROADCAST, "sampled_at", "game_id", measures, block).selectExpr(
+    return collapse_runs(instants, BROADCAST, "sampled_at", "game_id", measures).selectExpr(
         *BROADCAST,
         "CAST(run_no AS INT) AS segment_no",
         "game_id",
@@ -71,9 +69,8 @@ def cut_segments(samples: DataFrame) -> DataFrame:
 def count_switches(samples: DataFrame) -> DataFrame:
     """``switches`` from one category to another, and the audience after against that before."""
     timeline = category_timeline(samples)
-    block = block_width(timed(samples), "stream_id", "sampled_at")
     return (
-        value_changes(timeline, BROADCAST, "sampled_at", "game_id", ["viewer"], block)
+        value_changes(timeline, BROADCAST, "sampled_at", "game_id", ["viewer"])
         .withColumnsRenamed({"previous_game_id": "from_game_id", "game_id": "to_game_id"})
         .groupBy("platform", "from_game_id", "to_game_id")
         .agg(

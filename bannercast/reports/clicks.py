@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import DAY, moment
+from bannercast.operators.combine import union_all
 from bannercast.operators.intervals import sessionize
+from bannercast.operators.skew import splittable_join
 from bannercast.operators.time_joins import as_of_join
 from bannercast.plans.engagement import average_daily_clicks
 from bannercast.plans.run import ProfileRun, open_run
@@ -24,8 +26,8 @@ def attribute_clicks(run: ProfileRun) -> DataFrame:
         run.recent(run.sources.clicks(), "clicked_at")
         .groupBy("creator_id", "clicked_at")
         .agg(F.count("*").alias("clicks"))
-        .join(run.sources.accounts(), "creator_id", "left")
     )
+    on_channels = splittable_join(clicks, run.sources.accounts(), ["creator_id"])
     on_air = (
         samples_on_air(run.sources.samples().where("game_id IS NOT NULL"), run)
         .groupBy(*CHANNEL, "sampled_at", "game_id")
@@ -39,8 +41,12 @@ def attribute_clicks(run: ProfileRun) -> DataFrame:
         "platform",
         F.col("reading.game_id").alias("game_id"),
     )
+    matched = as_of_join(
+        on_channels, "clicked_at", on_air, "sampled_at", CHANNEL, FRESHNESS, best_last
+    )
+    # Clicks of creators without a channel never enter the join, and so stay without a reading.
     return (
-        as_of_join(clicks, "clicked_at", on_air, "sampled_at", CHANNEL, FRESHNESS, best_last)
+        union_all([matched.where("reading IS NOT NULL"), clicks])
         .groupBy("creator_id", "clicked_at", "clicks")
         .agg(F.min(F.when(F.isnotnull("reading"), best_first)).alias("credit"))
         .groupBy(

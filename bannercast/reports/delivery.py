@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from bannercast.functions.clock import in_seconds, slot_start
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.intervals import merge_intervals
-from bannercast.operators.skew import fan_out_join
+from bannercast.operators.skew import fan_out_join, splittable_join
 from bannercast.operators.time_joins import as_of_join, count_within
 from bannercast.plans.facts import with_broadcast
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import broadcast_spans, measured, registered
+from bannercast.plans.targets import count_ticks
 from bannercast.rules import (
     BROADCAST,
     CHANNEL,
@@ -33,25 +34,25 @@ def samples_on_air(samples: DataFrame, run: ProfileRun) -> DataFrame:
     return with_broadcast(fresh, registered(run.sources.broadcasts(), run.sources))
 
 
-def ticks_with_audience(run: ProfileRun) -> DataFrame:
-    """The ``ticks`` of each creator, channel and time, with its ``audience``; null if off air."""
-    ticks = (
-        run.recent(run.sources.ticks(), "logged_at")
-        .groupBy("creator_id", "logged_at")
-        .agg(F.count("*").alias("ticks"))
-        .join(run.sources.accounts(), "creator_id")
+def ticks_with_audience(run: ProfileRun, samples: DataFrame) -> DataFrame:
+    """The ``ticks`` of each creator, channel and time, by the channel's freshest of the samples.
+
+    ``on_air`` tells whether there is one, and ``audience`` is its viewer count.
+    """
+    ticks = count_ticks(run.recent(run.sources.ticks(), "logged_at"), by=["logged_at"])
+    on_channels = splittable_join(ticks, run.sources.accounts(), ["creator_id"])
+    readings = combine(samples_on_air(samples, run), [*CHANNEL, "sampled_at"], {"viewer": F.max})
+    matched = as_of_join(on_channels, "logged_at", readings, "sampled_at", CHANNEL, FRESHNESS)
+    return matched.selectExpr(
+        *on_channels.columns, "reading IS NOT NULL AS on_air", "reading.viewer AS audience"
     )
-    on_air = samples_on_air(measured(run.sources.samples()), run)
-    readings = combine(on_air, [*CHANNEL, "sampled_at"], {"viewer": F.max})
-    matched = as_of_join(ticks, "logged_at", readings, "sampled_at", CHANNEL, FRESHNESS)
-    return matched.withColumn("audience", F.col("reading.viewer")).drop("reading")
 
 
 def count_deliveries(run: ProfileRun) -> DataFrame:
     """Ticks, off-air ticks, impressions and their price per platform, creator and day."""
     ticks, audience = F.col("ticks"), F.col("audience")
     return (
-        ticks_with_audience(run)
+        ticks_with_audience(run, measured(run.sources.samples()))
         .groupBy(*PROFILE_KEY, F.to_date("logged_at").alias("tick_date"))
         .agg(
             F.sum(ticks).alias("ticks"),

@@ -10,7 +10,7 @@ from bannercast.functions.json_text import is_json
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine
 from bannercast.operators.sequences import summarize_gaps
-from bannercast.operators.skew import block_width, use_all_cores
+from bannercast.operators.skew import spread_for_parsing
 from bannercast.plans.engagement import counts_at, last_requests, read_counts
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import broadcast_spans, timed
@@ -87,8 +87,7 @@ def audit_airtime(samples: DataFrame, long_gap: timedelta = timedelta(minutes=5)
     """Each broadcast's hours by row count beside its hours on the clock, and its sampling gaps."""
     rows = samples.where("stream_id IS NOT NULL").groupBy(*BROADCAST).count()
     times = timed(samples).select(*BROADCAST, "sampled_at").distinct()
-    block = block_width(timed(samples), "stream_id", "sampled_at")
-    gaps = summarize_gaps(times, BROADCAST, "sampled_at", long_gap, block)
+    gaps = summarize_gaps(times, BROADCAST, "sampled_at", long_gap)
     clock_seconds = in_seconds(F.col("last_at") - F.col("first_at")) + SAMPLE_SECONDS
     return rows.join(gaps, list(BROADCAST), "left").select(
         *BROADCAST,
@@ -112,7 +111,7 @@ def count_fetch_outcomes(responses: DataFrame) -> DataFrame:
     )
     whole_day = F.sum("responses").over(per("platform", "fetch_date"))
     return (
-        read_counts(use_all_cores(responses))
+        read_counts(spread_for_parsing(responses))
         .withColumns({"fetch_date": F.to_date("fetched_at"), "outcome": outcome})
         .groupBy("platform", "fetch_date", "outcome")
         .agg(F.count("*").alias("responses"), F.count_distinct("streamer_id").alias("channels"))

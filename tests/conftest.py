@@ -6,7 +6,7 @@ import pytest
 
 from bannercast.session import session_builder
 from tests.hostile_data import hostile_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 # The tests run many small plans, for which the optimizing compiler costs more than it saves.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -32,19 +32,25 @@ def spark():
     session.stop()
 
 
+def tables_at(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{folder}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_at("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -72,10 +78,16 @@ def shared(tmp_path_factory, monkeypatch):
 
 
 @pytest.fixture
-def eager_salting(monkeypatch):
-    """Treat keys of small tables as hot, the way those of large ones would be."""
-    monkeypatch.setattr("bannercast.operators.skew._SMALL_SCAN", 0)
-    monkeypatch.setattr("bannercast.operators.skew._ROWS_PER_TASK", 80)
+def as_if_large(spark):
+    """Size limits so low that Spark shuffles and splits small tables the way it does large ones."""
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with settings(spark, limits):
+        yield
 
 
 @pytest.fixture(autouse=True)

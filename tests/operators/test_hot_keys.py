@@ -3,22 +3,16 @@
 import random
 import statistics
 from collections import Counter
-from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from bannercast.operators import time_joins
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
-from bannercast.operators.skew import (
-    block_width,
-    fan_out_join,
-    lookup_join,
-    splittable_join,
-    use_all_cores,
-    with_group_values,
-)
-from tests.support import frame, physical_plan, settings
+from bannercast.operators.skew import fan_out_join, splittable_join, with_group_values
+from bannercast.reports.clicks import click_attribution
+from tests.support import at, frame, physical_plan, settings, write_tables
 
 ROWS = 30_000
 KEYS = [0 if number % 3 == 0 else number % 997 + 1 for number in range(ROWS)]
@@ -26,16 +20,9 @@ SIZES = Counter(KEYS)
 
 
 @pytest.fixture
-def rows(spark):
-    """``id, key``, under size limits so low that Spark treats them as a large table."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    }
-    with settings(spark, limits):
+def rows(spark, as_if_large):
+    """``id, key``, in a table that Spark takes for a large one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40"}):
         numbers = spark.range(ROWS, numPartitions=8)
         yield numbers.selectExpr("id", "if(id % 3 = 0, 0, id % 997 + 1) AS key")
 
@@ -48,18 +35,12 @@ def collect_spread(result) -> list:
 
 
 @pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
-def test_lookup_join_spreads_identical_rows_by_itself(spark, eager_salting, hot_key):
-    plain = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.enabled": "false",
-    }
+def test_splittable_join_parts_identical_rows(spark, rows, hot_key):
     key = f"if(id % 3 = 0, {hot_key}, string(id % 997 + 1)) AS key"
-    log = spark.range(ROWS, numPartitions=64).selectExpr(key)
+    log = spark.range(ROWS, numPartitions=64).selectExpr(key, "repeat(string(id % 1), 900) AS same")
     lookup = spark.range(1000).selectExpr("string(id) AS key", "id AS found")
-    with settings(spark, plain):
-        joined = lookup_join(log, lookup, ["key"], "left")
-        result = joined.select("found", F.spark_partition_id().alias("task")).collect()
+    joined = splittable_join(log, lookup, ["key"], "left")
+    result = joined.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.found or 0 for row in result) == SIZES
     assert sum(row.found is None for row in result) == (SIZES[0] if hot_key == "NULL" else 0)
     assert max(Counter(row.task for row in result).values()) <= ROWS / 5
@@ -106,15 +87,22 @@ def test_medians_of_histograms(spark):
     assert set(medians.collect()) == {(key, statistics.median(groups[key])) for key in groups}
 
 
-@pytest.mark.parametrize("seconds_apart, minutes", [(1, 10), (200, 60)])
-def test_blocks_narrow_only_for_a_crowded_hour(spark, eager_salting, seconds_apart, minutes):
-    time = f"TIMESTAMP_NTZ '2024-01-10 20:00:00' + INTERVAL {seconds_apart} SECONDS * id AS time"
-    log = spark.range(480).selectExpr("'one' AS key", time)
-    assert block_width(log, "key", "time") == timedelta(minutes=minutes)
-
-
-def test_only_a_narrow_scan_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
-    assert use_all_cores(wide) is wide
-    assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+def test_a_relay_channel_and_a_flood_of_strangers(spark, rows, tmp_path, monkeypatch):
+    materialize, sorted_by = time_joins.materialize, []
+
+    def watched(slotted):
+        sorted_by.extend(slotted.select(F.spark_partition_id()).collect())
+        return materialize(slotted)
+
+    monkeypatch.setattr(time_joins, "materialize", watched)
+    one_hour = [at("2024-01-10 20:00", second) for second in range(3600)]
+    data_dir = write_tables(
+        tmp_path,
+        creator_info=[("relay", "relay", None)],
+        twitch_stream=[("s", "relay", None)],
+        twitch_stream_detail=[("s", 1, "g", time) for time in one_hour[::200]],
+        click_tracking=[(name, time) for time in one_hour for name in ("relay", f"not {time}")],
+    )
+    result = sorted(click_attribution(spark, data_dir).collect())
+    assert result == [("none", "", 3600, 3600), ("twitch", "g", 3600, 1)]
+    assert len(sorted_by) == 3600 and max(Counter(sorted_by).values()) <= 3600 / 6

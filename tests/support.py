@@ -53,14 +53,18 @@ def files_under(folder: Path) -> dict[str, int]:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    """Change settings that are at their defaults for the length of a block."""
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def write_rows(path: Path, table: str, rows) -> None:
