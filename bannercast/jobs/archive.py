@@ -1,5 +1,6 @@
 """One archive of all platforms' raw samples, with a folder per platform and day."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ class SampleArchive:
         self.quarantine = VersionedTable(spark, f"{folder}/untimed", f"platform string, {_SAMPLE}")
 
     def load(self, sources: Sources) -> None:
-        """Write every day for which the sources have samples."""
+        """Write every day for which the sources have samples; days that they lack stay."""
         samples = sources.samples()
         self._write(samples.where("sampled_at IS NOT NULL"), sources)
         self.quarantine.replace(samples.where("sampled_at IS NULL"))
@@ -36,10 +37,11 @@ class SampleArchive:
         return self.quarantine.current().number > 0
 
     def reload_day(self, sources: Sources, day: date) -> None:
-        """Write one day again. Only its samples are read, and no other day's files change."""
+        """Replace one day, also by nothing. Only its samples are read, and no other day changes."""
         midnight, sampled_at = datetime.combine(day, time()), F.col("sampled_at")
         in_day = (sampled_at >= moment(midnight)) & (sampled_at < moment(midnight + DAY))
-        self._write(sources.samples().where(in_day), sources)
+        names = {f"platform={platform.name}/sample_date={day}" for platform in sources.platforms}
+        self._write(sources.samples().where(in_day), sources, names)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)
@@ -59,13 +61,13 @@ class SampleArchive:
             )
         )
 
-    def _write(self, samples: DataFrame, sources: Sources) -> None:
+    def _write(self, samples: DataFrame, sources: Sources, retired: Collection[str] = ()) -> None:
         rows = (
             with_broadcast(samples, sources.broadcasts().drop("started_at"), "left")
             .withColumn("sample_date", F.to_date("sampled_at"))
             .hint("rebalance", *ARCHIVE_DAY)
         )
-        with overwriting(self.spark, self.path, depth=len(ARCHIVE_DAY)) as staging:
+        with overwriting(self.spark, self.path, len(ARCHIVE_DAY), retired) as staging:
             rows.write.partitionBy(*ARCHIVE_DAY).parquet(staging)
 
 

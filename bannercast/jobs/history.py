@@ -28,11 +28,17 @@ def of_run(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def backfill(runs: PastRuns, path: str) -> None:
-    """Write one folder per run that has profiles, leaving the folders of other moments alone."""
-    with overwriting(runs.profiles.sparkSession, path) as staging:
+    """Replace the folders of the runs, of which one without profiles gets none; others stay."""
+    names = {f"as_of={_as_text(as_of)}" for as_of in runs.moments}
+    with overwriting(runs.profiles.sparkSession, path, retired=names) as staging:
         runs.profiles.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(staging)
 
 
+def _as_text(time: datetime) -> str:
+    """A time as Spark writes it in the name of a folder: no zeros end its fraction."""
+    return time.isoformat(" ", "microseconds").rstrip("0").removesuffix(".")
+
+
 class ProfileMirror:
     """A table of all platforms' profiles that is merged into, with a log of what changed."""
 

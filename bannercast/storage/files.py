@@ -1,13 +1,17 @@
 """Folders and control files on whatever file system Spark writes to."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _PATH = "org.apache.hadoop.fs.Path"
+# While this file exists, an overwrite has been decided but is not fully in place.
+_UNFINISHED = "_overwriting"
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -38,6 +42,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
+
     def read(self, name: str) -> str:
         with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -63,19 +71,41 @@ class Folder:
 
 
 @contextmanager
-def overwriting(spark: SparkSession, path: str, depth: int = 1) -> Iterator[str]:
+def overwriting(
+    spark: SparkSession, path: str, depth: int = 1, retired: Collection[str] = ()
+) -> Iterator[str]:
     """Gives a staging path, whose entries ``depth`` levels down then replace those under ``path``.
 
+    The old entries that ``retired`` names, without escapes, go even if they get no successor.
+
     Unlike Spark's overwrite mode, this deletes nothing. A failed write leaves the old entries in
-    place, and replaced ones are kept under ``_overwritten``, which readers skip.
+    place, and replaced ones are kept under ``_overwritten``, which readers skip. The swap is
+    recorded before it begins, so that ``finish_overwrite`` can complete it after a stop.
     """
-    folder, change = Folder(spark, path), f"_overwritten/{uuid4().hex}"
+    finish_overwrite(spark, path)
+    change = f"_overwritten/{uuid4().hex}"
     staging = f"{path}/{change}/new"
     yield staging
-    for name in _entries_below(spark, staging, depth):
-        if folder.has(name):
-            folder.move(name, f"{change}/old/{name}")
-        folder.move(f"{change}/new/{name}", name)
+    new = _entries_below(spark, staging, depth)
+    stored = _entries_below(spark, path, depth)
+    old = [name for name in stored if name in new or unquote(name) in retired]
+    Folder(spark, path).create(_UNFINISHED, json.dumps({"change": change, "old": old, "new": new}))
+    finish_overwrite(spark, path)
+
+
+def finish_overwrite(spark: SparkSession, path: str) -> None:
+    """Do the renames that a recorded swap still lacks. Only the folder's writer may call this."""
+    folder = Folder(spark, path)
+    if not folder.has(_UNFINISHED):
+        return
+    swap = json.loads(folder.read(_UNFINISHED))
+    for name in sorted({*swap["old"], *swap["new"]}):
+        retired, staged = (f"{swap['change']}/{side}/{name}" for side in ("old", "new"))
+        if name in swap["old"] and not folder.has(retired):
+            folder.move(name, retired)
+        if folder.has(staged):
+            folder.move(staged, name)
+    folder.move(_UNFINISHED, f"{swap['change']}/finished")
 
 
 def _entries_below(spark: SparkSession, path: str, depth: int) -> list[str]:

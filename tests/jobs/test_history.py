@@ -67,3 +67,7 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     # On the first Monday nothing had happened yet.
     expected = [(MONDAYS[1], "old"), (MONDAYS[2], "new")]
     assert_same_rows(history.select("as_of", "creator_id"), expected)
+
+    nobody = write_creators(tmp_path / "nobody")
+    history = profile_backfill(spark, nobody, MONDAYS[1:2], f"{tmp_path}/out")
+    assert_same_rows(history.select("as_of", "creator_id"), expected[1:])

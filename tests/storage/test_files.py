@@ -1,8 +1,10 @@
 """Control files and overwritten folders never lose what was there."""
 
+from itertools import count
+
 import pytest
 
-from bannercast.storage.files import Folder, overwriting
+from bannercast.storage.files import Folder, finish_overwrite, overwriting
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
@@ -29,3 +31,25 @@ def test_overwriting_swaps_in_only_finished_writes_and_keeps_the_old(spark, tmp_
     assert sorted(rows) == [("first", "a", 1), ("second", "a", 0)]
     (kept,) = tmp_path.glob("_overwritten/*/old/kind=a/*")
     assert spark.read.parquet(str(kept)).collect() == [("first",)]
+
+
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_stop_between_the_renames_is_recovered(spark, tmp_path, monkeypatch, renames):
+    for name in ("replaced", "retired", "untouched"):
+        (tmp_path / name).write_text("old")
+    move, done = Folder.move, count()
+
+    def move_or_stop(folder, *names):
+        if next(done) == renames:
+            raise OSError("made up for the test")
+        move(folder, *names)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        with overwriting(spark, str(tmp_path), retired=["retired"]) as staging:
+            for name in ("added", "replaced"):
+                Folder(spark, staging).create(name, "new")
+            patch.setattr(Folder, "move", move_or_stop)
+    finish_overwrite(spark, str(tmp_path))
+    folder = Folder(spark, str(tmp_path))
+    contents = {name: folder.read(name) for name in folder.names()}
+    assert contents == {"added": "new", "replaced": "new", "untouched": "old"}
