@@ -7,6 +7,7 @@ from bannercast.operators.components import connected_components
 from bannercast.operators.skew import with_group_values
 from bannercast.rules import CHANNEL
 from bannercast.sources.tables import Sources
+from bannercast.storage.scratch import scratch_scope
 
 
 def group_accounts(sources: Sources) -> DataFrame:
@@ -16,7 +17,8 @@ def group_accounts(sources: Sources) -> DataFrame:
     """
     accounts = sources.accounts().where("streamer_id <> ''")
     links = with_group_values(accounts, CHANNEL, owner=F.min("creator_id"))
-    groups = connected_components(links.select("creator_id", "owner"))
+    with scratch_scope(accounts.sparkSession) as keep:
+        groups = keep(connected_components(links.select("creator_id", "owner")))
     owned = links.where("creator_id = owner").groupBy("creator_id").count()
     members = (
         sources.table("creator_info")

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.operators.combine import combine, union_all
+from bannercast.operators.skew import splittable_join
 from bannercast.plans.samples import repertoires
 from bannercast.rules import CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import leaves_only_result, materialize
 
+_COUNT = {"channels": F.sum}
 
+
+@leaves_only_result
 def find_bundles(
     shown: DataFrame,
     max_size: int = 4,
@@ -20,9 +24,11 @@ def find_bundles(
 ) -> DataFrame:
     """Frequent sets of two to ``max_size`` categories, from one row per channel and category.
 
-    Sets grow one category at a time, and only frequent sets grow, by frequent categories. Channels
-    with the same such categories travel as one row. MLlib's FP-growth has no limit on the size of a
-    set, so a few channels that show everything would make it list all subsets.
+    Sets grow one category at a time. A row is a set, and the ``rest`` of a channel's categories
+    that could still join it: those that made a frequent set with its predecessor. Rows are spread
+    by their content, so a wide channel is shared by many tasks, and equal rows travel as one.
+    MLlib's FP-growth has no limit on the size of a set, so a few channels that show everything
+    would make it list all subsets.
     """
     shown = materialize(shown.select(*CHANNEL, "game_id"))
     platforms = materialize(
@@ -31,30 +37,36 @@ def find_bundles(
     channels, all_channels = F.col("channels"), F.col("all_channels")
 
     def frequent(rows: DataFrame, key: str) -> DataFrame:
-        counts = combine(rows, ["platform", key], {"channels": F.sum}).join(platforms, "platform")
+        counts = combine(rows, ["platform", key], _COUNT).join(platforms, "platform")
         supported = channels * min_support.denominator >= all_channels * min_support.numerator
         return counts.where((channels >= min_channels) & supported)
 
     common = frequent(shown.withColumn("channels", F.lit(1)), "game_id")
     growing = (
-        shown.join(common, list(CATEGORY), "left_semi")
+        splittable_join(shown, common, CATEGORY, "left_semi")
         .groupBy(*CHANNEL)
-        .agg(F.sort_array(F.collect_list("game_id")).alias("basket"))
-        .groupBy("platform", "basket")
-        .agg(F.count("*").alias("channels"))
-        .transform(materialize)
-        .selectExpr("*", "posexplode(basket) AS (last, item)")
-        .selectExpr("platform", "basket", "channels", "last", "array(item) AS items")
+        .agg(F.sort_array(F.collect_list("game_id")).alias("rest"))
+        .selectExpr("platform", "CAST(array() AS array<string>) AS items", "rest", "1 AS channels")
     )
     bundles = []
-    for _ in range(2, max_size + 1):
-        grown = (
-            growing.where("last < size(basket) - 1")
-            .withColumn("last", F.expr("explode(sequence(last + 1, size(basket) - 1))"))
-            .withColumn("items", F.expr("concat(items, array(basket[last]))"))
+    for size in range(1, max_size):
+        grown = growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+            "platform",
+            "array_append(items, item) AS items",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "channels",
+        )
+        grown = combine(grown.where("size(rest) > 0"), ["platform", "items", "rest"], _COUNT)
+        longer = grown.withColumn("item", F.explode("rest"))
+        longer = longer.withColumn("items", F.array_append("items", F.col("item")))
+        bundles.append(materialize(frequent(longer, "items")))
+        extensions = (
+            bundles[-1]
+            .groupBy("platform", F.slice("items", 1, size).alias("items"))
+            .agg(F.collect_list(F.get("items", size)).alias("extensions"))
         )
-        bundles.append(materialize(frequent(grown, "items")))
-        growing = grown.join(bundles[-1], ["platform", "items"], "left_semi")
+        growing = splittable_join(grown, extensions, ["platform", "items"])
+        growing = growing.withColumn("rest", F.array_intersect("rest", "extensions"))
     return union_all(bundles).select(
         "platform",
         F.array_join("items", ",").alias("game_ids"),

@@ -7,9 +7,10 @@ from bannercast.operators.communities import detect_communities
 from bannercast.operators.pagerank import pagerank
 from bannercast.reports.categories import count_switches, with_probability
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import leaves_only_result, materialize
 
 
+@leaves_only_result
 def rank_by_flow(switches: DataFrame) -> DataFrame:
     """Each category's PageRank ``score`` within its platform."""
     edges = with_probability(switches).selectExpr(
@@ -18,6 +19,7 @@ def rank_by_flow(switches: DataFrame) -> DataFrame:
     return pagerank(materialize(edges), "platform").withColumnRenamed("node", "game_id")
 
 
+@leaves_only_result
 def group_categories(switches: DataFrame) -> DataFrame:
     """Each category's community, named after its first category, and its switches in and out."""
     both_ways = "stack(2, from_game_id, to_game_id, to_game_id, from_game_id) AS (node, neighbour)"

@@ -52,6 +52,20 @@ def describe_creators(sources: Sources, days: Sequence[date]) -> DataFrame:
     )
 
 
+def training_days(sources: Sources, on: date) -> list[date]:
+    """The last day whose outcome is known by ``on``, and every complete week's day before it.
+
+    A day is complete if the log has ticks in each week of its past and of its outcome.
+    """
+    latest = on - DAY * QUIET_DAYS
+    ticks = sources.ticks().where(F.col("logged_at") < moment(datetime.combine(on, time())))
+    week = F.floor(F.datediff("logged_at", F.lit(latest)) / WEEK.days)
+    logged = {number for (number,) in ticks.select(week).distinct().collect()}
+    spanned = range(-ACTIVE_DAYS // WEEK.days, QUIET_DAYS // WEEK.days)
+    complete = {number for number in logged if all(number + step in logged for step in spanned)}
+    return [latest + WEEK * number for number in sorted(complete | {0})]
+
+
 def train_churn_model(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to creators whose outcome is known.
 
@@ -79,12 +93,12 @@ def _with_features(creators: DataFrame) -> DataFrame:
 def creator_churn_scores(
     spark: SparkSession, data_dir: str, on: date = date(2024, 1, 18), output_dir: str | None = None
 ) -> DataFrame:
-    """Train on periods that ended by ``on``, save the model as a new version, and score from it.
+    """Train on all periods that ended by ``on``, save the model as a new version, and score by it.
 
     ``churned`` is what the logs show afterwards, so it is only final once two weeks have passed.
     """
-    earlier = [on - DAY * QUIET_DAYS - WEEK * back for back in range(3)]
-    creators = materialize(describe_creators(Sources.parquet(spark, data_dir), [*earlier, on]))
+    sources = Sources.parquet(spark, data_dir)
+    creators = materialize(describe_creators(sources, [*training_days(sources, on), on]))
     versions = f"{output_dir or new_folder(spark, 'models')}/churn_model"
     latest = max(map(int, Folder(spark, versions).names()), default=0)
     path = f"{versions}/{latest + 1}"

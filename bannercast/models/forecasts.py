@@ -89,44 +89,47 @@ class ViewerModel:
         return F.col("level") + F.col("slope") * weeks
 
 
-def forecast_week(sources: Sources, start: datetime, history_weeks: int = 8) -> DataFrame:
+def forecast_week(sources: Sources, start: datetime) -> DataFrame:
     """``actual`` and ``predicted`` viewer hours of registered channels in each hour from ``start``.
 
     The prediction lies halfway between the past median of that hour of the week, which is specific
     but noisy, and that of the hour of the day. Medians keep a few giant broadcasts from raising it.
-    It uses only samples before ``start``.
+    It uses all samples before ``start``, and none after.
     """
     sampled_at, hour, value = F.col("sampled_at"), F.col("hour"), F.col("value")
-    first = start - WEEK * history_weeks
-    in_range = (sampled_at >= moment(first)) & (sampled_at < moment(start + WEEK))
-    hour_number = F.floor(in_seconds(sampled_at - moment(first)) / HOUR.total_seconds())
+    hour_number = F.floor(in_seconds(sampled_at - moment(start)) / HOUR.total_seconds())
     watched = combine(
-        measured(sources.samples()).where(in_range),
+        measured(sources.samples()).where(sampled_at < moment(start + WEEK)),
         [*BROADCAST, hour_number.alias("hour")],
         {"viewer": F.sum},
     ).join(registered(sources.broadcasts(), sources), list(BROADCAST))
 
-    past_hours = HOURS_PER_WEEK * history_weeks
-    names = [platform.name for platform in sources.platforms]
-    calendar = watched.sparkSession.range(past_hours + HOURS_PER_WEEK).select(
-        F.explode(F.lit(names)).alias("platform"), F.col("id").alias("hour")
+    # From here on a platform has one row per hour. An hour without samples is 0, except before the
+    # platform's first sample and in weeks without any, where nothing was being recorded.
+    hours = materialize(combine(watched, ["platform", "hour"], {"viewer": F.sum}))
+    names = F.explode(F.lit([platform.name for platform in sources.platforms])).alias("platform")
+    coming = hours.sparkSession.range(1).select(names, F.col("id").alias("hour"))
+    calendar = (
+        union_all([hours, coming])
+        .select("platform", (hour - F.pmod(hour, F.lit(HOURS_PER_WEEK))).alias("hour"))
+        .distinct()
+        .withColumn("hour", F.explode(F.sequence(hour, hour + HOURS_PER_WEEK - 1)))
     )
-    # From here on a platform has a fixed number of rows. Hours before its first sample are unknown.
-    series = combine(union_all([watched, calendar]), ["platform", "hour"], {"viewer": F.sum})
+    series = combine(union_all([hours, calendar]), ["platform", "hour"], {"viewer": F.sum})
     has_begun = F.count("viewer").over(per("platform").orderBy(hour)) > 0
 
     def past_median(period: int) -> Column:
-        return F.median("past").over(per("platform", hour % period))
+        return F.median("past").over(per("platform", F.pmod(hour, F.lit(period))))
 
     daily = F.zeroifnull(past_median(DAY // HOUR))
     return (
         series.withColumn("value", F.zeroifnull("viewer") / SAMPLES_PER_HOUR)
-        .withColumn("past", F.when(has_begun & (hour < past_hours), value))
+        .withColumn("past", F.when(has_begun & (hour < 0), value))
         .withColumn("predicted", (F.coalesce(past_median(HOURS_PER_WEEK), daily) + daily) / 2)
-        .where(hour >= past_hours)
+        .where(hour >= 0)
         .select(
             "platform",
-            (moment(first) + F.lit(HOUR) * hour).alias("hour_start"),
+            (moment(start) + F.lit(HOUR) * hour).alias("hour_start"),
             value.alias("actual"),
             "predicted",
         )

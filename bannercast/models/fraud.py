@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from bannercast.operators.combine import combine, union_all
 from bannercast.plans.engagement import last_good_followers
 from bannercast.plans.run import ProfileRun, open_run
-from bannercast.plans.samples import measured
-from bannercast.reports.audience import find_spikes
+from bannercast.plans.samples import measured, timed
+from bannercast.reports.audience import spike_levels
 from bannercast.reports.clicks import find_bursts
 from bannercast.reports.delivery import ticks_with_audience
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR
@@ -49,7 +49,7 @@ SIGNALS = {
     "spiked_share": Signal("bought_viewers", "spiked_broadcasts", "broadcasts", 5, 0.1),
     "flat_share": Signal("bought_viewers", "flat_broadcasts", "broadcasts", 5, 0.05),
     "burst_share": Signal("machine_clicks", "burst_clicks", "clicks", 20, 0.02),
-    "clicks_per_impression": Signal("machine_clicks", "clicks", "impressions", 2000, 0.001),
+    "clicks_per_impression": Signal("machine_clicks", "gauged_clicks", "impressions", 2000, 0.001),
     "off_air_share": Signal("off_air_billing", "off_air_ticks", "ticks", 12, 0.05),
 }
 SIGNS = tuple(dict.fromkeys(signal.sign for signal in SIGNALS.values()))
@@ -66,13 +66,17 @@ _QUARTILE_RANGE_OF_NORMAL = 1.349
 def gather_evidence(run: ProfileRun) -> DataFrame:
     """The counts behind ``SIGNALS`` for each known creator with recent ticks or clicks."""
     sources, ticks = run.sources, F.col("ticks")
-    # A tick is on air if either of the creator's channels was.
+    # A tick is on air if either of the creator's channels has a sample, with a count or without.
+    samples = sources.samples().withColumn("viewer", F.expr("if(viewer >= 0, viewer, NULL)"))
     on_air = (
-        ticks_with_audience(run)
-        .where("audience IS NOT NULL")
+        ticks_with_audience(run, samples)
+        .where("on_air")
         .groupBy("creator_id", "logged_at")
         .agg(F.max(ticks).alias("on_air_ticks"), F.expr("sum(ticks * audience) AS impressions"))
+        .withColumn("unmeasured_ticks", F.expr("if(impressions IS NULL, on_air_ticks, 0)"))
     )
+    # Clicks are weighed against impressions only for the share of the airtime that was measured.
+    unmeasured_share = F.zeroifnull(F.try_divide("unmeasured_ticks", "on_air_ticks"))
     clicks = run.recent(sources.clicks(), "clicked_at")
     bursts = find_bursts(clicks).selectExpr("creator_id", "clicks AS burst_clicks")
     audience = _channel_evidence(run).join(sources.accounts(), list(CHANNEL))
@@ -90,23 +94,25 @@ def gather_evidence(run: ProfileRun) -> DataFrame:
         .fillna(0)
         .where("ticks > 0 OR clicks > 0")
         .withColumn("off_air_ticks", ticks - F.col("on_air_ticks"))
+        .withColumn("gauged_clicks", F.col("clicks") * (1 - unmeasured_share))
         .join(sources.table("creator_info"), "creator_id", "left_semi")
     )
 
 
 def _channel_evidence(run: ProfileRun) -> DataFrame:
     """A channel whose follower count is unknown does not count against its creator's followers."""
-    audience = F.avg("viewer")
+    histogram = materialize(measured(timed(run.samples)).groupBy(*BROADCAST, "viewer").count())
+    samples, viewer = F.sum("count"), F.col("viewer").cast("double")
+    audience, mean_square = (F.sum(viewer**power * F.col("count")) / samples for power in (1, 2))
     is_flat = (
-        (F.count("*") >= SAMPLES_PER_HOUR)
+        (samples >= SAMPLES_PER_HOUR)
         & (audience >= _FLAT_AUDIENCE)
-        & (F.stddev_pop("viewer") < audience * _FLAT_VARIATION)
+        & (mean_square - audience**2 < (audience * _FLAT_VARIATION) ** 2)
     )
-    spiked = find_spikes(run.samples).groupBy(*BROADCAST).agg(F.lit(True).alias("spiked"))
+    spiked = spike_levels(histogram).groupBy(*BROADCAST).agg(F.lit(True).alias("spiked"))
     followers = last_good_followers(run.sources.responses()).where("followers >= 0")
     return (
-        measured(run.samples)
-        .groupBy(*BROADCAST)
+        histogram.groupBy(*BROADCAST)
         .agg(audience.alias("audience"), is_flat.alias("flat"))
         .join(run.broadcasts, list(BROADCAST))
         .join(spiked, list(BROADCAST), "left")

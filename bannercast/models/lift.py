@@ -8,7 +8,7 @@ from bannercast.operators.linear import conjugate_gradient
 from bannercast.plans.samples import listed, measured, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL, SAMPLES_PER_HOUR
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import leaves_only_result, materialize
 
 
 def audience_cells(sources: Sources) -> DataFrame:
@@ -20,6 +20,7 @@ def audience_cells(sources: Sources) -> DataFrame:
     return cells.selectExpr(*CHANNEL, "game_id", "level / samples AS level")
 
 
+@leaves_only_result
 def fit_lift(cells: DataFrame, penalty: float = 1.0, tolerance: float = 5e-4) -> DataFrame:
     """Fit ``level = channel effect + category effect``, with a ridge penalty on the categories.
 

@@ -1,10 +1,11 @@
 """Channels with a similar content mix, found without comparing all channels of a category.
 
 Two channels are similar only through the categories they share. A *facet* is a set of a channel's
-categories: any single one, or a combination of its main ones. On each facet the channel asks a
-question, "who is strongest in these categories, in about my proportions?". The proportions are
-rounded, so a facet has a bounded number of different questions however popular it is. Each is
-answered once, exactly, over all channels with that facet. The work is linear in the channels.
+categories: any single one, or a few drawn by weight from its whole mix, in a way that similar mixes
+draw alike. On each facet the channel asks a question, "who is strongest in these categories, in
+about my proportions?". The proportions are rounded, so a facet has a bounded number of different
+questions however popular it is, and each is answered once. Then channels try the neighbours of
+their neighbours until their lists settle (Dong et al., 2011). The work is linear in the channels.
 """
 
 from datetime import datetime
@@ -12,26 +13,46 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import top_per_group
 from bannercast.operators.skew import splittable_join
 from bannercast.plans.run import open_run
 from bannercast.plans.samples import repertoires
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import materialize, scratch_scope
+
+_PAIR = (*CHANNEL, "similar_id")
+# The sizes of the facets that are drawn, and the steps to which proportions are rounded.
+_FACET_SIZES = (2, 3)
+_STEPS = 4
 
 
 def find_lookalikes(
-    counts: DataFrame, places: int = 5, main_categories: int = 5, steps: int = 4
+    counts: DataFrame, places: int = 5, draws: int = 8, breadth: int = 10, settled: float = 0.02
 ) -> DataFrame:
     """Each channel's most similar channels, from its ``samples`` per category.
 
     Similarities are exact cosines, and no place stays empty that could be filled. The choice of
-    channels is approximate; it improves with ``main_categories`` and with the number of ``steps``
-    to which proportions are rounded.
+    channels is approximate. It improves with the ``draws`` of facets and the ``breadth`` of the
+    lists that are exchanged, until a round adds at most the share ``settled`` to them.
     """
-    vectors = materialize(_unit_vectors(counts))
-    facets = materialize(_facets(vectors, main_categories, steps))
-
+    breadth = max(breadth, places)
+    with scratch_scope(counts.sparkSession) as keep:
+        vectors = materialize(_unit_vectors(counts))
+        pairs = _answers(materialize(_facets(vectors, draws)), places)
+        nearest = materialize(_nearest(_compare(pairs, vectors), breadth))
+        while True:
+            untried = _second_neighbours(nearest, breadth).join(nearest, list(_PAIR), "left_anti")
+            known = nearest.withColumn("is_new", F.lit(False))
+            nearest = materialize(_nearest(union_all([known, _compare(untried, vectors)]), breadth))
+            best = nearest.where(F.col("place") <= places)
+            new, listed = best.agg(F.count_if("is_new"), F.count("*")).first()
+            if new <= settled * listed:
+                return keep(best.select(*CHANNEL, "place", "similar_id", "similarity"))
+
+
+def _answers(facets: DataFrame, places: int) -> DataFrame:
+    """Pair each channel with the best answers to its questions."""
     question = ["platform", "facet", "proportions"]
     strength = _total(F.zip_with("proportions", "weights", lambda asked, own: asked * own))
     respondents = facets.selectExpr("platform", "facet", "weights", "streamer_id AS similar_id")
@@ -39,24 +60,37 @@ def find_lookalikes(
     scored = splittable_join(respondents, questions, ["platform", "facet"])
     # One more answer than places, since a channel may be an answer to its own question.
     answers = top_per_group(scored, question, [strength.desc(), "similar_id"], places + 1)
-    pairs = (
-        splittable_join(facets, answers.select(*question, "similar_id"), question)
-        .where("streamer_id <> similar_id")
-        .select(*CHANNEL, "similar_id")
-        .distinct()
+    return splittable_join(facets, answers.select(*question, "similar_id"), question)
+
+
+def _second_neighbours(nearest: DataFrame, breadth: int) -> DataFrame:
+    """Pair each channel with the lists of those it lists, and of the closest that list it."""
+    listed = nearest.selectExpr(*CHANNEL, "similar_id AS via")
+    reverse = nearest.selectExpr(
+        "platform", "similar_id AS streamer_id", "streamer_id AS via", "similarity"
     )
+    listing = top_per_group(reverse, CHANNEL, [F.desc("similarity"), "via"], breadth)
+    lists = nearest.selectExpr("platform", "streamer_id AS via", "similar_id")
+    further = splittable_join(union_all([listed, listing]), lists, ["platform", "via"])
+    return union_all([further, listing.withColumn("similar_id", F.col("via"))])
+
 
+def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     others = vectors.selectExpr(
         "platform", "streamer_id AS similar_id", "map_from_arrays(mix.game_id, mix.weight) AS other"
     )
     cosine = _total(F.expr("transform(mix, own -> own.weight * zeroifnull(other[own.game_id]))"))
-    compared = (
-        pairs.join(others, ["platform", "similar_id"])
+    distinct = pairs.where("streamer_id <> similar_id").select(*_PAIR).distinct()
+    return (
+        splittable_join(distinct, others, ["platform", "similar_id"])
         .join(vectors, list(CHANNEL))
-        .select(*CHANNEL, "similar_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
+        .select(*_PAIR, F.least(cosine, F.lit(1.0)).alias("similarity"), F.expr("true AS is_new"))
     )
-    best = top_per_group(compared, CHANNEL, [F.desc("similarity"), "similar_id"], places)
-    return best.select(*CHANNEL, "place", "similar_id", "similarity")
+
+
+def _nearest(compared: DataFrame, breadth: int) -> DataFrame:
+    """A tie goes to the channel that is listed already, so that the lists come to rest."""
+    return top_per_group(compared, CHANNEL, [F.desc("similarity"), "is_new", "similar_id"], breadth)
 
 
 def _total(values: Column) -> Column:
@@ -76,20 +110,24 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
     )
 
 
-def _facets(vectors: DataFrame, main_categories: int, steps: int) -> DataFrame:
-    """One row per channel and ``facet``, with its ``weights`` and rounded ``proportions`` there."""
-    combinations = """transform(
-        filter(sequence(1, shiftleft(1, size(main)) - 1), mask -> bit_count(mask) > 1),
-        mask -> filter(main, (entry, position) -> getbit(mask, position) = 1))"""
+def _facets(vectors: DataFrame, draws: int) -> DataFrame:
+    """One row per channel and ``facet``, with its ``weights`` and rounded ``proportions`` there.
+
+    In a draw the categories race. Each has the same luck on every channel, and is the faster the
+    more it weighs there. The first to finish form the facets.
+    """
+    luck = "-ln((pmod(xxhash64(entry.game_id, draw), 1000000) + 0.5D) / 1000000)"
+    times = f"transform(mix, entry -> struct({luck} / pow(entry.weight, 2), entry AS entry))"
+    first = ", ".join(f"sort_array(slice(finish, 1, {size}))" for size in _FACET_SIZES)
+    finishes = f"transform(sequence(1, {draws:d}), draw -> sort_array({times}).entry)"
+    drawn = f"flatten(transform({finishes}, finish -> array({first})))"
 
     def rounded(weight: Column) -> Column:
-        return F.rint(weight / F.array_max("weights") * steps).cast("int")
+        return F.rint(weight / F.array_max("weights") * _STEPS).cast("int")
 
+    parts = f"array_distinct(concat(transform(mix, entry -> array(entry)), {drawn}))"
     return (
-        vectors.withColumn("main", F.sort_array(F.slice("mix", 1, main_categories)))
-        .selectExpr(
-            *CHANNEL, f"explode(concat(transform(mix, e -> array(e)), {combinations})) AS part"
-        )
+        vectors.selectExpr(*CHANNEL, f"explode({parts}) AS part")
         .selectExpr(*CHANNEL, "part.game_id AS facet", "part.weight AS weights")
         .withColumn("proportions", F.transform("weights", rounded))
     )

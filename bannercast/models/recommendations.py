@@ -12,23 +12,21 @@ from bannercast.operators.ranking import top_per_group
 from bannercast.plans.samples import listed, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import leaves_only_result, materialize
 
-# A channel's taste is described by this many of its largest categories, its anchors.
-_ANCHORS = 5
-# The model keeps this many related categories per anchor; all others go by popularity alone.
-_RELATED = 40
 # Evidence for an anchor is discounted as if this many more channels had shown nothing else.
 _SHRINKAGE = 2.0
 # Weight of a category's popularity, against a total weight of 1 for the anchors.
 _POPULARITY = 0.3
 
 
+@leaves_only_result
 def recommend_categories(counts: DataFrame, places: int = 5) -> DataFrame:
     """For each channel, the best categories that its platform has in ``counts`` and it has not.
 
-    This is item-based filtering: a category scores by how much it is shown by the channels with the
-    same anchors, plus a little for being popular anyway.
+    This is item-based filtering. Each category of a channel is an anchor, weighted by its share.
+    A category scores by how much it is shown by the channels with the same anchors, plus a little
+    for being popular anyway.
     """
     channel, samples = per(*CHANNEL), F.col("samples")
     shown = materialize(
@@ -36,15 +34,17 @@ def recommend_categories(counts: DataFrame, places: int = 5) -> DataFrame:
             {
                 "share": samples / F.sum(samples).over(channel),
                 "interest": F.sqrt(samples) / F.sum(F.sqrt(samples)).over(channel),
-                "size_rank": F.row_number().over(channel.orderBy(samples.desc(), "game_id")),
             }
         )
     )
-    anchors = shown.where(F.col("size_rank") <= _ANCHORS).selectExpr(
-        *CHANNEL, "game_id AS anchor", "share"
-    )
-    by_taste = anchors.join(_related_categories(anchors, shown), ["platform", "anchor"]).selectExpr(
-        *CHANNEL, "game_id", "share * affinity AS taste"
+    # Both joins multiply these rows, so they are dealt out by channel first and summed in place.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchors = shown.selectExpr(*CHANNEL, "game_id AS anchor", "share").repartition(tasks, *CHANNEL)
+    by_taste = (
+        anchors.join(materialize(_related_categories(anchors, shown)), ["platform", "anchor"])
+        .select(*CHANNEL, "share", F.inline("related"))
+        .groupBy(*CHANNEL, "game_id")
+        .agg(F.expr("sum(share * affinity) AS taste"))
     )
 
     popular = _popular_categories(shown)
@@ -69,7 +69,10 @@ def recommend_categories(counts: DataFrame, places: int = 5) -> DataFrame:
 
 
 def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
-    """``affinity``: the mean interest in a category among the channels with some ``anchor``."""
+    """For each ``anchor``, the mean interest of its channels in every other category.
+
+    ``related`` has at most one entry per listed category, however many channels there are.
+    """
     anchor = ["platform", "anchor"]
     # A channel's interests add up to 1, so this sum is the weight of the anchor's channels.
     evidence = F.sum("together").over(per(*anchor))
@@ -80,7 +83,9 @@ def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
         .withColumn("affinity", F.round(F.col("together") / (evidence + _SHRINKAGE), 12))
         .where("anchor <> game_id")
     )
-    return top_per_group(affinities, anchor, [F.desc("affinity"), "game_id"], _RELATED)
+    return affinities.groupBy(*anchor).agg(
+        F.collect_list(F.struct("game_id", "affinity")).alias("related")
+    )
 
 
 def _popular_categories(shown: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from bannercast.functions.labels import HOURS_PER_DAYPART
 from bannercast.plans.run import open_run
 from bannercast.plans.samples import sum_by_channel, timed
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, SAMPLES_PER_HOUR
-from bannercast.storage.scratch import materialize
+from bannercast.storage.scratch import leaves_only_result, materialize
 
 HOURS = range(24)
 
@@ -27,6 +27,7 @@ def hourly_shares(samples: DataFrame, broadcasts: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_result
 def cluster_schedules(channels: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """k-means on ``shares``: each channel's ``cluster_no`` and squared ``distance`` to its centre.
 

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +72,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         system.delete(path, True)
 
 
+def leaves_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a DataFrame in a scope of its own, and keep just the rows it returns."""
+
+    @wraps(compute)
+    def scoped(rows: DataFrame, *arguments, **settings) -> DataFrame:
+        with scratch_scope(rows.sparkSession) as keep:
+            return keep(compute(rows, *arguments, **settings))
+
+    return scoped
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or shared_folder(spark)
 

@@ -31,6 +31,7 @@ def test_planted_cheats_outscore_everyone_else(spark, tmp_path):
     tables = creator_tables(
         **honest,
         unknown_following=Creator(body="<html>"),
+        never_measured=Creator([Broadcast([(9, "g1", None), (9, "g1", -1)])], clicks=[9] * 20),
         inflated=made_up_creator(5000, 200),
         raided_once=made_up_creator(100, 4000, spikes=1),
         spiking=made_up_creator(100, 20_000, spikes=6),
