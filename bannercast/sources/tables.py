@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import category_label
@@ -15,6 +15,18 @@ from bannercast.sources.parquet import read_parquet_table
 from bannercast.sources.platforms import PLATFORMS, Layout, Platform
 
 
+def from_first_of(broadcasts: DataFrame) -> Column:
+    """Selects each platform's rows from the smallest id among the given broadcasts onwards.
+
+    No row of those broadcasts is lost, whatever the ids look like. Where ids rise over time, as
+    they usually do, the bound lets a scan skip the files of older broadcasts.
+    """
+    wanted = F.lit(False)
+    for platform, first_id in broadcasts.groupBy("platform").agg(F.min("stream_id")).collect():
+        wanted |= (F.col("platform") == platform) & (F.col("stream_id") >= first_id)
+    return wanted
+
+
 class Sources:
     """The input tables, each opened on first use by ``load(table_name)``.
 
@@ -66,16 +78,8 @@ class Sources:
         return self._across_platforms(lambda platform: platform.samples)
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
-        """Each platform's samples from the smallest id among the given broadcasts onwards.
-
-        No sample of those broadcasts is lost, whatever the ids look like. Where ids rise over time,
-        as they usually do, the bound lets the scan skip the files of older broadcasts.
-        """
-        first_ids = broadcasts.groupBy("platform").agg(F.min("stream_id")).collect()
-        wanted = F.lit(False)
-        for platform, first_id in first_ids:
-            wanted |= (F.col("platform") == platform) & (F.col("stream_id") >= first_id)
-        return self.samples().where(wanted)
+        """The samples of the given broadcasts, and any others that the scan cannot skip."""
+        return self.samples().where(from_first_of(broadcasts))
 
     def categories(self) -> DataFrame:
         """``platform, game_id, game_name, game_name_kr``."""

@@ -9,7 +9,7 @@ lists the table's folders. Files of a failed change are in no manifest and are n
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 from typing import Any, NamedTuple, Self
@@ -23,7 +23,7 @@ from bannercast.storage.files import Folder
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
-# Every append adds a folder to its partitions. One with this many is rewritten as a single folder.
+# Every append adds a folder to its partitions. One with this many has the smaller half merged.
 _MAX_FOLDERS = 32
 
 
@@ -61,8 +61,8 @@ class Change(NamedTuple):
 class VersionedTable:
     """A table for one writer at a time and any number of readers.
 
-    ``partition_by`` derives a date or a small integer, never null, from a row. Partitions are named
-    by the text of that value, and can be read and replaced on their own.
+    ``partition_by`` derives a date, a number or a plain word, never null, from a row. Partitions
+    are named by the text of that value, and can be read and replaced on their own.
     """
 
     def __init__(
@@ -84,15 +84,9 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now; later changes do not affect the frame."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self.current().folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return no_rows(self.spark, self.schema.toDDL())
+        folders = self.current().folders
+        wanted = (name for name in folders if partitions is None or name in partitions)
+        return self._read_folders(chain(*map(folders.get, wanted)))
 
     def partitions(self) -> list[str]:
         """Sorted names of the partitions that have rows."""
@@ -103,10 +97,6 @@ class VersionedTable:
         names = rows.select(self.partition_by).distinct().collect()
         return {str(name) for (name,) in names}
 
-    def holding(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows that share their keys with one of the given rows."""
-        return self.read().join(rows, list(keys), "left_semi")
-
     def merged_with(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Change:
         """An upsert that rewrites only the partitions of ``rows``, which are read twice.
 
@@ -122,20 +112,25 @@ class VersionedTable:
 
         The notes are stored with the change: a writer that finds its note knows that it happened.
         """
-        before = self.current()
         folders = {
             partition: list(kept)
-            for partition, kept in before.folders.items()
+            for partition, kept in self.current().folders.items()
             if partitions is not None and partition not in partitions
         }
-        if crowded := {name for name, kept in folders.items() if len(kept) >= _MAX_FOLDERS}:
-            rows = rows.select(*self.schema.names).unionByName(self.read(crowded))
-            folders = {name: kept for name, kept in folders.items() if name not in crowded}
+        small = []
+        for partition, kept in folders.items():
+            if len(kept) >= _MAX_FOLDERS:
+                by_size, half = sorted(kept, key=Folder(self.spark, self.path).size), len(kept) // 2
+                small, folders[partition] = small + by_size[:half], by_size[half:]
+        if small:
+            rows = rows.select(*self.schema.names).unionByName(self._read_folders(small))
         for partition, folder in self.stage(rows).items():
             folders.setdefault(partition, []).append(folder)
-        after = Version(before.number + 1, folders, before.notes | notes)
-        self._versions.create(_manifest_name(after.number), json.dumps(asdict(after)))
-        self._seen = after
+        self._commit(folders, notes)
+
+    def annotate(self, **notes: Any) -> None:
+        """Store notes without touching any row."""
+        self._commit(self.current().folders, notes)
 
     def stage(self, rows: DataFrame) -> Mapping[str, str]:
         """Write the files of a change without making it visible; gives each partition's folder."""
@@ -165,6 +160,16 @@ class VersionedTable:
         written = (self._folders_of(f"data/{change}").values() for change in changes)
         return [f"{self.path}/{folder}" for folder in chain(*written) if folder not in used]
 
+    def _commit(self, folders: dict[str, list[str]], notes: dict[str, Any]) -> None:
+        after = Version(self._seen.number + 1, folders, self._seen.notes | notes)
+        self._versions.create(_manifest_name(after.number), json.dumps(asdict(after)))
+        self._seen = after
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.path}/{folder}" for folder in folders]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return no_rows(self.spark, self.schema.toDDL())
+
     def _folders_of(self, change: str) -> dict[str, str]:
         if self.partition_by is None:
             return {_WHOLE_TABLE: change}

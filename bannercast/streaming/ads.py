@@ -13,7 +13,7 @@ from bannercast.plans.targets import count_ticks, select_targets
 from bannercast.rules import DEFAULT_RULES, TICKS_PER_HOUR, Rules
 from bannercast.sources.tables import Sources
 from bannercast.storage.table import Change
-from bannercast.streaming.job import LiveJob, Step, days_near
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step, days_near
 from bannercast.streaming.replay import replay_logs
 
 
@@ -27,9 +27,14 @@ class AdTargets(LiveJob):
     feeds = ("campaign_log",)
 
     def __init__(
-        self, spark: SparkSession, static: Sources, folder: str, rules: Rules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        static: Sources,
+        folder: str,
+        rules: Rules = DEFAULT_RULES,
+        layout: Layout = FINE,
     ):
-        super().__init__(spark, static, folder)
+        super().__init__(spark, static, folder, layout)
         self.rules = rules
         counts = "creator_id string, logged_at timestamp_ntz, ticks bigint"
         self.exact = self.open_table("tick_times", counts, F.to_date("logged_at"))
@@ -81,22 +86,23 @@ class AdTargets(LiveJob):
 
 
 class AdSessions(LiveJob):
-    """The stretches during which a creator's banner was on, stored by the day they end.
+    """The stretches during which a creator's banner was on, stored by their first and last day.
 
     A late tick may extend a session or unite two, so stored sessions are merged with new ticks as
-    intervals. Only the partitions of sessions that ran on a day near a new tick are rewritten.
+    intervals. The names of the partitions tell which ran on a day near a new tick, and only those
+    are read and rewritten.
     """
 
     feeds = ("campaign_log",)
     max_gap = timedelta(minutes=15) - INSTANT
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.table = self.open_table(
             "ad_sessions",
             "creator_id string, started_at timestamp_ntz, ended_at timestamp_ntz, ticks bigint,"
             " ad_hours double",
-            F.to_date("ended_at"),
+            F.concat_ws("_", F.to_date("started_at"), F.to_date("ended_at")),
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -110,9 +116,9 @@ class AdSessions(LiveJob):
 
     def _merge_sessions(self, batch: DataFrame) -> Change:
         # A bundle of ticks is at most one gap long, so all that it reaches is within two.
-        near = F.lit(sorted(days_near(batch, "started_at", 2 * self.max_gap))).cast("array<date>")
-        running = F.sequence(F.to_date("started_at"), F.to_date("ended_at"))
-        days = self.table.partitions_of(self.table.read().where(F.arrays_overlap(running, near)))
+        near = days_near(batch, "started_at", 2 * self.max_gap)
+        spans = {name: name.split("_") for name in self.table.partitions()}
+        days = {name for name, (a, b) in spans.items() if any(a <= day <= b for day in near)}
         stored = self.table.read(days).withColumnRenamed("ticks", "events").drop("ad_hours")
         sessions = (
             merge_intervals(stored.unionByName(batch), ["creator_id"], self.max_gap)

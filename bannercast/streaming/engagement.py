@@ -6,13 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import slot_start, week_start
+from bannercast.functions.clock import slot_start
 from bannercast.operators.combine import combine, union_all
 from bannercast.plans.engagement import read_counts
 from bannercast.rules import CHANNEL, TICK_SECONDS
 from bannercast.sources.tables import Sources
 from bannercast.storage.table import Change
-from bannercast.streaming.job import LiveJob, Step, days_near
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step, days_near
 from bannercast.streaming.replay import replay_logs
 
 
@@ -21,8 +21,8 @@ class DailyClicks(LiveJob):
 
     feeds = ("click_tracking",)
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.table = self.open_table(
             "daily_clicks",
             "creator_id string, click_date date, clicks bigint, first_at timestamp_ntz,"
@@ -50,19 +50,18 @@ class DailyClicks(LiveJob):
 class LatestFollowers(LiveJob):
     """Each channel's last good follower count, which a failed request does not reset.
 
-    A row is stored under the week of its last request. Channels are asked about in turn, so a batch
-    rewrites the latest weeks and leaves alone the channels that nobody asks about any more.
+    Rows are stored in buckets of channels, and a batch reads and rewrites only its own buckets.
     """
 
     feeds = ("follower_response",)
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.table = self.open_table(
             "latest_followers",
             "platform string, streamer_id string, followers bigint, succeeded_at timestamp_ntz,"
             " attempted_at timestamp_ntz",
-            week_start("attempted_at"),
+            layout.bucket_of(*CHANNEL),
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -82,11 +81,7 @@ class LatestFollowers(LiveJob):
         )
 
     def steps(self) -> Sequence[Step]:
-        return [(self.table, self._upsert)]
-
-    def _upsert(self, batch: DataFrame) -> Change:
-        weeks = self.table.partitions_of(self.table.holding(batch, CHANNEL))
-        return Change(self.reduce(self.table.read(weeks).unionByName(batch)), weeks)
+        return [(self.table, lambda batch: self.table.merged_with(batch, self.reduce))]
 
 
 class UnbackedClicks(LiveJob):
@@ -99,8 +94,8 @@ class UnbackedClicks(LiveJob):
     feeds = ("click_tracking", "campaign_log")
     reach = timedelta(seconds=TICK_SECONDS)
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.banners = self.open_table(
             "banner_slots",
             "creator_id string, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz",

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
@@ -11,11 +12,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bannercast.sources.schemas import SCHEMAS
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import Folder
 from bannercast.storage.scratch import materialize, scratch_scope
 from bannercast.storage.table import Change, VersionedTable
 
-# A table, and how a reduced batch changes it.
-Step = tuple[VersionedTable, Callable[[DataFrame], Change]]
+# A table, and how a reduced batch changes it, if at all.
+Step = tuple[VersionedTable, Callable[[DataFrame], Change | None]]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How finely tables are partitioned. A partition is the least that a batch reads or rewrites.
+
+    Attributes:
+        buckets: The partitions of a table that is looked up by key.
+        hours: The hours in one partition of samples; a divisor of 24.
+    """
+
+    buckets: int
+    hours: int
+
+    def bucket_of(self, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets))
+
+    def period_of(self, time: str | Column) -> Column:
+        return F.concat_ws("_", F.to_date(time), F.hour(time) - F.hour(time) % self.hours)
+
+
+# For batches of minutes.
+FINE = Layout(buckets=64, hours=1)
+# For batches of weeks, which reach nearly every partition anyway.
+COARSE = Layout(buckets=2, hours=24)
 
 
 class LiveJob(ABC):
@@ -32,10 +59,13 @@ class LiveJob(ABC):
     feeds: Sequence[str]
     table: VersionedTable
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
         self.spark = spark
         self.static = static
         self.folder = folder
+        self.layout = layout
+        if (begun := self.first_value("layout", repr(layout))) != repr(layout):
+            raise ValueError(f"{folder} holds tables in {begun}, not {layout}")
 
     @abstractmethod
     def events(self, streams: Sources) -> DataFrame:
@@ -49,6 +79,10 @@ class LiveJob(ABC):
     def steps(self) -> Sequence[Step]:
         """The tables to change, in order. A step sees what the steps before it have stored."""
 
+    def begin(self, batch: DataFrame) -> dict[str, Any]:
+        """Prepare for a batch's steps, and give the notes to store with them."""
+        return {}
+
     def read(self) -> DataFrame:
         """The result as it stands."""
         return self.table.read()
@@ -79,9 +113,21 @@ class LiveJob(ABC):
         self.static = self.static.reopened()
         with scratch_scope(self.spark):
             batch = materialize(self.reduce(events))
-            for table, change in self.steps():
-                if table.current().notes.get("batch", -1) < batch_id:
-                    table.replace(*change(batch), batch=batch_id)
+            notes = self.begin(batch) | {"batch": batch_id}
+            for table, step in self.steps():
+                if table.current().notes.get("batch", -1) >= batch_id:
+                    continue
+                if change := step(batch):
+                    table.replace(*change, **notes)
+                else:
+                    table.annotate(**notes)
+
+    def first_value(self, setting: str, value: str) -> str:
+        """The value that a setting had when the folder was begun; a new folder takes this one."""
+        files = Folder(self.spark, self.folder)
+        if not files.has(setting):
+            files.create(setting, value)
+        return files.read(setting)
 
     def open_table(
         self, name: str, schema: str, partition_by: Column | None = None

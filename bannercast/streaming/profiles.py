@@ -1,6 +1,7 @@
 """Profiles kept current from all the feeds, without going back to earlier raw rows."""
 
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -31,138 +32,183 @@ from bannercast.plans.targets import select_targets
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
 from bannercast.sources.tables import Sources
-from bannercast.storage.files import Folder
 from bannercast.storage.scratch import materialize
 from bannercast.storage.table import Change, VersionedTable
-from bannercast.streaming.job import LiveJob, Step
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step
 from bannercast.streaming.replay import replay_logs
 
-_ACTIVITY: Measures = {"ticks": F.sum, "clicks": F.sum}
+ACTIVITY: Measures = {"ticks": F.sum, "clicks": F.sum}
+TALLY_SCHEMA = """platform string, stream_id string, game_id string, sample_hour int,
+    samples bigint, viewer_samples bigint, viewer_sum bigint, peakview int"""
 
 
-class LiveProfiles(LiveJob):
+class ProfileJob(LiveJob):
     """Folds every batch into three stored summaries, and renews the profiles that it affects.
 
-    Samples are tallied for all channels, since a creator may reach enough ticks only later. The
-    cutoff is fixed by ``as_of``, so a folder can only be resumed with the one that it began with.
+    Samples are tallied for all channels, since a creator may reach enough ticks only later. All
+    tables are split into buckets of channels or creators, and a batch opens only its own buckets.
     """
 
-    feeds = (*SAMPLE_TABLES, "campaign_log", "click_tracking", "follower_response")
-
     def __init__(
-        self,
-        spark: SparkSession,
-        static: Sources,
-        folder: str,
-        as_of: datetime,
-        rules: Rules = DEFAULT_RULES,
+        self, spark: SparkSession, static: Sources, folder: str, rules: Rules, layout: Layout
     ):
-        super().__init__(spark, static, folder)
-        files = Folder(spark, folder)
-        if not files.has("as_of"):
-            files.create("as_of", as_of.isoformat())
-        if (begun := files.read("as_of")) != as_of.isoformat():
-            raise ValueError(f"{folder} holds profiles as of {begun}, not {as_of.isoformat()}")
+        super().__init__(spark, static, folder, layout)
         self.rules = rules
-        self.cutoff = rules.cutoff(as_of)
+        by_channel, self._by_creator = layout.bucket_of(*CHANNEL), layout.bucket_of("creator_id")
         self.tallies = self.open_table(
             "tallies",
-            "platform string, stream_id string, game_id string, sample_hour int,"
-            " streamer_id string, day date, samples bigint, viewer_samples bigint,"
-            " viewer_sum bigint, peakview int",
-            F.col("day"),
+            f"{TALLY_SCHEMA}, streamer_id string, started_at timestamp_ntz",
+            F.concat_ws("_", F.to_date("started_at"), by_channel),
         )
         self.activity = self.open_table(
-            "activity", "creator_id string, day date, ticks bigint, clicks bigint", F.col("day")
+            "activity",
+            "creator_id string, day date, ticks bigint, clicks bigint",
+            F.concat_ws("_", "day", self._by_creator),
         )
         self.followers = self.open_table(
             "followers",
             "platform string, streamer_id string, followers bigint, fetched_at timestamp_ntz",
+            by_channel,
         )
         self.table = self.open_table(
-            "profiles", f"platform string, streamer_id string, {PROFILE_SCHEMA}"
+            "profiles", f"platform string, streamer_id string, {PROFILE_SCHEMA}", by_channel
         )
 
-    def events(self, streams: Sources) -> DataFrame:
-        """All feeds as one stream, so that a batch is one consistent step for all summaries."""
+    @abstractmethod
+    def logs(self, streams: Sources) -> dict[str, DataFrame]:
+        """The feeds ``ticks`` and ``clicks`` with ``creator_id`` and ``day``, and any others."""
 
-        def recent_days(log: DataFrame, time: str) -> DataFrame:
-            recent = log.where(F.col(time) > self.cutoff)
-            return recent.select("creator_id", F.to_date(time).alias("day"))
+    @abstractmethod
+    def placed_tallies(self, batch: DataFrame) -> DataFrame:
+        """The tallies that count from this batch on, with their broadcast's channel and start."""
 
+    def events(self, streams: Sources) -> DataFrame:
+        """All feeds as one stream, so that a batch is one consistent step for all summaries."""
         feeds = {
             "samples": categorized_samples(streams.samples()).select(*TALLY_KEY, "viewer"),
-            "ticks": recent_days(streams.ticks(), "logged_at"),
-            "clicks": recent_days(streams.clicks(), "clicked_at"),
             "responses": read_counts(streams.responses()).drop("body"),
+            **self.logs(streams),
         }
         return union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
 
     def reduce(self, events: DataFrame) -> DataFrame:
         """One aggregation serves all feeds; ``samples`` is the number of rows in each."""
-        return tally(events, [name for name in events.columns if name != "viewer"])
+        reduced = tally(events, [name for name in events.columns if name != "viewer"])
+        counts = {name: F.expr(f"if(feed = '{name}', samples, 0)") for name in ACTIVITY}
+        return reduced.withColumns(counts)
 
     def steps(self) -> Sequence[Step]:
         return [
             (self.tallies, self._add_tallies),
-            (self.activity, self._add_activity),
+            (self.activity, lambda batch: add_to(self.activity, activity_in(batch), ACTIVITY)),
             (self.followers, self._add_responses),
             (self.table, self._renew_profiles),
         ]
 
-    def read(self) -> DataFrame:
-        return self.table.read().select("platform", *PROFILE_COLUMNS)
-
-    def _tallies_in(self, batch: DataFrame) -> DataFrame:
-        """The batch's tallies of recent broadcasts, with the ``day`` on which those started."""
-        broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
-        tallies = batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES)
-        return tallies.join(broadcasts.withColumn("day", F.to_date("started_at")), list(BROADCAST))
-
-    def _add_tallies(self, batch: DataFrame) -> Change:
-        tallies = in_accepted_categories(self._tallies_in(batch), self.static)
-        return _add(self.tallies, tallies, TALLY_MEASURES)
-
-    def _add_activity(self, batch: DataFrame) -> Change:
-        feed = F.col("feed")
-        counts = {name: F.when(feed == name, F.col("samples")).otherwise(0) for name in _ACTIVITY}
-        activity = batch.where(feed.isin(*_ACTIVITY)).withColumns(counts)
-        return _add(self.activity, activity, _ACTIVITY)
-
-    def _add_responses(self, batch: DataFrame) -> Change:
-        responses = union_all([self.followers.read(), batch.where("feed = 'responses'")])
-        return Change.replacing_all(latest_followers(responses))
-
-    def _renew_profiles(self, batch: DataFrame) -> Change:
-        """Assemble again the profiles on every channel of which the batch has any news."""
-        news = [
-            self._tallies_in(batch),
-            batch.where("feed = 'responses'"),
-            self.static.accounts().join(batch, "creator_id", "left_semi"),
-        ]
-        affected = materialize(union_all(rows.select(*CHANNEL) for rows in news).distinct())
-        kept = self.table.read().join(affected, list(CHANNEL), "left_anti")
-        renewed = self._profiles(self.tallies.holding(affected, CHANNEL))
-        return Change.replacing_all(union_all([kept, renewed]))
-
-    def _profiles(self, tallies: DataFrame) -> DataFrame:
-        activity = self.activity.read()
-        tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
+    def news(self, batch: DataFrame) -> list[DataFrame]:
+        """Rows that name the channels whose profiles may have changed."""
+        active = self.static.accounts().join(batch, "creator_id", "left_semi")
+        return [self.placed_tallies(batch), batch.where("feed = 'responses'"), active]
+
+    def in_lookback(self, tallies: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What counts of the stored tallies and daily activity."""
+        return tallies, activity
+
+    def _add_tallies(self, batch: DataFrame) -> Change | None:
+        tallies = in_accepted_categories(self.placed_tallies(batch), self.static)
+        return add_to(self.tallies, tallies, TALLY_MEASURES)
+
+    def _add_responses(self, batch: DataFrame) -> Change | None:
+        responses = batch.where("feed = 'responses'").select(*self.followers.schema.names)
+        change = self.followers.merged_with(responses, latest_followers)
+        return change if change.partitions else None
+
+    def _renew_profiles(self, batch: DataFrame) -> Change | None:
+        affected = union_all(rows.select(*CHANNEL) for rows in self.news(batch))
+        affected = materialize(affected.distinct())
+        accounts = self.static.accounts().join(affected, list(CHANNEL), "left_semi")
+        bucketings = self.table.partition_by, self._by_creator
+        both = (F.collect_set(bucket.cast("string")) for bucket in bucketings)
+        buckets, creator_buckets = accounts.agg(*both).first()
+        if not buckets:
+            return None
+        tallies, activity = self.in_lookback(
+            _read_buckets(self.tallies, buckets).join(affected, list(CHANNEL), "left_semi"),
+            _read_buckets(self.activity, creator_buckets),
+        )
         channels = summarize_channels(tallies, self.static.category_labels(), self.rules)
-        return assemble_offers(
-            select_targets(tick_counts, self.static.accounts(), self.rules),
-            with_followers(channels, self.followers.read()),
+        tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
+        renewed = assemble_offers(
+            select_targets(tick_counts, accounts, self.rules),
+            with_followers(channels, self.followers.read(buckets)),
             average_daily_clicks(activity.where("clicks > 0")),
             self.rules,
         )
+        kept = self.table.read(buckets).join(affected, list(CHANNEL), "left_anti")
+        return Change(union_all([kept, renewed]), buckets)
+
+
+class LiveProfiles(ProfileJob):
+    """Profiles with a fixed cutoff.
+
+    A folder keeps the ``as_of`` that it began with, by default the time of its first start.
+    """
 
+    feeds = (*SAMPLE_TABLES, "campaign_log", "click_tracking", "follower_response")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        static: Sources,
+        folder: str,
+        as_of: datetime | None = None,
+        rules: Rules = DEFAULT_RULES,
+        layout: Layout = FINE,
+    ):
+        super().__init__(spark, static, folder, rules, layout)
+        now = datetime.now().replace(microsecond=0)
+        begun = self.first_value("as_of", (as_of or now).isoformat())
+        if as_of and begun != as_of.isoformat():
+            raise ValueError(f"{folder} holds profiles as of {begun}, not {as_of.isoformat()}")
+        self.cutoff = rules.cutoff(datetime.fromisoformat(begun))
+
+    def logs(self, streams: Sources) -> dict[str, DataFrame]:
+        def recent_days(log: DataFrame, time: str) -> DataFrame:
+            recent = log.where(F.col(time) > self.cutoff)
+            return recent.select("creator_id", F.to_date(time).alias("day"))
+
+        return {
+            "ticks": recent_days(streams.ticks(), "logged_at"),
+            "clicks": recent_days(streams.clicks(), "clicked_at"),
+        }
+
+    def placed_tallies(self, batch: DataFrame) -> DataFrame:
+        broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
+        return tallies_in(batch).join(broadcasts, list(BROADCAST))
+
+    def read(self) -> DataFrame:
+        return self.table.read().select("platform", *PROFILE_COLUMNS)
 
-def _add(table: VersionedTable, rows: DataFrame, measures: Measures) -> Change:
-    """Add rows to a summary whose key is all its columns but the measures."""
+
+def tallies_in(batch: DataFrame) -> DataFrame:
+    return batch.where("feed = 'samples'").select(*TALLY_KEY, *TALLY_MEASURES)
+
+
+def activity_in(batch: DataFrame) -> DataFrame:
+    return batch.where(F.col("feed").isin(*ACTIVITY))
+
+
+def add_to(table: VersionedTable, rows: DataFrame, measures: Measures) -> Change | None:
+    """Add rows, if there are any, to a summary whose key is all its columns but the measures."""
     keys = [name for name in table.schema.names if name not in measures]
-    return table.merged_with(
-        rows.select(*table.schema.names), lambda both: combine(both, keys, measures)
-    )
+    add_up = partial(combine, keys=keys, measures=measures)
+    change = table.merged_with(rows.select(*table.schema.names), add_up)
+    return change if change.partitions else None
+
+
+def _read_buckets(table: VersionedTable, buckets: Collection[str]) -> DataFrame:
+    """All days of some buckets."""
+    return table.read({name for name in table.partitions() if name.partition("_")[2] in buckets})
 
 
 def streaming_creator_profiles(

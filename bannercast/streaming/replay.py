@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from bannercast.sources.deliveries import split_deliveries
 from bannercast.sources.tables import Sources
 from bannercast.storage.scratch import new_folder
-from bannercast.streaming.job import LiveJob
+from bannercast.streaming.job import COARSE, LiveJob
 
 
 def replay_logs(
-    make_job: Callable[[SparkSession, Sources, str], LiveJob],
+    make_job: Callable[..., LiveJob],
     spark: SparkSession,
     data_dir: str,
     deliveries: int = 3,
@@ -21,7 +21,7 @@ def replay_logs(
     The stream stops after every delivery and resumes from its checkpoint for the next.
     """
     sources = Sources.parquet(spark, data_dir)
-    job = make_job(spark, sources, new_folder(spark, "live"))
+    job = make_job(spark, sources, new_folder(spark, "live"), layout=COARSE)
     landing_dir = f"{job.folder}/landing"
     parts = {table: split_deliveries(sources.table(table), deliveries) for table in job.feeds}
     for number in range(deliveries):

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, moment, slot_start
+from bannercast.functions.clock import moment, slot_start
 from bannercast.functions.windows import per
 from bannercast.operators.combine import combine, merging, union_all
 from bannercast.operators.time_joins import spread_over_blocks
@@ -14,32 +14,34 @@ from bannercast.plans.facts import TALLY_MEASURES, tally, with_broadcast
 from bannercast.plans.samples import listed, measured, timed, viewer_readings
 from bannercast.rules import BROADCAST, CATEGORY, SAMPLES_PER_HOUR
 from bannercast.sources.platforms import SAMPLE_TABLES
-from bannercast.sources.tables import Sources
+from bannercast.sources.tables import Sources, from_first_of
+from bannercast.storage.scratch import materialize
 from bannercast.storage.table import Change
-from bannercast.streaming.job import LiveJob, Step, days_near
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step
 from bannercast.streaming.replay import replay_logs
 
 _READING = "platform string, stream_id string, sampled_at timestamp_ntz, viewer int"
+_LIVE = "live"
 
 
 class SampleIngest(LiveJob):
     """All platforms' samples in one table, without repeats, with channel and category label.
 
-    A repeat has the time of its original, so it is looked for only in the partition of that day.
+    A repeat has the time of its original, so it is looked for only in the partition of that hour.
     Samples without a broadcast or time go to ``quarantine``, with their number of ``copies``.
     """
 
     feeds = SAMPLE_TABLES
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.quarantine = self.open_table(
             "unplaced_samples", f"{_READING}, game_id string, copies bigint"
         )
         self.table = self.open_table(
             "samples",
             f"{_READING}, game_id string, streamer_id string, label string",
-            F.to_date("sampled_at"),
+            layout.period_of("sampled_at"),
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -49,12 +51,16 @@ class SampleIngest(LiveJob):
         return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
 
     def steps(self) -> Sequence[Step]:
-        unplaced = "stream_id IS NULL OR sampled_at IS NULL"
         return [
-            (self.quarantine, lambda batch: Change.adding(batch.where(unplaced))),
+            (self.quarantine, self._set_aside),
             (self.table, lambda batch: Change.adding(self._new_samples(timed(batch)))),
         ]
 
+    @staticmethod
+    def _set_aside(batch: DataFrame) -> Change | None:
+        unplaced = batch.where("stream_id IS NULL OR sampled_at IS NULL")
+        return None if unplaced.isEmpty() else Change.adding(unplaced)
+
     def _new_samples(self, batch: DataFrame) -> DataFrame:
         """Finding the repeats first lets a small batch probe the table without shuffling it."""
         # Within a struct, nulls equal each other.
@@ -69,23 +75,24 @@ class SampleIngest(LiveJob):
 
 
 class BroadcastBoard(LiveJob):
-    """Every broadcast's latest, mean and peak audience, stored by the day of its last sample.
+    """Every broadcast's latest, mean and peak audience.
 
     A broadcast is live until its platform has sent samples ``max_silence`` newer than its last.
+    Live ones share a partition. Ended ones are appended to buckets, which only a late sample opens.
     """
 
     feeds = SAMPLE_TABLES
     max_silence = timedelta(minutes=10)
     latest = ("last_at", "last_viewer", "last_game_id")
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.table = self.open_table(
             "broadcast_board",
             "platform string, stream_id string, samples bigint, viewer_samples bigint,"
             " viewer_sum bigint, peakview int, last_at timestamp_ntz, last_viewer int,"
             " last_game_id string, is_live boolean",
-            F.to_date("last_at"),
+            F.when(F.col("is_live"), _LIVE).otherwise(layout.bucket_of(*BROADCAST).cast("string")),
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -124,17 +131,21 @@ class BroadcastBoard(LiveJob):
         )
 
     def _upsert(self, batch: DataFrame) -> Change:
-        """Rewrite the days with a broadcast of the batch, or a live one that may have ended."""
-        live = self.table.read().where("is_live")
-        days = self.table.partitions_of(live.unionByName(self.table.holding(batch, BROADCAST)))
+        """Rewrite the live partition, and the buckets with an ended broadcast of the batch."""
+        live = self.table.read([_LIVE])
+        others = batch.join(live, list(BROADCAST), "left_anti").withColumn("is_live", F.lit(False))
+        others = materialize(others)
+        ended = self.table.read(self.table.partitions_of(others)).where(from_first_of(others))
+        returning = ended.join(others, list(BROADCAST), "left_semi")
+        touched = {_LIVE, *self.table.partitions_of(returning)}
         # One row per platform.
         clocks = union_all([live, batch]).groupBy("platform").agg(F.max("last_at").alias("now"))
         board = (
-            self.reduce(union_all([self.table.read(days), batch]))
+            self.reduce(union_all([self.table.read(touched), batch]))
             .join(F.broadcast(clocks), "platform")
             .withColumn("is_live", F.col("last_at") + self.max_silence >= F.col("now"))
         )
-        return Change(board, days)
+        return Change(board, touched)
 
 
 class CategoryAudience(LiveJob):
@@ -146,8 +157,8 @@ class CategoryAudience(LiveJob):
     feeds = SAMPLE_TABLES
     step = timedelta(minutes=30)
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
         self.table = self.open_table(
             "category_audience",
             "platform string, game_id string, period_start timestamp_ntz, samples bigint,"
@@ -184,7 +195,7 @@ class SurgeAlerts(LiveJob):
     """Readings at which a broadcast's audience jumped against the reading just before.
 
     A late sample can create, change or withdraw an alert up to ``max_gap`` after it. So the alerts
-    of every broadcast hour that a batch reaches are worked out again from the stored readings.
+    of every block of that length that a batch reaches are worked out again from the readings.
     """
 
     feeds = SAMPLE_TABLES
@@ -192,12 +203,12 @@ class SurgeAlerts(LiveJob):
     min_factor = 3
     min_gain = 100
 
-    def __init__(self, spark: SparkSession, static: Sources, folder: str):
-        super().__init__(spark, static, folder)
-        day = F.to_date("sampled_at")
-        self.readings = self.open_table("readings", _READING, day)
+    def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
+        super().__init__(spark, static, folder, layout)
+        hour = layout.period_of("sampled_at")
+        self.readings = self.open_table("readings", _READING, hour)
         self.table = self.open_table(
-            "surge_alerts", f"{_READING}, previous_at timestamp_ntz, previous_viewer int", day
+            "surge_alerts", f"{_READING}, previous_at timestamp_ntz, previous_viewer int", hour
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -212,8 +223,11 @@ class SurgeAlerts(LiveJob):
     def _realert(self, batch: DataFrame) -> Change:
         block_key = ["block", *BROADCAST]
         reached = self._in_blocks(batch).select(*block_key).distinct()
-        days = days_near(reached, "block", self.max_gap)
-        context = self._in_blocks(self.readings.read(days)).join(reached, block_key, "left_semi")
+        starts = (F.col("block"), F.col("block") - self.max_gap)
+        periods = (F.collect_set(self.layout.period_of(start)) for start in starts)
+        hours, earlier = reached.agg(*periods).first()
+        readings = self.readings.read({*hours, *earlier})
+        context = self._in_blocks(readings).join(reached, block_key, "left_semi")
         in_order = per(*block_key).orderBy("sampled_at")
         viewer, before = F.col("viewer"), F.col("previous_viewer").cast("long")
         alerts = (
@@ -228,14 +242,14 @@ class SurgeAlerts(LiveJob):
             .where((viewer >= before * self.min_factor) & (viewer >= before + self.min_gain))
         )
         unaffected = (
-            self.table.read(days)
-            .withColumn("block", slot_start("sampled_at", HOUR))
+            self.table.read(hours)
+            .withColumn("block", slot_start("sampled_at", self.max_gap))
             .join(reached, block_key, "left_anti")
         )
-        return Change(unaffected.unionByName(alerts), days)
+        return Change(unaffected.unionByName(alerts), hours)
 
     def _in_blocks(self, readings: DataFrame) -> DataFrame:
-        return spread_over_blocks(readings, "sampled_at", HOUR, self.max_gap)
+        return spread_over_blocks(readings, "sampled_at", self.max_gap, self.max_gap)
 
 
 def streaming_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

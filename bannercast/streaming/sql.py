@@ -1,6 +1,6 @@
 """What each live table holds once all rows have arrived, in plain DuckDB SQL over whole logs."""
 
-from bannercast.plans.sql import CREATOR_PROFILES
+from bannercast.plans.sql import CREATOR_PROFILES, CUTOFF
 from bannercast.reports.sql import READINGS, TIMED_SAMPLES
 from bannercast.sources.sql import (
     ACCOUNTS,
@@ -14,6 +14,12 @@ from bannercast.sources.sql import (
 
 STREAMING_CREATOR_PROFILES = CREATOR_PROFILES
 
+_LAST_TICK = f"(SELECT max(logged_at) FROM ({TICKS}))"
+STREAMING_ROLLING_PROFILES = f"""
+SELECT platform, {_LAST_TICK} AS as_of, * EXCLUDE (platform)
+FROM ({CREATOR_PROFILES.replace(CUTOFF, f"{_LAST_TICK} - INTERVAL 1 MONTH")})
+"""
+
 STREAMING_AD_TARGETS = f"""
 SELECT platform, creator_id, streamer_id, count(*) AS ticks, as_of
 FROM (SELECT *, max(logged_at) OVER () AS as_of FROM ({TICKS}))

@@ -5,7 +5,7 @@ The hostile tables are in no order, so most of their rows arrive weeks late.
 
 import pytest
 
-from bannercast.streaming import ads, engagement, profiles, samples, sql
+from bannercast.streaming import ads, engagement, profiles, rolling, samples, sql
 from tests.support import assert_matches_sql
 
 REPLAYS = [
@@ -15,6 +15,7 @@ REPLAYS = [
     engagement.streaming_latest_followers,
     engagement.streaming_unbacked_clicks,
     profiles.streaming_creator_profiles,
+    rolling.streaming_rolling_profiles,
     samples.streaming_broadcast_board,
     samples.streaming_category_audience,
     samples.streaming_sample_ingest,

@@ -11,8 +11,9 @@ from bannercast.storage.table import VersionedTable
 from bannercast.streaming.ads import AdSessions, AdTargets
 from bannercast.streaming.engagement import DailyClicks, LatestFollowers, UnbackedClicks
 from bannercast.streaming.profiles import LiveProfiles
+from bannercast.streaming.rolling import RollingProfiles
 from bannercast.streaming.samples import BroadcastBoard, SampleIngest, SurgeAlerts
-from tests.creators import Creator, creator_tables, write_creators
+from tests.creators import Broadcast, Creator, creator_tables, write_creators
 from tests.support import at, write_rows
 
 DAY = 86400
@@ -88,7 +89,7 @@ def test_a_late_tick_unites_two_sessions(deliver):
     before = job.table.current().folders
     job = deliver(AdSessions, campaign_log=ticks(100))
     assert rows(job, "started_at", "ticks") == [(time(-600), len(for_days) + 2), (time(9 * DAY), 1)]
-    assert job.table.current().folders["2024-01-20"] == before["2024-01-20"]
+    assert job.table.current().folders["2024-01-20_2024-01-20"] == before["2024-01-20_2024-01-20"]
 
 
 def test_a_late_tick_backs_earlier_clicks(deliver):
@@ -156,3 +157,21 @@ def test_a_profile_appears_with_its_ticks_and_goes_with_its_exposure(deliver):
     ) == [("two", 5)]
     with pytest.raises(ValueError, match="as of 2024-02-01"):
         deliver(LiveProfiles, at("2024-02-02"))
+    # Without a moment of its own, a restart takes the stored one.
+    assert rows(deliver(LiveProfiles), "creator_id") == [("two",)]
+
+
+def test_rolling_profiles_wait_for_broadcasts_and_expire_by_themselves(deliver):
+    old = Creator([Broadcast(start="2024-01-05 20:00")])
+    feeds = creator_tables(one=old, two=Creator())
+    broadcasts = feeds.pop("twitch_stream")
+    assert rows(deliver(RollingProfiles, **feeds), "creator_id") == []
+    job = deliver(RollingProfiles, twitch_stream=broadcasts)
+    assert rows(job, "creator_id") == [("one",), ("two",)] and not job.waiting.partitions()
+
+    month_later = at("2024-02-10 19:59:59")
+    job = deliver(RollingProfiles, campaign_log=[("unknown", month_later, "CPM")])
+    assert rows(job, "creator_id", "as_of") == [("two", month_later)]
+    assert {name[:10] for name in job.tallies.partitions()} == {"2024-01-10"}
+    job = deliver(RollingProfiles, campaign_log=[("unknown", at("2024-02-10 20:00"), "CPM")])
+    assert rows(job, "creator_id") == []
