@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bannercast.catalog import LIVE_JOBS, QUERIES
 from bannercast.jobs.database_refresh import database_run
 from bannercast.jobs.refresh import Journal, refresh, resume_refresh
-from bannercast.jobs.replay import replay_folder, replay_lines
+from bannercast.jobs.replay import replay_folder, replay_lines, write_snapshots
 from bannercast.jobs.rollup import HourlyRollup
 from bannercast.jobs.stores import DatabaseStore, FolderStore
 from bannercast.plans.run import ProfileRun
@@ -71,7 +71,9 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
             parser.error("--resume needs --as-of and production mode")
         if options.snapshots and options.mode != "replay":
             parser.error("--snapshots needs --mode replay")
-    options.as_of = options.as_of or datetime.now().replace(microsecond=0)
+    # A live table remembers its own moment.
+    if options.command != "follow":
+        options.as_of = options.as_of or datetime.now().replace(microsecond=0)
     return options
 
 
@@ -98,6 +100,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--resume", action="store_true", help="skip platforms done for --as-of")
     command.add_argument("--snapshots", metavar="DIR", help="replay these, not snapshot_line")
 
+    command = add("snapshot", _snapshot, _snapshot.__doc__, ["as_of", "output_dir"])
+    command.add_argument("--database", action="store_true", help="use the BANNERCAST_DB_* database")
+
     command = add("merge_delivery", _merge_delivery, _merge_delivery.__doc__, ["output_dir"])
     command.add_argument("--id", required=True, help="an id that is merged already is skipped")
 
@@ -124,9 +129,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     run, folder = ProfileRun(files, options.as_of, options.rules), options.output_dir
     store = FolderStore(spark, folder)
     if options.database:
-        database = Database.from_environment(spark)
-        if database is None:
-            raise ValueError("--database needs BANNERCAST_DB_URL")
+        database = _configured_database(spark)
         run, store = database_run(database, files, run.as_of, run.rules), DatabaseStore(database)
 
     if options.snapshots:
@@ -139,6 +142,20 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         refresh(run, store)
 
 
+def _snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Save a run's facts and ad hours as CSV snapshots, which replay mode can read."""
+    run = ProfileRun(Sources.parquet(spark, options.input), options.as_of)
+    if options.database:
+        run = database_run(_configured_database(spark), run.sources, run.as_of)
+    write_snapshots(run, options.output_dir)
+
+
+def _configured_database(spark: SparkSession) -> Database:
+    if (database := Database.from_environment(spark)) is None:
+        raise ValueError("--database needs BANNERCAST_DB_URL")
+    return database
+
+
 def _merge_delivery(spark: SparkSession, options: Namespace) -> None:
     """Merge the sample tables of the input folder into the hourly rollup, as one delivery."""
     samples = Sources.parquet(spark, options.input).samples()

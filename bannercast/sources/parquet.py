@@ -4,6 +4,7 @@ from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from bannercast.sources.schemas import INT, LONG, SCHEMAS, TEXT, TIME, check_schema
 from bannercast.storage.files import java_class, locate
@@ -15,6 +16,13 @@ _STORED_AS = {
     LONG: "int64 {}",
     TIME: "int64 {} (TIMESTAMP(MICROS,false))",
 }
+# A value of each type that lies outside the range of any ordinary column.
+_MARKERS = {
+    TEXT: "'\U0010ffff'",
+    INT: f"{1 - 2**31}",
+    LONG: f"{1 - 2**63}L",
+    TIME: "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
+}
 
 
 def read_parquet_table(
@@ -23,21 +31,38 @@ def read_parquet_table(
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema.
 
     The stored schema is checked, because Spark would fill a missing column with nulls. Letting
-    Spark infer it lists all files again and runs a job, so that is done only in case of doubt.
+    Spark infer it runs a job, so that is done only for files in doubt.
     """
     path = f"{data_dir}/{table}.parquet"
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if exact or not _footer_matches(rows, table):
-        check_schema(table, spark.read.parquet(path), exact)
+    files = rows._jdf.inputFiles()
+    if exact or len(files) == 0 or not _footer_matches(spark, unquote(files[0]), table):
+        check_schema(table, spark.read.parquet(path, mergeSchema=exact), exact)
+    if len(files) > 1:
+        for (file,) in _files_in_doubt(spark, path, table).toLocalIterator():
+            check_schema(table, spark.read.parquet(unquote(file), basePath=path))
     return rows.selectExpr(*SCHEMAS[table].names)
 
 
-def _footer_matches(scan: DataFrame, table: str) -> bool:
-    """Whether the first file of a scan plainly has all the declared columns."""
-    spark, files = scan.sparkSession, scan._jdf.inputFiles()
-    if len(files) == 0:
-        return False
-    system, path = locate(spark, unquote(files[0]))
+def _files_in_doubt(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The files that may lack a column, found by the executors.
+
+    In this scan a missing column reads as a marker. The statistics of a complete file rule the
+    markers out, so nothing of it is read but its footer.
+    """
+    markers = {column.name: _MARKERS[column.dataType] for column in SCHEMAS[table]}
+    columns = [
+        StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": markers[column.name]})
+        for column in SCHEMAS[table]
+    ]
+    is_marked = " OR ".join(f"{name} = {marker}" for name, marker in markers.items())
+    marked = spark.read.schema(StructType(columns)).parquet(path).where(is_marked)
+    return marked.select("_metadata.file_path").distinct()
+
+
+def _footer_matches(spark: SparkSession, file: str, table: str) -> bool:
+    """Whether a file plainly has all the declared columns."""
+    system, path = locate(spark, file)
     input_file = java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
     file_reader = java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader")
     with closing(file_reader.open(input_file.fromPath(path, system.getConf()))) as reader:

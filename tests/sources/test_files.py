@@ -1,13 +1,14 @@
 """Reading Parquet tables and CSV snapshots."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from bannercast.sources.platforms import TWITCH
 from bannercast.sources.schemas import SchemaError
-from bannercast.sources.snapshots import AD_HOURS, FACTS
+from bannercast.sources.snapshots import AD_HOURS, FACTS, parse_snapshot_lines
 from bannercast.sources.tables import Sources
-from tests.support import at, frame, write_tables
+from tests.support import at, frame, write_rows, write_tables
 
 CLICK = ("007", at("2024-01-10 20:00"))
 
@@ -35,6 +36,18 @@ def test_a_missing_or_mistyped_column_is_an_error(spark, tmp_path, schema, row,
         Sources.parquet(spark, str(tmp_path)).clicks()
 
 
+@pytest.mark.parametrize("missing", ["stream_id", "viewer", "sampled_at"])
+def test_one_file_of_a_folder_may_not_lack_a_column(spark, tmp_path, missing):
+    table = "twitch_stream_detail"
+    files = [tmp_path / f"{table}.parquet/part {number}.parquet" for number in range(5)]
+    for file in files:
+        write_rows(file, table, [("s", None, "\U0010ffff", CLICK[1])])
+    assert Sources.parquet(spark, str(tmp_path)).table(table).count() == 5
+    pq.write_table(pq.read_table(files[3]).drop_columns(missing), files[3])
+    with pytest.raises(SchemaError, match=f"{missing} should be .* but is missing"):
+        Sources.parquet(spark, str(tmp_path)).table(table)
+
+
 def test_further_columns_matter_only_to_an_exact_check(spark, tmp_path):
     rows = frame(spark, [(*CLICK, 10)], "creator_id string, clicked_at timestamp_ntz, day int")
     rows.write.partitionBy("day").parquet(f"{tmp_path}/click_tracking.parquet")
@@ -63,3 +76,17 @@ def test_a_single_exported_file_is_a_snapshot_too(spark, tmp_path):
         ("twitch", 0, "두\n줄", "Chess", "007", "01", 12, "g1", at("2023-10-05 21:00"), 21),
         ("twitch", 1, None, None, "8", "2", None, "g1", None, None),
     ]
+
+
+def test_damaged_records_of_a_snapshot_file_are_told_apart(spark, tmp_path):
+    # All but the first are damaged on purpose.
+    records = {
+        '0,"두\n""줄""",Chess,007,01,12.0,g1,2023-10-05 21:00:00,21': "fact",
+        "1,,,8,2,12.7,g1,,": "bad",
+        "2,,,8,2,12,g1,,24": "bad",
+        "3,,,,2,12,g1,,": "bad",
+        "4,,,8,2": "bad",
+    }
+    (tmp_path / "meta_data_twitch.csv").write_text("\n".join([FACTS.header, *records]), "utf-8")
+    parsed = parse_snapshot_lines(FACTS.lines(spark, str(tmp_path), TWITCH))
+    assert dict(parsed.select("line_text", "status").collect()) == records

@@ -60,6 +60,8 @@ def test_refresh_of_the_configured_database(spark, run, input_dir, out, monkeypa
         monkeypatch.setenv("BANNERCAST_DB_URL", database.url)
         assert run("refresh", AS_OF, "--output", out, "--database") == 0
         assert read_published(DatabaseStore(database)).count() == 2
+        assert run("snapshot", AS_OF, "--output", out, "--database") == 0
+    assert FACTS.read(spark, out, TWITCH).count() == 18
 
 
 def test_saved_snapshots_replay_without_publishing(spark, run, tmp_path, out):
@@ -68,7 +70,7 @@ def test_saved_snapshots_replay_without_publishing(spark, run, tmp_path, out):
     facts = next(Path(snapshots, "meta_data_twitch.csv").glob("part-*"))
     assert facts.read_text(encoding="utf-8").splitlines()[0] == FACTS.header
     assert run("refresh", AS_OF, "--output", out, "--mode=replay", "--snapshots", snapshots) == 0
-    assert Folder(spark, out).names() == ["save_afreeca.csv", "save_twitch.csv"]
+    assert Folder(spark, out).names() == ["bad_lines", "save_afreeca.csv", "save_twitch.csv"]
     replayed = PROFILES.read(spark, out, TWITCH).select("creator_id", "content", "cost")
     assert replayed.collect() == [("007", "체스", 1200)]
 
@@ -93,6 +95,11 @@ def test_follow(spark, run, input_dir, tmp_path, out):
     assert [row.clicks for row in job.read().collect()] == [3]
 
 
+def test_follow_leaves_the_moment_to_the_live_table():
+    folders = ["--input=in", "--landing=landing", "--output=out"]
+    assert cli.parse(["follow", "creator_profiles", *folders]).as_of is None
+
+
 @pytest.mark.parametrize("option", ["--resume", "--snapshots=saved", '--rules={"unknown": 1}'])
 def test_senseless_options_are_refused(option):
     with pytest.raises(SystemExit, match="2"):
