@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bannercast.jobs import archive, history, replay, rollup, validation
+from bannercast.jobs import archive, history, repair, replay, retention, rollup, validation
 from bannercast.models import (
     accounts,
     bundles,
@@ -34,6 +34,7 @@ from bannercast.streaming.ads import AdSessions, AdTargets
 from bannercast.streaming.engagement import DailyClicks, LatestFollowers, UnbackedClicks
 from bannercast.streaming.job import LiveJob
 from bannercast.streaming.profiles import LiveProfiles
+from bannercast.streaming.rolling import RollingProfiles
 from bannercast.streaming.samples import BroadcastBoard, CategoryAudience, SampleIngest, SurgeAlerts
 
 # Functions of ``(spark, data_dir)`` and optional settings; each goes by its own name.
@@ -57,6 +58,8 @@ QUERIES: tuple[Callable[..., DataFrame], ...] = (
     queries.follower_counts,
     validation.source_validation,
     archive.sample_archive_load,
+    repair.sample_gap_repair,
+    retention.source_retention_sweep,
     rollup.profiles_from_rollup,
     replay.csv_snapshot_write,
     replay.csv_snapshot_read,
@@ -122,6 +125,7 @@ LIVE_JOBS: dict[str, type[LiveJob]] = {
     "creator_profiles": LiveProfiles,
     "daily_clicks": DailyClicks,
     "latest_followers": LatestFollowers,
+    "rolling_profiles": RollingProfiles,
     "sample_ingest": SampleIngest,
     "surge_alerts": SurgeAlerts,
     "unbacked_clicks": UnbackedClicks,

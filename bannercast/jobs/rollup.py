@@ -7,12 +7,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import HOUR, slot_start
+from bannercast.functions.clock import HOUR
 from bannercast.operators.combine import combine
 from bannercast.plans.facts import TALLY_MEASURES, categorized_samples, tally
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import BROADCAST, DEFAULT_AS_OF
-from bannercast.sources.tables import Sources
+from bannercast.sources.tables import Sources, from_first_of
 from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 from bannercast.storage.table import VersionedTable
 
@@ -22,22 +22,26 @@ ROLLUP_SCHEMA = """platform string, stream_id string, game_id string, hour_start
 
 
 class HourlyRollup:
-    """Tallies per broadcast, category and clock hour, stored by day."""
+    """Tallies per broadcast, category and clock hour, stored by day.
+
+    Samples without a time are airtime too. Their tallies have no hour, and their own partition.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        day = F.to_date("hour_start")
+        day = F.coalesce(F.to_date("hour_start").cast("string"), F.lit("untimed"))
         self.table = VersionedTable(spark, f"{folder}/hourly_rollup", ROLLUP_SCHEMA, day)
 
     def merge(self, delivery_id: str, samples: DataFrame) -> bool:
         """Add a delivery unless its id is merged already, and tell whether it was added.
 
         The id is recorded by the same atomic change that stores the sums. Samples without a
-        broadcast, category or time are left out.
+        broadcast or category are left out.
         """
         merged = self.table.current().notes.get("deliveries", [])
         if delivery_id in merged:
             return False
-        hourly = samples.withColumn("hour_start", slot_start("sampled_at", HOUR))
+        midnight = F.to_date("sampled_at").cast("timestamp_ntz")
+        hourly = samples.withColumn("hour_start", midnight + F.lit(HOUR) * F.hour("sampled_at"))
         add_up = partial(combine, keys=ROLLUP_KEY, measures=TALLY_MEASURES)
         with scratch_scope(samples.sparkSession):
             tallies = materialize(tally(categorized_samples(hourly), ROLLUP_KEY))
@@ -45,19 +49,20 @@ class HourlyRollup:
             self.table.replace(*change, deliveries=[*merged, delivery_id])
         return True
 
+    def hours(self) -> DataFrame:
+        """The tallies of the samples that have a time."""
+        return self.table.read().where("hour_start IS NOT NULL")
+
 
 @dataclass
 class RollupRun(ProfileRun):
-    """A run that reads the rollup and never opens the sample tables.
-
-    It differs from a run over the samples only in missing those without a time.
-    """
+    """A run that reads the rollup and never opens the sample tables, with the same result."""
 
     rollup: HourlyRollup = field(kw_only=True)
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
-        rows = self.rollup.table.read()
+        rows = self.rollup.table.read().where(from_first_of(self.broadcasts))
         return rows.withColumn("sample_hour", F.hour("hour_start")).drop("hour_start")
 
 

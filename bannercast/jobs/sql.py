@@ -1,11 +1,12 @@
 """What the jobs leave in their tables, in plain DuckDB SQL. The tests compare the jobs with it."""
 
-from bannercast.plans.sql import CREATOR_PROFILES, CUTOFF, PROFILES_STEP, SAMPLE_FACTS
+from bannercast.plans.sql import AD_TARGETS, CREATOR_PROFILES, CUTOFF, PROFILES_STEP, SAMPLE_FACTS
 from bannercast.sources.schemas import SCHEMAS, time_column
 from bannercast.sources.sql import BROADCASTS, SAMPLES
 
 CREATOR_PROFILES_ALL = CREATOR_PROFILES
 PROFILE_DATABASE_REFRESH = CREATOR_PROFILES
+PROFILES_FROM_ROLLUP = CREATOR_PROFILES
 
 CREATOR_PROFILES_TWITCH = f"""
 SELECT * EXCLUDE (platform) FROM ({CREATOR_PROFILES}) WHERE platform = 'twitch'
@@ -20,12 +21,6 @@ SELECT platform, if(platform = 'twitch', 1, 2) AS attempt, * EXCLUDE (platform)
 FROM ({CREATOR_PROFILES})
 """
 
-PROFILES_FROM_ROLLUP = f"""
-WITH twitch_stream_detail AS (FROM main.twitch_stream_detail WHERE sampled_at IS NOT NULL),
-     afreeca_broad_detail AS (FROM main.afreeca_broad_detail WHERE created_at IS NOT NULL)
-FROM ({CREATOR_PROFILES})
-"""
-
 
 def profiles_at(as_of: str) -> str:
     """The profiles over tables from which everything after ``as_of`` is hidden."""
@@ -75,6 +70,60 @@ SELECT * REPLACE (nullif(game_name_kr, '') AS game_name_kr, nullif(game_name, ''
 FROM ({SAMPLE_FACTS})
 """
 
+DATABASE_SNAPSHOT_EXTRACT = f"""
+SELECT platform, 'fact' AS kind, * EXCLUDE (platform) FROM ({CSV_SNAPSHOT_WRITE})
+UNION ALL BY NAME
+SELECT platform, 'ad_hours' AS kind, nullif(streamer_id, '') AS streamer_id,
+       nullif(creator_id, '') AS creator_id, ad_hours
+FROM ({AD_TARGETS})
+"""
+
+SOURCE_RETENTION_SWEEP = f"""
+WITH marked(table_name, time, expired) AS (
+    SELECT 'campaign_log', logged_at, logged_at <= {CUTOFF} FROM campaign_log
+    UNION ALL SELECT 'click_tracking', clicked_at, clicked_at <= {CUTOFF} FROM click_tracking
+    UNION ALL SELECT 'follower_response', fetched_at, fetched_at <= {CUTOFF}
+                     AND fetched_at < max(fetched_at) OVER (PARTITION BY platform, streamer_id)
+              FROM follower_response
+    UNION ALL SELECT if(platform = 'twitch', 'twitch_stream', 'afreeca_broad'), started_at,
+                     started_at <= {CUTOFF}
+              FROM ({BROADCASTS})
+    UNION ALL SELECT if(platform = 'twitch', 'twitch_stream_detail', 'afreeca_broad_detail'),
+                     sampled_at, coalesce(started_at, sampled_at) <= {CUTOFF}
+              FROM ({SAMPLES}) LEFT JOIN ({BROADCASTS}) USING (platform, stream_id))
+SELECT table_name, coalesce(time::DATE::VARCHAR, 'none') AS row_day,
+       count(*) FILTER (expired IS NOT TRUE) AS kept_rows, count(*) FILTER (expired) AS expired_rows
+FROM marked GROUP BY ALL
+"""
+
+SAMPLE_GAP_REPAIR = f"""
+WITH kept AS (
+        FROM ({SAMPLES}) WHERE stream_id IS NOT NULL AND sampled_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY platform, stream_id, sampled_at
+                                   ORDER BY viewer DESC NULLS LAST, game_id NULLS LAST) = 1),
+     gaps AS (
+        SELECT *, epoch_us(lead(sampled_at) OVER (PARTITION BY platform, stream_id
+                                                  ORDER BY sampled_at))
+                  - epoch_us(sampled_at) AS gap
+        FROM kept),
+     series AS (
+        SELECT platform, stream_id, sampled_at + to_seconds(200 * step) AS time, game_id, viewer,
+               CASE WHEN step > 0 THEN 'inserted' WHEN viewer >= 0 THEN 'read' ELSE 'unread' END
+                   AS origin
+        FROM gaps, range(54) steps(step)
+        WHERE step = 0 OR gap <= 10800000000 AND gap > (200 * step + 100) * 1000000),
+     readings AS (FROM series WHERE origin = 'read')
+SELECT s.platform, s.stream_id, s.time AS sampled_at, s.game_id,
+       coalesce(a.viewer + (b.viewer - a.viewer)::DOUBLE * (epoch_us(s.time) - epoch_us(a.time))
+                           / (epoch_us(b.time) - epoch_us(a.time)), a.viewer, b.viewer) AS viewer,
+       s.origin
+FROM series s
+ASOF LEFT JOIN readings a ON s.platform = a.platform AND s.stream_id = a.stream_id
+                          AND s.time >= a.time
+ASOF LEFT JOIN readings b ON s.platform = b.platform AND s.stream_id = b.stream_id
+                          AND s.time < b.time
+"""
+
 CSV_SNAPSHOT_READ = r"""
 WITH pieces AS (
     SELECT *, regexp_extract(file_name, '([a-z]+)\.csv', 1) AS platform,

@@ -4,9 +4,13 @@ import json
 from datetime import date
 
 from bannercast.jobs.archive import SampleArchive, sample_archive_load
+from bannercast.jobs.refresh import creator_profiles_all
+from bannercast.jobs.repair import sample_gap_repair, unplaced_samples
 from bannercast.jobs.replay import bad_lines, csv_snapshot_read
-from bannercast.jobs.rollup import HourlyRollup
+from bannercast.jobs.retention import source_retention_sweep
+from bannercast.jobs.rollup import HourlyRollup, profiles_from_rollup
 from bannercast.jobs.validation import bad_rows, source_validation
+from tests.creators import Creator, creator_tables
 from tests.support import assert_same_rows, at, files_under, frame, write_tables
 
 SUNDAY, MONDAY = at("2024-01-14 23:00"), at("2024-01-15 00:00")
@@ -28,6 +32,59 @@ def test_reloading_a_day_leaves_the_other_days_alone(spark, tmp_path):
     assert SampleArchive(spark, folder).quarantine.read().collect() == [("twitch", *samples[2])]
 
 
+def test_reloading_a_day_drops_a_platform_that_lost_its_samples(spark, tmp_path):
+    samples = [("s", 1, "g", SUNDAY), ("s", 2, "g", MONDAY)]
+    for name, afreeca in [("first", samples), ("second", [])]:
+        tables = {"twitch_stream_detail": samples, "afreeca_broad_detail": afreeca}
+        data_dir = write_tables(tmp_path / name, **tables)
+        summary = sample_archive_load(spark, data_dir, MONDAY.date(), f"{tmp_path}/archive")
+    expected = [("twitch", SUNDAY.date()), ("twitch", MONDAY.date()), ("afreeca", SUNDAY.date())]
+    assert_same_rows(summary.select("platform", "sample_date"), expected)
+
+
+def test_the_rollup_counts_samples_without_a_time(spark, tmp_path):
+    tables = creator_tables(one=Creator())
+    tables["twitch_stream_detail"] += [("one/0", 400, "g2", None)] * 36
+    data_dir = write_tables(tmp_path, **tables)
+    (profile,) = profiles_from_rollup(spark, data_dir).collect()
+    assert (profile.airtime, profile.viewer) == (3, 300)
+    assert creator_profiles_all(spark, data_dir).collect() == [profile]
+
+
+def test_sweeps_lose_no_row_and_archive_none_twice(spark, tmp_path):
+    old, recent = [("one", at("2024-01-01 12:00"))] * 2, [("one", MONDAY), ("one", None)]
+    data_dir, out = write_tables(tmp_path / "in", click_tracking=old + recent), tmp_path / "out"
+    for _ in range(2):
+        source_retention_sweep(spark, data_dir, output_dir=str(out))
+    for copy, expected in [("kept", recent), ("expired", old)]:
+        rows = spark.read.parquet(f"{out}/{copy}/click_tracking.parquet")
+        assert_same_rows(rows.select("creator_id", "clicked_at"), expected)
+
+
+def test_missed_and_unread_samples_are_filled_in(spark, tmp_path):
+    def time(seconds):
+        return at("2024-01-14 23:55", seconds)
+
+    readings = [(0, None, "a"), (200, 10, "b"), (200, 10, None), (700, -1, "c"), (1000.5, 50, "d")]
+    samples = [("s", viewer, game, time(second)) for second, viewer, game in readings]
+    samples += [("s", None, "e", time(20_000)), ("s", 1, "f", None)]
+    data_dir = write_tables(tmp_path / "in", twitch_stream_detail=samples)
+    slope = 40 / 800.5
+    assert_same_rows(
+        sample_gap_repair(spark, data_dir, str(tmp_path)).drop("platform", "stream_id"),
+        [
+            (time(0), "a", 10.0, "unread"),
+            (time(200), "b", 10.0, "read"),
+            (time(400), "b", 10 + 200 * slope, "inserted"),
+            (time(700), "c", 10 + 500 * slope, "unread"),
+            (time(900), "c", 10 + 700 * slope, "inserted"),
+            (time(1000.5), "d", 50.0, "read"),
+            (time(20_000), "e", 50.0, "unread"),
+        ],
+    )
+    assert unplaced_samples(spark, str(tmp_path)).read().count() == 1
+
+
 def test_a_delivery_is_merged_once_even_after_a_restart(spark, tmp_path):
     def merge(delivery_id, *readings):
         rows = [("twitch", "s", viewer, "g", time) for viewer, time in readings]
@@ -40,7 +97,7 @@ def test_a_delivery_is_merged_once_even_after_a_restart(spark, tmp_path):
     assert not merge("first", (5, SUNDAY))
     assert_same_rows(
         HourlyRollup(spark, str(tmp_path)).table.read().drop("platform", "stream_id", "game_id"),
-        [(SUNDAY, 2, 2, 12, 7), (MONDAY, 1, 0, 0, None)],
+        [(SUNDAY, 2, 2, 12, 7), (MONDAY, 1, 0, 0, None), (None, 1, 1, 9, 9)],
     )
 
 
