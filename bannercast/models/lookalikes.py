@@ -90,7 +90,8 @@ def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def _nearest(compared: DataFrame, breadth: int) -> DataFrame:
     """A tie goes to the channel that is listed already, so that the lists come to rest."""
-    return top_per_group(compared, CHANNEL, [F.desc("similarity"), "is_new", "similar_id"], breadth)
+    best_first = [F.desc("similarity"), "is_new", "similar_id"]
+    return top_per_group(compared, CHANNEL, best_first, breadth).where("similarity > 0")
 
 
 def _total(values: Column) -> Column:
