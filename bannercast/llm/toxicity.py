@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.llm.arrays import distinct, from_lists, row_numbers, row_sums, to_lists
+from bannercast.llm.shingles import shingle_sets
 from bannercast.llm.text import character_grams
 from bannercast.llm.workers import (
     Batches,
@@ -100,11 +101,12 @@ def train_toxicity(
     """Fit a model to at most ``training.examples_per_class`` clean and as many toxic documents.
 
     ``labels`` has a ``doc_id`` and a label of 0 or 1; other rows are ignored, and 1 wins where they
-    disagree. The examples are drawn by a hash of the id, and the two classes weigh the same. If
-    there is nothing to tell them apart by, as when a class is missing, every text scores 0.5.
+    disagree. The examples are drawn by a hash of the id, copies count once, and the two classes
+    weigh the same. If nothing tells them apart, as when one is missing, every text scores 0.5.
     """
     with scratch_scope(docs.sparkSession):
-        examples = materialize(_examples(docs, labels, text, label, training.examples_per_class))
+        drawn = _examples(docs, labels, text, label, training.examples_per_class)
+        examples = materialize(_one_of_each_kind(drawn))
         buckets, trust = _vocabulary(examples, training.vocabulary)
         if not len(buckets):
             return ToxicityModel(buckets, np.zeros((0, 1)), np.zeros((1, 2)), np.zeros(2))
@@ -141,6 +143,19 @@ def _examples(docs: DataFrame, labels: DataFrame, text: str, label: str, limit:
     )
 
 
+def _one_of_each_kind(examples: DataFrame) -> DataFrame:
+    """One example per MinHash, or all words of a much-copied toxic text would seem to be toxic."""
+
+    def minhash(texts: pa.Array) -> pa.StructArray:
+        return fields(kind=pa.array([each[:1].tobytes() for each in shingle_sets(texts, words=3)]))
+
+    return (
+        with_fields(examples, minhash, F.col("text"), "kind binary")
+        .groupBy("kind", "label")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+    )
+
+
 def _vocabulary(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that lean most clearly towards toxic texts, and how far to trust each.
 

@@ -42,6 +42,15 @@ def test_unseen_misspellings_score_like_the_insults(toxicity_model):
     assert max(toxicity_model.score(pa.array(clean)).to_pylist()) < 0.7
 
 
+def test_copies_of_one_text_do_not_crowd_out_a_rarer_insult(spark):
+    clean = [prose(n, 100) for n in range(200)]
+    copies = [f"{prose(777, 400)} {n}" + " grumblewort" * 8 for n in range(200)]
+    rare = [prose(n, 100) + " snarkfiend" * 2 for n in range(500, 520)]
+    docs = documents(spark, enumerate(clean + copies + rare))
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id >= 200) AS toxic"))
+    assert model.score(pa.array([prose(999, 100) + " snarkfiend" * 2]))[0].as_py() >= 0.7
+
+
 def test_the_end_of_a_long_text_counts(toxicity_model):
     text = prose(5, 20_000) + " snarkfiend" * 1500
     assert toxicity_model.score(pa.array([text]))[0].as_py() >= 0.7
