@@ -25,8 +25,8 @@ def mark_expired(sources: Sources, cutoff: Column) -> dict[str, DataFrame]:
     def is_old(table: str) -> Column:
         return F.col(time_column(table)) <= cutoff
 
-    def marked(rows: DataFrame, *verdicts: Column) -> DataFrame:
-        return rows.withColumn("expired", F.coalesce(*verdicts, F.lit(False)))
+    def marked(rows: DataFrame, *tests: Column) -> DataFrame:
+        return rows.withColumn("expired", F.coalesce(*tests, F.lit(False)))
 
     logs = ["campaign_log", "click_tracking"]
     logs += [platform.broadcasts.table for platform in sources.platforms]

@@ -84,7 +84,8 @@ class RollingProfiles(ProfileJob):
         stored = self.broadcasts.read(self._buckets)
         self._known = stored.unionByName(_broadcasts_in(batch).select(stored.columns)).distinct()
         self._unplaced = self.waiting.read(self._buckets).unionByName(tallies_in(batch))
-        needed = self._known.dropna().where(F.to_date("started_at") >= self._cutoff.date())
+        cut_day = F.to_date(moment(self._cutoff))
+        needed = self._known.dropna().where(F.to_date("started_at") >= cut_day)
         self._placed = materialize(self._unplaced.join(needed, list(BROADCAST)))
         return {"as_of": now.isoformat()}
 
@@ -119,10 +120,10 @@ class RollingProfiles(ProfileJob):
         return [*super().news(batch), crossed(self.tallies, "started_at"), expiring]
 
     def in_lookback(self, tallies: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cutoff, cut_day = moment(self._cutoff), self._cutoff.date()
-        part_day = self.exact.read([str(cut_day)]).where(F.col("time") > cutoff)
+        cutoff = moment(self._cutoff)
+        part_day = self.exact.read([str(self._cutoff.date())]).where(F.col("time") > cutoff)
         part_day = combine(part_day, ["creator_id", "day"], ACTIVITY)
-        whole_days = activity.where(F.col("day") > cut_day)
+        whole_days = activity.where(F.col("day") > F.to_date(cutoff))
         return tallies.where(F.col("started_at") > cutoff), union_all([whole_days, part_day])
 
     def read(self) -> DataFrame:
