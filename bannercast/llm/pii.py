@@ -56,7 +56,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     In a round, each waiting entity claims a few keyed offers. An offer that is a real entity or
     already given goes to nobody, and any other to its earliest claim. Whoever gets none waits for
-    the next round, in which the small spaces, of names and addresses, are wider.
+    the next round, whose offers are longer where the kind allows, so that they cannot run out.
     """
     waiting = materialize(entities.distinct())
     taken = waiting.selectExpr("kind", "identity AS surrogate")

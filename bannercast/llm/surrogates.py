@@ -37,7 +37,13 @@ def keyed_seed(key: bytes, message: Column) -> Column:
 
 
 def surrogate_for(kind: Column, identity: Column, seed: Column, stretch: int) -> Column:
-    """Another entity of the same kind and shape. Names grow by ``stretch`` syllables."""
+    """Another entity of the same kind and shape. With a ``stretch`` it is longer, if it can be."""
+    if stretch:
+        identity = (
+            F.when(kind.isin("email", "secret"), F.concat(F.lit("a" * stretch), identity))
+            .when(kind == "ipv6", F.regexp_replace(identity, "[^:]+", "0000"))
+            .otherwise(identity)
+        )
     scrambled = _scramble(identity, seed, _ALPHABETS)
     top_level = F.regexp_extract(identity, r"\.[^.]+$", 0)
 
