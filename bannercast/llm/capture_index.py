@@ -3,7 +3,7 @@
 Lines in the CDXJ format, keyed by the URL with its host reversed, are sorted and gzipped in blocks.
 A sparse directory has the first and last key of each block. A lookup binary-searches the directory,
 reads just the byte range of a block, and binary-searches its lines. Each sorted part of the index
-has its own directory file, so no task or driver ever holds the whole directory.
+has its own directory file, so no process ever holds the whole directory.
 """
 
 import gzip

@@ -85,7 +85,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
     """
     stored, limit = materialize(links.toDF("one", "other")), _LINKS_PER_TASK
 
-    def contract(batches: Batches) -> Batches:
+    def to_stars(batches: Batches) -> Batches:
         for part in _gathered(batches, limit):
             ids, ends = np.unique([column.to_numpy() for column in part], return_inverse=True)
             sets = UnionFind(len(ids))
@@ -93,7 +93,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
             yield pa.record_batch([ids, ids[sets.roots]], ["one", "other"])
 
     parts = stored.coalesce(max(ceil(stored.count() / limit), 1))
-    return connected_components(map_batches(parts, contract, "one long, other long"))
+    return connected_components(map_batches(parts, to_stars, "one long, other long"))
 
 
 def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:

@@ -49,6 +49,8 @@ class InvertedIndex:
 
         place = ranges(0, np.bincount(self._keys // self._stride))
         blocks = np.flatnonzero(place % block_size == 0)
+        all_terms, first_items = np.divmod(self._keys[place == 0], self._stride)
+        self._list_starts = first_items << _TERM_BITS | all_terms
         self._list_max = np.maximum.reduceat(self._shares, np.flatnonzero(place == 0))
         self._block_max = np.maximum.reduceat(self._shares, blocks)
         self._block_last = np.maximum.reduceat(self._keys, blocks)
@@ -84,9 +86,7 @@ class InvertedIndex:
         lengths = np.diff(starts, append=len(pairs))
         width = lengths.max(initial=0) + 1
         cursors = np.full((len(starts), width), self._end << _TERM_BITS | self._no_term)
-        lists = np.arange(self._no_term) * self._stride
-        first_items = self._keys[np.searchsorted(self._keys, lists)] - lists
-        cursors[np.arange(width) < lengths[:, None]] = first_items[terms] << _TERM_BITS | terms
+        cursors[np.arange(width) < lengths[:, None]] = self._list_starts[terms]
         return queries[starts], cursors
 
     def _step(self, cursors: np.ndarray, pivots: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.errors import PythonException
 
 from bannercast.llm.capture_index import find_captures, url_key
 from bannercast.llm.queries import web_archive_round_trip
+from bannercast.llm.shared_files import new_file
 from bannercast.llm.sql import WEB_ARCHIVE_ROUND_TRIP
 from bannercast.llm.warc import read_archive, write_archive
 from tests.llm.support import LONG_TEXT, assert_matches_corpus_sql, with_clashes
@@ -110,6 +111,18 @@ def test_a_lookup_reads_only_its_block_and_record(spark, tmp_path):
         read_archive(urls(spark, "http://site6.example/6"), str(archive)).collect()
 
 
+def test_the_files_of_lost_and_doubled_tasks_are_not_read(spark, tmp_path):
+    records = archive_at(spark, tmp_path, PAGES[:9]) / "records"
+    content = next(records.iterdir()).read_bytes()
+    with new_file(records.as_uri(), "doubled.warc.gz") as stream:
+        stream.write(content)
+    with pytest.raises(OSError, match="made up"), new_file(records.as_uri(), "lost") as stream:
+        stream.write(content[:50])
+        raise OSError("made up for the test")
+    assert not (records / "lost").exists()
+    assert read_archive(frame(spark, PAGES, PAGE), str(tmp_path)).count() == 9
+
+
 def test_an_archive_is_never_overwritten(spark, archive):
     with pytest.raises(FileExistsError, match=re.escape(str(archive))):
         write_archive(frame(spark, PAGES, PAGE), str(archive))
