@@ -12,7 +12,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -32,6 +33,7 @@ _BPE = 2
 _PAIR_BITS = 20
 _CACHED_SEGMENTS = 1 << 18
 _CHUNK_BYTES = 1 << 20
+_CHUNK_IDS = 1 << 17
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -43,12 +45,10 @@ def encode_pieces(
     A null or empty text has no ids. In each Arrow batch, every ``audit_every``-th text is also
     encoded by the library, and a difference fails the job; 1 checks them all. Nothing is shuffled.
     """
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel(Path(model_path).read_bytes()))
+    model = _share_model(docs.sparkSession, model_path)
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        ids = by_chunk(model.value.encode, texts, _CHUNK_BYTES)
-        _audit(model.value.library.encode, texts, ids, audit_every)
-        return fields(piece_ids=ids)
+        return fields(piece_ids=_encode_batch(model.value, texts, audit_every))
 
     return with_fields(docs, encode, whole_text(text), "piece_ids array<int>")
 
@@ -61,21 +61,46 @@ def decode_pieces(
     A null array is empty, null ids are skipped, and an id outside the vocabulary is an error. The
     audit is that of ``encode_pieces``.
     """
-    model = rows.sparkSession.sparkContext.broadcast(PieceModel(Path(model_path).read_bytes()))
+    model = _share_model(rows.sparkSession, model_path)
 
     def decode(lists: pa.Array) -> pa.StructArray:
-        lists = _without_nulls(lists)
-        texts = model.value.decode(lists)
-        _audit(model.value.library.decode, lists, texts, audit_every)
-        return fields(decoded=texts)
+        return fields(decoded=_decode_batch(model.value, _without_nulls(lists), audit_every))
 
     return with_fields(rows, decode, F.coalesce(ids, F.array()), "decoded string")
 
 
-def _audit(library: Callable, inputs: pa.Array, results: pa.Array, every: int) -> None:
+def round_trip_pieces(
+    docs: DataFrame, model_path: str, text: str = "text", audit_every: int = 32
+) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, with one Python worker per task, not two."""
+    model = _share_model(docs.sparkSession, model_path)
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = _encode_batch(model.value, texts, audit_every)
+        return fields(piece_ids=ids, decoded=_decode_batch(model.value, ids, audit_every))
+
+    return with_fields(docs, round_trip, whole_text(text), "piece_ids array<int>, decoded string")
+
+
+def _share_model(spark: SparkSession, path: str) -> Broadcast:
+    return spark.sparkContext.broadcast(PieceModel(Path(path).read_bytes()))
+
+
+def _encode_batch(model: "PieceModel", texts: pa.Array, audit_every: int) -> pa.Array:
+    ids = by_chunk(model.encode, texts, _CHUNK_BYTES)
+    return _audited(ids, model.library.encode, texts, audit_every)
+
+
+def _decode_batch(model: "PieceModel", lists: pa.Array, audit_every: int) -> pa.Array:
+    texts = by_chunk(model.decode, lists, _CHUNK_IDS)
+    return _audited(texts, model.library.decode, lists, audit_every)
+
+
+def _audited(results: pa.Array, library: Callable, inputs: pa.Array, every: int) -> pa.Array:
     for row in range(0, len(inputs), every):
         if library(inputs[row].as_py()) != results[row].as_py():
             raise ValueError(f"the sentencepiece library disagrees about row {row} of a batch")
+    return results
 
 
 class PieceModel:

@@ -10,7 +10,7 @@ from bannercast.llm.embedding_dedup import embedding_duplicates
 from bannercast.llm.language import identify_language, train_language_filters
 from bannercast.llm.line_dedup import build_line_index, drop_repeated_lines
 from bannercast.llm.near_dedup import near_duplicates
-from bannercast.llm.pieces import decode_pieces, encode_pieces
+from bannercast.llm.pieces import round_trip_pieces
 from bannercast.llm.pii import replace_personal_data
 from bannercast.llm.tables import (
     PIECE_MODEL,
@@ -34,9 +34,9 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every document to SentencePiece ids and decode them again; give digests of both."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    docs = read_table(spark, data_dir, "documents")
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
-    return decode_pieces(encoded, model).select(
+    return round_trip_pieces(docs, model).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

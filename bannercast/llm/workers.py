@@ -61,17 +61,18 @@ def unused_name() -> str:
     return f"_{uuid4().int}"
 
 
-def chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Slices of about ``size`` bytes. No text is cut."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    bounds = [*np.flatnonzero(first_of_equals(starts // size)), len(texts)]
-    return (texts[start:end] for start, end in zip(bounds, bounds[1:]))
+def chunks(rows: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Slices of about ``size`` bytes of texts, or as many values of lists. No row is cut."""
+    length_of = pc.list_value_length if pa.types.is_nested(rows.type) else pc.binary_length
+    starts = offsets_of(length_of(rows).to_numpy())[:-1]
+    bounds = [*np.flatnonzero(first_of_equals(starts // size)), len(rows)]
+    return (rows[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
 def by_chunk(
-    compute: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = _CHUNK_BYTES
+    compute: Callable[[pa.Array], pa.Array], rows: pa.Array, size: int = _CHUNK_BYTES
 ) -> pa.Array:
-    return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, size)])
+    return pa.concat_arrays([compute(chunk) for chunk in chunks(rows, size)])
 
 
 def fields(**columns: np.ndarray | pa.Array) -> pa.StructArray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bannercast.llm.decontamination import find_contamination
 from bannercast.llm.line_dedup import build_line_index, drop_repeated_lines
 from bannercast.llm.near_dedup import keep_one_of_each, near_duplicates
-from bannercast.llm.pieces import decode_pieces, encode_pieces
+from bannercast.llm.pieces import round_trip_pieces
 from bannercast.llm.tables import PIECE_MODEL, is_held_out, read_table, tokenizer_file
 from bannercast.llm.toxicity import score_toxicity, train_toxicity
 from bannercast.storage.scratch import materialize, scratch_scope
@@ -50,8 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its very text."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+    return round_trip_pieces(docs, tokenizer_file(PIECE_MODEL)).selectExpr(
         "doc_id",
         "lang",
         "source",

@@ -109,7 +109,7 @@ def test_piece_round_trip(spark, small_dir, library):
         listed = ",".join(map(str, ids))
         expected.append((doc["doc_id"], len(ids), digest(listed), digest(library.decode(ids))))
     result = piece_round_trip(spark, small_dir)
-    assert physical_plan(result).count("ArrowEvalPython") == 2
+    assert physical_plan(result).count("ArrowEvalPython") == 1
     assert_same_rows(result, expected)
 
 
