@@ -4,6 +4,7 @@ A set is represented by its minwise tokens. A node of a tree selects about ``1 /
 token positions, and sends each of its sets to the child named by its token there. Two similar sets
 thus share one child on average, and dissimilar ones soon part. Small nodes are compared
 exhaustively, large ones branch again, and independent trees are grown until the recall is reached.
+A node that fits a task branches there to the end; only larger ones go through another shuffle.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.llm.arrays import GOLDEN_RATIO, from_strings, mix, ranges, row_numbers
+from bannercast.llm.arrays import (
+    GOLDEN_RATIO,
+    first_of_equals,
+    from_strings,
+    mix,
+    ranges,
+    row_numbers,
+    row_sums,
+)
 from bannercast.llm.groups import UnionFind, map_units
 from bannercast.llm.workers import Batches, map_batches
 from bannercast.operators.skew import splittable_join
@@ -26,7 +35,10 @@ TOKENS = 128
 
 _PERMUTATIONS = (mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
 _HASHED_AT_ONCE = 2048
-_LEVELS_PER_SHUFFLE = 3
+_LEVELS_PER_DESCENT = 3
+_SETS_PER_UNIT = 4096
+# A node's anchors are the ids that are least under these masks: the first, the last and another.
+_ANCHOR_MASKS = (0, -1, 0x5555555555555555)
 
 
 def minwise_tokens(hashes: np.ndarray) -> bytes:
@@ -47,12 +59,12 @@ class Forest:
 
     threshold: float
     trees: int
-    shuffles: int
+    descents: int
     small_node: int
     reach: int
 
     @classmethod
-    def for_recall(cls, threshold: float, recall: float, shuffles: int, small_node: int) -> Self:
+    def for_recall(cls, threshold: float, recall: float, descents: int, small_node: int) -> Self:
         """The fewest trees that find a pair at the threshold with this probability.
 
         The number of tokens that the pair shares is binomial. Given that, its common paths are a
@@ -68,13 +80,13 @@ class Forest:
 
         sure_positions, extra = divmod(1 / threshold, 1)
         survives = (differing <= reach).astype(float)
-        for _ in range(shuffles * _LEVELS_PER_SHUFFLE):
+        for _ in range(descents * _LEVELS_PER_DESCENT):
             dies = 1 - (1 - differing / TOKENS) * survives
             survives = 1 - dies**sure_positions * (1 - extra + extra * dies)
         if odds[survives == 0].sum() >= 1 - recall:
             raise ValueError(f"{TOKENS} tokens cannot give this recall at this threshold")
         trees = next(n for n in count(1) if odds @ (1 - survives) ** n <= 1 - recall)
-        return cls(threshold, trees, shuffles, small_node, reach)
+        return cls(threshold, trees, descents, small_node, reach)
 
     def descend(
         self, tokens: np.ndarray, rows: np.ndarray, nodes: np.ndarray
@@ -85,7 +97,7 @@ class Forest:
         """
         sure_positions, extra = divmod(1 / self.threshold, 1)
         nodes = nodes.view(np.uint64)
-        for _ in range(_LEVELS_PER_SHUFFLE):
+        for _ in range(_LEVELS_PER_DESCENT):
             selected = int(sure_positions) + (nodes / 2.0**64 < extra)
             rows, nodes = np.repeat(rows, selected), np.repeat(nodes, selected)
             choices = mix(nodes + ranges(1, selected).view(np.uint64) * GOLDEN_RATIO)
@@ -102,14 +114,14 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """
     sketches = sets.select("id", F.substring("tokens", 1, TOKENS).alias("sketch"))
     entries, clusters = _below_roots(sets, forest), None
-    for shuffles_left in reversed(range(forest.shuffles)):
+    for descents_left in reversed(range(forest.descents)):
         units = splittable_join(_units(entries, forest.small_node), sketches, ["id"])
-        visited = materialize(_visit(units, forest, is_last=not shuffles_left))
+        visited = materialize(_visit(units, forest, descents_left))
         found = visited.where("leader IS NOT NULL").select("leader", "id")
         clusters = found if clusters is None else clusters.union(found)
-        entries = visited.where("node IS NOT NULL").select("node", "id")
-        if entries.isEmpty():
+        if (going_on := visited.where("node IS NOT NULL")).isEmpty():
             break
+        entries = going_on.select("node", "id").distinct()
     groups = clusters.groupBy("id").agg(F.min("leader")).toDF("leader", "group")
     return splittable_join(clusters, groups, ["leader"]).select("group", "id").distinct()
 
@@ -128,71 +140,104 @@ def _below_roots(sets: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _units(entries: DataFrame, small_node: int) -> DataFrame:
-    """A unit for each small node, and several for a large one, which all get its smallest id.
+    """A unit for each node that fits a task, and else several, which all get the node's anchors.
 
     Nodes of one set end here. Of the small nodes that hold the very same sets, one is enough.
     """
+    anchors = (F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask) for mask in _ANCHOR_MASKS)
     nodes = (
         entries.groupBy("node")
         .agg(
             F.count("*").alias("size"),
-            F.min("id").alias("pivot"),
+            F.array(*anchors).alias("anchors"),
             F.bit_xor(F.xxhash64("id")).alias("members"),
         )
         .where("size > 1")
-        .withColumn("parts", F.ceil(F.col("size") / small_node))
-        .groupBy("pivot", "parts", F.expr("if(parts = 1, members, node) AS identity"))
+        .withColumn("parts", F.ceil(F.col("size") / _SETS_PER_UNIT))
+        .groupBy("anchors", "parts", F.expr(f"if(size <= {small_node:d}, members, node) AS same"))
         .agg(F.min("node").alias("node"))
     )
-    parts = "if(id = pivot, sequence(0, parts - 1), array(pmod(xxhash64(id), parts)))"
+    parts = "if(is_anchor, sequence(0, parts - 1), array(pmod(xxhash64(id), parts)))"
     return (
         splittable_join(entries, nodes, ["node"])
+        .withColumn("is_anchor", F.array_contains("anchors", F.col("id")))
         .withColumn("part", F.explode(F.expr(parts)))
-        .selectExpr("xxhash64(node, part) AS unit", "node", "id", "parts > 1 AS is_large")
+        .withColumn("unit", F.xxhash64("node", "part"))
+        .selectExpr("unit", "node", "id", "is_anchor", "parts > 1 AS is_split")
     )
 
 
-def _visit(units: DataFrame, forest: Forest, is_last: bool) -> DataFrame:
-    """Rows of ``id`` with either a ``leader``, or a ``node`` further down that the set goes on to.
-
-    Branching cannot part near copies, so the sets of a large node that are close to its pivot stop
-    there. Whatever is within reach of them is not much farther from the pivot, and joins the
-    pivot's cluster too. At the greatest depth that goes for the whole node, so nothing is dropped.
-    """
-    close = TOKENS if is_last else round((1 - forest.threshold) * TOKENS)
+def _visit(units: DataFrame, forest: Forest, descents_left: int) -> DataFrame:
+    """Rows of ``id`` with either a ``leader``, or a ``node`` below a split one to go on to."""
     names = ["id", "leader", "node"]
 
     def visit(batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
-        ids, is_large = batch["id"].to_numpy(), batch["is_large"].to_numpy(False)
+        ids, is_split = batch["id"].to_numpy(), batch["is_split"].to_numpy(False)
         sketches = from_strings(batch["sketch"])[0].reshape(-1, TOKENS)
-        unit = row_numbers(offsets)
-        small = np.flatnonzero(~is_large)
-        clusters = _compare_all(sketches, small, offsets[unit + 1], forest.reach)
-
-        large = np.flatnonzero(is_large)
-        from_pivot = _distances(sketches, large, offsets[unit[large]])
-        near = large[from_pivot <= close + forest.reach]
-        clusters.union(near, offsets[unit[near]])
-        led = np.unique(np.stack([ids, ids[clusters.roots]])[:, clusters.has_company()], axis=1)
+        # All parts of a split node must agree on its centre, so only its anchors may vote.
+        walk = _Walk(forest, sketches, votes=~is_split | batch["is_anchor"].to_numpy(False))
+        rows, nodes = np.arange(len(ids)), batch["node"].to_numpy()
+        for left in reversed(range(descents_left + 1)):
+            rows, nodes = walk.visit(rows, nodes, offsets, is_deepest=not left)
+            away = is_split[rows]
+            no_leader = pa.nulls(away.sum(), pa.int64())
+            yield pa.record_batch([ids[rows[away]], no_leader, nodes[away]], names)
+            staying = np.flatnonzero(~away)[np.argsort(nodes[~away], kind="stable")]
+            rows, nodes = rows[staying], nodes[staying]
+            offsets = np.append(np.flatnonzero(first_of_equals(nodes)), len(nodes))
+
+        led = np.stack([ids, ids[walk.clusters.roots]])[:, walk.clusters.has_company()]
+        led = np.unique(led, axis=1)
         yield pa.record_batch([*led, pa.nulls(led.shape[1], pa.int64())], names)
 
-        rows = large[from_pivot > close]
-        rows, nodes = forest.descend(sketches, rows, batch["node"].to_numpy()[rows])
-        yield pa.record_batch([ids[rows], pa.nulls(len(rows), pa.int64()), nodes], names)
-
     return map_units(units, visit, "id long, leader long, node long", order=("id", "sketch"))
 
 
-def _compare_all(sketches: np.ndarray, rows: np.ndarray, ends: np.ndarray, reach: int) -> UnionFind:
-    """Compare each of the rows with all later rows of its unit, unless they are joined already."""
-    clusters, gap = UnionFind(len(sketches)), 1
-    while len(rows := rows[rows + gap < ends[rows]]):
-        apart = rows[clusters.roots[rows] != clusters.roots[rows + gap]]
-        close = apart[_distances(sketches, apart, apart + gap) <= reach]
-        clusters.union(close, close + gap)
-        gap += 1
-    return clusters
+class _Walk:
+    """The clusters that the sketches of some units form on their way down the trees."""
 
+    def __init__(self, forest: Forest, sketches: np.ndarray, votes: np.ndarray):
+        self._forest, self._sketches, self._votes = forest, sketches, votes
+        self.clusters = UnionFind(len(sketches))
 
-def _distances(sketches: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((sketches[ones] != sketches[others]).view(np.uint64)).sum(axis=1)
+    def visit(
+        self, rows: np.ndarray, nodes: np.ndarray, offsets: np.ndarray, is_deepest: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Settle the small nodes, and give the rows that go on from the large, with their nodes.
+
+        Branching cannot part near copies, so the sets close to a large node's centre stop there.
+        Whatever is within reach of them is not much farther from the centre, and joins their
+        cluster too. At the greatest depth that goes for the whole node, so nothing is dropped.
+        """
+        forest, node, votes = self._forest, row_numbers(offsets), self._votes[rows]
+        is_large = (np.diff(offsets) > forest.small_node) | (row_sums(~votes, offsets) > 0)
+        self._compare_all(rows, np.flatnonzero(~is_large[node]), offsets[node + 1])
+
+        from_centre = np.zeros(len(rows), np.int64)
+        for number in np.flatnonzero(is_large):
+            own = slice(offsets[number], offsets[number + 1])
+            sketches = self._sketches[rows[own]]
+            from_centre[own] = _distances(sketches, _majority(sketches[votes[own]]))
+        close = TOKENS if is_deepest else round((1 - forest.threshold) * TOKENS)
+        near = is_large[node] & (from_centre <= close + forest.reach)
+        self.clusters.union(rows[near], rows[offsets[node[near]]])
+        going_on = from_centre > close
+        return forest.descend(self._sketches, rows[going_on], nodes[going_on])
+
+    def _compare_all(self, rows: np.ndarray, places: np.ndarray, ends: np.ndarray) -> None:
+        """Compare the row at each place with the later ones of its node, unless they are joined."""
+        gap = 1
+        while len(places := places[places + gap < ends[places]]):
+            pairs = np.stack([rows[places], rows[places + gap]])
+            pairs = pairs[:, np.not_equal(*self.clusters.roots[pairs])]
+            self.clusters.union(*pairs[:, _distances(*self._sketches[pairs]) <= self._forest.reach])
+            gap += 1
+
+
+def _majority(sketches: np.ndarray) -> np.ndarray:
+    """The median of each token. Among near copies this undoes the edits that only one has."""
+    return np.sort(sketches, axis=0)[len(sketches) // 2]
+
+
+def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((ones != others).view(np.uint64)).sum(axis=1)

@@ -21,7 +21,7 @@ def near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     recall: float = 0.999,
-    shuffles: int = 3,
+    descents: int = 3,
     small_node: int = 256,
 ) -> DataFrame:
     """For each row, ``doc_id, n_shingles, component_id, kept``; other columns are not read.
@@ -35,10 +35,10 @@ def near_duplicates(
     are one document, which has the links of all their texts.
 
     Equal sets are merged first. Among the distinct ones, Chosen Path trees find each link with a
-    probability of at least ``recall``. They branch three levels in each of at most ``shuffles``
-    rounds, until nodes have no more than ``small_node`` sets. A false link is never made.
+    probability of at least ``recall``. They branch until nodes have no more than ``small_node``
+    sets, in at most ``descents`` steps of three levels. A false link is never made.
     """
-    forest = Forest.for_recall(threshold, recall, shuffles, small_node)
+    forest = Forest.for_recall(threshold, recall, descents, small_node)
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         summaries = materialize(_summarize(rows, shingle_words))

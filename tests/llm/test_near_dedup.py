@@ -36,7 +36,7 @@ def test_the_trees_reach_their_recall_at_the_threshold(recall):
     for sets in (elements[:, :90], elements[:, 10:]):
         sketches.append(np.array([list(minwise_tokens(each)[:TOKENS]) for each in sets], np.uint8))
         paths = np.repeat(np.arange(pairs), forest.trees), roots
-        for _ in range(forest.shuffles):
+        for _ in range(forest.descents):
             paths = forest.descend(sketches[-1], *paths)
         leaves.append(set(zip(*paths)))
     in_reach = (sketches[0] != sketches[1]).sum(axis=1) <= forest.reach
@@ -79,6 +79,7 @@ def test_worked_example(spark):
 
 def test_groups_larger_than_nodes_and_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("bannercast.llm.shingles._BLOCK_BYTES", 30 << 12)
+    monkeypatch.setattr("bannercast.llm.chosen_path._SETS_PER_UNIT", 45)
     tight, loose, template = words(1, 150), words(2, 150), prose(3, 100)
     texts = [
         *(edited(tight, 100 + n, 1 + 5 * (n % 10 == 0)) for n in range(120)),
@@ -88,7 +89,7 @@ def test_groups_larger_than_nodes_and_blocks(spark, tmp_path, monkeypatch):
     Random(0).shuffle(texts)
     docs = documents(spark, enumerate(texts))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    groups = near_duplicates(docs, shingle_words=4, shuffles=2, small_node=8)
+    groups = near_duplicates(docs, shingle_words=4, descents=2, small_node=8)
     assert_matches_corpus_sql(groups, NEAR_DUPLICATE_GROUPS, tmp_path)
 
 
