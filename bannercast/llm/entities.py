@@ -27,17 +27,30 @@ CYRILLIC_FAMILY = "Волков Иванов Козлов Кузнецов Ле
 HANGUL_FEMALE = "민서 서연 서윤 수빈 영희 예은 은지 지민 지영 하은".split()
 HANGUL_MALE = "도윤 동현 민수 민준 서준 성민 준호 지훈 철수 현우".split()
 HANGUL_FAMILY = "강 김 박 윤 이 임 장 정 조 최".split()
-TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+FEMALE_TITLES = "Frau Madame Mme Mrs Ms Señora Sra Госпожа".split()
+MALE_TITLES = "Herr Monsieur Mr Señor Sr Господин".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+# The small words within the names of people and streets.
+PARTICLES = "bin da de del der des di du la le van von".split()
+# Words for a street, by where they stand: after its name, joined to it, or before it.
+STREETS_AFTER = "Avenue Ave Boulevard Blvd Court Drive Lane Road Rd Street St".split()
+STREETS_JOINED = "allee gasse platz straße strasse weg".split()
+STREETS_BEFORE = "Avenida Calle Plaza avenue boulevard rue".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _KEY_PREFIX = r"(?:A[KS]IA|gh[pousr]_|[sp]k_live_|sk-|xox[abp]-|AIza)"
+_PEM_LABEL, _WEB_TOKEN_HEADER = "PRIVATE KEY-----", r"eyJ[\w-]{8,512}+\.eyJ"
 # A secret has some letters or digits of its own; "********" has been hidden already.
 _NO_MASK = rf"""(?={_KEY_PREFIX}?+(?:[^\s"',;\p{{L}}\d]{{0,3}}+[\p{{L}}\d]){{4}})"""
 _SECRET_LABEL = (
     r"(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)"
     r"""["']?(?: ?= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
 )
+_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_STREET_FIRST = f"(?:{'|'.join(STREETS_BEFORE)}) {_PARTICLES}{_CAPITALIZED}(?: {_CAPITALIZED})?"
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
 
 # Each kind of entity with a fixed form. The first that matches wins.
 PATTERNS = {
@@ -45,9 +58,16 @@ PATTERNS = {
     "secret": (
         rf"{_KEY_PREFIX}{_NO_MASK}[\w-]{{16,}}+"
         rf"""|{_SECRET_LABEL}{_NO_MASK}[^\s"',;]{{5,}}[^\s"',;.]"""
+        rf"|{_PEM_LABEL}[A-Za-z\d+/=\s]{{32,}}+|{_WEB_TOKEN_HEADER}[\w-]++\.[\w-]++"
+    ),
+    "address": (
+        rf"{_HOUSE} (?:{_CAPITALIZED} ){{1,3}}(?:{'|'.join(STREETS_AFTER)})"
+        rf"|\p{{Lu}}\p{{Ll}}{{2,30}}(?:{'|'.join(STREETS_JOINED)}) {_HOUSE}"
+        rf"|{_HOUSE},? {_STREET_FIRST}|{_STREET_FIRST},? {_HOUSE}"
     ),
     "ipv4": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"{_HEX_GROUPS}{{7}}|{_HEX_GROUPS}{{1,5}}::{_HEX_GROUPS}{{0,4}}",
+    "mac": r"[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{2}){5}|(?:-[0-9A-Fa-f]{2}){5})",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2}(?: ?\d[A-Z\d]{3}){1,5}(?: ?\d{1,3})?",
     "card": r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -59,14 +79,16 @@ PATTERNS = {
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _FORMED = f"(?:{'|'.join(PATTERNS.values())}){_END}"
-_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = f"(?:{'|'.join(LATIN_FEMALE + LATIN_MALE + CYRILLIC_FEMALE + CYRILLIC_MALE)})"
 _HANGUL_NAME = f"[{''.join(HANGUL_FAMILY)}](?:{'|'.join(HANGUL_FEMALE + HANGUL_MALE)})"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_NAME = f"(?!{_TITLE}){_CAPITALIZED}"
+# What may stand between a given name and a family name: initials, and particles.
+_MIDDLE = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}"
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{0,2}}(?:{_GIVEN} ){{1,2}}|(?:{_TITLE}){{1,2}}){_CAPITALIZED}{_END}"
-    rf"|{_HANGUL_NAME}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLES}\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,2}}(?:{_GIVEN} )?(?:{_NAME} )?|(?:{_GIVEN} ){{1,2}})"
+    rf"{_MIDDLE}{_NAME}{_END}|{_HANGUL_NAME}"
 )
 
 ANY_ENTITY = f"{_START}(?:{_FORMED}|{_PERSON})"
@@ -79,8 +101,8 @@ def mention_pattern(text: Column) -> Column:
     entity wherever it stands in the text, also alone. Korean particles may follow without a space.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}(?:{_PERSON})"), 0), " ")
-    names = F.array_distinct(F.split(F.regexp_replace(people, _START + _TITLE, ""), " "))
-    longest_first = F.array_join(F.sort_array(names, asc=False), "|")
+    names = F.regexp_extract_all(people, F.lit(f"{_NAME}|{_HANGUL_NAME}"), 0)
+    longest_first = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")
     return F.concat(
         F.lit(rf"{_START}(?:{_FORMED}|(?=\p{{L}})(?:"),
         longest_first,
@@ -88,6 +110,20 @@ def mention_pattern(text: Column) -> Column:
     )
 
 
+def gender_by_title(before: Column, after: Column) -> Column:
+    """What the texts around a mention make of it: 1 a woman's given name, -1 a man's, else 0.
+
+    The texts reach to the neighbouring mentions, and a given name is followed by a family name.
+    """
+
+    def follows(titles: list[str]) -> Column:
+        pattern = rf"{_START}(?:{'|'.join(titles)})\.? (?:{_TITLE})?\z"
+        return F.right(before, F.lit(32)).rlike(pattern).cast("int")
+
+    is_given_name = after.rlike(rf"\A {_MIDDLE}\z")
+    return F.when(is_given_name, follows(FEMALE_TITLES) - follows(MALE_TITLES)).otherwise(0)
+
+
 def kind_of(mention: Column) -> Column:
     """Null for a number that looks like a card or an account, but has wrong check digits."""
     kinds = (F.when(mention.rlike(rf"\A(?:{form})\z"), kind) for kind, form in PATTERNS.items())
@@ -104,12 +140,13 @@ def kind_of(mention: Column) -> Column:
 def identity_of(mention: Column, kind: Column) -> Column:
     """What all ways of writing one entity have in common. A phone's is its last ten digits."""
     number = _without_separators(mention)
-    public_part = f"^(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX}(?=.{{16}}))?"
+    label, prefix = f"{_SECRET_LABEL}|{_PEM_LABEL}", f"{_KEY_PREFIX}(?=.{{16}})|{_WEB_TOKEN_HEADER}"
     return (
         F.when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
         .when(kind.isin("card", "iban", "ssn"), number)
         .when(kind == "phone", F.right(number, F.lit(10)))
-        .when(kind == "secret", F.regexp_replace(mention, public_part, ""))
+        .when(kind == "secret", F.regexp_replace(mention, f"^(?:{label})?(?:{prefix})?", ""))
         .otherwise(mention)
     )
 

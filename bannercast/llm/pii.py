@@ -8,7 +8,13 @@ surrogate however it is written, two entities never get the same, and none is a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bannercast.llm.entities import ANY_ENTITY, identity_of, kind_of, mention_pattern
+from bannercast.llm.entities import (
+    ANY_ENTITY,
+    gender_by_title,
+    identity_of,
+    kind_of,
+    mention_pattern,
+)
 from bannercast.llm.groups import content_key
 from bannercast.llm.surrogates import in_format_of, keyed_seed, surrogate_for
 from bannercast.llm.workers import unused_name
@@ -22,9 +28,10 @@ _MAX_ROUNDS = 20
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Add ``safe_text``, and ``entities``: the ``start, end, kind, surrogate`` of each replacement.
 
-    The kinds are name, email, phone, ssn, ipv4, ipv6, secret and, if their check digits are right,
-    card and iban. Spans count the code points of the original from 0, and exclude their end. A
-    text without entities, an empty one too, is returned unchanged, and a null one stays null.
+    The kinds are name, address, email, phone, ssn, ipv4, ipv6, mac, secret and, if their check
+    digits are right, card and iban. Spans count the code points of the original from 0, and exclude
+    their end. A text without entities, an empty one too, is returned unchanged, and a null one
+    stays null. Repeated rows get the same result.
 
     The same key and corpus give the same result. The key becomes part of the query plan, so guard
     Spark's event logs as you guard it.
@@ -32,7 +39,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
     texts = docs.select(content_key(text).alias("text_key"), F.make_valid_utf8(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         mentions = materialize(_mentions(texts))
-        surrogates = assign_surrogates(mentions.select("kind", "identity").dropna(), key)
+        surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
         replacements = keep(_replacements(mentions, surrogates))
 
     text_key, found = unused_name(), unused_name()
@@ -52,13 +59,15 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """``kind, identity, surrogate`` for each distinct row of ``kind, identity``.
+    """``kind, identity, surrogate`` for each entity among rows of ``kind, identity, gender``.
+
+    A name has the gender that most of its mentions show, wherever in the corpus they stand.
 
     In a round, each waiting entity claims a few keyed offers. An offer that is a real entity or
     already given goes to nobody, and any other to its earliest claim. Whoever gets none waits for
     the next round, whose offers are longer where the kind allows, so that they cannot run out.
     """
-    waiting = materialize(entities.distinct())
+    waiting = materialize(entities.groupBy("kind", "identity").agg(F.sum("gender").alias("gender")))
     taken = waiting.selectExpr("kind", "identity AS surrogate")
     assigned = None
     for number in range(_MAX_ROUNDS):
@@ -82,7 +91,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 def _offers(waiting: DataFrame, key: bytes, number: int) -> DataFrame:
     attempts = list(range(number * _OFFERS_PER_ROUND, (number + 1) * _OFFERS_PER_ROUND))
-    offer = surrogate_for(F.col("kind"), F.col("identity"), F.col("seed"), stretch=number)
+    offer = surrogate_for(*map(F.col, ("kind", "identity", "gender", "seed")), stretch=number)
     return (
         waiting.withColumn("attempt", F.explode(F.lit(attempts)))
         .withColumn("seed", keyed_seed(key, F.concat_ws(" ", "kind", "attempt", "identity")))
@@ -92,16 +101,18 @@ def _offers(waiting: DataFrame, key: bytes, number: int) -> DataFrame:
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """A row for each mention in each distinct text, with its distance from the one before."""
-    kind = F.col("kind")
+    kind, gaps = F.col("kind"), F.col("gaps")
     return (
         texts.where(F.col("text").rlike(ANY_ENTITY))
         .withColumn("pattern", mention_pattern(F.col("text")))
         .selectExpr(
             "text_key",
             "regexp_extract_all(text, pattern, 0) AS mention",
-            "transform(split(text, pattern), between -> length(between)) AS gap",
+            "split(text, pattern) AS gaps",
         )
-        .selectExpr("text_key", "posexplode(arrays_zip(mention, gap)) AS (number, found)")
+        .withColumn("gap", F.transform(gaps, F.length))
+        .withColumn("gender", F.zip_with(gaps, F.slice(gaps, 2, F.size(gaps)), gender_by_title))
+        .selectExpr("text_key", "posexplode(arrays_zip(mention, gap, gender)) AS (number, found)")
         .select("text_key", "number", "found.*")
         .where("mention IS NOT NULL")
         .distinct()

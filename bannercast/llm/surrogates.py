@@ -1,6 +1,7 @@
 """Column expressions that make up a believable stand-in for an entity, from a keyed seed."""
 
 from collections.abc import Sequence
+from functools import partial
 from hashlib import sha256
 from itertools import product
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -36,8 +37,13 @@ def keyed_seed(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, digest), 256)
 
 
-def surrogate_for(kind: Column, identity: Column, seed: Column, stretch: int) -> Column:
-    """Another entity of the same kind and shape. With a ``stretch`` it is longer, if it can be."""
+def surrogate_for(
+    kind: Column, identity: Column, gender: Column, seed: Column, stretch: int
+) -> Column:
+    """Another entity of the same kind and shape. With a ``stretch`` it is longer, if it can be.
+
+    ``gender`` is positive for a name that titles show to be a woman's, and negative for a man's.
+    """
     if stretch:
         identity = (
             F.when(kind.isin("email", "secret"), F.concat(F.lit("a" * stretch), identity))
@@ -51,7 +57,8 @@ def surrogate_for(kind: Column, identity: Column, seed: Column, stretch: int) ->
         return F.overlay(scrambled, F.left(identity, F.lit(first)), 1)
 
     return (
-        F.when(kind == "name", _name(identity, seed, stretch))
+        F.when(kind == "name", _name(identity, gender, seed, stretch))
+        .when(kind == "address", _address(identity, seed, stretch))
         .when(kind == "email", F.concat(F.regexp_replace(scrambled, r"\.[^.]+$", ""), top_level))
         .when(kind == "phone", keeping(1))
         .when(kind == "card", entities.with_luhn_digit(keeping(1)))
@@ -77,9 +84,12 @@ def in_format_of(mention: Column, kind: Column, identity: Column, surrogate: Col
         return F.when(was_upper, F.upper(character)).otherwise(character)
 
     label = F.left(mention, F.length(mention) - F.length(identity))
+    in_hex = F.replace(surrogate, F.lit(":"), F.regexp_extract(mention, "[:-]", 0))
+    in_hex = F.when(mention.rlike("[A-F]"), F.upper(in_hex)).otherwise(in_hex)
     return (
         F.when(kind.isin("card", "iban", "phone", "ssn"), _joined(F.transform(characters, grouped)))
-        .when(kind.isin("email", "ipv6"), _joined(F.transform(F.split(surrogate, ""), cased)))
+        .when(kind == "email", _joined(F.transform(F.split(surrogate, ""), cased)))
+        .when(kind.isin("ipv6", "mac"), in_hex)
         .otherwise(F.concat(label, surrogate))
     )
 
@@ -107,12 +117,19 @@ def _scramble(value: Column, seed: Column, alphabets: dict[str, str]) -> Column:
     return _joined(F.transform(F.split(value, ""), replace))
 
 
-def _name(name: Column, seed: Column, stretch: int) -> Column:
-    """A name of the same script, gender and role. Any name that is not listed is a family name."""
+def _listed_name(
+    seed: Column, stretch: int, names: Sequence[str], syllables: Sequence[str]
+) -> Column:
+    added = (_pick(seed, number, syllables) for number in range(stretch))
+    return F.initcap(F.concat(*added, _pick(seed, "name", names)))
+
+
+def _name(name: Column, gender: Column, seed: Column, stretch: int) -> Column:
+    """A name of the same script, gender and role.
 
-    def one_of(names: Sequence[str], syllables: Sequence[str]) -> Column:
-        added = (_pick(seed, number, syllables) for number in range(stretch))
-        return F.initcap(F.concat(*added, _pick(seed, "name", names)))
+    The lists decide first, and then the titles. What neither knows is a family name.
+    """
+    one_of = partial(_listed_name, seed, stretch)
 
     def korean(given_names: Sequence[str]) -> Column:
         family = _pick(seed, "family", entities.HANGUL_FAMILY)
@@ -121,28 +138,46 @@ def _name(name: Column, seed: Column, stretch: int) -> Column:
     def is_among(names: Sequence[str], before: str = "") -> Column:
         return name.rlike(f"^{before}(?:{'|'.join(names)})$")
 
-    given = [
-        F.when(is_among(names), one_of(names, syllables))
-        for names, syllables in (
-            (entities.LATIN_FEMALE, _LATIN_SYLLABLES),
-            (entities.LATIN_MALE, _LATIN_SYLLABLES),
-            (entities.CYRILLIC_FEMALE, _CYRILLIC_SYLLABLES),
-            (entities.CYRILLIC_MALE, _CYRILLIC_SYLLABLES),
-        )
-    ]
+    gender = (
+        F.when(is_among(entities.LATIN_FEMALE + entities.CYRILLIC_FEMALE), 1)
+        .when(is_among(entities.LATIN_MALE + entities.CYRILLIC_MALE), -1)
+        .otherwise(gender)
+    )
+    is_latin, is_cyrillic = name.rlike(r"^\p{IsLatin}"), name.rlike(r"^\p{IsCyrillic}")
     feminine_ending = F.when(name.rlike("[ая]$"), "а").otherwise("")
     masculine = one_of(entities.CYRILLIC_FAMILY, _CYRILLIC_SYLLABLES)
     russian_family = F.concat(masculine, feminine_ending)
     return F.coalesce(
-        *given,
+        F.when(is_latin & (gender > 0), one_of(entities.LATIN_FEMALE, _LATIN_SYLLABLES)),
+        F.when(is_latin & (gender < 0), one_of(entities.LATIN_MALE, _LATIN_SYLLABLES)),
+        F.when(is_cyrillic & (gender > 0), one_of(entities.CYRILLIC_FEMALE, _CYRILLIC_SYLLABLES)),
+        F.when(is_cyrillic & (gender < 0), one_of(entities.CYRILLIC_MALE, _CYRILLIC_SYLLABLES)),
         F.when(is_among(entities.HANGUL_FEMALE, before="."), korean(entities.HANGUL_FEMALE)),
         F.when(is_among(entities.HANGUL_MALE, before="."), korean(entities.HANGUL_MALE)),
-        F.when(name.rlike(r"^\p{IsCyrillic}"), russian_family),
-        F.when(name.rlike(r"^\p{IsLatin}"), one_of(entities.LATIN_FAMILY, _LATIN_SYLLABLES)),
+        F.when(is_cyrillic, russian_family),
+        F.when(is_latin, one_of(entities.LATIN_FAMILY, _LATIN_SYLLABLES)),
         F.initcap(_scramble(F.rpad(name, F.length(name) + stretch, name), seed, _ALPHABETS)),
     )
 
 
+def _address(address: Column, seed: Column, stretch: int) -> Column:
+    """Another name and number, on the same kind of street."""
+    joined = "|".join(entities.STREETS_JOINED)
+    parts = F.split(address, rf"(?<= )|(?=[ ,]|(?:{joined}) \d)|(?<=\d)(?=\D)")
+
+    def replace(part: Column, place: Column) -> Column:
+        own_seed = F.concat(seed, place.cast("string"))
+        name = _listed_name(own_seed, stretch, entities.LATIN_FAMILY, _LATIN_SYLLABLES)
+        number = _scramble(part, own_seed, {r"\d": digits[1:]})
+        return (
+            F.when(part.isin(*entities.STREETS_AFTER, *entities.STREETS_BEFORE), part)
+            .when(part.rlike(r"^\p{Lu}."), name)
+            .otherwise(number)
+        )
+
+    return _joined(F.transform(parts, replace))
+
+
 def _ssn(seed: Column) -> Column:
     """No part of a social security number is zero, and its area is below 666."""
     parts = (
