@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding for vocabularies of merges (BPE) with byte fallback."""
+"""SentencePiece encoding and decoding for vocabularies of merges (BPE)."""
 
 import re
 import struct
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bannercast.llm.arrays import distinct, from_lists, from_strings, to_binary, to_lists
+from bannercast.llm.arrays import distinct, from_lists, from_strings, ranges, to_binary, to_lists
 from bannercast.llm.text import code_points
 from bannercast.llm.workers import by_chunk, fields, whole_text, with_fields
 
@@ -25,9 +25,9 @@ from bannercast.llm.workers import by_chunk, fields, whole_text, with_fields
 _SPACE = "▁"
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZES_SPACES, _ESCAPES_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _BPE = 2
 
 _PAIR_BITS = 20
@@ -104,10 +104,11 @@ def _audited(results: pa.Array, library: Callable, inputs: pa.Array, every: int)
 
 
 class PieceModel:
-    """A vocabulary, read from the bytes of a model file.
+    """A vocabulary of merges, read from the bytes of a model file. Other kinds are refused.
 
-    It must be lossless, as those of most language models are: merges with byte fallback, and no
-    rewriting of characters or spaces. Any other kind is refused.
+    A character that is no piece becomes its bytes; without byte fallback, a run of them becomes one
+    unknown id. User-defined pieces are matched whole and merge with nothing. Where a model rewrites
+    characters or squeezes spaces before the merges, the library does that part.
     """
 
     def __init__(self, content: bytes):
@@ -121,19 +122,28 @@ class PieceModel:
         kinds = [piece.get(_KIND, _NORMAL) for piece in pieces]
         _check_supported(trainer, normalizer, denormalizer, kinds)
 
+        def ids_of(kind: int) -> dict[str, int]:
+            return {text: number for number, text in enumerate(texts) if kinds[number] == kind}
+
+        squeezes = bool(normalizer.get(_SQUEEZES_SPACES, True))
         self._content = content
+        self._rewrites = squeezes or bool(normalizer.get(_CHARACTER_MAP))
         self._prefix = _SPACE if normalizer.get(_DUMMY_PREFIX, True) else ""
-        self._ids = {text: number for number, text in enumerate(texts) if kinds[number] == _NORMAL}
+        self._ids = ids_of(_NORMAL)
         self._costs = {text: -pieces[number].get(_SCORE, 0.0) for text, number in self._ids.items()}
-        self._byte_ids = [texts.index(f"<0x{byte:02X}>") for byte in range(256)]
+        self._byte_ids = {int(text[1:-1], 16): number for text, number in ids_of(_BYTE).items()}
+        self._user_ids = ids_of(_USER_DEFINED)
+        self._unknown_id = kinds.index(_UNKNOWN)
         self._is_control = np.array(kinds) == _CONTROL
+        self._is_silent_at_start = self._is_control | [squeezes and t == _SPACE for t in texts]
 
         pairs = {text[at : at + 2] for text in self._ids for at in range(len(text) - 1)}
         self._inside_piece = np.zeros(1 << _PAIR_BITS, bool)
         self._inside_piece[_pair_slots(code_points(list(pairs))[0])[::2]] = True
+        self._characters = code_points([text for text in self._ids if len(text) == 1])[0]
 
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
-        leading = [text.removeprefix(self._prefix) for text in texts]
+        leading = [text.removeprefix(_SPACE if squeezes else self._prefix) for text in texts]
         self._surfaces = pa.array(
             [_surface(text, kind, unknown) for text, kind in zip(texts + leading, kinds * 2)],
             pa.large_binary(),
@@ -143,22 +153,36 @@ class PieceModel:
     def library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._content)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text.
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Segments in UTF-32 that can be encoded apart, and the offsets of each text's segments.
 
-        No merge can join two characters that are neighbours in no piece. Texts are cut at all such
-        places, and each distinct segment is merged once and then remembered.
+        No merge can join two characters that are neighbours in no piece, so texts are cut there.
         """
-        marked = [text and self._prefix + text.replace(" ", _SPACE) for text in texts.to_pylist()]
+        marked = list(map(self._normalized, texts.to_pylist()))
         points, offsets = code_points(marked)
         is_cut = np.ones(len(points) + 1, bool)
         is_cut[1:-1] = ~self._inside_piece.take(_pair_slots(points))
+        if not self._byte_ids:
+            is_piece = np.isin(points, self._characters)
+            is_cut[1:-1] &= is_piece[:-1] | is_piece[1:]
+        for start, end in self._user_defined_spans(marked, offsets):
+            is_cut[start:end] = False
+            is_cut[[start, end]] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        segments = pc.dictionary_encode(to_binary(points, cuts))
+        return to_binary(points, cuts), np.searchsorted(cuts, offsets)
+
+    def lengths(self, segments: pa.Array) -> list[int]:
+        """The number of ids of each segment."""
+        return [len(self._packed_ids(segment)) // 4 for segment in segments.to_pylist()]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Each distinct segment is merged once and then remembered."""
+        segments, offsets = self.split(texts)
+        segments = pc.dictionary_encode(segments)
         packed = list(map(self._remembered_ids, segments.dictionary.to_numpy(False)))
         ids, starts = from_strings(pa.array(packed, pa.large_binary()).take(segments.indices))
-        return to_lists(ids.view(np.int32), starts[np.searchsorted(cuts, offsets)] // 4)
+        return to_lists(ids.view(np.int32), starts[offsets] // 4)
 
     def decode(self, lists: pa.Array) -> pa.StringArray:
         """The text of each list of ids. A control id has no text, but ends a run of bytes."""
@@ -166,12 +190,13 @@ class PieceModel:
         size = len(self._is_control)
         if len(ids) and not 0 <= ids.min() <= ids.max() < size:
             raise ValueError(f"piece ids must be from 0 to {size - 1}")
-        is_control = self._is_control[ids]
-        visible = np.append(np.flatnonzero(~is_control), len(ids))
-        surface = np.append(ids, 0)
-        surface[distinct(visible[np.searchsorted(visible, offsets)])] += size
-        data, starts = from_strings(self._surfaces.take(surface[:-1]))
-        cuts = distinct(np.concatenate([offsets, np.flatnonzero(is_control)]))
+        # Up to a text's first visible piece, the surfaces without a leading space apply.
+        visible = np.append(np.flatnonzero(~self._is_silent_at_start[ids]), len(ids))
+        ends = np.minimum(visible[np.searchsorted(visible, offsets[:-1])] + 1, offsets[1:])
+        surface = ids.astype(np.int64)
+        surface[ranges(offsets[:-1], ends - offsets[:-1])] += size
+        data, starts = from_strings(self._surfaces.take(surface))
+        cuts = distinct(np.concatenate([offsets, np.flatnonzero(self._is_control[ids])]))
         parts = [_decode_utf8(part) for part in to_binary(data, starts[cuts]).to_pylist()]
         rows = to_lists(pa.array(parts, pa.string()), np.searchsorted(cuts, offsets))
         return pc.binary_join(rows, "")
@@ -205,29 +230,44 @@ class PieceModel:
         while start < length:
             yield segment[start : (start := end_of[start])]
 
+    def _normalized(self, text: str) -> str:
+        if self._rewrites:
+            return self.library.normalize(text)
+        return text and self._prefix + text.replace(" ", _SPACE)
+
+    def _user_defined_spans(self, texts: list[str], offsets: np.ndarray) -> Iterator[np.ndarray]:
+        if self._user_ids:
+            longest_first = "|".join(map(re.escape, sorted(self._user_ids, reverse=True)))
+            for text, offset in zip(texts, offsets):
+                for found in re.finditer(longest_first, text):
+                    yield offset + np.array(found.span())
+
     @cached_property
     def _remembered_ids(self) -> Callable[[bytes], bytes]:
         return lru_cache(_CACHED_SEGMENTS)(self._packed_ids)
 
     def _packed_ids(self, segment: bytes) -> bytes:
+        text = segment.decode("utf-32-le")
+        if text in self._user_ids:
+            return array("i", [self._user_ids[text]]).tobytes()
         ids = array("i")
-        for symbol in self.merge(segment.decode("utf-32-le")):
+        for symbol in self.merge(text):
             if symbol in self._ids:
                 ids.append(self._ids[symbol])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in symbol.encode())
+            elif not ids or ids[-1] != self._unknown_id:
+                ids.append(self._unknown_id)
         return ids.tobytes()
 
 
 def _check_supported(trainer: dict, normalizer: dict, denormalizer: dict, kinds: list[int]) -> None:
     faults = {
         "is not of the merge type": trainer.get(_MODEL_TYPE) != _BPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
         "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
-        "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-        "drops repeated spaces": normalizer.get(_SQUEEZES_SPACES, True),
+        "rewrites decoded text": denormalizer.get(_CHARACTER_MAP),
         "leaves spaces unmarked": not normalizer.get(_ESCAPES_SPACES, True),
-        "has user-defined or unused pieces": set(kinds) - {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+        "has unused pieces": _UNUSED in kinds,
     }
     if found := [fault for fault, present in faults.items() if present]:
         raise ValueError(f"unsupported SentencePiece model: it {', '.join(found)}")

@@ -7,6 +7,7 @@ the worker's cache, and go to the tokenizer only if that misses too.
 
 import os
 import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bannercast.llm.arrays import HashTable, from_strings, hash_spans, row_sums, to_binary
+from bannercast.llm.pieces import PieceModel
 from bannercast.llm.text import ASCII_SPACES
 from bannercast.llm.workers import Batches, by_chunk, fields, map_batches, whole_text, with_fields
 
@@ -37,18 +39,21 @@ def count_tokens(
     cache_size: int = 1 << 19,
     sample_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """Add ``n_tokens``, the count that the tokenizers library gives for the whole text.
+    """Add ``n_tokens``, the count that the tokenizer's own library gives for the whole text.
 
-    No special tokens are added, but their strings in a text count as one token each. A null or
-    empty text has 0. A tokenizer whose tokens reach across words is refused.
+    That is sentencepiece for a ``.model`` file, and else tokenizers, which takes the string of a
+    special token in a text for that token. No special tokens are added. A null or empty text has 0.
+    A tokenizer that cannot encode the parts of a text apart is refused.
 
     The table holds the ``table_size`` most frequent pre-tokens in a random sample of about
     ``sample_bytes`` of text, and each worker remembers up to ``cache_size`` others. These three
     affect only the speed: every pre-token of every text is counted exactly.
     """
-    counter = TokenCounter(Path(tokenizer_path).read_text(encoding="utf-8"), cache_size)
+    file = Path(tokenizer_path)
+    tokenizer = (PieceModel if file.suffix == ".model" else WordTokenizer)(file.read_bytes())
+    counter = TokenCounter(tokenizer, cache_size)
     texts = docs.select(whole_text(text).alias("text"))
-    counter.fill_table(_frequent_pretokens(texts, counter.splitter, table_size, sample_bytes))
+    counter.fill_table(_frequent_pretokens(texts, tokenizer.split, table_size, sample_bytes))
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count(batch: pa.Array) -> pa.StructArray:
@@ -84,27 +89,45 @@ class Splitter:
         return to_binary(data, cuts), np.searchsorted(cuts, offsets)
 
 
-class TokenCounter:
-    """A tokenizer behind two tiers of known lengths. Each worker's copy fills its own cache."""
+class WordTokenizer:
+    """A tokenizer from the JSON of the tokenizers library. It must split at the ends of words."""
 
-    def __init__(self, definition: str, cache_size: int):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self.splitter = Splitter(special)
+        self.split = Splitter(special).split
+        probes = pa.array([_PROBE, *(f"a {token} b{token}c" for token in special)])
+        parts, offsets = self.split(probes)
+        if row_sums(np.array(self.lengths(parts)), offsets).tolist() != self.lengths(probes):
+            raise ValueError("this tokenizer does not split at the ends of words")
+
+    def lengths(self, parts: pa.Array) -> list[int]:
+        texts = parts.cast(pa.large_string()).to_numpy(False).tolist()
+        encode = self._tokenizer.encode_batch_fast
+        return [
+            len(tokens)
+            for start in range(0, len(texts), _ENCODED_AT_ONCE)
+            for tokens in encode(texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False)
+        ]
+
+
+class TokenCounter:
+    """A tokenizer behind two tiers of known lengths. Each worker's copy fills its own cache."""
+
+    def __init__(self, tokenizer: WordTokenizer | PieceModel, cache_size: int):
+        self._tokenizer = tokenizer
         self._cache: dict[int, int] = {}
         self._cache_size = cache_size
         self.fill_table(pa.array([], pa.large_binary()))
-        probes = pa.array([_PROBE, *(f"a {token} b{token}c" for token in special)])
-        if self.count(probes).to_pylist() != self._measure(probes):
-            raise ValueError("this tokenizer does not split at the ends of words")
 
     def fill_table(self, pretokens: pa.Array) -> None:
-        self._table = HashTable(_hashes(pretokens), np.array(self._measure(pretokens), np.int32))
+        lengths = np.array(self._tokenizer.lengths(pretokens), np.int32)
+        self._table = HashTable(_hashes(pretokens), lengths)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        pretokens, offsets = self.splitter.split(texts)
+        pretokens, offsets = self._tokenizer.split(texts)
         hashes = _hashes(pretokens)
         lengths = self._table.get(hashes)
         missed = np.flatnonzero(lengths == HashTable.ABSENT)
@@ -116,21 +139,12 @@ class TokenCounter:
         known = self._cache.get
         lengths = np.array([known(key, HashTable.ABSENT) for key in keys.tolist()], np.int32)
         new = np.flatnonzero(lengths == HashTable.ABSENT)
-        lengths[new] = measured = self._measure(pretokens.take(new))
+        lengths[new] = measured = self._tokenizer.lengths(pretokens.take(new))
         self._cache.update(zip(keys[new].tolist(), measured))
         if len(self._cache) > self._cache_size:
             self._cache.clear()
         return lengths
 
-    def _measure(self, parts: pa.Array) -> list[int]:
-        texts = parts.cast(pa.large_string()).to_numpy(False).tolist()
-        encode = self._tokenizer.encode_batch_fast
-        return [
-            len(tokens)
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for tokens in encode(texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False)
-        ]
-
 
 def _hashes(pretokens: pa.Array) -> np.ndarray:
     data, offsets = from_strings(pretokens)
@@ -138,13 +152,13 @@ def _hashes(pretokens: pa.Array) -> np.ndarray:
 
 
 def _frequent_pretokens(
-    texts: DataFrame, splitter: Splitter, size: int, sample_bytes: int
+    texts: DataFrame, split: Callable[[pa.Array], tuple], size: int, sample_bytes: int
 ) -> pa.Array:
     """The tallies of the sample's batches are bounded by the sample, so they need no shuffle."""
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            counts = pc.value_counts(splitter.split(batch["text"])[0].cast(pa.binary()))
+            counts = pc.value_counts(split(batch["text"])[0].cast(pa.binary()))
             yield pa.RecordBatch.from_struct_array(counts.sort("descending", "counts")[:size])
 
     (total,) = texts.agg(F.sum(F.octet_length("text"))).first()

@@ -1,5 +1,6 @@
 """SentencePiece ids and token counts, against the libraries."""
 
+import re
 from hashlib import sha256
 from pathlib import Path
 
@@ -8,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bannercast.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from bannercast.llm.queries import document_token_counts, piece_round_trip
 from bannercast.llm.tables import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
-from bannercast.llm.token_counts import TokenCounter, count_tokens
+from bannercast.llm.token_counts import TokenCounter, WordTokenizer, count_tokens
 from tests.llm.support import assert_extra_columns_survive, awkward_rows, documents, with_clashes
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -42,10 +43,48 @@ def library(model_path):
     return SentencePieceProcessor(model_file=model_path)
 
 
+def section(number: int, content: bytes) -> bytes:
+    """A short part of a model file. Its settings override those of the parts before it."""
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def without_dummy_prefix(content: bytes) -> bytes:
+    return content + section(3, b"\x18\x00")
+
+
+def with_nfkc_and_squeezed_spaces(content: bytes) -> bytes:
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    return content + rules + section(3, b"\x20\x01")
+
+
+def without_byte_fallback(content: bytes) -> bytes:
+    as_controls = re.sub(rb"(?s)(<0x..>\x15.{4}\x18)\x06", b"\\1\x03", content)
+    return as_controls + section(2, b"\x98\x02\x00")
+
+
+def with_user_defined_pieces(content: bytes) -> bytes:
+    pieces = ("<|endoftext|>", "<|end", "e<", "9'll")
+    return content + b"".join(section(1, section(1, p.encode()) + b"\x18\x04") for p in pieces)
+
+
+@pytest.fixture(
+    scope="module",
+    params=[
+        without_dummy_prefix,
+        with_nfkc_and_squeezed_spaces,
+        without_byte_fallback,
+        with_user_defined_pieces,
+    ],
+)
+def variant(request, model_path):
+    content = request.param(Path(model_path).read_bytes())
+    return PieceModel(content), SentencePieceProcessor(model_proto=content)
+
+
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
 def counter_and_tokenizer(request):
     definition = Path(tokenizer_file(request.param)).read_text(encoding="utf-8")
-    counter = TokenCounter(definition, cache_size=50)
+    counter = TokenCounter(WordTokenizer(definition.encode()), cache_size=50)
     counter.fill_table(pa.array([b" the", b"the", b".", b" "]))
     return counter, Tokenizer.from_str(definition)
 
@@ -67,6 +106,23 @@ def test_decoding_any_ids_equals_the_library(model, library, rows):
     assert decoded.to_pylist() == [library.decode(row) for row in rows]
 
 
+@examples
+@given(texts)
+def test_other_settings_encode_and_count_like_the_library(variant, batch):
+    model, library = variant
+    expected = library.encode(batch)
+    assert model.encode(pa.array(batch)).to_pylist() == expected
+    assert TokenCounter(model, 50).count(pa.array(batch)).to_pylist() == list(map(len, expected))
+
+
+@examples
+@given(st.lists(st.lists(st.sampled_from([0, 1, 35, 200, 259, 264, 28705, 28708])), min_size=1))
+def test_other_settings_decode_spaces_and_controls_like_the_library(variant, rows):
+    model, library = variant
+    decoded = model.decode(pa.array(rows, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(row) for row in rows]
+
+
 def test_pairs_of_equal_score_merge_from_the_left(model, library):
     runs = [" " * length + "x" for length in range(70)]
     assert model.encode(pa.array(runs)).to_pylist() == library.encode(runs)
@@ -124,7 +180,7 @@ def test_a_tokenizer_that_does_not_split_words_is_refused():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer.add_prefix_space = True
     with pytest.raises(ValueError, match="does not split"):
-        TokenCounter(tokenizer.to_str(), cache_size=10)
+        WordTokenizer(tokenizer.to_str().encode())
 
 
 def test_counts_of_awkward_rows_with_a_tiny_table(spark):
@@ -138,6 +194,12 @@ def test_counts_of_awkward_rows_with_a_tiny_table(spark):
     assert count_tokens(docs.limit(0), path).collect() == []
 
 
+def test_counts_by_a_piece_model(spark, model_path, library):
+    result = count_tokens(documents(spark, awkward_rows()), model_path, table_size=50)
+    expected = [(doc_id, len(library.encode(text or ""))) for doc_id, text in awkward_rows()]
+    assert_same_rows(result.select("doc_id", "n_tokens"), expected)
+
+
 def test_document_token_counts(spark, small_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     expected = [
