@@ -11,6 +11,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,12 @@ from bannercast.llm.arrays import (
     row_sums,
     to_lists,
 )
+from bannercast.llm.groups import content_key
 from bannercast.llm.text import plain_words
 from bannercast.llm.wand import InvertedIndex, bm25_weights
 from bannercast.llm.workers import by_chunk, fields, unused_name, whole_text, with_fields
+from bannercast.operators.combine import union_all
+from bannercast.storage.scratch import materialize, scratch_scope
 
 _CHUNK_BYTES = 512 << 10
 _FINDINGS = pa.struct(
@@ -84,8 +88,9 @@ def find_contamination(
     part without words), and whether a whole run is shared. Null and empty texts are clean, null
     and empty items match nothing, and repeated items count once.
 
-    The documents are not shuffled. One index is broadcast for every ``index_bytes`` of items, and
-    each batch of documents passes them all.
+    The index of up to ``index_bytes`` of items is broadcast, and the documents are not shuffled.
+    More items take a pass over the documents for each such share, so that no process ever holds
+    more than one index; the leaks of all passes are then joined to the documents.
     """
     parts = items.select(
         "item_id",
@@ -93,27 +98,45 @@ def find_contamination(
         whole_text(answer or F.lit("")).alias("answer"),
     ).distinct()
     (size,) = parts.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()
-    indexes = ceil((size or 0) / index_bytes)
+    passes = ceil((size or 0) / index_bytes)
     list_type = _MATCHES.format(parts.schema["item_id"].dataType.simpleString())
+    if passes <= 1:
+        marked = _with_leaks(docs, text, _share_index(parts, rules), list_type)
+    else:
+        marked = _with_leaks_in_passes(docs, text, parts, passes, rules, list_type)
+    leaks = F.sort_array(F.coalesce("leaked_items", F.array()))
+    return marked.withColumns({"leaked_items": leaks, "contaminated": F.size(leaks) > 0})
 
-    names = [unused_name() for _ in range(indexes)]
-    for number, name in enumerate(names):
-        share = parts.where(F.pmod(F.xxhash64(*parts.columns), F.lit(indexes)) == number)
-        docs = _with_matches(docs, text, Benchmark(share.toArrow(), rules), name, list_type)
-    leaks = F.sort_array(F.concat(F.array().cast(list_type), *names))
-    marked = docs.withColumn("leaked_items", leaks).drop(*names)
-    return marked.withColumn("contaminated", F.size("leaked_items") > 0)
 
+def _share_index(parts: DataFrame, rules: LeakRules) -> Broadcast:
+    return parts.sparkSession.sparkContext.broadcast(Benchmark(parts.toArrow(), rules))
 
-def _with_matches(
-    docs: DataFrame, text: str, benchmark: "Benchmark", name: str, list_type: str
-) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark)
 
+def _with_leaks(docs: DataFrame, text: str, index: Broadcast, list_type: str) -> DataFrame:
     def match(texts: pa.Array) -> pa.StructArray:
-        return fields(**{name: by_chunk(shared.value.leaks, texts, _CHUNK_BYTES)})
+        return fields(leaked_items=by_chunk(index.value.leaks, texts, _CHUNK_BYTES))
+
+    return with_fields(docs, match, whole_text(text), f"leaked_items {list_type}")
 
-    return with_fields(docs, match, whole_text(text), f"{name} {list_type}")
+
+def _with_leaks_in_passes(
+    docs: DataFrame, text: str, parts: DataFrame, passes: int, rules: LeakRules, list_type: str
+) -> DataFrame:
+    """Copies of a text report each leak once, so a group is no larger than one text allows."""
+    texts = docs.select(content_key(text).alias("key"), F.col(text).alias("text"))
+    with scratch_scope(docs.sparkSession) as keep:
+        stored, found = materialize(parts), []
+        for number in range(passes):
+            share = stored.where(F.pmod(F.xxhash64(*parts.columns), F.lit(passes)) == number)
+            index = _share_index(share, rules)
+            marked = _with_leaks(texts, "text", index, list_type)
+            each = marked.selectExpr("key", "posexplode(leaked_items) AS (place, leak)")
+            found.append(materialize(each.dropDuplicates(["key", "place"])))
+            index.destroy()
+        by_text = keep(union_all(found).groupBy("key").agg(F.collect_list("leak").alias("leaks")))
+    key, leaks = unused_name(), unused_name()
+    joined = docs.join(by_text.toDF(key, leaks), content_key(text) == F.col(key), "left")
+    return joined.withColumn("leaked_items", F.col(leaks)).drop(key, leaks)
 
 
 class Benchmark:

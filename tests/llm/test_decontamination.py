@@ -78,16 +78,17 @@ def test_a_short_question_leaks_only_with_its_answer_nearby():
     assert clean == [[], [], []]
 
 
-def test_awkward_rows_with_several_indexes(spark):
+@pytest.mark.parametrize("index_bytes", [250, 10_000], ids=["three passes", "one pass"])
+def test_awkward_rows(spark, index_bytes):
     items = [*[(1, prose(1, 40))] * 2, (2, prose(2, 20)), (None, prose(3, 20)), (5, None)]
     items = with_clashes(frame(spark, items, "item_id long, text string"), "question", "answer")
     leaking = [
         (90, f"{prose(9, 50_000)} {prose(2, 20)} {prose(1, 40)}", [1, 2]),
-        (91, prose(3, 20), [None]),
+        *[(91, prose(3, 20), [None])] * 4,
     ]
     clean = awkward_rows()
     docs = with_clashes(documents(spark, clean + [row[:2] for row in leaking]), "contaminated")
-    result = find_contamination(docs, items, index_bytes=250)
+    result = find_contamination(docs, items, index_bytes=index_bytes)
     expected = [(n, False, []) for n, _ in clean] + [(n, True, ids) for n, _, ids in leaking]
     assert_same_rows(result.select("doc_id", "contaminated", "leaked_items.item_id"), expected)
     assert_extra_columns_survive(result)
