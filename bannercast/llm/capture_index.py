@@ -7,10 +7,10 @@ has its own directory file, so no process ever holds the whole directory.
 """
 
 import gzip
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import groupby, islice
 from operator import itemgetter
 from uuid import uuid4
 
@@ -28,6 +28,9 @@ NO_URL = "about:blank"
 _PARTS = "first binary, last binary, name string"
 _URL = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
+# What follows a host in the keys that match it: the path, a port, or a subdomain.
+_AFTER_HOST = {"host": "):", "domain": "):,"}
+
 
 def url_key(url: str | Column) -> Column:
     """``https://www.Example.com/a?y=1&x=2#top`` becomes ``com,example)/a?x=2&y=1``.
@@ -77,9 +80,13 @@ def write_capture_index(captures: DataFrame, path: str, lines_per_block: int = 1
     parts.write.parquet(f"{path}/parts")
 
 
-def find_captures(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
-    """Every capture that has the key of one of the URLs, once, with the columns of ``CAPTURE``."""
-    spark = urls.sparkSession
+def find_captures(urls: DataFrame, path: str, url: str = "url", match: str = "exact") -> DataFrame:
+    """Every capture that matches one of the URLs, once, with the columns of ``CAPTURE``.
+
+    ``match`` is 'exact' for the same key, 'prefix' for the keys that begin with it, 'host' for all
+    of the URL's host, or 'domain' for its subdomains too. A large site is read by many tasks.
+    """
+    spark, prefixes = urls.sparkSession, _line_prefixes(url_key(url), match)
     folder = folder_uri(spark, path)
     # There is one row for each task that wrote the index.
     parts = spark.read.schema(_PARTS).parquet(f"{path}/parts").collect()
@@ -90,29 +97,25 @@ def find_captures(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
         directory_of = lru_cache(2)(lambda name: _read_directory(folder, name))
         for batch in batches:
             blocks = [
-                {"name": name, "offset": offset, "length": length, "key": key}
-                for key in batch["key"].to_pylist()
-                for _, _, name in _holding(shared.value, key)
-                for _, _, offset, length in _holding(directory_of(name), key)
+                {"name": name, "offset": offset, "length": length, "prefix": prefix}
+                for prefix in batch["prefix"].to_pylist()
+                for _, _, name in _holding(shared.value, prefix)
+                for _, _, offset, length in _holding(directory_of(name), prefix)
             ]
             yield from pa.Table.from_pylist(blocks).to_batches()
 
     def find_lines(batches: Batches) -> Batches:
-        block_at = lru_cache(1)(lambda *place: _read_block(folder, *place))
-        for batch in batches:
-            lines = (
-                line
-                for *place, key in zip(*batch.to_pydict().values())
-                for line in _lines_of(block_at(*place), key)
-            )
-            while some := list(islice(lines, 10_000)):
-                yield pa.record_batch({"line": some})
-
-    keys = urls.select(url_key(url).cast("binary").alias("key")).distinct()
+        requests = (request for batch in batches for request in zip(*batch.to_pydict().values()))
+        for place, wanted in groupby(requests, itemgetter(0, 1, 2)):
+            block = _read_block(folder, *place)
+            numbers = {number for *_, prefix in wanted for number in _starting_with(block, prefix)}
+            yield pa.record_batch({"line": pa.array([block[n] for n in numbers], pa.string())})
+
+    sought = urls.select(F.explode(prefixes.cast("array<binary>")).alias("prefix")).distinct()
     blocks = map_batches(
-        keys.repartitionByRange("key").sortWithinPartitions("key"),
+        sought.repartitionByRange("prefix").sortWithinPartitions("prefix"),
         find_blocks,
-        "name string, offset long, length long, key binary",
+        "name string, offset long, length long, prefix binary",
     )
     by_block = blocks.repartition("name", "offset").sortWithinPartitions("name", "offset")
     words = F.split("line", " ", 3)
@@ -120,14 +123,24 @@ def find_captures(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
     return map_batches(by_block, find_lines, "line string").select(F.inline(F.array(capture)))
 
 
+def _line_prefixes(key: Column, match: str) -> Column:
+    """How the lines that match a key begin."""
+    if match in ("exact", "prefix"):
+        return F.array(F.concat(key, F.lit(" " if match == "exact" else "")))
+    if match not in _AFTER_HOST:
+        raise ValueError("match must be 'exact', 'prefix', 'host' or 'domain'")
+    host = F.regexp_extract(key, r"^(.*?)(?::\d+)?\)/", 1)
+    return F.array(*(F.concat(host, F.lit(ending)) for ending in _AFTER_HOST[match]))
+
+
 def _key_of(line: bytes) -> bytes:
     return line[: line.index(b" ")]
 
 
-def _holding(entries: Sequence[tuple], key: bytes) -> Sequence[tuple]:
-    """Of sorted entries that begin with a first and a last key, those whose range has the key."""
-    start = bisect_left(entries, key, key=itemgetter(1))
-    return entries[start : bisect_right(entries, key, start, key=itemgetter(0))]
+def _holding(entries: Sequence[tuple], prefix: bytes) -> Sequence[tuple]:
+    """Of sorted entries that begin with a first and a last key, those that may have such lines."""
+    start = bisect_left(entries, prefix.rstrip(b" "), key=itemgetter(1))
+    return entries[start : bisect_left(entries, prefix + b"\xff", start, key=itemgetter(0))]
 
 
 def _read_directory(folder: str, name: str) -> list[tuple[bytes, bytes, int, int]]:
@@ -141,6 +154,6 @@ def _read_block(folder: str, name: str, offset: int, length: int) -> list[bytes]
         return gzip.decompress(file.read_at(length, offset)).splitlines()
 
 
-def _lines_of(block: list[bytes], key: bytes) -> Iterator[str]:
-    """A key ends with a space, and the next higher byte is an exclamation mark."""
-    return map(bytes.decode, block[bisect_left(block, key + b" ") : bisect_left(block, key + b"!")])
+def _starting_with(block: list[bytes], prefix: bytes) -> range:
+    """The numbers of such lines. UTF-8 never has the byte FF, so that bounds them."""
+    return range(bisect_left(block, prefix), bisect_left(block, prefix + b"\xff"))

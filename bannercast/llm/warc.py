@@ -6,17 +6,18 @@ and so can be read by its byte range, and ``index``.
 
 import gzip
 import re
+import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,10 +41,13 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _ABOUT_FILE = b"software: bannercast\r\nformat: WARC File Format 1.1\r\n"
 
-_NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+_NOT_IN_URI = re.compile(r"[\x00-\x20\x7f<>]")
+_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
 _GZIP_LEVEL = 4
 _BATCH_BYTES = 4 << 20
 _BYTES_READ_TOGETHER = 2 << 20
+_HEAD_BYTES = 64 << 10
+_CAPTURES_PER_BATCH = 10_000
 
 
 def write_archive(
@@ -86,8 +90,31 @@ def write_archive(
         write_capture_index(materialize(captures), f"{path}/index", lines_per_block)
 
 
-def read_archive(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
-    """The records of some URLs, each once, with the columns of ``RECORD``.
+def index_archive(spark: SparkSession, path: str, lines_per_block: int = 1000) -> None:
+    """Index the ``.warc.gz`` files that a crawler wrote to ``records``, for ``read_archive``.
+
+    Each record must be a gzip member of its own, as is the custom. HTTP responses and revisits are
+    indexed, and other records skipped. A task streams through a file; one that is cut off fails.
+    """
+    if Folder(spark, path).has("index"):
+        raise FileExistsError(f"{path} has an index already")
+    folder = folder_uri(spark, f"{path}/records")
+
+    def scan(batches: Batches) -> Batches:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            captures = _captures_in(folder, name)
+            while some := list(islice(captures, _CAPTURES_PER_BATCH)):
+                yield _capture_batch(some)
+
+    files = spark.read.load(f"{path}/records", "binaryFile", pathGlobFilter="*.warc.gz")
+    names = files.select(F.substring_index("path", "/", -1).alias("name"))
+    with scratch_scope(spark):
+        captures = materialize(map_batches(names, scan, CAPTURE))
+        write_capture_index(captures, f"{path}/index", lines_per_block)
+
+
+def read_archive(urls: DataFrame, path: str, url: str = "url", match: str = "exact") -> DataFrame:
+    """The records that ``find_captures`` finds for some URLs, with the columns of ``RECORD``.
 
     Only their byte ranges are read. Size and digest are those of the full payload; a revisit has a
     null ``payload``, and the page that holds it in ``refers_to``. A damaged record fails the job.
@@ -105,7 +132,7 @@ def read_archive(urls: DataFrame, path: str, url: str = "url") -> DataFrame:
         yield pa.RecordBatch.from_pylist(records, schema)
 
     # The rows are tiny but stand for much work, so tasks are counted by the bytes they point to.
-    captures = find_captures(urls, f"{path}/index", url)
+    captures = find_captures(urls, f"{path}/index", url, match)
     places = materialize(captures.select("filename", "offset", "length"))
     (total,) = places.agg(F.sum("length")).first()
     tasks = (total or 0) // (8 * _BYTES_READ_TOGETHER) + 1
@@ -130,8 +157,12 @@ def _write_file(batches: Batches, folder: str, moment: datetime) -> Batches:
                 length = stream.write(_page_record(page, digest, date))
                 captures.append((page["url"] or NO_URL, timestamp, digest, name, end, length))
                 end += length
-            names = [column.split()[0] for column in CAPTURE.split(",")]
-            yield pa.record_batch(list(map(pa.array, zip(*captures))), names)
+            yield _capture_batch(captures)
+
+
+def _capture_batch(captures: Iterable[tuple]) -> pa.RecordBatch:
+    names = [column.split()[0] for column in CAPTURE.split(",")]
+    return pa.record_batch(list(map(pa.array, zip(*captures))), names)
 
 
 def _page_record(page: dict, digest: str, date: str) -> bytes:
@@ -172,6 +203,32 @@ def _target_uri(page: dict) -> str:
     return _NOT_IN_URI.sub(lambda found: quote(found[0]), page["url"] or NO_URL)
 
 
+def _captures_in(folder: str, name: str) -> Iterator[tuple]:
+    with open_file(folder, name) as file:
+        for offset, length, head in _members(file):
+            _, headers, _ = _split_headers(head)
+            kind, content = headers["warc-type"], headers.get("content-type", "")
+            if kind == "revisit" or (kind == "response" and content.startswith("application/http")):
+                url = headers["warc-target-uri"].strip("<>")
+                timestamp = re.sub(r"\D", "", headers["warc-date"])[:14]
+                yield url, timestamp, headers.get("warc-payload-digest", ""), name, offset, length
+
+
+def _members(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset and length of each gzip member, and the start of its content."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_HEAD_BYTES):
+        member, head = zlib.decompressobj(16 + zlib.MAX_WBITS), b""
+        while not member.eof:
+            if not (unread := unread or file.read(_HEAD_BYTES)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            head += member.decompress(unread, _BATCH_BYTES)[: _HEAD_BYTES - len(head)]
+            unread = member.unused_data if member.eof else member.unconsumed_tail
+        end = file.tell() - len(unread)
+        yield offset, end - offset, head
+        offset = end
+
+
 def _read_ranges(batches: Batches, folder: str) -> Iterator[bytes]:
     places = (place for batch in batches for place in zip(*batch.to_pydict().values()))
     for name, in_file in groupby(places, itemgetter(0)):
@@ -182,27 +239,30 @@ def _read_ranges(batches: Batches, folder: str) -> Iterator[bytes]:
 
 def _parse(record: bytes) -> dict:
     version, headers, rest = _split_headers(record)
-    _, http, payload = _split_headers(rest[: int(headers["Content-Length"])])
-    kind, digest = headers["WARC-Type"], headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_intact = kind == "revisit" or b32encode(sha1(payload).digest()).decode() == digest
-    if version != _VERSION or not is_intact:
-        raise ValueError(f"the record {headers['WARC-Record-ID']} is damaged")
-    page_id, refers_to = (
-        int(headers[name]) if name in headers else None
-        for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
-    )
+    _, http, payload = _split_headers(rest[: int(headers["content-length"])])
+    is_response = headers["warc-type"] == "response"
+    stated = (found := _SHA1.fullmatch(headers.get("warc-payload-digest", ""))) and found[1]
+    digest = b32encode(sha1(payload).digest()).decode() if is_response else stated
+    if not version.startswith("WARC/1.") or stated not in (None, digest):
+        raise ValueError(f"the record {headers['warc-record-id']} is damaged")
     return {
-        "page_id": page_id,
-        "url": headers["WARC-Target-URI"],
-        "record_type": kind,
-        "refers_to": refers_to,
+        "page_id": _number(headers.get("warc-page-id")),
+        "url": headers["warc-target-uri"].strip("<>"),
+        "record_type": headers["warc-type"],
+        "refers_to": _number(headers.get("warc-refers-to-page-id")),
         "payload_digest": digest,
-        "payload_bytes": int(http["Content-Length"]),
-        "payload": payload if kind == "response" else None,
+        "payload_bytes": len(payload) if is_response else _number(http.get("content-length")),
+        "payload": payload if is_response else None,
     }
 
 
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
+
+
 def _split_headers(message: bytes) -> tuple[str, dict[str, str], bytes]:
+    """The first line, the headers by their names in lower case, and the body."""
     head, _, body = message.partition(_END_OF_HEADERS)
-    first, *lines = head.decode().split("\r\n")
-    return first, dict(line.split(": ", 1) for line in lines), body
+    first, *lines = head.decode(errors="replace").split("\r\n")
+    fields = (line.partition(":") for line in lines)
+    return first, {name.lower(): value.strip(" \t") for name, _, value in fields}, body

@@ -4,6 +4,7 @@ import gzip
 import re
 from datetime import UTC, datetime
 from email.parser import BytesHeaderParser
+from random import Random
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,7 +13,7 @@ from bannercast.llm.capture_index import find_captures, url_key
 from bannercast.llm.queries import web_archive_round_trip
 from bannercast.llm.shared_files import new_file
 from bannercast.llm.sql import WEB_ARCHIVE_ROUND_TRIP
-from bannercast.llm.warc import read_archive, write_archive
+from bannercast.llm.warc import index_archive, read_archive, write_archive
 from tests.llm.support import LONG_TEXT, assert_matches_corpus_sql, with_clashes
 from tests.support import assert_same_rows, frame, settings
 
@@ -133,3 +134,45 @@ def test_web_archive_round_trip(spark, tmp_path, pages):
     frame(spark, pages, PAGE).write.parquet(str(tmp_path / "pages.parquet"))
     result = web_archive_round_trip(spark, str(tmp_path))
     assert_matches_corpus_sql(result, WEB_ARCHIVE_ROUND_TRIP, tmp_path)
+
+
+def crawled(kind: str, url: str, block: bytes, content_type: str = "application/http") -> bytes:
+    """A record as another crawler might write it: version 1.0, without digests."""
+    head = (
+        f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: <{url}>\r\n"
+        f"WARC-Date: 2024-02-01T12:00:00.5Z\r\nContent-Type: {content_type}\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
+    )
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_a_crawlers_files_are_indexed_and_read_by_prefix_host_and_domain(spark, tmp_path):
+    payloads = {
+        "http://site.example/docs/a": b"a" * (9 << 20),
+        "http://site.example/docs/b": Random(0).randbytes(200_000),
+        "http://site.example/": b"",
+        "http://site.example:8080/": b"port",
+        "http://blog.site.example/": b"subdomain",
+        "http://site-two.example/docs/a": b"another site",
+    }
+    records = [crawled("response", "dns:site.example", b"192.0.2.1", "text/dns")]
+    for url, payload in payloads.items():
+        records.append(crawled("request", url, b"GET / HTTP/1.1\r\n\r\n"))
+        records.append(crawled("response", url, b"HTTP/1.1 200 OK\r\nX: \xe9\r\n\r\n" + payload))
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records/one.warc.gz").write_bytes(b"".join(records[:6]))
+    (tmp_path / "records/and two.warc.gz").write_bytes(b"".join(records[6:]))
+    index_archive(spark, str(tmp_path), lines_per_block=2)
+
+    urls = frame(spark, [("site.example/docs",), ("www.site.example/docs/a",)], "url string")
+    for match, count in (("exact", 1), ("prefix", 2), ("host", 4), ("domain", 5)):
+        found = read_archive(urls, str(tmp_path), match=match).select("url", "payload").collect()
+        assert sorted(found) == sorted(list(payloads.items())[:count])
+
+
+def test_a_file_that_is_cut_off_is_not_indexed(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    # The record is cut short on purpose.
+    (tmp_path / "records/cut.warc.gz").write_bytes(crawled("response", "a.example", b"x")[:-5])
+    with pytest.raises(PythonException, match="cut off"):
+        index_archive(spark, str(tmp_path))
