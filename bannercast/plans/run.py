@@ -24,7 +24,7 @@ from bannercast.plans.facts import (
 )
 from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summarize_channels
 from bannercast.plans.targets import count_ticks, select_targets
-from bannercast.rules import BROADCAST, DEFAULT_AS_OF, DEFAULT_RULES, Rules
+from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
 
 
@@ -54,6 +54,12 @@ class ProfileRun:
         recent = tallies.join(of_targets(self.broadcasts, self.targets), list(BROADCAST))
         return in_accepted_categories(recent, self.sources)
 
+    def followers_of(self, channels: DataFrame) -> DataFrame:
+        """``followers`` for just these channels; no other response is parsed."""
+        responses = self.sources.responses()
+        requests = last_requests(responses).join(channels, list(CHANNEL), "left_semi")
+        return latest_followers(counts_at(requests, responses))
+
     @cached_property
     def broadcasts(self) -> DataFrame:
         """The recent broadcasts. The start decides, not the times of the samples."""
@@ -110,7 +116,7 @@ class ProfileRun:
     @cached_property
     def profiles(self) -> DataFrame:
         """``platform`` and the published columns, one row per platform and creator."""
-        channels = with_followers(self.channels, self.followers)
+        channels = with_followers(self.channels, self.followers_of(self.targets))
         offers = assemble_offers(self.targets, channels, self.click_averages, self.rules)
         return offers.select("platform", *PROFILE_COLUMNS)
 
