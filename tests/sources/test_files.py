@@ -90,3 +90,10 @@ def test_damaged_records_of_a_snapshot_file_are_told_apart(spark, tmp_path):
     (tmp_path / "meta_data_twitch.csv").write_text("\n".join([FACTS.header, *records]), "utf-8")
     parsed = parse_snapshot_lines(FACTS.lines(spark, str(tmp_path), TWITCH))
     assert dict(parsed.select("line_text", "status").collect()) == records
+
+
+def test_a_snapshot_with_swapped_columns_is_refused(spark, tmp_path):
+    swapped = "creatorId,impression_time,streamerId\n007,1.5,42\n"
+    (tmp_path / AD_HOURS.file_name(TWITCH)).write_text(swapped)
+    with pytest.raises(Exception, match="header does not conform"):
+        AD_HOURS.read(spark, str(tmp_path), TWITCH).collect()
