@@ -3,11 +3,13 @@
 import random
 import statistics
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from bannercast.models import bundles
 from bannercast.operators import time_joins
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
 from bannercast.operators.skew import fan_out_join, splittable_join, with_group_values
@@ -87,6 +89,21 @@ def test_medians_of_histograms(spark):
     assert set(medians.collect()) == {(key, statistics.median(groups[key])) for key in groups}
 
 
+def test_the_pairs_of_a_wide_channel_are_made_by_many_tasks(spark, rows, monkeypatch):
+    combine, made_by = bundles.combine, Counter()
+
+    def watched(candidates, keys, measures):
+        if keys == ["platform", "items"]:
+            made_by.update(candidates.select(F.spark_partition_id()).collect())
+        return combine(candidates, keys, measures)
+
+    monkeypatch.setattr(bundles, "combine", watched)
+    shown = [("twitch", name, str(n)) for n in range(300) for name in ("wide", f"{n}a", f"{n}b")]
+    table = frame(spark, shown, "platform string, streamer_id string, game_id string")
+    assert bundles.find_bundles(table, max_size=2, min_support=Fraction(0)).collect() == []
+    assert made_by.total() == 300 * 299 / 2 and max(made_by.values()) <= made_by.total() / 10
+
+
 def test_a_relay_channel_and_a_flood_of_strangers(spark, rows, tmp_path, monkeypatch):
     materialize, sorted_by = time_joins.materialize, []
 
