@@ -1,7 +1,8 @@
 """Finding the training documents that give away items of a benchmark.
 
-The items are put in a BM25 index. Every passage of every document queries it, and each item that
-it retrieves is then verified by how much of its question and of its answer stands there.
+The items are put in a BM25 index. Every passage that has a few consecutive words of any item
+queries it, and each item that it retrieves is then verified by how much of its question and of its
+answer stands in the document.
 """
 
 from collections import defaultdict
@@ -47,6 +48,8 @@ _MATCHES = (
     "shares_run: boolean>>"
 )
 
+_Parts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -54,10 +57,11 @@ class LeakRules:
 
     It does if it has ``run_words`` consecutive words of the question or of the answer. It also does
     if common runs of ``gram_words`` cover ``min_overlap`` of the question and as much of the
-    answer, if there is one. Items of under ``min_item_words`` cannot be told from chance.
+    answer, if there is one. A part of under ``gram_words`` counts only whole, and near the other.
+    Items of under ``min_item_words`` cannot be told from chance.
 
-    An item is retrieved at ``min_score_share`` of the score of its weakest run. Passages overlap by
-    at least a run, so no such run is missed, wherever it stands.
+    An item is retrieved at ``min_score_share`` of the least score that the best passage of a leak
+    can have. Passages overlap by at least a run, so no leak is missed, wherever its pieces stand.
     """
 
     run_words: int = 13
@@ -156,15 +160,16 @@ class Benchmark:
         words = np.concatenate([part for parts in self._parts for part in parts])
         vocabulary, terms = np.unique(words, return_inverse=True)
         weights = bm25_weights(terms, offsets)
-        weakest = list(map(self._weakest_run, self._parts, np.split(weights, offsets[1:-1])))
-        thresholds = rules.min_score_share * np.array(weakest)
+        least = list(map(self._least_score, self._parts, np.split(weights, offsets[1:-1])))
+        thresholds = rules.min_score_share * np.array(least)
         self._terms = HashTable(vocabulary, np.arange(len(vocabulary)))
         self._index = InvertedIndex(terms, offsets, weights, thresholds)
 
-        grams = hash_windows(words, rules.gram_words)
-        keys = distinct(_gram_keys(grams, row_numbers(offsets)[: len(grams)]))
-        self._grams = HashTable(keys, np.zeros(len(keys), np.int32))
-        self._has_no_gram = np.array([max(map(len, p)) < rules.gram_words for p in self._parts])
+        grams = list(map(self._grams_of, self._parts))
+        self._grams, self._gram_offsets = np.concatenate(grams), offsets_of(list(map(len, grams)))
+        self._gram_widths = sorted({self._sought(parts)[0] for parts in self._parts})
+        self._known_grams = _hash_set(self._grams)
+        self._item_grams = _hash_set(_gram_keys(self._grams, row_numbers(self._gram_offsets)))
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         rows, items, findings = [], [], []
@@ -179,46 +184,87 @@ class Benchmark:
         matches = fields(item_id=self._ids.take(np.array(items, np.int64)), **evidence)
         return to_lists(matches, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    def _weakest_run(self, parts: tuple[np.ndarray, np.ndarray], weights: np.ndarray) -> float:
-        """The lowest score among the item's runs; a short question counts as one."""
-        (question, answer), run = parts, self._rules.run_words
-        scores = []
-        if len(question):
-            scores.append(_lowest_score(question, weights[: len(question)], run))
-        if len(answer) >= run or not len(question):
-            scores.append(_lowest_score(answer, weights[len(question) :], run))
-        return min(scores)
+    def _sought(self, parts: _Parts) -> tuple[int, list[int]]:
+        """The width of an item's grams, and which parts have any: the longer, if both are short."""
+        width, sizes = min(self._rules.gram_words, self._rules.run_words), list(map(len, parts))
+        if max(sizes) < width:
+            return max(sizes), [sizes.index(max(sizes))]
+        return width, [number for number, size in enumerate(sizes) if size >= width]
+
+    def _grams_of(self, parts: _Parts) -> np.ndarray:
+        width, sought = self._sought(parts)
+        return distinct(np.concatenate([hash_windows(parts[n], width) for n in sought]))
+
+    def _least_score(self, parts: _Parts, weights: np.ndarray) -> float:
+        """A score that some passage of every leak reaches, be it by a run or by covered parts."""
+        run, share = self._rules.run_words, self._rules.min_overlap
+        width, sought = self._sought(parts)
+        weighted = list(zip(parts, np.split(weights, [len(parts[0])])))
+        covered = max(_covering_score(*weighted[n], width, share) for n in sought)
+        runs = [_run_scores(*weighted[n], run).min() for n in sought if len(parts[n]) >= run]
+        return min([covered, *runs])
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, dict[int, float]]:
-        """For a text and an item, the start and score of each passage that may hold some of it."""
+        """For a text and an item that it retrieves, the start of each passage with a gram of it.
+
+        With each goes its score, or 0 if it is too weak to retrieve the item by itself.
+        """
         size, step = self._rules.passage_words, self._rules.passage_step
         counts = np.maximum(np.diff(offsets) - size + step - 1, 0) // step + 1
         rows = row_numbers(offsets_of(counts))
         starts = offsets[rows] + ranges(0, counts) * step
         lengths = np.minimum(offsets[rows + 1] - starts, size)
 
-        terms = self._terms.get(words)[ranges(starts, lengths)]
-        known = terms != HashTable.ABSENT
-        passages = row_numbers(offsets_of(lengths))[known]
-        passages, items, scores = self._index.search(passages, terms[known])
-        ordered = self._shares_a_gram(words, starts[passages], lengths[passages], items)
-
+        holders, grams = self._grams_in(words, starts, lengths)
+        passages, items, scores = self._search(words, starts, lengths, distinct(holders))
+        ordered = self._shares_a_gram(holders, grams, passages, items)
         found = defaultdict(dict)
+        starts = starts - offsets[rows]
         for passage, item, score in zip(passages[ordered], items[ordered], scores[ordered]):
-            found[rows[passage], item][starts[passage] - offsets[rows[passage]]] = score
+            found[rows[passage], item][starts[passage]] = score
+
+        keys = _gram_keys(grams, rows[holders])
+        order = np.argsort(keys)
+        keys, starts = keys[order], starts[holders[order]]
+        for (row, item), scored in found.items():
+            own = self._grams[self._gram_offsets[item] : self._gram_offsets[item + 1]]
+            places, _ = _equal_places(keys, _gram_keys(own, np.array([row])))
+            found[row, item] = dict.fromkeys(distinct(starts[places]), 0.0) | scored
         return found
 
+    def _grams_in(
+        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Passage and gram, in the order of the passages, for each gram that some item has too."""
+        holders, found = [], []
+        for width in self._gram_widths:
+            grams = hash_windows(words, width)
+            places = np.flatnonzero(self._known_grams.get(grams) != HashTable.ABSENT)
+            first, end = np.searchsorted(places, [starts, starts + lengths - width + 1])
+            counts = np.maximum(end - first, 0)
+            holders.append(row_numbers(offsets_of(counts)))
+            found.append(grams[places[ranges(first, counts)]])
+        holders, found = np.concatenate(holders), np.concatenate(found)
+        order = np.argsort(holders)
+        return holders[order], found[order]
+
+    def _search(
+        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, passages: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms = self._terms.get(words[ranges(starts[passages], lengths[passages])])
+        known = terms != HashTable.ABSENT
+        return self._index.search(np.repeat(passages, lengths[passages])[known], terms[known])
+
     def _shares_a_gram(
-        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, items: np.ndarray
+        self, holders: np.ndarray, grams: np.ndarray, passages: np.ndarray, items: np.ndarray
     ) -> np.ndarray:
         """BM25 ignores order; this rules out at once the passages with only scattered words."""
-        counts = np.maximum(lengths - self._rules.gram_words + 1, 0)
-        grams = hash_windows(words, self._rules.gram_words)[ranges(starts, counts)]
-        known = self._grams.get(_gram_keys(grams, np.repeat(items, counts))) != HashTable.ABSENT
-        return (row_sums(known, offsets_of(counts)) > 0) | self._has_no_gram[items]
+        places, counts = _equal_places(holders, passages)
+        keys = _gram_keys(grams[places], np.repeat(items, counts))
+        return row_sums(self._item_grams.get(keys) != HashTable.ABSENT, offsets_of(counts)) > 0
 
     def _verify(self, words: np.ndarray, item: int, passages: dict[int, float]) -> tuple | None:
-        """Compare an item with the passages that retrieved it, and what lies around them."""
+        """Compare an item with the passages that hold some of it, and what lies around them."""
         rules, parts = self._rules, self._parts[item]
         margin = sum(map(len, parts))
         starts = np.array(list(passages)) - margin
@@ -238,15 +284,37 @@ def _words_of_each(texts: pa.ChunkedArray) -> list[np.ndarray]:
     return [words[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-def _gram_keys(grams: np.ndarray, items: np.ndarray) -> np.ndarray:
-    return grams ^ mix(items.astype(np.uint64))
+def _hash_set(keys: np.ndarray) -> HashTable:
+    keys = distinct(keys)
+    return HashTable(keys, np.zeros(len(keys), np.int32))
+
 
+def _gram_keys(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return grams ^ mix(owners.astype(np.uint64))
 
-def _lowest_score(words: np.ndarray, weights: np.ndarray, run: int) -> float:
+
+def _equal_places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each wanted value in a sorted array, and how many each has."""
+    first = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, "right") - first
+    return ranges(first, counts), counts
+
+
+def _run_scores(words: np.ndarray, weights: np.ndarray, run: int) -> np.ndarray:
     """A word that comes twice in a run counts once, as it does in a query."""
-    runs, weights = (sliding_window_view(each, min(run, len(words))) for each in (words, weights))
+    runs, weights = (sliding_window_view(each, run) for each in (words, weights))
     came_before = np.tril(runs[:, :, None] == runs[:, None, :], -1).any(axis=2)
-    return (weights * ~came_before).sum(axis=1).min()
+    return (weights * ~came_before).sum(axis=1)
+
+
+def _covering_score(words: np.ndarray, weights: np.ndarray, width: int, share: float) -> float:
+    """The lowest score that the best gram can have, among grams that cover a share of the words.
+
+    Edits can put each gram into a passage of its own, so no more than one can be counted on.
+    """
+    scores = np.pad(_run_scores(words, weights, width), width - 1, constant_values=np.inf)
+    cheapest = np.sort(sliding_window_view(scores, width).min(axis=1))
+    return cheapest[np.searchsorted(np.arange(1, len(words)) / len(words), share)]
 
 
 def _common_runs(part: np.ndarray, words: np.ndarray, run: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Block-max WAND against exhaustive scoring, and leaks that are planted."""
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from bannercast.llm.arrays import offsets_of, row_numbers
 from bannercast.llm.decontamination import Benchmark, LeakRules, find_contamination
 from bannercast.llm.queries import benchmark_contamination
+from bannercast.llm.text import plain_words
 from bannercast.llm.wand import InvertedIndex, bm25_weights
 from tests.llm.support import (
     assert_extra_columns_survive,
@@ -70,6 +73,45 @@ def test_edited_and_reformatted_copies_leak_but_shuffled_words_do_not():
     assert (whole["question_overlap"], whole["answer_overlap"], none) == (1, None, [])
 
 
+@pytest.mark.parametrize(
+    "sizes", [*((size, 0) for size in range(8, 19)), (60, 0), (10, 6), (5, 20)], ids=str
+)
+def test_retrieval_loses_no_edited_copy_that_verification_accepts(sizes):
+    # Items of common and rare words, and copies with words changed, dropped or added: all made up.
+    random, common = Random(str(sizes)), words(0, 6)
+    items = [
+        [random.choice([word, random.choice(common)]) for word in words(n + 1, sum(sizes))]
+        for n in range(20)
+    ]
+    rows = [(n, " ".join(w[: sizes[0]]), " ".join(w[sizes[0] :])) for n, w in enumerate(items)]
+    table, rules = pa.table(list(zip(*rows)), ["item_id", "question", "answer"]), LeakRules()
+    benchmark, texts = Benchmark(table, rules), []
+    for n in range(400):
+        copy = list(items[n % 20])
+        for place in random.sample(range(len(copy)), random.randint(1, 1 + len(copy) // 8)):
+            copy[place] = random.choice(["other", "", f"{copy[place]} {prose(99, n % 97)}"])
+        texts.append(" ".join([prose(98, n % 53), *copy, prose(97, n % 3 * 30)]))
+
+    found, expected = {}, {}
+    for n, leaks in enumerate(benchmark.leaks(pa.array(texts)).to_pylist()):
+        found |= {n: tuple(leak.values())[2:] for leak in leaks if leak["item_id"] == n % 20}
+        plain, _ = plain_words(pa.array([texts[n]]))
+        every_passage = dict.fromkeys(range(0, len(plain), rules.passage_step), 0.0)
+        if finding := benchmark._verify(plain, n % 20, every_passage):
+            expected[n] = finding[1:]
+    assert len(expected) > 50
+    assert found == expected
+
+
+@pytest.mark.parametrize("sizes", [(3, 2), (2, 3), (3, 3), (1, 6), (0, 5)], ids=str)
+def test_parts_shorter_than_a_gram_are_found_wherever_they_stand(sizes):
+    question, answer = prose(1, sizes[0]), prose(2, sizes[1])
+    items = pa.table({"item_id": [1, 2], "question": [question, QUESTION], "answer": [answer, ""]})
+    texts = [f"{prose(7, n)} {question} is {answer} {prose(8, n % 2 * 30)}" for n in range(90)]
+    found = Benchmark(items, LeakRules()).leaks(pa.array([*texts, question, ""])).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[1]] * 90 + [[], []]
+
+
 def test_a_short_question_leaks_only_with_its_answer_nearby():
     far_apart = f"{QUESTION} {prose(9, 200)} the Blue Wend"
     together = f"Q: {QUESTION} A: The blue Wend."
