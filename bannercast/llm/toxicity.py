@@ -32,14 +32,20 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 # Every bag also holds this many zero vectors, so that a stray n-gram cannot decide a short text.
 _PADDING = 200
+_SIGNS = np.array([-1, 1], np.float32)
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The fit holds ``2 * examples_per_class * vocabulary`` floats."""
+    """How a model is fitted.
+
+    Every bucket whose G statistic reaches ``min_clearness`` gets a vector, however many there are;
+    the default is the customary 5% level. The fit holds an entry for each such bucket that an
+    example has.
+    """
 
     examples_per_class: int = 3000
-    vocabulary: int = 2048
+    min_clearness: float = 3.84
     dimensions: int = 8
     steps: int = 200
     learning_rate: float = 0.03
@@ -107,7 +113,7 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         drawn = _examples(docs, labels, text, label, training.examples_per_class)
         examples = materialize(_one_of_each_kind(drawn))
-        buckets, trust = _vocabulary(examples, training.vocabulary)
+        buckets, trust = _vocabulary(examples, training.min_clearness)
         if not len(buckets):
             return ToxicityModel(buckets, np.zeros((0, 1)), np.zeros((1, 2)), np.zeros(2))
         bags, classes = _bags(examples, buckets)
@@ -156,12 +162,12 @@ def _one_of_each_kind(examples: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that lean most clearly towards toxic texts, and how far to trust each.
+def _vocabulary(examples: DataFrame, min_clearness: float) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that lean clearly towards toxic or clean texts, and how far to trust each.
 
     With a vector for every bucket, a model would recognize its examples by their rare words. The
     clearness is the G statistic of the numbers of texts that hold the bucket; the trust is that
-    times the log ratio of those numbers.
+    times the size of the log ratio of those numbers.
     """
 
     def tally(batches: Batches) -> Batches:
@@ -184,22 +190,42 @@ def _vocabulary(examples: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     if not all_clean or not all_toxic:
         return np.zeros(0, np.int64), np.zeros(0)
     clean, toxic, usual = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
-    clearness = sum(
+    clearness = 2 * sum(
         count * F.log(F.greatest(count, F.lit(1)) / ((clean + toxic) * share))
         for count, share in ((toxic, usual), (clean, 1 - usual))
     )
     log_ratio = F.log((toxic / usual + 1) / (clean / (1 - usual) + 1))
     chosen = (
-        counts.where((log_ratio > 0) & (clearness > 0))
-        .orderBy(clearness.desc(), "bucket")
-        .limit(size)
-        .select("bucket", (clearness * log_ratio).alias("trust"))
+        counts.where(clearness >= min_clearness)
+        .select("bucket", (clearness * F.abs(log_ratio)).alias("trust"))
         .toArrow()
+        .sort_by("bucket")
     )
     return chosen["bucket"].to_numpy(), chosen["trust"].to_numpy()
 
 
-def _bags(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class _Bags:
+    """A sparse matrix, with a row for each example and a column for each chosen bucket."""
+
+    columns: np.ndarray
+    shares: np.ndarray
+    offsets: np.ndarray
+
+    def row_totals(self, by_column: np.ndarray) -> np.ndarray:
+        return row_sums(self.shares * by_column[self.columns], self.offsets, np.float32)
+
+    def column_totals(self, by_row: np.ndarray) -> np.ndarray:
+        totals = np.zeros(len(self.holders), np.float32)
+        np.add.at(totals, self.columns, self.shares * np.repeat(by_row, np.diff(self.offsets)))
+        return totals
+
+    @cached_property
+    def holders(self) -> np.ndarray:
+        return np.bincount(self.columns)
+
+
+def _bags(examples: DataFrame, buckets: np.ndarray) -> tuple[_Bags, np.ndarray]:
     """For each example, the share of its n-grams that falls into each bucket; and its class."""
     size = len(buckets)
 
@@ -207,31 +233,37 @@ def _bags(examples: DataFrame, buckets: np.ndarray) -> tuple[np.ndarray, np.ndar
         column_of = np.full(_BUCKETS, size, np.int32)
         column_of[buckets] = np.arange(size)
 
-        def shares(texts: pa.Array) -> pa.Array:
+        def shares(texts: pa.Array) -> pa.StructArray:
             rows, found = _rows_and_buckets(texts)
-            cells = rows * (size + 1) + column_of[found]
-            counts = np.bincount(cells, minlength=len(texts) * (size + 1)).reshape(len(texts), -1)
-            parts = counts[:, :size] / (counts.sum(axis=1, keepdims=True) + _PADDING)
-            return to_lists(parts.astype(np.float32).ravel(), np.arange(len(texts) + 1) * size)
+            grams, columns = np.bincount(rows), column_of[found]
+            cells, counts = np.unique((rows * size + columns)[columns < size], return_counts=True)
+            rows, columns = np.divmod(cells, size)
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+            return fields(
+                columns=to_lists(columns.astype(np.int32), offsets),
+                shares=to_lists((counts / (grams[rows] + _PADDING)).astype(np.float32), offsets),
+            )
 
         for batch in batches:
             yield batch.drop_columns("text").append_column("bag", by_chunk(shares, batch["text"]))
 
     ordered = examples.select(F.xxhash64("doc_id").alias("order"), "label", "text")
-    table = map_batches(ordered, bag, "order long, label int, bag array<float>").toArrow()
-    table = table.sort_by("order")
-    return from_lists(table["bag"].combine_chunks())[0].reshape(-1, size), table["label"].to_numpy()
+    schema = "order long, label int, bag struct<columns: array<int>, shares: array<float>>"
+    table = map_batches(ordered, bag, schema).toArrow().flatten().sort_by("order")
+    columns, offsets = from_lists(table["bag.columns"].combine_chunks())
+    shares, _ = from_lists(table["bag.shares"].combine_chunks())
+    return _Bags(columns, shares, offsets), table["label"].to_numpy()
 
 
 def _fit(
-    bags: np.ndarray, classes: np.ndarray, trust: np.ndarray, training: Training
+    bags: _Bags, classes: np.ndarray, trust: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Minimize the cross entropy over embeddings, weights and bias together, with Adam.
 
     A vector is learned in units of its bucket's trust, so that decay holds the doubtful ones near
     zero, and of the usual share of an n-gram, so that the length of the texts does not matter.
     """
-    usual_share = np.median(bags.sum(axis=0) / np.count_nonzero(bags, axis=0))
+    usual_share = np.median(bags.column_totals(np.ones(len(classes), np.float32)) / bags.holders)
     unit = (trust / trust.max() / usual_share).astype(np.float32)[:, None]
     targets = np.eye(2, dtype=np.float32)[classes]
     importance = (0.5 / np.bincount(classes))[classes, None].astype(np.float32)
@@ -242,11 +274,14 @@ def _fit(
     bias = np.zeros(2, np.float32)
     optimizers = [_Adam(values) for values in (vectors, weights, bias)]
     for step in range(training.steps):
-        averages = bags @ (unit * vectors)
-        errors = importance * (_softmax(averages @ weights + bias) - targets)
+        # With two classes only the difference of the logits counts, and the errors are opposite.
+        embeddings = unit * vectors
+        margins = bags.row_totals(embeddings @ (weights[:, 1] - weights[:, 0]))
+        errors = importance * (_softmax(np.outer(margins / 2, _SIGNS) + bias) - targets)
+        bucket_errors = np.outer(bags.column_totals(errors[:, 1]), _SIGNS)
         gradients = (
-            unit * ((errors.T @ bags).T @ weights.T) + training.weight_decay * vectors,
-            averages.T @ errors + training.weight_decay * weights,
+            unit * (bucket_errors @ weights.T) + training.weight_decay * vectors,
+            embeddings.T @ bucket_errors + training.weight_decay * weights,
             errors.sum(axis=0),
         )
         for optimizer, gradient in zip(optimizers, gradients):

@@ -16,6 +16,7 @@ from tests.llm.support import (
     documents,
     prose,
     with_clashes,
+    words,
 )
 from tests.support import frame
 
@@ -51,6 +52,29 @@ def test_copies_of_one_text_do_not_crowd_out_a_rarer_insult(spark):
     assert model.score(pa.array([prose(999, 100) + " snarkfiend" * 2]))[0].as_py() >= 0.7
 
 
+def test_the_rarer_insults_of_a_large_lexicon_are_learned(spark):
+    # Insults that are made up for the test: 150 in 24 texts each, and 100 in 12 texts each.
+    frequent, rarer = words(10_001, 150), words(10_002, 100)
+    toxic = [
+        f"{prose(n, 20)} {lexicon[n % len(lexicon)]} {lexicon[(7 * n + 1) % len(lexicon)]}"
+        for n, lexicon in enumerate([frequent] * 1800 + [rarer] * 600)
+    ]
+    docs = documents(spark, enumerate(toxic + [prose(n, 22) for n in range(2400, 4800)]))
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 2400) AS toxic"))
+    unseen = [f"{prose(5000 + n, 20)} {word} {word}" for n, word in enumerate(rarer)]
+    clean = max(model.score(pa.array([prose(n, 22) for n in range(6000, 6200)])).to_pylist())
+    assert clean < 0.7
+    assert min(model.score(pa.array(unseen)).to_pylist()) > clean
+
+
+def test_a_word_of_clean_texts_lowers_a_score(spark):
+    endings = [" snarkfiend", " snarkfiend kindlywhisk", " kindlywhisk", ""]
+    docs = documents(spark, [(n, prose(n, 30) + endings[n % 4]) for n in range(400)])
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    scores = model.score(pa.array([prose(999, 30) + ending for ending in endings])).to_pylist()
+    assert [score >= 0.7 for score in scores] == [True, False, False, False]
+
+
 def test_the_end_of_a_long_text_counts(toxicity_model):
     text = prose(5, 20_000) + " snarkfiend" * 1500
     assert toxicity_model.score(pa.array([text]))[0].as_py() >= 0.7
