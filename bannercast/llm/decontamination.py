@@ -29,7 +29,7 @@ from bannercast.llm.arrays import (
 )
 from bannercast.llm.groups import content_key
 from bannercast.llm.text import plain_words
-from bannercast.llm.wand import InvertedIndex, bm25_weights
+from bannercast.llm.wand import Collection, InvertedIndex, bm25_weights
 from bannercast.llm.workers import by_chunk, fields, unused_name, whole_text, with_fields
 from bannercast.operators.combine import union_all
 from bannercast.storage.scratch import materialize, scratch_scope
@@ -94,7 +94,8 @@ def find_contamination(
 
     The index of up to ``index_bytes`` of items is broadcast, and the documents are not shuffled.
     More items take a pass over the documents for each such share, so that no process ever holds
-    more than one index; the leaks of all passes are then joined to the documents.
+    more than one index; the leaks of all passes are then joined to the documents. Words are weighed
+    over all items, so the number of passes changes no result.
     """
     parts = items.select(
         "item_id",
@@ -112,8 +113,31 @@ def find_contamination(
     return marked.withColumns({"leaked_items": leaks, "contaminated": F.size(leaks) > 0})
 
 
-def _share_index(parts: DataFrame, rules: LeakRules) -> Broadcast:
-    return parts.sparkSession.sparkContext.broadcast(Benchmark(parts.toArrow(), rules))
+def _share_index(
+    parts: DataFrame, rules: LeakRules, collection: Collection | None = None
+) -> Broadcast:
+    return parts.sparkSession.sparkContext.broadcast(Benchmark(parts.toArrow(), rules, collection))
+
+
+def _item_words(parts: DataFrame, rules: LeakRules) -> DataFrame:
+    """The hashed ``words`` of each item that is long enough to be searched for."""
+
+    def split(texts: pa.Array) -> pa.StructArray:
+        words, offsets = plain_words(texts)
+        return fields(words=to_lists(words.view(np.int64), offsets))
+
+    items = with_fields(parts, split, F.concat_ws(" ", "question", "answer"), "words array<long>")
+    return items.select("words").where(F.size("words") >= max(rules.min_item_words, 1))
+
+
+def _held_words(items: DataFrame) -> DataFrame:
+    return items.select(F.explode(F.array_distinct("words")).alias("word"))
+
+
+def _holders_of(items: DataFrame, holders: DataFrame) -> np.ndarray:
+    """The counts of just these items' words, in the order of an index's terms: by unsigned hash."""
+    own = holders.join(_held_words(items), "word", "left_semi").toArrow()
+    return own["count"].to_numpy()[np.argsort(own["word"].to_numpy().view(np.uint64))]
 
 
 def _with_leaks(docs: DataFrame, text: str, index: Broadcast, list_type: str) -> DataFrame:
@@ -130,9 +154,13 @@ def _with_leaks_in_passes(
     texts = docs.select(content_key(text).alias("key"), F.col(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         stored, found = materialize(parts), []
+        items = materialize(_item_words(stored, rules))
+        totals = items.agg(F.count("*"), F.sum(F.size("words"))).first()
+        holders = materialize(_held_words(items).groupBy("word").count())
         for number in range(passes):
             share = stored.where(F.pmod(F.xxhash64(*parts.columns), F.lit(passes)) == number)
-            index = _share_index(share, rules)
+            collection = Collection(*totals, _holders_of(_item_words(share, rules), holders))
+            index = _share_index(share, rules, collection)
             marked = _with_leaks(texts, "text", index, list_type)
             each = marked.selectExpr("key", "posexplode(leaked_items) AS (place, leak)")
             found.append(materialize(each.dropDuplicates(["key", "place"])))
@@ -146,7 +174,7 @@ def _with_leaks_in_passes(
 class Benchmark:
     """The items of a table of ``item_id, question, answer``, ready to be searched for."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, rules: LeakRules, collection: Collection | None = None):
         questions, answers = (_words_of_each(items[part]) for part in ("question", "answer"))
         sizes = np.array([len(one) + len(other) for one, other in zip(questions, answers)])
         usable = np.flatnonzero(sizes >= max(rules.min_item_words, 1))
@@ -159,7 +187,7 @@ class Benchmark:
         offsets = offsets_of(sizes[usable])
         words = np.concatenate([part for parts in self._parts for part in parts])
         vocabulary, terms = np.unique(words, return_inverse=True)
-        weights = bm25_weights(terms, offsets)
+        weights = bm25_weights(terms, offsets, collection)
         least = list(map(self._least_score, self._parts, np.split(weights, offsets[1:-1])))
         thresholds = rules.min_score_share * np.array(least)
         self._terms = HashTable(vocabulary, np.arange(len(vocabulary)))

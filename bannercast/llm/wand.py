@@ -1,5 +1,7 @@
 """A BM25 inverted index, searched by the block-max WAND of Ding and Suel (SIGIR 2011)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
 from bannercast.llm.arrays import distinct, first_of_equals, ranges, row_numbers
@@ -9,15 +11,30 @@ _K1, _B = 1.2, 0.75
 _TERM_BITS = 32
 
 
-def bm25_weights(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each word of each item, what its term adds to the item's score if a query holds it."""
+class Collection(NamedTuple):
+    """What BM25 knows of all items: their number, their words, and how many hold each term."""
+
+    items: int
+    words: int
+    holders: np.ndarray
+
+
+def bm25_weights(
+    terms: np.ndarray, offsets: np.ndarray, collection: Collection | None = None
+) -> np.ndarray:
+    """For each word of each item, what its term adds to the item's score if a query holds it.
+
+    Items that are only a share of a ``collection`` get the weights that they have in all of it.
+    """
     items, lengths = row_numbers(offsets), np.diff(offsets)
     postings, posting, repeats = np.unique(
         terms * len(lengths) + items, return_inverse=True, return_counts=True
     )
-    holders, frequency = np.bincount(postings // len(lengths))[terms], repeats[posting]
-    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    damping = _K1 * (1 - _B + _B * lengths[items] / lengths.mean())
+    if collection is None:
+        collection = Collection(len(lengths), len(terms), np.bincount(postings // len(lengths)))
+    holders, frequency = collection.holders[terms], repeats[posting]
+    rarity = np.log1p((collection.items - holders + 0.5) / (holders + 0.5))
+    damping = _K1 * (1 - _B + _B * lengths[items] / (collection.words / collection.items))
     return rarity * frequency * (_K1 + 1) / (frequency + damping)
 
 

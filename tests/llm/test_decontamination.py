@@ -138,6 +138,21 @@ def test_awkward_rows(spark, index_bytes):
     assert find_contamination(docs, items.limit(0)).where("contaminated").collect() == []
 
 
+def test_the_number_of_passes_changes_no_score(spark):
+    rows = [(n, f"{prose(50, n % 4)} {prose(n, 9 + 5 * n)}", prose(60 + n, n)) for n in range(4)]
+    unusable = [(8, prose(50, 2), None), (9, None, None)]
+    items = frame(spark, [*rows, rows[0], *unusable], "item_id long, text string, answer string")
+    docs = documents(spark, [(n, f"{question} {answer}") for n, question, answer in rows])
+    one, several = (
+        find_contamination(docs, items, answer="answer", index_bytes=size)
+        .selectExpr("doc_id", "inline(leaked_items)")
+        .collect()
+        for size in (10_000, 200)
+    )
+    assert len(one) == len(rows)
+    assert sorted(several) == sorted(one)
+
+
 def test_benchmark_contamination_equals_a_search_for_common_runs(spark, medium_dir):
     def runs(table: str, key: str) -> dict[int, set]:
         found = {}
