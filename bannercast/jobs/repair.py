@@ -11,6 +11,7 @@ from bannercast.operators.sequences import BLOCK
 from bannercast.plans.samples import timed
 from bannercast.rules import BROADCAST, SAMPLE_SECONDS
 from bannercast.sources.tables import Sources
+from bannercast.storage.files import overwriting
 from bannercast.storage.scratch import new_folder
 from bannercast.storage.table import VersionedTable
 
@@ -102,13 +103,14 @@ def sample_gap_repair(
 ) -> DataFrame:
     """Store every broadcast's samples with the missed and unread ones filled in, and return them.
 
-    ``origin`` is 'read', 'unread' or 'inserted'. The stored table replaces any earlier one.
+    ``origin`` is 'read', 'unread' or 'inserted'. The table is plain Parquet in
+    ``repaired_samples``, and replaces any earlier one.
     """
     samples = Sources.parquet(spark, data_dir).samples()
     folder = output_dir or new_folder(spark, "repair")
     schema = f"{_SAMPLE}, viewer double, origin string"
-    table = VersionedTable(spark, f"{folder}/repaired_samples", schema)
-    table.replace(repair_samples(samples))
+    with overwriting(spark, folder) as staging:
+        repair_samples(samples).write.parquet(f"{staging}/repaired_samples")
     unplaced = samples.where("stream_id IS NULL OR sampled_at IS NULL")
     unplaced_samples(spark, folder).replace(unplaced)
-    return table.read()
+    return spark.read.schema(schema).parquet(f"{folder}/repaired_samples")

@@ -85,6 +85,15 @@ def test_missed_and_unread_samples_are_filled_in(spark, tmp_path):
     assert unplaced_samples(spark, str(tmp_path)).read().count() == 1
 
 
+def test_repaired_samples_are_plain_parquet_that_a_rerun_replaces(spark, tmp_path):
+    for viewer in (10, 20):
+        samples = [("s", viewer, "g", MONDAY)]
+        data_dir = write_tables(tmp_path / f"in{viewer}", twitch_stream_detail=samples)
+        sample_gap_repair(spark, data_dir, f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/repaired_samples")
+    assert_same_rows(stored, [("twitch", "s", MONDAY, "g", 20.0, "read")])
+
+
 def test_a_delivery_is_merged_once_even_after_a_restart(spark, tmp_path):
     def merge(delivery_id, *readings):
         rows = [("twitch", "s", viewer, "g", time) for viewer, time in readings]
