@@ -86,6 +86,13 @@ def first_of_equals(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
+def equal_places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each wanted value in a sorted array, and how many each has."""
+    first = np.searchsorted(ordered, wanted)
+    counts = np.searchsorted(ordered, wanted, "right") - first
+    return ranges(first, counts), counts
+
+
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Values and offsets of an Arrow list array without nulls."""
     offsets = lists.offsets.to_numpy().astype(np.int64)

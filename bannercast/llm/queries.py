@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.llm.alignment import align_tokenizers
 from bannercast.llm.decontamination import find_contamination
 from bannercast.llm.embedding_dedup import embedding_duplicates
 from bannercast.llm.language import identify_language, train_language_filters
@@ -12,7 +13,10 @@ from bannercast.llm.line_dedup import build_line_index, drop_repeated_lines
 from bannercast.llm.near_dedup import near_duplicates
 from bannercast.llm.pieces import round_trip_pieces
 from bannercast.llm.pii import replace_personal_data
+from bannercast.llm.sharding import assign_shards, write_shards
+from bannercast.llm.spelling import group_spellings, letter_runs
 from bannercast.llm.tables import (
+    BYTE_TOKENIZER,
     PIECE_MODEL,
     WORD_TOKENIZER,
     is_held_out,
@@ -129,3 +133,39 @@ def document_token_counts(
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share 80% of their four-word shingles, and keep the first of each."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and tell how usual that is."""
+    paths = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL))
+    alignment = align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        *paths,
+        keep_of_groups=lambda groups: F.when(groups != "", F.sha2(groups, 256)).otherwise(""),
+    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return alignment.documents.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 7) -> DataFrame:
+    """Every longer word that occurs twice, with the far more frequent form one edit away."""
+    runs = letter_runs(read_table(spark, data_dir, "documents"), min_length=min_length)
+    return group_spellings(runs, min_length)
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, shards: int = 8, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents into shards of nearly equal bytes, and list them as they were stored."""
+    sharded = assign_shards(read_table(spark, data_dir, "documents"), shards)
+    return write_shards(sharded, output_dir or scratch_path(spark)).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "CAST(NULL AS int) AS grown_shard",
+    )

@@ -11,6 +11,10 @@ import pyarrow as pa
 from bannercast.llm.arrays import from_strings, hash_spans, offsets_of, row_sums
 
 ASCII_SPACES = b" \t\n\v\f\r"
+# The bytes with which white space can begin in UTF-8.
+MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# A text with every kind of cut, on which a tokenizer shows whether it splits at them too.
+SPLITTING_PROBE = "It's the  end, we'll say: A1 b-c (d).\n\n\tNew é è 12345 x_y\r\n  z 한국어 ... ! "
 
 # An odd 32-bit multiplier that spreads its input well: the prime nearest 2^32 / golden ratio.
 _SPREAD = np.uint32(0x9E3779B1)

@@ -19,15 +19,11 @@ from tokenizers import Tokenizer
 
 from bannercast.llm.arrays import HashTable, from_strings, hash_spans, row_sums, to_binary
 from bannercast.llm.pieces import PieceModel
-from bannercast.llm.text import ASCII_SPACES
+from bannercast.llm.text import ASCII_SPACES, MAY_BEGIN_SPACE, SPLITTING_PROBE
 from bannercast.llm.workers import Batches, by_chunk, fields, map_batches, whole_text, with_fields
 
 _LETTERS = list(string.ascii_letters.encode())
 _OTHER_VISIBLE = list((string.digits + string.punctuation).encode())
-# The bytes with which white space can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-# A text with every kind of cut, on which a tokenizer shows whether it splits at them too.
-_PROBE = "It's the  end, we'll say: A1 b-c (d).\n\n\tNew é è 12345 x_y\r\n  z 한국어 ... ! "
 _ENCODED_AT_ONCE = 4096
 
 
@@ -83,7 +79,7 @@ class Splitter:
         data, offsets = from_strings(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._cut_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[:-2] |= (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE.take(data[1:])
+        is_cut[:-2] |= (data[:-1] == ord(" ")) & ~MAY_BEGIN_SPACE.take(data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return to_binary(data, cuts), np.searchsorted(cuts, offsets)
@@ -98,7 +94,7 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.split = Splitter(special).split
-        probes = pa.array([_PROBE, *(f"a {token} b{token}c" for token in special)])
+        probes = pa.array([SPLITTING_PROBE, *(f"a {token} b{token}c" for token in special)])
         parts, offsets = self.split(probes)
         if row_sums(np.array(self.lengths(parts)), offsets).tolist() != self.lengths(probes):
             raise ValueError("this tokenizer does not split at the ends of words")

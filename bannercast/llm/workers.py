@@ -61,6 +61,10 @@ def unused_name() -> str:
     return f"_{uuid4().int}"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def chunks(rows: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``size`` bytes of texts, or as many values of lists. No row is cut."""
     length_of = pc.list_value_length if pa.types.is_nested(rows.type) else pc.binary_length
