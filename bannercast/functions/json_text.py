@@ -9,8 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Without this setting, a text that repeats a key within an object cannot become a variant.
+LAST_KEY_COUNTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = r"\A-?[0-9]+\z"
+# How the names of a variant's types begin, for all but the numbers.
+_JSON_TYPES = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
 
 
 def is_json(text: Column) -> Column:
@@ -25,6 +30,31 @@ def json_integer(text: Column, path: Sequence[str]) -> Column:
     return F.regexp_extract(F.get(F.flatten(intact), 0), _INTEGER, 0).try_cast("long")
 
 
+def parse_whole(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value."""
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+
+    def unsealed(two: Column) -> Column:
+        is_intact = F.try_variant_get(two, "$[1]", "string") == _seal(text)
+        return F.when(is_intact, F.try_variant_get(two, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(sealed), unsealed), 0)
+
+
+def json_type(value: Column) -> Column:
+    """Which of JSON's six types a variant has; null if there is no variant."""
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    name = F.try_element_at(names, F.left(F.schema_of_variant(value), F.lit(3)))
+    return F.when(value.isNotNull(), F.coalesce(name, F.lit("number")))
+
+
+def variant_integer(value: Column, path: Sequence[str]) -> Column:
+    """``json_integer`` of a freshly parsed variant. A stored one cannot tell ``1.0`` from ``1``."""
+    found = F.try_variant_get(value, ".".join(["$", *path]), "variant")
+    digits = F.when(F.schema_of_variant(found).isin("BIGINT", "STRING"), found.cast("string"))
+    return F.regexp_extract(digits, _INTEGER, 0).try_cast("long")
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 

@@ -62,7 +62,7 @@ class RollupRun(ProfileRun):
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
-        rows = self.rollup.table.read().where(from_first_of(self.broadcasts))
+        rows = self.sifted(self.rollup.table.read().where(from_first_of(self.broadcasts)))
         return rows.withColumn("sample_hour", F.hour("hour_start")).drop("hour_start")
 
 

@@ -7,6 +7,8 @@ from bannercast.sources.sql import BROADCASTS, SAMPLES
 CREATOR_PROFILES_ALL = CREATOR_PROFILES
 PROFILE_DATABASE_REFRESH = CREATOR_PROFILES
 PROFILES_FROM_ROLLUP = CREATOR_PROFILES
+PROFILES_FROM_WAREHOUSE = CREATOR_PROFILES
+SAMPLE_FACTS_FROM_WAREHOUSE = SAMPLE_FACTS
 
 CREATOR_PROFILES_TWITCH = f"""
 SELECT * EXCLUDE (platform) FROM ({CREATOR_PROFILES}) WHERE platform = 'twitch'

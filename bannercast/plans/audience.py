@@ -33,7 +33,11 @@ def audience_figures(rules: Rules) -> list[Column]:
     airtime is null if the mean broadcast is too short.
     """
     viewer = F.avg(F.when(F.isnotnull("stream_id"), mean_viewer()))
-    mean_samples = F.avg(samples_with("stream_id"))
+    return rounded_audience(viewer, F.avg(samples_with("stream_id")), rules)
+
+
+def rounded_audience(viewer: Column, mean_samples: Column, rules: Rules) -> list[Column]:
+    """The audience figures from the means over a channel's broadcasts."""
     airtime = F.when(mean_samples >= rules.min_mean_samples, mean_samples / rules.samples_per_hour)
     return [
         round_whole(F.round(viewer, _STABLE_DECIMALS), "int").alias("viewer"),

@@ -1,11 +1,11 @@
 """Clicks of creators and followers of channels."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.functions.json_text import json_integer
+from bannercast.functions.json_text import json_integer, json_type, parse_whole, variant_integer
 from bannercast.operators.skew import spread_for_parsing
 from bannercast.rules import CHANNEL
 from bannercast.sources.platforms import PLATFORMS
@@ -28,11 +28,29 @@ def average_daily_clicks(daily_clicks: DataFrame, by: Sequence[str] = ()) -> Dat
 
 def read_counts(responses: DataFrame) -> DataFrame:
     """Add the count in each follower response as ``followers``; null where the request failed."""
-    counts = (
-        F.when(F.col("platform") == each.name, json_integer(F.col("body"), each.follower_path))
-        for each in PLATFORMS
+    if "followers" in responses.columns:
+        return responses
+    return responses.withColumn("followers", _count_in(F.col("body"), json_integer))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Parse each body once, for storing: add ``followers``, and the whole ``answer`` as a variant.
+
+    Only objects are kept as answers, since Parquet shreds a variant into columns only if all are.
+    """
+    answer = F.col("answer")
+    return responses.withColumn("answer", parse_whole(F.col("body"))).withColumns(
+        {
+            "followers": _count_in(answer, variant_integer),
+            "answer": F.when(json_type(answer) == "object", answer),
+        }
     )
-    return responses.withColumn("followers", F.coalesce(*counts))
+
+
+def _count_in(answer: Column, read: Callable[[Column, Sequence[str]], Column]) -> Column:
+    platform = F.col("platform")
+    counts = (F.when(platform == each.name, read(answer, each.follower_path)) for each in PLATFORMS)
+    return F.coalesce(*counts)
 
 
 def last_requests(responses: DataFrame, by: Sequence[str] = ()) -> DataFrame:

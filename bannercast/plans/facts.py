@@ -77,11 +77,12 @@ def in_accepted_categories(rows: DataFrame, sources: Sources) -> DataFrame:
     return rows.join(listed, list(CATEGORY), "left").where(F.col("listed") | lenient).drop("listed")
 
 
-def name_facts(samples: DataFrame, broadcasts: DataFrame, sources: Sources) -> DataFrame:
+def name_facts(broadcasts: DataFrame, sources: Sources) -> DataFrame:
     """One row of ``FACT_COLUMNS`` per accepted sample of the given broadcasts."""
     lenient = [platform.name for platform in sources.platforms if platform.keeps_unlisted]
     return (
-        with_broadcast(samples, broadcasts.withColumnRenamed("started_at", "start_date"))
+        categorized_samples(sources.samples_of(broadcasts))
+        .withColumnRenamed("started_at", "start_date")
         .join(sources.categories().withColumn("listed", F.lit(True)), list(CATEGORY), "left")
         .where(F.col("listed") | F.col("platform").isin(lenient))
         .select(*FACT_COLUMNS)

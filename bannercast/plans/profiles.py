@@ -6,7 +6,7 @@ parts come from.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.pricing import expected_cost, expected_impressions
@@ -49,20 +49,30 @@ def summarize_channels(
     each figure is taken from the rows of its kind. The windows are split by ``stream_id``, so they
     bring a channel's few categories and hours together but leave its broadcasts spread out.
     """
-    channel, split = [*by, *CHANNEL], [*by, "stream_id"]
+    channel = [*by, *CHANNEL]
+    sets = tallies.groupingSets([[*channel, name] for name in _BREAKDOWNS], *channel, *_BREAKDOWNS)
+    figures = [F.count("stream_id").alias("broadcasts"), broadcast_hours(rules)]
+    sums, figures = sets.agg(*merging(TALLY_MEASURES)), figures + audience_figures(rules)
+    return describe_channels(sums, labels, figures, rules, by, apart=["stream_id"])
+
+
+def describe_channels(
+    sums: DataFrame,
+    labels: DataFrame,
+    figures: Sequence[Column],
+    rules: Rules = DEFAULT_RULES,
+    by: Sequence[str] = (),
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """Each channel's charts from its ``samples`` per category and per hour, and other aggregates.
+
+    Rows that differ in the columns ``apart`` are not brought together in a window.
+    """
     return (
-        tallies.groupingSets([[*channel, name] for name in _BREAKDOWNS], *channel, *_BREAKDOWNS)
-        .agg(*merging(TALLY_MEASURES))
-        .transform(rank_categories, labels, rules, split)
-        .transform(weigh_hours, split)
-        .groupBy(*channel)
-        .agg(
-            F.count("stream_id").alias("broadcasts"),
-            broadcast_hours(rules),
-            *audience_figures(rules),
-            *content_figures(rules),
-            *schedule_figures(rules),
-        )
+        sums.transform(rank_categories, labels, rules, [*by, *apart])
+        .transform(weigh_hours, [*by, *apart])
+        .groupBy(*by, *CHANNEL)
+        .agg(*figures, *content_figures(rules), *schedule_figures(rules))
     )
 
 

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.operators.bloom import might_be_in
 from bannercast.plans.engagement import (
     average_daily_clicks,
     count_daily_clicks,
@@ -26,6 +27,7 @@ from bannercast.plans.profiles import PROFILE_COLUMNS, assemble_offers, summariz
 from bannercast.plans.targets import count_ticks, select_targets
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
+from bannercast.storage.scratch import materialize
 
 
 @dataclass
@@ -46,12 +48,15 @@ class ProfileRun:
 
     def facts_of(self, targets: DataFrame) -> DataFrame:
         """The samples that count towards the targets' profiles."""
-        broadcasts = of_targets(self.broadcasts, targets)
-        return name_facts(categorized_samples(self.samples), broadcasts, self.sources)
+        return name_facts(of_targets(self.broadcasts, targets), self.sources)
+
+    def sifted(self, rows: DataFrame) -> DataFrame:
+        """The rows of the targets' broadcasts and a few others, picked out where they are read."""
+        return rows.where(might_be_in(self.target_broadcasts, BROADCAST))
 
     def counted(self, tallies: DataFrame) -> DataFrame:
         """The tallies that stand for facts, with their broadcast's channel and start."""
-        recent = tallies.join(of_targets(self.broadcasts, self.targets), list(BROADCAST))
+        recent = tallies.join(self.target_broadcasts, list(BROADCAST))
         return in_accepted_categories(recent, self.sources)
 
     def followers_of(self, channels: DataFrame) -> DataFrame:
@@ -78,14 +83,23 @@ class ProfileRun:
     def targets(self) -> DataFrame:
         return select_targets(self.tick_counts, self.sources.accounts(), self.rules)
 
+    @cached_property
+    def stored_targets(self) -> DataFrame:
+        """The targets, computed now, since the filter on the samples is built from them."""
+        return materialize(self.targets)
+
+    @cached_property
+    def target_broadcasts(self) -> DataFrame:
+        return of_targets(self.broadcasts, self.stored_targets)
+
     @cached_property
     def facts(self) -> DataFrame:
-        return self.facts_of(self.targets)
+        return self.facts_of(self.stored_targets)
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
         """The tallies before their broadcasts and categories are looked up."""
-        return tally(categorized_samples(self.samples))
+        return tally(categorized_samples(self.sifted(self.samples)))
 
     @cached_property
     def tallies(self) -> DataFrame:
@@ -111,13 +125,13 @@ class ProfileRun:
     @cached_property
     def offers(self) -> DataFrame:
         """The profiles without ``followers``, which decide nothing and are costly to read."""
-        return assemble_offers(self.targets, self.channels, self.click_averages, self.rules)
+        return assemble_offers(self.stored_targets, self.channels, self.click_averages, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """``platform`` and the published columns, one row per platform and creator."""
-        channels = with_followers(self.channels, self.followers_of(self.targets))
-        offers = assemble_offers(self.targets, channels, self.click_averages, self.rules)
+        channels = with_followers(self.channels, self.followers_of(self.stored_targets))
+        offers = assemble_offers(self.stored_targets, channels, self.click_averages, self.rules)
         return offers.select("platform", *PROFILE_COLUMNS)
 
 

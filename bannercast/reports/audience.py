@@ -30,7 +30,7 @@ CUBE_GRAINS = {
 
 def cube_audience(run: ProfileRun) -> DataFrame:
     """The targets' measured audience at each of ``CUBE_GRAINS``; '*' marks a dimension added up."""
-    samples = measured(timed(categorized_samples(run.samples)))
+    samples = measured(timed(categorized_samples(run.sifted(run.samples))))
     daypart = daypart_label(F.col("sample_hour")).alias("daypart")
     tallies = run.counted(tally(samples, [*BROADCAST, "game_id", daypart]))
     per_channel = combine(tallies, [*CUBE_DIMENSIONS, "streamer_id"], TALLY_MEASURES)

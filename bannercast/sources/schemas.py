@@ -1,6 +1,7 @@
 """Declared schemas of the input tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     IntegerType,
@@ -13,6 +14,9 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 
+# The day of a row without a time.
+NO_DAY = "none"
+
 
 class SchemaError(ValueError):
     """A table does not have its declared columns."""
@@ -44,6 +48,12 @@ def time_column(table: str) -> str | None:
     return next((field.name for field in SCHEMAS[table] if field.dataType == TIME), None)
 
 
+def row_day(table: str) -> Column:
+    """The day of a row's own time as text, or ``NO_DAY``."""
+    day = F.to_date(time).cast("string") if (time := time_column(table)) else F.lit(None)
+    return F.coalesce(day, F.lit(NO_DAY))
+
+
 def check_schema(table: str, rows: DataFrame, exact: bool = False) -> None:
     """Fail unless every declared column is there with its type and, if ``exact``, no other."""
     declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}

@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import category_label
+from bannercast.operators.bloom import might_be_in
 from bannercast.operators.combine import union_all
-from bannercast.rules import CATEGORY, TICK_TYPE
+from bannercast.operators.skew import splittable_join
+from bannercast.rules import BROADCAST, CATEGORY, TICK_TYPE
 from bannercast.sources.parquet import read_parquet_table
 from bannercast.sources.platforms import PLATFORMS, Layout, Platform
+from bannercast.sources.warehouse import Warehouse
 
 
 def from_first_of(broadcasts: DataFrame) -> Column:
@@ -30,26 +33,38 @@ def from_first_of(broadcasts: DataFrame) -> Column:
 class Sources:
     """The input tables, each opened on first use by ``load(table_name)``.
 
-    The views only project, filter and unite, so a table may just as well be a stream.
+    Most views only project, filter and unite, so a table may just as well be a stream. With a
+    ``warehouse``, those of samples and responses make use of its layout.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], platforms: Sequence[Platform] = PLATFORMS):
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        platforms: Sequence[Platform] = PLATFORMS,
+        warehouse: Warehouse | None = None,
+    ):
         self._load = load
+        self._warehouse = warehouse
         self.table = cache(load)
         self.platforms = tuple(platforms)
 
     @classmethod
     def parquet(cls, spark: SparkSession, data_dir: str, exact: bool = False) -> Sources:
-        """The Parquet tables of a folder. With ``exact``, an undeclared column is an error."""
+        """The Parquet tables of a folder, which may be a warehouse.
+
+        With ``exact``, an undeclared column in a raw table is an error.
+        """
+        if warehouse := Warehouse.at(spark, data_dir):
+            return cls(warehouse.table, warehouse=warehouse)
         return cls(lambda table: read_parquet_table(spark, data_dir, table, exact))
 
     def only(self, *platforms: Platform) -> Sources:
         """The same tables without the other platforms, whose tables need not exist."""
-        return Sources(self._load, platforms)
+        return Sources(self._load, platforms, self._warehouse)
 
     def reopened(self) -> Sources:
         """The same tables, opened afresh so that files added in the meantime are seen."""
-        return Sources(self._load, self.platforms)
+        return self.only(*self.platforms)
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from elsewhere."""
@@ -79,11 +94,26 @@ class Sources:
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
         """The samples of the given broadcasts, and any others that the scan cannot skip."""
+        if self._warehouse:
+            return self._on_platforms(self._warehouse.samples_for(broadcasts))
         return self.samples().where(from_first_of(broadcasts))
 
+    def samples_of(self, broadcasts: DataFrame) -> DataFrame:
+        """The samples of just the given broadcasts, with those broadcasts' columns.
+
+        Raw samples may have to be shuffled for that, so nearly all others are dropped first.
+        """
+        if self._warehouse:
+            return self._warehouse.samples_of(broadcasts)
+        likely = self.samples_for(broadcasts).where(might_be_in(broadcasts, BROADCAST))
+        return splittable_join(likely, broadcasts, ["stream_id", "platform"])
+
     def categories(self) -> DataFrame:
         """``platform, game_id, game_name, game_name_kr``."""
-        return self._across_platforms(lambda platform: platform.categories)
+        rows = self._across_platforms(lambda platform: platform.categories)
+        tables = (platform.categories.table for platform in self.platforms)
+        # A shuffle by category would undo what the buckets of the samples have saved.
+        return F.broadcast(rows) if self._warehouse and self._warehouse.are_small(tables) else rows
 
     def category_labels(self) -> DataFrame:
         """``platform, game_id, label``: the name to show for each listed category."""
@@ -107,8 +137,17 @@ class Sources:
 
     def responses(self) -> DataFrame:
         """``platform, streamer_id, fetched_at, body``: the platforms' follower responses."""
-        names = [platform.name for platform in self.platforms]
-        return self.table("follower_response").where(F.col("platform").isin(names))
+        rows = self._warehouse.responses() if self._warehouse else self.table("follower_response")
+        return self._on_platforms(rows)
+
+    def all_responses(self) -> DataFrame:
+        """The responses of any platform; in a warehouse, with their parsed ``answer``."""
+        if self._warehouse:
+            return self._warehouse.responses(answers=True)
+        return self.table("follower_response")
+
+    def _on_platforms(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("platform").isin([platform.name for platform in self.platforms]))
 
     def _across_platforms(self, layout_of: Callable[[Platform], Layout]) -> DataFrame:
         def normalized(platform: Platform) -> DataFrame:

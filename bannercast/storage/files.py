@@ -25,6 +25,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from the root."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -46,6 +52,11 @@ class Folder:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._entry(name)).getLength()
 
+    def largest_file(self, name: str) -> int:
+        """The bytes of a file, or of the largest in a folder; 0 if there is none."""
+        files = self._system.listStatus(self._entry(name)) if self.has(name) else []
+        return max((status.getLen() for status in files), default=0)
+
     def read(self, name: str) -> str:
         with closing(self._system.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -66,6 +77,10 @@ class Folder:
         if not self._system.rename(self._entry(name), target):
             raise OSError(f"could not move {name} to {target.toString()}")
 
+    def remove(self, name: str) -> None:
+        """Delete an entry, which the caller must have made itself."""
+        self._system.delete(self._entry(name), True)
+
     def _entry(self, name: str) -> JavaObject:
         return self._to_path(self._root, name)
 

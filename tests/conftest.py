@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from bannercast.session import session_builder
+from bannercast.session import session_builder, with_settings
 from tests.hostile_data import hostile_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 # The tests run many small plans, for which the optimizing compiler costs more than it saves.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -86,7 +86,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     }
-    with settings(spark, limits):
+    with with_settings(spark, limits):
         yield
 
 

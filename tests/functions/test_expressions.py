@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import in_seconds, moment, months_before, week_start
 from bannercast.functions.csv_text import parse_decimal, parse_integer, parse_time, split_record
-from bannercast.functions.json_text import is_json, json_integer
+from bannercast.functions.json_text import is_json, json_integer, parse_whole, variant_integer
 from bannercast.functions.labels import daypart_label
 from bannercast.functions.numeric import round_hundredths, round_whole
 from tests.support import at, frame
@@ -85,7 +85,12 @@ def test_only_a_whole_value_is_json(check):
     check(is_json, "string", dict.fromkeys(valid, True) | dict.fromkeys(NOT_JSON, False))
 
 
-def test_top_level_counts(check):
+def parsed_integer(text, path):
+    return variant_integer(parse_whole(text), path)
+
+
+@pytest.mark.parametrize("integer", [json_integer, parsed_integer])
+def test_top_level_counts(check, integer):
     counts = {
         '{"total": 12}': 12,
         '{\n "page": {"total": 1},\n "total": "-007"\n}': -7,
@@ -94,10 +99,11 @@ def test_top_level_counts(check):
     values = ["null", "1.0", "1e3", "true", '"1 "', '"1\\n"', '""', "[1]", "9223372036854775808"]
     failures = [None, "12", '[{"total": 1}]', '{"Total": 1}', '{"page": {"total": 1}}', *NOT_JSON]
     failures += [f'{{"total": {value}}}' for value in values]
-    check(lambda body: json_integer(body, ["total"]), "string", counts | dict.fromkeys(failures))
+    check(lambda body: integer(body, ["total"]), "string", counts | dict.fromkeys(failures))
 
 
-def test_nested_counts(check):
+@pytest.mark.parametrize("integer", [json_integer, parsed_integer])
+def test_nested_counts(check, integer):
     failures = [
         '{"b": 3}',
         '{"a": 3}',
@@ -108,7 +114,7 @@ def test_nested_counts(check):
         '{"a": {"b": 3}, "c": tru}',
     ]
     expected = {'{"b": 1, "a": {"c": [{}], "b": 3}}': 3} | dict.fromkeys(failures)
-    check(lambda body: json_integer(body, ["a", "b"]), "string", expected)
+    check(lambda body: integer(body, ["a", "b"]), "string", expected)
 
 
 def test_csv_records(check):

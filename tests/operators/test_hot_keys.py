@@ -14,7 +14,8 @@ from bannercast.operators import time_joins
 from bannercast.operators.ranking import running_totals, top_per_group, with_median
 from bannercast.operators.skew import fan_out_join, splittable_join, with_group_values
 from bannercast.reports.clicks import click_attribution
-from tests.support import at, frame, physical_plan, settings, write_tables
+from bannercast.session import with_settings
+from tests.support import at, frame, physical_plan, write_tables
 
 ROWS = 30_000
 KEYS = [0 if number % 3 == 0 else number % 997 + 1 for number in range(ROWS)]
@@ -24,7 +25,7 @@ SIZES = Counter(KEYS)
 @pytest.fixture
 def rows(spark, as_if_large):
     """``id, key``, in a table that Spark takes for a large one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40"}):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40"}):
         numbers = spark.range(ROWS, numPartitions=8)
         yield numbers.selectExpr("id", "if(id % 3 = 0, 0, id % 997 + 1) AS key")
 

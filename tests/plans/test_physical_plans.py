@@ -8,8 +8,9 @@ from bannercast.plans import queries
 from bannercast.plans.history import PastRuns
 from bannercast.plans.run import open_run
 from bannercast.reports import audience, categories, clicks, delivery, feed_health, growth
+from bannercast.session import with_settings
 from bannercast.sources.tables import Sources
-from tests.support import at, physical_plan, settings
+from tests.support import at, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -18,7 +19,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "1000",
     }
-    with settings(spark, values):
+    with with_settings(spark, values):
         yield
 
 
@@ -27,7 +28,9 @@ def scans(plan: str, table: str) -> list[str]:
 
 
 def test_profiles_read_samples_once_and_push_filters_down(spark, small_dir):
-    plan = physical_plan(open_run(spark, small_dir).profiles)
+    run = open_run(spark, small_dir)
+    plan = physical_plan(run.targets) + physical_plan(run.profiles)
+    assert len(scans(plan, "campaign_log")) == 1
     assert len(scans(plan, "twitch_stream_detail")) == len(scans(plan, "afreeca_broad_detail")) == 1
     for table in ("campaign_log", "click_tracking", "twitch_stream", "afreeca_broad"):
         pushed = r"PushedFilters: .*GreaterThan\(\w+,2024-01-01T12:00\)"

@@ -1,7 +1,7 @@
 """Helpers to write input tables and to compare a result with a SQL statement."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
@@ -51,22 +51,6 @@ def files_under(folder: Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def write_rows(path: Path, table: str, rows) -> None:
     """Write tuples as one Parquet file with the table's declared schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
