@@ -11,7 +11,9 @@ lists the table's folders. Files of a failed change are in no manifest and are n
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from itertools import chain
+from time import monotonic
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
@@ -75,6 +77,8 @@ class VersionedTable:
         self._versions = Folder(spark, f"{path}/versions")
         names = self._versions.names()
         self._seen = self._load(names[-1]) if names else Version()
+        # The folders that this object wrote, and since when each has been superseded.
+        self._written: dict[str, float | None] = {}
 
     def current(self) -> Version:
         """The latest version. Looking for successors is cheaper than listing all of them again."""
@@ -126,6 +130,7 @@ class VersionedTable:
             rows = rows.select(*self.schema.names).unionByName(self._read_folders(small))
         for partition, folder in self.stage(rows).items():
             folders.setdefault(partition, []).append(folder)
+            self._written[folder] = None
         self._commit(folders, notes)
 
     def annotate(self, **notes: Any) -> None:
@@ -145,6 +150,15 @@ class VersionedTable:
         writer.parquet(f"{self.path}/{change}")
         return self._folders_of(change)
 
+    def remove_superseded(self, grace: timedelta) -> None:
+        """Delete the folders that this object wrote, once they have been unused for some time."""
+        now = monotonic()
+        for folder in self._written.keys() - set(chain(*self.current().folders.values())):
+            since = self._written[folder] = self._written[folder] or now
+            if now - since >= grace.total_seconds():
+                Folder(self.spark, self.path).remove(folder)
+                del self._written[folder]
+
     def unused_folders(self, kept_versions: int = 2) -> list[str]:
         """Folders that none of the latest versions needs, which an operator may delete.
 

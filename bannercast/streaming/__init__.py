@@ -1,8 +1,9 @@
 """Tables that Structured Streaming keeps current as log files arrive.
 
 Rows can be weeks late and must still count, so there is no point at which a watermark could drop
-state. The state is therefore kept in partitioned tables, and a batch leaves alone the partitions
-that it does not touch. See ``streaming.job`` for how each batch takes effect exactly once.
+state. A batch touches only its own part of it: the keys that it names in Spark's state store, or
+the partitions that it reaches in a table. See ``streaming.job`` for how each batch takes effect
+exactly once.
 
 Functions of ``(spark, data_dir)`` replay the stored logs through a job and return its table.
 """

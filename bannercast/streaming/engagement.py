@@ -12,7 +12,7 @@ from bannercast.plans.engagement import read_counts
 from bannercast.rules import CHANNEL, TICK_SECONDS
 from bannercast.sources.tables import Sources
 from bannercast.storage.table import Change
-from bannercast.streaming.job import FINE, Layout, LiveJob, Step, days_near
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step, appended, days_near
 from bannercast.streaming.replay import replay_logs
 
 
@@ -50,7 +50,7 @@ class DailyClicks(LiveJob):
 class LatestFollowers(LiveJob):
     """Each channel's last good follower count, which a failed request does not reset.
 
-    Rows are stored in buckets of channels, and a batch reads and rewrites only its own buckets.
+    A batch appends a row for each of its channels, and reads nothing.
     """
 
     feeds = ("follower_response",)
@@ -61,7 +61,6 @@ class LatestFollowers(LiveJob):
             "latest_followers",
             "platform string, streamer_id string, followers bigint, succeeded_at timestamp_ntz,"
             " attempted_at timestamp_ntz",
-            layout.bucket_of(*CHANNEL),
         )
 
     def events(self, streams: Sources) -> DataFrame:
@@ -81,7 +80,10 @@ class LatestFollowers(LiveJob):
         )
 
     def steps(self) -> Sequence[Step]:
-        return [(self.table, lambda batch: self.table.merged_with(batch, self.reduce))]
+        return [(self.table, lambda batch: appended(self.table, batch, self.reduce))]
+
+    def read(self) -> DataFrame:
+        return self.reduce(self.table.read())
 
 
 class UnbackedClicks(LiveJob):

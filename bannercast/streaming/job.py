@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ class Layout:
     """How finely tables are partitioned. A partition is the least that a batch reads or rewrites.
 
     Attributes:
-        buckets: The partitions of a table that is looked up by key.
+        buckets: The partitions of a table that is looked up by key, and the least of keyed state.
         hours: The hours in one partition of samples; a divisor of 24.
     """
 
@@ -54,10 +55,15 @@ class LiveJob(ABC):
 
     Tables other than the feeds come from ``static`` and are taken as they are at each batch;
     a later change to them does not revise what is stored.
+
+    A job deletes the files that it wrote once they have been superseded for ``grace``, which is how
+    long a reader may take. It leaves those of earlier runs to ``VersionedTable.unused_folders``.
     """
 
     feeds: Sequence[str]
     table: VersionedTable
+    batch_id: int
+    grace = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
         self.spark = spark
@@ -110,7 +116,7 @@ class LiveJob(ABC):
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Apply a batch to each table that does not have it yet."""
-        self.static = self.static.reopened()
+        self.static, self.batch_id = self.static.reopened(), batch_id
         with scratch_scope(self.spark):
             batch = materialize(self.reduce(events))
             notes = self.begin(batch) | {"batch": batch_id}
@@ -121,6 +127,7 @@ class LiveJob(ABC):
                     table.replace(*change, **notes)
                 else:
                     table.annotate(**notes)
+                table.remove_superseded(self.grace)
 
     def first_value(self, setting: str, value: str) -> str:
         """The value that a setting had when the folder was begun; a new folder takes this one."""
@@ -135,6 +142,20 @@ class LiveJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
 
+def appended(
+    table: VersionedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> Change:
+    """Add rows to a log that its readers ``merge``, and store it merged once it has tripled.
+
+    A batch thus writes its own rows, and the rare merges cost no more than a few times that.
+    """
+    files = Folder(table.spark, table.path)
+    sizes = [files.size(folder) for folder in chain(*table.current().folders.values())]
+    if sum(sizes) <= 3 * max(sizes, default=0):
+        return Change.adding(rows)
+    return Change.replacing_all(merge(table.read().unionByName(rows.select(*table.schema.names))))
+
+
 def days_near(rows: DataFrame, time: str, reach: timedelta) -> set[str]:
     """Partition names of the days that come within ``reach``, half a day at most, of any row."""
     ends = F.array(F.to_date(F.col(time) - reach), F.to_date(F.col(time) + reach))

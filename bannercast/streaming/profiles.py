@@ -1,20 +1,21 @@
 """Profiles kept current from all the feeds, without going back to earlier raw rows."""
 
 from abc import abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
+from threading import Thread
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from bannercast.operators.combine import Measures, combine, union_all
-from bannercast.plans.engagement import (
-    average_daily_clicks,
-    latest_followers,
-    read_counts,
-    with_followers,
-)
+from bannercast.operators.combine import union_all
+from bannercast.operators.skew import splittable_join
+from bannercast.plans.engagement import read_counts
 from bannercast.plans.facts import (
     TALLY_KEY,
     TALLY_MEASURES,
@@ -22,56 +23,43 @@ from bannercast.plans.facts import (
     in_accepted_categories,
     tally,
 )
-from bannercast.plans.profiles import (
-    PROFILE_COLUMNS,
-    PROFILE_SCHEMA,
-    assemble_offers,
-    summarize_channels,
-)
-from bannercast.plans.targets import select_targets
+from bannercast.plans.profiles import PROFILE_COLUMNS, PROFILE_SCHEMA
 from bannercast.rules import BROADCAST, CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.platforms import SAMPLE_TABLES
-from bannercast.sources.tables import Sources
+from bannercast.sources.tables import Sources, from_first_of
 from bannercast.storage.scratch import materialize
-from bannercast.storage.table import Change, VersionedTable
-from bannercast.streaming.job import FINE, Layout, LiveJob, Step
+from bannercast.storage.table import Change
+from bannercast.streaming import summaries
+from bannercast.streaming.job import FINE, Layout, LiveJob, Step, appended
 from bannercast.streaming.replay import replay_logs
+from bannercast.streaming.state import KeyedRows
 
-ACTIVITY: Measures = {"ticks": F.sum, "clicks": F.sum}
-TALLY_SCHEMA = """platform string, stream_id string, game_id string, sample_hour int,
-    samples bigint, viewer_samples bigint, viewer_sum bigint, peakview int"""
+ACTIVITY = ("ticks", "clicks")
 
 
 class ProfileJob(LiveJob):
-    """Folds every batch into three stored summaries, and renews the profiles that it affects.
+    """Folds every batch into keyed state, and renews the profiles that it affects.
 
-    Samples are tallied for all channels, since a creator may reach enough ticks only later. All
-    tables are split into buckets of channels or creators, and a batch opens only its own buckets.
+    Samples are tallied for all channels, since a creator may reach enough ticks only later. A batch
+    reads and writes the state of just its own broadcasts, channels and creators, and appends those
+    channels' profiles to a log.
     """
 
+    # The cutoffs before and after the batch at hand.
+    cutoffs: tuple[Column, Column]
+
     def __init__(
         self, spark: SparkSession, static: Sources, folder: str, rules: Rules, layout: Layout
     ):
         super().__init__(spark, static, folder, layout)
         self.rules = rules
-        by_channel, self._by_creator = layout.bucket_of(*CHANNEL), layout.bucket_of("creator_id")
-        self.tallies = self.open_table(
-            "tallies",
-            f"{TALLY_SCHEMA}, streamer_id string, started_at timestamp_ntz",
-            F.concat_ws("_", F.to_date("started_at"), by_channel),
-        )
-        self.activity = self.open_table(
-            "activity",
-            "creator_id string, day date, ticks bigint, clicks bigint",
-            F.concat_ws("_", "day", self._by_creator),
-        )
-        self.followers = self.open_table(
-            "followers",
-            "platform string, streamer_id string, followers bigint, fetched_at timestamp_ntz",
-            by_channel,
+        parts = max(layout.buckets, spark.sparkContext.defaultParallelism)
+        self.tallies, self.summaries = (
+            KeyedRows(spark, f"{folder}/tallies", summaries.BROADCAST_SCHEMA, BROADCAST, parts),
+            KeyedRows(spark, f"{folder}/sums", summaries.SUMMARY_SCHEMA, summaries.OWNER, parts),
         )
         self.table = self.open_table(
-            "profiles", f"platform string, streamer_id string, {PROFILE_SCHEMA}", by_channel
+            "profiles", f"platform string, streamer_id string, batch bigint, {PROFILE_SCHEMA}"
         )
 
     @abstractmethod
@@ -79,14 +67,19 @@ class ProfileJob(LiveJob):
         """The feeds ``ticks`` and ``clicks`` with ``creator_id`` and ``day``, and any others."""
 
     @abstractmethod
-    def placed_tallies(self, batch: DataFrame) -> DataFrame:
-        """The tallies that count from this batch on, with their broadcast's channel and start."""
+    def broadcasts_for(self, batch: DataFrame) -> DataFrame:
+        """Broadcasts whose tallies are to be placed on their channel, or looked at again."""
+
+    def activity_changes(self, batch: DataFrame) -> DataFrame:
+        """By how many ``ticks`` and ``clicks`` the creators' days change."""
+        return activity_in(batch)
 
     def events(self, streams: Sources) -> DataFrame:
         """All feeds as one stream, so that a batch is one consistent step for all summaries."""
+        responses = read_counts(streams.responses())
         feeds = {
             "samples": categorized_samples(streams.samples()).select(*TALLY_KEY, "viewer"),
-            "responses": read_counts(streams.responses()).drop("body"),
+            "responses": responses.select(*CHANNEL, "fetched_at", "followers"),
             **self.logs(streams),
         }
         return union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
@@ -98,54 +91,60 @@ class ProfileJob(LiveJob):
         return reduced.withColumns(counts)
 
     def steps(self) -> Sequence[Step]:
-        return [
-            (self.tallies, self._add_tallies),
-            (self.activity, lambda batch: add_to(self.activity, activity_in(batch), ACTIVITY)),
-            (self.followers, self._add_responses),
-            (self.table, self._renew_profiles),
-        ]
-
-    def news(self, batch: DataFrame) -> list[DataFrame]:
-        """Rows that name the channels whose profiles may have changed."""
-        active = self.static.accounts().join(batch, "creator_id", "left_semi")
-        return [self.placed_tallies(batch), batch.where("feed = 'responses'"), active]
-
-    def in_lookback(self, tallies: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """What counts of the stored tallies and daily activity."""
-        return tallies, activity
-
-    def _add_tallies(self, batch: DataFrame) -> Change | None:
-        tallies = in_accepted_categories(self.placed_tallies(batch), self.static)
-        return add_to(self.tallies, tallies, TALLY_MEASURES)
-
-    def _add_responses(self, batch: DataFrame) -> Change | None:
-        responses = batch.where("feed = 'responses'").select(*self.followers.schema.names)
-        change = self.followers.merged_with(responses, latest_followers)
-        return change if change.partitions else None
-
-    def _renew_profiles(self, batch: DataFrame) -> Change | None:
-        affected = union_all(rows.select(*CHANNEL) for rows in self.news(batch))
-        affected = materialize(affected.distinct())
-        accounts = self.static.accounts().join(affected, list(CHANNEL), "left_semi")
-        bucketings = self.table.partition_by, self._by_creator
-        both = (F.collect_set(bucket.cast("string")) for bucket in bucketings)
-        buckets, creator_buckets = accounts.agg(*both).first()
-        if not buckets:
-            return None
-        tallies, activity = self.in_lookback(
-            _read_buckets(self.tallies, buckets).join(affected, list(CHANNEL), "left_semi"),
-            _read_buckets(self.activity, creator_buckets),
+        return [(self.table, self._renew_profiles)]
+
+    def read(self) -> DataFrame:
+        return _current(self.table.read()).select("platform", *PROFILE_COLUMNS)
+
+    def start(self, *arguments: Any, **settings: Any) -> StreamingQuery:
+        """The queries that keep the state end with the one that is returned."""
+        query = super().start(*arguments, **settings)
+
+        def close_afterwards() -> None:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+            self.close()
+
+        Thread(target=close_afterwards, daemon=True).start()
+        return query
+
+    def close(self) -> None:
+        self.tallies.stop()
+        self.summaries.stop()
+
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        """Update the batch's broadcasts, and give all that the batch adds to any summary."""
+        before, cutoff = self.cutoffs
+        known = self.broadcasts_for(batch).select(*BROADCAST, "streamer_id", "started_at")
+        tallies = in_accepted_categories(tallies_in(batch), self.static)
+        old, new = self.tallies.update(
+            self.batch_id,
+            union_all([tallies, known.withColumn("is_known", F.lit(True))]),
+            partial(summaries.merge_broadcasts, cutoff=cutoff),
         )
-        channels = summarize_channels(tallies, self.static.category_labels(), self.rules)
-        tick_counts = combine(activity, ["creator_id"], {"ticks": F.sum})
-        renewed = assemble_offers(
-            select_targets(tick_counts, accounts, self.rules),
-            with_followers(channels, self.followers.read(buckets)),
-            average_daily_clicks(activity.where("clicks > 0")),
-            self.rules,
+        response = "struct(fetched_at, coalesce(followers, 0) AS followers) AS response"
+        return union_all(
+            [
+                summaries.channel_shares(old, before, -1),
+                summaries.channel_shares(new, cutoff, 1),
+                batch.where("feed = 'responses'").selectExpr(*CHANNEL, response),
+                self.activity_changes(batch).select("creator_id", "day", *ACTIVITY),
+            ]
         )
-        kept = self.table.read(buckets).join(affected, list(CHANNEL), "left_anti")
-        return Change(union_all([kept, renewed]), buckets)
+
+    def _renew_profiles(self, batch: DataFrame) -> Change:
+        changes, everyone = materialize(self._changes(batch)), self.static.accounts()
+        active = everyone.join(changes.select("creator_id").distinct(), "creator_id", "left_semi")
+        affected = changes.select(*CHANNEL).union(active.select(*CHANNEL)).distinct()
+        accounts = materialize(everyone.join(affected, list(CHANNEL), "left_semi"))
+        asked = [accounts.select(*CHANNEL), accounts.select("creator_id")]
+        merge = partial(summaries.merge_summaries, cutoff=self.cutoffs[1])
+        _, sums = self.summaries.update(self.batch_id, union_all([changes, *asked]), merge)
+        renewed = summaries.profiles_of(sums, accounts, self.static.category_labels(), self.rules)
+        # A row without a creator supersedes a channel's profiles even if it has none any more.
+        entries = union_all([renewed, accounts.select(*CHANNEL).distinct()])
+        entries = entries.withColumn("batch", F.lit(self.batch_id))
+        return appended(self.table, entries, _current)
 
 
 class LiveProfiles(ProfileJob):
@@ -170,11 +169,11 @@ class LiveProfiles(ProfileJob):
         begun = self.first_value("as_of", (as_of or now).isoformat())
         if as_of and begun != as_of.isoformat():
             raise ValueError(f"{folder} holds profiles as of {begun}, not {as_of.isoformat()}")
-        self.cutoff = rules.cutoff(datetime.fromisoformat(begun))
+        self.cutoffs = (rules.cutoff(datetime.fromisoformat(begun)),) * 2
 
     def logs(self, streams: Sources) -> dict[str, DataFrame]:
         def recent_days(log: DataFrame, time: str) -> DataFrame:
-            recent = log.where(F.col(time) > self.cutoff)
+            recent = log.where(F.col(time) > self.cutoffs[1])
             return recent.select("creator_id", F.to_date(time).alias("day"))
 
         return {
@@ -182,12 +181,10 @@ class LiveProfiles(ProfileJob):
             "clicks": recent_days(streams.clicks(), "clicked_at"),
         }
 
-    def placed_tallies(self, batch: DataFrame) -> DataFrame:
-        broadcasts = self.static.broadcasts().dropna().where(F.col("started_at") > self.cutoff)
-        return tallies_in(batch).join(broadcasts, list(BROADCAST))
-
-    def read(self) -> DataFrame:
-        return self.table.read().select("platform", *PROFILE_COLUMNS)
+    def broadcasts_for(self, batch: DataFrame) -> DataFrame:
+        tallies = tallies_in(batch)
+        candidates = self.static.broadcasts().where(from_first_of(tallies))
+        return candidates.join(tallies, list(BROADCAST), "left_semi")
 
 
 def tallies_in(batch: DataFrame) -> DataFrame:
@@ -198,17 +195,11 @@ def activity_in(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("feed").isin(*ACTIVITY))
 
 
-def add_to(table: VersionedTable, rows: DataFrame, measures: Measures) -> Change | None:
-    """Add rows, if there are any, to a summary whose key is all its columns but the measures."""
-    keys = [name for name in table.schema.names if name not in measures]
-    add_up = partial(combine, keys=keys, measures=measures)
-    change = table.merged_with(rows.select(*table.schema.names), add_up)
-    return change if change.partitions else None
-
-
-def _read_buckets(table: VersionedTable, buckets: Collection[str]) -> DataFrame:
-    """All days of some buckets."""
-    return table.read({name for name in table.partitions() if name.partition("_")[2] in buckets})
+def _current(log: DataFrame) -> DataFrame:
+    """Each channel's profiles from the last batch that renewed it."""
+    last = log.groupBy(*CHANNEL).agg(F.max("batch").alias("batch"))
+    profiles = log.where("creator_id IS NOT NULL")
+    return splittable_join(profiles, last, [*CHANNEL, "batch"], "left_semi")
 
 
 def streaming_creator_profiles(

@@ -1,31 +1,23 @@
 """Profiles over a trailing month that moves with the ad log."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment
-from bannercast.operators.combine import combine, union_all
-from bannercast.plans.facts import TALLY_KEY, TALLY_MEASURES
+from bannercast.operators.combine import union_all
 from bannercast.plans.profiles import PROFILE_COLUMNS
-from bannercast.rules import BROADCAST, DEFAULT_RULES, Rules
+from bannercast.rules import DEFAULT_RULES, Rules
 from bannercast.sources.platforms import PLATFORMS
 from bannercast.sources.tables import Sources
-from bannercast.storage.scratch import materialize
 from bannercast.storage.table import Change, VersionedTable
 from bannercast.streaming.job import FINE, Layout, Step
-from bannercast.streaming.profiles import (
-    ACTIVITY,
-    TALLY_SCHEMA,
-    LiveProfiles,
-    ProfileJob,
-    activity_in,
-    tallies_in,
-)
+from bannercast.streaming.profiles import ACTIVITY, LiveProfiles, ProfileJob, activity_in
 from bannercast.streaming.replay import replay_logs
+from bannercast.streaming.summaries import may_count
 
 # Until the first tick nothing expires, and nobody has enough ticks for a profile.
 _BEFORE_ANY_TICK = datetime(100, 1, 1)
@@ -34,9 +26,9 @@ _BEFORE_ANY_TICK = datetime(100, 1, 1)
 class RollingProfiles(ProfileJob):
     """The month ends at the latest tick seen, and broadcasts arrive as a feed too.
 
-    When the cutoff moves, the channels with rows between its old and new place are renewed, and
-    the days before it are dropped. Whole days count from daily sums, and only the day that it cuts
-    through from exact times. Samples that come before their broadcast wait for it.
+    Two tables list the broadcasts, ticks and clicks of the month by day. When the cutoff moves,
+    they tell what lies between its old and its new place, and just that is taken out of the sums.
+    The days before it are then removed from the tables, and their tallies from the state.
     """
 
     feeds = (*LiveProfiles.feeds, *(platform.broadcasts.table for platform in PLATFORMS))
@@ -50,16 +42,15 @@ class RollingProfiles(ProfileJob):
         layout: Layout = FINE,
     ):
         super().__init__(spark, static, folder, rules, layout)
-        by_broadcast = layout.bucket_of(*BROADCAST)
         self.broadcasts = self.open_table(
             "broadcasts",
             "platform string, stream_id string, streamer_id string, started_at timestamp_ntz",
-            by_broadcast,
+            F.to_date("started_at"),
         )
-        self.waiting = self.open_table("waiting_tallies", TALLY_SCHEMA, by_broadcast)
-        self.exact = self.open_table(
-            "activity_times",
-            "creator_id string, day date, time timestamp_ntz, ticks bigint, clicks bigint",
+        self.activity = self.open_table(
+            "activity",
+            "creator_id string, day date, time timestamp_ntz, ticks bigint, clicks bigint,"
+            " batch bigint",
             F.col("day"),
         )
 
@@ -74,70 +65,66 @@ class RollingProfiles(ProfileJob):
         }
 
     def begin(self, batch: DataFrame) -> dict[str, Any]:
-        """Move the clock, and find the broadcasts of new and waiting samples."""
+        """Move the clock."""
         before = self._stored_as_of()
         as_of = F.greatest(F.max(F.when(F.col("ticks") > 0, F.col("time"))), moment(before))
-        clock = batch.agg(as_of, self.rules.cutoff(as_of), self.rules.cutoff(before))
-        now, self._cutoff, self._cutoff_before = clock.first()
-
-        self._buckets = self.broadcasts.partitions_of(batch.where("stream_id IS NOT NULL"))
-        stored = self.broadcasts.read(self._buckets)
-        self._known = stored.unionByName(_broadcasts_in(batch).select(stored.columns)).distinct()
-        self._unplaced = self.waiting.read(self._buckets).unionByName(tallies_in(batch))
-        cut_day = F.to_date(moment(self._cutoff))
-        needed = self._known.dropna().where(F.to_date("started_at") >= cut_day)
-        self._placed = materialize(self._unplaced.join(needed, list(BROADCAST)))
+        now, *cutoffs = batch.agg(as_of, *map(self.rules.cutoff, (before, as_of))).first()
+        self.cutoffs = tuple(map(moment, cutoffs))
+        self._moved, self._cut_day = sorted(cutoffs), cutoffs[1].date().isoformat()
         return {"as_of": now.isoformat()}
 
-    def placed_tallies(self, batch: DataFrame) -> DataFrame:
-        return self._placed
-
     def steps(self) -> Sequence[Step]:
         return [
-            (self.broadcasts, lambda batch: Change.adding(_broadcasts_in(batch))),
-            (self.exact, lambda batch: Change.adding(activity_in(batch))),
+            (self.broadcasts, self._list_broadcasts),
+            (self.activity, self._list_activity),
             *super().steps(),
-            (self.waiting, self._keep_waiting),
         ]
 
+    def broadcasts_for(self, batch: DataFrame) -> DataFrame:
+        crossed = self._crossed(self.broadcasts, F.col("started_at"))
+        expired = self.broadcasts.read(self._expired(self.broadcasts))
+        return union_all([_broadcasts_in(batch), crossed, expired])
+
+    def activity_changes(self, batch: DataFrame) -> DataFrame:
+        time = F.col("time")
+        counted, counts = ((time > cutoff).cast("int") for cutoff in self.cutoffs)
+        crossed = self._crossed(self.activity, time).where(F.col("batch") < self.batch_id)
+        corrections = {name: F.col(name) * (counts - counted) for name in ACTIVITY}
+        return union_all([activity_in(batch).where(counts == 1), crossed.withColumns(corrections)])
+
     def process(self, events: DataFrame, batch_id: int) -> None:
         super().process(events, batch_id)
-        for table in (self.tallies, self.activity, self.exact):
-            if expired := {name for name in table.partitions() if name < str(self._cutoff.date())}:
+        for table in (self.broadcasts, self.activity):
+            if expired := self._expired(table):
                 table.replace(table.read(()), expired)
+            # Nobody else reads these tables.
+            table.remove_superseded(grace=timedelta(0))
 
-    def news(self, batch: DataFrame) -> list[DataFrame]:
-        """At the end of a month the cutoff can also step back, within its day."""
-        first, last = sorted([self._cutoff_before, self._cutoff])
+    def read(self) -> DataFrame:
+        as_of = moment(self._stored_as_of()).alias("as_of")
+        return super().read().select("platform", as_of, *PROFILE_COLUMNS)
 
-        def crossed(table: VersionedTable, time: str) -> DataFrame:
-            days = str(first.date()), str(last.date())
-            names = {name for name in table.partitions() if days[0] <= name[:10] <= days[1]}
-            return table.read(names).where(F.col(time).between(moment(first), moment(last)))
+    def _list_broadcasts(self, batch: DataFrame) -> Change:
+        return Change.adding(_broadcasts_in(batch).where(may_count(self.cutoffs[1])))
 
-        activity = crossed(self.exact, "time")
-        expiring = self.static.accounts().join(activity, "creator_id", "left_semi")
-        return [*super().news(batch), crossed(self.tallies, "started_at"), expiring]
+    def _list_activity(self, batch: DataFrame) -> Change:
+        needed = activity_in(batch).where(F.col("day") >= F.to_date(self.cutoffs[1]))
+        return Change.adding(needed.withColumn("batch", F.lit(self.batch_id)))
 
-    def in_lookback(self, tallies: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cutoff = moment(self._cutoff)
-        part_day = self.exact.read([str(self._cutoff.date())]).where(F.col("time") > cutoff)
-        part_day = combine(part_day, ["creator_id", "day"], ACTIVITY)
-        whole_days = activity.where(F.col("day") > F.to_date(cutoff))
-        return tallies.where(F.col("started_at") > cutoff), union_all([whole_days, part_day])
+    def _crossed(self, table: VersionedTable, time: Column) -> DataFrame:
+        """The rows that the cutoff passes in this batch, in either direction."""
+        first, last = self._moved
+        days = first.date().isoformat(), last.date().isoformat()
+        names = {name for name in table.partitions() if first < last and days[0] <= name <= days[1]}
+        return table.read(names).where((time > moment(first)) & (time <= moment(last)))
 
-    def read(self) -> DataFrame:
-        as_of = moment(self._stored_as_of()).alias("as_of")
-        return self.table.read().select("platform", as_of, *PROFILE_COLUMNS)
+    def _expired(self, table: VersionedTable) -> set[str]:
+        return {day for day in table.partitions() if day < self._cut_day}
 
     def _stored_as_of(self) -> datetime:
         stored = self.table.current().notes.get("as_of")
         return datetime.fromisoformat(stored) if stored else _BEFORE_ANY_TICK
 
-    def _keep_waiting(self, batch: DataFrame) -> Change:
-        waiting = self._unplaced.join(self._known, list(BROADCAST), "left_anti")
-        return Change(combine(waiting, TALLY_KEY, TALLY_MEASURES), self._buckets)
-
 
 def _broadcasts_in(batch: DataFrame) -> DataFrame:
     return batch.where("feed = 'broadcasts'")

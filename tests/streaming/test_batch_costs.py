@@ -1,6 +1,10 @@
-"""One more row for a well-filled table opens and changes only the partitions that it concerns."""
+"""A batch for a well-filled table reads and changes only the keys or partitions it concerns."""
 
 from collections import defaultdict
+from contextlib import closing
+from datetime import timedelta
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -9,8 +13,9 @@ from bannercast.sources.tables import Sources
 from bannercast.storage.table import VersionedTable
 from bannercast.streaming.ads import AdSessions
 from bannercast.streaming.engagement import LatestFollowers
-from bannercast.streaming.job import Layout
+from bannercast.streaming.job import COARSE, Layout
 from bannercast.streaming.profiles import LiveProfiles
+from bannercast.streaming.rolling import RollingProfiles
 from bannercast.streaming.samples import BroadcastBoard, SampleIngest, SurgeAlerts
 from tests.creators import Broadcast, Creator, write_creators
 from tests.support import at, write_tables
@@ -62,17 +67,38 @@ def filled(spark, tmp_path, monkeypatch):
     return fill
 
 
-def test_profiles(filled):
-    cost_of = filled(LiveProfiles, DEFAULT_AS_OF)
-    stranger = cost_of(click_tracking=[("stranger", at("2024-01-25"))])
-    assert stranger.keys() == {"activity"} and list(map(len, stranger["activity"])) == [0, 1]
-
-    cost = cost_of(**LATE_SAMPLE)
-    (bucket,) = cost["profiles"][1]
-    assert cost["profiles"][0] == {bucket} and cost["followers"] == ({bucket}, set())
-    assert cost["tallies"][1] == {f"2024-01-11_{bucket}"} and cost["activity"][1] == set()
-    for table in ("tallies", "activity"):
-        assert len({name.partition("_")[2] for name in cost[table][0]}) == 1
+def appended_rows(job, folders_before: list[str]) -> int:
+    folders = job.table.current().folders[""]
+    assert folders[:-1] == folders_before
+    return job.spark.read.parquet(f"{job.table.path}/{folders[-1]}").count()
+
+
+@pytest.mark.parametrize("make_job", [partial(LiveProfiles, as_of=DEFAULT_AS_OF), RollingProfiles])
+def test_profiles_cost_the_same_among_ten_times_the_channels(spark, tmp_path, make_job):
+    def cost_among(channels: int) -> list[int]:
+        creators = {f"c{n}": Creator(ticks=7) for n in range(channels)}
+        # A channel of the batch also has more broadcasts than before.
+        creators["c0"] = Creator([Broadcast()] * (channels // 10), ticks=channels)
+        static = Sources.parquet(spark, write_creators(tmp_path / f"in{channels}", **creators))
+        samples = [(f"c{n}/0", 7, "g1", at("2024-01-10 21:00")) for n in range(500)]
+        batch = Sources.parquet(spark, write_tables(tmp_path / "new", twitch_stream_detail=samples))
+        with closing(make_job(spark, static, f"{tmp_path}/{channels}", layout=COARSE)) as job:
+            job.process(job.events(static), 0)
+            before = job.table.current().folders[""]
+            job.process(job.events(batch), 1)
+            costs = [appended_rows(job, before)]
+            for state in (job.tallies, job.summaries):
+                state.query.processAllAvailable()
+                (store,) = state.query.lastProgress.stateOperators
+                assert store.numRowsTotal >= channels
+            for state, direction in product(("tallies", "sums"), ("answers", "results")):
+                handed = spark.read.parquet(f"{job.folder}/{state}/{direction}/1")
+                costs.append(handed.selectExpr("explode(rows)").count())
+            assert job.read().where("viewer = 95").count() == 499
+        return costs
+
+    costs = cost_among(500)
+    assert costs == cost_among(5000) and max(costs) <= 7 * 500
 
 
 def test_broadcast_board(filled):
@@ -88,10 +114,24 @@ def test_ad_sessions(filled):
     assert cost == {"ad_sessions": ({"2024-01-11_2024-01-11"},) * 2}
 
 
-def test_latest_followers(filled):
-    response = ("twitch", "c1", at("2024-01-27"), '{"total": 2}')
-    read, written = filled(LatestFollowers)(follower_response=[response])["latest_followers"]
-    assert read == written and len(read) == 1
+def test_followers_are_appended_and_merged_once_the_log_has_tripled(spark, tmp_path, empty_dir):
+    job = LatestFollowers(spark, Sources.parquet(spark, empty_dir), f"{tmp_path}/job")
+
+    def answer(batch_id: int, channels: int) -> None:
+        body, time = f'{{"total": {batch_id}}}', at("2024-01-27", batch_id)
+        rows = [("twitch", f"c{n}", time, body) for n in range(channels)]
+        data_dir = write_tables(tmp_path / str(batch_id), follower_response=rows)
+        job.process(job.events(Sources.parquet(spark, data_dir)), batch_id)
+
+    answer(0, 5000)
+    before = job.table.current().folders[""]
+    answer(1, 500)
+    assert appended_rows(job, before) == 500
+    job.grace = timedelta(0)
+    for batch_id in (2, 3, 4):
+        answer(batch_id, 5000)
+    assert spark.read.parquet(f"{job.table.path}/data/*").count() == 5000
+    assert job.read().groupBy("followers").count().collect() == [(4, 5000)]
 
 
 def test_sample_ingest(filled):

@@ -1,7 +1,9 @@
 """Live tables between batches: late rows revise them, and a stop in mid-batch does no harm."""
 
+from contextlib import closing
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,11 +12,12 @@ from bannercast.sources.tables import Sources
 from bannercast.storage.table import VersionedTable
 from bannercast.streaming.ads import AdSessions, AdTargets
 from bannercast.streaming.engagement import DailyClicks, LatestFollowers, UnbackedClicks
+from bannercast.streaming.job import COARSE
 from bannercast.streaming.profiles import LiveProfiles
 from bannercast.streaming.rolling import RollingProfiles
 from bannercast.streaming.samples import BroadcastBoard, SampleIngest, SurgeAlerts
 from tests.creators import Broadcast, Creator, creator_tables, write_creators
-from tests.support import at, write_rows
+from tests.support import at, write_rows, write_tables
 
 DAY = 86400
 
@@ -167,11 +170,45 @@ def test_rolling_profiles_wait_for_broadcasts_and_expire_by_themselves(deliver):
     broadcasts = feeds.pop("twitch_stream")
     assert rows(deliver(RollingProfiles, **feeds), "creator_id") == []
     job = deliver(RollingProfiles, twitch_stream=broadcasts)
-    assert rows(job, "creator_id") == [("one",), ("two",)] and not job.waiting.partitions()
+    assert rows(job, "creator_id") == [("one",), ("two",)]
+    assert job.tallies.read().where("is_known IS NULL").isEmpty()
 
     month_later = at("2024-02-10 19:59:59")
     job = deliver(RollingProfiles, campaign_log=[("unknown", month_later, "CPM")])
     assert rows(job, "creator_id", "as_of") == [("two", month_later)]
-    assert {name[:10] for name in job.tallies.partitions()} == {"2024-01-10"}
+    assert job.tallies.read().where("samples > 0").select("stream_id").collect() == [("two/0",)]
     job = deliver(RollingProfiles, campaign_log=[("unknown", at("2024-02-10 20:00"), "CPM")])
     assert rows(job, "creator_id") == []
+
+
+def test_rolling_profiles_step_back_survive_stops_and_free_files(spark, tmp_path, monkeypatch):
+    loud, quiet = Broadcast([(18, "g1", 900)], "2024-02-29 20:00"), Broadcast(start="2024-03-10")
+    tables = creator_tables(one=Creator([loud, quiet], ticked_at="2024-03-10", clicks=[]))
+    tables["click_tracking"] = [("one", at("2024-02-29 20:00"))] * 5 + [("one", at("2024-03-10"))]
+    static = Sources.parquet(spark, write_tables(tmp_path / "in", **tables))
+
+    def stop(*arguments, **notes):
+        raise OSError("made up for the test")
+
+    def tick(batch_id: int, time: str) -> list[tuple]:
+        folder = write_tables(tmp_path / uuid4().hex, campaign_log=[("other", at(time), "CPM")])
+        job.process(job.events(Sources.parquet(spark, folder)), batch_id)
+        return rows(job, "viewer", "peakview", "ctr")
+
+    with closing(RollingProfiles(spark, static, f"{tmp_path}/job", layout=COARSE)) as job:
+        job.process(job.events(static), 0)
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            patch.setattr(job.table, "replace", stop)
+            tick(1, "2024-03-29 23:00")
+        assert tick(1, "2024-03-29 23:00") == [(100, 100, 1)]
+        # A month before the 30th of March is the 29th of February again.
+        assert tick(2, "2024-03-30 01:00") == [(500, 900, 3)]
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+            patch.setattr(job.activity, "remove_superseded", lambda grace: grace or stop())
+            tick(3, "2024-04-01 00:00")
+        assert tick(3, "2024-04-01 00:00") == tick(4, "2024-04-01 00:10") == [(100, 100, 1)]
+    for file in (tmp_path / "job").rglob("*.parquet"):
+        stored = pq.ParquetFile(file).read().to_pylist()
+        for row in (row for packed in stored for row in packed.get("rows") or [packed]):
+            is_expired = "2024, 2, 29" in repr(row)
+            assert not (is_expired and any(map(row.get, ["samples", "clicks", "peakview"])))
