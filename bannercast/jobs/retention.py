@@ -1,18 +1,20 @@
 """Separating the raw rows that no coming refresh needs from those that it does."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bannercast.functions.clock import moment
 from bannercast.operators.combine import combine, union_all
 from bannercast.operators.skew import splittable_join
 from bannercast.plans.engagement import last_requests
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES
-from bannercast.sources.schemas import SCHEMAS, time_column
+from bannercast.sources.schemas import SCHEMAS, row_day, time_column
 from bannercast.sources.tables import Sources
-from bannercast.storage.files import locate, overwriting
-from bannercast.storage.scratch import materialize, new_folder
+from bannercast.storage.files import Folder, overwriting, qualified
+from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 
 
 def mark_expired(sources: Sources, cutoff: Column) -> dict[str, DataFrame]:
@@ -52,39 +54,46 @@ def sweep(
 ) -> DataFrame:
     """Write each table's kept and expired rows, and count what was written by table and day.
 
-    The kept copies are replaced whole. The archive has a folder for each source file, so sweeping
-    a file again replaces its rows there, and sweeping other files only adds.
+    The kept copies are replaced whole. The archive only grows, and is reconciled by content: it
+    gets the copies of a row that it does not have yet. So it does not matter how often a row is
+    swept, nor in which file it lay.
     """
-    if _qualified(spark, data_dir) in (_qualified(spark, each) for each in (kept_dir, archive_dir)):
+    if qualified(spark, data_dir) in (qualified(spark, each) for each in (kept_dir, archive_dir)):
         raise ValueError("a sweep cannot write to the folder that it reads")
-    files = Sources.parquet(spark, data_dir)
-    about_file = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
-    source_file = F.hex(F.xxhash64(*about_file))
-    sources = Sources(lambda table: files.table(table).withColumn("source_file", source_file))
-
-    def written(table: str, path: str, count: str) -> DataFrame:
-        day = F.coalesce(F.to_date(time_column(table)).cast("string"), F.lit("none"))
-        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-        by_day = rows.groupBy(F.lit(table).alias("table_name"), day.alias("row_day"))
-        return by_day.agg(F.count("*").alias(count))
-
-    counts = []
-    # The archive is swapped in first, so that a stop in between loses no row.
-    with overwriting(spark, kept_dir) as kept, overwriting(spark, archive_dir, depth=2) as archive:
-        for table, rows in mark_expired(sources, cutoff).items():
-            name, columns = f"{table}.parquet", SCHEMAS[table].names
-            rows.where("NOT expired").select(*columns).write.parquet(f"{kept}/{name}")
-            expired = rows.where("expired").select(*columns, "source_file")
-            expired.write.partitionBy("source_file").parquet(f"{archive}/{name}")
-            counts.append(written(table, f"{kept}/{name}", "kept_rows"))
-            counts.append(written(table, f"{archive}/{name}", "expired_rows"))
-        totals = dict.fromkeys(["kept_rows", "expired_rows"], F.sum)
-        return materialize(combine(union_all(counts), ["table_name", "row_day"], totals).fillna(0))
 
+    def by_day(table: str, rows: DataFrame, count: str) -> DataFrame:
+        days = rows.groupBy(F.lit(table).alias("table_name"), row_day(table).alias("row_day"))
+        return days.agg(F.count("*").alias(count))
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    system, location = locate(spark, path)
-    return system.makeQualified(location).toString()
+    counts, part = [], f"sweep={uuid4()}"
+    # The archive is swapped in first, so that a stop in between loses no row.
+    with (
+        overwriting(spark, kept_dir) as kept,
+        overwriting(spark, archive_dir, depth=2) as archive,
+        scratch_scope(spark) as keep,
+    ):
+        for table, marked in mark_expired(Sources.parquet(spark, data_dir), cutoff).items():
+            name, rows = f"{table}.parquet", marked.select(*SCHEMAS[table].names, "expired")
+            rows = materialize(rows)
+            rows.where("NOT expired").drop("expired").write.parquet(f"{kept}/{name}")
+            expired = rows.where("expired").drop("expired")
+            new = _not_archived(expired, table, f"{archive_dir}/{name}")
+            new.write.parquet(f"{archive}/{name}/{part}")
+            copy = spark.read.schema(SCHEMAS[table]).parquet(f"{kept}/{name}")
+            counts += [by_day(table, copy, "kept_rows"), by_day(table, expired, "expired_rows")]
+        totals = dict.fromkeys(["kept_rows", "expired_rows"], F.sum)
+        return keep(combine(union_all(counts), ["table_name", "row_day"], totals).fillna(0))
+
+
+def _not_archived(expired: DataFrame, table: str, archive: str) -> DataFrame:
+    """The bound on the time lets the scan skip the archive's files from before all these rows."""
+    spark, time = expired.sparkSession, F.col(time_column(table))
+    if not Folder(spark, archive).names():
+        return expired
+    (oldest,) = expired.agg(F.min(time)).first()
+    may_match = time.isNull() | (time >= moment(oldest)) if oldest else time.isNull()
+    archived = spark.read.schema(SCHEMAS[table]).parquet(archive).where(may_match)
+    return expired.exceptAll(archived.select(*expired.columns))
 
 
 def source_retention_sweep(

@@ -61,6 +61,25 @@ def test_sweeps_lose_no_row_and_archive_none_twice(spark, tmp_path):
         assert_same_rows(rows.select("creator_id", "clicked_at"), expected)
 
 
+def test_sweeps_of_changed_files_archive_only_what_is_new(spark, tmp_path):
+    old, older, recent = ("one", at("2024-01-01")), (None, at("2023-06-01")), ("one", MONDAY)
+    untimed = ("s", 1, "g", None)
+
+    def sweep(clicks: list, samples: list, as_of: str = "2024-02-01 12:00") -> list[list]:
+        tables = {"click_tracking": clicks, "twitch_stream_detail": samples}
+        data_dir = write_tables(tmp_path / "in", **tables, twitch_stream=[("s", "c", old[1])])
+        counts = source_retention_sweep(spark, data_dir, at(as_of), f"{tmp_path}/out").collect()
+        assert sum(row.kept_rows + row.expired_rows for row in counts) == len(clicks + samples) + 1
+        archives = (spark.read.parquet(f"{tmp_path}/out/expired/{name}.parquet") for name in tables)
+        return [row for rows in archives for row in rows.drop("sweep").collect()]
+
+    assert_same_rows(sweep([old, old, recent], [untimed]), [old, old, untimed])
+    archived = [old, old, old, older, untimed, untimed]
+    assert_same_rows(sweep([recent, older, old, old, old], [untimed] * 2), archived)
+    # What was kept is swept a month later.
+    assert_same_rows(sweep([recent], [], "2024-03-01"), [*archived, recent])
+
+
 def test_missed_and_unread_samples_are_filled_in(spark, tmp_path):
     def time(seconds):
         return at("2024-01-14 23:55", seconds)
