@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from bannercast.jobs import archive, history, repair, replay, retention, rollup, validation
+from bannercast.jobs import (
+    archive,
+    history,
+    repair,
+    replay,
+    retention,
+    rollup,
+    validation,
+    warehouse,
+)
 from bannercast.models import (
     accounts,
     bundles,
@@ -22,6 +31,7 @@ from bannercast.plans import queries
 from bannercast.reports import (
     audience,
     categories,
+    census,
     clicks,
     delivery,
     eligibility,
@@ -61,6 +71,8 @@ QUERIES: tuple[Callable[..., DataFrame], ...] = (
     repair.sample_gap_repair,
     retention.source_retention_sweep,
     rollup.profiles_from_rollup,
+    warehouse.profiles_from_warehouse,
+    warehouse.sample_facts_from_warehouse,
     replay.csv_snapshot_write,
     replay.csv_snapshot_read,
     history.profile_upsert,
@@ -74,6 +86,7 @@ QUERIES: tuple[Callable[..., DataFrame], ...] = (
     feed_health.airtime_audit,
     feed_health.follower_fetch_health,
     feed_health.follower_refetch_list,
+    census.follower_schema_census,
     delivery.delivered_impressions,
     delivery.impression_estimate_error,
     delivery.broadcast_ad_coverage,

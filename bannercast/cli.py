@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bannercast.catalog import LIVE_JOBS, QUERIES
 from bannercast.jobs.database_refresh import database_run
+from bannercast.jobs.drift import publish_if_steady
+from bannercast.jobs.mirror import sync_mirror
 from bannercast.jobs.refresh import Journal, refresh, resume_refresh
 from bannercast.jobs.replay import replay_folder, replay_lines, write_snapshots
 from bannercast.jobs.rollup import HourlyRollup
 from bannercast.jobs.stores import DatabaseStore, FolderStore
+from bannercast.jobs.warehouse import load_delivery
 from bannercast.plans.run import ProfileRun
 from bannercast.rules import DEFAULT_RULES, Rules
 from bannercast.session import session_builder
@@ -69,6 +72,8 @@ def parse(arguments: Sequence[str] | None) -> Namespace:
     if options.command == "refresh":
         if options.resume and (options.as_of is None or options.mode == "replay"):
             parser.error("--resume needs --as-of and production mode")
+        if options.max_drift is not None and (options.resume or options.mode == "replay"):
+            parser.error("--max-drift goes with neither --resume nor replay mode")
         if options.snapshots and options.mode != "replay":
             parser.error("--snapshots needs --mode replay")
     # A live table remembers its own moment.
@@ -99,6 +104,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--database", action="store_true", help="use the BANNERCAST_DB_* database")
     command.add_argument("--resume", action="store_true", help="skip platforms done for --as-of")
     command.add_argument("--snapshots", metavar="DIR", help="replay these, not snapshot_line")
+    command.add_argument("--max-drift", type=float, help="hold back a platform that moved further")
 
     command = add("snapshot", _snapshot, _snapshot.__doc__, ["as_of", "output_dir"])
     command.add_argument("--database", action="store_true", help="use the BANNERCAST_DB_* database")
@@ -106,6 +112,15 @@ def _parser() -> ArgumentParser:
     command = add("merge_delivery", _merge_delivery, _merge_delivery.__doc__, ["output_dir"])
     command.add_argument("--id", required=True, help="an id that is merged already is skipped")
 
+    command = add("load_warehouse", _load_warehouse, _load_warehouse.__doc__, ["output_dir"])
+    command.add_argument("--id", required=True, help="an id that is loaded already is skipped")
+    command.add_argument("--buckets", type=int, help="tasks that join samples; fixed at first load")
+
+    command = commands.add_parser("mirror", help=_mirror.__doc__, description=_mirror.__doc__)
+    command.add_argument("--output", **_FOLDER, help="folder for the copies")
+    command.add_argument("--full", action="store_true", help="fetch the unchanged days too")
+    command.set_defaults(run=_mirror, as_of=None)
+
     command = add("follow", _follow, _follow.__doc__, ["as_of", "output_dir"])
     command.add_argument("table", choices=LIVE_JOBS)
     command.add_argument("--landing", **_FOLDER, help="folder in which <table>/*.parquet arrive")
@@ -138,6 +153,9 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         replay_lines(run, folder)
     elif options.resume:
         resume_refresh(run, store, Journal(spark, folder, run.as_of))
+    elif options.max_drift is not None:
+        audits = f"{folder}/audits"
+        publish_if_steady(run.profiles, platforms, store, run.as_of, audits, options.max_drift)
     else:
         refresh(run, store)
 
@@ -152,7 +170,7 @@ def _snapshot(spark: SparkSession, options: Namespace) -> None:
 
 def _configured_database(spark: SparkSession) -> Database:
     if (database := Database.from_environment(spark)) is None:
-        raise ValueError("--database needs BANNERCAST_DB_URL")
+        raise ValueError("set BANNERCAST_DB_URL to the service's database")
     return database
 
 
@@ -163,6 +181,18 @@ def _merge_delivery(spark: SparkSession, options: Namespace) -> None:
         log.info("the delivery %s is already merged", options.id)
 
 
+def _load_warehouse(spark: SparkSession, options: Namespace) -> None:
+    """Load the input folder into a warehouse as one delivery. A warehouse can be any --input."""
+    delivery = Sources.parquet(spark, options.input)
+    if not load_delivery(spark, delivery, options.id, options.output_dir, options.buckets):
+        log.info("the delivery %s is already loaded", options.id)
+
+
+def _mirror(spark: SparkSession, options: Namespace) -> None:
+    """Bring a file copy of the BANNERCAST_DB_* database up to date."""
+    sync_mirror(_configured_database(spark), options.output, full=options.full)
+
+
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Keep a live table current. Without a pace, stop once it has caught up."""
     make_job = LIVE_JOBS[options.table]

@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``documents``. A null text passes through as null and is encoded as
-empty, and a table without rows gives one without rows.
+empty, and a table without rows gives one without rows. Every stage reads a text whole, however long
+it is, and ignores columns that ``documents`` does not have.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,20 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what scores 0.7 or more, by a model of the labelled rows of the stored ``documents``."""
+    """Drop what scores 0.7 or more, by a model of the labelled rows of the stored ``documents``.
+
+    Equal texts get equal scores, so repeated rows all stay or all go.
+    """
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     model = train_toxicity(read_table(spark, data_dir, "documents"), labels)
     return score_toxicity(docs, model).where("NOT is_toxic").select(DOCUMENT_COLUMNS)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out the long lines that five or more documents share. Every document stays."""
+    """Take out the long lines that five or more documents share, except from the largest id.
+
+    Every row stays, if need be with an empty text. Rows that share an id count as one document.
+    """
     stripped = drop_repeated_lines(docs, build_line_index(docs))
     return stripped.withColumns(
         {
@@ -38,18 +45,22 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of the documents that share 80% of their five-word shingles, keep that with the lowest id."""
-    return keep_one_of_each(docs.select(DOCUMENT_COLUMNS), near_duplicates(docs))
+    """Of the documents that share 80% of their five-word shingles, keep that with the lowest id.
+
+    Of repeated rows one stays. Texts without words are nobody's copies, nor are rows without an id.
+    """
+    groups = near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return keep_one_of_each(docs.select(DOCUMENT_COLUMNS), groups)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of ``benchmark``."""
+    """Drop the documents that give away an item of ``benchmark``, each with all its repeats."""
     checked = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return checked.where("NOT contaminated").select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document, and whether they decode to its very text."""
+    """The SentencePiece ids of each row, repeated or not, and whether they decode to its text."""
     return round_trip_pieces(docs, tokenizer_file(PIECE_MODEL)).selectExpr(
         "doc_id",
         "lang",
