@@ -4,7 +4,7 @@ import re
 import struct
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, partial
 from heapq import heapify, heappop, heappush
 from io import BytesIO
 from pathlib import Path
@@ -12,14 +12,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from bannercast.llm.arrays import distinct, from_lists, from_strings, ranges, to_binary, to_lists
+from bannercast.llm.cache import ByteCache
 from bannercast.llm.text import code_points
-from bannercast.llm.workers import by_chunk, fields, whole_text, with_fields
+from bannercast.llm.workers import PerTask, by_chunk, fields, whole_text, with_fields
 
 # The model file's format: the sign for a space, field numbers, and the values of its enums.
 _SPACE = "▁"
@@ -31,8 +31,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _BPE = 2
 
 _PAIR_BITS = 20
-_CACHED_SEGMENTS = 1 << 18
-_CHUNK_BYTES = 1 << 20
+_CACHE_BYTES = 48 << 20
 _CHUNK_IDS = 1 << 17
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -82,12 +81,12 @@ def round_trip_pieces(
     return with_fields(docs, round_trip, whole_text(text), "piece_ids array<int>, decoded string")
 
 
-def _share_model(spark: SparkSession, path: str) -> Broadcast:
-    return spark.sparkContext.broadcast(PieceModel(Path(path).read_bytes()))
+def _share_model(spark: SparkSession, path: str) -> PerTask:
+    return PerTask(spark, PieceModel(Path(path).read_bytes()))
 
 
 def _encode_batch(model: "PieceModel", texts: pa.Array, audit_every: int) -> pa.Array:
-    ids = by_chunk(model.encode, texts, _CHUNK_BYTES)
+    ids = by_chunk(model.encode, texts)
     return _audited(ids, model.library.encode, texts, audit_every)
 
 
@@ -180,7 +179,7 @@ class PieceModel:
         """The ids of each text. Each distinct segment is merged once and then remembered."""
         segments, offsets = self.split(texts)
         segments = pc.dictionary_encode(segments)
-        packed = list(map(self._remembered_ids, segments.dictionary.to_numpy(False)))
+        packed = self._cache.get_all(segments.dictionary.to_numpy(False).tolist())
         ids, starts = from_strings(pa.array(packed, pa.large_binary()).take(segments.indices))
         return to_lists(ids.view(np.int32), starts[offsets] // 4)
 
@@ -243,8 +242,8 @@ class PieceModel:
                     yield offset + np.array(found.span())
 
     @cached_property
-    def _remembered_ids(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_CACHED_SEGMENTS)(self._packed_ids)
+    def _cache(self) -> ByteCache:
+        return ByteCache(partial(map, self._packed_ids), _CACHE_BYTES)
 
     def _packed_ids(self, segment: bytes) -> bytes:
         text = segment.decode("utf-32-le")

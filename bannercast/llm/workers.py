@@ -1,9 +1,12 @@
 """Running NumPy code in Spark's Python workers, on batches of bounded size."""
 
+import gc
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from io import BytesIO
 from pathlib import Path
+from typing import Any
 from uuid import uuid4
 from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -23,11 +26,40 @@ from bannercast.storage.scratch import new_folder
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # Text that is worked on at once; the arrays made from it then stay in the processor's cache.
 _CHUNK_BYTES = 256 << 10
 
 _prepared: WeakSet[SparkContext] = WeakSet()
+_task_values: dict["PerTask", Any] = {}
+
+
+class PerTask:
+    """A broadcast object of which each task has its own copy, which goes when the task ends.
+
+    Spark keeps idle workers, and a plain broadcast would stay in all of them, with its caches.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._pickled = spark.sparkContext.broadcast(pickle.dumps(value))
+
+    @property
+    def value(self) -> Any:
+        if self not in _task_values:
+            _task_values[self] = pickle.loads(self._pickled.value)
+        return _task_values[self]
+
+
+def _as_task(results: Iterator) -> Iterator:
+    """Pass on a task's results, and then give the memory that it took back to the machine."""
+    try:
+        yield from results
+    finally:
+        if _task_values:
+            _task_values.clear()
+            gc.collect()
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -89,8 +121,8 @@ def with_fields(
     """Add the fields that ``compute`` derives from batches of one column. Only that one is sent."""
     prepare_workers(rows.sparkSession)
 
-    def derive(batch: pa.Array) -> pa.Array:
-        return compute(batch)
+    def derive(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _as_task(map(compute, batches))
 
     # Without the mark, the optimizer copies the call into every filter and UDF that uses a field.
     function, name = F.arrow_udf(derive, schema).asNondeterministic(), unused_name()
@@ -100,4 +132,4 @@ def with_fields(
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    return rows.mapInArrow(lambda batches: _as_task(compute(batches)), schema)

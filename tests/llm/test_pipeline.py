@@ -61,3 +61,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
 def test_an_empty_corpus_gives_one_empty_table(spark, tmp_path, shared):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).collect() == []
     assert len(list(shared.glob("scratch-*"))) == 1
+
+
+def test_a_stored_corpus_loses_its_copies_and_leaks_and_keeps_the_rest(spark, medium_dir):
+    texts = dict(read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    rows = corpus_pipeline.run(spark, medium_dir).collect()
+    kept = {row.doc_id: library.decode(row.piece_ids) for row in rows}
+    assert 0.7 * len(texts) < len(rows) == len(kept) < 0.95 * len(texts)
+    filled = [text for text in kept.values() if text.strip()]
+    assert len(set(filled)) == len(filled)
+    assert not any(item in text for item in items for text in filled)
+    for doc_id, text in kept.items():
+        lines = iter(texts[doc_id].split("\n"))
+        assert not text or all(line in lines for line in text.split("\n"))

@@ -27,7 +27,7 @@ def by_brute_force(counts: Counter, min_length: int = 7, min_count: int = 2) ->
             if other != word and other in counts:
                 near[word].add(other)
                 near[other].add(word)
-    best = {w: min(own, key=lambda other: (-counts[other], other)) for w, own in near.items() if own}
+    best = {w: min(own, key=lambda each: (-counts[each], each)) for w, own in near.items() if own}
     forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
 
     def root(word: str) -> str:

@@ -14,8 +14,9 @@ from bannercast.llm.queries import web_archive_round_trip
 from bannercast.llm.shared_files import new_file
 from bannercast.llm.sql import WEB_ARCHIVE_ROUND_TRIP
 from bannercast.llm.warc import index_archive, read_archive, write_archive
+from bannercast.session import with_settings
 from tests.llm.support import LONG_TEXT, assert_matches_corpus_sql, with_clashes
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 PAGE = "page_id long, url string, html string"
 POPULAR = "https://popular.example/"
@@ -34,7 +35,7 @@ PAGES = [
 
 
 def archive_at(spark, folder, pages=PAGES):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = with_clashes(frame(spark, pages, PAGE).repartition(2), "payload")
         moment = datetime(2024, 2, 1, tzinfo=UTC)
         write_archive(rows, str(folder), captured_at=moment, lines_per_block=4)
