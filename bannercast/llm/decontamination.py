@@ -1,8 +1,8 @@
 """Finding the training documents that give away items of a benchmark.
 
-The items are put in a BM25 index. Every passage that has a few consecutive words of any item
-queries it, and each item that it retrieves is then verified by how much of its question and of its
-answer stands in the document.
+The items are put in a BM25 index whose terms are word n-grams, since single words are shared by
+chance. Every passage of every document queries it, and each item that a passage retrieves is then
+verified by how much of its question and of its answer stands in the document.
 """
 
 from collections import defaultdict
@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from bannercast.llm.arrays import (
     HashTable,
     distinct,
+    equal_places,
     hash_windows,
-    mix,
     offsets_of,
     ranges,
     row_numbers,
-    row_sums,
     to_lists,
 )
 from bannercast.llm.groups import content_key
@@ -34,7 +33,6 @@ from bannercast.llm.workers import by_chunk, fields, unused_name, whole_text, wi
 from bannercast.operators.combine import union_all
 from bannercast.storage.scratch import materialize, scratch_scope
 
-_CHUNK_BYTES = 512 << 10
 _FINDINGS = pa.struct(
     {
         "score": pa.float64(),
@@ -76,6 +74,16 @@ class LeakRules:
         if not 0 < self.passage_step <= self.passage_words - self.run_words + 1:
             raise ValueError("passages must overlap so that each run lies wholly in one")
 
+    def gram_width(self, parts: _Parts) -> int:
+        """The words in each of an item's terms. If both its parts are short, the longer is one."""
+        return min(self.gram_words, self.run_words, max(map(len, parts)))
+
+    def grams(self, parts: _Parts) -> list[np.ndarray]:
+        """The terms of each part; an item that is too short to be searched for has none."""
+        if sum(map(len, parts)) < max(self.min_item_words, 1):
+            return [part[:0] for part in parts]
+        return [hash_windows(part, self.gram_width(parts)) for part in parts]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -94,7 +102,7 @@ def find_contamination(
 
     The index of up to ``index_bytes`` of items is broadcast, and the documents are not shuffled.
     More items take a pass over the documents for each such share, so that no process ever holds
-    more than one index; the leaks of all passes are then joined to the documents. Words are weighed
+    more than one index; the leaks of all passes are then joined to the documents. Terms are weighed
     over all items, so the number of passes changes no result.
     """
     parts = items.select(
@@ -119,30 +127,31 @@ def _share_index(
     return parts.sparkSession.sparkContext.broadcast(Benchmark(parts.toArrow(), rules, collection))
 
 
-def _item_words(parts: DataFrame, rules: LeakRules) -> DataFrame:
-    """The hashed ``words`` of each item that is long enough to be searched for."""
+def _item_grams(parts: DataFrame, rules: LeakRules) -> DataFrame:
+    """The hashed ``grams`` of each item that has any."""
 
-    def split(texts: pa.Array) -> pa.StructArray:
-        words, offsets = plain_words(texts)
-        return fields(words=to_lists(words.view(np.int64), offsets))
+    def split(items: pa.StructArray) -> pa.StructArray:
+        grams = [np.concatenate(rules.grams(each)) for each in _parts_of(*items.flatten())]
+        offsets = offsets_of(list(map(len, grams)))
+        return fields(grams=to_lists(np.concatenate(grams).view(np.int64), offsets))
 
-    items = with_fields(parts, split, F.concat_ws(" ", "question", "answer"), "words array<long>")
-    return items.select("words").where(F.size("words") >= max(rules.min_item_words, 1))
+    items = with_fields(parts, split, F.struct("question", "answer"), "grams array<long>")
+    return items.select("grams").where(F.size("grams") > 0)
 
 
-def _held_words(items: DataFrame) -> DataFrame:
-    return items.select(F.explode(F.array_distinct("words")).alias("word"))
+def _held_grams(items: DataFrame) -> DataFrame:
+    return items.select(F.explode(F.array_distinct("grams")).alias("gram"))
 
 
 def _holders_of(items: DataFrame, holders: DataFrame) -> np.ndarray:
-    """The counts of just these items' words, in the order of an index's terms: by unsigned hash."""
-    own = holders.join(_held_words(items), "word", "left_semi").toArrow()
-    return own["count"].to_numpy()[np.argsort(own["word"].to_numpy().view(np.uint64))]
+    """The counts of just these items' grams, in the order of an index's terms: by unsigned hash."""
+    own = holders.join(_held_grams(items), "gram", "left_semi").toArrow()
+    return own["count"].to_numpy()[np.argsort(own["gram"].to_numpy().view(np.uint64))]
 
 
 def _with_leaks(docs: DataFrame, text: str, index: Broadcast, list_type: str) -> DataFrame:
     def match(texts: pa.Array) -> pa.StructArray:
-        return fields(leaked_items=by_chunk(index.value.leaks, texts, _CHUNK_BYTES))
+        return fields(leaked_items=by_chunk(index.value.leaks, texts))
 
     return with_fields(docs, match, whole_text(text), f"leaked_items {list_type}")
 
@@ -154,12 +163,12 @@ def _with_leaks_in_passes(
     texts = docs.select(content_key(text).alias("key"), F.col(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         stored, found = materialize(parts), []
-        items = materialize(_item_words(stored, rules))
-        totals = items.agg(F.count("*"), F.sum(F.size("words"))).first()
-        holders = materialize(_held_words(items).groupBy("word").count())
+        items = materialize(_item_grams(stored, rules))
+        totals = items.agg(F.count("*"), F.sum(F.size("grams"))).first()
+        holders = materialize(_held_grams(items).groupBy("gram").count())
         for number in range(passes):
             share = stored.where(F.pmod(F.xxhash64(*parts.columns), F.lit(passes)) == number)
-            collection = Collection(*totals, _holders_of(_item_words(share, rules), holders))
+            collection = Collection(*totals, _holders_of(_item_grams(share, rules), holders))
             index = _share_index(share, rules, collection)
             marked = _with_leaks(texts, "text", index, list_type)
             each = marked.selectExpr("key", "posexplode(leaked_items) AS (place, leak)")
@@ -175,29 +184,24 @@ class Benchmark:
     """The items of a table of ``item_id, question, answer``, ready to be searched for."""
 
     def __init__(self, items: pa.Table, rules: LeakRules, collection: Collection | None = None):
-        questions, answers = (_words_of_each(items[part]) for part in ("question", "answer"))
-        sizes = np.array([len(one) + len(other) for one, other in zip(questions, answers)])
-        usable = np.flatnonzero(sizes >= max(rules.min_item_words, 1))
+        every_item = _parts_of(items["question"], items["answer"])
+        grams = [np.concatenate(rules.grams(parts)) for parts in every_item]
+        usable = np.flatnonzero(list(map(len, grams)))
         self._rules = rules
         self._ids = items["item_id"].combine_chunks().take(usable)
-        self._parts = [(questions[item], answers[item]) for item in usable]
+        self._parts = [every_item[item] for item in usable]
         if not self._parts:
             return
 
-        offsets = offsets_of(sizes[usable])
-        words = np.concatenate([part for parts in self._parts for part in parts])
-        vocabulary, terms = np.unique(words, return_inverse=True)
+        offsets = offsets_of([len(grams[item]) for item in usable])
+        vocabulary, terms = np.unique(np.concatenate(grams), return_inverse=True)
         weights = bm25_weights(terms, offsets, collection)
         least = list(map(self._least_score, self._parts, np.split(weights, offsets[1:-1])))
         thresholds = rules.min_score_share * np.array(least)
-        self._terms = HashTable(vocabulary, np.arange(len(vocabulary)))
+        self._dictionary = HashTable(vocabulary, np.arange(len(vocabulary)))
         self._index = InvertedIndex(terms, offsets, weights, thresholds)
-
-        grams = list(map(self._grams_of, self._parts))
-        self._grams, self._gram_offsets = np.concatenate(grams), offsets_of(list(map(len, grams)))
-        self._gram_widths = sorted({self._sought(parts)[0] for parts in self._parts})
-        self._known_grams = _hash_set(self._grams)
-        self._item_grams = _hash_set(_gram_keys(self._grams, row_numbers(self._gram_offsets)))
+        self._terms, self._term_offsets = terms, offsets
+        self._gram_widths = sorted(set(map(rules.gram_width, self._parts)))
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         rows, items, findings = [], [], []
@@ -212,84 +216,49 @@ class Benchmark:
         matches = fields(item_id=self._ids.take(np.array(items, np.int64)), **evidence)
         return to_lists(matches, np.searchsorted(rows, np.arange(len(texts) + 1)))
 
-    def _sought(self, parts: _Parts) -> tuple[int, list[int]]:
-        """The width of an item's grams, and which parts have any: the longer, if both are short."""
-        width, sizes = min(self._rules.gram_words, self._rules.run_words), list(map(len, parts))
-        if max(sizes) < width:
-            return max(sizes), [sizes.index(max(sizes))]
-        return width, [number for number, size in enumerate(sizes) if size >= width]
-
-    def _grams_of(self, parts: _Parts) -> np.ndarray:
-        width, sought = self._sought(parts)
-        return distinct(np.concatenate([hash_windows(parts[n], width) for n in sought]))
-
     def _least_score(self, parts: _Parts, weights: np.ndarray) -> float:
         """A score that some passage of every leak reaches, be it by a run or by covered parts."""
-        run, share = self._rules.run_words, self._rules.min_overlap
-        width, sought = self._sought(parts)
-        weighted = list(zip(parts, np.split(weights, [len(parts[0])])))
-        covered = max(_covering_score(*weighted[n], width, share) for n in sought)
-        runs = [_run_scores(*weighted[n], run).min() for n in sought if len(parts[n]) >= run]
+        grams, width = self._rules.grams(parts), self._rules.gram_width(parts)
+        run, share = self._rules.run_words - width + 1, self._rules.min_overlap
+        weights = np.split(weights, [len(grams[0])])
+        covered = max(_covering_score(own, width, share) for own in weights if len(own))
+        runs = [_run_scores(*own, run).min() for own in zip(grams, weights) if len(own[0]) >= run]
         return min([covered, *runs])
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple, dict[int, float]]:
-        """For a text and an item that it retrieves, the start of each passage with a gram of it.
+        """For a text and an item that it retrieves, the start of each passage with a term of it.
 
         With each goes its score, or 0 if it is too weak to retrieve the item by itself.
         """
         size, step = self._rules.passage_words, self._rules.passage_step
         counts = np.maximum(np.diff(offsets) - size + step - 1, 0) // step + 1
-        rows = row_numbers(offsets_of(counts))
-        starts = offsets[rows] + ranges(0, counts) * step
-        lengths = np.minimum(offsets[rows + 1] - starts, size)
-
-        holders, grams = self._grams_in(words, starts, lengths)
-        passages, items, scores = self._search(words, starts, lengths, distinct(holders))
-        ordered = self._shares_a_gram(holders, grams, passages, items)
+        rows, starts = row_numbers(offsets_of(counts)), ranges(0, counts) * step
+        lengths = np.minimum(np.diff(offsets)[rows] - starts, size)
+        passages, terms = self._queries(words, offsets[rows] + starts, lengths)
         found = defaultdict(dict)
-        starts = starts - offsets[rows]
-        for passage, item, score in zip(passages[ordered], items[ordered], scores[ordered]):
+        for passage, item, score in zip(*self._index.search(passages, terms)):
             found[rows[passage], item][starts[passage]] = score
 
-        keys = _gram_keys(grams, rows[holders])
+        holders, terms = passages[terms >= 0], terms[terms >= 0]
+        keys = rows[holders] << 32 | terms
         order = np.argsort(keys)
         keys, starts = keys[order], starts[holders[order]]
         for (row, item), scored in found.items():
-            own = self._grams[self._gram_offsets[item] : self._gram_offsets[item + 1]]
-            places, _ = _equal_places(keys, _gram_keys(own, np.array([row])))
+            own = self._terms[self._term_offsets[item] : self._term_offsets[item + 1]]
+            places, _ = equal_places(keys, row << 32 | distinct(own))
             found[row, item] = dict.fromkeys(distinct(starts[places]), 0.0) | scored
         return found
 
-    def _grams_in(
+    def _queries(
         self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and gram, in the order of the passages, for each gram that some item has too."""
-        holders, found = [], []
+        """Passage and term, for every gram of every passage."""
+        passages, terms = [], []
         for width in self._gram_widths:
-            grams = hash_windows(words, width)
-            places = np.flatnonzero(self._known_grams.get(grams) != HashTable.ABSENT)
-            first, end = np.searchsorted(places, [starts, starts + lengths - width + 1])
-            counts = np.maximum(end - first, 0)
-            holders.append(row_numbers(offsets_of(counts)))
-            found.append(grams[places[ranges(first, counts)]])
-        holders, found = np.concatenate(holders), np.concatenate(found)
-        order = np.argsort(holders)
-        return holders[order], found[order]
-
-    def _search(
-        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, passages: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms = self._terms.get(words[ranges(starts[passages], lengths[passages])])
-        known = terms != HashTable.ABSENT
-        return self._index.search(np.repeat(passages, lengths[passages])[known], terms[known])
-
-    def _shares_a_gram(
-        self, holders: np.ndarray, grams: np.ndarray, passages: np.ndarray, items: np.ndarray
-    ) -> np.ndarray:
-        """BM25 ignores order; this rules out at once the passages with only scattered words."""
-        places, counts = _equal_places(holders, passages)
-        keys = _gram_keys(grams[places], np.repeat(items, counts))
-        return row_sums(self._item_grams.get(keys) != HashTable.ABSENT, offsets_of(counts)) > 0
+            counts = np.maximum(lengths - width + 1, 0)
+            passages.append(row_numbers(offsets_of(counts)))
+            terms.append(self._dictionary.get(hash_windows(words, width))[ranges(starts, counts)])
+        return np.concatenate(passages), np.concatenate(terms)
 
     def _verify(self, words: np.ndarray, item: int, passages: dict[int, float]) -> tuple | None:
         """Compare an item with the passages that hold some of it, and what lies around them."""
@@ -307,42 +276,29 @@ class Benchmark:
         return None
 
 
-def _words_of_each(texts: pa.ChunkedArray) -> list[np.ndarray]:
-    words, offsets = plain_words(texts)
-    return [words[start:end] for start, end in zip(offsets, offsets[1:])]
-
-
-def _hash_set(keys: np.ndarray) -> HashTable:
-    keys = distinct(keys)
-    return HashTable(keys, np.zeros(len(keys), np.int32))
-
-
-def _gram_keys(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    return grams ^ mix(owners.astype(np.uint64))
-
+def _parts_of(questions: pa.Array, answers: pa.Array) -> list[_Parts]:
+    def words_of_each(texts: pa.Array) -> list[np.ndarray]:
+        words, offsets = plain_words(texts)
+        return [words[start:end] for start, end in zip(offsets, offsets[1:])]
 
-def _equal_places(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each wanted value in a sorted array, and how many each has."""
-    first = np.searchsorted(ordered, wanted)
-    counts = np.searchsorted(ordered, wanted, "right") - first
-    return ranges(first, counts), counts
+    return list(zip(words_of_each(questions), words_of_each(answers)))
 
 
-def _run_scores(words: np.ndarray, weights: np.ndarray, run: int) -> np.ndarray:
-    """A word that comes twice in a run counts once, as it does in a query."""
-    runs, weights = (sliding_window_view(each, run) for each in (words, weights))
+def _run_scores(grams: np.ndarray, weights: np.ndarray, run: int) -> np.ndarray:
+    """A gram that comes twice in a run counts once, as it does in a query."""
+    runs, weights = (sliding_window_view(each, run) for each in (grams, weights))
     came_before = np.tril(runs[:, :, None] == runs[:, None, :], -1).any(axis=2)
     return (weights * ~came_before).sum(axis=1)
 
 
-def _covering_score(words: np.ndarray, weights: np.ndarray, width: int, share: float) -> float:
-    """The lowest score that the best gram can have, among grams that cover a share of the words.
+def _covering_score(weights: np.ndarray, width: int, share: float) -> float:
+    """The lowest weight that the best gram can have, among grams that cover a share of the words.
 
     Edits can put each gram into a passage of its own, so no more than one can be counted on.
     """
-    scores = np.pad(_run_scores(words, weights, width), width - 1, constant_values=np.inf)
-    cheapest = np.sort(sliding_window_view(scores, width).min(axis=1))
-    return cheapest[np.searchsorted(np.arange(1, len(words)) / len(words), share)]
+    padded = np.pad(weights, width - 1, constant_values=np.inf)
+    cheapest = np.sort(sliding_window_view(padded, width).min(axis=1))
+    return cheapest[np.searchsorted(np.arange(1, len(cheapest)) / len(cheapest), share)]
 
 
 def _common_runs(part: np.ndarray, words: np.ndarray, run: int) -> np.ndarray:

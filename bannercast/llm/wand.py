@@ -12,17 +12,17 @@ _TERM_BITS = 32
 
 
 class Collection(NamedTuple):
-    """What BM25 knows of all items: their number, their words, and how many hold each term."""
+    """What BM25 knows of all items: their number, their length, and how many hold each term."""
 
     items: int
-    words: int
+    terms: int
     holders: np.ndarray
 
 
 def bm25_weights(
     terms: np.ndarray, offsets: np.ndarray, collection: Collection | None = None
 ) -> np.ndarray:
-    """For each word of each item, what its term adds to the item's score if a query holds it.
+    """For each term of each item, what it adds to the item's score if a query holds it.
 
     Items that are only a share of a ``collection`` get the weights that they have in all of it.
     """
@@ -34,7 +34,7 @@ def bm25_weights(
         collection = Collection(len(lengths), len(terms), np.bincount(postings // len(lengths)))
     holders, frequency = collection.holders[terms], repeats[posting]
     rarity = np.log1p((collection.items - holders + 0.5) / (holders + 0.5))
-    damping = _K1 * (1 - _B + _B * lengths[items] / (collection.words / collection.items))
+    damping = _K1 * (1 - _B + _B * lengths[items] / (collection.terms / collection.items))
     return rarity * frequency * (_K1 + 1) / (frequency + damping)
 
 
@@ -77,10 +77,11 @@ class InvertedIndex:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, item and score, for every item that reaches its threshold for a query.
 
-        The arguments say which query holds which term. All queries advance in step, each with a
-        row of cursors. The pivot is the first item for which the maxima of the lists that could
-        hold it reach the bar. It is scored only if the maxima of its blocks do too; if not, the
-        cursors skip to where the first of those blocks ends.
+        The arguments say which query holds which term. A negative term is one that no item has.
+
+        All queries advance in step, each with a cursor per list. The pivot is the first item for
+        which the maxima of the lists that could hold it reach the bar. It is scored only if the
+        maxima of its blocks do too; if not, the cursors skip to where the first of those ends.
         """
         queries, cursors = self._first_cursors(queries, terms)
         found = [(queries[:0], queries[:0], np.zeros(0))]
@@ -97,7 +98,8 @@ class InvertedIndex:
 
     def _first_cursors(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
         """A cursor is its item and then its term in one integer. Spent cursors fill up the rows."""
-        pairs = distinct(queries << _TERM_BITS | terms)
+        has_list = terms >= 0
+        pairs = distinct(queries[has_list] << _TERM_BITS | terms[has_list])
         queries, terms = pairs >> _TERM_BITS, _term_of(pairs)
         starts = np.flatnonzero(first_of_equals(queries))
         lengths = np.diff(starts, append=len(pairs))

@@ -56,6 +56,19 @@ def test_wand_retrieves_what_exhaustive_scoring_does(block_size):
     assert_same_rows(found, expected)
 
 
+def test_every_passage_queries_the_index_and_only_what_it_retrieves_can_leak(monkeypatch):
+    asked = []
+
+    def search_in_vain(index, queries, terms):
+        asked.append(np.bincount(queries).tolist())
+        return [], [], []
+
+    monkeypatch.setattr(InvertedIndex, "search", search_in_vain)
+    assert leaks_in(prose(7, 100), prose(8, 10), prose(1, 40)) == [[], [], []]
+    # Passages of 40 words start every 26 words, and n words hold n - 3 grams.
+    assert asked == [[37, 37, 37, 19, 7, 37]]
+
+
 def test_a_run_of_thirteen_words_is_found_wherever_it_stands_but_not_one_of_twelve():
     item = words(1, 40)
     for length, expected in ((13, [1]), (12, [])):
