@@ -28,15 +28,18 @@ from bannercast.llm.arrays import (
 )
 from bannercast.llm.groups import UnionFind, map_units
 from bannercast.llm.workers import Batches, map_batches
+from bannercast.operators.combine import union_all
 from bannercast.operators.skew import splittable_join
 from bannercast.storage.scratch import materialize
 
-TOKENS = 128
+TOKENS = 256
 
 _PERMUTATIONS = (mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | 1).astype(np.uint32)[:, None]
 _HASHED_AT_ONCE = 2048
 _LEVELS_PER_DESCENT = 3
 _SETS_PER_UNIT = 4096
+# Near copies crowd a node if its sets' mean similarity reaches this share of the threshold.
+_CROWDED = 0.9
 # A node's anchors are the ids that are least under these masks: the first, the last and another.
 _ANCHOR_MASKS = (0, -1, 0x5555555555555555)
 
@@ -68,8 +71,8 @@ class Forest:
         """The fewest trees that find a pair at the threshold with this probability.
 
         The number of tokens that the pair shares is binomial. Given that, its common paths are a
-        branching process, which must survive down to the greatest depth. Pairs that are more
-        similar, or that meet in a small node earlier, are found more surely.
+        branching process, which must survive for so many descents. Pairs that are more similar, or
+        that meet in a small node earlier, are found more surely.
         """
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
@@ -108,22 +111,24 @@ class Forest:
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """From stored rows of ``id, tokens``, rows of ``group, id``; similar sets share a group.
 
-    A node reports no pairs, but clusters of sets with close sketches, each under its smallest id.
+    A node reports no pairs, but clusters of sets with close sketches, each under one leader.
     Clusters whose leaders follow the same leader form a group, so that the many nodes in which
     some near copies meet lead to a single comparison of their texts.
     """
-    sketches = sets.select("id", F.substring("tokens", 1, TOKENS).alias("sketch"))
-    entries, clusters = _below_roots(sets, forest), None
-    for descents_left in reversed(range(forest.descents)):
+    owned = sets.select(F.xxhash64("id", "tokens"), "id", "tokens").toDF("id", "owner", "tokens")
+    sketches = owned.select("id", F.substring("tokens", 1, TOKENS).alias("sketch"))
+    entries, found = _below_roots(owned, forest), []
+    while True:
         units = splittable_join(_units(entries, forest.small_node), sketches, ["id"])
-        visited = materialize(_visit(units, forest, descents_left))
-        found = visited.where("leader IS NOT NULL").select("leader", "id")
-        clusters = found if clusters is None else clusters.union(found)
+        visited = materialize(_visit(units, forest))
+        found.append(visited.where("leader IS NOT NULL").select("leader", "id"))
         if (going_on := visited.where("node IS NOT NULL")).isEmpty():
             break
         entries = going_on.select("node", "id").distinct()
+    clusters = union_all(found)
     groups = clusters.groupBy("id").agg(F.min("leader")).toDF("leader", "group")
-    return splittable_join(clusters, groups, ["leader"]).select("group", "id").distinct()
+    members = splittable_join(clusters, groups, ["leader"]).join(owned, "id")
+    return members.selectExpr("group", "owner AS id").distinct()
 
 
 def _below_roots(sets: DataFrame, forest: Forest) -> DataFrame:
@@ -167,18 +172,18 @@ def _units(entries: DataFrame, small_node: int) -> DataFrame:
     )
 
 
-def _visit(units: DataFrame, forest: Forest, descents_left: int) -> DataFrame:
+def _visit(units: DataFrame, forest: Forest) -> DataFrame:
     """Rows of ``id`` with either a ``leader``, or a ``node`` below a split one to go on to."""
     names = ["id", "leader", "node"]
 
     def visit(batch: pa.RecordBatch, offsets: np.ndarray) -> Batches:
         ids, is_split = batch["id"].to_numpy(), batch["is_split"].to_numpy(False)
         sketches = from_strings(batch["sketch"])[0].reshape(-1, TOKENS)
-        # All parts of a split node must agree on its centre, so only its anchors may vote.
+        # All parts of a split node must agree on what it holds, so only its anchors may vote.
         walk = _Walk(forest, sketches, votes=~is_split | batch["is_anchor"].to_numpy(False))
         rows, nodes = np.arange(len(ids)), batch["node"].to_numpy()
-        for left in reversed(range(descents_left + 1)):
-            rows, nodes = walk.visit(rows, nodes, offsets, is_deepest=not left)
+        while len(rows):
+            rows, nodes = walk.visit(rows, nodes, offsets)
             away = is_split[rows]
             no_leader = pa.nulls(away.sum(), pa.int64())
             yield pa.record_batch([ids[rows[away]], no_leader, nodes[away]], names)
@@ -201,27 +206,27 @@ class _Walk:
         self.clusters = UnionFind(len(sketches))
 
     def visit(
-        self, rows: np.ndarray, nodes: np.ndarray, offsets: np.ndarray, is_deepest: bool
+        self, rows: np.ndarray, nodes: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Settle the small nodes, and give the rows that go on from the large, with their nodes.
 
-        Branching cannot part near copies, so the sets close to a large node's centre stop there.
-        Whatever is within reach of them is not much farther from the centre, and joins their
-        cluster too. At the greatest depth that goes for the whole node, so nothing is dropped.
+        A large node branches with all its sets, however deep it lies, unless near copies crowd it.
+        Branching cannot part those, so the sets close to its centre stop there as one cluster.
+        Whatever is within reach of them is not much farther from the centre, and joins them too.
         """
         forest, node, votes = self._forest, row_numbers(offsets), self._votes[rows]
         is_large = (np.diff(offsets) > forest.small_node) | (row_sums(~votes, offsets) > 0)
-        self._compare_all(rows, np.flatnonzero(~is_large[node]), offsets[node + 1])
+        going_on, close = is_large[node], round((1 - forest.threshold) * TOKENS)
+        self._compare_all(rows, np.flatnonzero(~going_on), offsets[node + 1])
 
-        from_centre = np.zeros(len(rows), np.int64)
         for number in np.flatnonzero(is_large):
             own = slice(offsets[number], offsets[number + 1])
             sketches = self._sketches[rows[own]]
-            from_centre[own] = _distances(sketches, _majority(sketches[votes[own]]))
-        close = TOKENS if is_deepest else round((1 - forest.threshold) * TOKENS)
-        near = is_large[node] & (from_centre <= close + forest.reach)
-        self.clusters.union(rows[near], rows[offsets[node[near]]])
-        going_on = from_centre > close
+            if _mean_similarity(sketches[votes[own]]) >= _CROWDED * forest.threshold:
+                from_centre = _distances(sketches, _majority(sketches[votes[own]]))
+                near = rows[own][from_centre <= close + forest.reach]
+                self.clusters.union(near, near[:1].repeat(len(near)))
+                going_on[own] = from_centre > close
         return forest.descend(self._sketches, rows[going_on], nodes[going_on])
 
     def _compare_all(self, rows: np.ndarray, places: np.ndarray, ends: np.ndarray) -> None:
@@ -234,6 +239,11 @@ class _Walk:
             gap += 1
 
 
+def _mean_similarity(sketches: np.ndarray) -> float:
+    """Estimated from each sketch and its neighbour; they are in the order of a hash."""
+    return 1 - _distances(sketches, np.roll(sketches, 1, axis=0)).mean() / TOKENS
+
+
 def _majority(sketches: np.ndarray) -> np.ndarray:
     """The median of each token. Among near copies this undoes the edits that only one has."""
     return np.sort(sketches, axis=0)[len(sketches) // 2]

@@ -34,9 +34,10 @@ def near_duplicates(
     none and links with nothing; so does a row without an id, which is kept. Rows that share an id
     are one document, which has the links of all their texts.
 
-    Equal sets are merged first. Among the distinct ones, Chosen Path trees find each link with a
-    probability of at least ``recall``. They branch until nodes have no more than ``small_node``
-    sets, in at most ``descents`` steps of three levels. A false link is never made.
+    Equal sets are merged first. Among the distinct ones, Chosen Path trees branch until nodes have
+    no more than ``small_node`` sets. There are enough trees to find a link with a probability of
+    ``recall`` if that takes ``descents`` steps of three levels. It takes more only for two texts
+    that share nothing but the template of thousands of others. A false link is never made.
     """
     forest = Forest.for_recall(threshold, recall, descents, small_node)
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text(text).alias("text"))

@@ -8,10 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bannercast.llm.arrays import distinct, first_of_equals, hash_windows, offsets_of, row_numbers
+from bannercast.llm.arrays import (
+    distinct,
+    first_of_equals,
+    hash_windows,
+    offsets_of,
+    row_numbers,
+    to_lists,
+)
 from bannercast.llm.groups import UnionFind, map_units
 from bannercast.llm.text import spaced_words
-from bannercast.llm.workers import Batches, chunks
+from bannercast.llm.workers import Batches, chunks, fields, with_fields
 from bannercast.operators.skew import splittable_join
 from bannercast.storage.scratch import materialize
 
@@ -39,11 +46,13 @@ def confirm_links(members: DataFrame, words: int, threshold: Fraction) -> DataFr
 
     A group is cut into blocks that each fit a task. A few anchor texts go to all of its blocks, so
     that even a huge group of near copies turns out to be one component, its core, in linear time.
-    No link inside the core can add anything. Only the texts outside it meet all other blocks.
+    No link inside the core can add anything. Of the texts outside it, only those meet other blocks
+    that share enough shingles with other components, which the pages of a template do not.
     """
     found = materialize(_compare(_anchored_blocks(members), words, threshold))
     if not (of_split_groups := found.where("is_split")).isEmpty():
-        found = found.union(_compare(_block_pairs(members, of_split_groups), words, threshold))
+        unsettled = _without_hopeless(_with_cores(members, of_split_groups), words, threshold)
+        found = found.union(_compare(_block_pairs(unsettled), words, threshold))
     return found.where("id <> component").select("id", "component")
 
 
@@ -68,17 +77,56 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _block_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """A unit for every two blocks of a group, unless both are of its core."""
+def _with_cores(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The groups of several components, with each text's ``component`` and if it is ``in_core``."""
     sizes = found.groupBy("group", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
-    cores = sizes.groupBy("group").agg(largest.alias("core"))
+    cores = sizes.groupBy("group").agg(largest.alias("core"), F.count("*").alias("components"))
     sides = (
-        splittable_join(found, cores, ["group"])
-        .groupBy("group", "id")
-        .agg(F.expr("bool_or(component = core) AS in_core"))
+        splittable_join(found, cores.where("components > 1"), ["group"])
+        .groupBy("group", "id", "core")
+        .agg(F.expr("bool_or(component = core) AS in_core"), F.min("component").alias("least"))
+        .selectExpr("group", "id", "in_core", "if(in_core, core, least) AS component")
     )
-    rows = materialize(members.join(sides, ["group", "id"]))
+    return materialize(members.join(sides, ["group", "id"]))
+
+
+def _without_hopeless(rows: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """Leave out the texts outside a core that cannot have a link to another component.
+
+    No intersection exceeds the shingles that a text shares with all other components together, and
+    no partner is smaller than the smallest set that holds one of them.
+    """
+
+    def shingle(texts: pa.Array) -> pa.StructArray:
+        sets = list(shingle_sets(texts, words))
+        offsets = offsets_of(list(map(len, sets)))
+        return fields(shingles=to_lists(np.concatenate(sets).view(np.int64), offsets))
+
+    if rows.isEmpty():
+        return rows
+    rows = rows.withColumn("row", F.xxhash64("id", "text"))
+    held = with_fields(rows, shingle, F.col("text"), "shingles array<long>").withColumns(
+        {"size": F.size("shingles").cast("long"), "shingle": F.explode("shingles")}
+    )
+    shared = materialize(
+        held.groupBy("group", "shingle")
+        .agg(F.min("size").alias("smallest"), F.expr("min(component) < max(component) AS spans"))
+        .where("spans")
+    )
+    union = F.col("size") + F.greatest("smallest", "common") - F.col("common")
+    hopeful = (
+        splittable_join(held.where("NOT in_core"), shared, ["group", "shingle"])
+        .groupBy("group", "row", "size")
+        .agg(F.count("*").alias("common"), F.min("smallest").alias("smallest"))
+        .where(F.col("common") * threshold.denominator >= union * threshold.numerator)
+    )
+    loose = rows.where("NOT in_core").join(materialize(hopeful), ["group", "row"], "left_semi")
+    return rows.where("in_core").unionByName(loose)
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """A unit for every two blocks of a group, unless both are of its core."""
     groups = rows.groupBy("group").agg(
         _blocks_for(~F.col("in_core")).alias("loose"), _blocks_for(F.col("in_core")).alias("core")
     )

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from bannercast.llm import shingles
 from bannercast.llm.chosen_path import TOKENS, Forest, minwise_tokens
 from bannercast.llm.near_dedup import keep_one_of_each, near_duplicates
 from bannercast.llm.queries import near_duplicate_groups
@@ -93,6 +94,33 @@ def test_groups_larger_than_nodes_and_blocks(spark, tmp_path, monkeypatch):
     assert_matches_corpus_sql(groups, NEAR_DUPLICATE_GROUPS, tmp_path)
 
 
+@pytest.mark.parametrize("own_words, most_compared", [(40, 0.1), (16, 1.1)])
+def test_the_pages_of_a_template_are_not_paired(spark, monkeypatch, own_words, most_compared):
+    """Their similarity is 0.55, which branching parts, or 0.75, which sketches cannot tell."""
+    compared, compare = [], shingles._compare
+
+    def counted(units, *settings):
+        compared.append(units.count())
+        return compare(units, *settings)
+
+    monkeypatch.setattr(shingles, "_compare", counted)
+    template, pages = prose(0, 100), 12_000
+    rows = [(n, f"{template} {prose(n + 1, own_words)}", n) for n in range(pages)]
+    rows += [(pages + n, f"{rows[n][1]} edited", n) for n in range(0, pages, 400)]
+    # These are linked by the template alone: 97 of 117 shingles.
+    rows += [(-n, f"{template} {prose(pages + n, 10)}", -5) for n in range(1, 6)]
+    groups = near_duplicates(documents(spark, [row[:2] for row in rows]), shingle_words=4)
+    assert_same_rows(groups.select("doc_id", "component_id"), [row[::2] for row in rows])
+    assert sum(compared) < most_compared * pages
+
+
+def test_two_crowds_of_near_copies_on_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr("bannercast.llm.chosen_path._SETS_PER_UNIT", 45)
+    rows = [(n, edited(words(kind, 150), 100 + n, 1)) for n in range(100) for kind in (1, 2)]
+    groups = near_duplicates(documents(spark, rows), small_node=8)
+    assert groups.select("component_id").distinct().collect() == [(0,)]
+
+
 def test_no_documents_and_no_tables_left_behind(spark, shared):
     assert near_duplicates(documents(spark, [])).collect() == []
     assert len(list(shared.glob("scratch-*"))) == 1
