@@ -15,6 +15,12 @@ _KEYS_PER_WORD = 4
 _PATTERNS = np.bitwise_or.reduce(1 << np.random.default_rng(0).integers(0, 64, (5, 1024)))
 
 
+def needs_shuffle(keys: DataFrame) -> bool:
+    """Whether Spark takes a table to be too large to broadcast. Only then does a filter pay."""
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > limit
+
+
 def might_be_in(keys: DataFrame, columns: Sequence[str], max_words: int = 1 << 20) -> Column:
     """True for every row whose columns are a row of ``keys``, and for about 1% of the others.
 

@@ -77,11 +77,11 @@ def in_accepted_categories(rows: DataFrame, sources: Sources) -> DataFrame:
     return rows.join(listed, list(CATEGORY), "left").where(F.col("listed") | lenient).drop("listed")
 
 
-def name_facts(broadcasts: DataFrame, sources: Sources) -> DataFrame:
-    """One row of ``FACT_COLUMNS`` per accepted sample of the given broadcasts."""
+def name_facts(samples: DataFrame, sources: Sources) -> DataFrame:
+    """One row of ``FACT_COLUMNS`` per accepted sample; each comes with its channel and start."""
     lenient = [platform.name for platform in sources.platforms if platform.keeps_unlisted]
     return (
-        categorized_samples(sources.samples_of(broadcasts))
+        categorized_samples(samples)
         .withColumnRenamed("started_at", "start_date")
         .join(sources.categories().withColumn("listed", F.lit(True)), list(CATEGORY), "left")
         .where(F.col("listed") | F.col("platform").isin(lenient))

@@ -57,7 +57,7 @@ def ad_exposure(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     ``rip`` is ``ad_hours`` over ``broadcast_hours``. It must exceed 0.3 and is capped at 1.
     """
     run = open_run(spark, data_dir, as_of)
-    exposure = measure_exposure(run.stored_targets, count_broadcast_hours(run.tallies))
+    exposure = measure_exposure(run.shared_targets, count_broadcast_hours(run.tallies))
     return exposure.select(*PROFILE_KEY, "streamer_id", "ad_hours", "broadcast_hours", "rip")
 
 

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.operators.bloom import might_be_in
+from bannercast.operators.bloom import might_be_in, needs_shuffle
 from bannercast.plans.engagement import (
     average_daily_clicks,
     count_daily_clicks,
@@ -48,11 +48,11 @@ class ProfileRun:
 
     def facts_of(self, targets: DataFrame) -> DataFrame:
         """The samples that count towards the targets' profiles."""
-        return name_facts(of_targets(self.broadcasts, targets), self.sources)
+        return name_facts(self.sources.samples_of(self.broadcasts, targets), self.sources)
 
     def sifted(self, rows: DataFrame) -> DataFrame:
         """The rows of the targets' broadcasts and a few others, picked out where they are read."""
-        return rows.where(might_be_in(self.target_broadcasts, BROADCAST))
+        return rows.where(might_be_in(self.target_broadcasts, BROADCAST)) if self._sifts else rows
 
     def counted(self, tallies: DataFrame) -> DataFrame:
         """The tallies that stand for facts, with their broadcast's channel and start."""
@@ -84,17 +84,22 @@ class ProfileRun:
         return select_targets(self.tick_counts, self.sources.accounts(), self.rules)
 
     @cached_property
-    def stored_targets(self) -> DataFrame:
-        """The targets, computed now, since the filter on the samples is built from them."""
-        return materialize(self.targets)
+    def _sifts(self) -> bool:
+        """While all broadcasts fit a broadcast join, their tallies cost less than the filter."""
+        return needs_shuffle(self.broadcasts)
+
+    @cached_property
+    def shared_targets(self) -> DataFrame:
+        """The targets for the later stages. If a filter is built from them, they are stored."""
+        return materialize(self.targets) if self._sifts else self.targets
 
     @cached_property
     def target_broadcasts(self) -> DataFrame:
-        return of_targets(self.broadcasts, self.stored_targets)
+        return of_targets(self.broadcasts, self.shared_targets)
 
     @cached_property
     def facts(self) -> DataFrame:
-        return self.facts_of(self.stored_targets)
+        return self.facts_of(self.shared_targets)
 
     @cached_property
     def sample_tallies(self) -> DataFrame:
@@ -125,13 +130,13 @@ class ProfileRun:
     @cached_property
     def offers(self) -> DataFrame:
         """The profiles without ``followers``, which decide nothing and are costly to read."""
-        return assemble_offers(self.stored_targets, self.channels, self.click_averages, self.rules)
+        return assemble_offers(self.shared_targets, self.channels, self.click_averages, self.rules)
 
     @cached_property
     def profiles(self) -> DataFrame:
         """``platform`` and the published columns, one row per platform and creator."""
-        channels = with_followers(self.channels, self.followers_of(self.stored_targets))
-        offers = assemble_offers(self.stored_targets, channels, self.click_averages, self.rules)
+        channels = with_followers(self.channels, self.followers_of(self.shared_targets))
+        offers = assemble_offers(self.shared_targets, channels, self.click_averages, self.rules)
         return offers.select("platform", *PROFILE_COLUMNS)
 
 

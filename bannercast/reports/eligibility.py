@@ -34,7 +34,7 @@ def explain_exclusions(run: ProfileRun) -> DataFrame:
     )
     return (
         run.sources.accounts()
-        .join(run.stored_targets.drop("streamer_id"), list(PROFILE_KEY), "left")
+        .join(run.shared_targets.drop("streamer_id"), list(PROFILE_KEY), "left")
         .join(run.click_averages, "creator_id", "left")
         .transform(splittable_join, run.channels, CHANNEL, "left")
         .select(*PROFILE_KEY, "streamer_id", reason.alias("reason"))

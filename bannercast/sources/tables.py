@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.labels import category_label
-from bannercast.operators.bloom import might_be_in
+from bannercast.operators.bloom import might_be_in, needs_shuffle
 from bannercast.operators.combine import union_all
 from bannercast.operators.skew import splittable_join
-from bannercast.rules import BROADCAST, CATEGORY, TICK_TYPE
+from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, TICK_TYPE
 from bannercast.sources.parquet import read_parquet_table
 from bannercast.sources.platforms import PLATFORMS, Layout, Platform
 from bannercast.sources.warehouse import Warehouse
@@ -98,15 +98,18 @@ class Sources:
             return self._on_platforms(self._warehouse.samples_for(broadcasts))
         return self.samples().where(from_first_of(broadcasts))
 
-    def samples_of(self, broadcasts: DataFrame) -> DataFrame:
-        """The samples of just the given broadcasts, with those broadcasts' columns.
+    def samples_of(self, broadcasts: DataFrame, channels: DataFrame) -> DataFrame:
+        """The samples of the given broadcasts on the given channels, with the broadcasts' columns.
 
-        Raw samples may have to be shuffled for that, so nearly all others are dropped first.
+        If raw samples have to be shuffled for that, nearly all others are dropped first.
         """
+        wanted = broadcasts.join(channels, list(CHANNEL), "left_semi")
         if self._warehouse:
-            return self._warehouse.samples_of(broadcasts)
-        likely = self.samples_for(broadcasts).where(might_be_in(broadcasts, BROADCAST))
-        return splittable_join(likely, broadcasts, ["stream_id", "platform"])
+            return self._warehouse.samples_of(wanted, among=broadcasts)
+        samples = self.samples_for(broadcasts)
+        if needs_shuffle(broadcasts):
+            samples = samples.where(might_be_in(wanted, BROADCAST))
+        return splittable_join(samples, wanted, ["stream_id", "platform"])
 
     def categories(self) -> DataFrame:
         """``platform, game_id, game_name, game_name_kr``."""

@@ -89,8 +89,11 @@ class Warehouse:
         """The samples of all broadcasts that started on a day on which one of these did."""
         return self._on_days_of(broadcasts).select(*SAMPLE_COLUMNS)
 
-    def samples_of(self, broadcasts: DataFrame) -> DataFrame:
-        """The samples of just these broadcasts, with their columns. No sample is shuffled."""
+    def samples_of(self, broadcasts: DataFrame, among: DataFrame) -> DataFrame:
+        """The samples of just these broadcasts, with their columns. No sample is shuffled.
+
+        The days to read are taken from ``among``, a superset that is cheaper to compute.
+        """
         lanes = self._read("lanes", "platform string, stream_id string, lanes bigint")
         lanes = lanes.groupBy(*BROADCAST).agg(F.max("lanes").alias("lanes"))
         by_lane = (
@@ -98,7 +101,7 @@ class Warehouse:
             .withColumn("lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))"))
             .select(lane_name(F.col("lane")).alias("lane"), *broadcasts.columns)
         )
-        samples = self._on_days_of(broadcasts).select("lane", "viewer", "game_id", "sampled_at")
+        samples = self._on_days_of(among).select("lane", "viewer", "game_id", "sampled_at")
         return samples.join(by_lane, "lane").drop("lane")
 
     def _on_days_of(self, broadcasts: DataFrame) -> DataFrame:

@@ -53,6 +53,24 @@ def test_refresh_of_one_platform_with_other_rules(spark, run, out):
     assert published.collect() == [("twitch", "007", 1800)]
 
 
+def test_a_mirror_feeds_a_warehouse_and_that_an_audited_refresh(
+    spark, input_dir, tmp_path, out, monkeypatch
+):
+    def run(*arguments):
+        assert cli.execute(spark, cli.parse(arguments)) == 0
+
+    mirror, warehouse = f"{tmp_path}/mirror", f"{tmp_path}/warehouse"
+    with embedded_database(spark) as database:
+        copy_to_database(Sources.parquet(spark, input_dir), database)
+        monkeypatch.setenv("BANNERCAST_DB_URL", database.url)
+        run("mirror", "--output", mirror)
+    run("load_warehouse", "--input", mirror, "--output", warehouse, "--id=all", "--buckets=2")
+    for price in (2, 3):
+        rules = f'--rules={{"unit_price": {price}}}'
+        run("refresh", AS_OF, "--input", warehouse, "--output", out, "--max-drift=0.2", rules)
+    assert read_published(FolderStore(spark, out)).select("cost").collect() == [(1200,)] * 2
+
+
 def test_refresh_of_the_configured_database(spark, run, input_dir, out, monkeypatch):
     assert run("refresh", AS_OF, "--output", out, "--database") == 1
     with embedded_database(spark) as database:
