@@ -64,6 +64,7 @@ def test_a_mirror_feeds_a_warehouse_and_that_an_audited_refresh(
         copy_to_database(Sources.parquet(spark, input_dir), database)
         monkeypatch.setenv("BANNERCAST_DB_URL", database.url)
         run("mirror", "--output", mirror)
+    write_rows(Path(mirror, "follower_response.parquet"), "follower_response", [])
     run("load_warehouse", "--input", mirror, "--output", warehouse, "--id=all", "--buckets=2")
     for price in (2, 3):
         rules = f'--rules={{"unit_price": {price}}}'
