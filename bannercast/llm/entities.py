@@ -3,16 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common names, by script and gender. They serve both to find names and to replace them.
+# Common names, by script and gender. Surrogates are made of them, and they settle doubtful cases.
 LATIN_FEMALE = (
-    "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily Emma "
-    "Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret "
-    "Maria Marie Mary Monika Nancy Olivia Patricia Priya Rachel Sabine Sarah Sophie Susan"
+    "Abigail Agnes Alice Allison Amelia Amy Anna Barbara Camille Carmen Carol Charlotte Claire "
+    "Claudia Elena Elizabeth Ellen Emily Emma Erin Esther Fatima Hannah Heather Helen Ingrid "
+    "Isabel Jane Janet Jennifer Jessica Joan Julia Karen Laura Lauren Linda Lisa Lucia Margaret "
+    "Maria Marie Mary Megan Miriam Monika Nancy Nicole Olivia Patricia Priya Rachel Ruth Sabine "
+    "Sarah Sharon Sophie Susan"
 ).split()
 LATIN_MALE = (
-    "Ahmed Andrew Anthony Antonio Brian Carlos Charles Daniel David Edward Felix Francisco George "
-    "Henry Jacques James Javier John Jose Joseph Juan Kevin Klaus Louis Lucas Manuel Matthew "
-    "Michael Miguel Nicolas Oliver Paul Peter Pierre Richard Robert Stefan Steven Thomas William"
+    "Ahmed Andrew Anthony Antoine Antonio Brian Carlos Charles Daniel David Edward Felix Francisco "
+    "George Henry Jacques James Javier John Jose Joseph Joshua Juan Kevin Klaus Louis Luca Lucas "
+    "Manuel Matthew Michael Miguel Mustafa Nicolas Noah Oliver Paul Peter Pierre Richard Robert "
+    "Stefan Steven Thomas William"
 ).split()
 LATIN_FAMILY = (
     "Adams Anderson Baker Becker Bernard Brown Campbell Clark Davis Dubois Evans Fernandez Fischer "
@@ -22,14 +25,46 @@ LATIN_FAMILY = (
 ).split()
 CYRILLIC_FEMALE = "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split()
 CYRILLIC_MALE = "Александр Алексей Андрей Владимир Дмитрий Иван Максим Михаил Павел Сергей".split()
+GIVEN_NAMES = [*LATIN_FEMALE, *LATIN_MALE, *CYRILLIC_FEMALE, *CYRILLIC_MALE]
 # The masculine forms; the feminine ones add an "а".
 CYRILLIC_FAMILY = "Волков Иванов Козлов Кузнецов Лебедев Морозов Петров Попов Смирнов".split()
 HANGUL_FEMALE = "민서 서연 서윤 수빈 영희 예은 은지 지민 지영 하은".split()
 HANGUL_MALE = "도윤 동현 민수 민준 서준 성민 준호 지훈 철수 현우".split()
-HANGUL_FAMILY = "강 김 박 윤 이 임 장 정 조 최".split()
-FEMALE_TITLES = "Frau Madame Mme Mrs Ms Señora Sra Госпожа".split()
-MALE_TITLES = "Herr Monsieur Mr Señor Sr Господин".split()
-TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
+HANGUL_FAMILY = "강 권 김 박 서 송 신 오 윤 이 임 장 정 조 최 한 홍 황".split()
+# The usual syllables of Korean given names, and ordinary words that are spelled with them too.
+HANGUL_SYLLABLES = (
+    "건경규근나도동라린명미민범빈상서석선성세소수숙순슬승아연영예완용우욱웅원유윤율은인재정종주준지진"
+    "찬창채철태하혁현형혜호환훈희"
+)
+HANGUL_WORDS = "강원도 신경성 신선도 이미지 이상하 이정도 정상인 조선인 최우선 최우수".split()
+# How women's given names tend to end, in the three scripts.
+FEMININE_ENDINGS = "a ah beth een elle ette ie ine ly lyn nne а я 나 라 린 미 숙 아 연 은 혜 희".split()
+FEMALE_TITLES = "Frau Madame Miss Mme Mrs Ms Señora Sra Госпожа".split()
+MALE_TITLES = "Herr Monsieur Mr Señor Sir Sr Господин".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof", "Professor"]
+FEMALE_PRONOUNS = "she her elle ella она".split()
+MALE_PRONOUNS = "he him his il él он".split()
+# What stands before a name for certain, what often does, and what often follows one.
+INTRODUCTIONS = ["name is", "name ist", "ich heiße", "m'appelle", "me llamo", "меня зовут"]
+ADDRESSINGS = ["author:", "dear", "name:", "named", "regards,", "signed", "written by"]
+DEEDS = ["asked", "replied", "said", "says", "told", "was born", "wrote"]
+# Words that may start a sentence or stand in a headline, but are never part of a name.
+FUNCTION_WORDS = (
+    "About After All Also An And Are As At Because Before But By Can Das Dear Der Did Die Does "
+    "Ein Eine El For From Has Have He Hello Her Here Hi His How Ich If In Into Is It Its Je Les Me "
+    "Mein My No Not Now Of On Or Our Please She So Thanks That The Their Then There These They "
+    "This To Today Und Une Was We Were What When Where Which While Who Why With Yes Yesterday You "
+    "Your"
+).split()
+# What stands before the name of a thing or a place, and words that such names hold.
+BEFORE_THINGS = "a an das der die ein eine el in la le les the un una une".split()
+THING_WORDS = (
+    "Act Airport Association Avenue Bank Bay Center Church City Club College Commons Company "
+    "Corporation Council County Cup Department East Foundation Group Hospital Hotel Inc Institute "
+    "Island Journal Kingdom Lake Las Library Licence License Los Ltd Mount Museum New North Ocean "
+    "Party Press Prize Republic Reserved River Road San Santa School Society South States Station "
+    "Street Times Union United University Valley West"
+).split()
 # The small words within the names of people and streets.
 PARTICLES = "bin da de del der des di du la le van von".split()
 # Words for a street, by where they stand: after its name, joined to it, or before it.
@@ -54,7 +89,10 @@ _HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
 
 # Each kind of entity with a fixed form. The first that matches wins.
 PATTERNS = {
-    "email": r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": (
+        r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}"
+        r"(?:[A-Za-z]{2,24}|\p{L}{2,24})"
+    ),
     "secret": (
         rf"{_KEY_PREFIX}{_NO_MASK}[\w-]{{16,}}+"
         rf"""|{_SECRET_LABEL}{_NO_MASK}[^\s"',;]{{5,}}[^\s"',;.]"""
@@ -74,58 +112,38 @@ PATTERNS = {
     "phone": (
         r"(?:\+\d{1,3}[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3,4}[.-])\d{4}"
         r"|\+\d(?:[ .-]?\(?\d\)?){7,12}\d"
+        r"|(?=\d)(?<!\d )(?:[2-9]\d\d \d{3} \d{4}|0[1-9]\d{1,3} \d{3,4} \d{3,4}|0[1-9](?: \d\d){4})"
+        r"(?! \d)"
     ),
 }
 
-_START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
+# Chinese, Japanese and Korean words may touch an entity without a space.
+_UNSPACED = "ぁ-힣"
+_START = rf"(?:(?<![\p{{L}}\d])|(?<=[{_UNSPACED}])(?=[!-~]))"
+_END = rf"(?![\p{{L}}\d&&[^{_UNSPACED}]])"
 _FORMED = f"(?:{'|'.join(PATTERNS.values())}){_END}"
-_GIVEN = f"(?:{'|'.join(LATIN_FEMALE + LATIN_MALE + CYRILLIC_FEMALE + CYRILLIC_MALE)})"
-_HANGUL_NAME = f"[{''.join(HANGUL_FAMILY)}](?:{'|'.join(HANGUL_FEMALE + HANGUL_MALE)})"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_NAME = f"(?!{_TITLE}){_CAPITALIZED}"
+_HANGUL_NAME = (
+    f"(?=[{''.join(HANGUL_FAMILY)}])(?!{'|'.join(HANGUL_WORDS)}).[{HANGUL_SYLLABLES}]{{2}}"
+    "(?=(?:씨|님)?(?:[은는이가을를의과와도]|에게|께서|입니다|이다)?(?![가-힣]))"
+)
+TITLE = rf"(?iu:{'|'.join(TITLES)})\.? "
 # What may stand between a given name and a family name: initials, and particles.
-_MIDDLE = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}"
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_PARTICLES}\p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,2}}(?:{_GIVEN} )?(?:{_NAME} )?|(?:{_GIVEN} ){{1,2}})"
-    rf"{_MIDDLE}{_NAME}{_END}|{_HANGUL_NAME}"
+MIDDLE = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}"
+_SPELLED_AS_NAME = rf"(?:{_CAPITALIZED}|\p{{Lu}}(?:['’-]?\p{{Lu}}){{1,30}}+){_END}"
+_WORD = rf"(?=\p{{Lu}})(?!{TITLE}|(?iu:{'|'.join(FUNCTION_WORDS)}){_END}){_SPELLED_AS_NAME}"
+_CUES = "|".join([*INTRODUCTIONS, *ADDRESSINGS])
+
+# An entity of a fixed form, or a word that may be part of a name.
+MENTION = f"{_START}(?:{_FORMED}|{_WORD}|{_HANGUL_NAME})"
+# Every text with an entity matches this, and most others do not.
+ANY_ENTITY = (
+    rf"{_START}(?:{_FORMED}|{_HANGUL_NAME}|(?=\p{{Lu}})(?:{_SPELLED_AS_NAME} {MIDDLE}\p{{Lu}}"
+    rf"|(?iu:{'|'.join(GIVEN_NAMES)}){_END}|(?<={TITLE}|(?iu:{_CUES})\s)))"
 )
 
-ANY_ENTITY = f"{_START}(?:{_FORMED}|{_PERSON})"
-
-
-def mention_pattern(text: Column) -> Column:
-    """The pattern for the mentions in one text.
-
-    A person is introduced by a title or a listed given name. Each part of that name is then an
-    entity wherever it stands in the text, also alone. Korean particles may follow without a space.
-    """
-    people = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}(?:{_PERSON})"), 0), " ")
-    names = F.regexp_extract_all(people, F.lit(f"{_NAME}|{_HANGUL_NAME}"), 0)
-    longest_first = F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|")
-    return F.concat(
-        F.lit(rf"{_START}(?:{_FORMED}|(?=\p{{L}})(?:"),
-        longest_first,
-        F.lit(rf")(?:{_END}|(?<=[가-힣])))"),
-    )
-
-
-def gender_by_title(before: Column, after: Column) -> Column:
-    """What the texts around a mention make of it: 1 a woman's given name, -1 a man's, else 0.
-
-    The texts reach to the neighbouring mentions, and a given name is followed by a family name.
-    """
-
-    def follows(titles: list[str]) -> Column:
-        pattern = rf"{_START}(?:{'|'.join(titles)})\.? (?:{_TITLE})?\z"
-        return F.right(before, F.lit(32)).rlike(pattern).cast("int")
-
-    is_given_name = after.rlike(rf"\A {_MIDDLE}\z")
-    return F.when(is_given_name, follows(FEMALE_TITLES) - follows(MALE_TITLES)).otherwise(0)
-
 
 def kind_of(mention: Column) -> Column:
-    """Null for a number that looks like a card or an account, but has wrong check digits."""
+    """A word may be a name. A card or an account whose check digits are wrong has no kind."""
     kinds = (F.when(mention.rlike(rf"\A(?:{form})\z"), kind) for kind, form in PATTERNS.items())
     kind = F.coalesce(*kinds, F.when(mention.rlike("[=:]"), "secret"), F.lit("name"))
     number = _without_separators(mention)
@@ -143,6 +161,7 @@ def identity_of(mention: Column, kind: Column) -> Column:
     label, prefix = f"{_SECRET_LABEL}|{_PEM_LABEL}", f"{_KEY_PREFIX}(?=.{{16}})|{_WEB_TOKEN_HEADER}"
     return (
         F.when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind == "name", F.initcap(mention))
         .when(kind == "mac", F.translate(F.lower(mention), "-", ":"))
         .when(kind.isin("card", "iban", "ssn"), number)
         .when(kind == "phone", F.right(number, F.lit(10)))

@@ -8,14 +8,9 @@ surrogate however it is written, two entities never get the same, and none is a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bannercast.llm.entities import (
-    ANY_ENTITY,
-    gender_by_title,
-    identity_of,
-    kind_of,
-    mention_pattern,
-)
+from bannercast.llm.entities import ANY_ENTITY, MENTION, identity_of, kind_of
 from bannercast.llm.groups import content_key
+from bannercast.llm.names import gender_of, keep_names_of_people, surroundings
 from bannercast.llm.surrogates import in_format_of, keyed_seed, surrogate_for
 from bannercast.llm.workers import unused_name
 from bannercast.operators.skew import splittable_join
@@ -31,21 +26,21 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
     The kinds are name, address, email, phone, ssn, ipv4, ipv6, mac, secret and, if their check
     digits are right, card and iban. Spans count the code points of the original from 0, and exclude
     their end. A text without entities, an empty one too, is returned unchanged, and a null one
-    stays null. Repeated rows get the same result.
+    stays null. Repeated rows get the same result. ``names`` tells how people are found.
 
     The same key and corpus give the same result. The key becomes part of the query plan, so guard
     Spark's event logs as you guard it.
     """
     texts = docs.select(content_key(text).alias("text_key"), F.make_valid_utf8(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
-        mentions = materialize(_mentions(texts))
+        mentions = materialize(keep_names_of_people(materialize(_mentions(texts)), texts))
         surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
         replacements = keep(_replacements(mentions, surrogates))
 
     text_key, found = unused_name(), unused_name()
     original = F.make_valid_utf8(text)
     rewritten = F.zip_with(
-        F.split(original, mention_pattern(original)),
+        F.split(original, MENTION),
         F.col(found)["surrogate"],
         lambda between, surrogate: F.concat_ws("", between, surrogate),
     )
@@ -59,15 +54,13 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text") -> Da
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """``kind, identity, surrogate`` for each entity among rows of ``kind, identity, gender``.
-
-    A name has the gender that most of its mentions show, wherever in the corpus they stand.
+    """``kind, identity, surrogate`` for each entity among some mentions.
 
     In a round, each waiting entity claims a few keyed offers. An offer that is a real entity or
     already given goes to nobody, and any other to its earliest claim. Whoever gets none waits for
     the next round, whose offers are longer where the kind allows, so that they cannot run out.
     """
-    waiting = materialize(entities.groupBy("kind", "identity").agg(F.sum("gender").alias("gender")))
+    waiting = materialize(entities.groupBy("kind", "identity").agg(gender_of().alias("gender")))
     taken = waiting.selectExpr("kind", "identity AS surrogate")
     assigned = None
     for number in range(_MAX_ROUNDS):
@@ -104,17 +97,17 @@ def _mentions(texts: DataFrame) -> DataFrame:
     kind, gaps = F.col("kind"), F.col("gaps")
     return (
         texts.where(F.col("text").rlike(ANY_ENTITY))
-        .withColumn("pattern", mention_pattern(F.col("text")))
-        .selectExpr(
+        .select(
             "text_key",
-            "regexp_extract_all(text, pattern, 0) AS mention",
-            "split(text, pattern) AS gaps",
+            F.regexp_extract_all("text", F.lit(MENTION), 0).alias("mention"),
+            F.split("text", MENTION).alias("gaps"),
         )
-        .withColumn("gap", F.transform(gaps, F.length))
-        .withColumn("gender", F.zip_with(gaps, F.slice(gaps, 2, F.size(gaps)), gender_by_title))
-        .selectExpr("text_key", "posexplode(arrays_zip(mention, gap, gender)) AS (number, found)")
+        .withColumn("after", F.slice(gaps, 2, F.size(gaps)))
+        .selectExpr("text_key", "posexplode(arrays_zip(mention, gaps, after)) AS (number, found)")
         .select("text_key", "number", "found.*")
         .where("mention IS NOT NULL")
+        .withColumns({"gap": F.length(gaps), **surroundings(gaps, F.col("after"))})
+        .drop("gaps", "after")
         .distinct()
         .withColumn("kind", kind_of(F.col("mention")))
         .withColumn("identity", identity_of(F.col("mention"), kind))
@@ -135,4 +128,5 @@ def _replacements(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.length("mention"))
         .groupBy("text_key")
         .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS entities"))
+        .where(F.exists("entities", lambda mention: mention.kind.isNotNull()))
     )

@@ -42,7 +42,7 @@ def surrogate_for(
 ) -> Column:
     """Another entity of the same kind and shape. With a ``stretch`` it is longer, if it can be.
 
-    ``gender`` is positive for a name that titles show to be a woman's, and negative for a man's.
+    ``gender`` is positive for a woman's given name, negative for a man's, and else 0.
     """
     if stretch:
         identity = (
@@ -90,6 +90,8 @@ def in_format_of(mention: Column, kind: Column, identity: Column, surrogate: Col
         F.when(kind.isin("card", "iban", "phone", "ssn"), _joined(F.transform(characters, grouped)))
         .when(kind == "email", _joined(F.transform(F.split(surrogate, ""), cased)))
         .when(kind.isin("ipv6", "mac"), in_hex)
+        .when((kind == "name") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind == "name", surrogate)
         .otherwise(F.concat(label, surrogate))
     )
 
@@ -125,24 +127,14 @@ def _listed_name(
 
 
 def _name(name: Column, gender: Column, seed: Column, stretch: int) -> Column:
-    """A name of the same script, gender and role.
-
-    The lists decide first, and then the titles. What neither knows is a family name.
-    """
+    """A name of the same script, gender and role."""
     one_of = partial(_listed_name, seed, stretch)
 
     def korean(given_names: Sequence[str]) -> Column:
         family = _pick(seed, "family", entities.HANGUL_FAMILY)
         return F.concat(family, one_of(given_names, _HANGUL_SYLLABLES))
 
-    def is_among(names: Sequence[str], before: str = "") -> Column:
-        return name.rlike(f"^{before}(?:{'|'.join(names)})$")
-
-    gender = (
-        F.when(is_among(entities.LATIN_FEMALE + entities.CYRILLIC_FEMALE), 1)
-        .when(is_among(entities.LATIN_MALE + entities.CYRILLIC_MALE), -1)
-        .otherwise(gender)
-    )
+    is_hangul = name.rlike(r"^\p{IsHangul}")
     is_latin, is_cyrillic = name.rlike(r"^\p{IsLatin}"), name.rlike(r"^\p{IsCyrillic}")
     feminine_ending = F.when(name.rlike("[ая]$"), "а").otherwise("")
     masculine = one_of(entities.CYRILLIC_FAMILY, _CYRILLIC_SYLLABLES)
@@ -152,8 +144,8 @@ def _name(name: Column, gender: Column, seed: Column, stretch: int) -> Column:
         F.when(is_latin & (gender < 0), one_of(entities.LATIN_MALE, _LATIN_SYLLABLES)),
         F.when(is_cyrillic & (gender > 0), one_of(entities.CYRILLIC_FEMALE, _CYRILLIC_SYLLABLES)),
         F.when(is_cyrillic & (gender < 0), one_of(entities.CYRILLIC_MALE, _CYRILLIC_SYLLABLES)),
-        F.when(is_among(entities.HANGUL_FEMALE, before="."), korean(entities.HANGUL_FEMALE)),
-        F.when(is_among(entities.HANGUL_MALE, before="."), korean(entities.HANGUL_MALE)),
+        F.when(is_hangul & (gender > 0), korean(entities.HANGUL_FEMALE)),
+        F.when(is_hangul, korean(entities.HANGUL_MALE)),
         F.when(is_cyrillic, russian_family),
         F.when(is_latin, one_of(entities.LATIN_FAMILY, _LATIN_SYLLABLES)),
         F.initcap(_scramble(F.rpad(name, F.length(name) + stretch, name), seed, _ALPHABETS)),
