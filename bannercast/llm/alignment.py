@@ -67,7 +67,8 @@ def align_tokenizers(
     key, found = unused_name(), unused_name()
     by_text = measured.select(F.col("key").alias(key), F.struct(*_OWN, *_MEASURES).alias(found))
     documents = (
-        docs.join(by_text, _text_key(whole_text(text)) == F.col(key), "left")
+        docs.withColumn(key, _text_key(whole_text(text)))
+        .join(by_text, key, "left")
         .withColumns({name: F.col(found)[name] for name in _OWN + _MEASURES})
         .drop(key, found)
     )
