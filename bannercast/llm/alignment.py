@@ -6,6 +6,8 @@ pairs of ids then count as often as it has copies, and its measures are joined b
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -38,7 +40,7 @@ def align_tokenizers(
     text: str = "text",
     keep_of_groups: Callable[[Column], Column] = lambda groups: groups,
     broadcast_pairs: int = 1 << 20,
-    cache_bytes: int = 64 << 20,
+    cache_bytes: int = 128 << 20,
 ) -> Alignment:
     """Add ``n_a, n_b, n_groups, groups, n_links, n_best, count_sum``, and count the pairs of ids.
 
@@ -55,11 +57,12 @@ def align_tokenizers(
     its numbers are 0 and its groups empty. Repeated rows count as so many documents.
 
     Up to ``broadcast_pairs`` of the most frequent pairs are broadcast, and the others are joined.
+    Each worker remembers the tokens of words in ``cache_bytes``.
     """
-    models = Path(byte_level_path).read_bytes(), Path(piece_model_path).read_bytes()
+    files = Path(byte_level_path).read_bytes(), Path(piece_model_path).read_bytes()
     texts = docs.groupBy(whole_text(text).alias("text")).agg(F.count("*").alias("copies"))
     with scratch_scope(docs.sparkSession) as keep:
-        aligned = _align(texts, models, cache_bytes)
+        aligned = _align(texts, _Models(*files, cache_bytes))
         aligned = materialize(aligned.withColumn("groups", keep_of_groups(F.col("groups"))))
         pairs = keep(_count_pairs(aligned))
         measured = keep(_measure(aligned, pairs, broadcast_pairs))
@@ -79,18 +82,29 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _align(texts: DataFrame, models: tuple[bytes, bytes], cache_bytes: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(models)
+@dataclass
+class _Models:
+    """Broadcast, so that a worker loads them once, and its cache stays warm from task to task."""
 
-    def align(batches: Batches) -> Batches:
+    byte_level: bytes
+    pieces: bytes
+    cache_bytes: int
+
+    @cached_property
+    def loaded(self) -> TokenizerPair:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizers = None
+        return TokenizerPair(self.byte_level, self.pieces, self.cache_bytes)
+
+
+def _align(texts: DataFrame, models: _Models) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(models)
+
+    def align(batches: Batches) -> Batches:
         for batch in batches:
-            tokenizers = tokenizers or TokenizerPair(*shared.value, cache_bytes)
             for chunk in chunks(batch["text"]):
                 own, batch = batch[: len(chunk)], batch[len(chunk) :]
-                results = tokenizers.align(chunk)
+                results = shared.value.loaded.align(chunk)
                 names = ["key", "copies", *results.type.names]
                 yield pa.record_batch([own["key"], own["copies"], *results.flatten()], names)
 
