@@ -1,5 +1,8 @@
 """Toxicity and language, by held-out accuracy and on awkward rows."""
 
+from collections import Counter
+from itertools import groupby
+from unicodedata import category
 from zlib import crc32
 
 import numpy as np
@@ -35,6 +38,50 @@ def toxicity_model(spark):
     return train_toxicity(docs, frame(spark, labels + odd_labels, LABELS), training=training)
 
 
+def plain_grams(text: str | None, sizes: range) -> list[int]:
+    """The hash of every n-gram of every word, one character at a time; 0 is a word's boundary."""
+    hashes = []
+    for is_word, letters in groupby(text or "", key=lambda letter: category(letter)[0] in "LM"):
+        word = [0, *(ord(letter.lower()[0]) for letter in letters), 0] if is_word else []
+        grams = (word[at : at + size] for size in sizes for at in range(len(word) - size + 1))
+        for first, *rest in filter(any, grams):
+            value = first * 0x9E3779B1 % 2**32
+            for size, letter in enumerate(rest, 2):
+                value = ((value ^ value >> 15) + letter + size) * 0x9E3779B1 % 2**32
+            hashes.append(value)
+    return hashes
+
+
+def short_rows() -> list[tuple]:
+    rows = [row for row in awkward_rows() if len(row[1] or "") < 1000]
+    return rows + [(100 + n, f"{prose(n, 30)} {insult}") for n, insult in enumerate(INSULTS)]
+
+
+def test_scores_equal_a_plain_softmax_of_the_mean_vector(spark, toxicity_model):
+    vector_of = dict(zip(toxicity_model.buckets.tolist(), toxicity_model.embeddings))
+    for row in score_toxicity(documents(spark, short_rows()), toxicity_model).collect():
+        grams, total = plain_grams(row.text, range(3, 7)), np.zeros(len(toxicity_model.weights))
+        mean = sum((vector_of.get(gram >> 10, 0) for gram in grams), total) / (len(grams) + 200)
+        odds = np.exp(mean @ toxicity_model.weights + toxicity_model.bias)
+        assert row.toxicity == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
+
+
+def test_languages_equal_those_of_exact_sets_of_grams(spark):
+    texts = {"latin": prose(0, 300), "vowels": "aei oua eau " * 9, "korean": "한국어 日本語 école"}
+    counts = {name: Counter(plain_grams(text, range(1, 5))) for name, text in texts.items()}
+    shares = {name: {g: n / own.total() for g, n in own.items()} for name, own in counts.items()}
+    typical = {
+        name: {g for g in own if 4 * own[g] >= max(other.get(g, 0) for other in shares.values())}
+        for name, own in sorted(shares.items())
+    }
+    filters = train_language_filters(frame(spark, list(texts.items()), "lang string, text string"))
+    for row in identify_language(documents(spark, short_rows()), filters).collect():
+        grams = plain_grams(row.text, range(1, 5))
+        hits = {name: sum(gram in own for gram in grams) for name, own in typical.items()}
+        assert row.language == (max(hits, key=hits.get) if grams else "und")
+        assert row.language_score == pytest.approx(max(hits.values()) / len(grams or [0]), abs=1e-5)
+
+
 def test_unseen_misspellings_score_like_the_insults(toxicity_model):
     unseen = ["grumblewart", "Snarkfiends", "blatherrskunk"]
     toxic = [f"{word} {prose(900 + n, 30)} {word}" for n, word in enumerate(unseen)]
