@@ -1,5 +1,8 @@
 """What personal data looks like: patterns in Java's syntax, and lists of names."""
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -117,20 +120,28 @@ PATTERNS = {
     ),
 }
 
+
+def _capitalized(words: Iterable[str]) -> str:
+    """Any of the words, also in capitals. Grouped by initial, most are never tried."""
+    groups = groupby(sorted(words), key=lambda word: word[0])
+    choices = (f"{initial}(?iu:{'|'.join(word[1:] for word in own)})" for initial, own in groups)
+    return f"(?:{'|'.join(choices)})"
+
+
 # Chinese, Japanese and Korean words may touch an entity without a space.
 _UNSPACED = "ぁ-힣"
 _START = rf"(?:(?<![\p{{L}}\d])|(?<=[{_UNSPACED}])(?=[!-~]))"
 _END = rf"(?![\p{{L}}\d&&[^{_UNSPACED}]])"
 _FORMED = f"(?:{'|'.join(PATTERNS.values())}){_END}"
 _HANGUL_NAME = (
-    f"(?=[{''.join(HANGUL_FAMILY)}])(?!{'|'.join(HANGUL_WORDS)}).[{HANGUL_SYLLABLES}]{{2}}"
+    f"(?=[가-힣])(?!{'|'.join(HANGUL_WORDS)})[{''.join(HANGUL_FAMILY)}][{HANGUL_SYLLABLES}]{{2}}"
     "(?=(?:씨|님)?(?:[은는이가을를의과와도]|에게|께서|입니다|이다)?(?![가-힣]))"
 )
-TITLE = rf"(?iu:{'|'.join(TITLES)})\.? "
+_TITLE = rf"{_capitalized(TITLES)}\.? "
 # What may stand between a given name and a family name: initials, and particles.
 MIDDLE = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}"
 _SPELLED_AS_NAME = rf"(?:{_CAPITALIZED}|\p{{Lu}}(?:['’-]?\p{{Lu}}){{1,30}}+){_END}"
-_WORD = rf"(?=\p{{Lu}})(?!{TITLE}|(?iu:{'|'.join(FUNCTION_WORDS)}){_END}){_SPELLED_AS_NAME}"
+_WORD = rf"(?=\p{{Lu}})(?!{_TITLE}|{_capitalized(FUNCTION_WORDS)}{_END}){_SPELLED_AS_NAME}"
 _CUES = "|".join([*INTRODUCTIONS, *ADDRESSINGS])
 
 # An entity of a fixed form, or a word that may be part of a name.
@@ -138,7 +149,7 @@ MENTION = f"{_START}(?:{_FORMED}|{_WORD}|{_HANGUL_NAME})"
 # Every text with an entity matches this, and most others do not.
 ANY_ENTITY = (
     rf"{_START}(?:{_FORMED}|{_HANGUL_NAME}|(?=\p{{Lu}})(?:{_SPELLED_AS_NAME} {MIDDLE}\p{{Lu}}"
-    rf"|(?iu:{'|'.join(GIVEN_NAMES)}){_END}|(?<={TITLE}|(?iu:{_CUES})\s)))"
+    rf"|{_capitalized(GIVEN_NAMES)}{_END}|{_TITLE}\p{{Lu}}|(?<!\.\s)(?<=(?iu:{_CUES})\s)))"
 )
 
 

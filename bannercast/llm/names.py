@@ -26,30 +26,40 @@ _TITLE_VOTES = 3
 
 
 def surroundings(before: Column, after: Column) -> dict[str, Column]:
-    """What the text around a mention tells. Each side reaches to the neighbouring mention."""
+    """What the text around a mention tells. Each side reaches to the neighbouring mention.
+
+    The text before it is read backwards, so that a pattern is tried at only one place.
+    """
     before, after = F.right(before, F.lit(_CONTEXT)), F.left(after, F.lit(_CONTEXT))
 
-    def follows(words: Sequence[str], ending: str = r"\s") -> Column:
-        return before.rlike(rf"(?<![\p{{L}}\d])(?iu:{'|'.join(words)}){ending}\z")
+    def backwards(words: Sequence[str]) -> str:
+        return f"(?:{'|'.join(word[::-1] for word in words)})"
+
+    def follows(pattern: str) -> Column:
+        return F.reverse(before).rlike(rf"\A{pattern}(?![\p{{L}}\d])")
 
     def has_title(titles: Sequence[str]) -> Column:
-        capitalized = [f"(?-i:{title[0]}){title[1:]}" for title in titles]
-        return follows(capitalized, rf"\.? (?:{entities.TITLE})?")
+        both = entities.TITLES, titles
+        second, own = (backwards([*each, *map(str.upper, each)]) for each in both)
+        return follows(rf"(?: \.?{second})? \.?{own}")
 
     def vote(for_woman: Column, for_man: Column) -> Column:
         return for_woman.cast("int") - for_man.cast("int")
 
+    def is_followed_by(pronouns: Sequence[str]) -> Column:
+        return after.rlike(rf" (?iu:{'|'.join(pronouns)})(?!\p{{L}})")
+
     pronouns = entities.FEMALE_PRONOUNS, entities.MALE_PRONOUNS
     return {
         "is_joined": before.rlike(rf"\A {entities.MIDDLE}\z"),
         "is_titled": has_title(entities.TITLES),
-        "is_introduced": follows(entities.INTRODUCTIONS),
-        "is_addressed": follows(entities.ADDRESSINGS),
-        "has_article": follows([*entities.BEFORE_THINGS, r"\d{1,3}"], " "),
+        "is_introduced": follows(rf"\s(?iu){backwards(entities.INTRODUCTIONS)}"),
+        "is_addressed": follows(rf"\s(?iu){backwards(entities.ADDRESSINGS)}"),
+        "has_article": follows(rf" (?i:{backwards(entities.BEFORE_THINGS)}|\d{{1,3}})"),
         "acts": after.rlike(rf"\A (?:{'|'.join(entities.DEEDS)})\b"),
-        "in_prose": before.rlike(r"(?:\A|\s)\p{Ll}+ \z") | after.rlike(r"\A(?:['’]s|,)? \p{Ll}"),
+        "in_prose": follows(r" \p{Ll}+") | after.rlike(r"\A(?:['’]s|,)? \p{Ll}"),
         "title_vote": vote(has_title(entities.FEMALE_TITLES), has_title(entities.MALE_TITLES)),
-        "pronoun_vote": vote(*(after.rlike(rf"(?iU)\b(?:{'|'.join(own)})\b") for own in pronouns)),
+        "pronoun_vote": vote(*map(is_followed_by, pronouns)),
     }
 
 
