@@ -30,6 +30,15 @@ def json_integer(text: Column, path: Sequence[str]) -> Column:
     return F.regexp_extract(F.get(F.flatten(intact), 0), _INTEGER, 0).try_cast("long")
 
 
+def json_object(text: Column, keys: Sequence[str]) -> Column:
+    """The values under some keys, as text; null unless the text is exactly one JSON object."""
+    schema = ", ".join(f"`{key}`: string" for key in keys)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{keys[0]}":'), _seal(text), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<{schema}>>", _STRICT)
+    intact = F.filter(F.array(parsed), lambda two: F.get(two, 1)[keys[0]] == _seal(text))
+    return F.get(F.flatten(intact), 0)
+
+
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value."""
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))

@@ -15,7 +15,9 @@ from bannercast.operators.skew import splittable_join
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, TICK_TYPE
 from bannercast.sources.parquet import read_parquet_table
 from bannercast.sources.platforms import PLATFORMS, Layout, Platform
+from bannercast.sources.response_log import RESPONSE_LOG, read_response_log
 from bannercast.sources.warehouse import Warehouse
+from bannercast.storage.files import Folder
 
 
 def from_first_of(broadcasts: DataFrame) -> Column:
@@ -30,6 +32,15 @@ def from_first_of(broadcasts: DataFrame) -> Column:
     return wanted
 
 
+def _read_raw_table(spark: SparkSession, data_dir: str, table: str, exact: bool) -> DataFrame:
+    if table != "follower_response" or not (files := Folder(spark, data_dir)).has(RESPONSE_LOG):
+        return read_parquet_table(spark, data_dir, table, exact)
+    logged = read_response_log(spark, f"{data_dir}/{RESPONSE_LOG}")
+    if files.has(f"{table}.parquet"):
+        return read_parquet_table(spark, data_dir, table, exact).unionByName(logged)
+    return logged
+
+
 class Sources:
     """The input tables, each opened on first use by ``load(table_name)``.
 
@@ -52,11 +63,12 @@ class Sources:
     def parquet(cls, spark: SparkSession, data_dir: str, exact: bool = False) -> Sources:
         """The Parquet tables of a folder, which may be a warehouse.
 
-        With ``exact``, an undeclared column in a raw table is an error.
+        With ``exact``, an undeclared column in a raw table is an error. Raw follower responses may
+        also lie in JSON Lines, beside their table or instead of it.
         """
         if warehouse := Warehouse.at(spark, data_dir):
             return cls(warehouse.table, warehouse=warehouse)
-        return cls(lambda table: read_parquet_table(spark, data_dir, table, exact))
+        return cls(lambda table: _read_raw_table(spark, data_dir, table, exact))
 
     def only(self, *platforms: Platform) -> Sources:
         """The same tables without the other platforms, whose tables need not exist."""
