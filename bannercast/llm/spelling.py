@@ -52,6 +52,14 @@ def letter_runs(
     )
 
 
+def count_words(occurrences: DataFrame, min_length: int, min_count: int) -> DataFrame:
+    """``word, n`` for the words that are long and frequent enough, and neither null nor empty."""
+    # A test of the length alone would be pushed down, and derive every occurrence's word twice.
+    count_if_long = F.when(F.length("word") >= max(min_length, 1), F.col("n"))
+    counts = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+    return counts.where(count_if_long >= min_count)
+
+
 @leaves_only_result
 def group_spellings(
     occurrences: DataFrame,
@@ -71,12 +79,7 @@ def group_spellings(
     """
     if ratio <= 1:
         raise ValueError("the ratio must exceed 1, or forms could lead in a circle")
-    words = materialize(
-        occurrences.where(F.length("word") >= max(min_length, 1))
-        .groupBy("word")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
-    )
+    words = materialize(count_words(occurrences, min_length, min_count))
     near = materialize(near_pairs(words, cell_letters)).selectExpr(
         "stack(2, word, n, other, other_n, other, other_n, word, n) AS (word, n, form, form_n)"
     )

@@ -12,9 +12,9 @@ import pytest
 
 from bannercast.llm.kd_tree import Axes, KdTree, Words
 from bannercast.llm.queries import spelling_variants
-from bannercast.llm.spelling import group_spellings, letter_runs
+from bannercast.llm.spelling import count_words, group_spellings, letter_runs
 from tests.llm.support import awkward_rows, documents, with_clashes, words
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan
 
 
 def by_brute_force(counts: Counter, min_length: int = 7, min_count: int = 2) -> list[tuple]:
@@ -123,3 +123,10 @@ def test_no_documents_and_no_tables_left_behind(spark, shared):
 def test_spelling_variants(spark, medium_dir):
     texts = pq.read_table(f"{medium_dir}/documents.parquet")["text"].to_pylist()
     assert_same_rows(spelling_variants(spark, medium_dir), by_brute_force(count_runs(texts)))
+
+
+def test_the_word_of_an_occurrence_is_derived_once(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat('Spelling bee ', id) AS text")
+    counts = count_words(letter_runs(docs), min_length=7, min_count=2)
+    assert physical_plan(counts).count("translate(") == 1
+    assert_same_rows(counts, [("spelling", 3)])
