@@ -3,6 +3,7 @@
 import inspect
 import json
 import logging
+import math
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -11,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bannercast.catalog import LIVE_JOBS, QUERIES
+from bannercast.jobs.compaction import compact_warehouse
 from bannercast.jobs.database_refresh import database_run
 from bannercast.jobs.drift import publish_if_steady
 from bannercast.jobs.mirror import sync_mirror
@@ -116,6 +118,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--id", required=True, help="an id that is loaded already is skipped")
     command.add_argument("--buckets", type=int, help="tasks that join samples; fixed at first load")
 
+    command = add("compact_warehouse", _compact_warehouse, _compact_warehouse.__doc__, [])
+    command.add_argument("--full", action="store_true", help="rewrite even large folders")
+
     command = commands.add_parser("mirror", help=_mirror.__doc__, description=_mirror.__doc__)
     command.add_argument("--output", **_FOLDER, help="folder for the copies")
     command.add_argument("--full", action="store_true", help="fetch the unchanged days too")
@@ -188,6 +193,12 @@ def _load_warehouse(spark: SparkSession, options: Namespace) -> None:
         log.info("the delivery %s is already loaded", options.id)
 
 
+def _compact_warehouse(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small folders that deliveries have left in the warehouse given as --input."""
+    settings = {"ratio": math.inf} if options.full else {}
+    log.info("merged folders: %s", compact_warehouse(spark, options.input, **settings))
+
+
 def _mirror(spark: SparkSession, options: Namespace) -> None:
     """Bring a file copy of the BANNERCAST_DB_* database up to date."""
     sync_mirror(_configured_database(spark), options.output, full=options.full)

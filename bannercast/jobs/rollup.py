@@ -60,6 +60,10 @@ class RollupRun(ProfileRun):
 
     rollup: HourlyRollup = field(kw_only=True)
 
+    @cached_property
+    def tallies(self) -> DataFrame:
+        return self.counted(self.sample_tallies)
+
     @cached_property
     def sample_tallies(self) -> DataFrame:
         rows = self.sifted(self.rollup.table.read().where(from_first_of(self.broadcasts)))

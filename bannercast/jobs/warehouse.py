@@ -1,7 +1,8 @@
 """Loading deliveries of the raw tables into a warehouse, which every query takes as its input.
 
 The work that each run on raw files repeats is done here once: samples are placed under their
-broadcast's day and shuffled into buckets, and follower responses are parsed.
+broadcast's day and shuffled into buckets, and follower responses are parsed. What a load shuffles
+and writes follows from its delivery, not from what is stored.
 """
 
 import re
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.json_text import LAST_KEY_COUNTS
+from bannercast.operators.bloom import might_be_in
 from bannercast.operators.skew import spread_for_parsing
 from bannercast.plans import queries
 from bannercast.plans.engagement import parse_responses
@@ -21,7 +23,14 @@ from bannercast.rules import BROADCAST, DEFAULT_AS_OF
 from bannercast.session import with_settings
 from bannercast.sources.schemas import time_column
 from bannercast.sources.tables import Sources
-from bannercast.sources.warehouse import MARKER, SAMPLE_COLUMNS, WAITING, Warehouse, lane_name
+from bannercast.sources.warehouse import (
+    MARKER,
+    SAMPLE_COLUMNS,
+    WAITING,
+    Warehouse,
+    lane_name,
+    week_of,
+)
 from bannercast.storage.files import Folder, finish_overwrite, overwriting, qualified
 from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 
@@ -41,16 +50,17 @@ def load_delivery(
     """Add a delivery unless its id is loaded already, and tell whether it was added.
 
     It holds the new rows of the logs and the broadcasts, and all creators and categories. Samples
-    may come before their broadcast or long after it. A load that stops halfway is either finished
-    or done again by the next.
+    may come before their broadcast or long after it. Those that came together wait together, and
+    are rewritten only when one of their broadcasts arrives. Of a broadcast that is delivered twice,
+    the first row counts. A load that stops halfway is either finished or done again by the next.
 
     The first load fixes the ``buckets``, which are the tasks that can join samples at a time; by
     default they follow from its size. A broadcast gets a lane per ``lane_samples`` in a delivery.
     """
-    if delivery_id == WAITING or not re.fullmatch(r"[\w-]+", delivery_id, re.ASCII):
+    if delivery_id.startswith(WAITING) or not re.fullmatch(r"[\w-]+", delivery_id, re.ASCII):
         raise ValueError(f"{delivery_id!r} cannot be the id of a delivery")
     files, warehouse = Folder(spark, folder), Warehouse(spark, folder)
-    finish_overwrite(spark, folder)
+    finish_swaps(warehouse)
     if not files.has(MARKER):
         if files.names():
             raise ValueError(f"{folder} is neither empty nor a warehouse")
@@ -58,50 +68,94 @@ def load_delivery(
     if delivery_id in (loaded := warehouse.deliveries()):
         return False
 
-    samples, broadcasts = delivery.samples(), delivery.broadcasts()
-    if loaded:
-        stored = Sources.parquet(spark, folder).only(*delivery.platforms)
-        delivery = _without_known_broadcasts(delivery, stored)
-        samples = samples.unionByName(warehouse.waiting_samples())
-        broadcasts = delivery.broadcasts().unionByName(stored.broadcasts())
-
-    part, retired = f"delivery={delivery_id}", [f"samples/delivery={WAITING}"]
-    with overwriting(spark, folder, 2, retired) as staging, scratch_scope(spark):
-        _write_plain_tables(delivery, staging, part)
-        places = materialize(_places(samples, broadcasts, lane_samples))
-        split = places.where("lanes > 1").select(*BROADCAST, "lanes")
-        split.write.parquet(f"{staging}/lanes/{part}")
-        placed = _placed(samples, places, delivery_id)
-        _write_buckets(placed, f"{staging}/samples", warehouse.buckets)
+    with scratch_scope(spark):
+        samples = delivery.samples().withColumn("delivery", F.lit(WAITING + delivery_id))
+        broadcasts, awaited = delivery.broadcasts(), []
+        if loaded:
+            known = materialize(_stored_broadcasts_of(delivery, warehouse))
+            delivery = _without_broadcasts(delivery, known)
+            awaited = _waiting_for(delivery.broadcasts(), warehouse)
+            samples = samples.unionByName(warehouse.waiting_samples(awaited))
+            broadcasts = delivery.broadcasts().unionByName(known)
+
+        retired = [f"samples/delivery={name}" for name in awaited]
+        with overwriting(spark, folder, 2, retired) as staging:
+            _write_plain_tables(delivery, staging, delivery_id)
+            places = materialize(_places(samples, broadcasts, lane_samples))
+            split = places.where("lanes > 1").select(*BROADCAST, "lanes")
+            split.write.parquet(f"{staging}/lanes/delivery={delivery_id}")
+            placed = _placed(samples, places, delivery_id).repartition(warehouse.buckets, "lane")
+            write_buckets(placed, f"{staging}/samples", warehouse.buckets)
     return True
 
 
+def finish_swaps(warehouse: Warehouse) -> None:
+    """Complete whatever a load or a compaction left halfway. Only the writer may call this."""
+    for path in warehouse.swapped_folders():
+        finish_overwrite(warehouse.spark, path)
+
+
+def write_weeks(rows: DataFrame, table: str, path: str) -> None:
+    """Write a folder for each week, with few files sorted by time. A busy week gets many tasks."""
+    time = time_column(table)
+    by_week = rows.withColumn("week", week_of(time)).hint("rebalance", "week")
+    by_week.sortWithinPartitions("week", time).write.partitionBy("week").parquet(path)
+
+
+def write_buckets(samples: DataFrame, path: str, buckets: int) -> None:
+    """Write samples whose partitions are the buckets, as a sorted file per bucket and folder.
+
+    Spark writes buckets only for a table. Dropping an external one leaves its files.
+    """
+    name = f"bannercast_staging_{uuid4().hex}"
+    writer = samples.write.partitionBy("delivery", "start_day")
+    writer.bucketBy(buckets, "lane").sortBy("lane", "sampled_at")
+    writer.saveAsTable(name, "parquet", path=qualified(samples.sparkSession, path))
+    samples.sparkSession.sql(f"DROP TABLE {name}")
+
+
 def _buckets_for(samples: DataFrame) -> int:
     cores = samples.sparkSession.sparkContext.defaultParallelism
     return max(cores, samples.count() // _SAMPLES_PER_BUCKET)
 
 
-def _without_known_broadcasts(delivery: Sources, stored: Sources) -> Sources:
+def _stored_broadcasts_of(delivery: Sources, warehouse: Warehouse) -> DataFrame:
+    """Those that the delivery repeats or has samples of, and a few others; none is shuffled."""
+    named = delivery.samples().select(*BROADCAST).union(delivery.broadcasts().select(*BROADCAST))
+    stored = Sources(warehouse.table, delivery.platforms).broadcasts()
+    return stored.where(might_be_in(named, BROADCAST))
+
+
+def _without_broadcasts(delivery: Sources, known: DataFrame) -> Sources:
     """A broadcast that is still running may well be delivered again."""
-    keys = {own.broadcasts.table: own.broadcasts.columns["stream_id"] for own in delivery.platforms}
-    return delivery.replacing(
-        **{
-            table: delivery.table(table).join(stored.table(table), key, "left_anti")
-            for table, key in keys.items()
-        }
-    )
+    new = {}
+    for platform in delivery.platforms:
+        table, key = platform.broadcasts.table, platform.broadcasts.columns["stream_id"]
+        own = known.where(F.col("platform") == platform.name).select(F.col("stream_id").alias(key))
+        new[table] = delivery.table(table).join(own, key, "left_anti")
+    return delivery.replacing(**new)
+
+
+def _waiting_for(broadcasts: DataFrame, warehouse: Warehouse) -> list[str]:
+    """The deliveries in which samples of these broadcasts wait."""
+    waiting = warehouse.waiting_samples().where(might_be_in(broadcasts, BROADCAST))
+    candidates = waiting.select("delivery", *BROADCAST).distinct()
+    names = candidates.join(broadcasts, list(BROADCAST), "left_semi").select("delivery").distinct()
+    return [name for (name,) in names.collect()]
 
 
-def _write_plain_tables(delivery: Sources, staging: str, part: str) -> None:
+def _write_plain_tables(delivery: Sources, staging: str, delivery_id: str) -> None:
+    def write_log(table: str, rows: DataFrame) -> None:
+        write_weeks(rows, table, f"{staging}/{table}.parquet/delivery={delivery_id}")
+
     for table in ("creator_info", *(own.categories.table for own in delivery.platforms)):
         delivery.table(table).write.parquet(f"{staging}/{table}.parquet/delivery=latest")
     logs = "campaign_log", "click_tracking", *(own.broadcasts.table for own in delivery.platforms)
     for table in logs:
-        in_order = delivery.table(table).sortWithinPartitions(time_column(table))
-        in_order.write.parquet(f"{staging}/{table}.parquet/{part}")
+        write_log(table, delivery.table(table))
     responses = spread_for_parsing(delivery.table("follower_response"))
     with with_settings(responses.sparkSession, LAST_KEY_COUNTS):
-        parse_responses(responses).write.parquet(f"{staging}/follower_response.parquet/{part}")
+        write_log("follower_response", parse_responses(responses))
 
 
 def _places(samples: DataFrame, broadcasts: DataFrame, lane_samples: int) -> DataFrame:
@@ -112,26 +166,20 @@ def _places(samples: DataFrame, broadcasts: DataFrame, lane_samples: int) -> Dat
 
 
 def _placed(samples: DataFrame, places: DataFrame, delivery_id: str) -> DataFrame:
-    """A lane follows from a sample's values, so a task that is run again picks the same one."""
+    """Each sample comes with the ``delivery`` in which it would wait.
+
+    A lane follows from a sample's values, so a task that is run again picks the same one.
+    """
     lane = F.pmod(F.xxhash64(*SAMPLE_COLUMNS), F.coalesce("lanes", F.lit(_LANES_WITHOUT_ID)))
     waits = F.isnotnull("stream_id") & F.isnull("is_known")
     return with_broadcast(samples, places, "left").select(
         *SAMPLE_COLUMNS,
         lane_name(lane).alias("lane"),
-        F.when(waits, WAITING).otherwise(delivery_id).alias("delivery"),
+        F.when(waits, F.col("delivery")).otherwise(delivery_id).alias("delivery"),
         "start_day",
     )
 
 
-def _write_buckets(samples: DataFrame, path: str, buckets: int) -> None:
-    """Spark writes buckets only for a table. Dropping an external one leaves its files."""
-    name = f"bannercast_staging_{uuid4().hex}"
-    writer = samples.repartition(buckets, "lane").write.partitionBy("delivery", "start_day")
-    writer.bucketBy(buckets, "lane").sortBy("lane", "sampled_at")
-    writer.saveAsTable(name, "parquet", path=qualified(samples.sparkSession, path))
-    samples.sparkSession.sql(f"DROP TABLE {name}")
-
-
 def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     folder = output_dir or new_folder(spark, "warehouse")
     load_delivery(spark, Sources.parquet(spark, data_dir), "initial-load", folder)

@@ -65,10 +65,14 @@ class ProfileRun:
         requests = last_requests(responses).join(channels, list(CHANNEL), "left_semi")
         return latest_followers(counts_at(requests, responses))
 
+    @cached_property
+    def _lookback(self) -> Sources:
+        return self.sources.since(self.rules.cutoff(self.as_of))
+
     @cached_property
     def broadcasts(self) -> DataFrame:
         """The recent broadcasts. The start decides, not the times of the samples."""
-        return self.recent(self.sources.broadcasts(), "started_at")
+        return self.recent(self._lookback.broadcasts(), "started_at")
 
     @cached_property
     def samples(self) -> DataFrame:
@@ -77,7 +81,7 @@ class ProfileRun:
 
     @cached_property
     def tick_counts(self) -> DataFrame:
-        return count_ticks(self.recent(self.sources.ticks(), "logged_at"))
+        return count_ticks(self.recent(self._lookback.ticks(), "logged_at"))
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -108,7 +112,17 @@ class ProfileRun:
 
     @cached_property
     def tallies(self) -> DataFrame:
-        return self.counted(self.sample_tallies)
+        """The tallies of the facts; several may share a key, so they are to be added up.
+
+        In a warehouse they are made and matched with the targets' broadcasts within each bucket.
+        That needs no filter, so no other channel's tally is shuffled, however many targets exist.
+        """
+        if not (warehouse := self.sources.warehouse):
+            return self.counted(self.sample_tallies)
+        samples = categorized_samples(warehouse.on_days_of(self.broadcasts))
+        by_lane = tally(samples, ["lane", "game_id", "sample_hour"])
+        of_broadcasts = warehouse.join_by_lane(by_lane, self.target_broadcasts)
+        return in_accepted_categories(of_broadcasts, self.sources)
 
     @cached_property
     def channels(self) -> DataFrame:
@@ -116,7 +130,7 @@ class ProfileRun:
 
     @cached_property
     def daily_clicks(self) -> DataFrame:
-        return count_daily_clicks(self.recent(self.sources.clicks(), "clicked_at"))
+        return count_daily_clicks(self.recent(self._lookback.clicks(), "clicked_at"))
 
     @cached_property
     def click_averages(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class Sources:
         warehouse: Warehouse | None = None,
     ):
         self._load = load
-        self._warehouse = warehouse
+        self.warehouse = warehouse
         self.table = cache(load)
         self.platforms = tuple(platforms)
 
@@ -72,7 +72,16 @@ class Sources:
 
     def only(self, *platforms: Platform) -> Sources:
         """The same tables without the other platforms, whose tables need not exist."""
-        return Sources(self._load, platforms, self._warehouse)
+        return Sources(self._load, platforms, self.warehouse)
+
+    def since(self, cutoff: Column) -> Sources:
+        """Sources that may lack ticks, clicks and broadcasts from before a time, or without one.
+
+        A warehouse leaves out the earlier weeks, so that none of their files is opened.
+        """
+        if not self.warehouse:
+            return self
+        return Sources(partial(self.warehouse.table, since=cutoff), self.platforms, self.warehouse)
 
     def reopened(self) -> Sources:
         """The same tables, opened afresh so that files added in the meantime are seen."""
@@ -106,8 +115,8 @@ class Sources:
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
         """The samples of the given broadcasts, and any others that the scan cannot skip."""
-        if self._warehouse:
-            return self._on_platforms(self._warehouse.samples_for(broadcasts))
+        if self.warehouse:
+            return self._on_platforms(self.warehouse.samples_for(broadcasts))
         return self.samples().where(from_first_of(broadcasts))
 
     def samples_of(self, broadcasts: DataFrame, channels: DataFrame) -> DataFrame:
@@ -116,8 +125,8 @@ class Sources:
         If raw samples have to be shuffled for that, nearly all others are dropped first.
         """
         wanted = broadcasts.join(channels, list(CHANNEL), "left_semi")
-        if self._warehouse:
-            return self._warehouse.samples_of(wanted, among=broadcasts)
+        if self.warehouse:
+            return self.warehouse.samples_of(wanted, among=broadcasts)
         samples = self.samples_for(broadcasts)
         if needs_shuffle(broadcasts):
             samples = samples.where(might_be_in(wanted, BROADCAST))
@@ -128,7 +137,7 @@ class Sources:
         rows = self._across_platforms(lambda platform: platform.categories)
         tables = (platform.categories.table for platform in self.platforms)
         # A shuffle by category would undo what the buckets of the samples have saved.
-        return F.broadcast(rows) if self._warehouse and self._warehouse.are_small(tables) else rows
+        return F.broadcast(rows) if self.warehouse and self.warehouse.are_small(tables) else rows
 
     def category_labels(self) -> DataFrame:
         """``platform, game_id, label``: the name to show for each listed category."""
@@ -152,13 +161,13 @@ class Sources:
 
     def responses(self) -> DataFrame:
         """``platform, streamer_id, fetched_at, body``: the platforms' follower responses."""
-        rows = self._warehouse.responses() if self._warehouse else self.table("follower_response")
+        rows = self.warehouse.responses() if self.warehouse else self.table("follower_response")
         return self._on_platforms(rows)
 
     def all_responses(self) -> DataFrame:
         """The responses of any platform; in a warehouse, with their parsed ``answer``."""
-        if self._warehouse:
-            return self._warehouse.responses(answers=True)
+        if self.warehouse:
+            return self.warehouse.responses(answers=True)
         return self.table("follower_response")
 
     def _on_platforms(self, rows: DataFrame) -> DataFrame:

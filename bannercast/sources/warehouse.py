@@ -1,16 +1,19 @@
 """Reading the inputs from a warehouse: a folder in which they are laid out for repeated runs.
 
-    <table>.parquet/delivery=<id>/             logs and broadcasts, sorted by time
-    samples/delivery=<id>/start_day=<day>/     both platforms' samples, bucketed and sorted by lane
-    lanes/delivery=<id>/                       the broadcasts that have more than one lane
+    <table>.parquet/delivery=latest/            creators and categories
+    <table>.parquet/delivery=<id>/week=<day>/   logs, broadcasts and responses, sorted by time
+    samples/delivery=<id>/start_day=<day>/      both platforms' samples, bucketed and sorted by lane
+    samples/delivery=waiting-<id>/...           those of a delivery whose broadcast is not known yet
+    lanes/delivery=<id>/                        the broadcasts that have more than one lane
 
 A sample counts by the start of its broadcast, so it lies under that day, whatever its own time or
 id. A lane is one broadcast or, if that is huge, a share of it. Since the buckets are a shuffle by
 lane that was done in advance, joining samples to broadcasts moves only the broadcasts, and no
-broadcast overloads a task. ``jobs.warehouse`` fills the folder.
+broadcast overloads a task. ``jobs.warehouse`` fills the folder, and ``jobs.compaction`` merges the
+folders of several deliveries.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from hashlib import sha256
 from typing import Self
 
@@ -21,13 +24,19 @@ from bannercast.rules import BROADCAST
 from bannercast.session import with_settings
 from bannercast.sources.platforms import PLATFORMS
 from bannercast.sources.schemas import SCHEMAS
-from bannercast.storage.files import Folder, qualified
+from bannercast.storage.files import Folder, has_unfinished_overwrite, qualified
 
 # The file that marks a folder as a warehouse, and holds its number of buckets.
 MARKER = "samples/_buckets"
-# The delivery in which samples wait until their broadcast is known.
-WAITING = "waiting"
+# Samples wait in deliveries whose names begin like this, until their broadcast is known.
+WAITING = "waiting-"
 SAMPLE_COLUMNS = (*BROADCAST, "viewer", "game_id", "sampled_at")
+WEEKLY_TABLES = (
+    "campaign_log",
+    "click_tracking",
+    *(platform.broadcasts.table for platform in PLATFORMS),
+    "follower_response",
+)
 
 _BROADCAST_BYTES = 4 << 20
 _SAMPLES_TABLE = """
@@ -44,8 +53,13 @@ def lane_name(number: Column) -> Column:
     return F.concat_ws("/", "platform", number, "stream_id")
 
 
+def week_of(time: str | Column) -> Column:
+    """The Monday under which the rows of a time lie."""
+    return F.trunc(F.to_date(time), "week")
+
+
 class Warehouse:
-    """A warehouse with at least one delivery. It is not to be read while another is swapped in."""
+    """A warehouse with at least one delivery. It is not to be read while folders are swapped."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -53,47 +67,71 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Self | None:
-        return cls(spark, folder) if Folder(spark, folder).has(MARKER) else None
+        """The warehouse in a folder, if it is one. One that is half swapped is refused."""
+        if not Folder(spark, folder).has(MARKER):
+            return None
+        warehouse = cls(spark, folder)
+        if any(has_unfinished_overwrite(spark, path) for path in warehouse.swapped_folders()):
+            raise RuntimeError(f"{folder} is half swapped; the next load or compaction finishes it")
+        return warehouse
 
     @property
     def buckets(self) -> int:
         return int(Folder(self.spark, self.folder).read(MARKER))
 
+    def swapped_folders(self) -> list[str]:
+        """A load swaps entries of the whole warehouse, and a compaction those of each table."""
+        tables = ["samples", *(f"{table}.parquet" for table in WEEKLY_TABLES)]
+        return [self.folder, *(f"{self.folder}/{table}" for table in tables)]
+
     def deliveries(self) -> list[str]:
+        """The ids of all loads, also of those whose folders were merged since."""
         names = Folder(self.spark, f"{self.folder}/lanes").names()
         return [name.removeprefix("delivery=") for name in names]
 
-    def table(self, name: str) -> DataFrame:
-        """An input table as it was delivered."""
+    def table(self, name: str, since: Column | None = None) -> DataFrame:
+        """An input table as it was delivered. A weekly one lacks the weeks before ``since``."""
         for platform in PLATFORMS:
             if name == platform.samples.table:
-                own = self._samples().where(F.col("platform") == platform.name)
+                own = self.stored_samples().where(F.col("platform") == platform.name)
                 return own.withColumnsRenamed(platform.samples.columns).select(SCHEMAS[name].names)
-        return self._read(f"{name}.parquet", SCHEMAS[name].toDDL())
+        if name not in WEEKLY_TABLES:
+            return self._read(f"{name}.parquet", SCHEMAS[name].toDDL()).drop("delivery")
+        rows = self.stored_weeks(name)
+        if since is not None:
+            rows = rows.where(F.col("week") >= week_of(since))
+        return rows.select(SCHEMAS[name].names)
 
     def responses(self, answers: bool = False) -> DataFrame:
         """The responses with the ``followers`` in them, and on request the whole ``answer``."""
-        parsed = "followers bigint, answer variant" if answers else "followers bigint"
-        schema = f"{SCHEMAS['follower_response'].toDDL()}, {parsed}"
-        return self._read("follower_response.parquet", schema)
+        rows = self.stored_weeks("follower_response").drop("delivery", "week")
+        return rows if answers else rows.drop("answer")
 
     def are_small(self, tables: Iterable[str]) -> bool:
         """Whether some tables are small enough to be sent to every task."""
         files = Folder(self.spark, self.folder)
         return sum(files.size(f"{name}.parquet") for name in tables) <= _BROADCAST_BYTES
 
-    def waiting_samples(self) -> DataFrame:
-        return self._samples().where(F.col("delivery") == WAITING).select(*SAMPLE_COLUMNS)
+    def waiting_samples(self, deliveries: Collection[str] | None = None) -> DataFrame:
+        """All samples that wait, or those of some deliveries, with the ``delivery`` they lie in."""
+        name = F.col("delivery")
+        wanted = name.startswith(WAITING) if deliveries is None else name.isin(list(deliveries))
+        return self.stored_samples().where(wanted).select(*SAMPLE_COLUMNS, name)
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
         """The samples of all broadcasts that started on a day on which one of these did."""
-        return self._on_days_of(broadcasts).select(*SAMPLE_COLUMNS)
+        return self.on_days_of(broadcasts).select(*SAMPLE_COLUMNS)
 
     def samples_of(self, broadcasts: DataFrame, among: DataFrame) -> DataFrame:
         """The samples of just these broadcasts, with their columns. No sample is shuffled.
 
         The days to read are taken from ``among``, a superset that is cheaper to compute.
         """
+        samples = self.on_days_of(among).select("lane", "viewer", "game_id", "sampled_at")
+        return self.join_by_lane(samples, broadcasts)
+
+    def join_by_lane(self, rows: DataFrame, broadcasts: DataFrame) -> DataFrame:
+        """Replace the ``lane`` of samples, or of sums of them, by its broadcast's columns."""
         lanes = self._read("lanes", "platform string, stream_id string, lanes bigint")
         lanes = lanes.groupBy(*BROADCAST).agg(F.max("lanes").alias("lanes"))
         by_lane = (
@@ -101,19 +139,33 @@ class Warehouse:
             .withColumn("lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))"))
             .select(lane_name(F.col("lane")).alias("lane"), *broadcasts.columns)
         )
-        samples = self._on_days_of(among).select("lane", "viewer", "game_id", "sampled_at")
-        return samples.join(by_lane, "lane").drop("lane")
+        return rows.join(by_lane, "lane").drop("lane")
+
+    def on_days_of(self, broadcasts: DataFrame) -> DataFrame:
+        """The stored samples under the start days of some broadcasts.
 
-    def _on_days_of(self, broadcasts: DataFrame) -> DataFrame:
-        """The days are looked up first, so that the folders of other days are not even listed."""
+        The days are looked up first, so that the folders of other days are not even listed.
+        """
         days = broadcasts.select(F.to_date("started_at")).distinct().collect()
         wanted = F.col("start_day").isin([day for (day,) in days if day])
-        return self._samples().where(wanted | F.isnull("start_day") if (None,) in days else wanted)
+        if (None,) in days:
+            wanted |= F.isnull("start_day")
+        return self.stored_samples().where(wanted)
+
+    def stored_weeks(self, name: str) -> DataFrame:
+        """All columns of one of the ``WEEKLY_TABLES``, with ``delivery`` and ``week``."""
+        parsed = ", followers bigint, answer variant" if name == "follower_response" else ""
+        return self._read(f"{name}.parquet", f"{SCHEMAS[name].toDDL()}{parsed}, week date")
 
-    def _samples(self) -> DataFrame:
-        """Spark knows buckets only from its catalog, so the folder is entered there as a table."""
+    def stored_samples(self) -> DataFrame:
+        """All samples, with ``lane``, ``delivery`` and ``start_day``.
+
+        Spark knows buckets only from its catalog, so the folder is entered there as a table. Every
+        load and every merge adds a name, by which a session notices that its entry is stale.
+        """
         location = qualified(self.spark, f"{self.folder}/samples")
-        name, state = f"bannercast_samples_{_digest(location)}", _digest(str(self.deliveries()))
+        names = self.deliveries() + Folder(self.spark, f"{self.folder}/samples").names()
+        name, state = f"bannercast_samples_{_digest(location)}", _digest(str(names))
         escaped = location.replace("\\", "\\\\").replace("'", "\\'")
         sql = self.spark.sql
         sql(_SAMPLES_TABLE.format(name=name, buckets=self.buckets, location=escaped))
@@ -124,7 +176,7 @@ class Warehouse:
         return self.spark.table(name)
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").drop("delivery")
+        return self.spark.read.schema(f"{schema}, delivery string").parquet(f"{self.folder}/{name}")
 
 
 def _digest(text: str) -> str:

@@ -108,6 +108,11 @@ def overwriting(
     finish_overwrite(spark, path)
 
 
+def has_unfinished_overwrite(spark: SparkSession, path: str) -> bool:
+    """Whether a swap has begun and not ended, so that a reader could miss or double rows."""
+    return Folder(spark, path).has(_UNFINISHED)
+
+
 def finish_overwrite(spark: SparkSession, path: str) -> None:
     """Do the renames that a recorded swap still lacks. Only the folder's writer may call this."""
     folder = Folder(spark, path)

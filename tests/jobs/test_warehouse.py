@@ -18,7 +18,14 @@ from bannercast.sources.schemas import SCHEMAS
 from bannercast.sources.tables import Sources
 from bannercast.storage.files import Folder
 from tests.creators import Broadcast, Creator, creator_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, physical_plan, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    files_under,
+    physical_plan,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +78,15 @@ def test_facts_take_no_shuffle_of_samples(
     assert_matches_sql(run.facts, statement, hostile_dir)
 
 
+def test_tallies_meet_the_targets_before_any_shuffle(
+    spark, hostile_dir, hostile_warehouse, as_if_large
+):
+    run = open_run(spark, hostile_warehouse)
+    above = "\n".join(operators_above(physical_plan(run.tallies), "bannercast_samples"))
+    assert "HashAggregate" in above and "SortMergeJoin [lane" in above and "Exchange" not in above
+    assert_matches_sql(run.profiles, sql.CREATOR_PROFILES, hostile_dir)
+
+
 def test_follower_counts_read_nothing_but_the_count(spark, hostile_dir, hostile_warehouse):
     counts = queries.follower_counts(spark, hostile_warehouse)
     assert not re.search(r"FileScan parquet \[[^]]*(body|answer)|json", physical_plan(counts))
@@ -78,7 +94,7 @@ def test_follower_counts_read_nothing_but_the_count(spark, hostile_dir, hostile_
 
 
 def test_answers_are_shredded_into_columns(spark, hostile_dir, hostile_warehouse):
-    files = Path(hostile_warehouse).glob("follower_response.parquet/*/part-*")
+    files = Path(hostile_warehouse).glob("follower_response.parquet/*/*/part-*")
     columns = {column.path for file in files for column in pq.read_metadata(file).schema}
     assert any(re.match(r"answer\..*\.upd\.typed_value\.fan_cnt\.", path) for path in columns)
     raw, stored = (follower_schema_census(spark, own) for own in (hostile_dir, hostile_warehouse))
@@ -105,6 +121,36 @@ def test_no_old_day_is_opened_whatever_the_ids_and_the_times_of_samples(spark, l
     assert queries.broadcast_hours(spark, f"{tmp_path}/warehouse").first().broadcast_hours == 2.11
 
 
+def test_no_old_week_of_a_log_is_opened(spark, load, tmp_path):
+    old = Creator([Broadcast(start="2023-12-31 23:00")], ticked_at="2023-12-31 23:59:59")
+    tables = creator_tables(one=Creator(ticked_at="2024-01-01 12:00:01"), old=old)
+    tables["click_tracking"] += [("one", at("2023-11-01")), ("one", None)]
+    load("0131", tables)
+    files = tmp_path.glob("warehouse/*.parquet/*/week=*/part-*")
+    unneeded = [file for file in files if "week=2024" not in str(file)]
+    for file in unneeded:
+        file.write_text("destroyed for the test")
+    assert len(unneeded) == 4
+    profiles = open_run(spark, f"{tmp_path}/warehouse").profiles
+    assert profiles.select("creator_id", "ctr").collect() == [("one", 1)]
+
+
+def test_waiting_samples_are_rewritten_only_when_one_of_their_broadcasts_comes(
+    spark, load, tmp_path
+):
+    tables = creator_tables(one=Creator())
+    orphans = {"twitch_stream_detail": [("never", 1, "g1", None)] * 2}
+    early = {"twitch_stream_detail": [*tables.pop("twitch_stream_detail"), ("lost", 1, "g1", None)]}
+    load("a", orphans, buckets=2)
+    before = files_under(tmp_path / "warehouse/samples/delivery=waiting-a")
+    load("b", early)
+    load("c", tables)
+    assert before and files_under(tmp_path / "warehouse/samples/delivery=waiting-a") == before
+    stored = Sources.parquet(spark, f"{tmp_path}/warehouse").warehouse.stored_samples()
+    expected = [("waiting-a", "never", 2), ("waiting-b", "lost", 1), ("c", "one/0", 18)]
+    assert_same_rows(stored.groupBy("delivery", "stream_id").count(), expected)
+
+
 def test_a_huge_broadcast_is_spread_over_the_buckets(spark, load, tmp_path):
     tables = creator_tables(one=Creator([Broadcast([(6000, "g1", 5)], step=1)]))
     load("first", tables, buckets=8, lane_samples=100)
@@ -134,6 +180,8 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, load, tmp_p
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
         patch.setattr(Folder, "move", stop_halfway)
         load("second", late)
+    with pytest.raises(RuntimeError, match="half swapped"):
+        facts()
     assert not load("second", late) and not load("first", tables)
     assert facts() == {"one/0": 19, "two/0": 18}
     assert Sources.parquet(spark, f"{tmp_path}/warehouse").samples().count() == 38
