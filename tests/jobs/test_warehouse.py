@@ -17,6 +17,7 @@ from bannercast.sources.platforms import PLATFORMS, TWITCH
 from bannercast.sources.schemas import SCHEMAS
 from bannercast.sources.tables import Sources
 from bannercast.storage.files import Folder
+from bannercast.storage.scratch import materialize
 from tests.creators import Broadcast, Creator, creator_tables
 from tests.support import (
     assert_matches_sql,
@@ -151,6 +152,23 @@ def test_waiting_samples_are_rewritten_only_when_one_of_their_broadcasts_comes(
     assert_same_rows(stored.groupBy("delivery", "stream_id").count(), expected)
 
 
+def test_a_load_joins_only_the_stored_broadcasts_that_it_names(spark, load, tmp_path, monkeypatch):
+    kept = []
+
+    def count_and_store(rows):
+        kept.append(rows.count())
+        return materialize(rows)
+
+    start = at("2024-01-10 20:00")
+    load("first", {"twitch_stream": [(str(n), "one", start) for n in range(5000)]}, buckets=2)
+    monkeypatch.setattr("bannercast.jobs.warehouse.materialize", count_and_store)
+    samples = [(name, 1, "g1", None) for name in ("7", "8")]
+    load("second", {"twitch_stream": [("7", "two", None)], "twitch_stream_detail": samples})
+    stored = Sources.parquet(spark, f"{tmp_path}/warehouse")
+    assert max(kept) < 50 and stored.broadcasts().count() == 5000
+    assert stored.warehouse.stored_samples().select("start_day").collect() == [(start.date(),)] * 2
+
+
 def test_a_huge_broadcast_is_spread_over_the_buckets(spark, load, tmp_path):
     tables = creator_tables(one=Creator([Broadcast([(6000, "g1", 5)], step=1)]))
     load("first", tables, buckets=8, lane_samples=100)
