@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment
 from bannercast.functions.windows import per
-from bannercast.operators.combine import combine, union_all
-from bannercast.operators.ranking import top_per_group
 from bannercast.plans.samples import listed, sum_by_channel
 from bannercast.rules import CATEGORY, CHANNEL
 from bannercast.sources.tables import Sources
@@ -18,6 +18,9 @@ from bannercast.storage.scratch import leaves_only_result, materialize
 _SHRINKAGE = 2.0
 # Weight of a category's popularity, against a total weight of 1 for the anchors.
 _POPULARITY = 0.3
+# The anchor under which the weighted popularity of all categories is listed.
+_EVERYONE = -1
+_ANCHORS_PER_SHARD = 250_000
 
 
 @leaves_only_result
@@ -37,35 +40,72 @@ def recommend_categories(counts: DataFrame, places: int = 5) -> DataFrame:
             }
         )
     )
-    # Both joins multiply these rows, so they are dealt out by channel first and summed in place.
+    popular = materialize(_popular_categories(shown))
+    numbers = popular.drop("popularity")
+    # Pairing multiplies these rows, so they are dealt out by channel first and summed in place.
     tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = shown.selectExpr(*CHANNEL, "game_id AS anchor", "share").repartition(tasks, *CHANNEL)
-    by_taste = (
-        anchors.join(materialize(_related_categories(anchors, shown)), ["platform", "anchor"])
-        .select(*CHANNEL, "share", F.inline("related"))
-        .groupBy(*CHANNEL, "game_id")
-        .agg(F.expr("sum(share * affinity) AS taste"))
+    numbered = shown.join(numbers, list(CATEGORY)).repartition(tasks, *CHANNEL)
+    anchors = numbered.selectExpr(*CHANNEL, "number AS anchor", "share")
+    bonus = F.struct("number", (F.col("popularity") * _POPULARITY).alias("affinity"))
+    by_popularity = popular.groupBy("platform").agg(
+        F.lit(_EVERYONE).alias("anchor"), F.collect_list(bonus).alias("related")
     )
+    model = materialize(_related_categories(anchors, numbered).unionByName(by_popularity))
 
-    popular = _popular_categories(shown)
-    # However many of the popular categories a channel already shows, this leaves enough others.
-    enough = F.sequence(F.lit(1), F.col("count").cast("int") + places)
-    by_popularity = (
-        shown.groupBy(*CHANNEL)
-        .count()
-        .select(*CHANNEL, F.explode(enough).alias("popularity_rank"))
-        .join(popular, ["platform", "popularity_rank"])
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, shown.count() // _ANCHORS_PER_SHARD)
+    best = _best_categories(anchors, model, places, shards)
+    return best.join(numbers, ["platform", "number"]).select(*CHANNEL, "place", "game_id")
+
+
+def _best_categories(anchors: DataFrame, model: DataFrame, places: int, shards: int) -> DataFrame:
+    """``place`` and ``number`` of each channel's best categories; the smaller number wins a tie.
+
+    A shard of channels meets the model's rows for its anchors. Every category is scored, but for
+    one channel at a time, so that only the winners become rows.
+    """
+
+    # These functions are local, so that they reach executors that lack this package.
+    def pairs(lists: pa.ChunkedArray):
+        for chunk in lists.chunks:
+            ends = np.cumsum(chunk.value_lengths().to_numpy())
+            fields = chunk.flatten().flatten()
+            yield from zip(*(np.split(field.to_numpy(), ends)[:-1] for field in fields))
+
+    def score_shard(channels: pa.Table, rows: pa.Table) -> pa.Table:
+        related = dict(zip(rows["anchor"].to_pylist(), pairs(rows["related"])))
+        listed, weights = related[_EVERYONE]
+        bonus, best = weights[np.argsort(listed)], []
+        for own, shares in pairs(channels["anchors"]):
+            taste = np.zeros(len(bonus))
+            for anchor, share in zip(own.tolist(), shares):
+                if anchor in related:
+                    others, affinities = related[anchor]
+                    taste[others] += share * affinities
+            # Rounding makes near ties independent of the order in which doubles were added.
+            scores = np.round(taste + bonus, 12)
+            scores[own] = -np.inf
+            winners = []
+            while len(winners) < places and scores[winner := scores.argmax()] > -np.inf:
+                winners.append(int(winner))
+                scores[winner] = -np.inf
+            best.append(winners)
+        return channels.select(CHANNEL).append_column("best", pa.array(best, pa.list_(pa.int32())))
+
+    shard_key = ["shard", "platform"]
+    dealt = anchors.withColumn("shard", F.pmod(F.xxhash64(*CHANNEL), F.lit(shards)))
+    channels = dealt.groupBy("streamer_id", *shard_key).agg(
+        F.sort_array(F.collect_list(F.struct("anchor", "share"))).alias("anchors")
     )
-    candidates = combine(
-        union_all([by_taste, by_popularity, shown.select(*CHANNEL, "game_id", samples)]),
-        [*CHANNEL, "game_id"],
-        {"taste": F.sum, "samples": F.sum},
+    needed = dealt.select(*shard_key, F.explode(F.array("anchor", F.lit(_EVERYONE))))
+    copies = needed.toDF(*shard_key, "anchor").distinct().join(model, ["platform", "anchor"])
+    return (
+        channels.groupBy(*shard_key)
+        .cogroup(copies.groupBy(*shard_key))
+        .applyInArrow(score_shard, "platform string, streamer_id string, best array<int>")
+        .select(*CHANNEL, F.posexplode("best").alias("place", "number"))
+        .withColumn("place", F.col("place") + 1)
     )
-    scored = candidates.where(samples.isNull()).join(popular, list(CATEGORY))
-    # Rounding makes near ties independent of the order in which doubles were added.
-    score = F.round(F.zeroifnull("taste") + F.col("popularity") * _POPULARITY, 12)
-    best = top_per_group(scored, CHANNEL, [score.desc(), "game_id"], places)
-    return best.select(*CHANNEL, "place", "game_id")
 
 
 def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
@@ -77,26 +117,28 @@ def _related_categories(anchors: DataFrame, shown: DataFrame) -> DataFrame:
     # A channel's interests add up to 1, so this sum is the weight of the anchor's channels.
     evidence = F.sum("together").over(per(*anchor))
     affinities = (
-        anchors.join(shown.select(*CHANNEL, "game_id", "interest"), list(CHANNEL))
-        .groupBy(*anchor, "game_id")
+        anchors.join(shown.select(*CHANNEL, "number", "interest"), list(CHANNEL))
+        .groupBy(*anchor, "number")
         .agg(F.expr("sum(share * interest) AS together"))
         .withColumn("affinity", F.round(F.col("together") / (evidence + _SHRINKAGE), 12))
-        .where("anchor <> game_id")
+        .where("anchor <> number")
     )
     return affinities.groupBy(*anchor).agg(
-        F.collect_list(F.struct("game_id", "affinity")).alias("related")
+        F.collect_list(F.struct("number", "affinity")).alias("related")
     )
 
 
 def _popular_categories(shown: DataFrame) -> DataFrame:
-    """How widely each category is shown. The window spans the category table, not the channels."""
+    """How widely each category is shown, and its ``number`` from 0 in the order of the ids.
+
+    The window spans the category table, not the channels.
+    """
     platform, channels = per("platform"), F.col("count")
-    widest_first = platform.orderBy(channels.desc(), "game_id")
     reach = shown.groupBy(*CATEGORY).count()
     return reach.select(
         *CATEGORY,
         (channels / F.sum(channels).over(platform)).alias("popularity"),
-        F.row_number().over(widest_first).alias("popularity_rank"),
+        (F.row_number().over(platform.orderBy("game_id")) - 1).alias("number"),
     )
 
 
