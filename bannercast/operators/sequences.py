@@ -1,14 +1,14 @@
 """Operators on the time-ordered rows of a key.
 
 A plain window would sort all rows of a key in one task. These work on blocks of a key's time, and
-then stitch the blocks together from one or two rows each. So a task holds either the distinct times
-of one block or a key's blocks, and both are bounded by the clock, not by the number of rows.
+then stitch the blocks together from one or two rows each. So a task sorts either a few hours of a
+key or that key's blocks, and the rows themselves are shuffled only once.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import slot_start
@@ -16,8 +16,34 @@ from bannercast.functions.windows import per
 from bannercast.operators.combine import Measures, combine
 from bannercast.storage.scratch import materialize
 
-# Few enough blocks for an ordinary key, and thousands a month for one that holds most of the rows.
-BLOCK = timedelta(minutes=15)
+# Stitching costs a few rows per block, so a block must hold dozens of an ordinary key's samples.
+# A key that holds most of the rows still has 180 blocks a month.
+BLOCK = timedelta(hours=4)
+
+
+def first_of_each_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: Sequence[str | Column],
+    apart: Sequence[str] = (),
+    block: timedelta = BLOCK,
+) -> DataFrame:
+    """Of a key's rows with the same time and the same columns ``apart``, the first in ``order``.
+
+    Nulls in those columns are equal. The rows come sorted into blocks and keep their ``_block``, so
+    that later steps on the same blocks need no shuffle.
+    """
+    in_block = per("_block", *keys).orderBy(time, *apart, *order)
+    repeats = F.col(time) == F.lag(time).over(in_block)
+    for name in apart:
+        repeats &= F.col(name).eqNullSafe(F.lag(name).over(in_block))
+    marked = _in_blocks(rows, time, block).withColumn("_repeats", repeats)
+    return marked.where("_repeats IS NOT TRUE").drop("_repeats")
+
+
+def _in_blocks(rows: DataFrame, time: str, block: timedelta) -> DataFrame:
+    return rows if "_block" in rows.columns else rows.withColumn("_block", slot_start(time, block))
 
 
 def value_changes(
@@ -45,7 +71,7 @@ def value_changes(
         for name, previous in carried.items()
     }
     return (
-        rows.withColumn("_block", slot_start(time, block))
+        _in_blocks(rows, time, block)
         .withColumns({**within, "_next": F.lead(time).over(in_block)})
         .where(is_edge | changed)
         .withColumn("_inside", F.when(~is_edge, F.col("_block")))
@@ -107,7 +133,7 @@ def collapse_runs(
     in_block = per(*block_key).orderBy(time)
     changed = F.col(value) != F.lag(value).over(in_block)
     numbered = (
-        rows.withColumn("_block", slot_start(time, block))
+        _in_blocks(rows, time, block)
         .withColumn("_changed", changed)
         .withColumn("_piece", F.count_if("_changed").over(in_block))
     )

@@ -50,6 +50,7 @@ class Change(NamedTuple):
 
     rows: DataFrame
     partitions: Collection[str] | None
+    arranged: bool = False
 
     @classmethod
     def adding(cls, rows: DataFrame) -> Self:
@@ -110,11 +111,16 @@ class VersionedTable:
         return Change(merge(self.read(touched).unionByName(rows)), touched)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        arranged: bool = False,
+        **notes: Any,
     ) -> None:
         """Drop the given partitions, or all of them, and add the rows.
 
         The notes are stored with the change: a writer that finds its note knows that it happened.
+        Rows that are ``arranged`` so that each task holds few partitions are not shuffled again.
         """
         folders = {
             partition: list(kept)
@@ -128,7 +134,7 @@ class VersionedTable:
                 small, folders[partition] = small + by_size[:half], by_size[half:]
         if small:
             rows = rows.select(*self.schema.names).unionByName(self._read_folders(small))
-        for partition, folder in self.stage(rows).items():
+        for partition, folder in self.stage(rows, arranged and not small).items():
             folders.setdefault(partition, []).append(folder)
             self._written[folder] = None
         self._commit(folders, notes)
@@ -137,15 +143,16 @@ class VersionedTable:
         """Store notes without touching any row."""
         self._commit(self.current().folders, notes)
 
-    def stage(self, rows: DataFrame) -> Mapping[str, str]:
+    def stage(self, rows: DataFrame, arranged: bool = False) -> Mapping[str, str]:
         """Write the files of a change without making it visible; gives each partition's folder."""
         change = f"data/{uuid4().hex}"
         rows = rows.selectExpr(*self.schema.names).to(self.schema)
         if self.partition_by is None:
             writer = rows.write
         else:
+            placed = rows.withColumn(_PARTITION, self.partition_by)
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            placed = rows.withColumn(_PARTITION, self.partition_by).hint("rebalance", _PARTITION)
+            placed = placed if arranged else placed.hint("rebalance", _PARTITION)
             writer = placed.write.partitionBy(_PARTITION)
         writer.parquet(f"{self.path}/{change}")
         return self._folders_of(change)

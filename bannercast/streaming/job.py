@@ -77,9 +77,9 @@ class LiveJob(ABC):
     def events(self, streams: Sources) -> DataFrame:
         """The stream of rows that matter; no aggregation yet."""
 
-    @abstractmethod
     def reduce(self, events: DataFrame) -> DataFrame:
-        """Aggregate the events of one batch."""
+        """Aggregate the events of one batch. By default the steps read them where they landed."""
+        return events
 
     @abstractmethod
     def steps(self) -> Sequence[Step]:
@@ -118,7 +118,8 @@ class LiveJob(ABC):
         """Apply a batch to each table that does not have it yet."""
         self.static, self.batch_id = self.static.reopened(), batch_id
         with scratch_scope(self.spark):
-            batch = materialize(self.reduce(events))
+            reduced = self.reduce(events)
+            batch = events if reduced is events else materialize(reduced)
             notes = self.begin(batch) | {"batch": batch_id}
             for table, step in self.steps():
                 if table.current().notes.get("batch", -1) >= batch_id:

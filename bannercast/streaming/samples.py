@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment, slot_start
-from bannercast.functions.windows import per
+from bannercast.functions.windows import per, up_to_row
+from bannercast.operators.bloom import might_be_in
 from bannercast.operators.combine import combine, merging, union_all
+from bannercast.operators.sequences import BLOCK, first_of_each_time
 from bannercast.operators.time_joins import spread_over_blocks
 from bannercast.plans.facts import TALLY_MEASURES, tally, with_broadcast
 from bannercast.plans.samples import listed, measured, timed, viewer_readings
@@ -22,6 +24,9 @@ from bannercast.streaming.replay import replay_logs
 
 _READING = "platform string, stream_id string, sampled_at timestamp_ntz, viewer int"
 _LIVE = "live"
+_BLOCK_KEY = ["_block", *BROADCAST]
+# The slots of a block, one for each bit of a long.
+_SLOTS = 64
 
 
 class SampleIngest(LiveJob):
@@ -47,31 +52,61 @@ class SampleIngest(LiveJob):
     def events(self, streams: Sources) -> DataFrame:
         return streams.samples()
 
-    def reduce(self, events: DataFrame) -> DataFrame:
-        return events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-
     def steps(self) -> Sequence[Step]:
-        return [
-            (self.quarantine, self._set_aside),
-            (self.table, lambda batch: Change.adding(self._new_samples(timed(batch)))),
-        ]
+        return [(self.quarantine, self._set_aside), (self.table, self._add_new_samples)]
 
     @staticmethod
     def _set_aside(batch: DataFrame) -> Change | None:
         unplaced = batch.where("stream_id IS NULL OR sampled_at IS NULL")
-        return None if unplaced.isEmpty() else Change.adding(unplaced)
-
-    def _new_samples(self, batch: DataFrame) -> DataFrame:
-        """Finding the repeats first lets a small batch probe the table without shuffling it."""
-        # Within a struct, nulls equal each other.
-        keys, reading = ["sampled_at", *BROADCAST, "reading"], F.struct("viewer", "game_id")
-        stored = self.table.read(self.table.partitions_of(batch)).withColumn("reading", reading)
-        arrived = batch.withColumn("reading", reading)
-        return (
-            with_broadcast(arrived, self.static.broadcasts(), "left")
-            .join(stored.join(arrived, keys, "left_semi"), keys, "left_anti")
-            .join(self.static.category_labels(), list(CATEGORY), "left")
+        counted = unplaced.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        return None if unplaced.isEmpty() else Change.adding(counted)
+
+    def _add_new_samples(self, batch: DataFrame) -> Change:
+        """One shuffle takes a sample to its repeats, to its channel and to its partition's file."""
+        arrived = timed(batch)
+        blocks = materialize(_filled_slots(arrived))
+        # Having no time, a block's channel is sorted ahead of its samples.
+        channels = with_broadcast(blocks, self.static.broadcasts())
+        parts = [
+            channels.select(*_BLOCK_KEY, "streamer_id"),
+            self._stored_near(arrived, blocks),
+            _in_slots(arrived).withColumn("is_new", F.lit(True)),
+        ]
+        rows = union_all(parts).drop("slot").repartitionByRange(*_BLOCK_KEY)
+        stored_first, reading = [F.asc_nulls_first("is_new")], ["viewer", "game_id"]
+        channel = F.first("streamer_id").over(up_to_row(per(*_BLOCK_KEY).orderBy("sampled_at")))
+        new = (
+            first_of_each_time(rows, BROADCAST, "sampled_at", stored_first, apart=reading)
+            .withColumn("streamer_id", channel)
+            .where("is_new")
+            .join(F.broadcast(self.static.category_labels()), list(CATEGORY), "left")
+        )
+        return Change(new, (), arranged=True)
+
+    def _stored_near(self, arrived: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The stored samples in slots that the batch fills too, and a few others."""
+        stored = self.table.read(self.table.partitions_of(arrived)).select(*arrived.columns)
+        shared = (
+            blocks.join(_filled_slots(stored).withColumnRenamed("slots", "stored"), _BLOCK_KEY)
+            .where("slots & stored <> 0")
+            .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+            .where("getbit(slots & stored, slot) = 1")
         )
+        return _in_slots(stored).where(might_be_in(shared, [*_BLOCK_KEY, "slot"]))
+
+
+def _in_slots(samples: DataFrame) -> DataFrame:
+    """Add a sample's ``_block`` of time, and the number of its ``slot`` within that."""
+    elapsed = (F.col("sampled_at") - F.col("_block")).cast("long")
+    return samples.withColumn("_block", slot_start("sampled_at", BLOCK)).withColumn(
+        "slot", (elapsed * _SLOTS / BLOCK.total_seconds()).cast("int")
+    )
+
+
+def _filled_slots(samples: DataFrame) -> DataFrame:
+    """For each broadcast and block, the ``slots`` that have a sample, as the bits of a number."""
+    slots = F.expr("bit_or(shiftleft(1L, slot)) AS slots")
+    return _in_slots(samples).groupBy(_BLOCK_KEY).agg(slots)
 
 
 class BroadcastBoard(LiveJob):

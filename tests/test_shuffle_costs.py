@@ -5,6 +5,7 @@ import pytest
 
 from bannercast.models.recommendations import recommend_categories
 from bannercast.session import with_settings
+from bannercast.streaming.samples import streaming_sample_ingest
 from tests.support import at, frame, write_tables
 
 CHANNELS, LENGTH = 20, 720
@@ -59,3 +60,14 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
     expected = [("twitch", str(n), place + 1, f"{g:02}") for (n, place), g in np.ndenumerate(best)]
     assert sorted(advice) == sorted(expected)
     assert shuffled() < samples.size / 2
+
+
+@pytest.mark.parametrize(
+    "query, rows, shuffles",
+    [
+        (streaming_sample_ingest, SAMPLES, 1.6),
+    ],
+)
+def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
+    assert len(query(spark, long_logs).collect()) == rows
+    assert 0 < shuffled() / SAMPLES < shuffles
