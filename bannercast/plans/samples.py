@@ -30,9 +30,9 @@ def registered(rows: DataFrame, sources: Sources) -> DataFrame:
     return rows.join(sources.accounts(), list(CHANNEL), "left_semi")
 
 
-def viewer_readings(samples: DataFrame) -> DataFrame:
-    """One ``viewer`` count per broadcast and ``sampled_at``: the greatest reported."""
-    return combine(measured(timed(samples)), [*BROADCAST, "sampled_at"], {"viewer": F.max})
+def viewer_readings(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One ``viewer`` count per broadcast, ``sampled_at`` and ``by``: the greatest reported."""
+    return combine(measured(timed(samples)), [*BROADCAST, "sampled_at", *by], {"viewer": F.max})
 
 
 def broadcast_spans(samples: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import moment, slot_start
+from bannercast.functions.clock import HOUR, moment, slot_start
 from bannercast.functions.windows import per, up_to_row
 from bannercast.operators.bloom import might_be_in
 from bannercast.operators.combine import combine, merging, union_all
@@ -24,6 +24,7 @@ from bannercast.streaming.replay import replay_logs
 
 _READING = "platform string, stream_id string, sampled_at timestamp_ntz, viewer int"
 _LIVE = "live"
+_BLOCKS_PER_PARTITION = 6
 _BLOCK_KEY = ["_block", *BROADCAST]
 # The slots of a block, one for each bit of a long.
 _SLOTS = 64
@@ -230,7 +231,8 @@ class SurgeAlerts(LiveJob):
     """Readings at which a broadcast's audience jumped against the reading just before.
 
     A late sample can create, change or withdraw an alert up to ``max_gap`` after it. So the alerts
-    of every block of that length that a batch reaches are worked out again from the readings.
+    of every block of time that a batch reaches are worked out again from the readings. These are
+    shuffled only for blocks whose least and greatest audience are far enough apart for an alert.
     """
 
     feeds = SAMPLE_TABLES
@@ -240,6 +242,7 @@ class SurgeAlerts(LiveJob):
 
     def __init__(self, spark: SparkSession, static: Sources, folder: str, layout: Layout = FINE):
         super().__init__(spark, static, folder, layout)
+        self.block = max(self.max_gap, HOUR * layout.hours / _BLOCKS_PER_PARTITION)
         hour = layout.period_of("sampled_at")
         self.readings = self.open_table("readings", _READING, hour)
         self.table = self.open_table(
@@ -249,24 +252,27 @@ class SurgeAlerts(LiveJob):
     def events(self, streams: Sources) -> DataFrame:
         return measured(timed(streams.samples())).drop("game_id")
 
-    def reduce(self, events: DataFrame) -> DataFrame:
-        return viewer_readings(events)
-
     def steps(self) -> Sequence[Step]:
         return [(self.readings, Change.adding), (self.table, self._realert)]
 
     def _realert(self, batch: DataFrame) -> Change:
         block_key = ["block", *BROADCAST]
-        reached = self._in_blocks(batch).select(*block_key).distinct()
+        reached = materialize(self._in_blocks(batch).select(*block_key).distinct())
         starts = (F.col("block"), F.col("block") - self.max_gap)
         periods = (F.collect_set(self.layout.period_of(start)) for start in starts)
         hours, earlier = reached.agg(*periods).first()
-        readings = self.readings.read({*hours, *earlier})
-        context = self._in_blocks(readings).join(reached, block_key, "left_semi")
-        in_order = per(*block_key).orderBy("sampled_at")
-        viewer, before = F.col("viewer"), F.col("previous_viewer").cast("long")
+        readings = self._in_blocks(self.readings.read({*hours, *earlier}))
+        uneven = materialize(
+            readings.groupBy(*block_key)
+            .agg(self._is_surge(F.min("viewer"), F.max("viewer")).alias("is_uneven"))
+            .where("is_uneven")
+            .join(reached, block_key, "left_semi")
+        )
+        sifted = readings.where(might_be_in(uneven, block_key))
+        context = sifted.join(uneven, block_key, "left_semi")
+        in_order, viewer = per(*block_key).orderBy("sampled_at"), F.col("viewer")
         alerts = (
-            combine(context, [*block_key, "sampled_at"], {"viewer": F.max})
+            viewer_readings(context, by=["block"])
             .withColumns(
                 {
                     "previous_at": F.lag("sampled_at").over(in_order),
@@ -274,17 +280,21 @@ class SurgeAlerts(LiveJob):
                 }
             )
             .where(F.col("sampled_at").between(F.col("block"), F.col("previous_at") + self.max_gap))
-            .where((viewer >= before * self.min_factor) & (viewer >= before + self.min_gain))
+            .where(self._is_surge(F.col("previous_viewer"), viewer))
         )
         unaffected = (
             self.table.read(hours)
-            .withColumn("block", slot_start("sampled_at", self.max_gap))
+            .withColumn("block", slot_start("sampled_at", self.block))
             .join(reached, block_key, "left_anti")
         )
         return Change(unaffected.unionByName(alerts), hours)
 
+    def _is_surge(self, before: Column, viewer: Column) -> Column:
+        before = before.cast("long")
+        return (viewer >= before * self.min_factor) & (viewer >= before + self.min_gain)
+
     def _in_blocks(self, readings: DataFrame) -> DataFrame:
-        return spread_over_blocks(readings, "sampled_at", self.max_gap, self.max_gap)
+        return spread_over_blocks(readings, "sampled_at", self.block, self.max_gap)
 
 
 def streaming_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from bannercast.models.recommendations import recommend_categories
 from bannercast.session import with_settings
-from bannercast.streaming.samples import streaming_sample_ingest
+from bannercast.streaming.samples import streaming_sample_ingest, streaming_surge_alerts
 from tests.support import at, frame, write_tables
 
 CHANNELS, LENGTH = 20, 720
@@ -66,6 +66,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
     "query, rows, shuffles",
     [
         (streaming_sample_ingest, SAMPLES, 1.6),
+        (streaming_surge_alerts, CHANNELS, 1.8),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
