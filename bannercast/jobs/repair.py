@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from bannercast.functions.clock import INSTANT, in_seconds, slot_start
+from bannercast.functions.clock import INSTANT, in_seconds
 from bannercast.functions.windows import before_row, per, up_to_row
-from bannercast.operators.sequences import BLOCK
+from bannercast.operators.sequences import first_of_each_time
 from bannercast.plans.samples import timed
 from bannercast.rules import BROADCAST, SAMPLE_SECONDS
 from bannercast.sources.tables import Sources
@@ -49,13 +49,8 @@ def repair_samples(samples: DataFrame, max_pause: timedelta = timedelta(hours=3)
 
 def _best_of_each_time(samples: DataFrame) -> DataFrame:
     """The best watched sample, then that of the first category id; nulls come last."""
-    viewer = F.col("viewer")
-    best_first = F.struct(viewer.isNull(), -viewer.cast("long"), F.isnull("game_id"), "game_id")
-    return (
-        timed(samples)
-        .groupBy("sampled_at", *BROADCAST)
-        .agg(F.max(viewer).alias("viewer"), F.min(best_first)["game_id"].alias("game_id"))
-    )
+    best_first = [F.desc_nulls_last("viewer"), F.asc_nulls_last("game_id")]
+    return first_of_each_time(timed(samples), BROADCAST, "sampled_at", best_first)
 
 
 def _with_neighbours(instants: DataFrame) -> DataFrame:
@@ -68,28 +63,32 @@ def _with_neighbours(instants: DataFrame) -> DataFrame:
         return F.last(value, ignorenulls=True).over(rows)
 
     reading = F.when(F.col("viewer") >= 0, F.struct("sampled_at", "viewer"))
-    rows = instants.withColumn("block", slot_start("sampled_at", BLOCK))
-    block_key = ["block", *BROADCAST]
-    earlier, later = (before_row(per(*BROADCAST).orderBy(way("block"))) for way in (F.asc, F.desc))
+    rows = instants.withColumn("reading", reading)
+    block_key = ["_block", *BROADCAST]
+    earlier, later = (before_row(per(*BROADCAST).orderBy(way("_block"))) for way in (F.asc, F.desc))
     beyond = (
-        rows.groupBy(*block_key)
-        .agg(F.min("sampled_at"), F.min(reading), F.max(reading))
-        .toDF(*block_key, "opens", "first", "last")
+        rows.groupBy(*reversed(block_key))
+        .agg(F.min("sampled_at"), F.min("reading"), F.max("reading"))
+        .toDF(*reversed(block_key), "opens", "first", "last")
         .select(
             *block_key,
-            nearest("opens", later).alias("next_at"),
-            nearest("last", earlier).alias("before"),
-            nearest("first", later).alias("after"),
+            nearest("opens", later).alias("_next_at"),
+            nearest("last", earlier).alias("_before"),
+            nearest("first", later).alias("_after"),
         )
     )
-    so_far = up_to_row(per(*block_key).orderBy("sampled_at"))
-    following = before_row(per(*block_key).orderBy(F.desc("sampled_at")))
-    return rows.join(beyond, block_key).withColumns(
-        {
-            "next_at": F.coalesce(nearest("sampled_at", following), "next_at"),
-            "before": F.coalesce(nearest(reading, so_far), "before"),
-            "after": F.coalesce(nearest(reading, following), "after"),
-        }
+    # All of these go by the order that the rows already have.
+    in_block = per(*block_key).orderBy("sampled_at")
+    within = {
+        "next_at": F.lead("sampled_at").over(in_block),
+        "before": nearest("reading", up_to_row(in_block)),
+        "after": F.expr("lead(reading) IGNORE NULLS").over(in_block),
+    }
+    # An inner join would add a filter to one side, and the two could no longer share their shuffle.
+    return (
+        rows.withColumns(within)
+        .join(beyond, block_key, "left")
+        .withColumns({name: F.coalesce(name, f"_{name}") for name in within})
     )
 
 
