@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.clock import INSTANT, moment, slot_start
 from bannercast.functions.windows import before_row, per, up_to_row
+from bannercast.operators.bloom import might_be_in
 from bannercast.operators.combine import union_all
 from bannercast.operators.ranking import running_totals
+from bannercast.operators.sequences import BLOCK
 from bannercast.storage.scratch import materialize
 
-# The as-of join cuts the time within its tolerance into this many slots.
+# A key's block with more events than this is crowded.
+_CROWD = 1000
+# There, the as-of join cuts the time within its tolerance into this many slots.
 _SLOTS_IN_REACH = 10
 
 
@@ -44,10 +48,15 @@ def as_of_join(
     none. A reading at the very time of the event counts. Of equally late readings, the last in
     ``tie_order`` wins; its columns are fields of the struct ``reading``. Keys must not be null.
 
-    Both sides are sorted together in slots of a tenth of the tolerance, so that even the busiest
-    key is spread over many tasks. Then just one row per slot carries the last reading forward.
+    Both sides are sorted together in slots, and then just one row per slot carries the last reading
+    forward. A slot is a block of hours or, where that is crowded, a tenth of the tolerance, so that
+    even the busiest key is spread over many tasks. To find those blocks, the events are read twice.
     """
     slot = INSTANT * max(ceil(tolerance / INSTANT / _SLOTS_IN_REACH), 1)
+    block, block_key = slot * max(BLOCK // slot, _SLOTS_IN_REACH), ["_block", *keys]
+    sizes = events.withColumn("_block", slot_start(event_time, block)).groupBy(*block_key).count()
+    # A quiet block that is mistaken for a crowded one is merely cut finer than it need be.
+    is_crowded = might_be_in(sizes.where(F.col("count") > _CROWD), block_key)
     time, latest, is_event = F.col("_time"), F.col("_latest"), F.col("reading").isNull()
     offered = readings.select(
         *keys,
@@ -58,25 +67,32 @@ def as_of_join(
     last_reading = F.last("reading", ignorenulls=True).over(up_to_row(in_slot))
     slotted = materialize(
         union_all([events.withColumn("_time", F.col(event_time)), offered])
+        .withColumn("_block", slot_start("_time", block))
         .withColumn("_slot", slot_start("_time", slot))
+        .withColumn("_slot", F.when(is_crowded, F.col("_slot")).otherwise(F.col("_block")))
         .withColumns({"_latest": last_reading, "_closes": F.lead(time).over(in_slot).isNull()})
         .where(is_event | F.col("_closes"))
         .withColumn("_is_event", is_event)
-        .drop("reading")
+        .drop("reading", "_block")
     )
 
-    reach, slots = slot * _SLOTS_IN_REACH, slotted.where("_closes").select(*keys, "_slot", latest)
+    def if_fresh(reading: Column, now: Column) -> Column:
+        return F.when(reading[reading_time] + tolerance >= now, reading)
+
+    slots = slotted.where("_closes").select(*keys, "_slot", latest)
     earlier_slots = before_row(per("block", *keys).orderBy("_slot"))
     carried = (
-        spread_over_blocks(slots, "_slot", reach, reach)
-        .withColumn("_carried", F.last(latest, ignorenulls=True).over(earlier_slots))
-        .where("_slot >= block AND _carried IS NOT NULL")
-        .select(*keys, "_slot", "_carried")
+        spread_over_blocks(slots, "_slot", block, block)
+        .withColumn("_latest", F.last(latest, ignorenulls=True).over(earlier_slots))
+        .where("_slot >= block")
+        .where(if_fresh(latest, F.col("_slot")).isNotNull())
+        .drop("block")
     )
-    reading = F.coalesce(latest, "_carried")
-    fresh = F.when(reading[reading_time] + tolerance >= time, reading).alias("reading")
     asking = slotted.where("_is_event")
-    return asking.join(carried, ["_slot", *keys], "left").select(*events.columns, fresh)
+    looks_back = latest.isNull() & (time - tolerance < F.col("_slot"))
+    completed = asking.where(looks_back).drop("_latest").join(carried, ["_slot", *keys], "left")
+    answered = asking.where(~looks_back).unionByName(completed)
+    return answered.select(*events.columns, if_fresh(latest, time).alias("reading"))
 
 
 def count_within(

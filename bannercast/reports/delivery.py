@@ -40,9 +40,12 @@ def ticks_with_audience(run: ProfileRun, samples: DataFrame) -> DataFrame:
     ``on_air`` tells whether there is one, and ``audience`` is its viewer count.
     """
     ticks = count_ticks(run.recent(run.sources.ticks(), "logged_at"), by=["logged_at"])
-    on_channels = splittable_join(ticks, run.sources.accounts(), ["creator_id"])
-    readings = combine(samples_on_air(samples, run), [*CHANNEL, "sampled_at"], {"viewer": F.max})
-    matched = as_of_join(on_channels, "logged_at", readings, "sampled_at", CHANNEL, FRESHNESS)
+    on_channels = materialize(splittable_join(ticks, run.sources.accounts(), ["creator_id"]))
+    readings = samples_on_air(samples, run).select(*CHANNEL, "sampled_at", "viewer")
+    best_last = [F.asc_nulls_first("reading.viewer")]
+    matched = as_of_join(
+        on_channels, "logged_at", readings, "sampled_at", CHANNEL, FRESHNESS, best_last
+    )
     return matched.selectExpr(
         *on_channels.columns, "reading IS NOT NULL AS on_air", "reading.viewer AS audience"
     )

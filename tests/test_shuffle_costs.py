@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from bannercast.jobs.repair import sample_gap_repair
+from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
 from bannercast.session import with_settings
 from bannercast.streaming.samples import streaming_sample_ingest, streaming_surge_alerts
@@ -69,6 +70,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (streaming_sample_ingest, SAMPLES, 1.6),
         (streaming_surge_alerts, CHANNELS, 1.8),
         (sample_gap_repair, SAMPLES, 1.1),
+        (ad_fraud_scores, CHANNELS, 3),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
