@@ -15,6 +15,7 @@ from bannercast.plans.run import ProfileRun, open_run
 from bannercast.reports.delivery import FRESHNESS, samples_on_air
 from bannercast.rules import CHANNEL, DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from bannercast.sources.tables import Sources
+from bannercast.storage.scratch import materialize
 
 
 def attribute_clicks(run: ProfileRun) -> DataFrame:
@@ -27,12 +28,9 @@ def attribute_clicks(run: ProfileRun) -> DataFrame:
         .groupBy("creator_id", "clicked_at")
         .agg(F.count("*").alias("clicks"))
     )
-    on_channels = splittable_join(clicks, run.sources.accounts(), ["creator_id"])
-    on_air = (
-        samples_on_air(run.sources.samples().where("game_id IS NOT NULL"), run)
-        .groupBy(*CHANNEL, "sampled_at", "game_id")
-        .agg(F.max("viewer").alias("viewer"))
-    )
+    on_channels = materialize(splittable_join(clicks, run.sources.accounts(), ["creator_id"]))
+    samples = run.sources.samples().where("game_id IS NOT NULL")
+    on_air = samples_on_air(samples, run).select(*CHANNEL, "sampled_at", "game_id", "viewer")
     best_last = [F.asc_nulls_first("reading.viewer"), F.desc("reading.game_id")]
     best_first = F.struct(
         F.col("clicked_at") - F.col("reading.sampled_at"),
