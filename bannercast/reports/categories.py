@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.windows import per
 from bannercast.operators.ranking import top_per_group
-from bannercast.operators.sequences import collapse_runs, value_changes
+from bannercast.operators.sequences import collapse_runs, first_of_each_time, value_changes
 from bannercast.plans.run import ProfileRun, open_run
 from bannercast.plans.samples import measured, sum_by_channel, timed
 from bannercast.rules import BROADCAST, CATEGORY, CHANNEL, DEFAULT_AS_OF
@@ -39,14 +39,8 @@ def rank_channels(run: ProfileRun, places: int = 10) -> DataFrame:
 
 def category_timeline(samples: DataFrame) -> DataFrame:
     """One sample per broadcast and time: the best watched, then that of the first category id."""
-    best_first = F.struct((-F.col("viewer")).alias("negated_viewer"), "game_id")
-    return (
-        measured(timed(samples))
-        .where("game_id IS NOT NULL")
-        .groupBy("sampled_at", "stream_id", "platform")
-        .agg(F.min(best_first).alias("best"))
-        .selectExpr(*BROADCAST, "sampled_at", "best.game_id", "-best.negated_viewer AS viewer")
-    )
+    usable = measured(timed(samples)).where("game_id IS NOT NULL")
+    return first_of_each_time(usable, BROADCAST, "sampled_at", [F.desc("viewer"), "game_id"])
 
 
 def cut_segments(samples: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from bannercast.jobs.repair import sample_gap_repair
 from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
+from bannercast.reports.categories import category_segments
 from bannercast.reports.clicks import click_attribution
 from bannercast.session import with_settings
 from bannercast.streaming.samples import streaming_sample_ingest, streaming_surge_alerts
@@ -73,6 +74,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (sample_gap_repair, SAMPLES, 1.1),
         (ad_fraud_scores, CHANNELS, 3),
         (click_attribution, 2, 3),
+        (category_segments, 2 * CHANNELS, 1.2),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
