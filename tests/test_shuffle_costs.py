@@ -8,7 +8,7 @@ from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
 from bannercast.reports.categories import category_segments
 from bannercast.reports.clicks import click_attribution
-from bannercast.reports.delivery import impression_estimate_error
+from bannercast.reports.delivery import delivered_impressions, impression_estimate_error
 from bannercast.session import with_settings
 from bannercast.streaming.samples import streaming_sample_ingest, streaming_surge_alerts
 from tests.support import at, frame, write_tables
@@ -77,6 +77,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (click_attribution, 2, 3),
         (category_segments, 2 * CHANNELS, 1.2),
         (impression_estimate_error, CHANNELS, 3),
+        (delivered_impressions, 2 * CHANNELS, 3),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
