@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from bannercast.jobs.repair import sample_gap_repair
+from bannercast.models.category_graph import category_flow_rank
 from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
 from bannercast.reports.categories import category_segments
@@ -78,6 +79,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (category_segments, 2 * CHANNELS, 1.2),
         (impression_estimate_error, CHANNELS, 3),
         (delivered_impressions, 2 * CHANNELS, 3),
+        (category_flow_rank, 2, 1.2),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
