@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bannercast.functions.json_text import LAST_KEY_COUNTS
 from bannercast.operators.bloom import might_be_in
-from bannercast.operators.skew import spread_for_parsing
+from bannercast.operators.skew import splittable_join, spread_for_parsing
 from bannercast.plans import queries
 from bannercast.plans.engagement import parse_responses
 from bannercast.plans.facts import with_broadcast
@@ -34,9 +34,12 @@ from bannercast.sources.warehouse import (
 from bannercast.storage.files import Folder, finish_overwrite, overwriting, qualified
 from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 
-_SAMPLES_PER_BUCKET = 20_000_000
+# A load sorts each bucket in one task, which takes about 250 bytes of memory a sample.
+_SAMPLES_PER_BUCKET = 3_000_000
 # Samples without an id join nothing, so their lanes only spread them over the buckets.
 _LANES_WITHOUT_ID = 4096
+# Lets a join by lane and its hash take place in partitions that go by the lane alone.
+_JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def load_delivery(
@@ -84,8 +87,9 @@ def load_delivery(
             places = materialize(_places(samples, broadcasts, lane_samples))
             split = places.where("lanes > 1").select(*BROADCAST, "lanes")
             split.write.parquet(f"{staging}/lanes/delivery={delivery_id}")
-            placed = _placed(samples, places, delivery_id).repartition(warehouse.buckets, "lane")
-            write_buckets(placed, f"{staging}/samples", warehouse.buckets)
+            placed = _placed(samples, places, split, delivery_id, warehouse.buckets)
+            with with_settings(spark, _JOIN_IN_BUCKETS):
+                write_buckets(placed, f"{staging}/samples", warehouse.buckets)
     return True
 
 
@@ -165,16 +169,27 @@ def _places(samples: DataFrame, broadcasts: DataFrame, lane_samples: int) -> Dat
     return lanes.join(days, list(BROADCAST), "left")
 
 
-def _placed(samples: DataFrame, places: DataFrame, delivery_id: str) -> DataFrame:
-    """Each sample comes with the ``delivery`` in which it would wait.
+def _placed(
+    samples: DataFrame, places: DataFrame, split: DataFrame, delivery_id: str, buckets: int
+) -> DataFrame:
+    """Shuffle the samples into the buckets, and only there look up their broadcast's day.
 
-    A lane follows from a sample's values, so a task that is run again picks the same one.
+    Each sample comes with the ``delivery`` in which it would wait. A lane follows from a sample's
+    values, so a task that is run again picks the same one.
     """
-    lane = F.pmod(F.xxhash64(*SAMPLE_COLUMNS), F.coalesce("lanes", F.lit(_LANES_WITHOUT_ID)))
+    lanes = F.when(F.isnull("stream_id"), _LANES_WITHOUT_ID).otherwise(F.nvl("lanes", F.lit(1)))
+    lane = lane_name(F.pmod(F.xxhash64(*SAMPLE_COLUMNS), lanes))
+    # There is at most one split broadcast for every full lane of samples.
+    counted = with_broadcast(samples, F.broadcast(split.distinct()), "left")
+    every_lane = places.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    sides = (
+        counted.withColumn("lane", lane).drop(*BROADCAST, "lanes"),
+        every_lane.withColumn("lane", lane_name(F.col("lane"))),
+    )
     waits = F.isnotnull("stream_id") & F.isnull("is_known")
-    return with_broadcast(samples, places, "left").select(
+    return splittable_join(*(side.repartition(buckets, "lane") for side in sides), ["lane"]).select(
         *SAMPLE_COLUMNS,
-        lane_name(lane).alias("lane"),
+        "lane",
         F.when(waits, F.col("delivery")).otherwise(delivery_id).alias("delivery"),
         "start_day",
     )
