@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bannercast.jobs.repair import sample_gap_repair
-from bannercast.jobs.warehouse import profiles_from_warehouse
+from bannercast.jobs.warehouse import profiles_from_warehouse, sample_facts_from_warehouse
 from bannercast.models.category_graph import category_flow_rank
 from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
@@ -82,6 +82,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (delivered_impressions, 2 * CHANNELS, 3),
         (category_flow_rank, 2, 1.2),
         (profiles_from_warehouse, CHANNELS, 1.7),
+        (sample_facts_from_warehouse, SAMPLES + CHANNELS, 1.7),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
