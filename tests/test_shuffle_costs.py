@@ -8,7 +8,7 @@ from bannercast.jobs.warehouse import profiles_from_warehouse, sample_facts_from
 from bannercast.models.category_graph import category_flow_rank
 from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
-from bannercast.reports.categories import category_segments
+from bannercast.reports.categories import category_segments, category_transitions
 from bannercast.reports.clicks import click_attribution
 from bannercast.reports.delivery import delivered_impressions, impression_estimate_error
 from bannercast.session import with_settings
@@ -83,6 +83,7 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
         (category_flow_rank, 2, 1.2),
         (profiles_from_warehouse, CHANNELS, 1.7),
         (sample_facts_from_warehouse, SAMPLES + CHANNELS, 1.7),
+        (category_transitions, 1, 1.1),
     ],
 )
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
