@@ -12,15 +12,13 @@ from uuid import uuid4
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from bannercast.jobs.warehouse import finish_swaps, write_buckets, write_weeks
+from bannercast.jobs.warehouse import READ_BY_BUCKET, finish_swaps, write_buckets, write_weeks
 from bannercast.session import with_settings
 from bannercast.sources.warehouse import MARKER, WAITING, WEEKLY_TABLES, Warehouse
 from bannercast.storage.files import Folder, overwriting
 
 # What Spark calls the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Without a join above it, Spark would not read a table bucket by bucket.
-_READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 _Merge = Callable[[list[str], str, str], None]
 
@@ -97,5 +95,5 @@ def _merge_weeks(
 def _merge_samples(warehouse: Warehouse, folders: list[str], staging: str, name: str) -> None:
     samples = warehouse.stored_samples().where(_lies_in(folders, "start_day"))
     delivery = F.when(F.col("delivery").startswith(WAITING), WAITING + name).otherwise(name)
-    with with_settings(warehouse.spark, _READ_BY_BUCKET):
+    with with_settings(warehouse.spark, READ_BY_BUCKET):
         write_buckets(samples.withColumn("delivery", delivery), staging, warehouse.buckets)

@@ -40,6 +40,8 @@ _SAMPLES_PER_BUCKET = 3_000_000
 _LANES_WITHOUT_ID = 4096
 # Lets a join by lane and its hash take place in partitions that go by the lane alone.
 _JOIN_IN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Unless a shuffle is saved by it, Spark would not read a table bucket by bucket.
+READ_BY_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 
 
 def load_delivery(
@@ -78,7 +80,6 @@ def load_delivery(
             known = materialize(_stored_broadcasts_of(delivery, warehouse))
             delivery = _without_broadcasts(delivery, known)
             awaited = _waiting_for(delivery.broadcasts(), warehouse)
-            samples = samples.unionByName(warehouse.waiting_samples(awaited))
             broadcasts = delivery.broadcasts().unionByName(known)
 
         retired = [f"samples/delivery={name}" for name in awaited]
@@ -88,7 +89,10 @@ def load_delivery(
             split = places.where("lanes > 1").select(*BROADCAST, "lanes")
             split.write.parquet(f"{staging}/lanes/delivery={delivery_id}")
             placed = _placed(samples, places, split, delivery_id, warehouse.buckets)
-            with with_settings(spark, _JOIN_IN_BUCKETS):
+            if awaited:
+                waited = _placed_anew(warehouse, awaited, delivery.broadcasts(), delivery_id)
+                placed = placed.unionByName(waited)
+            with with_settings(spark, _JOIN_IN_BUCKETS | READ_BY_BUCKET):
                 write_buckets(placed, f"{staging}/samples", warehouse.buckets)
     return True
 
@@ -195,6 +199,21 @@ def _placed(
     )
 
 
+def _placed_anew(
+    warehouse: Warehouse, awaited: list[str], broadcasts: DataFrame, delivery_id: str
+) -> DataFrame:
+    """Put waiting samples under their broadcast's day, if it has come; the others wait on.
+
+    They keep their lanes, and so stay in their buckets. Only the new broadcasts are shuffled.
+    """
+    days = warehouse.by_lane(broadcasts).select(
+        "lane", F.lit(delivery_id).alias("arrival"), F.to_date("started_at").alias("start_day")
+    )
+    delivery = F.coalesce("arrival", "delivery").alias("delivery")
+    matched = warehouse.waiting_samples(awaited).join(days, "lane", "left")
+    return matched.select(*SAMPLE_COLUMNS, "lane", delivery, "start_day")
+
+
 def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     folder = output_dir or new_folder(spark, "warehouse")
     load_delivery(spark, Sources.parquet(spark, data_dir), "initial-load", folder)

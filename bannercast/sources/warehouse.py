@@ -113,10 +113,10 @@ class Warehouse:
         return sum(files.size(f"{name}.parquet") for name in tables) <= _BROADCAST_BYTES
 
     def waiting_samples(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """All samples that wait, or those of some deliveries, with the ``delivery`` they lie in."""
+        """All waiting samples, or those of some deliveries, with their ``lane`` and ``delivery``."""
         name = F.col("delivery")
         wanted = name.startswith(WAITING) if deliveries is None else name.isin(list(deliveries))
-        return self.stored_samples().where(wanted).select(*SAMPLE_COLUMNS, name)
+        return self.stored_samples().where(wanted).select(*SAMPLE_COLUMNS, "lane", name)
 
     def samples_for(self, broadcasts: DataFrame) -> DataFrame:
         """The samples of all broadcasts that started on a day on which one of these did."""
@@ -132,14 +132,17 @@ class Warehouse:
 
     def join_by_lane(self, rows: DataFrame, broadcasts: DataFrame) -> DataFrame:
         """Replace the ``lane`` of samples, or of sums of them, by its broadcast's columns."""
+        return rows.join(self.by_lane(broadcasts), "lane").drop("lane")
+
+    def by_lane(self, broadcasts: DataFrame) -> DataFrame:
+        """Each broadcast once for every ``lane`` in which it can have stored samples."""
         lanes = self._read("lanes", "platform string, stream_id string, lanes bigint")
         lanes = lanes.groupBy(*BROADCAST).agg(F.max("lanes").alias("lanes"))
-        by_lane = (
+        return (
             broadcasts.join(lanes, list(BROADCAST), "left")
             .withColumn("lane", F.expr("explode(sequence(0, coalesce(lanes, 1) - 1))"))
             .select(lane_name(F.col("lane")).alias("lane"), *broadcasts.columns)
         )
-        return rows.join(by_lane, "lane").drop("lane")
 
     def on_days_of(self, broadcasts: DataFrame) -> DataFrame:
         """The stored samples under the start days of some broadcasts.

@@ -4,7 +4,11 @@ import numpy as np
 import pytest
 
 from bannercast.jobs.repair import sample_gap_repair
-from bannercast.jobs.warehouse import profiles_from_warehouse, sample_facts_from_warehouse
+from bannercast.jobs.warehouse import (
+    load_delivery,
+    profiles_from_warehouse,
+    sample_facts_from_warehouse,
+)
 from bannercast.models.category_graph import category_flow_rank
 from bannercast.models.fraud import ad_fraud_scores
 from bannercast.models.recommendations import recommend_categories
@@ -12,8 +16,9 @@ from bannercast.reports.categories import category_segments, category_transition
 from bannercast.reports.clicks import click_attribution
 from bannercast.reports.delivery import delivered_impressions, impression_estimate_error
 from bannercast.session import with_settings
+from bannercast.sources.tables import Sources
 from bannercast.streaming.samples import streaming_sample_ingest, streaming_surge_alerts
-from tests.support import at, frame, write_tables
+from tests.support import assert_same_rows, at, frame, write_tables
 
 CHANNELS, LENGTH = 20, 720
 SAMPLES = CHANNELS * LENGTH
@@ -89,3 +94,22 @@ def test_recommendations_are_exact_without_a_row_per_candidate(spark, shuffled):
 def test_rows_shuffled_per_sample(spark, long_logs, shuffled, query, rows, shuffles):
     assert len(query(spark, long_logs).collect()) == rows
     assert 0 < shuffled() / SAMPLES < shuffles
+
+
+def test_waiting_samples_reach_their_day_without_a_shuffle(spark, tmp_path, shuffled):
+    folder, start = f"{tmp_path}/warehouse", at("2024-01-10")
+
+    def load(name: str, **tables) -> int:
+        before, delivery = shuffled(), write_tables(tmp_path / name, **tables)
+        load_delivery(spark, Sources.parquet(spark, delivery), name, folder, 3, lane_samples=500)
+        return shuffled() - before
+
+    samples = [(name, viewer, "g1", start) for name in ("late", "lost") for viewer in range(2000)]
+    assert load("a", twitch_stream_detail=samples) >= 4000
+    assert load("b", twitch_stream=[("late", "one", start)], twitch_stream_detail=samples[:1]) < 400
+
+    sources = Sources.parquet(spark, folder)
+    stored = sources.warehouse.stored_samples()
+    expected = [("late", "b", start.date(), 2001), ("lost", "waiting-a", None, 2000)]
+    assert_same_rows(stored.groupBy("stream_id", "delivery", "start_day").count(), expected)
+    assert sources.warehouse.samples_of(sources.broadcasts(), sources.broadcasts()).count() == 2001
