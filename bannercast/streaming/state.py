@@ -27,6 +27,8 @@ _SETTINGS = {
     "spark.sql.streaming.minBatchesToRetain": "2",
     "spark.sql.streaming.pollingDelay": "100ms",
 }
+# Rows that a merge leaves sorted by key are then packed as they pass, without another sort.
+_PACK_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 _WAITS = 5
 
 
@@ -54,11 +56,13 @@ class KeyedRows:
 
         Columns that ``news`` lacks are null, so a row of just a key asks for that key's rows.
         """
+        self._store("news", batch_id, lambda: self._as_rows_of(self._row, news))
+        news = self._spark.read.schema(self._row).parquet(f"{self._folder}/news/{batch_id}")
         self._store("requests", batch_id, lambda: self._request(batch_id, news))
         self._await_answer(batch_id)
         before = self._unpack(self._read("answers", batch_id))
-        news = self._unpack(self._read("requests", batch_id).where("asked IS NOT NULL"))
-        self._store("results", batch_id, lambda: self._pack(merge(before.union(news)), news))
+        with with_settings(self._spark, _PACK_IN_ORDER):
+            self._store("results", batch_id, lambda: self._pack(merge(before.union(news))))
         while self._made and self._made[0][1] < batch_id:
             self._files.remove("{}/{}".format(*self._made.pop(0)))
         return before, self._unpack(self._read("results", batch_id))
@@ -75,17 +79,21 @@ class KeyedRows:
             self.query.stop()
 
     def _request(self, batch_id: int, news: DataFrame) -> DataFrame:
-        """The new rows, and the result of the batch before, which enters the state only now."""
-        news = union_all([no_rows(self._spark, self._row.toDDL()), news])
-        rows = F.array(F.struct(*self._row.names).cast(self._row))
-        parts = [news.withColumns({"rows": rows, "asked": F.lit(batch_id), "version": F.lit(None)})]
-        if batch_id:
-            parts.append(self._result(batch_id - 1))
-        columns = (F.col(field.name).cast(field.dataType) for field in self._packed)
-        return union_all(parts).select(*columns)
+        """The keys asked for, and the result of the batch before, which enters the state now."""
+        asked = news.select(self._keys).distinct().withColumn("asked", F.lit(batch_id))
+        earlier = [self._result(batch_id - 1)] if batch_id else []
+        return self._as_rows_of(self._packed, asked, *earlier)
 
     def _result(self, batch_id: int) -> DataFrame:
-        return self._read("results", batch_id).withColumn("version", F.lit(batch_id))
+        """Every key that was asked for is cleared, and then gets the rows that it has left."""
+        asked = self._read("answers", batch_id).select(self._keys)
+        cleared = asked.withColumn("version", F.lit(2 * batch_id))
+        filled = self._read("results", batch_id).withColumn("version", F.lit(2 * batch_id + 1))
+        return self._as_rows_of(self._packed, cleared, filled)
+
+    def _as_rows_of(self, schema: StructType, *parts: DataFrame) -> DataFrame:
+        rows = union_all([no_rows(self._spark, schema.toDDL()), *parts])
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
     def _latest(self, packed: DataFrame) -> DataFrame:
         return packed.groupBy(self._keys).agg(
@@ -116,11 +124,9 @@ class KeyedRows:
         with with_settings(self._spark, _SETTINGS | partitions):
             return writer.foreachBatch(answer).start()
 
-    def _pack(self, rows: DataFrame, asked: DataFrame) -> DataFrame:
-        """A key that has no rows left gets an empty list, which replaces what it had."""
-        filled = rows.select(*self._keys, F.struct(*self._row.names).cast(self._row).alias("row"))
-        every_key = union_all([filled, asked.select(self._keys)]).groupBy(self._keys)
-        return every_key.agg(F.collect_list("row").alias("rows"))
+    def _pack(self, rows: DataFrame) -> DataFrame:
+        row = F.struct(*self._row.names).cast(self._row)
+        return rows.groupBy(self._keys).agg(F.collect_list(row).alias("rows"))
 
     def _unpack(self, packed: DataFrame) -> DataFrame:
         return packed.select(F.inline("rows"))

@@ -40,7 +40,9 @@ _MEASURES: Measures = dict.fromkeys(_COUNTS, F.sum) | {"peakview": F.max, "respo
 
 def merge_broadcasts(rows: DataFrame, cutoff: Column) -> DataFrame:
     """Add up the tallies. They wait for an unknown broadcast, and go once it can count no more."""
-    merged = combine(rows, TALLY_KEY, {**TALLY_MEASURES, **dict.fromkeys(_PLACE, F.max)})
+    # One shuffle serves the sums, the window, and packing each broadcast's rows for the state.
+    together = rows.repartition(*BROADCAST)
+    merged = combine(together, TALLY_KEY, {**TALLY_MEASURES, **dict.fromkeys(_PLACE, F.max)})
     placed = merged.withColumns({name: F.max(name).over(per(*BROADCAST)) for name in _PLACE})
     return placed.where(F.isnull("game_id") | F.isnull("is_known") | may_count(cutoff))
 
