@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import moment
-from bannercast.operators.combine import union_all
+from bannercast.operators.combine import combine, union_all
 from bannercast.plans.profiles import PROFILE_COLUMNS
 from bannercast.rules import DEFAULT_RULES, Rules
 from bannercast.sources.platforms import PLATFORMS
@@ -90,7 +90,8 @@ class RollingProfiles(ProfileJob):
         counted, counts = ((time > cutoff).cast("int") for cutoff in self.cutoffs)
         crossed = self._crossed(self.activity, time).where(F.col("batch") < self.batch_id)
         corrections = {name: F.col(name) * (counts - counted) for name in ACTIVITY}
-        return union_all([activity_in(batch).where(counts == 1), crossed.withColumns(corrections)])
+        moments = [activity_in(batch).where(counts == 1), crossed.withColumns(corrections)]
+        return combine(union_all(moments), ["creator_id", "day"], dict.fromkeys(ACTIVITY, F.sum))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         super().process(events, batch_id)
