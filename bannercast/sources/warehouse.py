@@ -113,7 +113,7 @@ class Warehouse:
         return sum(files.size(f"{name}.parquet") for name in tables) <= _BROADCAST_BYTES
 
     def waiting_samples(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """All waiting samples, or those of some deliveries, with their ``lane`` and ``delivery``."""
+        """All waiting samples, or those of some deliveries, with ``lane`` and ``delivery``."""
         name = F.col("delivery")
         wanted = name.startswith(WAITING) if deliveries is None else name.isin(list(deliveries))
         return self.stored_samples().where(wanted).select(*SAMPLE_COLUMNS, "lane", name)
