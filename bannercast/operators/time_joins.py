@@ -57,23 +57,25 @@ def as_of_join(
     sizes = events.withColumn("_block", slot_start(event_time, block)).groupBy(*block_key).count()
     # A quiet block that is mistaken for a crowded one is merely cut finer than it need be.
     is_crowded = might_be_in(sizes.where(F.col("count") > _CROWD), block_key)
-    time, latest, is_event = F.col("_time"), F.col("_latest"), F.col("reading").isNull()
-    offered = readings.select(
-        *keys,
-        F.col(reading_time).alias("_time"),
-        F.struct(*(name for name in readings.columns if name not in keys)).alias("reading"),
-    )
+    time, latest, is_event = F.col("_time"), F.col("_latest"), F.col("_is_event")
+    names = [name for name in readings.columns if name not in keys]
+    fields = {name: "_time" if name == reading_time else f"_reading_{name}" for name in names}
+    as_struct = F.struct(*(F.col(column).alias(name) for name, column in fields.items()))
+    asked = events.withColumnRenamed(event_time, "_time").withColumn("_is_event", F.lit(True))
+    offered = readings.withColumnsRenamed(fields).withColumn("_is_event", F.lit(False))
     in_slot = per("_slot", *keys).orderBy(time, is_event, *tie_order)
     last_reading = F.last("reading", ignorenulls=True).over(up_to_row(in_slot))
     slotted = materialize(
-        union_all([events.withColumn("_time", F.col(event_time)), offered])
+        union_all([asked, offered])
         .withColumn("_block", slot_start("_time", block))
         .withColumn("_slot", slot_start("_time", slot))
         .withColumn("_slot", F.when(is_crowded, F.col("_slot")).otherwise(F.col("_block")))
+        # The struct and the sort keys repeat values, so they are made only after the shuffle.
+        .repartition(*reversed(keys), "_slot")
+        .withColumn("reading", F.when(~is_event, as_struct))
         .withColumns({"_latest": last_reading, "_closes": F.lead(time).over(in_slot).isNull()})
         .where(is_event | F.col("_closes"))
-        .withColumn("_is_event", is_event)
-        .drop("reading", "_block")
+        .select(*asked.columns, "_slot", "_latest", "_closes")
     )
 
     def if_fresh(reading: Column, now: Column) -> Column:
@@ -91,7 +93,7 @@ def as_of_join(
     asking = slotted.where("_is_event")
     looks_back = latest.isNull() & (time - tolerance < F.col("_slot"))
     completed = asking.where(looks_back).drop("_latest").join(carried, ["_slot", *keys], "left")
-    answered = asking.where(~looks_back).unionByName(completed)
+    answered = asking.where(~looks_back).unionByName(completed).withColumn(event_time, time)
     return answered.select(*events.columns, if_fresh(latest, time).alias("reading"))
 
 

@@ -1,6 +1,7 @@
 """The operators that work on blocks of time, against plain loops over each key's sorted rows."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import groupby, pairwise
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bannercast.functions.clock import HOUR
+from bannercast.operators import time_joins
 from bannercast.operators.intervals import merge_intervals, sessionize
 from bannercast.operators.sequences import collapse_runs, summarize_gaps, value_changes
 from bannercast.operators.time_joins import as_of_join, count_within
@@ -120,6 +122,22 @@ def test_as_of_join_takes_the_latest_fresh_reading(spark, rows):
     assert_same_rows([(*row[:2], tuple(row.reading or ())) for row in result.collect()], expected)
 
 
+def test_as_of_join_shuffles_each_value_once(rows, monkeypatch, capsys):
+    materialize = time_joins.materialize
+
+    def watched(slotted):
+        slotted.explain("formatted")
+        return materialize(slotted)
+
+    monkeypatch.setattr(time_joins, "materialize", watched)
+    result = as_of_join(rows, "time", rows, "time", ["key"], GAP, [F.col("reading.value")])
+    plan = capsys.readouterr().out
+    (width,) = re.findall(r"Exchange\nInput \[(\d+)].*\nArguments: hashpartitioning", plan)
+    # The key, the slot, the time, the side, and each side's value.
+    assert int(width) == 6
+    assert_same_rows(result, [(key, *row, row) for key, line in TIMELINES.items() for row in line])
+
+
 def test_count_within_includes_both_ends(spark, rows):
     rng = random.Random(4)
     times = [time for time, _ in TIMELINES["long"]]
