@@ -6,6 +6,7 @@ pattern of bits to set in it, so that a probe is two array lookups in generated
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,7 +35,8 @@ def might_be_in(keys: DataFrame, columns: Sequence[str], max_words: int = 1 << 2
     # The number of keys was not known. Now that it shows, the filter is folded to fit them.
     size = 1 << (len(filled) // _KEYS_PER_WORD).bit_length()
     words = np.zeros(max_words if 2 * len(filled) > max_words else size, np.int64)
-    places, bits = np.array(filled, np.int64).reshape(-1, 2).T
+    # Given the rows themselves, NumPy asks each for attributes, and every miss raises an error.
+    places, bits = np.fromiter(chain.from_iterable(filled), np.int64).reshape(-1, 2).T
     np.bitwise_or.at(words, places % len(words), bits)
     return _lookup(spark, ~words, word).bitwiseAND(pattern) == 0
 

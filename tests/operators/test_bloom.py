@@ -1,6 +1,7 @@
 """The Bloom filter loses no wanted row, and keeps the others out of the shuffle."""
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from bannercast.operators.bloom import might_be_in
@@ -30,3 +31,16 @@ def test_with_a_tenth_of_the_channels_advertising_a_tenth_is_tallied(spark, tmp_
     assert 50 <= run.sample_tallies.count() <= 60
     assert "xxhash64" in physical_plan(run.sample_tallies).partition("Exchange")[2]
     assert_matches_sql(run.profiles, sql.CREATOR_PROFILES, data_dir)
+
+
+def test_building_a_filter_raises_no_error_per_word(spark, monkeypatch):
+    look_up, asked = Row.__getattr__, []
+
+    def watched(row, name):
+        asked.append(name)
+        return look_up(row, name)
+
+    monkeypatch.setattr(Row, "__getattr__", watched)
+    keys = spark.range(2000)
+    assert keys.where(might_be_in(keys, ["id"])).count() == 2000
+    assert asked == []
