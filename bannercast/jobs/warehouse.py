@@ -36,6 +36,8 @@ from bannercast.storage.scratch import materialize, new_folder, scratch_scope
 
 # A load sorts each bucket in one task, which takes about 250 bytes of memory a sample.
 _SAMPLES_PER_BUCKET = 3_000_000
+# A hash table cannot spill, so a bucket with more broadcasts than this is joined by sorting.
+_HASHED_PER_BUCKET = 500_000
 # Samples without an id join nothing, so their lanes only spread them over the buckets.
 _LANES_WITHOUT_ID = 4096
 # Lets a join by lane and its hash take place in partitions that go by the lane alone.
@@ -74,8 +76,7 @@ def load_delivery(
         return False
 
     with scratch_scope(spark):
-        samples = delivery.samples().withColumn("delivery", F.lit(WAITING + delivery_id))
-        broadcasts, awaited = delivery.broadcasts(), []
+        samples, broadcasts, awaited = delivery.samples(), delivery.broadcasts(), []
         if loaded:
             known = materialize(_stored_broadcasts_of(delivery, warehouse))
             delivery = _without_broadcasts(delivery, known)
@@ -178,7 +179,8 @@ def _placed(
 ) -> DataFrame:
     """Shuffle the samples into the buckets, and only there look up their broadcast's day.
 
-    Each sample comes with the ``delivery`` in which it would wait. A lane follows from a sample's
+    The days are looked up in a hash table. The writer sorts the bucket in the same task, and a join
+    by sorting would hold all its samples in memory a second time. A lane follows from a sample's
     values, so a task that is run again picks the same one.
     """
     lanes = F.when(F.isnull("stream_id"), _LANES_WITHOUT_ID).otherwise(F.nvl("lanes", F.lit(1)))
@@ -186,15 +188,14 @@ def _placed(
     # There is at most one split broadcast for every full lane of samples.
     counted = with_broadcast(samples, F.broadcast(split.distinct()), "left")
     every_lane = places.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    sides = (
-        counted.withColumn("lane", lane).drop(*BROADCAST, "lanes"),
-        every_lane.withColumn("lane", lane_name(F.col("lane"))),
-    )
+    rows = counted.withColumn("lane", lane).drop(*BROADCAST, "lanes").repartition(buckets, "lane")
+    days = every_lane.withColumn("lane", lane_name(F.col("lane"))).repartition(buckets, "lane")
+    method = "shuffle_hash" if places.count() <= buckets * _HASHED_PER_BUCKET else "merge"
     waits = F.isnotnull("stream_id") & F.isnull("is_known")
-    return splittable_join(*(side.repartition(buckets, "lane") for side in sides), ["lane"]).select(
+    return splittable_join(rows, days.hint(method), ["lane"]).select(
         *SAMPLE_COLUMNS,
         "lane",
-        F.when(waits, F.col("delivery")).otherwise(delivery_id).alias("delivery"),
+        F.when(waits, WAITING + delivery_id).otherwise(delivery_id).alias("delivery"),
         "start_day",
     )
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bannercast.jobs.warehouse import load_delivery
+from bannercast.jobs.warehouse import load_delivery, write_buckets
 from bannercast.plans import queries, sql
 from bannercast.plans.run import open_run
 from bannercast.reports.census import follower_schema_census
@@ -178,6 +178,29 @@ def test_a_huge_broadcast_is_spread_over_the_buckets(spark, load, tmp_path):
     assert tasks.total() == 6000 and max(tasks.values()) < 2000
 
 
+@pytest.mark.parametrize("hashed, sorts", [(2, False), (1, True)], ids=["few", "too many"])
+def test_a_bucket_is_sorted_before_the_writer_only_if_it_has_too_many_broadcasts(
+    spark, load, tmp_path, monkeypatch, as_if_large, hashed, sorts
+):
+    plans, start = [], at("2024-01-10 20:00")
+
+    def watched(samples, path, buckets):
+        plans.append(physical_plan(samples))
+        write_buckets(samples, path, buckets)
+
+    monkeypatch.setattr("bannercast.jobs.warehouse.write_buckets", watched)
+    monkeypatch.setattr("bannercast.jobs.warehouse._HASHED_PER_BUCKET", hashed, raising=False)
+    samples = [(name, 1, "g1", start) for name in ("known", "lost", None)] * 2
+    tables = {"twitch_stream": [("known", "one", start)], "twitch_stream_detail": samples}
+    load("a", tables, buckets=2)
+    (plan,) = plans
+    assert ("Sort" in plan) == sorts and plan.count("Exchange hashpartitioning(lane") == 2
+    stored = Sources.parquet(spark, f"{tmp_path}/warehouse").warehouse.stored_samples()
+    day = start.date()
+    expected = [("a", "known", day, 2), ("waiting-a", "lost", None, 2), ("a", None, None, 2)]
+    assert_same_rows(stored.groupBy("delivery", "stream_id", "start_day").count(), expected)
+
+
 def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, load, tmp_path, monkeypatch):
     tables = creator_tables(one=Creator(), two=Creator())
     broadcasts, move = tables["twitch_stream"], Folder.move
