@@ -69,8 +69,8 @@ class AdTargets(LiveJob):
         """A day's row has the time of its latest tick."""
         keys = ["creator_id", F.to_date("logged_at")]
         measures = {"logged_at": F.max, "ticks": F.sum}
-        rows, touched = self.daily.merged_with(batch, lambda rows: combine(rows, keys, measures))
-        return Change(rows, {*touched, *self._expired(self.daily.partitions())})
+        merged = self.daily.merged_with(batch, lambda rows: combine(rows, keys, measures))
+        return Change(merged.rows, {*merged.partitions, *self._expired(self.daily.partitions())})
 
     def _targets(self) -> DataFrame:
         days, latest = self.daily.partitions(), F.max("logged_at")
